@@ -33,3 +33,17 @@ THEME_KEYWORDS = {
         "alert", "dark mode", "language", "amharic", "fingerprint", "qr", "bill pay", "airtime",
     ],
 }
+
+# English words that strengthen, weaken or reverse the sentiment of a word that follows them.
+MODIFIER_WORDS = {
+    "boost": [
+        "absolutely", "completely", "especially", "extremely", "highly", "incredibly", "really",
+        "so", "totally", "truly", "utterly", "very",
+    ],
+    "dampen": ["almost", "barely", "hardly", "kinda", "less", "partly", "slightly", "somewhat"],
+    "negate": [
+        "aren't", "can't", "cannot", "cant", "couldn't", "didn't", "didnt", "doesn't", "doesnt",
+        "don't", "dont", "isn't", "neither", "never", "no", "nor", "not", "nothing", "wasn't",
+        "without", "won't", "wont", "wouldn't",
+    ],
+}

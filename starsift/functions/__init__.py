@@ -1,5 +1,10 @@
 """Column expressions. They run no Spark job and work on batch and streaming DataFrames alike."""
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+
+
+def as_column(value: ColumnOrName) -> Column:
+    return F.col(value) if isinstance(value, str) else value

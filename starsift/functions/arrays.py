@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
+from string import Template
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,13 +12,24 @@ from pyspark.sql import functions as F
 from starsift.functions import ColumnOrName
 
 
-def let(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once per row and hand the result to ``body``.
+def let(**steps: Column | str) -> Column:
+    """An expression made of named steps that are each evaluated once per row; the last is its value.
 
-    An expression mentioned inside a lambda is otherwise evaluated again for every array element,
-    which makes the work on a long review quadratic.
+    A step is a column, or SQL text in which ``$name`` stands for an earlier step. Without this, an
+    expression mentioned inside a lambda is evaluated again for every array element, which makes
+    the work on a long review quadratic. SQL's only way to name a value is as a lambda's argument,
+    so each step becomes the start value of an ``aggregate`` over no elements.
     """
-    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
+    columns = {name: step for name, step in steps.items() if isinstance(step, Column)}
+    *earlier, (_, body) = [(name, step) for name, step in steps.items() if name not in columns]
+    keep = "(value, element) -> value"
+    for name, step in reversed(earlier):
+        body = f"aggregate(array(), {step}, {keep}, _{name} -> {body})"
+    body = Template(body).substitute(
+        {name: f"_columns.{name}" if name in columns else f"_{name}" for name in steps}
+    )
+    given = F.struct(*[column.alias(name) for name, column in columns.items()])
+    return F.call_function("aggregate", F.array(), given, F.expr(keep), F.expr(f"_columns -> {body}"))
 
 
 def constant(value: list | dict, data_type: str) -> Column:
@@ -31,26 +43,20 @@ def first_case(cases: Iterable[tuple[str, Column]]) -> Column:
 
 
 def tally(values: ColumnOrName) -> Column:
-    """The distinct elements of an array without nulls, as sorted ``(value, count)`` structs."""
+    """The distinct non-null elements of an array, as sorted structs of ``value`` and ``count``."""
+    return let(
+        items=F.sort_array(F.array_compact(values)),
+        ends="array_compact(transform($items, (item, i) -> if(item = get($items, i + 1), NULL, i)))",
+        runs="""transform($ends, (i, run) -> named_struct(
+            'value', $items[i], 'count', i - if(run = 0, -1, $ends[run - 1])
+        ))""",
+    )
 
-    def runs(ordered: Column) -> Column:
-        ends = F.transform(ordered, lambda v, i: F.when(~v.eqNullSafe(F.get(ordered, i + 1)), i))
-        return let(F.array_compact(ends), lambda last: F.transform(last, lambda i, run: F.struct(
-            F.get(ordered, i).alias("value"),
-            (i - F.coalesce(F.get(last, run - 1), F.lit(-1))).alias("count"),
-        )))
 
-    return let(F.sort_array(values), runs)
+def bucket_lookup(maps: str, key: str) -> str:
+    """SQL for the value of ``key``, or null, in a dictionary that is an array of small ``maps``.
 
-
-def bucket_of(key: ColumnOrName, buckets: int) -> Column:
-    """Which of ``buckets`` small maps holds ``key``; see ``bucket_lookup``."""
-    return F.pmod(F.hash(key), F.lit(buckets))
-
-
-def bucket_lookup(maps: ColumnOrName, key: Column, buckets: int) -> Column:
-    """The value of ``key`` in an array of ``buckets`` maps, or null.
-
-    Spark searches a map entry by entry, so a dictionary is spread over many small maps.
+    Spark searches a map entry by entry, so a dictionary is spread over many maps, each key going
+    to the one at ``pmod(hash(key), size(maps))``.
     """
-    return F.try_element_at(F.get(maps, bucket_of(key, buckets)), key)
+    return f"{maps}[pmod(hash({key}), size({maps}))][{key}]"

@@ -5,33 +5,32 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starsift.functions import ColumnOrName
-from starsift.functions.text import strip
+from starsift.functions import ColumnOrName, as_column
+from starsift.functions.text import padded
 
+_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_TIME = rf"[T ]{_HOUR_MINUTE}:[0-5]\d(?:\.\d+)?(?:Z|[+-]{_HOUR_MINUTE})?"
-_DATE_OR_TIMESTAMP = rf"^(?!0000)\d{{4}}-\d\d-\d\d(?:{_TIME})?\z"
-_MINUTES_PER_DAY = 24 * 60
+# Group 1 is the local day, with the time to the second if there is one; group 2 is the offset.
+_TIMESTAMP = padded(
+    rf"({_DAY}(?:[T ]{_HOUR_MINUTE}:[0-5]\d)?)(?:(?<=:\d\d)(?:\.\d+)?(?:Z|([+-]{_HOUR_MINUTE}))?)?"
+)
 
 
 def utc_day(text: ColumnOrName) -> Column:
     """The UTC day of an ISO date or timestamp, or null for any other text.
 
     A timestamp without a zone is UTC. The shape is checked first because Spark's cast also
-    accepts forms such as ``2024`` or ``2024-1-5 soon``.
+    accepts forms such as ``2024`` or ``2024-1-5 soon``. Bare dates, the usual case, skip the rest.
     """
-    value = strip(text)
+    text = as_column(text)
 
-    def minutes(at: int) -> Column:
-        hour, minute = (F.substring(value, start, 2).try_cast("int") for start in (at, at + 3))
-        return hour * 60 + minute
+    def part(group: int, kind: str) -> Column:
+        found = F.regexp_extract(text, _TIMESTAMP, group)
+        return F.when(found != "", found.try_cast(kind))
 
-    sign = F.substring(value, -6, 1)
-    offset = F.when(sign == "+", minutes(-5)).when(sign == "-", -minutes(-5)).otherwise(0)
-    days_moved = F.floor((minutes(12) - offset) / _MINUTES_PER_DAY).cast("int")
-    local_day = F.substring(value, 1, 10).try_cast("date")
-    day = F.date_add(local_day, F.when(F.length(value) > 10, days_moved).otherwise(0))
-    return F.when(value.rlike(_DATE_OR_TIMESTAMP), day)
+    local = part(1, "timestamp_ntz")
+    moment = F.coalesce(local - part(2, "interval hour to minute"), local)
+    return F.when(text.rlike(rf"\A{_DAY}\z"), text.try_cast("date")).otherwise(moment.cast("date"))
 
 
 def utc_month(text: ColumnOrName) -> Column:
@@ -41,5 +40,4 @@ def utc_month(text: ColumnOrName) -> Column:
 
 def month_label(day: ColumnOrName) -> Column:
     """A date's month as ``YYYY-MM``."""
-    day = F.col(day) if isinstance(day, str) else day
-    return F.substring_index(day.cast("string"), "-", 2)
+    return F.substring_index(as_column(day).cast("string"), "-", 2)

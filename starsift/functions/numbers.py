@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starsift.functions import ColumnOrName
-from starsift.functions.text import strip
+from starsift.functions import ColumnOrName, as_column
+from starsift.functions.text import padded
 
-_DECIMAL = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_DECIMAL = padded(r"([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?)")
 
 
 def stars(rating: ColumnOrName) -> Column:
@@ -16,10 +16,9 @@ def stars(rating: ColumnOrName) -> Column:
 
     The shape is checked first because Spark's cast also accepts forms such as ``4f`` or ``0x1p2``.
     """
-    rating = F.col(rating) if isinstance(rating, str) else rating
-    text = strip(rating.cast("string"))
-    value = text.try_cast("double")
-    return F.when(value.between(1, 5) & text.rlike(_DECIMAL), value.try_cast("int"))
+    number = F.regexp_extract(as_column(rating).cast("string"), _DECIMAL, 1)
+    value = number.try_cast("double")
+    return F.when(number != "", F.when(value.between(1, 5), value.try_cast("int")))
 
 
 def nan_to_null(value: ColumnOrName) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Iterable
 
 import pyarrow as pa
@@ -10,8 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from starsift.functions import ColumnOrName
-from starsift.functions.arrays import let
+from starsift.functions import ColumnOrName, as_column
+from starsift.functions.arrays import constant, let
 
 # Every character with the Unicode White_Space property; Spark's own trim knows only U+0020.
 WHITE_SPACE = (
@@ -22,6 +23,7 @@ WHITE_SPACE = (
 _VISIBLE = r"\P{IsWhite_Space}"
 _LINK = rf"(?:http|www\.){_VISIBLE}+"
 _KEPT = "[a-z0-9']"
+_WORD = "[a-z0-9]{2,}"
 
 # A token's core runs from its first to its last character that is not ASCII punctuation.
 _NO_PUNCTUATION = r"[^\p{IsWhite_Space}\p{Punct}]"
@@ -50,8 +52,16 @@ def find_all(text: ColumnOrName, pattern: str, group: int = 0) -> Column:
 
 def mentioned(text: ColumnOrName, keywords: Iterable[str]) -> Column:
     """Those of the lower-case ``keywords`` that occur anywhere in ``text``, in any case."""
-    listed = F.lit(list(keywords))
-    return let(F.lower(or_empty(text)), lambda low: F.filter(listed, lambda k: F.contains(low, k)))
+    return let(
+        text=F.lower(or_empty(text)),
+        keywords=constant(list(keywords), "array<string>"),
+        found="filter($keywords, keyword -> contains($text, keyword))",
+    )
+
+
+def padded(pattern: str) -> str:
+    """A regular expression for texts that are ``pattern`` apart from outer white space."""
+    return rf"\A\p{{IsWhite_Space}}*+(?:{pattern})\p{{IsWhite_Space}}*+\z"
 
 
 def fingerprint(bank: ColumnOrName, text: ColumnOrName) -> Column:
@@ -65,10 +75,10 @@ def fingerprint(bank: ColumnOrName, text: ColumnOrName) -> Column:
 
 
 def _lower_without_links(text: ColumnOrName) -> Column:
-    low = F.lower(or_empty(text))
     # Few reviews hold a link, and a substring test is much cheaper than the pattern.
-    may_link = low.contains("http") | low.contains("www.")
-    return F.when(may_link, F.regexp_replace(low, _LINK, "")).otherwise(low)
+    return let(text=F.lower(or_empty(text)), unlinked=f"""if(
+        contains($text, 'http') OR contains($text, 'www.'), regexp_replace($text, r'{_LINK}', ''), $text
+    )""")
 
 
 def normalize(text: ColumnOrName) -> Column:
@@ -83,23 +93,24 @@ def is_readable(text: ColumnOrName) -> Column:
 
 def words(text: ColumnOrName, stop_words: Collection[str] = ()) -> Column:
     """The normalised text's runs of two or more letters and digits, less the stop words."""
-    found = find_all(_lower_without_links(text), "[a-z0-9]{2,}")
-    return F.filter(found, lambda word: ~word.isin(*stop_words)) if stop_words else found
+    found = find_all(_lower_without_links(text), _WORD)
+    # Only stop words of this shape can match, and they need no escaping.
+    listed = ", ".join(f"'{word}'" for word in sorted(stop_words) if re.fullmatch(_WORD, word))
+    if not listed:
+        return found
+    return F.call_function("filter", found, F.expr(f"word -> word NOT IN ({listed})"))
 
 
 def ngrams(tokens: ColumnOrName, shortest: int = 1, longest: int = 2) -> Column:
     """All runs of ``shortest`` to ``longest`` neighbouring tokens, each joined by spaces."""
 
-    def of_length(items: Column, n: int) -> Column:
-        if n == 1:
-            return items
-        endings = F.slice(items, n, F.size(items))
-        return F.transform(endings, lambda last, i: F.concat_ws(
-            " ", F.get(items, i), *[F.get(items, i + step) for step in range(1, n - 1)], last
-        ))
+    def of_length(n: int) -> str:
+        earlier = "".join(f"$tokens[i + {step}], ' ', " for step in range(n - 1))
+        runs = f"transform(slice($tokens, {n}, size($tokens)), (word, i) -> concat({earlier}word))"
+        return runs if n > 1 else "$tokens"
 
     lengths = range(shortest, longest + 1)
-    return let(tokens, lambda items: F.concat(*[of_length(items, n) for n in lengths]))
+    return let(tokens=as_column(tokens), runs=f"concat({', '.join(map(of_length, lengths))})")
 
 
 def letter_runs(text: ColumnOrName) -> Column:
@@ -140,5 +151,4 @@ def ascii_fold(text: ColumnOrName) -> Column:
     def fold(texts: pa.Array) -> pa.Array:
         return pc.replace_substring_regex(pc.utf8_normalize(texts, "NFKD"), r"[^\x00-\x7f]+", "")
 
-    text = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(fold(F.when(~_is_ascii(text), text)), text)
+    return F.coalesce(fold(F.when(~_is_ascii(text), as_column(text))), text)

@@ -44,16 +44,24 @@ def cluster_complaints(
     known = F.filter(F.array_distinct("words"), lambda word: word.isin(vocabulary))
     reviews = reviews.withColumn("words", F.sort_array(known))
     points = stage(vectorized(reviews.groupBy("words").count()).drop("words"))
-    clustered = _best_fit(points, k).transform(vectorized(reviews))
+    point_count = points.count()
+    if point_count > 1:
+        clustered = _best_fit(points, point_count, k).transform(vectorized(reviews))
+    else:
+        clustered = vectorized(reviews).withColumn("prediction", F.lit(0))
     return clustered.select("review_id", "words", (F.col("prediction") + 1).alias("cluster"))
 
 
-def _best_fit(points: DataFrame, k: int) -> KMeansModel:
+def _best_fit(points: DataFrame, point_count: int, k: int) -> KMeansModel:
     """Of several starts, one that uses the most clusters and, among those, fits most tightly."""
+    # MLlib fails if its random seeding draws fewer than k points, as it may when there are few.
+    k, draws = min(k, point_count), k if point_count < 100 * k else 2
 
     def fit(seed: int) -> tuple[tuple[int, float], KMeansModel]:
-        means = KMeans(k=k, seed=seed, weightCol="count", tol=_TOLERANCE, maxIter=_MAX_ITERATIONS)
-        model = means.fit(points)
+        model = KMeans(
+            k=k, initSteps=draws, seed=seed, weightCol="count", tol=_TOLERANCE,
+            maxIter=_MAX_ITERATIONS,
+        ).fit(points)
         used = sum(size > 0 for size in model.summary.clusterSizes)
         return (-used, model.summary.trainingCost), model
 

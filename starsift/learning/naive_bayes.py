@@ -36,7 +36,7 @@ class NaiveBayes:
     def __init__(self, spark: SparkSession, folder: str):
         words = f"{folder}/words.parquet"
         self._priors = json.loads(Location(spark, f"{words}/_priors.json").read_text())
-        self._words = WordTable(spark.read.schema(_WORDS_SCHEMA).parquet(words))
+        self._words = WordTable(spark.read.schema(_WORDS_SCHEMA).parquet(words), "evidence")
 
     @classmethod
     def train(
@@ -73,29 +73,19 @@ class NaiveBayes:
 
     def probabilities(self, rows: DataFrame, text: ColumnOrName, name: str) -> DataFrame:
         """Add a map from each label seen in training to its probability for ``text``."""
-
-        def add(left: Column, right: Column) -> Column:
-            return F.zip_with(left, right, lambda a, b: a + b)
-
-        def log_scores(words: Column) -> Column:
-            zeros = constant([0.0] * len(self._priors), "array<double>")
-            evidence = F.aggregate(words, zeros, lambda total, word: add(total, word["evidence"]))
-            # A review's words are far from independent; damping their sum keeps long reviews
-            # from being judged with near certainty.
-            damping = F.sqrt(F.greatest(F.size(words), F.lit(1)))
-            priors = constant(list(self._priors.values()), "array<double>")
-            return add(priors, F.transform(evidence, lambda total: total / damping))
-
-        def normalized(odds: Column) -> Column:
-            total = F.aggregate(odds, F.lit(0.0), lambda a, b: a + b)
-            return F.transform(odds, lambda value: value / total)
-
-        odds = let(let(F.array_compact(name), log_scores), lambda scores: F.transform(
-            scores, lambda score: F.exp(score - F.array_max(scores))
+        # A review's words are far from independent. Dividing their summed evidence by the root of
+        # their number keeps long reviews from being judged with near certainty.
+        return self._words.describe(rows, _features(text), name).withColumn(name, let(
+            words=F.array_compact(f"{name}.facts"),
+            priors=constant(self._priors, "map<string,double>"),
+            scores="""transform(map_values($priors), (prior, i) -> prior
+                + aggregate($words, 0D, (total, evidence) -> total + evidence[i])
+                / sqrt(greatest(size($words), 1))
+            )""",
+            odds="transform($scores, score -> exp(score - array_max($scores)))",
+            total="aggregate($odds, 0D, (total, part) -> total + part)",
+            chances="map_from_arrays(map_keys($priors), transform($odds, part -> part / $total))",
         ))
-        labels = constant(list(self._priors), "array<string>")
-        described = self._words.describe(rows, _features(text), name)
-        return described.withColumn(name, F.map_from_arrays(labels, let(odds, normalized)))
 
     def classify(self, rows: DataFrame, text: ColumnOrName, name: str) -> DataFrame:
         """Add a struct with the most probable ``label`` and its ``score``; null if untrained."""

@@ -11,13 +11,14 @@ from typing import Protocol
 import numpy as np
 from pyspark import SparkFiles
 from pyspark.ml.functions import predict_batch_udf
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift import schemas
 from starsift.functions.arrays import let
 from starsift.functions.text import find_all
 from starsift.operators.dictionaries import WordTable
+from starsift.sources.filesystem import Location
 
 DEFAULT_BATCH_SIZE = 32
 # Transformer encoders of the BERT family accept this many tokens.
@@ -39,15 +40,17 @@ class WordWeights:
     """
 
     def __init__(self, weights: DataFrame):
-        self._weights = WordTable(weights["token", "weight"])
+        self._weights = WordTable(weights, "weight")
 
     def classify(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
         described = self._weights.describe(rows, find_all(F.lower(text), "[a-z]+"), name)
-        log_odds = F.aggregate(name, F.lit(0.0), lambda z, word: F.coalesce(z + word["weight"], z))
-        return described.withColumn(name, let(log_odds, lambda z: F.struct(
-            F.when(z > 0, "POSITIVE").otherwise("NEGATIVE").alias("label"),
-            (1 / (1 + F.exp(-F.abs(z)))).alias("score"),
-        )))
+        return described.withColumn(name, let(
+            words=F.col(name),
+            odds="aggregate($words.facts, 0D, (total, weight) -> total + coalesce(weight, 0D))",
+            verdict="""named_struct(
+                'label', if($odds > 0, 'POSITIVE', 'NEGATIVE'), 'score', 1 / (1 + exp(-abs($odds)))
+            )""",
+        ))
 
 
 @dataclass(frozen=True)
@@ -74,19 +77,30 @@ class PythonModel:
         return rows.withColumn(name, model(text))
 
 
-def onnx_model(folder: str, batch_size: int = DEFAULT_BATCH_SIZE) -> PythonModel:
+def onnx_model(
+    spark: SparkSession, folder: str, batch_size: int = DEFAULT_BATCH_SIZE
+) -> PythonModel:
     """A pretrained neural classifier, such as a transformer, exported to ONNX.
 
     ``folder`` holds ``model.onnx``, ``tokenizer.json`` and a ``config.json`` with ``id2label``. It
-    is either an absolute path that every executor has, or the name under which it was shipped
-    with ``--archives`` or ``addFile``. Needs the ``onnxruntime`` and ``tokenizers`` packages.
+    is on a disk that all executors have mounted, or on a remote file system from which each fetches
+    it once. The executors need the ``onnxruntime`` and ``tokenizers`` packages.
     """
+    for name in ("model.onnx", "tokenizer.json", "config.json"):
+        if not Location(spark, f"{folder}/{name}").exists():
+            raise FileNotFoundError(f"The model folder {folder} lacks {name}")
+    address = Location(spark, folder).qualified()
+    if address.startswith("file:"):
+        on_worker = address.removeprefix("file:")
+    else:
+        spark.sparkContext.addFile(address, recursive=True)
+        on_worker = address.rpartition("/")[2]
 
     def load() -> Predict:
         import onnxruntime
         from tokenizers import Tokenizer
 
-        files = Path(SparkFiles.get(str(folder)))
+        files = Path(SparkFiles.get(on_worker))
         config = json.loads((files / "config.json").read_text())
         tokenizer = Tokenizer.from_file(str(files / "tokenizer.json"))
         tokenizer.enable_truncation(MAX_MODEL_TOKENS)

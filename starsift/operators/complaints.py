@@ -64,9 +64,8 @@ def unthemed_phrases(
     counts = missed.select("bank", F.explode(phrases).alias("phrase")).groupBy("phrase").agg(
         F.count("*").alias("review_count"), F.count_distinct("bank").alias("bank_count")
     )
-    order = [F.desc("review_count"), "phrase"]
-    # The window sees only the k rows that the limit leaves.
-    rank = F.row_number().over(Window.orderBy(*order))
-    return counts.orderBy(*order).limit(k).select(
-        "phrase", rank.alias("rank"), "review_count", "bank_count"
+    leaders = counts.orderBy(F.desc("review_count"), "phrase").limit(k)
+    in_order = F.sort_array(F.collect_list(F.struct(-F.col("review_count"), *counts.columns)))
+    return leaders.select(F.posexplode(in_order)).select(
+        "col.phrase", (F.col("pos") + 1).alias("rank"), "col.review_count", "col.bank_count"
     )

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.arrays import bucket_lookup, constant
+from starsift.functions.arrays import bucket_lookup, constant, let
 from starsift.operators.scaling import collect_settings, collect_up_to, lookup
 from starsift.sources.scratch import stage
 
@@ -22,41 +24,48 @@ def stop_word_list(table: DataFrame | None = None) -> list[str]:
 
 
 class WordTable:
-    """A table with one row per ``token``, whose other columns describe that token."""
+    """A table with one row per ``token`` and a column of ``facts`` about it, of any type."""
 
-    def __init__(self, table: DataFrame):
-        facts = F.struct(*[name for name in table.columns if name != "token"])
-        self._table = table.where(F.isnotnull("token")).select("token", facts.alias("facts"))
+    def __init__(self, table: DataFrame, facts: str):
+        self._table = table.selectExpr("token", f"{facts} AS facts").where("token IS NOT NULL")
         self._maps = None
 
-        rows = collect_up_to(self._table.withColumn("code", F.hash("token")), MAX_INLINE_WORDS)
+        entries = self._table.selectExpr("hash(token)", "to_json(map(token, facts))")
+        rows = collect_up_to(entries, MAX_INLINE_WORDS)
         if rows is not None:
-            self._buckets = len(rows) // 2 + 1
-            maps = [{} for _ in range(self._buckets)]
-            for token, facts, code in rows:
-                maps[code % self._buckets][token] = facts.asDict()
-            facts_type = self._table.schema["facts"].dataType.simpleString()
-            self._maps = constant(maps, f"array<map<string,{facts_type}>>")
-
-    def describe(self, rows: DataFrame, tokens: Column, name: str) -> DataFrame:
-        """Add an array with each token's struct of facts in its place, null for unknown tokens."""
+            maps = [{} for _ in range(len(rows) + 1)]
+            for code, entry in rows:
+                maps[code % len(maps)].update(json.loads(entry))
+            kind = self._table.schema["facts"].dataType.simpleString()
+            self._maps = constant([found or None for found in maps], f"array<map<string,{kind}>>")
+
+    def describe(self, rows: DataFrame, tokens: Column, name: str, key: str = "token") -> DataFrame:
+        """Add a struct of two parallel arrays: the ``tokens`` and their ``facts``, null if unknown.
+
+        ``key`` is SQL for the form under which a ``token`` is looked up, such as ``lower(token)``.
+        """
         if self._maps is None:
-            return self._describe_by_join(rows.withColumn("_sequence", tokens), name)
-        found = F.transform(tokens, lambda token: bucket_lookup(self._maps, token, self._buckets))
-        return rows.withColumn(name, found)
-
-    def _describe_by_join(self, rows: DataFrame, name: str) -> DataFrame:
-        """Describe each distinct token sequence once, then hand the result to its rows."""
-        places = rows.select("_sequence").distinct().select(
-            F.sha2(F.to_json("_sequence"), 256).alias("_key"),
-            F.posexplode("_sequence").alias("place", "token"),
-        )
-        in_order = F.sort_array(F.collect_list(F.struct("place", "facts")))
-        described = (
-            lookup(places, self._table, ["token"], "left")
-            .groupBy("_key")
-            .agg(in_order["facts"].alias(name))
+            return self._describe_by_join(rows.withColumn("_tokens", tokens), name, key)
+        return rows.withColumn(name, let(
+            tokens=tokens,
+            maps=self._maps,
+            described=f"""named_struct(
+                'tokens', $tokens,
+                'facts', transform($tokens, token -> {bucket_lookup("$maps", key)})
+            )""",
+        ))
+
+    def _describe_by_join(self, rows: DataFrame, name: str, key: str) -> DataFrame:
+        """Describe each distinct sequence of tokens once, then hand the result to its rows."""
+        keyed = rows.withColumn("_sequence", F.sha2(F.to_json("_tokens"), 256))
+        places = (
+            keyed.select("_sequence", "_tokens")
+            .distinct()
+            .select("_sequence", F.posexplode("_tokens").alias("place", "token"))
+            .withColumn("token", F.expr(key))
         )
-        keyed = rows.withColumn("_key", F.sha2(F.to_json("_sequence"), 256)).drop("_sequence")
-        joined = lookup(keyed, stage(described), ["_key"], "left").drop("_key")
-        return joined.withColumn(name, F.coalesce(name, F.array()))
+        in_order = F.sort_array(F.collect_list(F.struct("place", "facts")))["facts"]
+        sequences = lookup(places, self._table, ["token"], "left").groupBy("_sequence")
+        joined = lookup(keyed, stage(sequences.agg(in_order.alias("_facts"))), ["_sequence"], "left")
+        described = F.expr("named_struct('tokens', _tokens, 'facts', coalesce(_facts, array()))")
+        return joined.withColumn(name, described).drop("_sequence", "_tokens", "_facts")

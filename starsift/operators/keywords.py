@@ -14,15 +14,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.defaults import REQUEST_THEME
-from starsift.functions.arrays import bucket_lookup, bucket_of, let, tally
+from starsift.functions.arrays import bucket_lookup, let, tally
 from starsift.functions.labels import NEGATIVE, POSITIVE
 from starsift.functions.text import is_readable, ngrams, words
-from starsift.operators.ranking import first_per_key, top_k
-from starsift.operators.scaling import fits_broadcast, lookup
+from starsift.operators.ranking import top_k
+from starsift.operators.scaling import fits_broadcast, lookup, spread
 from starsift.sources.scratch import stage
 
 # Sums of doubles depend on their order; scores this close, relatively, count as equal.
 _TIE = 1e-9
+_SORTED_AND_MARKED = "if(size($terms) > 0, sort_array(array_append($terms, '')), NULL)"
 
 
 @dataclass(frozen=True)
@@ -65,8 +66,10 @@ class TfIdf:
 
         Rows that repeat a ``key`` all count towards the fit, but appear once.
         """
-        reviews = first_per_key(rows.select(key, *groups, text), [key], [key])
-        return self._weighed(reviews, self._fit(rows, groups, text), groups, text).drop(text)
+        model = self._fit(rows, groups, text)
+        reviews = spread(rows.select(key, *groups, text).distinct())
+        entries = self._weighed(reviews, model, groups, text).drop(text)
+        return self._named(entries, model, groups)
 
     def top_terms(
         self,
@@ -84,9 +87,14 @@ class TfIdf:
             return self.top_terms(pooled, ["_corpus"], text, k).drop("_corpus")
 
         model = self._fit(rows, groups, text)
-        scores = self._weighed(rows.select(*groups, text), model, groups, text).groupBy(
-            *groups, "term"
-        ).agg(F.sum("weight").alias("score"), F.count("*").alias("doc_freq"))
+        entries = self._weighed(spread(rows.select(*groups, text)), model, groups, text)
+        scores = self._named(
+            entries.groupBy(*groups, "term_no").agg(
+                F.sum("weight").alias("score"), F.count("*").alias("doc_freq")
+            ),
+            model,
+            groups,
+        )
 
         # These windows hold one vocabulary each, so at most max_terms rows.
         group = Window.partitionBy(*groups)
@@ -102,14 +110,18 @@ class TfIdf:
         self, rows: DataFrame, groups: Sequence[str], text: str, min_docs: int
     ) -> DataFrame:
         # Every document is given the empty term, whose document frequency is the group's size.
-        marked = let(self.terms(text), lambda terms: F.when(
-            (F.size(terms) > 0) | is_readable(text), F.sort_array(F.array_append(terms, ""))
-        ))
-        documents = rows.dropna(subset=list(groups)).select(*groups, marked.alias("terms"))
-        occurrences = documents.select("*", F.posexplode_outer("terms").alias("place", "term"))
-        is_repeat = F.col("term").eqNullSafe(F.get("terms", F.col("place") - 1))
-        counts = occurrences.groupBy(*groups, "term").agg(
-            F.sum((~is_repeat).cast("bigint")).alias("doc_freq"), F.count("*").alias("term_freq")
+        marked = F.coalesce(
+            let(terms=self.terms(text), marked=_SORTED_AND_MARKED),
+            F.when(is_readable(text), F.expr("array('')")),
+        )
+        documents = spread(rows.select(*groups, text).dropna()).select(*groups, marked.alias("terms"))
+        counts = (
+            documents.selectExpr("*", "posexplode_outer(terms) AS (i, term)")
+            .groupBy(*groups, "term")
+            .agg(
+                F.expr("count_if(NOT term <=> get(terms, i - 1)) AS doc_freq"),
+                F.expr("count(*) AS term_freq"),
+            )
         )
         counts = stage(counts.where(F.col("doc_freq") >= min_docs))
 
@@ -126,43 +138,58 @@ class TfIdf:
         eligible = stats.where(F.col("doc_freq").between(self.min_docs, most_docs))
         return top_k(eligible, groups, [F.desc("term_freq"), "term"], self.max_terms)
 
-    @property
-    def _buckets(self) -> int:
-        return self.max_terms // 4 + 1
-
     def _fit(self, rows: DataFrame, groups: Sequence[str], text: str) -> DataFrame:
-        """One staged row per group, with the ``idf`` of its vocabulary as an array of maps."""
-        vocabulary = self._vocabulary(self._counted(rows, groups, text, self.min_docs), groups)
-
-        def as_map(key: str, value: str) -> Column:
-            return F.map_from_entries(F.collect_list(F.struct(key, value)))
+        """One staged row per group, of bounded size, that holds its vocabulary.
 
-        bucket = bucket_of("term", self._buckets).alias("bucket")
-        maps = vocabulary.groupBy(*groups, bucket).agg(as_map("term", "idf").alias("idf"))
-        maps = maps.groupBy(*groups).agg(as_map("bucket", "idf").alias("idf"))
-        numbers = F.sequence(F.lit(0), F.lit(self._buckets - 1))
-        in_order = F.transform(numbers, lambda number: F.try_element_at("idf", number))
-        return stage(maps.withColumn("idf", in_order))
+        ``names`` and ``idf`` are arrays by term number, and ``numbers`` finds a term's number.
+        """
+        vocabulary = self._vocabulary(self._counted(rows, groups, text, self.min_docs), groups)
+        buckets = self.max_terms // 2 + 1
+        bucket = F.expr(f"pmod(hash(term), {buckets}) AS bucket")
+        per_bucket = vocabulary.groupBy(*groups, bucket).agg(
+            F.expr("collect_list(struct(rank - 1 AS term_no, term, idf)) AS terms")
+        )
+        per_group = per_bucket.groupBy(*groups).agg(
+            F.expr("sort_array(flatten(collect_list(terms))) AS terms"),
+            F.expr("""map_from_entries(
+                collect_list(struct(bucket, map_from_arrays(terms.term, terms.term_no)))
+            ) AS maps"""),
+        )
+        return stage(per_group.select(
+            *groups,
+            F.expr("terms.term AS names"),
+            "terms.idf",
+            F.expr(f"transform(sequence(0, {buckets - 1}), bucket -> maps[bucket]) AS numbers"),
+        ))
 
     def _weighed(
         self, rows: DataFrame, model: DataFrame, groups: Sequence[str], text: str
     ) -> DataFrame:
-        """One row per row and vocabulary term in it, with its ``occurrences`` and ``weight``."""
-        products = F.transform(tally(self.terms(text)), lambda found: F.struct(
-            found["value"].alias("term"),
-            found["count"].cast("bigint").alias("occurrences"),
-            (found["count"] * bucket_lookup("idf", found["value"], self._buckets)).alias("weight"),
-        ))
-        vectors = lookup(rows, model, groups).select(
-            *rows.columns,
-            F.filter(products, lambda product: F.isnotnull(product["weight"])).alias("vector"),
+        """One row per row and ``term_no`` in it, with its ``occurrences`` and ``weight``."""
+        numbers = let(
+            terms=self.terms(text),
+            numbers=F.col("numbers"),
+            found=f"transform($terms, term -> {bucket_lookup('$numbers', 'term')})",
         )
-        length = F.sqrt(F.aggregate("vector.weight", F.lit(0.0), lambda total, w: total + w * w))
-        entries = vectors.withColumn("length", length).select(
-            *rows.columns, "length", F.inline_outer("vector")
+        vector = let(
+            terms=tally(numbers),
+            idf=F.col("idf"),
+            length="""sqrt(aggregate(
+                $terms, 0D, (total, term) -> total + power(term.count * $idf[term.value], 2)
+            ))""",
+            vector="""transform($terms, term -> named_struct(
+                'term_no', term.value,
+                'occurrences', bigint(term.count),
+                'weight', term.count * $idf[term.value] / $length
+            ))""",
         )
-        weight = F.col("weight") / F.col("length")
-        return entries.where(F.isnotnull("term")).withColumn("weight", weight).drop("length")
+        return lookup(rows, model, groups).select(*rows.columns, F.inline(vector))
+
+    @staticmethod
+    def _named(rows: DataFrame, model: DataFrame, groups: Sequence[str]) -> DataFrame:
+        """Replace ``term_no`` by the ``term``."""
+        names = model.select(*groups, F.posexplode("names").alias("term_no", "term"))
+        return lookup(rows, names, [*groups, "term_no"]).drop("term_no")
 
 
 def term_lists(ranked: DataFrame, groups: Sequence[str], name: str) -> DataFrame:

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.defaults import MODIFIER_WORDS
 from starsift.functions import ColumnOrName
-from starsift.functions.arrays import let
+from starsift.functions.arrays import constant, let
 from starsift.functions.text import is_blank, is_mostly_non_latin, is_readable, tokens
 from starsift.operators.dictionaries import WordTable
 
@@ -28,40 +29,59 @@ NORMALIZATION_ALPHA = 15
 # Totals nearer to zero than this are valences that cancelled out.
 _NO_OPINION = 1e-9
 
+_EARLIER = [f"get($words.facts, i - {distance})" for distance in (1, 2, 3)]
+_INTENSIFIED = " + ".join(
+    f"coalesce({word}.boost * {decay}D, 0D)" for word, decay in zip(_EARLIER, INTENSIFIER_DECAY)
+)
+_NEGATED = " OR ".join(f"{word}.negates" for word in _EARLIER)
+_SHOUTED = r"$has_lower_case AND $words.tokens[i] RLIKE r'\A\P{L}*+\p{Lu}[\p{Lu}\P{L}]*+\z'"
+# What each token is worth in its context, or null. $but counts from 1 and is 0 without a "but".
+_WORTHS = f"""transform($words.facts, (word, i) -> CASE WHEN word.valence != 0 THEN
+    (word.valence + signum(word.valence) * (if({_SHOUTED}, {CAPITALS_BOOST}D, 0D) + {_INTENSIFIED}))
+    * if({_NEGATED}, {NEGATION_FACTOR}D, 1D)
+    * CASE WHEN $but IN (0, i + 1) THEN 1D WHEN i < $but THEN {BEFORE_BUT}D ELSE {AFTER_BUT}D END
+END)"""
+_PUNCTUATION = f"""least($exclamations, {MAX_EXCLAMATIONS}) * {EXCLAMATION_BOOST}D + CASE
+    WHEN $questions > 3 THEN {MANY_QUESTIONS_BOOST}D
+    WHEN $questions > 1 THEN $questions * {QUESTION_BOOST}D
+    ELSE 0D
+END"""
+
 
 class Lexicon:
     """Word valences (``token``, ``valence``) and the words that modify them (``token``, ``kind``).
 
     A modifier's kind is ``boost``, ``dampen`` or ``negate``. A word with a valence of its own does
-    not boost or dampen, but it can negate.
+    not boost or dampen, but it can negate. Without ``modifiers``, a short English list is used.
     """
 
-    def __init__(self, valences: DataFrame, modifiers: DataFrame):
-        words = valences["token", "valence"].unionByName(
-            modifiers["token", "kind"], allowMissingColumns=True
-        )
-        kind, valence = F.max("kind"), F.max("valence")
-        direction = F.when(kind == "boost", 1).when(kind == "dampen", -1)
-        self._words = WordTable(words.groupBy("token").agg(
-            valence.alias("valence"),
-            F.when(valence.isNull(), direction * INTENSIFIER_BOOST).alias("boost"),
-            (kind == "negate").alias("negates"),
-        ))
+    def __init__(self, valences: DataFrame, modifiers: DataFrame | None = None):
+        if modifiers is None:
+            kinds = {word: kind for kind, listed in MODIFIER_WORDS.items() for word in listed}
+            listed = valences.sparkSession.tvf.explode(constant(kinds, "map<string,string>"))
+            modifiers = listed.toDF("token", "kind")
+        words = valences["token", "valence"].join(modifiers["token", "kind"], "token", "full")
+        direction = "CASE kind WHEN 'boost' THEN 1 WHEN 'dampen' THEN -1 END"
+        self._words = WordTable(words, f"""named_struct(
+            'valence', valence,
+            'boost', if(valence IS NULL, {direction} * {INTENSIFIER_BOOST}D, NULL),
+            'negates', kind = 'negate'
+        )""")
 
     def _described(self, rows: DataFrame, text: ColumnOrName) -> DataFrame:
-        split = rows.withColumn("_tokens", tokens(text))
-        split = split.withColumn("_lowered", F.transform("_tokens", lambda token: F.lower(token)))
-        return self._words.describe(split, F.col("_lowered"), "_facts")
+        return self._words.describe(rows, tokens(text), "_words", key="lower(token)")
 
     def score(self, rows: DataFrame, text: ColumnOrName = "review") -> DataFrame:
         """Add ``compound``, from -1 (most negative) to 1, with four decimals; 0 without text."""
-        total = F.aggregate(F.array_compact(_worths(text)), F.lit(0.0), lambda a, b: a + b)
-        stressed = let(total, lambda s: F.when(
-            F.abs(s) >= _NO_OPINION, s + F.signum(s) * _punctuation_boost(text)
-        ).otherwise(0.0))
-        compound = let(stressed, lambda s: F.round(s / F.sqrt(s * s + NORMALIZATION_ALPHA), 4))
-        scored = self._described(rows, text).withColumn("compound", compound)
-        return scored.drop("_tokens", "_lowered", "_facts")
+        compound = let(
+            exclamations=_marks(text, "!"),
+            questions=_marks(text, "?"),
+            **_context(text),
+            total=f"aggregate({_WORTHS}, 0D, (total, worth) -> total + coalesce(worth, 0D))",
+            s=f"if(abs($total) < {_NO_OPINION}, 0D, $total + signum($total) * ({_PUNCTUATION}))",
+            compound=f"round($s / sqrt($s * $s + {NORMALIZATION_ALPHA}), 4)",
+        )
+        return self._described(rows, text).withColumn("compound", compound).drop("_words")
 
     def explain(self, rows: DataFrame, text: ColumnOrName = "review") -> DataFrame:
         """One row per word that moves a review's score.
@@ -69,59 +89,35 @@ class Lexicon:
         ``position`` counts the review's tokens from 1, ``valence`` is the lexicon's value and
         ``worth`` what the word contributes in its context.
         """
-        words = F.arrays_zip(
-            F.col("_tokens").alias("token"),
-            F.col("_facts.valence").alias("valence"),
-            _worths(text).alias("worth"),
-        )
-        placed = self._described(rows, text).select(*rows.columns, F.posexplode(words))
-        return placed.where(F.isnotnull("col.worth")).select(
-            *rows.columns, (F.col("pos") + 1).alias("position"), "col.*"
-        )
+        words = let(**_context(text), found=f"""array_compact(transform({_WORTHS}, (worth, i) -> if(
+            worth IS NULL, NULL, named_struct(
+                'position', i + 1, 'token', $words.tokens[i],
+                'valence', $words.facts[i].valence, 'worth', worth
+            )
+        )))""")
+        return self._described(rows, text).select(*rows.columns, F.inline(words))
 
     def coverage(self, rows: DataFrame, text: str = "review") -> DataFrame:
         """Per bank, the reviews in other scripts, without usable text or without a known word."""
         reviews = rows.where(F.isnotnull("bank") & ~is_blank(text)).select("bank", text)
-        has_opinion = F.exists("_facts", lambda facts: facts["valence"] != 0)
+        has_no_opinion = F.expr("exists(_words.facts, word -> word.valence != 0) IS NOT TRUE")
         return self._described(reviews, text).groupBy("bank").agg(
             F.count("*").alias("review_count"),
             F.count_if(is_mostly_non_latin(text)).alias("other_script"),
             F.count_if(~is_readable(text)).alias("empty_normalized"),
-            (F.count("*") - F.count(F.when(has_opinion, 1))).alias("no_lexicon_word"),
+            F.count_if(has_no_opinion).alias("no_lexicon_word"),
         )
 
 
-def _worths(text: ColumnOrName) -> Column:
-    """What each token of a described review is worth in its context; null without a valence."""
-
-    def worth(review: Column, token: Column, place: Column) -> Column:
-        valence = F.get(review["facts"], place)["valence"]
-        earlier = [F.get(review["facts"], place - step) for step in (1, 2, 3)]
-
-        shouted = review["has_lower_case"] & token.rlike(r"^\P{L}*+\p{Lu}[\p{Lu}\P{L}]*+\z")
-        boost = F.when(shouted, CAPITALS_BOOST).otherwise(0.0)
-        for facts, decay in zip(earlier, INTENSIFIER_DECAY):
-            boost += F.coalesce(facts["boost"] * decay, F.lit(0.0))
-        negated = F.greatest(*[facts["negates"] for facts in earlier])
-        but = review["but"]
-        contrast = F.when(place < but, BEFORE_BUT).when(place > but, AFTER_BUT).otherwise(1.0)
-
-        negation = F.when(negated, NEGATION_FACTOR).otherwise(1.0)
-        return F.when(valence != 0, (valence + F.signum(valence) * boost) * negation * contrast)
-
-    context = F.struct(
-        F.col("_facts").alias("facts"),
-        F.rlike(text, F.lit(r"\p{Ll}")).alias("has_lower_case"),
-        (F.nullifzero(F.array_position("_lowered", "but")) - 1).alias("but"),
-    )
-    return let(context, lambda review: F.transform("_tokens", lambda t, i: worth(review, t, i)))
-
+def _context(text: ColumnOrName) -> dict[str, Column | str]:
+    """The steps that ``_WORTHS`` builds on."""
+    return {
+        "words": F.col("_words"),
+        "has_lower_case": F.rlike(text, F.lit(r"\p{Ll}")),
+        "may_turn": F.lower(text).contains("but"),
+        "but": "if($may_turn, array_position(transform($words.tokens, t -> lower(t)), 'but'), 0)",
+    }
 
-def _punctuation_boost(text: ColumnOrName) -> Column:
-    def count(mark: str) -> Column:
-        return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark)))
 
-    asking = let(count("?"), lambda marks: (
-        F.when(marks > 3, MANY_QUESTIONS_BOOST).when(marks > 1, marks * QUESTION_BOOST).otherwise(0)
-    ))
-    return F.least(count("!"), F.lit(MAX_EXCLAMATIONS)) * EXCLAMATION_BOOST + asking
+def _marks(text: ColumnOrName, mark: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark)))

@@ -12,7 +12,7 @@ from starsift.functions.numbers import nan_to_null
 from starsift.functions.text import is_blank
 from starsift.operators.integrity import length_rules
 from starsift.operators.ranking import number_rows
-from starsift.operators.scaling import lookup
+from starsift.operators.scaling import lookup, narrow_to
 from starsift.operators.sentiment import Tagger
 from starsift.schemas import QUARANTINED_REVIEWS, STORED_REVIEWS
 
@@ -56,8 +56,9 @@ def accepted_reviews(checked: DataFrame) -> DataFrame:
     Identical rows count once. Differing rows under one id break the primary key and fail the job.
     """
     row = F.struct(*REVIEW_COLUMNS)
+    checksum = F.xxhash64(row, *map(F.isnull, _TAGS))
     per_id = checked.where(F.isnull("reason")).groupBy("review_id").agg(
-        F.first(row).alias("row"), (F.min(F.xxhash64(row)) == F.max(F.xxhash64(row))).alias("alike")
+        F.first(row).alias("row"), (F.min(checksum) == F.max(checksum)).alias("alike")
     )
     conflict = F.raise_error(F.format_string("Different reviews share the id %s", "review_id"))
     unique = per_id.where(F.when(F.col("alike"), True).otherwise(conflict))
@@ -76,7 +77,9 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     incoming. ``incoming`` has one row per key and is read twice, so it should be a scan.
     """
     row = F.struct(*stored.columns)
-    before = stored.groupBy(key).agg(F.count("*").alias("_copies"), F.first(row).alias("_old"))
+    before = narrow_to(stored, incoming.select(key)).groupBy(key).agg(
+        F.count("*").alias("_copies"), F.first(row).alias("_old")
+    )
     outcome = (
         F.when(F.isnull("_copies"), "inserted")
         .when((F.col("_copies") == 1) & (F.col("_old") == row), "unchanged")

@@ -111,6 +111,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
 
+def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop the ``rows`` whose key is not in ``wanted``, provided that this takes no shuffle.
+
+    Ahead of a join with a small batch, it spares a large table from being shuffled in full.
+    """
+    return rows.join(F.broadcast(wanted), wanted.columns, "semi") if fits_broadcast(wanted) else rows
+
+
 def _hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
     """Hashes of the most frequent keys. They steer partitioning only, never the result."""
     probe = rows.select(key_hash.alias("key")).sample(HOT_KEY_PROBE, seed=0)

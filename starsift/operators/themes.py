@@ -13,6 +13,12 @@ from starsift.functions.arrays import constant, let
 from starsift.functions.text import normalize
 from starsift.operators.scaling import collect_settings
 
+_MATCHED = "filter(rule.keywords, keyword -> contains($text, keyword))"
+_SCORES = f"transform($rules, rule -> size({_MATCHED}))"
+_WINNER = """if(
+    array_max($scores) > 0, $rules[array_position($scores, array_max($scores)) - 1].theme, $general
+)"""
+
 
 class ThemeRules:
     """Themes in order of precedence, each with the keywords that point to it.
@@ -39,26 +45,15 @@ class ThemeRules:
             keywords.setdefault(theme, []).append(keyword)
         return cls(keywords)
 
-    def _matches(self, normalized: Column) -> Column:
-        """For every theme in order, a struct of the ``theme`` and its ``matched`` keywords."""
-        return let(normalized, lambda text: F.transform(self._rules, lambda rule: F.struct(
-            rule["theme"].alias("theme"),
-            F.filter(rule["keywords"], lambda keyword: F.contains(text, keyword)).alias("matched"),
-        )))
-
-    @staticmethod
-    def _winner(matches: ColumnOrName) -> Column:
-        def better(best: Column, match: Column) -> Column:
-            score = F.size(match["matched"])
-            challenger = F.struct(match["theme"].alias("theme"), score.alias("score"))
-            return F.when(score > best["score"], challenger).otherwise(best)
-
-        fallback = constant({"theme": GENERAL_THEME, "score": 0}, "struct<theme:string,score:int>")
-        return F.aggregate(matches, fallback, better)
+    def _matching(self, text: ColumnOrName, **steps: str) -> Column:
+        """``let`` steps that can use the normalised ``$text``, the ``$rules`` and ``$general``."""
+        return let(text=normalize(text), rules=self._rules, general=F.lit(GENERAL_THEME), **steps)
 
     def best(self, text: ColumnOrName) -> Column:
         """A struct of the ``theme`` with most distinct keywords in ``text`` and that ``score``."""
-        return self._winner(self._matches(normalize(text)))
+        return self._matching(text, scores=_SCORES, best=f"""named_struct(
+            'theme', {_WINNER}, 'score', coalesce(array_max($scores), 0)
+        )""")
 
     def assign(self, rows: DataFrame, text: ColumnOrName = "review") -> DataFrame:
         """Add ``identified_theme``, which is the general theme where no keyword matches."""
@@ -66,30 +61,23 @@ class ThemeRules:
 
     def scores(self, rows: DataFrame, text: ColumnOrName = "review") -> DataFrame:
         """One row per review and theme it touches, with the ``score`` and ``matched`` keywords."""
-        touched = rows.select("*", F.inline(self._matches(normalize(text))))
-        return touched.withColumn("score", F.size("matched")).where(F.col("score") > 0)
+        touched = self._matching(text, touched=f"""filter(
+            transform($rules, rule -> named_struct('theme', rule.theme, 'matched', {_MATCHED})),
+            theme -> size(theme.matched) > 0
+        )""")
+        return rows.select("*", F.inline(touched)).withColumn("score", F.size("matched"))
 
     def audit(self, rows: DataFrame, text: ColumnOrName = "review") -> DataFrame:
         """Per theme and keyword: reviews hit, hit as a whole word, and won by the theme."""
-
-        def hits(normalized: Column, matches: Column, winner: Column) -> Column:
-            def padded(value: Column) -> Column:
-                return F.concat(F.lit(" "), value, F.lit(" "))
-
-            return F.flatten(F.transform(matches, lambda match: F.transform(
-                match["matched"],
-                lambda keyword: F.struct(
-                    match["theme"].alias("theme"),
-                    keyword.alias("keyword"),
-                    F.contains(padded(normalized), padded(keyword)).alias("whole_word"),
-                    (match["theme"] == winner["theme"]).alias("won"),
-                ),
-            )))
-
-        found = let(normalize(text), lambda normalized: let(
-            self._matches(normalized),
-            lambda matches: let(self._winner(matches), lambda won: hits(normalized, matches, won)),
-        ))
+        found = self._matching(text, scores=_SCORES, found=f"""flatten(transform(
+            filter($rules, (rule, i) -> $scores[i] > 0),
+            rule -> transform({_MATCHED}, keyword -> named_struct(
+                'theme', rule.theme,
+                'keyword', keyword,
+                'whole_word', contains(concat(' ', $text, ' '), concat(' ', keyword, ' ')),
+                'won', rule.theme = {_WINNER}
+            ))
+        ))""")
         # Every keyword takes part once without flags, so that one that never fires shows zeros.
         listed = rows.sparkSession.tvf.inline(self._rules).select(
             "theme", F.explode("keywords").alias("keyword")

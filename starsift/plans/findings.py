@@ -19,19 +19,19 @@ def segment_theme_shares(spark: SparkSession, folder: str) -> DataFrame:
 def drivers_and_pains(spark: SparkSession, folder: str) -> DataFrame:
     """Each bank's two satisfaction drivers and two pain points, with keyword evidence."""
     data = Inputs(spark, folder)
-    return insights.drivers_and_pains(data.texts("scored_reviews"), data.tfidf())
+    return insights.drivers_and_pains(data["scored_reviews"], data.tfidf())
 
 
 def bank_insights(spark: SparkSession, folder: str) -> DataFrame:
     """Everything known about each bank in one nested record, as an application would serve it."""
     data = Inputs(spark, folder)
-    return insights.bank_insights(data.texts("scored_reviews"), data.tfidf(), data["bank_apps"])
+    return insights.bank_insights(data["scored_reviews"], data.tfidf(), data["bank_apps"])
 
 
 def recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Each bank's recommendations, in order of priority."""
     data = Inputs(spark, folder)
-    findings = insights.bank_insights(data.texts("scored_reviews"), data.tfidf())
+    findings = insights.bank_insights(data["scored_reviews"], data.tfidf())
     return narrative.recommendations(findings)
 
 

@@ -13,26 +13,26 @@ from starsift.sources.scratch import stage
 def term_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Each bank's words and word pairs, with their frequencies and place in its vocabulary."""
     data = Inputs(spark, folder)
-    return data.tfidf().term_stats(data.texts("scored_reviews"))
+    return data.tfidf().term_stats(data["scored_reviews"])
 
 
 def review_term_weights(spark: SparkSession, folder: str) -> DataFrame:
     """The sparse TF-IDF matrix of reviews by terms, fitted per bank."""
     data = Inputs(spark, folder)
-    weights = data.tfidf().weights(data.texts("scored_reviews"))
+    weights = data.tfidf().weights(data["scored_reviews"])
     return weights.select("review_id", "term", "bank", "occurrences", "weight")
 
 
 def top_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """Each bank's 20 top TF-IDF keywords."""
     data = Inputs(spark, folder)
-    return data.tfidf().top_terms(data.texts("scored_reviews")).drop("doc_freq")
+    return data.tfidf().top_terms(data["scored_reviews"]).drop("doc_freq")
 
 
 def segment_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """The ten top keywords of each bank's positive and of its negative reviews."""
     data = Inputs(spark, folder)
-    return keywords.segment_keywords(data.texts("scored_reviews"), data.tfidf())
+    return keywords.segment_keywords(data["scored_reviews"], data.tfidf())
 
 
 def themes_per_bank(spark: SparkSession, folder: str) -> DataFrame:

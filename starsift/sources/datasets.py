@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starsift.schemas import Layout
+from starsift.schemas import LEXICON, Layout
 from starsift.sources.filesystem import Location
 
 # RFC 4180: inner quotes are doubled, backslashes are ordinary and white space is content.
@@ -18,9 +18,16 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# With a null marker made of Unicode noncharacters, a bare empty field is read as null while a
-# quoted one stays an empty text.
-_CSV_READING = {"multiLine": True, "enforceSchema": False, "nullValue": "\ufdd0null\ufdef"}
+_CSV_READING = {
+    "multiLine": True,
+    # A file whose header differs from the others' is an error, not a shift of columns.
+    "enforceSchema": False,
+    # With a null marker made of Unicode noncharacters, a bare empty field is read as null while a
+    # quoted one stays an empty text.
+    "nullValue": "\ufdd0null\ufdef",
+    # Left unset, this is NUL, which the parser would then drop from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 # A CSV file with line breaks inside fields cannot be split, so each is kept to one task's worth.
 MAX_ROWS_PER_FILE = 1_000_000
@@ -74,6 +81,17 @@ def read_dataset(
     return delivered.select([conformed(column).alias(column.name) for column in layout.schema])
 
 
+def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
+    """Read word valences: a data set, or a ``.txt`` file as sentiment lexicons are published.
+
+    Such a file has no header, and each line starts with a token and its valence, tab-separated.
+    """
+    if not str(path).endswith(".txt"):
+        return read_dataset(spark, path, LEXICON)
+    lines = spark.read.csv(str(path), LEXICON.schema, sep="\t", quote="")
+    return lines.dropna().groupBy("token").agg(F.avg("valence").alias("valence"))
+
+
 def write_dataset(rows: DataFrame, path: str) -> DataFrame:
     """Replace the data set at ``path`` with ``rows`` and return a scan of what was written."""
     writer = rows.write.mode("overwrite").format(format_of(path))

@@ -24,14 +24,14 @@ class Location:
 
     def contains(self, other: Location) -> bool:
         """Whether ``other`` is this location or lies below it."""
-        return f"{other._qualified()}/".startswith(f"{self._qualified().rstrip('/')}/")
+        return f"{other.qualified()}/".startswith(f"{self.qualified().rstrip('/')}/")
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
     def make_temporary_folder(self, prefix: str) -> str:
         """Create a new folder in this one, to be removed when the application ends."""
-        path = f"{self._qualified()}/{prefix}-{uuid4().hex}"
+        path = f"{self.qualified()}/{prefix}-{uuid4().hex}"
         folder = Location(self._spark, path)
         folder.make_folder()
         self._files.deleteOnExit(folder._path)
@@ -39,7 +39,7 @@ class Location:
 
     def move_to(self, target: Location) -> None:
         if not self._files.rename(self._path, target._path):
-            raise OSError(f"Could not move {self._qualified()} to {target._qualified()}")
+            raise OSError(f"Could not move {self.qualified()} to {target.qualified()}")
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
@@ -49,14 +49,18 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file that appears complete or not at all."""
-        draft = Location(self._spark, f"{self._qualified()}.{uuid4().hex}.draft")
+        draft = Location(self._spark, f"{self.qualified()}.{uuid4().hex}.draft")
         stream = self._files.create(draft._path)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
 
-    def _qualified(self) -> str:
+    def qualified(self) -> str:
+        """The absolute path, with the scheme of its file system."""
         return self._files.makeQualified(self._path).toString()

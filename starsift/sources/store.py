@@ -14,8 +14,7 @@ _COMPLETE = "_COMPLETE"
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that Catalyst recognises as empty and prunes from plans."""
-    columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-    return spark.range(0).select(columns).limit(0)
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 class SnapshotTable:
@@ -58,7 +57,8 @@ class SnapshotTable:
         begun = Location(self._spark, f"{self._path}/v*").matches()
         number = int(max(begun).rpartition("/v")[2]) + 1 if begun else 1
         path = f"{self._path}/v{number:08d}"
-        typed = rows.withColumns({c.name: F.col(c.name).cast(c.dataType) for c in self._schema})
+        audit = [column for column in rows.schema if column.name not in self._schema.names]
+        typed = rows.to(schemas.schema(self._schema, StructType(audit)))
         typed.write.parquet(path)
         Location(self._spark, f"{path}/{_COMPLETE}").write_text("")
         return self._spark.read.schema(typed.schema).parquet(path)

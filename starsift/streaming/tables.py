@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from starsift import schemas
 from starsift.operators.ranking import first_per_key
-from starsift.operators.scaling import fits_broadcast
+from starsift.operators.scaling import narrow_to
 from starsift.sources.filesystem import Location
 
 
@@ -42,18 +42,9 @@ class AppendTable:
         return self._resolve(self._log())
 
     def history(self, batch_id: int, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The table as it was before ``batch_id``, at least for the ``keys`` found in ``batch``.
-
-        The keys of a small batch filter the history as it is scanned, so that a long history is not
-        shuffled for every batch.
-        """
+        """The table as it was before ``batch_id``, at least for the ``keys`` found in ``batch``."""
         log = self._log().where(F.col("batch_id") < batch_id)
-        if batch_id == 0:
-            return self._resolve(log.limit(0))
-        wanted = batch.select(*keys)
-        if fits_broadcast(wanted):
-            log = log.join(F.broadcast(wanted), list(keys), "semi")
-        return self._resolve(log)
+        return self._resolve(narrow_to(log, batch.select(*keys)) if batch_id else log.limit(0))
 
     def _log(self) -> DataFrame:
         schema = schemas.schema(self._schema, batch_id=schemas.LONG)
