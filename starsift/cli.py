@@ -6,12 +6,13 @@ import os
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift import schemas
 from starsift.defaults import QUOTA_PER_APP
-from starsift.jobs import load, publish
+from starsift.jobs import load, publish, train
 from starsift.jobs.analyze import run_analysis
 from starsift.jobs.clean import run_cleaning
 from starsift.jobs.collect import run_collection
@@ -62,6 +63,10 @@ _OPTIONS = {
     "--strict": {"action": "store_true", "help": "fail instead of quarantining rows"},
     "--url": {"required": True, "help": "JDBC URL; PGUSER and PGPASSWORD are used if set"},
     "--slice": {"nargs": 2, "metavar": ("BANK_ID", "MONTH"), "help": "refresh only this slice"},
+    "--test-from": {
+        "required": True, "type": date.fromisoformat,
+        "help": "reviews from this day on are used for testing and not for training",
+    },
     "--tables": {"required": True, "help": "folder of Parquet tables"},
     "--save": {"help": "also write the result to this data set"},
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "%(choices)s"},
@@ -170,8 +175,24 @@ class Commands:
     @_takes(f"--feed --work --apps --quota {_TAGGING}")
     def run_all(self) -> JobResult:
         """Collect, clean, analyse, load and summarise, resuming after a stop."""
-        given = self.given
-        return run_all(self.spark, given.feed, given.work, self._apps(), self._tagger(), given.quota)
+        given, apps = self.given, self._apps()
+        return run_all(self.spark, given.feed, given.work, apps, self._tagger(), given.quota)
+
+    @_takes("--input --output --test-from")
+    def train_sentiment(self) -> JobResult:
+        """Learn a sentiment model from star ratings, for use as --backend trained."""
+        return train.run_sentiment_training(self._scored(), self.given.output, self.given.test_from)
+
+    @_takes("--input --output --test-from --themes")
+    def train_themes(self) -> JobResult:
+        """Learn a theme model from tagged reviews."""
+        given, themes = self.given, self._themes().themes
+        return train.run_theme_training(self._scored(), themes, given.output, given.test_from)
+
+    @_takes("--input --output --stop-words")
+    def cluster(self) -> JobResult:
+        """Sort low-rated reviews into kinds of complaints."""
+        return train.run_clustering(self._scored(), self._tfidf().stop_words, self.given.output)
 
     @_takes("name --tables --save")
     def query(self) -> JobResult:
@@ -188,6 +209,13 @@ class Commands:
     def _apps(self) -> DataFrame:
         return self._table(self.given.apps, schemas.APPS)
 
+    def _scored(self) -> DataFrame:
+        return self._table(self.given.input, schemas.ANALYSIS)
+
+    def _themes(self) -> ThemeRules:
+        rules = self._table(self.given.themes, schemas.THEME_RULES)
+        return ThemeRules() if rules is None else ThemeRules.from_table(rules)
+
     def _store(self) -> ReviewStore:
         return ReviewStore(self.spark, self.given.store)
 
@@ -209,12 +237,8 @@ class Commands:
             "onnx": lambda: onnx_model(self.spark, given.model, given.batch_size),
         }
         modifiers = self._table(given.modifiers, schemas.MODIFIERS)
-        rules = self._table(given.themes, schemas.THEME_RULES)
-        return Tagger(
-            Lexicon(read_lexicon(self.spark, given.lexicon), modifiers),
-            ThemeRules() if rules is None else ThemeRules.from_table(rules),
-            backends[given.backend](),
-        )
+        lexicon = Lexicon(read_lexicon(self.spark, given.lexicon), modifiers)
+        return Tagger(lexicon, self._themes(), backends[given.backend]())
 
 
 def build_parser() -> ArgumentParser:

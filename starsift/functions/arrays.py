@@ -13,7 +13,7 @@ from starsift.functions import ColumnOrName
 
 
 def let(**steps: Column | str) -> Column:
-    """An expression made of named steps that are each evaluated once per row; the last is its value.
+    """An expression made of named steps, each evaluated once per row; the last is its value.
 
     A step is a column, or SQL text in which ``$name`` stands for an earlier step. Without this, an
     expression mentioned inside a lambda is evaluated again for every array element, which makes
@@ -29,7 +29,8 @@ def let(**steps: Column | str) -> Column:
         {name: f"_columns.{name}" if name in columns else f"_{name}" for name in steps}
     )
     given = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return F.call_function("aggregate", F.array(), given, F.expr(keep), F.expr(f"_columns -> {body}"))
+    finish = F.expr(f"_columns -> {body}")
+    return F.call_function("aggregate", F.array(), given, F.expr(keep), finish)
 
 
 def constant(value: list | dict, data_type: str) -> Column:
@@ -46,7 +47,7 @@ def tally(values: ColumnOrName) -> Column:
     """The distinct non-null elements of an array, as sorted structs of ``value`` and ``count``."""
     return let(
         items=F.sort_array(F.array_compact(values)),
-        ends="array_compact(transform($items, (item, i) -> if(item = get($items, i + 1), NULL, i)))",
+        ends="array_compact(transform($items, (x, i) -> if(x = get($items, i + 1), NULL, i)))",
         runs="""transform($ends, (i, run) -> named_struct(
             'value', $items[i], 'count', i - if(run = 0, -1, $ends[run - 1])
         ))""",

@@ -15,10 +15,13 @@ def stars(rating: ColumnOrName) -> Column:
     """Whole stars from a free-form rating: a decimal number from 1 to 5, truncated; else null.
 
     The shape is checked first because Spark's cast also accepts forms such as ``4f`` or ``0x1p2``.
+    Single digits, the usual case, skip that.
     """
-    number = F.regexp_extract(as_column(rating).cast("string"), _DECIMAL, 1)
+    text = as_column(rating).cast("string")
+    number = F.regexp_extract(text, _DECIMAL, 1)
     value = number.try_cast("double")
-    return F.when(number != "", F.when(value.between(1, 5), value.try_cast("int")))
+    parsed = F.when((number != "") & value.between(1, 5), value.try_cast("int"))
+    return F.when(text.isin(*"12345"), text.try_cast("int")).otherwise(parsed)
 
 
 def nan_to_null(value: ColumnOrName) -> Column:

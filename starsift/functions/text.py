@@ -77,7 +77,9 @@ def fingerprint(bank: ColumnOrName, text: ColumnOrName) -> Column:
 def _lower_without_links(text: ColumnOrName) -> Column:
     # Few reviews hold a link, and a substring test is much cheaper than the pattern.
     return let(text=F.lower(or_empty(text)), unlinked=f"""if(
-        contains($text, 'http') OR contains($text, 'www.'), regexp_replace($text, r'{_LINK}', ''), $text
+        contains($text, 'http') OR contains($text, 'www.'),
+        regexp_replace($text, r'{_LINK}', ''),
+        $text
     )""")
 
 

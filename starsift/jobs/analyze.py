@@ -11,6 +11,7 @@ from starsift.operators.keywords import TfIdf
 from starsift.operators.loading import as_analysis
 from starsift.operators.scaling import spread
 from starsift.operators.sentiment import Tagger
+from starsift.session import in_parallel
 from starsift.sources.datasets import check_apart, read_dataset, write_dataset
 
 RATING_PREVIEW_ROWS = 15
@@ -31,12 +32,16 @@ def run_analysis(
     """
     check_apart(spark, input_path, output_path)
     cleaned = read_dataset(spark, input_path, schemas.CLEAN)
-    analysis = write_dataset(analysed_reviews(cleaned, tagger), output_path)
+    analysis, keywords = in_parallel(
+        spark,
+        lambda: write_dataset(analysed_reviews(cleaned, tagger), output_path),
+        lambda: tfidf.top_terms(cleaned, text="review"),
+    )
     by_rating = summaries.sentiment_by_rating(analysis).orderBy("bank", "rating")
     return JobResult(analysis, write_reports(
         spark,
         output_path,
         sentiment_by_bank=lambda: summaries.sentiment_by_bank(analysis),
         sentiment_by_rating=lambda: by_rating.limit(RATING_PREVIEW_ROWS),
-        themes_per_bank=lambda: summaries.themes_per_bank(analysis, tfidf),
+        themes_per_bank=lambda: summaries.themes_per_bank(analysis, keywords),
     ))

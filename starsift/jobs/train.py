@@ -1,4 +1,4 @@
-"""Learning jobs. A classifier learns from earlier reviews, is saved, and is tested on later ones."""
+"""Learning jobs. Classifiers learn from earlier reviews and are tested on later ones."""
 
 from __future__ import annotations
 
@@ -49,7 +49,8 @@ def run_sentiment_training(scored: DataFrame, model_folder: str, test_from: date
     predictions = predictions.withColumn("sentiment_label", model_label(side, p_positive))
     tested = write_dataset(predictions, f"{model_folder}/test_predictions.parquet")
     quality = ranking_quality(tested, "p_positive", F.col("star_label") == POSITIVE)
-    return JobResult(tested, write_reports(scored.sparkSession, model_folder, quality=lambda: quality))
+    reports = write_reports(scored.sparkSession, model_folder, quality=lambda: quality)
+    return JobResult(tested, reports)
 
 
 def run_theme_training(
@@ -68,7 +69,8 @@ def run_theme_training(
     )
     tested = write_dataset(predictions, f"{model_folder}/test_predictions.parquet")
     quality = label_quality(tested, "identified_theme", "predicted_theme")
-    return JobResult(tested, write_reports(scored.sparkSession, model_folder, quality=lambda: quality))
+    reports = write_reports(scored.sparkSession, model_folder, quality=lambda: quality)
+    return JobResult(tested, reports)
 
 
 def run_clustering(

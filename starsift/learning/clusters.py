@@ -71,7 +71,8 @@ def _best_fit(points: DataFrame, point_count: int, k: int) -> KMeansModel:
 
 def describe_clusters(clustered: DataFrame, k: int = 10) -> DataFrame:
     """Each cluster's ``size`` and the ``k`` words found in most of its reviews."""
-    counts = clustered.select("cluster", F.explode("words").alias("term")).groupBy("cluster", "term")
-    leading = top_k(counts.count(), ["cluster"], [F.desc("count"), "term"], k)
+    found = clustered.select("cluster", F.explode("words").alias("term"))
+    counts = found.groupBy("cluster", "term").count()
+    leading = top_k(counts, ["cluster"], [F.desc("count"), "term"], k)
     sizes = clustered.groupBy("cluster").agg(F.count("*").alias("size"))
     return sizes.join(term_lists(leading, ["cluster"], "leading_words"), "cluster")

@@ -21,7 +21,8 @@ def review_words(scored: DataFrame, stop_words: Collection[str]) -> DataFrame:
 
 def commonest_words(reviews: DataFrame, size: int) -> list[str]:
     """The ``size`` words found in most reviews, ties in code point order."""
-    counts = reviews.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    found = reviews.select(F.explode(F.array_distinct("words")).alias("word"))
+    counts = found.groupBy("word").count()
     return [row.word for row in counts.orderBy(F.desc("count"), "word").take(size)]
 
 

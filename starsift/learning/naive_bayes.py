@@ -44,7 +44,8 @@ class NaiveBayes:
     ) -> NaiveBayes:
         """Learn ``label``, one of ``labels``, from ``text`` and save the model in ``folder``."""
         # Every review is given the empty word, whose counts are the sizes of the classes.
-        found = examples.select(label, F.explode(F.array_append(_features(text), "")).alias("token"))
+        marked = F.array_append(_features(text), "")
+        found = examples.select(label, F.explode(marked).alias("token"))
         tallies = {name: f"n{index}" for index, name in enumerate(labels)}
         counts = stage(found.groupBy("token").agg(
             F.count("*").alias("reviews"),

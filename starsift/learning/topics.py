@@ -14,6 +14,8 @@ from starsift.learning.features import commonest_words, review_words, with_word_
 from starsift.operators.scaling import spread
 from starsift.sources.scratch import stage
 
+MIN_BATCH_REVIEWS = 2000
+
 
 def discover_topics(
     scored: DataFrame,
@@ -21,28 +23,29 @@ def discover_topics(
     k: int = 10,
     vocabulary_size: int = 2000,
     terms_per_topic: int = 10,
-    steps: int = 30,
-    passes: float = 3.0,
+    steps: int = 20,
 ) -> DataFrame:
     """Each review's ``topic_mix``, its main ``topic`` from 1 to ``k`` and that ``topic_terms``.
 
-    The model is fitted by online variational Bayes in ``steps`` mini-batches that together amount
-    to ``passes`` passes over all reviews. A review without vocabulary words has no topic.
+    The model is fitted by online variational Bayes in ``steps`` mini-batches, which amount to one
+    pass over all reviews, or more if there are few. A review without vocabulary words has no topic.
     """
     reviews = review_words(scored, stop_words)
     vocabulary = commonest_words(reviews, vocabulary_size)
     leading, mixed = [], reviews.withColumn("topic_mix", F.array_repeat(F.lit(0.0), k))
     if vocabulary:
         vectors = stage(with_word_counts(spread(reviews), vocabulary, "features").drop("words"))
+        batch_share = min(max(1 / steps, MIN_BATCH_REVIEWS / vectors.count()), 1.0)
         # A short review is mostly about one thing, hence the small document concentration. With
         # few steps, the first ones must not be damped as much as MLlib does by default.
         model = LDA(
-            k=k, maxIter=steps, subsamplingRate=min(passes / steps, 1.0), seed=0,
+            k=k, maxIter=steps, subsamplingRate=batch_share, seed=0,
             docConcentration=[1 / k], optimizeDocConcentration=False, learningOffset=1.0,
         ).fit(vectors)
         topics = sorted(model.describeTopics(terms_per_topic).collect())
         leading = [[vocabulary[index] for index in topic.termIndices] for topic in topics]
-        mixed = model.transform(vectors).withColumn("topic_mix", vector_to_array("topicDistribution"))
+        mix = vector_to_array("topicDistribution")
+        mixed = model.transform(vectors).withColumn("topic_mix", mix)
 
     strongest = F.array_max("topic_mix")
     topic = F.when(strongest > 0, F.array_position("topic_mix", strongest)).cast("int")

@@ -72,7 +72,7 @@ def _solve_with_mllib(
 
 
 def _solve_with_joins(examples: DataFrame, vocabulary: DataFrame, penalty: float) -> DataFrame:
-    """Conjugate gradients with Jacobi scaling, in which every vector is a column of a word table."""
+    """Conjugate gradients with Jacobi scaling; every vector is a column of a word table."""
     numbered = examples.withColumn("example", F.unhex(F.sha2(F.array_join("words", " "), 256)))
     entries = numbered.withColumn("word", F.explode("words")).drop("words")
     entries = stage(lookup(entries, vocabulary.select("word"), ["word"], "semi"))

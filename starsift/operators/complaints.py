@@ -59,9 +59,10 @@ def unthemed_phrases(
     scored: DataFrame, rules: ThemeRules, stop_words: Collection[str], k: int = 100
 ) -> DataFrame:
     """The ``k`` word pairs found in most low-rated reviews that no theme keyword matches."""
-    missed = scored.where(is_low_rated()).where(rules.best("review_text")["score"] == 0)
-    phrases = F.array_distinct(ngrams(words("review_text", stop_words), 2, 2))
-    counts = missed.select("bank", F.explode(phrases).alias("phrase")).groupBy("phrase").agg(
+    is_missed = rules.best("review_text")["score"] == 0
+    phrases = F.when(is_missed, F.array_distinct(ngrams(words("review_text", stop_words), 2, 2)))
+    found = scored.where(is_low_rated()).select("bank", F.explode(phrases).alias("phrase"))
+    counts = found.groupBy("phrase").agg(
         F.count("*").alias("review_count"), F.count_distinct("bank").alias("bank_count")
     )
     leaders = counts.orderBy(F.desc("review_count"), "phrase").limit(k)

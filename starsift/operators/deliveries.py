@@ -10,7 +10,8 @@ from starsift.functions import csv_text
 from starsift.functions.arrays import constant
 
 REQUIRED_HEADERS = {
-    layout.name: layout.missing_from([]) for layout in (schemas.RAW, schemas.CLEAN, schemas.ANALYSIS)
+    layout.name: layout.missing_from([])
+    for layout in (schemas.RAW, schemas.CLEAN, schemas.ANALYSIS)
 }
 RECORD_COLUMNS = (
     "review_id", "review", "rating", "date", "bank", "app_name", "source", "sentiment_label",

@@ -65,7 +65,8 @@ class WordTable:
             .withColumn("token", F.expr(key))
         )
         in_order = F.sort_array(F.collect_list(F.struct("place", "facts")))["facts"]
-        sequences = lookup(places, self._table, ["token"], "left").groupBy("_sequence")
-        joined = lookup(keyed, stage(sequences.agg(in_order.alias("_facts"))), ["_sequence"], "left")
+        found = lookup(places, self._table, ["token"], "left")
+        sequences = stage(found.groupBy("_sequence").agg(in_order.alias("_facts")))
+        joined = lookup(keyed, sequences, ["_sequence"], "left")
         described = F.expr("named_struct('tokens', _tokens, 'facts', coalesce(_facts, array()))")
         return joined.withColumn(name, described).drop("_sequence", "_tokens", "_facts")

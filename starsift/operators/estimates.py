@@ -19,7 +19,16 @@ from starsift.sources.scratch import stage
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _HLL_PRECISION = 14
 # Quantiles are off by at most one rank in this many.
-_QUANTILE_ACCURACY = 1000
+_QUANTILE_ACCURACY = 500
+_MERGERS = 256
+
+
+def _merger() -> Column:
+    """Which of several tasks merges a map task's sketch, before those tasks' results are merged.
+
+    Every map task has a sketch for every bank. At scale these are too many for one task per bank.
+    """
+    return (F.spark_partition_id() % _MERGERS).alias("merger")
 
 
 def distinct_ids_and_texts(raw: DataFrame) -> DataFrame:
@@ -28,12 +37,12 @@ def distinct_ids_and_texts(raw: DataFrame) -> DataFrame:
     def sketch(present: Column, value: Column) -> Column:
         return F.hll_sketch_agg(F.when(present, F.xxhash64(value)), _HLL_PRECISION)
 
-    per_bank = with_bank(raw).groupBy("bank").agg(
+    parts = with_bank(raw).select("*", _merger()).groupBy("bank", "merger").agg(
         F.count("*").alias("rows"),
         sketch(F.isnotnull("review_id"), F.col("review_id")).alias("ids"),
         sketch(~is_blank("review"), F.lower(strip("review"))).alias("texts"),
     )
-    return with_total(per_bank).groupBy("level", "bank").agg(
+    return with_total(parts).groupBy("level", "bank").agg(
         F.sum("rows").alias("row_count"),
         F.hll_sketch_estimate(F.hll_union_agg("ids")).alias("distinct_ids"),
         F.hll_sketch_estimate(F.hll_union_agg("texts")).alias("distinct_texts"),
@@ -66,10 +75,13 @@ def frequent_terms(
         raise ValueError("tolerance must lie between 0 and min_share")
     # The sketch only overcounts, by at most 2.625 / tracked of the total.
     most, tracked = math.ceil(1 / (min_share - tolerance)), math.ceil(3 / tolerance)
-    terms = with_bank(raw).select("bank", F.explode(tfidf.terms("review")).alias("term"))
-    sketched = terms.groupBy("bank").agg(
-        F.call_function("approx_top_k", F.col("term"), F.lit(most), F.lit(tracked)).alias("top"),
-        F.count("*").alias("total_terms"),
+    terms = with_bank(raw).select("bank", _merger(), F.explode(tfidf.terms("review")).alias("term"))
+    parts = terms.groupBy("bank", "merger").agg(
+        F.expr(f"approx_top_k_accumulate(term, {tracked}) AS sketch"), F.count("*").alias("terms")
+    )
+    sketched = parts.groupBy("bank").agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most}) AS top"),
+        F.sum("terms").alias("total_terms"),
     )
     listed = sketched.select("bank", F.inline("top").alias("term", "occurrences"), "total_terms")
     return listed.where(F.col("occurrences") / F.col("total_terms") >= min_share)

@@ -109,14 +109,16 @@ class TfIdf:
     def _counted(
         self, rows: DataFrame, groups: Sequence[str], text: str, min_docs: int
     ) -> DataFrame:
+        """The statistics of each group's terms that are in at least ``min_docs`` documents."""
         # Every document is given the empty term, whose document frequency is the group's size.
         marked = F.coalesce(
             let(terms=self.terms(text), marked=_SORTED_AND_MARKED),
             F.when(is_readable(text), F.expr("array('')")),
         )
-        documents = spread(rows.select(*groups, text).dropna()).select(*groups, marked.alias("terms"))
+        documents = spread(rows.select(*groups, text).dropna())
         counts = (
-            documents.selectExpr("*", "posexplode_outer(terms) AS (i, term)")
+            documents.select(*groups, marked.alias("terms"))
+            .selectExpr("*", "posexplode_outer(terms) AS (i, term)")
             .groupBy(*groups, "term")
             .agg(
                 F.expr("count_if(NOT term <=> get(terms, i - 1)) AS doc_freq"),
@@ -127,6 +129,7 @@ class TfIdf:
 
         sizes = counts.where(F.col("term") == "").select(*groups, F.col("doc_freq").alias("n_docs"))
         if not fits_broadcast(sizes):
+            # These are few rows of a large table; only a table of their own can show that.
             sizes = stage(sizes.hint("rebalance"))
         idf = F.log((1 + F.col("n_docs")) / (1 + F.col("doc_freq"))) + 1
         return lookup(counts.where(F.col("term") != ""), sizes, groups).select(

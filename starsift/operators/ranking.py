@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from starsift.functions import ColumnOrName
 from starsift.functions.arrays import constant
-from starsift.operators.scaling import lookup, salt
-from starsift.sources.datasets import ROW_BITS
+from starsift.operators.scaling import lookup, salt, shuffle_partitions
 from starsift.sources.scratch import stage
 
+# monotonically_increasing_id counts the rows of a task in this many low bits.
+_ROW_BITS = 33
+
 
 def top_k(
     rows: DataFrame,
@@ -34,7 +36,7 @@ def top_k(
         return candidates.withColumn(rank, position).where(F.col(rank) <= k)
 
     if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = best(rows, *groups, salt(rows)).drop(rank)
+        rows = best(rows, *groups, salt(rows, shuffle_partitions(rows))).drop(rank)
     return best(rows, *groups)
 
 
@@ -65,8 +67,8 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = stage(ranged.withColumn(name, F.monotonically_increasing_id()))
-    part = F.shiftright(name, ROW_BITS).cast("int")
+    part = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(part).count().collect())
     starts = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=1)
     start = F.get(constant(list(starts), "array<bigint>"), part)
-    return placed.withColumn(name, start + F.col(name) % (1 << ROW_BITS))
+    return placed.withColumn(name, start + F.col(name) % (1 << _ROW_BITS))

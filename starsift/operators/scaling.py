@@ -1,7 +1,9 @@
-"""Decisions that depend on the size of the data: what to broadcast, salt, spread or collect."""
+"""Decisions that depend on the size of the data: what to collect, broadcast, salt or spread."""
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
@@ -14,10 +16,11 @@ BROADCAST_BYTES = 16 * MEGABYTE
 # Configuration (apps, theme rules, stop words) is refused beyond this many rows.
 MAX_SETTINGS_ROWS = 100_000
 
-# A join key is salted from this many rows on, as estimated from this fraction of the rows.
-HOT_KEY_ROWS = 100_000
-HOT_KEY_PROBE = 0.001
-MAX_HOT_KEYS = 1_000
+# Hot keys are looked for in this fraction of the rows, and must turn up this often in it.
+PROBE_FRACTION = 0.001
+MIN_PROBE_HITS = 20
+# Hashing sends several parts of a hot key to one partition, so each must be a small share of one.
+_PARTS_PER_PARTITION = 8
 
 # Inputs between these sizes per core are worth a shuffle that puts every core to work.
 _SPREAD_BYTES_PER_CORE = (8 << 10, 8 * MEGABYTE)
@@ -67,28 +70,6 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan
 
 
-def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Bring equal keys together for a partitioned write, so that each folder gets few files.
-
-    Spark's rebalancing splits hot keys over several tasks. It would also merge a modest input into
-    one task that then creates every file, so such an input is dealt out to all cores instead.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if size_in_bytes(rows) <= MEGABYTE * cores:
-        return rows.repartition(cores, *keys)
-    return rows.hint("rebalance", *keys)
-
-
-def salt_count(rows: DataFrame) -> int:
-    """Into how many parts a hot key is cut: enough to reach most shuffle partitions."""
-    return 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def salt(rows: DataFrame) -> Column:
-    """A part number that depends only on a row's values, so that a retried task repeats it."""
-    return F.pmod(F.xxhash64(*rows.columns), F.lit(salt_count(rows))).cast("int")
-
-
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which one key may dominate, to a ``table`` with few rows per key.
 
@@ -96,31 +77,62 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     larger, the rows of hot keys are salted and only those keys' table rows are replicated.
     ``how`` is one of ``inner``, ``left``, ``semi`` and ``anti``.
     """
-    keys = list(keys)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
+        return rows.join(F.broadcast(table), list(keys), how)
 
-    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
-    hot = _hot_hashes(rows, key_hash)
-    if not hot:
-        return rows.join(table, keys, how)
-    is_hot = key_hash.isin(hot)
-    last_part = F.when(is_hot, salt_count(rows) - 1).otherwise(0)
-    salted = rows.withColumn("_salt", F.when(is_hot, salt(rows)).otherwise(0))
-    replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_part)))
+    parts = _parts_per_key(rows, keys)
+    salted = rows.withColumn("_salt", salt(rows, parts))
+    replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
 
-def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop the ``rows`` whose key is not in ``wanted``, provided that this takes no shuffle.
+def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the ``rows`` that match none of ``keys``, provided that those can be broadcast.
 
-    Ahead of a join with a small batch, it spares a large table from being shuffled in full.
+    Ahead of a join with a small batch, this spares a large table from being shuffled in full.
     """
-    return rows.join(F.broadcast(wanted), wanted.columns, "semi") if fits_broadcast(wanted) else rows
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys.distinct()), keys.columns, "semi")
+    return rows
 
 
-def _hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
-    """Hashes of the most frequent keys. They steer partitioning only, never the result."""
-    probe = rows.select(key_hash.alias("key")).sample(HOT_KEY_PROBE, seed=0)
-    frequent = probe.groupBy("key").count().where(F.col("count") >= HOT_KEY_ROWS * HOT_KEY_PROBE)
-    return [row.key for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring equal keys together for a partitioned write, so that each folder gets few files.
+
+    Hot keys are salted, and Spark's rebalancing splits whatever is still too large. It would also
+    merge a modest input into one task that creates every file, so that is dealt out to all cores.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    salted = rows.withColumn("_salt", salt(rows, _parts_per_key(rows, keys)))
+    if size_in_bytes(rows) <= MEGABYTE * cores:
+        return salted.repartition(cores, *keys, "_salt").drop("_salt")
+    return salted.hint("rebalance", *keys, "_salt").drop("_salt")
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def salt(rows: DataFrame, parts: Column | int) -> Column:
+    """A part number that depends only on a row's values, so that a retried task repeats it."""
+    return F.pmod(F.xxhash64(*rows.columns), parts).cast("int")
+
+
+def _parts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many parts to cut each key: one, or for a hot key a number that follows its share.
+
+    The shares are estimates. They steer only the partitioning and never the result.
+    """
+    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    probe = rows.select(key_hash.alias("key")).sample(PROBE_FRACTION, seed=0)
+    frequent = probe.rollup("key").count().where(F.col("count") >= MIN_PROBE_HITS)
+    most_parts = _PARTS_PER_PARTITION * shuffle_partitions(rows)
+    hits = dict(frequent.orderBy(F.desc("count")).take(most_parts + 1))
+    hits_per_part = hits.pop(None, 0) / most_parts
+
+    # Powers of two keep the expression to a few set lookups, however many keys are hot.
+    hot = defaultdict(list)
+    for key, count in hits.items():
+        if count > hits_per_part:
+            hot[2 ** math.ceil(math.log2(count / hits_per_part))].append(key)
+    return F.coalesce(*[F.when(key_hash.isin(hot[parts]), parts) for parts in hot], F.lit(1))

@@ -15,11 +15,12 @@ from starsift.functions import labels
 from starsift.functions.labels import LABELS, NEGATIVE, POSITIVE
 from starsift.functions.numbers import nan_to_null, share
 from starsift.functions.text import is_blank, mentioned
-from starsift.operators.keywords import TfIdf, term_lists
+from starsift.operators.keywords import term_lists
 from starsift.operators.ranking import top_k
 from starsift.operators.scaling import as_array
 
 SLOWNESS_KEYWORDS = ("slow", "loading", "transfer")
+KEYWORDS_PER_BANK = 15
 
 
 def with_bank(scored: DataFrame) -> DataFrame:
@@ -193,8 +194,8 @@ def mention_rate(scored: DataFrame, keywords: Sequence[str] = SLOWNESS_KEYWORDS)
     )
 
 
-def themes_per_bank(tagged: DataFrame, tfidf: TfIdf, k: int = 15) -> DataFrame:
-    """One record per bank: its number of reviews, ``k`` top keywords and reviews per theme."""
+def themes_per_bank(tagged: DataFrame, top_terms: DataFrame) -> DataFrame:
+    """One record per bank: its number of reviews, the best of its ``top_terms`` and its themes."""
     counts = with_bank(tagged).groupBy("bank", F.col("identified_theme").alias("theme")).agg(
         F.count("*").alias("n")
     )
@@ -202,7 +203,8 @@ def themes_per_bank(tagged: DataFrame, tfidf: TfIdf, k: int = 15) -> DataFrame:
         F.sum("n").alias("review_count"),
         F.sort_array(F.collect_list(F.struct("theme", "n"))).alias("theme_distribution"),
     )
-    keywords = term_lists(tfidf.top_terms(tagged, k=k), ["bank"], "top_keywords")
+    best = top_terms.where(F.col("rank") <= KEYWORDS_PER_BANK)
+    keywords = term_lists(best, ["bank"], "top_keywords")
     return banks.join(keywords, "bank", "left").select(
         "bank",
         "review_count",

@@ -1,4 +1,4 @@
-"""The tables of one folder, and the dictionaries and store that are made from them."""
+"""The tables of one folder, and the dictionaries, store and data sets made from them."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.jobs.analyze import run_analysis
 from starsift.operators.classifiers import Classifier, WordWeights
 from starsift.operators.cleaning import clean
 from starsift.operators.dictionaries import stop_word_list
@@ -14,6 +15,7 @@ from starsift.operators.lexicon import Lexicon
 from starsift.operators.scaling import spread
 from starsift.operators.sentiment import Tagger
 from starsift.operators.themes import ThemeRules
+from starsift.session import in_parallel
 from starsift.sources.datasets import write_dataset
 from starsift.sources.scratch import scratch_folder
 from starsift.sources.store import ReviewStore
@@ -63,7 +65,18 @@ class Inputs:
     def tagger(self, model: Classifier | None = None) -> Tagger:
         return Tagger(self.lexicon(), self.themes(), model)
 
-    def store(self) -> ReviewStore:
-        """A new store that starts with the folder's stored banks and reviews."""
-        banks, reviews = self["stored_banks"], self["stored_reviews"]
-        return ReviewStore(self.spark, self.output("store"), banks=banks, reviews=reviews)
+    def store(self, *, banks: bool = True, reviews: bool = True) -> ReviewStore:
+        """A new store that starts with the folder's stored banks and stored reviews."""
+        return ReviewStore(
+            self.spark,
+            self.output("store"),
+            banks=self["stored_banks"] if banks else None,
+            reviews=self["stored_reviews"] if reviews else None,
+        )
+
+    def analysis(self, model: Classifier | None = None) -> DataFrame:
+        """The output of the analysis job, run over the folder's raw reviews once they are clean."""
+        clean_path, tagger, tfidf = in_parallel(
+            self.spark, self.clean_path, lambda: self.tagger(model), self.tfidf
+        )
+        return run_analysis(self.spark, clean_path, self.output("analysis"), tagger, tfidf).rows

@@ -17,7 +17,8 @@ TEST_FROM = date(2025, 7, 1)
 def train_sentiment_model(spark: SparkSession, folder: str) -> DataFrame:
     """Predictions for the later reviews by a sentiment model learned from earlier stars."""
     data = Inputs(spark, folder)
-    return train.run_sentiment_training(data["scored_reviews"], data.output("model"), TEST_FROM).rows
+    scored = data["scored_reviews"]
+    return train.run_sentiment_training(scored, data.output("model"), TEST_FROM).rows
 
 
 def train_theme_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,7 +31,8 @@ def train_theme_model(spark: SparkSession, folder: str) -> DataFrame:
 def complaint_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Which of eight kinds of complaint each low-rated review belongs to."""
     data = Inputs(spark, folder)
-    return train.run_clustering(data["scored_reviews"], data.stop_words(), data.output("kinds")).rows
+    scored = data["scored_reviews"]
+    return train.run_clustering(scored, data.stop_words(), data.output("kinds")).rows
 
 
 def learn_word_valences(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,8 @@ WITH unseen AS (
         OR row_number() OVER (PARTITION BY run_id, bank_id, review_id ORDER BY reading_order) = 1
 )
 SELECT run_id, bank,
-    (row_number() OVER (PARTITION BY run_id, bank_id ORDER BY reading_order))::INTEGER AS collect_no,
+    (row_number() OVER (PARTITION BY run_id, bank_id ORDER BY reading_order))::INTEGER
+        AS collect_no,
     item_no, review, rating, date, app_name, source, review_id
 FROM unseen
 QUALIFY collect_no <= 550

@@ -1,5 +1,6 @@
 WITH expected AS (
-    SELECT bank_id, bank, package_id, unnest((SELECT list(DISTINCT run_id) FROM feed_items)) AS run_id
+    SELECT bank_id, bank, package_id,
+        unnest((SELECT list(DISTINCT run_id) FROM feed_items)) AS run_id
     FROM bank_apps
 ), counts AS (
     SELECT run_id, bank, count(item_no) AS fetched,

@@ -1,7 +1,9 @@
 -- The word model's verdict on each review in $1 (row_no, review, rating).
 WITH sums AS (
     SELECT row_no, sum(weight) AS z
-    FROM (SELECT row_no, unnest(regexp_extract_all(lower(review[1:512]), '[a-z]+')) AS token FROM $1)
+    FROM (
+        SELECT row_no, unnest(regexp_extract_all(lower(review[1:512]), '[a-z]+')) AS token FROM $1
+    )
     JOIN classifier_weights USING (token)
     GROUP BY row_no
 )

@@ -42,13 +42,14 @@ def load_external_database(spark: SparkSession, folder: str) -> DataFrame:
 def merge_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The merge job: the store's reviews after an analysis file was merged in, with outcomes."""
     data = Inputs(spark, folder)
-    return load.run_merge(data.store(), data.path("scored_reviews"), data["bank_apps"]).rows
+    store = data.store(banks=False)
+    return load.run_merge(store, data.path("scored_reviews"), data["bank_apps"]).rows
 
 
 def backfill_stored_tags(spark: SparkSession, folder: str) -> DataFrame:
     """The backfill job: the store's reviews after the untagged ones were tagged."""
     data = Inputs(spark, folder)
-    return load.run_backfill(data.store(), data.tagger()).rows
+    return load.run_backfill(data.store(banks=False), data.tagger()).rows
 
 
 def delete_banks_cascade(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +61,7 @@ def delete_banks_cascade(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_banks(spark: SparkSession, folder: str) -> DataFrame:
     """The store's banks after the configured ones were upserted, with outcomes."""
     data = Inputs(spark, folder)
-    return load.upsert_banks(data.store(), data["bank_apps"])
+    return load.upsert_banks(data.store(reviews=False), data["bank_apps"])
 
 
 def verify_store(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions import text
-from starsift.jobs.analyze import run_analysis
 from starsift.operators.sentiment import with_lexicon_sentiment, with_model_sentiment
 from starsift.plans.inputs import Inputs
 
@@ -81,12 +80,10 @@ def language_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def analyze_reviews_lexicon(spark: SparkSession, folder: str) -> DataFrame:
     """The analysis job over the clean reviews, with the lexicon as its backend."""
     data = Inputs(spark, folder)
-    output = data.output("analysis")
-    return run_analysis(spark, data.clean_path(), output, data.tagger(), data.tfidf()).rows
+    return data.analysis()
 
 
 def analyze_reviews_model(spark: SparkSession, folder: str) -> DataFrame:
     """The analysis job over the clean reviews, with the word model as its backend."""
     data = Inputs(spark, folder)
-    output, tagger = data.output("analysis"), data.tagger(data.word_model())
-    return run_analysis(spark, data.clean_path(), output, tagger, data.tfidf()).rows
+    return data.analysis(data.word_model())

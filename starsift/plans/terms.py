@@ -39,8 +39,8 @@ def themes_per_bank(spark: SparkSession, folder: str) -> DataFrame:
     """One record per bank of clean reviews: their number, top keywords and themes."""
     data = Inputs(spark, folder)
     cleaned = stage(cleaning.clean(data["raw_reviews"]).select("bank", "review"))
-    tagged = data.themes().assign(spread(cleaned)).withColumnRenamed("review", "review_text")
-    return summaries.themes_per_bank(tagged, data.tfidf())
+    tagged = data.themes().assign(spread(cleaned))
+    return summaries.themes_per_bank(tagged, data.tfidf().top_terms(cleaned, text="review"))
 
 
 def feature_request_keywords(spark: SparkSession, folder: str) -> DataFrame:

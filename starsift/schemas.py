@@ -15,10 +15,10 @@ DATE = T.DateType()
 UTC_TIME = T.TimestampNTZType()
 
 
-def schema(*parts: T.StructType, **columns: T.DataType) -> T.StructType:
-    """A schema with the fields of ``parts`` followed by ``columns``."""
-    inherited = [column for part in parts for column in part]
-    return T.StructType(inherited + [T.StructField(name, kind) for name, kind in columns.items()])
+def schema(base: T.StructType | None = None, /, **columns: T.DataType) -> T.StructType:
+    """A schema with the fields of ``base``, which ``columns`` add to or give another type."""
+    kinds = {column.name: column.dataType for column in base or ()} | columns
+    return T.StructType([T.StructField(name, kind) for name, kind in kinds.items()])
 
 
 @dataclass(frozen=True)
@@ -90,8 +90,8 @@ ANALYSIS = Layout(
     aliases={"date_text": ("date",), "compound": ("compound", "vader_compound")},
 )
 
-# The load job also accepts a source column in an analysis file.
-ANALYSIS_TO_LOAD = replace(ANALYSIS, schema=schema(ANALYSIS.schema, source=TEXT))
+# The load job also accepts a source column in an analysis file, and fractional ratings.
+ANALYSIS_TO_LOAD = replace(ANALYSIS, schema=schema(ANALYSIS.schema, rating=DOUBLE, source=TEXT))
 
 APPS = Layout(
     "apps",

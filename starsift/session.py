@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,6 +12,13 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# Streaming state grows with the number of reviews, so it belongs on disk and not on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Results do not depend on any of these; the library runs in whatever session it is given.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -19,6 +27,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column operation slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **STATE_ON_DISK,
 }
 
 
@@ -32,6 +41,19 @@ def get_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def defaulting_to(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, ``settings`` apply wherever the session has no value of its own."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session is in local mode, where every task sees the same disk and memory."""
     master = spark.sparkContext.master

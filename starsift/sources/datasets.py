@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starsift.schemas import LEXICON, Layout
 from starsift.sources.filesystem import Location
+from starsift.sources.scratch import stage
 
 # RFC 4180: inner quotes are doubled, backslashes are ordinary and white space is content.
 _CSV_DIALECT = {
@@ -32,9 +34,6 @@ _CSV_READING = {
 # A CSV file with line breaks inside fields cannot be split, so each is kept to one task's worth.
 MAX_ROWS_PER_FILE = 1_000_000
 
-# monotonically_increasing_id counts the rows of a task in this many low bits.
-ROW_BITS = 33
-
 
 class MissingColumnsError(ValueError):
     """A data set lacks columns that its job requires."""
@@ -128,17 +127,19 @@ def _converted(value: Column, kind: T.DataType) -> Column:
 
 
 def _with_position(scan: DataFrame, name: str) -> DataFrame:
-    """Add a unique number that rises through each file, and from file to file in path order."""
-    split = [F.col("_metadata.file_path"), F.col("_metadata.file_block_start")]
-    # One entry per scan task, which is no more than Spark itself holds to plan the scan.
-    splits = sorted(scan.select(split).distinct().collect())
-    starts = scan.sparkSession.createDataFrame(
-        [(*found, (number << ROW_BITS) + 1) for number, found in enumerate(splits)],
-        "file_path string, file_block_start bigint, _first bigint",
-    )
-    in_task = F.monotonically_increasing_id() % (1 << ROW_BITS)
-    return (
-        scan.select("*", *split, in_task.alias(name))
-        .join(F.broadcast(starts), ["file_path", "file_block_start"])
-        .withColumn(name, F.col(name) + F.col("_first"))
-    )
+    """Number the rows from 1 through each file, and from file to file in path order.
+
+    How files are dealt out to tasks can differ between two scans, so the rows are staged.
+    """
+    split = ["_file", "_offset"]
+    placed = stage(scan.withColumns({
+        "_file": F.col("_metadata.file_path"),
+        "_offset": F.col("_metadata.file_block_start"),
+        name: F.monotonically_increasing_id(),
+    }))
+    # One row per file split, as many as Spark itself lists to plan the scan.
+    splits = placed.groupBy(split).agg(F.count("*").alias("rows"), F.max(name).alias("last"))
+    splits = splits.toArrow().sort_by([(column, "ascending") for column in split])
+    shift = pc.subtract(pc.cumulative_sum(splits["rows"]), splits["last"])
+    shifts = scan.sparkSession.createDataFrame(splits.select(split).append_column("_shift", shift))
+    return placed.join(shifts, split).withColumn(name, F.col(name) + F.col("_shift"))

@@ -57,8 +57,8 @@ class SnapshotTable:
         begun = Location(self._spark, f"{self._path}/v*").matches()
         number = int(max(begun).rpartition("/v")[2]) + 1 if begun else 1
         path = f"{self._path}/v{number:08d}"
-        audit = [column for column in rows.schema if column.name not in self._schema.names]
-        typed = rows.to(schemas.schema(self._schema, StructType(audit)))
+        audit = {c.name: c.dataType for c in rows.schema if c.name not in self._schema.names}
+        typed = rows.to(schemas.schema(self._schema, **audit))
         typed.write.parquet(path)
         Location(self._spark, f"{path}/{_COMPLETE}").write_text("")
         return self._spark.read.schema(typed.schema).parquet(path)

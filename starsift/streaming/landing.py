@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from starsift.session import STATE_ON_DISK, defaulting_to
 from starsift.sources.filesystem import Location
 from starsift.sources.scratch import scratch_folder
 
@@ -18,9 +19,11 @@ def read_landing(spark: SparkSession, folder: str, schema: StructType) -> DataFr
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(str(folder))
 
 
-def catch_up(writer: DataStreamWriter) -> None:
+def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Resume a job from its checkpoint, process all that has arrived, and stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    with defaulting_to(spark, STATE_ON_DISK):
+        query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 def replay(
@@ -47,4 +50,4 @@ def replay(
         due = Location(spark, f"{folder}/due/delivery={number}")
         if due.exists():
             due.move_to(Location(spark, f"{folder}/landed/{number}"))
-            catch_up(job)
+            catch_up(spark, job)

@@ -14,6 +14,8 @@ from starsift.operators.ranking import first_per_key
 from starsift.operators.scaling import narrow_to
 from starsift.sources.filesystem import Location
 
+BATCHES_PER_FULL_COPY = 100
+
 
 def batch_writer(
     stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], object]
@@ -39,16 +41,22 @@ class AppendTable:
         return self._spark.read.schema(self._schema).parquet(path)
 
     def read(self) -> DataFrame:
-        return self._resolve(self._log())
+        folders = Location(self._spark, f"{self._path}/batch_id=*").matches()
+        newest = max((int(folder.rpartition("=")[2]) for folder in folders), default=0)
+        return self._resolve(self._log(self._first_needed(newest), newest))
 
     def history(self, batch_id: int, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The table as it was before ``batch_id``, at least for the ``keys`` found in ``batch``."""
-        log = self._log().where(F.col("batch_id") < batch_id)
+        log = self._log(self._first_needed(batch_id), batch_id - 1)
         return self._resolve(narrow_to(log, batch.select(*keys)) if batch_id else log.limit(0))
 
-    def _log(self) -> DataFrame:
-        schema = schemas.schema(self._schema, batch_id=schemas.LONG)
-        return self._spark.read.schema(schema).parquet(self._path)
+    def _log(self, first: int, last: int) -> DataFrame:
+        scan = self._spark.read.schema(schemas.schema(self._schema, batch_id=schemas.LONG))
+        return scan.parquet(self._path).where(f"batch_id BETWEEN {first} AND {last}")
+
+    def _first_needed(self, batch_id: int) -> int:
+        """The oldest batch that still matters while ``batch_id`` is being written."""
+        return 0
 
     def _resolve(self, log: DataFrame) -> DataFrame:
         return log.select(self._schema.names)
@@ -57,12 +65,23 @@ class AppendTable:
 class UpsertTable(AppendTable):
     """A table in which a batch's row supersedes earlier ones of its key.
 
-    A batch writes only the keys that it changes; the newest version is picked when reading.
+    A batch writes only the keys that it changes, and the newest version is picked when reading.
+    Now and then a batch writes all keys, so that no reader has to go further back than that.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
         super().__init__(spark, path, schema)
         self._keys = keys
 
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        if batch_id and batch_id % BATCHES_PER_FULL_COPY == 0:
+            changes = rows.to(self._schema).withColumn("batch_id", F.lit(batch_id))
+            earlier = self._log(self._first_needed(batch_id), batch_id - 1)
+            rows = self._resolve(earlier.union(changes))
+        return super().write(rows, batch_id)
+
+    def _first_needed(self, batch_id: int) -> int:
+        return max(batch_id - 1, 0) // BATCHES_PER_FULL_COPY * BATCHES_PER_FULL_COPY
+
     def _resolve(self, log: DataFrame) -> DataFrame:
         return super()._resolve(first_per_key(log, self._keys, [F.desc("batch_id")]))

@@ -57,8 +57,8 @@ _WHOLE_TEXTS = [
     "x" * 510 + " good bad", "👍" * 507 + " good bad", "very good app but slow login. " * 300,
 ]
 _RATINGS = ["1", "2", "3", "4", "5"] * 6 + [
-    None, "", " 5\xa0", "4.7", "5.0", "5.", "+2", ".3e1", "3e0", "5.7", "0.9", "0", "-1", "3,5", "4f",
-    "NaN", "Infinity", "1e400", "five", "５", "0x3",
+    None, "", " 5\xa0", "4.7", "5.0", "5.", "+2", ".3e1", "3e0", "5.7", "0.9", "0", "-1", "3,5",
+    "4f", "NaN", "Infinity", "1e400", "five", "５", "0x3",
 ]
 _DATES = [
     None, "", "soon", "2024", "2024-1-5", "2025-02-29", "2024-02-29", "0000-00-00", "0000-01-01",
@@ -79,10 +79,19 @@ _FILES = [
     ("raw", "review,rating,date,bank"),
     ("other", "review,rating,date,bank\nx,1,2,3\n"),
     ("clean", "Review,rating, date,bank\nx,1,2,3\n"),
-    ("raw", '\N{BYTE ORDER MARK}\r\n\n"bank",date,"x,\ny",rating,review,review\r\nA,d,z,5,one,two\r\n'),
-    ("raw", 'review,rating,date,bank\n"a,""b""\r\n\nc",5,"",None\n\n \n1,2,3,4,\n""\n,,,\nend\\,"\\"'),
+    (
+        "raw",
+        '\N{BYTE ORDER MARK}\r\n\n"bank",date,"x,\ny",rating,review,review\r\nA,d,z,5,one,two\r\n',
+    ),
+    (
+        "raw",
+        'review,rating,date,bank\n"a,""b""\r\n\nc",5,"",None\n\n \n1,2,3,4,\n""\n,,,\nend\\,"\\"',
+    ),
     ("analysis", "review,review_id,review_text,bank,rating,date,compound\nno,7, yes ,A,5,d,0.1\n"),
-    ("clean", 'review,rating,date,bank,source\n"' + 'long ""text"", ' * 20_000 + '",5\n5" wide,4\n'),
+    (
+        "clean",
+        'review,rating,date,bank,source\n"' + 'long ""text"", ' * 20_000 + '",5\n5" wide,4\n',
+    ),
 ]
 
 

@@ -76,7 +76,8 @@ def test_cleaning_twice_or_in_other_partitions_changes_nothing(spark, awkward_fo
     rows = read_table(spark, awkward_folder, "raw_reviews")
     once = cleaning.clean(rows)
     again = once.withColumnRenamed("date", "date_text").withColumn("review_id", F.lit(None))
-    assert tuples(cleaning.clean(again)) == tuples(once) == tuples(cleaning.clean(rows.repartition(7)))
+    assert tuples(cleaning.clean(again)) == tuples(once)
+    assert tuples(cleaning.clean(rows.repartition(7))) == tuples(once)
 
 
 def test_job_writes_csv_quarantine_and_reports(spark, awkward_folder, tmp_path):

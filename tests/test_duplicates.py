@@ -50,7 +50,8 @@ def test_unlinked_rows_stay_alone(spark):
 def test_long_chains_and_hubs_when_no_task_sees_the_whole_graph(spark, monkeypatch, settings):
     monkeypatch.setattr(components, "EDGES_PER_CHUNK", 40)
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
-    chain = [{"review_id": f"c{n // 2}", "review": f"c{(n + 1) // 2}"} for n in range(600) if n != 400]
+    chain = [{"review_id": f"c{n // 2}", "review": f"c{(n + 1) // 2}"} for n in range(600)]
+    del chain[400]
     hub = [{"review_id": f"h{n // 2}", "review": f"h{n % 4 and n // 4}"} for n in range(300)]
     numbers = random.Random(4).sample(range(-500, 5000), 899)
     rows = [{"row_no": number, **row} for number, row in zip(numbers, chain + hub)]

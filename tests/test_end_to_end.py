@@ -27,10 +27,10 @@ def test_the_analysis_job_reports_on_what_it_wrote(spark, data, tmp_path):
 
 
 def test_a_stopped_run_resumes_at_the_unfinished_stage(spark, data, tmp_path, monkeypatch):
-    tagger = data.tagger()
+    apps, tagger = data["bank_apps"], data.tagger()
 
     def run():
-        return end_to_end.run_all(spark, data.path("feed_items"), tmp_path, data["bank_apps"], tagger)
+        return end_to_end.run_all(spark, data.path("feed_items"), tmp_path, apps, tagger)
 
     def stop_halfway(*_):
         # A made-up fragment, as a killed job would leave it.
@@ -60,12 +60,15 @@ def test_a_stopped_run_resumes_at_the_unfinished_stage(spark, data, tmp_path, mo
 def test_the_commands_chain_into_each_other(data, tmp_path, capsys):
     apps, lexicon = f"--apps {data.path('bank_apps')}", f"--lexicon {data.path('lexicon_words')}"
     model = f"--backend weights --model {data.path('classifier_weights')}"
+    feed = f"--feed {data.path('feed_items')}"
     commands = {
-        f"collect --feed {data.path('feed_items')} --output @/raw --quota 20 {apps}": "rows_per_bank",
+        f"collect {feed} --output @/raw --quota 20 {apps}": "rows_per_bank",
         "clean --input @/raw --output @/clean --null-ids keep": "duplicates_removed",
         f"analyze --input @/clean --output @/analysis {lexicon} {model}": "theme_distribution",
         f"load --input @/clean --from-clean --strict --store @/store {apps}": "reviews were loaded",
-        f"backfill --store @/store {lexicon}": "",
+        "train-sentiment --input @/analysis --output @/model --test-from 2025-07-01": "auc",
+        "train-themes --input @/analysis --output @/themes --test-from 2025-07-01": "recall",
+        f"backfill --store @/store {lexicon} --backend trained --model @/model": "",
         f"merge --input @/analysis --store @/store {apps}": "",
         f"retire --store @/store {apps}": "",
         f"verify --store @/store {apps}": "Alder Savings",
@@ -77,7 +80,7 @@ def test_the_commands_chain_into_each_other(data, tmp_path, capsys):
     for command, expected in commands.items():
         assert main(command.replace("@", str(tmp_path)).split()) == 0
         assert expected in capsys.readouterr().out
-    assert len(list(tmp_path.iterdir())) == 8
+    assert len(list(tmp_path.iterdir())) == 10
 
 
 def test_a_missing_input_ends_with_a_message(spark, tmp_path, capsys):

@@ -93,5 +93,6 @@ def test_columns_are_found_by_name_and_converted_leniently(spark, tmp_path):
 
 
 def test_a_published_lexicon_file_is_read(spark, tmp_path):
-    (tmp_path / "words.txt").write_text('good\t1.5\t0.9\t[1, 2]\n":(\t-2\t0\t[]\ngood\t2.5\t0\t[]\n')
+    lines = ["good\t1.5\t0.9\t[1, 2]", '":(\t-2\t0\t[]', "good\t2.5\t0\t[]"]
+    (tmp_path / "words.txt").write_text("\n".join(lines))
     assert tuples(read_lexicon(spark, tmp_path / "words.txt")) == [('":(', -2.0), ("good", 2.0)]

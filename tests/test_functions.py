@@ -6,7 +6,6 @@ import unicodedata
 from collections import Counter
 from datetime import date
 
-import pytest
 import regex
 from pyspark.sql import functions as F
 
@@ -81,7 +80,8 @@ def test_ascii_fold_matches_the_unicode_tables(spark):
 
 
 def test_fingerprint_keeps_bank_and_text_apart(spark):
-    pairs = [("a", "b:c"), ("a:b", "c"), (None, "x"), ("", "x"), ("A", "x"), ("a", "x"), ("a", " X")]
+    pairs = [("a", "b:c"), ("a:b", "c"), (None, "x"), ("", "x"), ("A", "x")]
+    pairs += [("a", "x"), ("a", " X")]
     keys = evaluate(spark, text.fingerprint("x.b", "x.t"), pairs, "struct<b:string,t:string>")
     assert len(set(keys)) == 6 and keys[-1] == keys[-2]
 
@@ -93,7 +93,8 @@ def test_dates_become_utc_days(spark):
         "\xa02025-03-31T22:15:00-05:00 ": date(2025, 4, 1),
         "2025-01-01 00:29:59.999+00:30": date(2024, 12, 31),
         "2025-03-09 02:30:00": date(2025, 3, 9),
-        **dict.fromkeys([None, "invalid", "2025-02-29", "2025", "2025-01-01T25:00:00", "2025-01-01Z"]),
+        **dict.fromkeys([None, "invalid", "2025-02-29", "2025"]),
+        **dict.fromkeys(["2025-01-01T25:00:00", "2025-01-01Z"]),
     })
     check(spark, month_label(utc_day("x")), {"2025-03-31T22:15:00-05:00": "2025-04", "": None})
 
@@ -125,15 +126,15 @@ def test_compound_labels_and_confidence(spark):
     check(spark, labels.compound_label(F.col("x")), {
         0.8: "positive", 0.05: "positive", 0.01: "neutral", -0.05: "negative", -0.6: "negative",
     }, "double")
-    confidence = evaluate(spark, labels.compound_confidence(F.col("x")), [0.8, -0.6, 0.01], "double")
-    assert confidence == pytest.approx([0.8, 0.6, 0.99])
+    confidence = labels.compound_confidence(F.col("x"))
+    check(spark, confidence, {0.8: 0.8, -0.6: 0.6, 0.01: 0.99}, "double")
 
 
 def test_model_labels_have_an_undecided_band(spark):
     check(spark, labels.model_label(F.col("x.label"), F.col("x.score")), {
-        ("POSITIVE", 0.92): "positive", ("NEGATIVE", 0.88): "negative", ("POSITIVE", 0.5): "neutral",
+        ("POSITIVE", 0.92): "positive", ("NEGATIVE", 0.88): "negative",
         ("pos", 0.55): "neutral", ("neg", 0.45): "neutral", ("is_Pos", 0.551): "positive",
-        ("LABEL_1", 0.9): "negative",
+        ("POSITIVE", 0.5): "neutral", ("LABEL_1", 0.9): "negative",
     }, "struct<label:string,score:double>")
 
 
@@ -142,7 +143,8 @@ def test_tally_counts_like_a_counter(spark):
     lists = [chance.choices([None, 1, 2, 3], k=length) for length in range(12)]
     found = evaluate(spark, arrays.tally("x"), lists, "array<int>")
     for values, runs in zip(lists, found):
-        assert [tuple(run.values()) for run in runs] == sorted(Counter(filter(None, values)).items())
+        expected = sorted(Counter(filter(None, values)).items())
+        assert [tuple(run.values()) for run in runs] == expected
 
 
 def test_let_evaluates_each_step_once(spark):

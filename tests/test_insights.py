@@ -53,7 +53,9 @@ def test_every_configured_bank_gets_insights_and_advice(spark, scored):
     def shares(findings):
         return [(finding["theme"], finding["share"], finding["keywords"]) for finding in findings]
 
-    assert shares(banks["Alder"]["drivers"]) == [("Design", 0.5, ["nice"]), ("Speed", 0.25, ["nice"])]
+    assert shares(banks["Alder"]["drivers"]) == [
+        ("Design", 0.5, ["nice"]), ("Speed", 0.25, ["nice"]),
+    ]
     assert shares(banks["Alder"]["pains"]) == [("Access", 2 / 3, []), ("Speed", 1 / 3, [])]
     assert [banks["Quiet"][part] for part in ("n", "drivers", "pains")] == [0, [], []]
 

@@ -72,7 +72,8 @@ def test_the_theme_model_predicts_later_tags(data, tmp_path):
     quality = {label: figures for label, *figures in tuples(job.reports["quality"])}
     assert quality[None] == pytest.approx([len(ids), right.mean(), right.mean()])
     told, tagged = predicted == themes[0], actual == themes[0]
-    assert quality[themes[0]] == pytest.approx([tagged.sum(), right[told].mean(), right[tagged].mean()])
+    expected = [tagged.sum(), right[told].mean(), right[tagged].mean()]
+    assert quality[themes[0]] == pytest.approx(expected)
 
 
 def test_later_ratings_do_not_leak_into_predictions(spark, tmp_path):
@@ -85,7 +86,8 @@ def test_later_ratings_do_not_leak_into_predictions(spark, tmp_path):
 @pytest.mark.parametrize(("earlier", "expected"), [([], 0.5), ([("poor", 1, EARLY)], 0.0)])
 def test_training_on_one_class_or_none(spark, tmp_path, earlier, expected):
     rows = scored(spark, [*earlier, ("fine", 5, LATE)])
-    assert train.run_sentiment_training(rows, tmp_path, TEST_FROM).rows.first().p_positive == expected
+    job = train.run_sentiment_training(rows, tmp_path, TEST_FROM)
+    assert job.rows.first().p_positive == expected
     tagged = rows.withColumn("identified_theme", F.lit("Speed"))
     predicted = train.run_theme_training(tagged, ["Speed"], tmp_path, TEST_FROM).rows.first()
     assert predicted.predicted_theme == ("Speed" if earlier else "General Feedback")
@@ -115,9 +117,8 @@ def test_complaint_clusters_are_tight_and_settled(data, tmp_path):
 
     points = incidence(list(documents.values()), vocabulary)
     points /= np.linalg.norm(points, axis=1, keepdims=True)
-    distances = np.array([
-        ((points - points[cluster == number].mean(axis=0)) ** 2).sum(axis=1) for number in range(1, 9)
-    ])
+    centres = [points[cluster == number].mean(axis=0) for number in range(1, 9)]
+    distances = np.array([((points - centre) ** 2).sum(axis=1) for centre in centres])
     own = distances[cluster - 1, np.arange(len(points))]
     assert (own <= distances.min(axis=0) + 1e-12).mean() >= 0.98
     assert own.sum() <= 0.94 * ((points - points.mean(axis=0)) ** 2).sum()
@@ -125,7 +126,8 @@ def test_complaint_clusters_are_tight_and_settled(data, tmp_path):
 
 @pytest.mark.parametrize("kinds", [0, 1, 3, 8])
 def test_few_different_complaints_each_get_a_cluster(spark, kinds):
-    rows = [(f"broken w{kind}", 1, None) for kind in range(kinds)] + [("", 1, None), ("xx", 3, None)]
+    rows = [(f"broken w{kind}", 1, None) for kind in range(kinds)]
+    rows += [("", 1, None), ("xx", 3, None)]
     rows += rows[:1] * 500
     found = dicts(clusters.cluster_complaints(scored(spark, rows), stop_words=[]))
     assert len({row["cluster"] for row in found}) == kinds
@@ -164,7 +166,9 @@ def test_valences_reach_the_least_loss(spark, request, monkeypatch, folder, most
     assert loss(np.array([row[3] for row in found])) <= 1.005 * loss(best)
 
 
-@pytest.mark.parametrize(("count", "expected"), [(0, []), (9, []), (10, [("same", 10, False, 0.0)])])
+@pytest.mark.parametrize(("count", "expected"), [
+    (0, []), (9, []), (10, [("same", 10, False, 0.0)]),
+])
 def test_valences_with_nothing_to_learn(spark, count, expected):
     rows, lexicon = scored(spark, [("Same", 4, None)] * count), frame(spark, "token string", [])
     assert tuples(valences.learn_valences(rows, lexicon)) == expected
@@ -172,7 +176,7 @@ def test_valences_with_nothing_to_learn(spark, count, expected):
 
 def test_topics_line_up_with_the_delivered_themes(spark, data):
     found = dicts(models.discover_topics(spark, data.folder))
-    themes = {r["review_id"]: r["identified_theme"] for r in table_rows(data.folder, "scored_reviews")}
+    themes = dict(tuples(data["scored_reviews"], "review_id", "identified_theme"))
     assert sorted(row["review_id"] for row in found) == sorted(themes)
 
     with_topic = [row for row in found if row["topic"]]
@@ -180,7 +184,7 @@ def test_topics_line_up_with_the_delivered_themes(spark, data):
     assert all(len(row["topic_terms"]) == 10 for row in with_topic)
 
     specific = set(data.themes().themes)
-    pairs = Counter((r["topic"], t) for r in with_topic if (t := themes[r["review_id"]]) in specific)
+    pairs = Counter((row["topic"], themes[row["review_id"]]) for row in with_topic)
     by_topic = sum(max(pairs[topic, theme] for theme in specific) for topic in range(1, 11))
     by_guessing = max(sum(pairs[topic, theme] for topic in range(1, 11)) for theme in specific)
     assert by_topic >= 1.5 * by_guessing

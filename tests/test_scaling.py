@@ -26,8 +26,7 @@ def data(spark, awkward_folder):
 @pytest.fixture
 def nothing_is_small(monkeypatch, settings):
     monkeypatch.setattr(scaling, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(scaling, "HOT_KEY_ROWS", 100)
-    monkeypatch.setattr(scaling, "HOT_KEY_PROBE", 1.0)
+    monkeypatch.setattr(scaling, "PROBE_FRACTION", 1.0)
     monkeypatch.setattr(dictionaries, "MAX_INLINE_WORDS", 2)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 

@@ -69,7 +69,8 @@ def test_the_default_modifiers_are_english(spark):
 def test_stars_decide_only_where_there_is_no_text(spark, lexicon):
     rows = reviews(spark, ("bad", "5"), ("plain", "5"), (" ", "5"), (None, "1.5"), ("", "9"))
     assert verdicts(with_lexicon_sentiment(rows, lexicon)) == [
-        ("negative", squashed(2.5)), ("neutral", 1), ("positive", 0), ("negative", 0), ("neutral", 0),
+        ("negative", squashed(2.5)), ("neutral", 1),
+        ("positive", 0), ("negative", 0), ("neutral", 0),
     ]
     assert verdicts(with_lexicon_sentiment(rows.drop("rating"), lexicon))[2] == ("neutral", 0)
 
@@ -103,4 +104,5 @@ def test_an_onnx_network_runs_in_the_workers(spark, tmp_path):
     network = onnx_model(spark, write_network(tmp_path, dict(WEIGHTS)), batch_size=2)
     weights = WordWeights(frame(spark, schemas.WEIGHTS.schema, WEIGHTS))
     rows = reviews(spark, "good app, good", "bad", ("", "1"), None, "ok", "ሰላም").coalesce(1)
-    assert verdicts(with_model_sentiment(rows, network)) == verdicts(with_model_sentiment(rows, weights))
+    expected = verdicts(with_model_sentiment(rows, weights))
+    assert verdicts(with_model_sentiment(rows, network)) == expected

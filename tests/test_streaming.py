@@ -10,13 +10,15 @@ from pyspark.errors import StreamingQueryException
 
 from starsift.plans.inputs import Inputs
 from starsift.plans.sql import sql_for
+from starsift.schemas import LONG, schema
 from starsift.sources.tables import TABLE_SCHEMAS
+from starsift.streaming import tables
 from starsift.streaming.feed import FeedIngest, LatestReviews, QuotaTally
 from starsift.streaming.landing import catch_up, read_landing
 from starsift.streaming.monitors import ComplaintMonitor, NegativeShareMonitor
 from starsift.streaming.reviews import ReviewCleaner, ReviewTagger
 from tests.compare import assert_matches_sql
-from tests.tables import table_rows, tuples, write_parquet
+from tests.tables import frame, table_rows, tuples, write_parquet
 
 
 @pytest.fixture
@@ -45,15 +47,15 @@ def stream(spark, data, tmp_path: Path):
             return written
 
         output.write = write_and_crash
-        landing, schema = tmp_path / "landing", TABLE_SCHEMAS[table]
+        landing, columns = tmp_path / "landing", TABLE_SCHEMAS[table]
         cuts = [0, 3, len(rows) // 2, len(rows) - 40, len(rows)]
         for number, (start, end) in enumerate(zip(cuts, cuts[1:])):
-            write_parquet(landing / f"{number}.parquet", schema, reversed(rows[start:end]))
-            writer = job.writer(read_landing(spark, landing, schema))
+            write_parquet(landing / f"{number}.parquet", columns, reversed(rows[start:end]))
+            writer = job.writer(read_landing(spark, landing, columns))
             if number in crashes:
                 with pytest.raises(StreamingQueryException, match="crash"):
-                    catch_up(writer)
-            catch_up(writer)
+                    catch_up(spark, writer)
+            catch_up(spark, writer)
 
     return run
 
@@ -106,3 +108,15 @@ def test_complaint_windows_with_redeliveries_in_any_order(spark, data, stream, t
     job = ComplaintMonitor(spark, tmp_path / "job")
     stream(job, job.windows, "scored_reviews")
     assert_matches_sql(job.windows.read(), sql_for("stream_pain_windows"), data.folder)
+
+
+def test_an_upsert_table_stays_current_across_its_full_copies(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BATCHES_PER_FULL_COPY", 2)
+    columns = schema(key=LONG, value=LONG)
+    table, current = tables.UpsertTable(spark, str(tmp_path), columns, ["key"]), {}
+    for batch_id, key in enumerate([1, 2, 3, 2, 4, 1]):
+        change = frame(spark, columns, [(key, batch_id)])
+        assert dict(tuples(table.history(batch_id, change, ["key"]))).get(key) == current.get(key)
+        table.write(change, batch_id)
+        current[key] = batch_id
+        assert tuples(table.read()) == sorted(current.items())
