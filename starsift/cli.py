@@ -259,7 +259,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     given = build_parser().parse_args(arguments)
     try:
         result = given.run(Commands(SparkSession.getActiveSession() or get_session(), given))
-    except (FileNotFoundError, ValueError) as error:
+    except (ConnectionError, FileNotFoundError, ValueError) as error:
         print(f"starsift: {error}", file=sys.stderr)
         return 1
     for name, report in result.reports.items():
@@ -268,4 +268,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
         (report.orderBy(leading) if leading else report).show(SHOWN_ROWS, truncate=False)
     for note in result.notes:
         print(note)
+    if "output" in given:
+        print(f"Wrote {given.output}")
     return 0

@@ -12,6 +12,7 @@ from starsift.functions.dates import month_label
 from starsift.jobs.results import JobResult
 from starsift.operators.scaling import cluster_by
 from starsift.sources.datasets import write_dataset
+from starsift.sources.filesystem import replacing
 
 SLICE = ("bank_id", "month")
 UNKNOWN_MONTH = "unknown"
@@ -41,8 +42,8 @@ def slice_summary(published: DataFrame) -> DataFrame:
 def run_publication(reviews: DataFrame, folder: str) -> JobResult:
     """Replace all slices. Reviews without a bank go to ``quarantine.parquet`` instead."""
     write_dataset(reviews.where(F.isnull("bank_id")), f"{folder}/quarantine.parquet")
-    slices = cluster_by(_sliced(reviews), SLICE).write.partitionBy(*SLICE)
-    slices.option("partitionOverwriteMode", "static").parquet(f"{folder}/reviews", mode="overwrite")
+    with replacing(reviews.sparkSession, f"{folder}/reviews") as fresh:
+        cluster_by(_sliced(reviews), SLICE).write.partitionBy(*SLICE).parquet(fresh)
     return JobResult(read_published(reviews.sparkSession, folder))
 
 
@@ -51,7 +52,7 @@ def refresh_slice(reviews: DataFrame, folder: str, bank_id: int, month: str) ->
     if month != UNKNOWN_MONTH and not re.fullmatch(r"\d{4}-\d\d", month):
         raise ValueError(f"A month is YYYY-MM or {UNKNOWN_MONTH!r}, not {month!r}")
     rows = _sliced(reviews).where((F.col("bank_id") == bank_id) & (F.col("month") == month))
-    rows.drop(*SLICE).hint("rebalance").write.parquet(
-        f"{folder}/reviews/bank_id={bank_id:d}/month={month}", mode="overwrite"
-    )
+    path = f"{folder}/reviews/bank_id={bank_id:d}/month={month}"
+    with replacing(reviews.sparkSession, path) as fresh:
+        rows.drop(*SLICE).hint("rebalance").write.parquet(fresh)
     return JobResult(read_published(reviews.sparkSession, folder))

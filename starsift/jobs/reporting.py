@@ -13,7 +13,7 @@ from starsift.operators import charts, narrative
 from starsift.operators.keywords import TfIdf
 from starsift.session import in_parallel
 from starsift.sources.datasets import check_apart, read_dataset, write_dataset
-from starsift.sources.filesystem import Location
+from starsift.sources.filesystem import Location, replacing
 from starsift.sources.scratch import stage
 
 NOTE_FILE = "_NOTE.txt"
@@ -53,5 +53,6 @@ def run_report(spark: SparkSession, input_path: str, output_path: str, tfidf: Tf
     check_apart(spark, input_path, output_path)
     scored = read_dataset(spark, input_path, schemas.ANALYSIS)
     sections = stage(narrative.report_sections(scored, tfidf))
-    narrative.report_text(sections).write.mode("overwrite").text(str(output_path))
+    with replacing(spark, output_path) as fresh:
+        narrative.report_text(sections).write.text(fresh)
     return JobResult(narrative.report_lines(sections))

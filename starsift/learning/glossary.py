@@ -1,0 +1,55 @@
+"""A glossary of opinion words for languages of which no dictionary is at hand."""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starsift.functions.numbers import stars
+from starsift.functions.text import find_all
+from starsift.operators.scaling import lookup
+from starsift.operators.translation import WORD
+from starsift.sources.scratch import stage
+
+PRAISE, BLAME = "good", "bad"
+# A review needs this many different words before the lack of English ones says anything.
+_TELLING_LENGTH = 4
+
+
+def learn_glossary(
+    raw: DataFrame,
+    known_words: DataFrame,
+    english_markers: Collection[str],
+    min_reviews: int = 5,
+    min_evidence: float = 2.5,
+) -> DataFrame:
+    """The local words that go with high or low ratings, as a table of ``token`` and ``english``.
+
+    A word is local if it is not a ``token`` of ``known_words`` and most longer reviews with it have
+    none of the ``english_markers``, such as "the" or "is". It is rendered as "good" or "bad" if
+    its reviews' mean rating lies ``min_evidence`` standard errors from that of all reviews. Stars
+    reveal only opinions, so words about topics are not learned. A text counts once per rating.
+    """
+    words = F.array_distinct(find_all(F.lower("review"), WORD)).alias("words")
+    reviews = raw.select("review", stars("rating").alias("stars")).dropna().distinct()
+    is_english = F.exists("words", lambda word: word.isin(*english_markers)).cast("int")
+    # Every review is given the empty word, whose figures are those of all reviews.
+    found = reviews.select("stars", words).select(
+        "stars",
+        F.when(F.size("words") >= _TELLING_LENGTH, is_english).alias("is_english"),
+        F.array_append("words", "").alias("words"),
+    ).withColumn("token", F.explode_outer("words"))
+    figures = stage(found.groupBy("token").agg(
+        F.count("*").alias("reviews"),
+        F.avg("stars").alias("mean"),
+        F.stddev_pop("stars").alias("spread"),
+        F.avg("is_english").alias("english_share"),
+    ).where(F.col("reviews") >= min_reviews))
+
+    mean, spread = figures.where(F.col("token") == "").select("mean", "spread").first() or (0, 0)
+    evidence = F.try_divide((F.col("mean") - mean) * F.sqrt("reviews"), F.lit(spread))
+    opinions = figures.where((F.col("english_share") < 0.5) & (F.abs(evidence) >= min_evidence))
+    english = F.when(evidence > 0, PRAISE).otherwise(BLAME).alias("english")
+    return lookup(opinions.select("token", english), known_words.select("token"), ["token"], "anti")

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from starsift.defaults import ACCESS_THEME
 from starsift.functions.dates import utc_day
-from starsift.functions.labels import is_complaint, is_low_rated
-from starsift.functions.text import mentioned, ngrams, words
+from starsift.functions.labels import NEGATIVE, is_complaint, is_labelled, is_low_rated
+from starsift.functions.numbers import nan_to_null
+from starsift.functions.text import is_blank, mentioned, ngrams, words
+from starsift.operators.ranking import top_k
 from starsift.operators.summaries import themed, with_bank
 from starsift.operators.themes import ThemeRules
 
@@ -37,6 +39,41 @@ def themes_against_market(scored: DataFrame) -> DataFrame:
     )
 
 
+def rating_impact(scored: DataFrame) -> DataFrame:
+    """Per bank and theme, how far the mean rating would rise without that theme's complaints.
+
+    These ``stars_lost`` weigh how often a theme hurts together with how badly.
+    """
+    rated = with_bank(scored).where(F.col("rating").between(1, 5))
+    theme = F.when(is_complaint() & ~is_blank("identified_theme"), F.col("identified_theme"))
+    sums = rated.groupBy("bank", theme.alias("theme")).agg(
+        F.count("*").alias("complaints"), F.sum("rating").alias("stars")
+    )
+    bank = Window.partitionBy("bank")
+    reviews, stars = F.sum("complaints").over(bank), F.sum("stars").over(bank)
+    without = F.try_divide(stars - F.col("stars"), reviews - F.col("complaints"))
+    return sums.select(
+        "bank",
+        "theme",
+        "complaints",
+        (stars / reviews).alias("avg_rating"),
+        (without - stars / reviews).alias("stars_lost"),
+    ).where(F.isnotnull("theme"))
+
+
+def examples(scored: DataFrame, k: int = 3) -> DataFrame:
+    """Per bank and theme, the ``k`` different negative texts that the model is surest about."""
+    negative = themed(scored).where(is_labelled(NEGATIVE) & ~is_blank("review_text"))
+    texts = negative.groupBy("bank", "theme", "review_text").agg(
+        F.max(nan_to_null("sentiment_score")).alias("sentiment_score"),
+        F.min("review_id").alias("review_id"),
+    )
+    order = [F.desc("sentiment_score"), "review_id"]
+    return top_k(texts, ["bank", "theme"], order, k).select(
+        "bank", "theme", "rank", "review_id", "review_text", "sentiment_score"
+    )
+
+
 def recurring(
     scored: DataFrame, theme: str = ACCESS_THEME, keywords: Sequence[str] = ACCESS_KEYWORDS
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs.end_to_end import run_all
 from starsift.jobs.reporting import run_charts, run_report
-from starsift.operators import insights, narrative
+from starsift.operators import complaints, insights, narrative
 from starsift.plans.inputs import Inputs
 
 
@@ -28,6 +28,18 @@ def bank_insights(spark: SparkSession, folder: str) -> DataFrame:
     return insights.bank_insights(data["scored_reviews"], data.tfidf(), data["bank_apps"])
 
 
+def theme_rating_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """How many stars of its mean rating each theme's complaints cost each bank."""
+    data = Inputs(spark, folder)
+    return complaints.rating_impact(data["scored_reviews"])
+
+
+def complaint_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Three quotes for each bank and theme, to put the users' own words beside a pain point."""
+    data = Inputs(spark, folder)
+    return complaints.examples(data["scored_reviews"])
+
+
 def recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Each bank's recommendations, in order of priority."""
     data = Inputs(spark, folder)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions import text
+from starsift.operators.lexicon import Lexicon
 from starsift.operators.sentiment import with_lexicon_sentiment, with_model_sentiment
 from starsift.plans.inputs import Inputs
 
@@ -74,7 +75,7 @@ def model_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 def language_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per bank, the reviews that an analysis made for English cannot read."""
     data = Inputs(spark, folder)
-    return data.lexicon().coverage(data.texts("raw_reviews"))
+    return Lexicon(data["lexicon_words"]).coverage(data.texts("raw_reviews"))
 
 
 def analyze_reviews_lexicon(spark: SparkSession, folder: str) -> DataFrame:

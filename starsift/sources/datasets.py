@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starsift.schemas import LEXICON, Layout
-from starsift.sources.filesystem import Location
+from starsift.sources.filesystem import Location, replacing
 from starsift.sources.scratch import stage
 
 # RFC 4180: inner quotes are doubled, backslashes are ordinary and white space is content.
@@ -59,8 +59,7 @@ def read_dataset(
     """
     paths = _listed(paths)
     for path in paths:
-        if not Location(spark, path).exists():
-            raise FileNotFoundError(f"The {layout.name} data set was not found: {path}")
+        _check_present(spark, path, layout)
 
     delivered = _scan(spark, paths)
     if missing := layout.missing_from(delivered.columns):
@@ -87,16 +86,18 @@ def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
     """
     if not str(path).endswith(".txt"):
         return read_dataset(spark, path, LEXICON)
+    _check_present(spark, path, LEXICON)
     lines = spark.read.csv(str(path), LEXICON.schema, sep="\t", quote="")
     return lines.dropna().groupBy("token").agg(F.avg("valence").alias("valence"))
 
 
 def write_dataset(rows: DataFrame, path: str) -> DataFrame:
     """Replace the data set at ``path`` with ``rows`` and return a scan of what was written."""
-    writer = rows.write.mode("overwrite").format(format_of(path))
+    writer = rows.write.format(format_of(path))
     if format_of(path) == "csv":
         writer = writer.options(**_CSV_DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE)
-    writer.save(str(path))
+    with replacing(rows.sparkSession, path) as fresh:
+        writer.save(fresh)
     return _scan(rows.sparkSession, [str(path)], rows.schema)
 
 
@@ -107,6 +108,11 @@ def check_apart(spark: SparkSession, input_paths: str | Sequence[str], output_pa
             raise ValueError(f"The output {output_path} would replace the input {path}")
 
 
+def _check_present(spark: SparkSession, path: str, layout: Layout) -> None:
+    if not Location(spark, path).has_data():
+        raise FileNotFoundError(f"The {layout.name} data set was not found: {path}")
+
+
 def _listed(paths: str | Sequence[str]) -> list[str]:
     return list(map(str, paths)) if isinstance(paths, (list, tuple)) else [str(paths)]
 

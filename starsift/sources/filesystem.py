@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import datetime, timezone
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -18,6 +21,11 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def has_data(self) -> bool:
+        """Whether this is a file, or a folder with something in it that Spark does not skip."""
+        inside = Location(self._spark, f"{self.qualified()}/[^_.]*")
+        return self._files.isFile(self._path) or bool(self._files.globStatus(inside._path))
+
     def matches(self) -> list[str]:
         """The paths that this one matches when read as a glob pattern."""
         return [found.getPath().toString() for found in self._files.globStatus(self._path) or ()]
@@ -64,3 +72,22 @@ class Location:
     def qualified(self) -> str:
         """The absolute path, with the scheme of its file system."""
         return self._files.makeQualified(self._path).toString()
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield an unused path for a write whose result is to end up at ``path``.
+
+    Spark's overwrite mode deletes the old output first, so a failed job or a mistyped path loses
+    data. Here the old output stays in place until the new one is complete, and is then kept in a
+    ``_replaced`` folder beside it.
+    """
+    target = Location(spark, path)
+    if not target.exists():
+        yield str(path)
+        return
+    parent, _, name = target.qualified().rpartition("/")
+    shelf = f"{parent}/_replaced/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex}"
+    yield f"{shelf}/{name}.new"
+    target.move_to(Location(spark, f"{shelf}/{name}"))
+    Location(spark, f"{shelf}/{name}.new").move_to(target)

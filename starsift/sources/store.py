@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsift import schemas
@@ -12,11 +11,6 @@ from starsift.sources.filesystem import Location
 _COMPLETE = "_COMPLETE"
 
 
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows, in a form that Catalyst recognises as empty and prunes from plans."""
-    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
-
-
 class SnapshotTable:
     """A table whose every change is a new numbered folder, visible once it is marked complete.
 
@@ -42,11 +36,13 @@ class SnapshotTable:
     def read(self) -> DataFrame:
         if path := self.current_path():
             return self._spark.read.schema(self._schema).parquet(path)
-        return empty_table(self._spark, self._schema) if self._initial is None else self._initial
+        if self._initial is None:
+            raise FileNotFoundError(f"The store has no table at {self._path}; load it first")
+        return self._initial
 
     def create_if_absent(self) -> None:
         if self._initial is None and not self.current_path():
-            self.replace(self.read())
+            self.replace(self._spark.createDataFrame([], self._schema).limit(0))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's content and return them as stored.

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from starsift.session import STATE_ON_DISK, defaulting_to
+from starsift.session import STATE_ON_DISK, defaulting_to, runs_in_one_process
 from starsift.sources.filesystem import Location
 from starsift.sources.scratch import scratch_folder
 
+_SPARK_DEFAULT_PARTITIONS = 200
+
 
 def read_landing(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Stream the Parquet files that arrive anywhere below ``folder``."""
@@ -21,7 +23,10 @@ def read_landing(spark: SparkSession, folder: str, schema: StructType) -> DataFr
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Resume a job from its checkpoint, process all that has arrived, and stop."""
-    with defaulting_to(spark, STATE_ON_DISK):
+    # State partitions are never coalesced, and each costs a commit per batch, however empty it is.
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if runs_in_one_process(spark) else max(cores, _SPARK_DEFAULT_PARTITIONS)
+    with defaulting_to(spark, {**STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}):
         query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from starsift import schemas
 from starsift.operators.ranking import first_per_key
 from starsift.operators.scaling import narrow_to
-from starsift.sources.filesystem import Location
+from starsift.sources.filesystem import Location, replacing
 
 BATCHES_PER_FULL_COPY = 100
 
@@ -37,7 +37,8 @@ class AppendTable:
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows and return a scan of them."""
         path = f"{self._path}/batch_id={batch_id}"
-        rows.to(self._schema).write.parquet(path, mode="overwrite")
+        with replacing(self._spark, path) as fresh:
+            rows.to(self._schema).write.parquet(fresh)
         return self._spark.read.schema(self._schema).parquet(path)
 
     def read(self) -> DataFrame:

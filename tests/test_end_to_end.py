@@ -83,6 +83,16 @@ def test_the_commands_chain_into_each_other(data, tmp_path, capsys):
     assert len(list(tmp_path.iterdir())) == 10
 
 
-def test_a_missing_input_ends_with_a_message(spark, tmp_path, capsys):
-    assert main(["clean", "--input", f"{tmp_path}/absent", "--output", f"{tmp_path}/out"]) == 1
-    assert "raw data set was not found" in capsys.readouterr().err
+@pytest.mark.parametrize(("command", "message"), [
+    ("clean --input @/absent --output @/out", "raw data set was not found"),
+    ("charts --input @/hollow --output @/out", "analysis data set was not found"),
+    ("analyze --input @/in --output @/out --lexicon @/absent.txt", "lexicon data set"),
+    ("analyze --input @/in --output @/out --lexicon @/x --backend onnx", "--model goes with"),
+    ("publish --store @/mistyped --output @/out", "store has no table"),
+    ("verify-database --url jdbc:unknown:x", "jdbc:unknown:x"),
+])
+def test_unfit_input_ends_with_a_message_and_no_output(spark, tmp_path, capsys, command, message):
+    (tmp_path / "hollow" / "_temporary").mkdir(parents=True)
+    assert main(command.replace("@", str(tmp_path)).split()) == 1
+    assert message in capsys.readouterr().err
+    assert not (tmp_path / "out").exists()

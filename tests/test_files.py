@@ -7,6 +7,8 @@ import io
 import random
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from starsift import schemas
 from starsift.jobs.exchange import run_import
@@ -69,12 +71,24 @@ def test_any_text_survives_csv_and_other_tools_read_the_same(spark, tmp_path):
     )
 
 
+def test_replacing_a_data_set_never_loses_the_old_one(spark, tmp_path):
+    path = tmp_path / "out.parquet"
+    write_dataset(spark.range(1), path)
+    with pytest.raises((PySparkException, Py4JJavaError), match="stopped"):
+        write_dataset(spark.range(3).selectExpr("if(id < 2, id, raise_error('stopped'))"), path)
+    assert tuples(spark.read.parquet(str(path))) == [(0,)]
+
+    assert tuples(write_dataset(spark.range(5, 7), path)) == [(5,), (6,)]
+    (kept,) = tmp_path.glob("_replaced/*/out.parquet")
+    assert tuples(spark.read.parquet(str(kept))) == [(0,)]
+
+
 def test_rows_are_ordered_through_files_by_name(spark, tmp_path):
     for name, count in [("b", 300), ("a", 2), ("c", 40)]:
         lines = [f"{name}{number:03},5,,A" for number in range(count)]
         (tmp_path / f"{name}.csv").write_text("\n".join(["review,rating,date,bank", *lines]))
     rows = tuples(read_dataset(spark, tmp_path, schemas.RAW), "row_no", "review")
-    assert len(dict(rows)) == 342
+    assert [row_no for row_no, _ in rows] == list(range(1, 343))
     assert [review for _, review in rows] == sorted(review for _, review in rows)
 
 
