@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift import schemas
 from starsift.jobs.results import JobResult, write_reports
 from starsift.operators import summaries
+from starsift.operators.cleaning import as_analysis
 from starsift.operators.keywords import TfIdf
-from starsift.operators.loading import as_analysis
 from starsift.operators.scaling import spread
 from starsift.operators.sentiment import Tagger
 from starsift.session import in_parallel

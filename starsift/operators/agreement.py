@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.labels import LABELS, compound_label, label_value, star_label
 from starsift.functions.numbers import nan_to_null
-from starsift.operators.summaries import with_bank
+from starsift.operators.scopes import with_bank
 
 
 def _labelled(scored: DataFrame) -> DataFrame:

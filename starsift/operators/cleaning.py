@@ -21,7 +21,8 @@ from starsift.functions.arrays import first_case
 from starsift.functions.dates import utc_day
 from starsift.functions.numbers import exact_ratio, stars
 from starsift.functions.text import fingerprint, is_blank
-from starsift.operators.ranking import first_per_key, with_first_copy
+from starsift.operators.ranking import first_per_key, number_rows, with_first_copy
+from starsift.operators.scopes import with_bank, with_total
 from starsift.sources.scratch import stage
 
 # What rule 3 does with rows that have no id: "collapse" treats them as copies of one review,
@@ -71,6 +72,12 @@ def as_clean(raw: DataFrame) -> DataFrame:
     )
 
 
+def as_analysis(cleaned: DataFrame) -> DataFrame:
+    """Clean reviews under the analysis layout's names, numbered 1 to n in ``row_no`` order."""
+    numbered = number_rows(cleaned, ["row_no"], "review_id")
+    return numbered.withColumnsRenamed({"review": "review_text", "date": "date_text"})
+
+
 def _has_ids(usable: DataFrame) -> bool:
     """Reads only as far as the first id."""
     return not usable.where(F.isnotnull("review_id")).isEmpty()
@@ -155,16 +162,7 @@ def report(raw: DataFrame, *, null_ids: NullIds = "collapse") -> DataFrame:
 
 def counts_by_bank(rows: DataFrame) -> DataFrame:
     """The number of rows of each bank label."""
-    return rows.where(F.isnotnull("bank")).groupBy("bank").agg(F.count("*").alias("review_count"))
-
-
-def with_total(per_bank: DataFrame) -> DataFrame:
-    """Each row twice, at ``level`` "bank" and as part of "total", ready for a second grouping."""
-    levels = F.array(
-        F.struct(F.lit("bank").alias("level"), "bank"),
-        F.struct(F.lit("total").alias("level"), F.lit("ALL").alias("bank")),
-    )
-    return per_bank.select(F.inline(levels), *per_bank.drop("bank").columns)
+    return with_bank(rows).groupBy("bank").agg(F.count("*").alias("review_count"))
 
 
 def check_volume(

@@ -13,7 +13,7 @@ from starsift.functions.labels import NEGATIVE, is_complaint, is_labelled, is_lo
 from starsift.functions.numbers import nan_to_null
 from starsift.functions.text import is_blank, mentioned, ngrams, words
 from starsift.operators.ranking import top_k
-from starsift.operators.summaries import themed, with_bank
+from starsift.operators.scopes import themed, with_bank
 from starsift.operators.themes import ThemeRules
 
 ACCESS_KEYWORDS = ("login", "otp", "password")

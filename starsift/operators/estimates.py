@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from starsift.functions.numbers import nan_to_null
 from starsift.functions.text import is_blank, strip
-from starsift.operators.cleaning import with_total
 from starsift.operators.keywords import TfIdf
 from starsift.operators.ranking import top_k
 from starsift.operators.scaling import lookup
-from starsift.operators.summaries import with_bank
+from starsift.operators.scopes import with_bank, with_total
 from starsift.sources.scratch import stage
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from starsift.functions.labels import NEGATIVE, POSITIVE, is_complaint, is_praise
 from starsift.operators.keywords import TfIdf, segment_keywords
-from starsift.operators.summaries import bank_profile, leading_themes, themed
+from starsift.operators.scopes import themed
+from starsift.operators.summaries import bank_profile, leading_themes
 
 DRIVER, PAIN = "driver", "pain"
 

@@ -149,7 +149,9 @@ class TfIdf:
         vocabulary = self._vocabulary(self._counted(rows, groups, text, self.min_docs), groups)
         buckets = self.max_terms // 2 + 1
         bucket = F.expr(f"pmod(hash(term), {buckets}) AS bucket")
-        per_bucket = vocabulary.groupBy(*groups, bucket).agg(
+        # The rows are few but costly to pack; left alone, Spark would give them all to one task.
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        per_bucket = vocabulary.repartition(cores, *groups).groupBy(*groups, bucket).agg(
             F.expr("collect_list(struct(rank - 1 AS term_no, term, idf)) AS terms")
         )
         per_group = per_bucket.groupBy(*groups).agg(

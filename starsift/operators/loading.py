@@ -1,4 +1,4 @@
-"""Turning clean or analysed reviews into rows of the store, and combining them with its own."""
+"""Turning analysed reviews into rows of the store, and combining them with its own."""
 
 from __future__ import annotations
 
@@ -11,7 +11,6 @@ from starsift.functions.dates import utc_day
 from starsift.functions.numbers import nan_to_null
 from starsift.functions.text import is_blank
 from starsift.operators.integrity import length_rules
-from starsift.operators.ranking import number_rows
 from starsift.operators.scaling import lookup, narrow_to
 from starsift.operators.sentiment import Tagger
 from starsift.schemas import QUARANTINED_REVIEWS, STORED_REVIEWS
@@ -20,12 +19,6 @@ REVIEW_COLUMNS = STORED_REVIEWS.names
 _TAGS = ("sentiment_label", "sentiment_score", "identified_theme")
 
 
-def as_analysis(cleaned: DataFrame) -> DataFrame:
-    """Clean reviews under the analysis layout's names, numbered 1 to n in ``row_no`` order."""
-    numbered = number_rows(cleaned, ["row_no"], "review_id")
-    return numbered.withColumnsRenamed({"review": "review_text", "date": "date_text"})
-
-
 def check_reviews(analysis: DataFrame, apps: DataFrame) -> DataFrame:
     """Reviews in the store's layout, with their bank label and any ``reason`` to quarantine them.
 

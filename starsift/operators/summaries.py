@@ -14,26 +14,16 @@ from pyspark.sql import functions as F
 from starsift.functions import labels
 from starsift.functions.labels import LABELS, NEGATIVE, POSITIVE
 from starsift.functions.numbers import nan_to_null, share
-from starsift.functions.text import is_blank, mentioned
+from starsift.functions.text import mentioned
 from starsift.operators.keywords import term_lists
 from starsift.operators.ranking import top_k
 from starsift.operators.scaling import as_array
+from starsift.operators.scopes import themed, with_bank
 
 SLOWNESS_KEYWORDS = ("slow", "loading", "transfer")
 KEYWORDS_PER_BANK = 15
 
 
-def with_bank(scored: DataFrame) -> DataFrame:
-    return scored.where(F.isnotnull("bank"))
-
-
-def themed(scored: DataFrame) -> DataFrame:
-    """The reviews that have a bank and a theme, the latter as ``theme``."""
-    return with_bank(scored).where(~is_blank("identified_theme")).withColumnRenamed(
-        "identified_theme", "theme"
-    )
-
-
 def _percent(label: str) -> Column:
     """Of all rows, so that unlabelled reviews stay in the denominator."""
     return 100.0 * F.count_if(F.col("sentiment_label") == label) / F.count("*")

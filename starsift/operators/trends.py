@@ -10,18 +10,11 @@ from starsift.functions.labels import NEGATIVE, is_complaint, is_labelled
 from starsift.operators.keywords import TfIdf
 from starsift.operators.ranking import top_k
 from starsift.operators.scaling import lookup
-from starsift.operators.summaries import headline_figures, with_bank
+from starsift.operators.scopes import dated, with_bank
+from starsift.operators.summaries import headline_figures
 from starsift.sources.scratch import stage
 
 
-def dated(rows: DataFrame, period: Column, name: str) -> DataFrame:
-    """Add ``period`` as ``name`` and drop the rows where it is null.
-
-    A plain filter would be pushed below the projection and parse every date a second time.
-    """
-    return rows.withColumn(name, F.explode(F.array(period))).where(F.isnotnull(name))
-
-
 def negative_share_figures() -> list[Column]:
     """Aggregates: the number of reviews, and the fraction of all of them that is negative."""
     negative_share = F.count_if(is_labelled(NEGATIVE)) / F.count("*")

@@ -12,8 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starsift.functions.dates import month_label, utc_day, utc_month
 from starsift.functions.labels import is_complaint
-from starsift.operators.summaries import themed, with_bank
-from starsift.operators.trends import dated, negative_share_figures
+from starsift.operators.scopes import dated, themed, with_bank
+from starsift.operators.trends import negative_share_figures
 from starsift.schemas import DATE, DOUBLE, LONG, TEXT, schema
 from starsift.streaming.tables import UpsertTable, batch_writer
 
