@@ -68,8 +68,7 @@ class TfIdf:
         """
         model = self._fit(rows, groups, text)
         reviews = spread(rows.select(key, *groups, text).distinct())
-        entries = self._weighed(reviews, model, groups, text).drop(text)
-        return self._named(entries, model, groups)
+        return self._weighed(reviews, model, groups, text).drop(text)
 
     def top_terms(
         self,
@@ -88,12 +87,8 @@ class TfIdf:
 
         model = self._fit(rows, groups, text)
         entries = self._weighed(spread(rows.select(*groups, text)), model, groups, text)
-        scores = self._named(
-            entries.groupBy(*groups, "term_no").agg(
-                F.sum("weight").alias("score"), F.count("*").alias("doc_freq")
-            ),
-            model,
-            groups,
+        scores = entries.groupBy(*groups, "term").agg(
+            F.sum("weight").alias("score"), F.count("*").alias("doc_freq")
         )
 
         # These windows hold one vocabulary each, so at most max_terms rows.
@@ -170,7 +165,7 @@ class TfIdf:
     def _weighed(
         self, rows: DataFrame, model: DataFrame, groups: Sequence[str], text: str
     ) -> DataFrame:
-        """One row per row and ``term_no`` in it, with its ``occurrences`` and ``weight``."""
+        """Each row once per vocabulary ``term`` in it, with ``occurrences`` and ``weight``."""
         numbers = let(
             terms=self.terms(text),
             numbers=F.col("numbers"),
@@ -178,24 +173,19 @@ class TfIdf:
         )
         vector = let(
             terms=tally(numbers),
+            names=F.col("names"),
             idf=F.col("idf"),
             length="""sqrt(aggregate(
                 $terms, 0D, (total, term) -> total + power(term.count * $idf[term.value], 2)
             ))""",
             vector="""transform($terms, term -> named_struct(
-                'term_no', term.value,
+                'term', $names[term.value],
                 'occurrences', bigint(term.count),
                 'weight', term.count * $idf[term.value] / $length
             ))""",
         )
         return lookup(rows, model, groups).select(*rows.columns, F.inline(vector))
 
-    @staticmethod
-    def _named(rows: DataFrame, model: DataFrame, groups: Sequence[str]) -> DataFrame:
-        """Replace ``term_no`` by the ``term``."""
-        names = model.select(*groups, F.posexplode("names").alias("term_no", "term"))
-        return lookup(rows, names, [*groups, "term_no"]).drop("term_no")
-
 
 def term_lists(ranked: DataFrame, groups: Sequence[str], name: str) -> DataFrame:
     """The result of ``top_terms`` as one array of terms per group, best first."""

@@ -114,8 +114,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def salt(rows: DataFrame, parts: Column | int) -> Column:
-    """A part number that depends only on a row's values, so that a retried task repeats it."""
-    return F.pmod(F.xxhash64(*rows.columns), parts).cast("int")
+    """A part number from a row's values and its input partition, which a retried task repeats.
+
+    The values alone would not separate exact copies of a row.
+    """
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), parts).cast("int")
 
 
 def _parts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:

@@ -84,6 +84,14 @@ def test_a_salted_join_is_exact_and_even(spark, nothing_is_small, settings, how)
     assert max(sizes) < 0.3 * sum(sizes)
 
 
+def test_a_salted_join_also_spreads_exact_copies(spark, nothing_is_small, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(0, 6400, numPartitions=64).selectExpr("if(id % 2 = 0, 4, id) AS key")
+    joined = scaling.lookup(rows, spark.range(6400).toDF("key"), ["key"])
+    sizes = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 6400 and max(sizes) < 0.3 * 6400
+
+
 @pytest.mark.parametrize("k", [3, 1500])
 def test_top_k_below_and_above_the_built_in_limit(spark, k):
     rows = spark.range(6000).withColumn("group", F.nullif(F.col("id") % 2, F.lit(0)))
