@@ -54,10 +54,10 @@ def tally(values: ColumnOrName) -> Column:
     )
 
 
-def bucket_lookup(maps: str, key: str) -> str:
+def bucket_lookup(maps: str, buckets: int, key: str) -> str:
     """SQL for the value of ``key``, or null, in a dictionary that is an array of small ``maps``.
 
     Spark searches a map entry by entry, so a dictionary is spread over many maps, each key going
-    to the one at ``pmod(hash(key), size(maps))``.
+    to the one at ``pmod(hash(key), buckets)``.
     """
-    return f"{maps}[pmod(hash({key}), size({maps}))][{key}]"
+    return f"{maps}[pmod(hash({key}), {buckets})][{key}]"

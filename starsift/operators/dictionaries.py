@@ -24,7 +24,7 @@ def stop_word_list(table: DataFrame | None = None) -> list[str]:
 
 
 class WordTable:
-    """A table with one row per ``token`` and a column of ``facts`` about it, of any type."""
+    """A table with one row per ``token``; ``facts`` is SQL for what to look up, of any type."""
 
     def __init__(self, table: DataFrame, facts: str):
         self._table = table.selectExpr("token", f"{facts} AS facts").where("token IS NOT NULL")
@@ -33,9 +33,10 @@ class WordTable:
         entries = self._table.selectExpr("hash(token)", "to_json(map(token, facts))")
         rows = collect_up_to(entries, MAX_INLINE_WORDS)
         if rows is not None:
-            maps = [{} for _ in range(len(rows) + 1)]
+            self._buckets = 2 * len(rows) + 1
+            maps = [{} for _ in range(self._buckets)]
             for code, entry in rows:
-                maps[code % len(maps)].update(json.loads(entry))
+                maps[code % self._buckets].update(json.loads(entry))
             kind = self._table.schema["facts"].dataType.simpleString()
             self._maps = constant([found or None for found in maps], f"array<map<string,{kind}>>")
 
@@ -51,7 +52,7 @@ class WordTable:
             maps=self._maps,
             described=f"""named_struct(
                 'tokens', $tokens,
-                'facts', transform($tokens, token -> {bucket_lookup("$maps", key)})
+                'facts', transform($tokens, token -> {bucket_lookup("$maps", self._buckets, key)})
             )""",
         ))
 

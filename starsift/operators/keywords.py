@@ -87,8 +87,8 @@ class TfIdf:
 
         model = self._fit(rows, groups, text)
         entries = self._weighed(spread(rows.select(*groups, text)), model, groups, text)
-        scores = entries.groupBy(*groups, "term").agg(
-            F.sum("weight").alias("score"), F.count("*").alias("doc_freq")
+        scores = per_term(
+            entries, groups, F.sum("weight").alias("score"), F.count("*").alias("doc_freq")
         )
 
         # These windows hold one vocabulary each, so at most max_terms rows.
@@ -111,14 +111,14 @@ class TfIdf:
             F.when(is_readable(text), F.expr("array('')")),
         )
         documents = spread(rows.select(*groups, text).dropna())
-        counts = (
-            documents.select(*groups, marked.alias("terms"))
-            .selectExpr("*", "posexplode_outer(terms) AS (i, term)")
-            .groupBy(*groups, "term")
-            .agg(
-                F.expr("count_if(NOT term <=> get(terms, i - 1)) AS doc_freq"),
-                F.expr("count(*) AS term_freq"),
-            )
+        occurrences = documents.select(*groups, marked.alias("terms")).selectExpr(
+            "*", "posexplode_outer(terms) AS (i, term)"
+        )
+        counts = per_term(
+            occurrences,
+            groups,
+            F.expr("count_if(NOT term <=> get(terms, i - 1)) AS doc_freq"),
+            F.expr("count(*) AS term_freq"),
         )
         counts = stage(counts.where(F.col("doc_freq") >= min_docs))
 
@@ -136,14 +136,17 @@ class TfIdf:
         eligible = stats.where(F.col("doc_freq").between(self.min_docs, most_docs))
         return top_k(eligible, groups, [F.desc("term_freq"), "term"], self.max_terms)
 
+    @property
+    def _buckets(self) -> int:
+        return self.max_terms // 2 + 1
+
     def _fit(self, rows: DataFrame, groups: Sequence[str], text: str) -> DataFrame:
         """One staged row per group, of bounded size, that holds its vocabulary.
 
         ``names`` and ``idf`` are arrays by term number, and ``numbers`` finds a term's number.
         """
         vocabulary = self._vocabulary(self._counted(rows, groups, text, self.min_docs), groups)
-        buckets = self.max_terms // 2 + 1
-        bucket = F.expr(f"pmod(hash(term), {buckets}) AS bucket")
+        bucket = F.expr(f"pmod(hash(term), {self._buckets}) AS bucket")
         # The rows are few but costly to pack; left alone, Spark would give them all to one task.
         cores = rows.sparkSession.sparkContext.defaultParallelism
         per_bucket = vocabulary.repartition(cores, *groups).groupBy(*groups, bucket).agg(
@@ -159,7 +162,7 @@ class TfIdf:
             *groups,
             F.expr("terms.term AS names"),
             "terms.idf",
-            F.expr(f"transform(sequence(0, {buckets - 1}), bucket -> maps[bucket]) AS numbers"),
+            F.expr(f"transform(sequence(0, {self._buckets - 1}), i -> maps[i]) AS numbers"),
         ))
 
     def _weighed(
@@ -169,7 +172,7 @@ class TfIdf:
         numbers = let(
             terms=self.terms(text),
             numbers=F.col("numbers"),
-            found=f"transform($terms, term -> {bucket_lookup('$numbers', 'term')})",
+            found=f"transform($terms, term -> {bucket_lookup('$numbers', self._buckets, 'term')})",
         )
         vector = let(
             terms=tally(numbers),
@@ -187,6 +190,16 @@ class TfIdf:
         return lookup(rows, model, groups).select(*rows.columns, F.inline(vector))
 
 
+def per_term(rows: DataFrame, groups: Sequence[str], *totals: Column) -> DataFrame:
+    """``totals`` per group and ``term``.
+
+    Grouping on the term's bytes bypasses the small first-level hash table that Spark uses for
+    string keys. With far more terms than it holds, that table only doubles the cost of grouping.
+    """
+    grouped = rows.groupBy(*groups, F.expr("binary(term) AS term")).agg(*totals)
+    return grouped.withColumn("term", F.expr("string(term)"))
+
+
 def term_lists(ranked: DataFrame, groups: Sequence[str], name: str) -> DataFrame:
     """The result of ``top_terms`` as one array of terms per group, best first."""
     in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))

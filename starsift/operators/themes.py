@@ -47,7 +47,9 @@ class ThemeRules:
 
     def _matching(self, text: ColumnOrName, **steps: str) -> Column:
         """``let`` steps that can use the normalised ``$text``, the ``$rules`` and ``$general``."""
-        return let(text=normalize(text), rules=self._rules, general=F.lit(GENERAL_THEME), **steps)
+        # The text is read once per keyword, and an SQL step is quicker to read than a column step.
+        given = {"plain": normalize(text), "rules": self._rules, "general": F.lit(GENERAL_THEME)}
+        return let(**given, text="$plain", **steps)
 
     def best(self, text: ColumnOrName) -> Column:
         """A struct of the ``theme`` with most distinct keywords in ``text`` and that ``score``."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.dates import month_label, utc_day, utc_month
 from starsift.functions.labels import NEGATIVE, is_complaint, is_labelled
-from starsift.operators.keywords import TfIdf
+from starsift.operators.keywords import TfIdf, per_term
 from starsift.operators.ranking import top_k
 from starsift.operators.scaling import lookup
 from starsift.operators.scopes import dated, with_bank
@@ -61,7 +61,7 @@ def rising_terms(scored: DataFrame, tfidf: TfIdf, k: int = 10, min_reviews: int
     # Every review is given the empty term, whose count is the size of its month.
     terms = F.array_append(F.array_distinct(tfidf.terms("review_text")), "")
     found = negative.select("month", F.explode(terms).alias("term"))
-    counts = stage(found.groupBy("month", "term").agg(F.count("*").alias("now")))
+    counts = stage(per_term(found, ["month"], F.count("*").alias("now")))
 
     a_month_on = counts.select(
         F.add_months("month", 1).alias("month"), "term", F.col("now").alias("before")

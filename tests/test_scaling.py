@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pytest
@@ -108,6 +109,24 @@ def test_numbering_spans_partitions_without_gaps(spark, settings, count):
     assert tuples(numbered, "n", "key") == list(enumerate(sorted(keys), start=1))
 
 
+@pytest.mark.parametrize("name", ["cleaning_report", "load_clean_reviews", "stream_collect_quota"])
+def test_results_survive_the_loss_of_shuffle_files(spark, sample_folder, name):
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    outputs, host = environment.mapOutputTracker(), environment.blockManager().blockManagerId()
+    first, lost = spark._jsc.sc().newShuffleId(), set()
+    with ThreadPoolExecutor(1) as pool:
+        check = pool.submit(lambda: assert_matches_sql(
+            named_queries()[name](spark, sample_folder), sql_for(name), sample_folder
+        ))
+        while not check.done():
+            for shuffle in set(range(first, first + 60)) - lost:
+                if outputs.getNumAvailableOutputs(shuffle):
+                    outputs.unregisterMapOutput(shuffle, 0, host)
+                    lost.add(shuffle)
+    check.result()
+    assert lost
+
+
 def test_only_modest_scans_are_spread(spark, sample_folder, monkeypatch):
     scan = Inputs(spark, sample_folder)["raw_reviews"]
     monkeypatch.setattr(scaling, "size_in_bytes", lambda rows: 100 << 40)
