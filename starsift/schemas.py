@@ -36,10 +36,9 @@ class Layout:
     aliases: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     position: str | None = None
 
-    def delivered_as(self, column: str, header: Iterable[str]) -> str | None:
-        """The name that ``header`` uses for ``column``, or None if it lacks the column."""
-        names = (column, *self.aliases.get(column, ()))
-        return next((name for name in names if name in header), None)
+    def names_for(self, column: str) -> list[str]:
+        """All names under which ``column`` may be delivered."""
+        return list(dict.fromkeys([column, *self.aliases.get(column, ())]))
 
     def header_name(self, column: str) -> str:
         """The name that files usually give ``column``."""
@@ -47,7 +46,7 @@ class Layout:
 
     def missing_from(self, header: Iterable[str]) -> list[str]:
         """The sorted header names of the required columns that ``header`` lacks."""
-        absent = [name for name in self.required if not self.delivered_as(name, header)]
+        absent = [name for name in self.required if set(header).isdisjoint(self.names_for(name))]
         return sorted(map(self.header_name, absent))
 
 

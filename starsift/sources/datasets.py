@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starsift.schemas import LEXICON, Layout
+from starsift.schemas import LEXICON, TEXT, Layout, schema
 from starsift.sources.filesystem import Location, replacing
 from starsift.sources.scratch import stage
 
@@ -33,6 +33,8 @@ _CSV_READING = {
 
 # A CSV file with line breaks inside fields cannot be split, so each is kept to one task's worth.
 MAX_ROWS_PER_FILE = 1_000_000
+# JSON has no header; the keys of this many leading records stand in for one.
+_JSON_HEADER_RECORDS = 1000
 
 
 class MissingColumnsError(ValueError):
@@ -61,20 +63,23 @@ def read_dataset(
     for path in paths:
         _check_present(spark, path, layout)
 
-    delivered = _scan(spark, paths)
-    if missing := layout.missing_from(delivered.columns):
+    header, file_schema = _declare(spark, paths, layout)
+    if missing := layout.missing_from(header):
         raise MissingColumnsError(f"The {layout.name} data set lacks the columns {missing}")
-    if layout.position and layout.position not in delivered.columns:
+    delivered = _reader(spark, paths[0]).load(paths, schema=file_schema)
+    if layout.position and layout.position not in header:
         delivered = _with_position(delivered, layout.position)
 
-    def conformed(column: T.StructField) -> Column:
-        name = layout.delivered_as(column.name, delivered.columns)
-        if name is None:
-            return F.lit(None).cast(column.dataType)
+    def value_of(name: str, declared: T.DataType) -> Column:
         value, kind = F.col(name), delivered.schema[name].dataType
-        if na_strings and isinstance(kind, T.StringType):
+        if na_strings and kind == TEXT:
             value = F.when(~value.isin(*na_strings), value)
-        return value if kind == column.dataType else _converted(value, column.dataType)
+        return value if kind == declared else _converted(value, declared)
+
+    def conformed(column: T.StructField) -> Column:
+        names = [name for name in layout.names_for(column.name) if name in delivered.columns]
+        values = [value_of(name, column.dataType) for name in names]
+        return F.coalesce(*values) if values else F.lit(None).cast(column.dataType)
 
     return delivered.select([conformed(column).alias(column.name) for column in layout.schema])
 
@@ -98,7 +103,7 @@ def write_dataset(rows: DataFrame, path: str) -> DataFrame:
         writer = writer.options(**_CSV_DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE)
     with replacing(rows.sparkSession, path) as fresh:
         writer.save(fresh)
-    return _scan(rows.sparkSession, [str(path)], rows.schema)
+    return _reader(rows.sparkSession, path).load(str(path), schema=rows.schema)
 
 
 def check_apart(spark: SparkSession, input_paths: str | Sequence[str], output_path: str) -> None:
@@ -117,11 +122,29 @@ def _listed(paths: str | Sequence[str]) -> list[str]:
     return list(map(str, paths)) if isinstance(paths, (list, tuple)) else [str(paths)]
 
 
-def _scan(spark: SparkSession, paths: list[str], schema: T.StructType | None = None) -> DataFrame:
-    """Without ``schema``, only column names are taken from CSV and JSON; every value is text."""
-    kind = format_of(paths[0])
-    options = {"csv": {**_CSV_DIALECT, **_CSV_READING}, "json": {"primitivesAsString": True}}
-    return spark.read.load(paths, format=kind, schema=schema, **options.get(kind, {}))
+def _reader(spark: SparkSession, path: str) -> DataFrameReader:
+    reader = spark.read.format(format_of(path))
+    return reader.options(**_CSV_DIALECT, **_CSV_READING) if format_of(path) == "csv" else reader
+
+
+def _declare(
+    spark: SparkSession, paths: list[str], layout: Layout
+) -> tuple[list[str], T.StructType]:
+    """The column names that the files have, and the schema to scan them with.
+
+    Only the start of the data is looked at, and no type is guessed: Parquet states its own, and
+    text formats are read as text, to be converted to the layout's types afterwards.
+    """
+    if format_of(paths[0]) != "json":
+        stated = _reader(spark, paths[0]).load(paths).schema
+        return stated.names, stated
+    records = spark.read.text(paths).select(F.json_object_keys("value")).take(_JSON_HEADER_RECORDS)
+    accepted = {
+        name: column.dataType if isinstance(column.dataType, T.ArrayType) else TEXT
+        for column in layout.schema
+        for name in layout.names_for(column.name)
+    }
+    return sorted({key for (keys,) in records for key in keys or ()}), schema(**accepted)
 
 
 def _converted(value: Column, kind: T.DataType) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import json
 import random
 
 import pytest
@@ -94,7 +95,7 @@ def test_rows_are_ordered_through_files_by_name(spark, tmp_path):
 
 def test_columns_are_found_by_name_and_converted_leniently(spark, tmp_path):
     (tmp_path / "in.csv").write_text(
-        "rating,extra,date,bank,review_text,review_id,vader_compound\n"
+        "\N{BYTE ORDER MARK}rating,ex.tra,date,bank,review_text,review_id,vader_compound\n"
         "5.0,x,d,A,None,1,0.5\n"
         "4.5,x,d,N/A,fine,2,high\n"
     )
@@ -106,6 +107,25 @@ def test_columns_are_found_by_name_and_converted_leniently(spark, tmp_path):
     ]
 
 
+def test_json_is_read_with_the_declared_columns_however_late_they_first_appear(spark, tmp_path):
+    records = [{"review": "a", "rating": 5, "date": None, "bank": "A"}] * 1500 + [{"source": "Web"}]
+    (tmp_path / "raw.jsonl").write_text("\n".join(map(json.dumps, records)))
+    rows = read_dataset(spark, tmp_path / "raw.jsonl", schemas.RAW)
+    assert tuples(rows, "row_no", "rating", "source")[-2:] == [
+        (1500, "5", None), (1501, None, "Web"),
+    ]
+
+    (tmp_path / "rules.json").write_text('{"theme": "Fees", "theme_order": 1, "keywords": ["fee"]}')
+    rules = read_dataset(spark, tmp_path / "rules.json", schemas.THEME_RULES)
+    assert tuples(rules) == [("Fees", 1, ["fee"])]
+
+
+def test_a_windows_csv_file_is_read_with_plain_line_breaks(spark, tmp_path):
+    (tmp_path / "raw.csv").write_bytes(b'review,rating,date,bank\r\n"a\r\nb\nc",5,,A\r\nd,1,,B\r\n')
+    rows = read_dataset(spark, tmp_path / "raw.csv", schemas.RAW)
+    assert tuples(rows, "row_no", "review", "bank") == [(1, "a\nb\nc", "A"), (2, "d", "B")]
+
+
 def test_a_published_lexicon_file_is_read(spark, tmp_path):
     lines = ["good\t1.5\t0.9\t[1, 2]", '":(\t-2\t0\t[]', "good\t2.5\t0\t[]"]
     (tmp_path / "words.txt").write_text("\n".join(lines))
