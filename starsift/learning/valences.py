@@ -12,6 +12,8 @@ from starsift.learning.features import with_word_counts
 from starsift.operators.scaling import collect_up_to, lookup, spread
 from starsift.sources.scratch import stage
 
+# Up to this many words, the normal equations are small enough to solve after a single pass.
+MAX_DIRECT_WORDS = 1_500
 # MLlib broadcasts one coefficient per word; a larger vocabulary is solved by joins instead.
 MAX_BROADCAST_WORDS = 1_000_000
 # The join-based solver stops once its loss is provably within this fraction of the minimum.
@@ -64,8 +66,9 @@ def _solve_with_mllib(
         F.array("word").alias("words"), F.lit(penalty).alias("weight"), F.lit(0.0).alias("label")
     )
     points = with_word_counts(examples.unionByName(doubts), words, "features")
+    solver = "normal" if len(words) <= MAX_DIRECT_WORDS else "l-bfgs"
     model = LinearRegression(
-        weightCol="weight", fitIntercept=False, solver="l-bfgs", maxIter=500, tol=1e-4
+        weightCol="weight", fitIntercept=False, solver=solver, maxIter=500, tol=1e-4
     ).fit(points)
     valences = pa.table({"word": words, "valence": model.coefficients.toArray()})
     return examples.sparkSession.createDataFrame(valences)

@@ -134,13 +134,16 @@ def test_few_different_complaints_each_get_a_cluster(spark, kinds):
     assert len({(row["cluster"], *row["words"]) for row in found}) == kinds
 
 
-@pytest.mark.parametrize(("folder", "most_words"), [
-    ("sample_folder", valences.MAX_BROADCAST_WORDS),
-    ("awkward_folder", valences.MAX_BROADCAST_WORDS),
-    ("awkward_folder", 5),
+@pytest.mark.parametrize(("folder", "exceeded_limit"), [
+    ("sample_folder", None),
+    ("sample_folder", "MAX_DIRECT_WORDS"),
+    ("awkward_folder", None),
+    ("awkward_folder", "MAX_DIRECT_WORDS"),
+    ("awkward_folder", "MAX_BROADCAST_WORDS"),
 ])
-def test_valences_reach_the_least_loss(spark, request, monkeypatch, folder, most_words):
-    monkeypatch.setattr(valences, "MAX_BROADCAST_WORDS", most_words)
+def test_every_solver_reaches_the_least_loss(spark, request, monkeypatch, folder, exceeded_limit):
+    if exceeded_limit:
+        monkeypatch.setattr(valences, exceeded_limit, 5)
     folder = request.getfixturevalue(folder)
     reviews = {
         row["review_id"]: row for row in table_rows(folder, "scored_reviews")
