@@ -12,7 +12,7 @@ QUOTA_PER_APP = 550
 
 # The standard banking themes and their trigger keywords. An earlier theme wins a tie.
 THEME_KEYWORDS = {
-    ACCESS_THEME: [
+    "Account Access Issues": [
         "login", "log in", "sign in", "password", "pin", "otp", "verification", "locked", "block",
         "access", "register", "account open", "biometric", "fingerprint", "face id",
     ],
@@ -28,7 +28,7 @@ THEME_KEYWORDS = {
         "support", "customer service", "call", "branch", "help", "response", "complaint",
         "resolve", "contact", "agent",
     ],
-    REQUEST_THEME: [
+    "Feature Requests": [
         "feature", "add", "need", "want", "wish", "budget", "loan", "saving", "notification",
         "alert", "dark mode", "language", "amharic", "fingerprint", "qr", "bill pay", "airtime",
     ],

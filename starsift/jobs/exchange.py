@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starsift import schemas
 from starsift.jobs.results import JobResult, write_reports
 from starsift.operators import deliveries
-from starsift.operators.scaling import spread
+from starsift.operators.scaling import gathered, spread
 from starsift.sources.datasets import read_dataset, write_dataset
 
 
@@ -19,11 +19,13 @@ def run_import(files: DataFrame, output_path: str) -> JobResult:
     """
     records = deliveries.parse_records(spread(files))
     sound = write_dataset(records.where(F.isnull("overlong")).drop("overlong"), output_path)
+    refused = deliveries.check_columns(files).where(~F.col("accepted"))
+    overlong = records.select("file_id", "record_no", "overlong").dropna()
     return JobResult(sound, write_reports(
         files.sparkSession,
         output_path,
-        refused_files=lambda: deliveries.check_columns(files).where(~F.col("accepted")),
-        overlong_records=lambda: records.select("file_id", "record_no", "overlong").dropna(),
+        refused_files=lambda: gathered(refused),
+        overlong_records=lambda: gathered(overlong),
     ))
 
 

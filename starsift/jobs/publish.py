@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starsift import schemas
 from starsift.functions.dates import month_label
 from starsift.jobs.results import JobResult
-from starsift.operators.scaling import cluster_by
+from starsift.operators.scaling import cluster_by, gathered
 from starsift.sources.datasets import write_dataset
 from starsift.sources.filesystem import replacing
 
@@ -41,7 +41,7 @@ def slice_summary(published: DataFrame) -> DataFrame:
 
 def run_publication(reviews: DataFrame, folder: str) -> JobResult:
     """Replace all slices. Reviews without a bank go to ``quarantine.parquet`` instead."""
-    write_dataset(reviews.where(F.isnull("bank_id")), f"{folder}/quarantine.parquet")
+    write_dataset(gathered(reviews.where(F.isnull("bank_id"))), f"{folder}/quarantine.parquet")
     with replacing(reviews.sparkSession, f"{folder}/reviews") as fresh:
         cluster_by(_sliced(reviews), SLICE).write.partitionBy(*SLICE).parquet(fresh)
     return JobResult(read_published(reviews.sparkSession, folder))
@@ -54,5 +54,5 @@ def refresh_slice(reviews: DataFrame, folder: str, bank_id: int, month: str) ->
     rows = _sliced(reviews).where((F.col("bank_id") == bank_id) & (F.col("month") == month))
     path = f"{folder}/reviews/bank_id={bank_id:d}/month={month}"
     with replacing(reviews.sparkSession, path) as fresh:
-        rows.drop(*SLICE).hint("rebalance").write.parquet(fresh)
+        gathered(rows.drop(*SLICE)).write.parquet(fresh)
     return JobResult(read_published(reviews.sparkSession, folder))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import inf
+
 import pyarrow as pa
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Row
@@ -16,8 +18,10 @@ from starsift.sources.scratch import stage
 MAX_DIRECT_WORDS = 1_500
 # MLlib broadcasts one coefficient per word; a larger vocabulary is solved by joins instead.
 MAX_BROADCAST_WORDS = 1_000_000
-# The join-based solver stops once its loss is provably within this fraction of the minimum.
-_LOSS_TOLERANCE = 0.002
+# The join-based solver stops once this many steps together have gained less than this fraction
+# of the loss, or once the loss is provably that close to its minimum.
+_RECENT_STEPS = 10
+_LOSS_TOLERANCE = 0.001
 
 
 def learn_valences(
@@ -91,11 +95,12 @@ def _solve_with_joins(examples: DataFrame, vocabulary: DataFrame, penalty: float
     state = stage(vocabulary.join(per_word(entries, "label", "residual"), "word").withColumns({
         "valence": F.lit(0.0), "direction": F.lit(0.0)
     }))
-    (loss,), last_progress = total(examples, F.col("weight") * F.col("label") ** 2), 1.0
+    losses, last_progress = list(total(examples, F.col("weight") * F.col("label") ** 2)), 1.0
     while True:
         progress, gradient = total(state, residual * scaled, residual**2)
+        gained = losses[-_RECENT_STEPS - 1] - losses[-1] if len(losses) > _RECENT_STEPS else inf
         # The loss is strongly convex, so it exceeds its minimum by at most gradient / penalty.
-        if gradient / penalty <= _LOSS_TOLERANCE * loss:
+        if min(gained, gradient / penalty) <= _LOSS_TOLERANCE * losses[-1]:
             return state.select("word", "valence")
 
         aimed = state.withColumn("direction", scaled + progress / last_progress * direction)
@@ -108,4 +113,5 @@ def _solve_with_joins(examples: DataFrame, vocabulary: DataFrame, penalty: float
         state = aimed.withColumns({
             "valence": F.col("valence") + step * direction, "residual": residual - step * curvature
         }).drop("pull")
-        loss, last_progress = loss - step * progress, progress
+        losses.append(losses[-1] - step * progress)
+        last_progress = progress

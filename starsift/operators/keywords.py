@@ -18,7 +18,7 @@ from starsift.functions.arrays import bucket_lookup, let, tally
 from starsift.functions.labels import NEGATIVE, POSITIVE
 from starsift.functions.text import is_readable, ngrams, words
 from starsift.operators.ranking import top_k
-from starsift.operators.scaling import fits_broadcast, lookup, spread
+from starsift.operators.scaling import fits_broadcast, gathered, lookup, spread
 from starsift.sources.scratch import stage
 
 # Sums of doubles depend on their order; scores this close, relatively, count as equal.
@@ -125,7 +125,7 @@ class TfIdf:
         sizes = counts.where(F.col("term") == "").select(*groups, F.col("doc_freq").alias("n_docs"))
         if not fits_broadcast(sizes):
             # These are few rows of a large table; only a table of their own can show that.
-            sizes = stage(sizes.hint("rebalance"))
+            sizes = stage(gathered(sizes))
         idf = F.log((1 + F.col("n_docs")) / (1 + F.col("doc_freq"))) + 1
         return lookup(counts.where(F.col("term") != ""), sizes, groups).select(
             *groups, "term", "n_docs", "doc_freq", "term_freq", idf.alias("idf")

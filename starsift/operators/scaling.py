@@ -70,6 +70,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan
 
 
+def gathered(rare_rows: DataFrame) -> DataFrame:
+    """Pack the few rows left by a filter, which would otherwise make one tiny file per task."""
+    return rare_rows.hint("rebalance")
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which one key may dominate, to a ``table`` with few rows per key.
 
