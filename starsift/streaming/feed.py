@@ -74,16 +74,25 @@ class QuotaTally:
         return batch_writer(feed.withColumn("review_id", item_id()), self._folder, self._apply)
 
     def _apply(self, items: DataFrame, batch_id: int) -> None:
-        # Earlier acceptances, at most a quota per run and app, precede the whole batch. Ranking
-        # them again with it gives every new item its place in the run.
-        earlier = self.accepted.history(batch_id, items, _RUN).select(*_RUN, "review_id", "item_no")
+        accepted = self.accepted.write(self._newly_accepted(items, batch_id), batch_id)
+        self.tally.write(self._new_tally(items, accepted, batch_id), batch_id)
+
+    def _newly_accepted(self, items: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's items that fit the quota, each with its ``place`` in its run.
+
+        Earlier acceptances, at most a quota per run and app, precede the whole batch, so they are
+        simply ranked again with it. Parquet's statistics skip the files of older runs.
+        """
+        is_recent = F.col("run_id") >= items.agg(F.min("run_id")).first()[0]
+        earlier = self.accepted.history(batch_id, items, _RUN).where(is_recent)
         candidates = items.withColumn("is_new", F.lit(True)).unionByName(
-            earlier, allowMissingColumns=True
+            earlier.select(*_RUN, "review_id", "item_no"), allowMissingColumns=True
         )
         distinct = first_sightings(candidates, _RUN, ["item_no"])
-        placed = top_k(distinct, _RUN, ["item_no"], self._quota, rank="place").where("is_new")
-        accepted = self.accepted.write(placed, batch_id)
+        return top_k(distinct, _RUN, ["item_no"], self._quota, rank="place").where("is_new")
 
+    def _new_tally(self, items: DataFrame, accepted: DataFrame, batch_id: int) -> DataFrame:
+        """The updated tally of the runs and apps that the batch touches."""
         is_last = F.col("place") == self._quota
         closing = accepted.where(is_last).select(*_RUN, F.col("item_no").alias("closed_at"))
         arrivals = lookup(items.select(*_RUN, "item_no"), closing, _RUN, "left")
@@ -99,13 +108,12 @@ class QuotaTally:
         )
         arrived, taken = F.col("arrived"), F.col("taken")
         too_late = F.when(F.isnull("filled_at"), F.col("too_late")).otherwise(arrived)
-        tally = changes.join(self.tally.history(batch_id, items, _RUN), _RUN, "left").withColumns({
+        return changes.join(self.tally.history(batch_id, items, _RUN), _RUN, "left").withColumns({
             "accepted": F.zeroifnull("accepted") + taken,
             "repeats": F.zeroifnull("repeats") + arrived - taken - too_late,
             "surplus": F.zeroifnull("surplus") + too_late,
             "filled_at": F.coalesce("filled_at", "closed_at"),
         })
-        self.tally.write(tally, batch_id)
 
 
 class LatestReviews:

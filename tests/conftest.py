@@ -14,6 +14,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # Spark would keep the plans of the last thousand queries on the heap.
+        "spark.sql.ui.retainedExecutions": "20",
         # Far from UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     })
