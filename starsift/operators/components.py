@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.scaling import lookup
-from starsift.sources.scratch import stage
+from starsift.sources.scratch import ScratchTable
 
 # A task looks at about this many edges at a time, which bounds its memory.
 EDGES_PER_CHUNK = 1_000_000
@@ -28,17 +28,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A node that is its own component's name is left out; ``relabel`` applies the result.
     """
     passes = []
-    edges = stage(_simple(edges))
-    while not edges.isEmpty():
-        names = stage(_luckiest_in_sight(edges, seed=len(passes)))
-        passes.append(names)
-        edges = stage(_simple(relabel(relabel(edges, "a", names), "b", names)))
-
-    components = passes.pop() if passes else edges.toDF("node", "component")
-    for names in reversed(passes):
-        renamed_later = components.join(names, "node", "anti")
-        components = stage(relabel(names, "component", components).unionByName(renamed_later))
-    return components
+    remaining = ScratchTable(_simple(edges))
+    while not remaining.rows.isEmpty():
+        with remaining as edges:
+            passes.append(ScratchTable(_luckiest_in_sight(edges, seed=len(passes))))
+            names = passes[-1].rows
+            remaining = ScratchTable(_simple(relabel(relabel(edges, "a", names), "b", names)))
+
+    components = passes.pop() if passes else remaining
+    for earlier in reversed(passes):
+        with earlier as names, components as later:
+            renamed_later = later.join(names, "node", "anti")
+            components = ScratchTable(renamed_later.unionByName(relabel(names, "component", later)))
+    return components.rows.toDF("node", "component")
 
 
 def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:

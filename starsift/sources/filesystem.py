@@ -37,14 +37,6 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def make_temporary_folder(self, prefix: str) -> str:
-        """Create a new folder in this one, to be removed when the application ends."""
-        path = f"{self.qualified()}/{prefix}-{uuid4().hex}"
-        folder = Location(self._spark, path)
-        folder.make_folder()
-        self._files.deleteOnExit(folder._path)
-        return path
-
     def move_to(self, target: Location) -> None:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"Could not move {self.qualified()} to {target.qualified()}")
@@ -74,6 +66,22 @@ class Location:
         return self._files.makeQualified(self._path).toString()
 
 
+class TemporaryFolder(Location):
+    """A newly made folder below ``parent``, which goes when the application ends at the latest.
+
+    These are the only folders that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
+        self.make_folder()
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
+
+
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield an unused path for a write whose result is to end up at ``path``.

@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.session import runs_in_one_process
-from starsift.sources.filesystem import Location
+from starsift.sources.filesystem import TemporaryFolder
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -21,16 +21,34 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new shared folder that lasts until the application ends."""
-    return Location(spark, _shared_folder(spark)).make_temporary_folder(f"starsift-{purpose}")
+    return TemporaryFolder(spark, _shared_folder(spark), f"starsift-{purpose}").qualified()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return a scan of it.
+class ScratchTable:
+    """``rows``, computed once into a shared folder. As a context, it is released on leaving.
 
     Unlike a cache, the table outlives any executor. Unlike a checkpoint, it can be read by
     column and has a known size, on which joins can decide whether to broadcast it.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'stage')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+
+    def __init__(self, rows: DataFrame):
+        spark = rows.sparkSession
+        self._folder = TemporaryFolder(spark, _shared_folder(spark), "starsift-stage")
+        path = f"{self._folder.qualified()}/rows"
+        rows.write.parquet(path)
+        self.rows = spark.read.schema(rows.schema).parquet(path)
+
+    def release(self) -> None:
+        """Free the table's space, once nothing that is still to run reads it."""
+        self._folder.remove()
+
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *error: object) -> None:
+        self.release()
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """A scan of a scratch table of ``rows`` that lasts until the application ends."""
+    return ScratchTable(rows).rows
