@@ -12,7 +12,7 @@ from starsift.functions.dates import month_label
 from starsift.jobs.results import JobResult
 from starsift.operators.scaling import cluster_by, gathered
 from starsift.sources.datasets import write_dataset
-from starsift.sources.filesystem import replacing
+from starsift.sources.filesystem import finish_replacing, replacing
 
 SLICE = ("bank_id", "month")
 UNKNOWN_MONTH = "unknown"
@@ -25,6 +25,8 @@ def _sliced(reviews: DataFrame) -> DataFrame:
 
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
     """The published reviews. A filter on ``bank_id`` or ``month`` opens only those folders."""
+    for depth in 0, len(SLICE):
+        finish_replacing(spark, f"{folder}/reviews", depth=depth)
     schema = schemas.schema(schemas.STORED_REVIEWS, month=schemas.TEXT)
     return spark.read.schema(schema).parquet(f"{folder}/reviews")
 
@@ -47,12 +49,26 @@ def run_publication(reviews: DataFrame, folder: str) -> JobResult:
     return JobResult(read_published(reviews.sparkSession, folder))
 
 
-def refresh_slice(reviews: DataFrame, folder: str, bank_id: int, month: str) -> JobResult:
-    """Replace one slice with its current reviews, even if none are left, and touch no other."""
-    if month != UNKNOWN_MONTH and not re.fullmatch(r"\d{4}-\d\d", month):
+def reviews_of_slice(reviews: DataFrame, bank_id: int, month: str) -> DataFrame:
+    """One slice's reviews, by conditions on stored columns so that a scan can skip the others."""
+    day = F.col("review_date")
+    if month == UNKNOWN_MONTH:
+        in_month = day.isNull()
+    elif re.fullmatch(r"[0-9]{4}-(0[1-9]|1[0-2])", month):
+        first_day = F.lit(f"{month}-01").cast("date")
+        in_month = day.between(first_day, F.last_day(first_day))
+    else:
         raise ValueError(f"A month is YYYY-MM or {UNKNOWN_MONTH!r}, not {month!r}")
-    rows = _sliced(reviews).where((F.col("bank_id") == bank_id) & (F.col("month") == month))
-    path = f"{folder}/reviews/bank_id={bank_id:d}/month={month}"
-    with replacing(reviews.sparkSession, path) as fresh:
-        gathered(rows.drop(*SLICE)).write.parquet(fresh)
-    return JobResult(read_published(reviews.sparkSession, folder))
+    return reviews.where((F.col("bank_id") == bank_id) & in_month)
+
+
+def refresh_slice(reviews: DataFrame, folder: str, bank_id: int, month: str) -> JobResult:
+    """Replace one slice with its current reviews, even if none are left, and touch no other.
+
+    The old slice is kept outside the published tree, where no dashboard can count it again.
+    """
+    spark, rows = reviews.sparkSession, reviews_of_slice(reviews, bank_id, month)
+    finish_replacing(spark, f"{folder}/reviews")
+    with replacing(spark, f"{folder}/reviews/bank_id={bank_id:d}/month={month}", folder) as fresh:
+        gathered(rows.drop("bank_id")).write.parquet(fresh)
+    return JobResult(read_published(spark, folder))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -9,6 +10,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_SHELVES = "_replaced"
+
 
 class Location:
     """A file or folder on the Hadoop file system that its path names."""
@@ -48,6 +51,28 @@ class Location:
         finally:
             stream.close()
 
+    def read_start(self, size: int) -> bytes:
+        """Up to ``size`` leading bytes, unpacked if the file's name says that it is compressed."""
+        codecs = getattr(self._spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        stream = self._files.open(self._path)
+        try:
+            if codec := codecs(self._files.getConf()).getCodec(self._path):
+                stream = codec.createInputStream(stream)
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
+    def parquet_schema(self) -> str:
+        """The schema in a Parquet file's footer, as text."""
+        jvm = self._spark._jvm
+        files = getattr(jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+        readers = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        reader = readers.open(files.fromPath(self._path, self._files.getConf()))
+        try:
+            return reader.getFileMetaData().getSchema().toString()
+        finally:
+            reader.close()
+
     def write_text(self, text: str) -> None:
         self.write_bytes(text.encode())
 
@@ -82,20 +107,51 @@ class TemporaryFolder(Location):
         self._files.cancelDeleteOnExit(self._path)
 
 
+def _shelves(spark: SparkSession, path: str, root: str | None) -> tuple[str, str]:
+    """The folder that keeps the earlier versions of ``path``, and their name in there."""
+    target = Location(spark, path).qualified()
+    parent = Location(spark, root).qualified() if root else target.rpartition("/")[0]
+    return f"{parent}/{_SHELVES}", target.removeprefix(f"{parent}/")
+
+
 @contextmanager
-def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+def replacing(spark: SparkSession, path: str, root: str | None = None) -> Iterator[str]:
     """Yield an unused path for a write whose result is to end up at ``path``.
 
     Spark's overwrite mode deletes the old output first, so a failed job or a mistyped path loses
     data. Here the old output stays in place until the new one is complete, and is then kept in a
-    ``_replaced`` folder beside it.
+    ``_replaced`` folder: beside it, or in ``root`` if it is part of a larger tree below that.
     """
     target = Location(spark, path)
-    if not target.exists():
+    if not target.exists() and not finish_replacing(spark, path, root):
         yield str(path)
         return
-    parent, _, name = target.qualified().rpartition("/")
-    shelf = f"{parent}/_replaced/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex}"
-    yield f"{shelf}/{name}.new"
-    target.move_to(Location(spark, f"{shelf}/{name}"))
-    Location(spark, f"{shelf}/{name}.new").move_to(target)
+    shelves, name = _shelves(spark, path, root)
+    shelved = f"{shelves}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid4().hex}/{name}"
+    yield f"{shelved}.new"
+    target.move_to(Location(spark, shelved))
+    # A reader that came by in this very moment has finished the swap already.
+    if not target.exists():
+        Location(spark, f"{shelved}.new").move_to(target)
+
+
+def finish_replacing(
+    spark: SparkSession, path: str, root: str | None = None, depth: int = 0
+) -> bool:
+    """Finish what a job left undone if it stopped between the two moves of ``replacing``.
+
+    The old output is shelved only once the new one is complete, so where both lie on a shelf, the
+    new one can take its place. This covers the outputs ``depth`` folders below ``path``, and
+    tells whether there were any.
+    """
+    shelves, name = _shelves(spark, path, root)
+    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", part) for part in (shelves, name)]
+    finished = False
+    for fresh in Location(spark, f"{'/*/'.join(literal)}{'/*' * depth}.new").matches():
+        shelved = fresh.removesuffix(".new")
+        own_name = shelved.removeprefix(f"{shelves}/").partition("/")[2]
+        target = Location(spark, shelves.removesuffix(_SHELVES) + own_name)
+        if Location(spark, shelved).exists() and not target.exists():
+            Location(spark, fresh).move_to(target)
+            finished = True
+    return finished

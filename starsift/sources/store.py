@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -9,6 +11,7 @@ from starsift import schemas
 from starsift.sources.filesystem import Location
 
 _COMPLETE = "_COMPLETE"
+_ROWS_PER_PAGE = 2_000
 
 
 class SnapshotTable:
@@ -18,15 +21,24 @@ class SnapshotTable:
     readers are undisturbed, and a stopped job leaves the old rows. Until its first change the
     table has the rows of ``initial``, which are read in place instead of being copied.
     One job at a time may write to a table.
+
+    Each file is sorted by ``sorted_by``. That needs no shuffle, and Parquet's page index then lets
+    a filter on those columns skip most of every file.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, initial: DataFrame | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        initial: DataFrame | None = None,
+        sorted_by: Sequence[str] = (),
     ):
         self._spark = spark
         self._path = path
         self._schema = schema
         self._initial = initial
+        self._sorted_by = sorted_by
 
     def current_path(self) -> str | None:
         """The folder of the newest complete snapshot, if there is one."""
@@ -55,7 +67,9 @@ class SnapshotTable:
         path = f"{self._path}/v{number:08d}"
         audit = {c.name: c.dataType for c in rows.schema if c.name not in self._schema.names}
         typed = rows.to(schemas.schema(self._schema, **audit))
-        typed.write.parquet(path)
+        if self._sorted_by:
+            typed = typed.sortWithinPartitions(*self._sorted_by)
+        typed.write.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(path)
         Location(self._spark, f"{path}/{_COMPLETE}").write_text("")
         return self._spark.read.schema(typed.schema).parquet(path)
 
@@ -77,7 +91,9 @@ class ReviewStore:
         self.spark = spark
         self.path = str(path)
         self.banks = SnapshotTable(spark, f"{path}/banks", schemas.STORED_BANKS, banks)
-        self.reviews = SnapshotTable(spark, f"{path}/reviews", schemas.STORED_REVIEWS, reviews)
+        self.reviews = SnapshotTable(
+            spark, f"{path}/reviews", schemas.STORED_REVIEWS, reviews, ["bank_id", "review_date"]
+        )
         self.quarantine = SnapshotTable(spark, f"{path}/quarantine", schemas.QUARANTINED_REVIEWS)
 
     def create_if_absent(self) -> None:

@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 
 import pytest
 
 from starsift.session import get_session
+from starsift.sources.filesystem import Location
 from tests.tables import awkward_tables, write_tables
 
 
@@ -48,3 +50,22 @@ def settings(spark):
     yield change
     for key, value in before.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def stopping_mid_swap(monkeypatch):
+    """A context in which a job dies after shelving its old output, before placing the new one."""
+    move = Location.move_to
+
+    def move_unless_new(source: Location, target: Location) -> None:
+        if source.qualified().endswith(".new"):
+            raise InterruptedError
+        move(source, target)
+
+    @contextmanager
+    def stopping():
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(Location, "move_to", move_unless_new)
+            yield
+
+    return stopping
