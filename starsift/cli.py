@@ -119,13 +119,13 @@ class Commands:
             from_clean=given.from_clean, strict=given.strict,
         )
 
-    @_takes("--input --url --apps --from-clean --quarantine")
+    @_takes("--input --url --apps --from-clean --quarantine --strict")
     def load_database(self) -> JobResult:
         """Replace a relational database's reviews and verify them."""
         given = self.given
         return run_database_load(
             self._database(), given.input, self._apps(),
-            from_clean=given.from_clean, quarantine_path=given.quarantine,
+            from_clean=given.from_clean, quarantine_path=given.quarantine, strict=given.strict,
         )
 
     @_takes("--url")

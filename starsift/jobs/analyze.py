@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift import schemas
-from starsift.jobs.results import JobResult, write_reports
+from starsift.jobs.results import JobResult, with_malformed, write_reports
 from starsift.operators import summaries
 from starsift.operators.cleaning import as_analysis
 from starsift.operators.keywords import TfIdf
 from starsift.operators.scaling import spread
 from starsift.operators.sentiment import Tagger
 from starsift.session import in_parallel
-from starsift.sources.datasets import check_apart, read_dataset, write_dataset
+from starsift.sources.datasets import check_apart, open_dataset, write_dataset
 
 RATING_PREVIEW_ROWS = 15
 
@@ -31,17 +31,18 @@ def run_analysis(
     The ``tagger`` decides the backend: its model if it has one, otherwise its lexicon.
     """
     check_apart(spark, input_path, output_path)
-    cleaned = read_dataset(spark, input_path, schemas.CLEAN)
+    cleaned = open_dataset(spark, input_path, schemas.CLEAN)
     analysis, keywords = in_parallel(
         spark,
-        lambda: write_dataset(analysed_reviews(cleaned, tagger), output_path),
-        lambda: tfidf.top_terms(cleaned, text="review"),
+        lambda: write_dataset(analysed_reviews(cleaned.rows, tagger), output_path),
+        lambda: tfidf.top_terms(cleaned.rows, text="review"),
     )
     by_rating = summaries.sentiment_by_rating(analysis).orderBy("bank", "rating")
-    return JobResult(analysis, write_reports(
+    reports = write_reports(
         spark,
         output_path,
         sentiment_by_bank=lambda: summaries.sentiment_by_bank(analysis),
         sentiment_by_rating=lambda: by_rating.limit(RATING_PREVIEW_ROWS),
         themes_per_bank=lambda: summaries.themes_per_bank(analysis, keywords),
-    ))
+    )
+    return with_malformed(JobResult(analysis, reports), cleaned, output_path)

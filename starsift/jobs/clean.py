@@ -8,9 +8,9 @@ from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starsift import schemas
-from starsift.jobs.results import JobResult, write_reports
+from starsift.jobs.results import JobResult, with_malformed, write_reports
 from starsift.operators import cleaning
-from starsift.sources.datasets import check_apart, read_dataset, write_dataset
+from starsift.sources.datasets import check_apart, open_dataset, write_dataset
 
 
 def run_cleaning(
@@ -25,7 +25,8 @@ def run_cleaning(
     """Write the clean data set, and the dropped rows too if ``quarantine_path`` is given."""
     for path in filter(None, [output_path, quarantine_path]):
         check_apart(spark, input_path, path)
-    raw = read_dataset(spark, input_path, schemas.RAW, na_strings=na_strings)
+    delivery = open_dataset(spark, input_path, schemas.RAW, na_strings=na_strings)
+    raw = delivery.rows
 
     # Counting in the stage that writes spares the report a second deduplication. It stays exact
     # when tasks are retried, because a final stage reports each partition once.
@@ -37,9 +38,10 @@ def run_cleaning(
 
     if quarantine_path:
         write_dataset(cleaning.rejected(raw, null_ids=null_ids), quarantine_path)
-    return JobResult(clean, write_reports(
+    reports = write_reports(
         spark,
         output_path,
         cleaning=lambda: cleaning.report_from(cleaning.input_counts(raw), **counts),
         rows_per_bank=lambda: cleaning.counts_by_bank(clean),
-    ))
+    )
+    return with_malformed(JobResult(clean, reports), delivery, output_path)

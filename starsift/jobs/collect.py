@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift import schemas
 from starsift.defaults import QUOTA_PER_APP
-from starsift.jobs.results import JobResult, write_reports
+from starsift.jobs.results import JobResult, with_malformed, write_reports
 from starsift.operators.cleaning import counts_by_bank
 from starsift.operators.collection import RAW_COLUMNS, collect_quota
 from starsift.operators.ranking import number_rows
-from starsift.sources.datasets import check_apart, read_dataset, write_dataset
+from starsift.sources.datasets import check_apart, open_dataset, write_dataset
 
 
 class NothingCollectedError(ValueError):
@@ -37,7 +37,7 @@ def run_collection(
 ) -> JobResult:
     """Collect all apps' reviews into one raw data set. An empty collection replaces nothing."""
     check_apart(spark, feed_paths, output_path)
-    feed = read_dataset(spark, feed_paths, schemas.FEED)
-    raw = write_dataset(raw_reviews(feed, apps, quota), output_path)
+    feed = open_dataset(spark, feed_paths, schemas.FEED)
+    raw = write_dataset(raw_reviews(feed.rows, apps, quota), output_path)
     reports = write_reports(spark, output_path, rows_per_bank=lambda: counts_by_bank(raw))
-    return JobResult(raw, reports)
+    return with_malformed(JobResult(raw, reports), feed, output_path)

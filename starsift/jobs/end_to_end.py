@@ -14,12 +14,12 @@ from starsift.functions.arrays import constant
 from starsift.jobs.analyze import analysed_reviews
 from starsift.jobs.collect import raw_reviews
 from starsift.jobs.load import run_load
-from starsift.jobs.results import JobResult
+from starsift.jobs.results import JobResult, with_malformed
 from starsift.operators import cleaning
 from starsift.operators.scaling import lookup
 from starsift.operators.sentiment import Tagger
 from starsift.operators.summaries import headline_figures
-from starsift.sources.datasets import check_apart, read_dataset, write_dataset
+from starsift.sources.datasets import check_apart, open_dataset, read_dataset, write_dataset
 from starsift.sources.filesystem import Location
 from starsift.sources.store import ReviewStore
 
@@ -43,25 +43,28 @@ def run_all(
     )
     store = ReviewStore(spark, f"{work_folder}/store")
 
-    def write(rows: DataFrame, path: str) -> int:
+    def write(rows: DataFrame, path: str) -> dict:
         check_apart(spark, feed_paths, path)
         written = Observation()
-        write_dataset(rows.observe(written, F.count("*").alias("rows")), path)
-        return written.get["rows"]
+        write_dataset(rows.observe(written, F.count("*").alias("rows_out")), path)
+        return written.get
 
-    def feed() -> DataFrame:
-        return read_dataset(spark, feed_paths, schemas.FEED)
+    def collect() -> dict:
+        feed = open_dataset(spark, feed_paths, schemas.FEED)
+        rows_out = write(raw_reviews(feed.rows, apps, quota), raw)
+        notes = with_malformed(JobResult(feed.rows), feed, raw).notes
+        return {**rows_out, "rows_in": feed.rows.count(), "notes": notes}
 
     def loaded() -> DataFrame:
         return lookup(store.reviews.read(), apps.select("bank_id", "bank"), ["bank_id"])
 
-    stages: dict[str, Callable[[], int]] = {
-        "collect": lambda: write(raw_reviews(feed(), apps, quota), raw),
+    stages: dict[str, Callable[[], dict]] = {
+        "collect": collect,
         "clean": lambda: write(cleaning.clean(read_dataset(spark, raw, schemas.RAW)), clean),
         "analyze": lambda: write(
             analysed_reviews(read_dataset(spark, clean, schemas.CLEAN), tagger), analysis
         ),
-        "load": lambda: run_load(store, analysis, apps).rows.count(),
+        "load": lambda: {"rows_out": run_load(store, analysis, apps).rows.count()},
         "report": lambda: write(headline_figures(loaded()), summary),
     }
 
@@ -69,9 +72,10 @@ def run_all(
     for name, run in stages.items():
         receipt = Location(spark, f"{work_folder}/receipts/{name}.json")
         if not receipt.exists():
-            rows_in = receipts[-1]["rows_out"] if receipts else feed().count()
-            receipt.write_text(json.dumps({"stage": name, "rows_in": rows_in, "rows_out": run()}))
+            handed_on = {"rows_in": receipts[-1]["rows_out"]} if receipts else {}
+            receipt.write_text(json.dumps({"stage": name, **handed_on, **run()}))
         receipts.append(json.loads(receipt.read_text()))
 
     flow = constant(receipts, "array<struct<stage:string,rows_in:bigint,rows_out:bigint>>")
-    return JobResult(spark.read.parquet(summary), {"stages": spark.tvf.inline(flow)})
+    notes = [note for receipt in receipts for note in receipt.get("notes", ())]
+    return JobResult(spark.read.parquet(summary), {"stages": spark.tvf.inline(flow)}, notes)

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift import schemas
-from starsift.jobs.results import JobResult
+from starsift.jobs.results import JobResult, with_malformed
 from starsift.operators import charts, narrative
 from starsift.operators.keywords import TfIdf
 from starsift.session import in_parallel
-from starsift.sources.datasets import check_apart, read_dataset, write_dataset
+from starsift.sources.datasets import check_apart, open_dataset, write_dataset
 from starsift.sources.filesystem import Location, replacing
 from starsift.sources.scratch import stage
 
@@ -25,7 +25,7 @@ _NOTES_IF_EMPTY = {
 
 def run_charts(spark: SparkSession, input_path: str, output_folder: str, tfidf: TfIdf) -> JobResult:
     """Write one CSV data set per chart. A chart with nothing to show gets a note instead."""
-    scored = read_dataset(spark, input_path, schemas.ANALYSIS)
+    scored = open_dataset(spark, input_path, schemas.ANALYSIS)
     builders = {
         "sentiment": charts.sentiment_chart,
         "rating": charts.rating_chart,
@@ -38,21 +38,22 @@ def run_charts(spark: SparkSession, input_path: str, output_folder: str, tfidf:
     def write(name: str) -> DataFrame:
         path = f"{output_folder}/{name}"
         check_apart(spark, input_path, path)
-        points = write_dataset(builders[name](scored), path)
+        points = write_dataset(builders[name](scored.rows), path)
         if name in _NOTES_IF_EMPTY and points.isEmpty():
             notes.append(_NOTES_IF_EMPTY[name])
             Location(spark, f"{path}/{NOTE_FILE}").write_text(_NOTES_IF_EMPTY[name])
         return points.select(F.lit(name).alias("chart"), "*")
 
     written = in_parallel(spark, *[partial(write, name) for name in builders])
-    return JobResult(reduce(DataFrame.union, written), notes=sorted(notes))
+    result = JobResult(reduce(DataFrame.union, written), notes=sorted(notes))
+    return with_malformed(result, scored, output_folder)
 
 
 def run_report(spark: SparkSession, input_path: str, output_path: str, tfidf: TfIdf) -> JobResult:
     """Write the insights report as text files that read in the order of their names."""
     check_apart(spark, input_path, output_path)
-    scored = read_dataset(spark, input_path, schemas.ANALYSIS)
-    sections = stage(narrative.report_sections(scored, tfidf))
+    scored = open_dataset(spark, input_path, schemas.ANALYSIS)
+    sections = stage(narrative.report_sections(scored.rows, tfidf))
     with replacing(spark, output_path) as fresh:
         narrative.report_text(sections).write.text(fresh)
-    return JobResult(narrative.report_lines(sections))
+    return with_malformed(JobResult(narrative.report_lines(sections)), scored, output_path)

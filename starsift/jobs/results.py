@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.operators.scaling import gathered
 from starsift.session import in_parallel
-from starsift.sources.datasets import write_dataset
+from starsift.sources.datasets import Delivery, write_dataset
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -21,6 +25,10 @@ class JobResult:
     notes: Sequence[str] = ()
 
 
+def report_path(output_path: str, name: str) -> str:
+    return f"{output_path}/_reports/{name}.json"
+
+
 def write_reports(
     spark: SparkSession, output_path: str, **reports: Callable[[], DataFrame]
 ) -> dict[str, DataFrame]:
@@ -30,6 +38,18 @@ def write_reports(
     """
 
     def write(name: str) -> DataFrame:
-        return write_dataset(reports[name](), f"{output_path}/_reports/{name}.json")
+        return write_dataset(reports[name](), report_path(output_path, name))
 
     return dict(zip(reports, in_parallel(spark, *[partial(write, name) for name in reports])))
+
+
+def with_malformed(result: JobResult, delivery: Delivery, output_path: str) -> JobResult:
+    """Quarantine the input's malformed records, if any, as one more report, and note how many."""
+    if not delivery.n_malformed:
+        return result
+    path = report_path(output_path, "malformed_records")
+    written = write_dataset(gathered(delivery.malformed), path)
+    note = f"{delivery.n_malformed} malformed records were left out; they are in {path}"
+    logger.warning(note)
+    reports = {**result.reports, "malformed_records": written}
+    return JobResult(result.rows, reports, [*result.notes, note])

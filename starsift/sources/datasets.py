@@ -3,85 +3,108 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starsift.schemas import LEXICON, TEXT, Layout, schema
-from starsift.sources.filesystem import Location, replacing
+from starsift.schemas import LEXICON, TEXT, Layout
+from starsift.sources.filesystem import Location, finish_replacing, replacing
+from starsift.sources.formats import CSV_DIALECT, Part, format_of, parts_of, reader_for
 from starsift.sources.scratch import stage
 
-# RFC 4180: inner quotes are doubled, backslashes are ordinary and white space is content.
-_CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-_CSV_READING = {
-    "multiLine": True,
-    # A file whose header differs from the others' is an error, not a shift of columns.
-    "enforceSchema": False,
-    # With a null marker made of Unicode noncharacters, a bare empty field is read as null while a
-    # quoted one stays an empty text.
-    "nullValue": "\ufdd0null\ufdef",
-    # Left unset, this is NUL, which the parser would then drop from quoted fields.
-    "charToEscapeQuoteEscaping": '"',
-}
-
 # A CSV file with line breaks inside fields cannot be split, so each is kept to one task's worth.
 MAX_ROWS_PER_FILE = 1_000_000
-# JSON has no header; the keys of this many leading records stand in for one.
-_JSON_HEADER_RECORDS = 1000
+
+_WRITING = {
+    "csv": {**CSV_DIALECT, "maxRecordsPerFile": MAX_ROWS_PER_FILE},
+    # JSON has no header, so a column exists only where records name it.
+    "json": {"ignoreNullFields": False},
+    "parquet": {},
+}
 
 
 class MissingColumnsError(ValueError):
-    """A data set lacks columns that its job requires."""
+    """A file lacks columns that its job requires."""
 
 
-def format_of(path: str) -> str:
-    """``parquet`` or ``json`` for paths that end that way, otherwise ``csv``."""
-    suffix = str(path).rstrip("/").rpartition(".")[2]
-    return {"parquet": "parquet", "json": "json", "jsonl": "json"}.get(suffix, "csv")
+class MalformedRecordsError(ValueError):
+    """A data set has records that cannot be read, and they were not to be set aside."""
 
 
-def read_dataset(
+@dataclass(frozen=True)
+class Delivery:
+    """A data set's sound ``rows``, and the ``file`` and ``record`` of any ``malformed`` ones.
+
+    Malformed are CSV records with more fields than their header, and broken lines of JSON.
+    """
+
+    rows: DataFrame
+    malformed: DataFrame | None = None
+    n_malformed: int = 0
+
+    def all_rows(self) -> DataFrame:
+        """The rows, provided that no record is missing from them."""
+        if self.n_malformed:
+            file = self.malformed.agg(F.min("file")).first()[0]
+            raise MalformedRecordsError(f"{self.n_malformed} malformed records, first in {file}")
+        return self.rows
+
+
+def open_dataset(
     spark: SparkSession,
     paths: str | Sequence[str],
     layout: Layout,
     *,
     na_strings: Collection[str] = (),
-) -> DataFrame:
+) -> Delivery:
     """Read one or several files or folders as one table with the columns of ``layout``.
 
-    Columns are found by name, so they may come in any order and with others beside them. A value
-    that does not fit its declared type, or is one of ``na_strings``, becomes null.
+    Columns are found by name in each file, so they may come in any order and with others beside
+    them. A file that lacks a required one is an error. A value that does not fit its declared type,
+    or is one of ``na_strings``, becomes null. Delivered positions count only if every file and
+    record has one; otherwise rows are numbered through each file, and from file to file by path.
     """
-    paths = _listed(paths)
-    for path in paths:
-        _check_present(spark, path, layout)
+    parts = []
+    for path in _listed(paths):
+        check_present(spark, path, layout.name)
+        parts += parts_of(spark, path, layout)
+    # A file without any content has no columns to miss, unless there is nothing else.
+    parts = [part for part in parts if part.columns] or parts
+    for part in parts:
+        if missing := layout.missing_from(part.columns):
+            raise _lacking(layout, part.files[0], missing)
+
+    columns = [_conformed(part, layout, na_strings) for part in parts]
+    positioned = not layout.position or all(layout.position in part.columns for part in parts)
+    if positioned and all(part.malformed is None for part in parts):
+        scans = [part.scan.select(own) for part, own in zip(parts, columns)]
+        return Delivery(reduce(DataFrame.union, scans))
+
+    # Text is parsed only once. Staging also fixes the order, which two scans need not share.
+    scans = [part.scan.select(*own, *_origin(part)) for part, own in zip(parts, columns)]
+    records = stage(reduce(DataFrame.union, scans))
+    sound = records.where(F.isnull("_malformed"))
+    if any(part.keys is not None for part in parts):
+        positioned &= _check_keys(sound.where(F.isnotnull("_keys")), layout)
+    if not positioned:
+        sound = _with_position(records, layout.position).where(F.isnull("_malformed"))
+    malformed = records.select("_file", "_malformed").toDF("file", "record").dropna()
+    return Delivery(sound.select(layout.schema.names), malformed, malformed.count())
 
-    header, file_schema = _declare(spark, paths, layout)
-    if missing := layout.missing_from(header):
-        raise MissingColumnsError(f"The {layout.name} data set lacks the columns {missing}")
-    delivered = _reader(spark, paths[0]).load(paths, schema=file_schema)
-    if layout.position and layout.position not in header:
-        delivered = _with_position(delivered, layout.position)
 
-    def value_of(name: str, declared: T.DataType) -> Column:
-        value, kind = F.col(name), delivered.schema[name].dataType
-        if na_strings and kind == TEXT:
-            value = F.when(~value.isin(*na_strings), value)
-        return value if kind == declared else _converted(value, declared)
-
-    def conformed(column: T.StructField) -> Column:
-        names = [name for name in layout.names_for(column.name) if name in delivered.columns]
-        values = [value_of(name, column.dataType) for name in names]
-        return F.coalesce(*values) if values else F.lit(None).cast(column.dataType)
-
-    return delivered.select([conformed(column).alias(column.name) for column in layout.schema])
+def read_dataset(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    layout: Layout,
+    *,
+    na_strings: Collection[str] = (),
+) -> DataFrame:
+    """The rows of ``open_dataset``, for a caller that accepts no malformed record."""
+    return open_dataset(spark, paths, layout, na_strings=na_strings).all_rows()
 
 
 def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
@@ -91,19 +114,16 @@ def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
     """
     if not str(path).endswith(".txt"):
         return read_dataset(spark, path, LEXICON)
-    _check_present(spark, path, LEXICON)
+    check_present(spark, path, LEXICON.name)
     lines = spark.read.csv(str(path), LEXICON.schema, sep="\t", quote="")
     return lines.dropna().groupBy("token").agg(F.avg("valence").alias("valence"))
 
 
 def write_dataset(rows: DataFrame, path: str) -> DataFrame:
     """Replace the data set at ``path`` with ``rows`` and return a scan of what was written."""
-    writer = rows.write.format(format_of(path))
-    if format_of(path) == "csv":
-        writer = writer.options(**_CSV_DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE)
     with replacing(rows.sparkSession, path) as fresh:
-        writer.save(fresh)
-    return _reader(rows.sparkSession, path).load(str(path), schema=rows.schema)
+        rows.write.save(fresh, format_of(path), **_WRITING[format_of(path)])
+    return reader_for(rows.sparkSession, path).load(str(path), schema=rows.schema)
 
 
 def check_apart(spark: SparkSession, input_paths: str | Sequence[str], output_path: str) -> None:
@@ -113,38 +133,53 @@ def check_apart(spark: SparkSession, input_paths: str | Sequence[str], output_pa
             raise ValueError(f"The output {output_path} would replace the input {path}")
 
 
-def _check_present(spark: SparkSession, path: str, layout: Layout) -> None:
-    if not Location(spark, path).has_data():
-        raise FileNotFoundError(f"The {layout.name} data set was not found: {path}")
+def check_present(spark: SparkSession, path: str, name: str) -> None:
+    """Fail unless there is data at ``path``, or was until a stopped job began to replace it."""
+    if not Location(spark, path).has_data() and not finish_replacing(spark, path):
+        raise FileNotFoundError(f"The {name} data set was not found: {path}")
 
 
 def _listed(paths: str | Sequence[str]) -> list[str]:
     return list(map(str, paths)) if isinstance(paths, (list, tuple)) else [str(paths)]
 
 
-def _reader(spark: SparkSession, path: str) -> DataFrameReader:
-    reader = spark.read.format(format_of(path))
-    return reader.options(**_CSV_DIALECT, **_CSV_READING) if format_of(path) == "csv" else reader
+def _lacking(layout: Layout, file: str, missing: list[str]) -> MissingColumnsError:
+    return MissingColumnsError(f"The {layout.name} data set lacks the columns {missing} in {file}")
 
 
-def _declare(
-    spark: SparkSession, paths: list[str], layout: Layout
-) -> tuple[list[str], T.StructType]:
-    """The column names that the files have, and the schema to scan them with.
+def _check_keys(records: DataFrame, layout: Layout) -> bool:
+    """Fail on a file in which no record has a required key; tell whether all have a position."""
+
+    def has(column: str) -> Column:
+        return F.arrays_overlap("_keys", F.lit(layout.names_for(column)))
+
+    absent = [F.when(~F.bool_or(has(name)), layout.header_name(name)) for name in layout.required]
+    files = records.groupBy("_file").agg(
+        F.sort_array(F.array_compact(F.array(*absent))).alias("missing"),
+        F.bool_and(has(layout.position) if layout.position else F.lit(True)).alias("positioned"),
+    )
+    lacking = F.when(F.size("missing") > 0, F.struct("_file", "missing"))
+    first_lacking, positioned = files.agg(F.min(lacking), F.bool_and("positioned")).first()
+    if first_lacking:
+        raise _lacking(layout, *first_lacking)
+    return positioned is not False
 
-    Only the start of the data is looked at, and no type is guessed: Parquet states its own, and
-    text formats are read as text, to be converted to the layout's types afterwards.
-    """
-    if format_of(paths[0]) != "json":
-        stated = _reader(spark, paths[0]).load(paths).schema
-        return stated.names, stated
-    records = spark.read.text(paths).select(F.json_object_keys("value")).take(_JSON_HEADER_RECORDS)
-    accepted = {
-        name: column.dataType if isinstance(column.dataType, T.ArrayType) else TEXT
-        for column in layout.schema
-        for name in layout.names_for(column.name)
-    }
-    return sorted({key for (keys,) in records for key in keys or ()}), schema(**accepted)
+
+def _conformed(part: Part, layout: Layout, na_strings: Collection[str]) -> list[Column]:
+    known = part.columns.keys() & {n for own in layout.schema.names for n in layout.names_for(own)}
+    delivered = part.scan.select([part.columns[name].alias(name) for name in known]).schema
+
+    def value_of(name: str, declared: T.DataType) -> Column:
+        value, kind = part.columns[name], delivered[name].dataType
+        if na_strings and kind == TEXT:
+            value = F.when(~value.isin(*na_strings), value)
+        return value if kind == declared else _converted(value, declared)
+
+    def conformed(column: T.StructField) -> Column:
+        values = [value_of(n, column.dataType) for n in layout.names_for(column.name) if n in known]
+        return F.coalesce(*values) if values else F.lit(None).cast(column.dataType)
+
+    return [conformed(column).alias(column.name) for column in layout.schema]
 
 
 def _converted(value: Column, kind: T.DataType) -> Column:
@@ -155,20 +190,23 @@ def _converted(value: Column, kind: T.DataType) -> Column:
     return value.try_cast(kind)
 
 
-def _with_position(scan: DataFrame, name: str) -> DataFrame:
-    """Number the rows from 1 through each file, and from file to file in path order.
+def _origin(part: Part) -> list[Column]:
+    """Where each record stands in its file, and what is known of its shape."""
+    return [
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_offset"),
+        F.monotonically_increasing_id().alias("_place"),
+        F.lit(part.malformed).cast("string").alias("_malformed"),
+        F.lit(part.keys).cast("array<string>").alias("_keys"),
+    ]
 
-    How files are dealt out to tasks can differ between two scans, so the rows are staged.
-    """
+
+def _with_position(records: DataFrame, name: str) -> DataFrame:
+    """Number staged records from 1 through each file, and from file to file in path order."""
     split = ["_file", "_offset"]
-    placed = stage(scan.withColumns({
-        "_file": F.col("_metadata.file_path"),
-        "_offset": F.col("_metadata.file_block_start"),
-        name: F.monotonically_increasing_id(),
-    }))
     # One row per file split, as many as Spark itself lists to plan the scan.
-    splits = placed.groupBy(split).agg(F.count("*").alias("rows"), F.max(name).alias("last"))
+    splits = records.groupBy(split).agg(F.count("*").alias("rows"), F.max("_place").alias("last"))
     splits = splits.toArrow().sort_by([(column, "ascending") for column in split])
     shift = pc.subtract(pc.cumulative_sum(splits["rows"]), splits["last"])
-    shifts = scan.sparkSession.createDataFrame(splits.select(split).append_column("_shift", shift))
-    return placed.join(shifts, split).withColumn(name, F.col(name) + F.col("_shift"))
+    shifts = records.sparkSession.createDataFrame(splits.select(split).append_column("_by", shift))
+    return records.join(shifts, split).withColumn(name, F.col("_place") + F.col("_by"))

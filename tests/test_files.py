@@ -1,22 +1,34 @@
-"""Reading and writing CSV. The garbled texts in these tests are made up to provoke the parsers."""
+"""Reading and writing files. The garbled texts and records here are made up for the tests."""
 
 from __future__ import annotations
 
 import csv
+import gzip
 import io
 import json
 import random
+import shutil
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from starsift import schemas
+from starsift.jobs.clean import run_cleaning
+from starsift.jobs.collect import run_collection
 from starsift.jobs.exchange import run_import
 from starsift.operators.deliveries import RECORD_COLUMNS
-from starsift.sources.datasets import read_dataset, read_lexicon, write_dataset
+from starsift.sources.datasets import (
+    MalformedRecordsError,
+    MissingColumnsError,
+    read_dataset,
+    read_lexicon,
+    write_dataset,
+)
 from starsift.sources.tables import read_table
-from tests.tables import frame, table_rows, tuples
+from tests.tables import APPS, frame, table_rows, tuples
 
 REQUIRED = {
     "raw": {"review", "rating", "date", "bank"},
@@ -120,10 +132,98 @@ def test_json_is_read_with_the_declared_columns_however_late_they_first_appear(s
     assert tuples(rules) == [("Fees", 1, ["fee"])]
 
 
-def test_a_windows_csv_file_is_read_with_plain_line_breaks(spark, tmp_path):
-    (tmp_path / "raw.csv").write_bytes(b'review,rating,date,bank\r\n"a\r\nb\nc",5,,A\r\nd,1,,B\r\n')
-    rows = read_dataset(spark, tmp_path / "raw.csv", schemas.RAW)
-    assert tuples(rows, "row_no", "review", "bank") == [(1, "a\nb\nc", "A"), (2, "d", "B")]
+def test_line_ends_inside_texts_stay_as_written(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'review,rating,date,bank\r\n"a\r\nb\nc",5,,A\r\nd,1,,B\r\n')
+    (tmp_path / "b.csv").write_bytes(b'review,rating,date,bank\n"e\r\nf",5,,"C"\n')
+    rows = read_dataset(spark, tmp_path, schemas.RAW)
+    assert tuples(rows, "review", "bank") == [("a\r\nb\nc", "A"), ("d", "B"), ("e\r\nf", "C")]
+
+
+@pytest.mark.parametrize("names", ["ab", "ba"])
+def test_each_parquet_file_brings_its_own_columns_and_types(spark, tmp_path, names):
+    (folder := tmp_path / "raw.parquet").mkdir()
+    common = {"date": "2024-01-01", "bank": "A"}
+    bare = [{"review": "one", "rating": 5, **common}]
+    full = [
+        {"review": text, "rating": "4", "source": "App Store", "review_id": "x", **common}
+        for text in ("two", "two, edited")
+    ]
+    for name, rows in zip(names, [bare, full]):
+        pq.write_table(pa.Table.from_pylist(rows), folder / f"{name}.parquet")
+    clean = run_cleaning(spark, folder, tmp_path / "clean").rows
+    assert tuples(clean, "review", "rating", "source") == [
+        ("one", 5, "Google Play"), ("two", 4, "App Store"),
+    ]
+
+
+def test_csv_files_may_differ_in_order_and_columns_and_be_packed_or_empty(spark, tmp_path):
+    (folder := tmp_path / "with space" / "bank=A").mkdir(parents=True)
+    (folder / "a.csv").write_text("review,rating,date,row_no\none,5,d1,70\n")
+    (folder / "b.csv.gz").write_bytes(gzip.compress(b"date,source,rating,review\nd2,Web,1,two\n"))
+    (folder / "c.csv").touch()
+    assert tuples(read_dataset(spark, folder.parent, schemas.RAW)) == [
+        (1, "one", "5", "d1", "A", None, None, None), (2, "two", "1", "d2", "A", None, "Web", None),
+    ]
+
+
+@pytest.mark.parametrize("suffix", ["csv", "json", "parquet"])
+def test_a_file_without_a_required_column_fails_by_name(spark, tmp_path, suffix):
+    whole = frame(spark, "review string, rating string, date string, bank string", [("a", "5")])
+    (folder := tmp_path / f"raw.{suffix}").mkdir()
+    for name, rows in {"a": whole, "b": whole.drop("rating"), "c": whole}.items():
+        written = write_dataset(rows.coalesce(1), tmp_path / f"{name}.{suffix}").inputFiles()
+        shutil.copy(written[0].removeprefix("file:"), folder / f"{name}.{suffix}")
+    with pytest.raises(MissingColumnsError, match=rf"\['rating'\] in .*/b\.{suffix}$"):
+        read_dataset(spark, folder, schemas.RAW)
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_the_order_of_json_records_decides_nothing_about_columns(spark, tmp_path, step):
+    records = [{"review": "a", "rating": 5, "date": "d", "row_no": 9000}] * 1000 + [{"bank": "A"}]
+    (tmp_path / "raw.json").write_text("\n".join(map(json.dumps, records[::step])))
+    rows = tuples(read_dataset(spark, tmp_path / "raw.json", schemas.RAW), "row_no", "bank")
+    assert rows == list(enumerate(([None] * 1000 + ["A"])[::step], start=1))
+
+
+def test_overlong_records_are_counted_and_quarantined(spark, tmp_path):
+    overlong = ["fine,5,2024-01-01,Alder, Ltd,Web,", '"two\nlines",5,2024-01-01,Alder,Web,x,y,z']
+    lines = ["review,rating,date,bank,source,unused", *overlong, '"a,b,c,d",4,2024-01-02,Alder']
+    (tmp_path / "raw.csv").write_text("\n".join(lines))
+
+    job = run_cleaning(spark, tmp_path / "raw.csv", tmp_path / "clean")
+    assert tuples(job.rows) == [(3, "a,b,c,d", 4, "2024-01-02", "Alder", "Google Play")]
+    assert [record for _, record in tuples(job.reports["malformed_records"])] == sorted(overlong)
+    assert job.notes[0].startswith("2 malformed records")
+    with pytest.raises(MalformedRecordsError, match="2 malformed records, first in .*raw.csv"):
+        read_dataset(spark, tmp_path / "raw.csv", schemas.RAW)
+
+
+def test_broken_json_lines_are_counted_and_quarantined(spark, tmp_path):
+    place = {"item_no": 1, "run_id": 1, "sort_order": "NEWEST", "page_no": 1, "slot_no": 1}
+    whole = json.dumps({**place, "package_id": "example.alder", "content": "Fine"})
+    broken = [whole[:-9], whole + whole, "[1]", "no json"]
+    (tmp_path / "feed.json").write_text("\n".join([whole, "", *broken]))
+
+    apps = frame(spark, schemas.APPS.schema, APPS)
+    job = run_collection(spark, tmp_path / "feed.json", tmp_path / "raw", apps)
+    assert tuples(job.rows, "review") == [("Fine",)]
+    assert [record for _, record in tuples(job.reports["malformed_records"])] == sorted(broken)
+    assert job.notes[0].startswith("4 malformed records")
+
+
+@pytest.mark.parametrize("next_step", ["read", "write"])
+def test_a_stop_between_the_two_moves_is_repaired(spark, tmp_path, stopping_mid_swap, next_step):
+    path = tmp_path / "words.parquet"
+    write_dataset(frame(spark, "token string", [("old",)]), path)
+    with stopping_mid_swap():
+        write_dataset(frame(spark, "token string", [("new",)]), path)
+    assert not path.exists()
+
+    if next_step == "write":
+        with pytest.raises((PySparkException, Py4JJavaError), match="stopped"):
+            write_dataset(spark.range(1).selectExpr("string(raise_error('stopped'))"), path)
+        assert path.exists()
+    assert tuples(read_dataset(spark, path, schemas.STOP_WORDS)) == [("new",)]
 
 
 def test_a_published_lexicon_file_is_read(spark, tmp_path):

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,7 +12,7 @@ from starsift import schemas
 from starsift.jobs import load, load_database, publish
 from starsift.plans.inputs import Inputs
 from starsift.sources.database import Database, embedded_database
-from starsift.sources.datasets import MissingColumnsError
+from starsift.sources.datasets import MalformedRecordsError, MissingColumnsError
 from starsift.sources.store import ReviewStore
 from tests.compare import assert_same_rows
 from tests.tables import APPS, STORED_BANKS, dicts, frame, tuples
@@ -77,6 +78,8 @@ def test_failed_loads_leave_the_old_reviews(store, apps, analysis_file, tmp_path
         load.run_load(store, analysis_file(), apps, from_clean=True)
     with pytest.raises(load.RejectedLoadError, match=r"\['Elm', 'alder'\]"):
         load.run_load(store, analysis_file("1,a,alder,5,", "2,b,Elm,5,"), apps, strict=True)
+    with pytest.raises(MalformedRecordsError):
+        load.run_load(store, analysis_file("1,a,Alder,5,,surplus"), apps, strict=True)
     with pytest.raises((PySparkException, Py4JJavaError), match="share the id 7"):
         load.run_load(store, analysis_file("7,one,Alder,5,", "7,other,Alder,5,"), apps)
     assert tuples(store.reviews.read()) == OLD_REVIEWS
@@ -85,6 +88,14 @@ def test_failed_loads_leave_the_old_reviews(store, apps, analysis_file, tmp_path
     assert tuples(store.reviews.read(), "review_id") == [(7,)]
 
 
+def test_a_strict_load_reports_every_unknown_bank(spark, store, apps, analysis_file):
+    path = analysis_file(*[f"{n},text,Bank {n:03},5," for n in range(120)])
+    with pytest.raises(load.RejectedLoadError, match="120 bank labels are unknown") as refusal:
+        load.run_load(store, path, apps, strict=True)
+    report = spark.read.json(str(refusal.value).rpartition("listed in ")[2])
+    assert tuples(report) == [(f"Bank {n:03}", 1) for n in range(120)]
+
+
 def test_a_snapshot_counts_only_once_it_is_marked_complete(store):
     earlier = store.reviews.replace(store.reviews.read().where("review_id < 3"))
     store.reviews.read().limit(1).write.parquet(f"{store.path}/reviews/v00000002")
@@ -138,6 +149,39 @@ def test_refreshing_a_published_slice_touches_no_other(spark, store, tmp_path):
         publish.refresh_slice(reviews, folder, 1, "x/../..")
 
 
+def test_the_published_tree_holds_each_review_once_even_after_a_stopped_refresh(
+    spark, store, tmp_path, stopping_mid_swap
+):
+    reviews, folder = store.reviews.read(), tmp_path / "published"
+
+    def in_all_files() -> list[int]:
+        files = map(pq.ParquetFile, (folder / "reviews").rglob("*.parquet"))
+        return sorted(n for file in files for n in file.read()["review_id"].to_pylist())
+
+    publish.run_publication(reviews, folder)
+    publish.refresh_slice(reviews, folder, 1, "2025-01")
+    assert in_all_files() == [1, 2]
+
+    with stopping_mid_swap():
+        publish.refresh_slice(reviews, folder, 1, "2025-01")
+    assert tuples(publish.read_published(spark, folder), "review_id") == [(1,), (2,)]
+    assert in_all_files() == [1, 2]
+
+
+def test_a_slice_is_read_from_a_small_part_of_the_store(spark, store):
+    template = frame(spark, schemas.STORED_REVIEWS, OLD_REVIEWS[:1])
+    store.reviews.replace(template.withColumn("review_id", F.explode(F.expr("sequence(1, 90000)")))
+        .withColumn("bank_id", F.expr("review_id % 3"))
+        .withColumn("review_date", F.expr("DATE '2024-01-01' + review_id % 365")))
+    rows = publish.reviews_of_slice(store.reviews.read(), 1, "2024-02")
+    assert {row.review_date for row in rows.collect()} == {date(2024, 2, n + 1) for n in range(29)}
+
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    pushed = scan.metadata().apply("PushedFilters")
+    assert "EqualTo(bank_id,1)" in pushed and "LessThanOrEqual(review_date,2024-02-29)" in pushed
+    assert scan.metrics().apply("numOutputRows").value() < 9000
+
+
 def test_a_database_load_is_all_or_nothing(spark, apps, analysis_file):
     database = embedded_database(spark)
 
