@@ -15,7 +15,7 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The feed in the raw layout, each review once however often it came again."""
     data = Inputs(spark, folder)
     job = FeedIngest(spark, data.output("stream"), data["bank_apps"])
-    replay(data["feed_items"], "item_no", job.writer)
+    replay(data["feed_items"], "item_no", job.writers)
     return job.raw.read().drop("package_id")
 
 
@@ -23,7 +23,7 @@ def stream_collect_quota(spark: SparkSession, folder: str) -> DataFrame:
     """Per run and app, the tally of accepted, repeated and surplus feed items."""
     data = Inputs(spark, folder)
     job = QuotaTally(spark, data.output("stream"))
-    replay(data["feed_items"], "item_no", job.writer)
+    replay(data["feed_items"], "item_no", job.writers)
     return job.tally.read()
 
 
@@ -31,7 +31,7 @@ def stream_latest_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Each review's current version, with its first rating and how often it was fetched."""
     data = Inputs(spark, folder)
     job = LatestReviews(spark, data.output("stream"))
-    replay(data["feed_items"], "item_no", job.writer)
+    replay(data["feed_items"], "item_no", job.writers)
     return job.current.read()
 
 
@@ -39,7 +39,7 @@ def stream_clean(spark: SparkSession, folder: str) -> DataFrame:
     """The clean reviews, deduplicated against everything that arrived before them."""
     data = Inputs(spark, folder)
     job = ReviewCleaner(spark, data.output("stream"))
-    replay(data["raw_reviews"], "row_no", job.writer)
+    replay(data["raw_reviews"], "row_no", job.writers)
     return job.clean.read()
 
 
@@ -47,7 +47,7 @@ def stream_analyze(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw review with the sentiment and theme that it was given on arrival."""
     data = Inputs(spark, folder)
     job = ReviewTagger(spark, data.output("stream"), data.tagger())
-    replay(data["raw_reviews"], "row_no", job.writer)
+    replay(data["raw_reviews"], "row_no", job.writers)
     return job.tagged.read().drop("review")
 
 
@@ -55,7 +55,7 @@ def stream_negative_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each bank's monthly share of negative reviews, counting redeliveries once."""
     data = Inputs(spark, folder)
     job = NegativeShareMonitor(spark, data.output("stream"))
-    replay(data["scored_reviews"], "review_id", job.writer)
+    replay(data["scored_reviews"], "review_id", job.writers)
     return job.monthly.read()
 
 
@@ -63,5 +63,5 @@ def stream_pain_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Complaints per bank and theme in seven-day windows that slide daily."""
     data = Inputs(spark, folder)
     job = ComplaintMonitor(spark, data.output("stream"))
-    replay(data["scored_reviews"], "review_id", job.writer)
+    replay(data["scored_reviews"], "review_id", job.writers)
     return job.windows.read()

@@ -1,8 +1,8 @@
 """Structured Streaming jobs.
 
-Each job is an object that owns a folder. Its ``writer`` takes a streaming DataFrame and returns a
-``DataStreamWriter`` on which the caller picks a trigger and calls ``start``; its attributes are the
-tables that it keeps. Progress is checkpointed in the folder and every write is repeatable, so a
-restarted job loses and doubles nothing. No job uses a watermark: reviews arrive months late and
-are repeated at any distance, and all of them must count.
+Each job is an object that owns a folder. Its ``writers`` takes a streaming DataFrame and returns
+the job's ``DataStreamWriter`` objects, on which the caller picks a trigger and calls ``start``; its
+attributes are the tables that it keeps. Progress is checkpointed in the folder and every write is
+repeatable, so a restarted job loses and doubles nothing. No job uses a watermark: reviews arrive
+months late and are repeated at any distance, and all of them must count.
 """

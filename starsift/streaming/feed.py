@@ -11,13 +11,13 @@ from starsift.operators.collection import (
     first_sightings,
     item_id,
     normalize_feed,
-    sighting_key,
     with_review_fields,
 )
 from starsift.operators.ranking import top_k
 from starsift.operators.scaling import lookup
 from starsift.schemas import FEED, INT, LONG, TEXT, schema
 from starsift.session import in_parallel
+from starsift.streaming.repeats import repeat_marking_writer
 from starsift.streaming.tables import AppendTable, UpsertTable, batch_writer
 
 _REVIEW = ["package_id", "review_id"]
@@ -39,15 +39,13 @@ class FeedIngest:
             source=TEXT, review_id=TEXT, package_id=TEXT,
         ))
 
-    def writer(self, feed: DataFrame) -> DataStreamWriter:
-        return batch_writer(feed, self._folder, self._apply)
+    def writers(self, feed: DataFrame) -> list[DataStreamWriter]:
+        key = F.when(item_id().isNotNull(), F.struct("package_id", item_id().alias("id")))
+        return [repeat_marking_writer(feed, key, "item_no", self._folder, self._apply)]
 
     def _apply(self, items: DataFrame, batch_id: int) -> None:
         unknown = lookup(items, self._apps.select("package_id"), ["package_id"], "anti")
-        reviews = normalize_feed(items, self._apps).where(F.isnotnull("bank"))
-        stored = self.raw.history(batch_id, reviews, _REVIEW).withColumn("key", sighting_key())
-        firsts = first_sightings(reviews, ["package_id"], ["item_no"])
-        new = firsts.join(stored, ["key", "package_id"], "anti")
+        new = normalize_feed(items.where(~F.col("is_repeat")), self._apps).dropna(subset="bank")
         in_parallel(
             items.sparkSession,
             lambda: self.raw.write(new, batch_id),
@@ -70,8 +68,8 @@ class QuotaTally:
             run_id=LONG, package_id=TEXT, accepted=LONG, repeats=LONG, surplus=LONG, filled_at=LONG
         ), _RUN)
 
-    def writer(self, feed: DataFrame) -> DataStreamWriter:
-        return batch_writer(feed.withColumn("review_id", item_id()), self._folder, self._apply)
+    def writers(self, feed: DataFrame) -> list[DataStreamWriter]:
+        return [batch_writer(feed.withColumn("review_id", item_id()), self._folder, self._apply)]
 
     def _apply(self, items: DataFrame, batch_id: int) -> None:
         accepted = self.accepted.write(self._newly_accepted(items, batch_id), batch_id)
@@ -126,7 +124,7 @@ class LatestReviews:
             first_rating=INT, times_seen=LONG,
         ), _REVIEW)
 
-    def writer(self, feed: DataFrame) -> DataStreamWriter:
+    def writers(self, feed: DataFrame) -> list[DataStreamWriter]:
         fetch_order = F.struct("fetched_at", "item_no")
         versions = with_review_fields(feed).where(F.isnotnull("review_id")).groupBy(*_REVIEW).agg(
             F.max_by(F.struct("item_no", "review", "rating"), fetch_order).alias("last"),
@@ -134,4 +132,4 @@ class LatestReviews:
             F.count("*").alias("times_seen"),
         )
         changed = versions.select("*", "last.*")
-        return batch_writer(changed, self._folder, self.current.write).outputMode("update")
+        return [batch_writer(changed, self._folder, self.current.write).outputMode("update")]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,20 +21,22 @@ def read_landing(spark: SparkSession, folder: str, schema: StructType) -> DataFr
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(str(folder))
 
 
-def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
-    """Resume a job from its checkpoint, process all that has arrived, and stop."""
+def catch_up(spark: SparkSession, writers: Iterable[DataStreamWriter]) -> None:
+    """Resume a job's queries from their checkpoints, process all that has arrived, and stop."""
     # State partitions are never coalesced, and each costs a commit per batch, however empty it is.
     cores = spark.sparkContext.defaultParallelism
     partitions = cores if runs_in_one_process(spark) else max(cores, _SPARK_DEFAULT_PARTITIONS)
-    with defaulting_to(spark, {**STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}):
-        query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    settings = {**STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}
+    for writer in writers:
+        with defaulting_to(spark, settings):
+            query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
 
 
 def replay(
     table: DataFrame,
     order: str,
-    writer: Callable[[DataFrame], DataStreamWriter],
+    writers: Callable[[DataFrame], list[DataStreamWriter]],
     deliveries: int = 3,
 ) -> None:
     """Run all of ``table`` through a streaming job, as it would have arrived.
@@ -50,7 +52,7 @@ def replay(
     folder = scratch_folder(spark, "replay")
     table.withColumn("delivery", delivery).write.parquet(f"{folder}/due", partitionBy="delivery")
     Location(spark, f"{folder}/landed").make_folder()
-    job = writer(read_landing(spark, f"{folder}/landed", table.schema))
+    job = writers(read_landing(spark, f"{folder}/landed", table.schema))
     for number in range(deliveries):
         due = Location(spark, f"{folder}/due/delivery={number}")
         if due.exists():

@@ -42,12 +42,12 @@ class NegativeShareMonitor:
             bank=TEXT, month=TEXT, review_count=LONG, negative_share=DOUBLE
         ), ["bank", "month"])
 
-    def writer(self, scored: DataFrame) -> DataStreamWriter:
+    def writers(self, scored: DataFrame) -> list[DataStreamWriter]:
         reviews = dated(with_bank(scored), utc_month("date_text"), "month")
         unique = _once_each(reviews.select("review_id", "bank", "month", "sentiment_label"))
         figures = unique.groupBy("bank", "month").agg(*negative_share_figures())
         changed = figures.withColumn("month", month_label("month"))
-        return batch_writer(changed, self._folder, self.monthly.write).outputMode("update")
+        return [batch_writer(changed, self._folder, self.monthly.write).outputMode("update")]
 
 
 class ComplaintMonitor:
@@ -60,10 +60,10 @@ class ComplaintMonitor:
             bank=TEXT, theme=TEXT, window_start=DATE, complaints=LONG
         ), ["bank", "theme", "window_start"])
 
-    def writer(self, scored: DataFrame) -> DataStreamWriter:
+    def writers(self, scored: DataFrame) -> list[DataStreamWriter]:
         complaints = dated(themed(scored).where(is_complaint()), utc_day("date_text"), "day")
         unique = _once_each(complaints.select("review_id", "bank", "theme", "day"))
         window = F.window(F.col("day").cast("timestamp_ntz"), f"{self._days} days", "1 day")
         counts = unique.groupBy("bank", "theme", window).agg(F.count("*").alias("complaints"))
         changed = counts.withColumn("window_start", F.col("window.start").cast("date"))
-        return batch_writer(changed, self._folder, self.windows.write).outputMode("update")
+        return [batch_writer(changed, self._folder, self.windows.write).outputMode("update")]

@@ -5,18 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BooleanType
 
 from starsift.operators import cleaning
-from starsift.operators.ranking import first_per_key
 from starsift.operators.scaling import spread
 from starsift.operators.sentiment import Tagger
 from starsift.schemas import CLEAN, DOUBLE, LONG, RAW, TEXT, schema
 from starsift.session import in_parallel
-from starsift.streaming.tables import AppendTable, batch_writer
+from starsift.streaming.repeats import repeat_marking_writer
+from starsift.streaming.tables import AppendTable, Handover, batch_writer
 
-_TEXT_KEYS = schema(row_no=LONG, text=BinaryType())
-_KEYS = schema(_TEXT_KEYS, id=TEXT)
+_CHECKED = schema(RAW.schema, repeats_id=BooleanType())
 _REJECTED = schema(RAW.schema, reason=TEXT)
 
 
@@ -24,7 +23,7 @@ class ReviewCleaner:
     """Applies the cleaning rules to rows that arrive in ``row_no`` order.
 
     Survivors are appended to ``clean`` and all other rows, with the reason, to ``quarantine``.
-    Duplicates are found at any distance through narrow tables of the ids and texts seen so far.
+    Duplicates are found at any distance through the keys in Spark's state store.
     A stream cannot know that no row will ever have an id, so choose ``null_ids="keep"`` for a
     source that has none.
     """
@@ -34,28 +33,26 @@ class ReviewCleaner:
         self._id_key = cleaning.id_key(null_ids)
         self.clean = AppendTable(spark, f"{folder}/clean", CLEAN.schema)
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", _REJECTED)
-        self._ids = AppendTable(spark, f"{folder}/seen_ids", _KEYS)
-        self._texts = AppendTable(spark, f"{folder}/seen_texts", _TEXT_KEYS)
+        self._checked = Handover(spark, f"{folder}/checked", _CHECKED)
 
-    def writer(self, raw: DataFrame) -> DataStreamWriter:
-        return batch_writer(raw, self._folder, self._apply)
+    def writers(self, raw: DataFrame) -> list[DataStreamWriter]:
+        """One query looks for repeated ids, and the next for repeated texts among the rest."""
+        by_id = F.when(cleaning.is_usable(), self._id_key)
+        by_text = F.when(cleaning.is_usable() & ~F.col("repeats_id"), cleaning.text_key())
+        checked, folder = self._checked.stream(), self._folder
+        return [
+            repeat_marking_writer(raw, by_id, "row_no", f"{folder}/by_id", self._hand_over),
+            repeat_marking_writer(checked, by_text, "row_no", f"{folder}/by_text", self._apply),
+        ]
 
-    def _apply(self, raw: DataFrame, batch_id: int) -> None:
-        def unseen(rows: DataFrame, key: str, seen: AppendTable) -> DataFrame:
-            firsts = first_per_key(rows, [key], ["row_no"])
-            earlier = seen.history(batch_id, rows, [key])
-            return seen.write(firsts.join(earlier, key, "anti"), batch_id)
-
-        keys = raw.where(cleaning.is_usable()).select(
-            "row_no", self._id_key.alias("id"), cleaning.text_key().alias("text")
-        )
-        new_ids = unseen(keys, "id", self._ids)
-        new_texts = unseen(new_ids, "text", self._texts)
+    def _hand_over(self, raw: DataFrame, batch_id: int) -> None:
+        self._checked.write(raw.withColumnRenamed("is_repeat", "repeats_id"), batch_id)
 
-        judged = raw.join(new_ids.drop("text"), "row_no", "left").join(new_texts, "row_no", "left")
-        reason = cleaning.rejection_reason(F.isnull("id"), F.isnull("text"))
-        dropped = judged.withColumn("reason", reason).where(F.isnotnull("reason"))
-        survivors = cleaning.as_clean(raw.join(new_texts, "row_no", "semi")).dropna(subset="date")
+    def _apply(self, raw: DataFrame, batch_id: int) -> None:
+        reason = cleaning.rejection_reason(F.col("repeats_id"), F.col("is_repeat"))
+        judged = raw.withColumn("reason", reason)
+        dropped = judged.where(F.isnotnull("reason"))
+        survivors = cleaning.as_clean(judged.where(F.isnull("reason")))
         in_parallel(
             raw.sparkSession,
             lambda: self.clean.write(survivors, batch_id),
@@ -74,9 +71,9 @@ class ReviewTagger:
             identified_theme=TEXT, compound=DOUBLE,
         ))
 
-    def writer(self, raw: DataFrame) -> DataStreamWriter:
+    def writers(self, raw: DataFrame) -> list[DataStreamWriter]:
         reviews = raw.select("row_no", "bank", "review", "rating")
-        return batch_writer(reviews, self._folder, self._apply)
+        return [batch_writer(reviews, self._folder, self._apply)]
 
     def _apply(self, reviews: DataFrame, batch_id: int) -> None:
         self.tagged.write(self._tagger.tag(spread(reviews)), batch_id)

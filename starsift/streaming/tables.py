@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from starsift import schemas
 from starsift.operators.ranking import first_per_key
 from starsift.operators.scaling import narrow_to
 from starsift.sources.filesystem import Location, replacing
+from starsift.streaming.landing import read_landing
 
 BATCHES_PER_FULL_COPY = 100
 
@@ -25,6 +27,29 @@ def batch_writer(
     return writer.option("checkpointLocation", f"{folder}/checkpoint")
 
 
+class Handover:
+    """The rows that one streaming query passes on to the next.
+
+    A batch appears all at once and is never rewritten, as the next query may have read it already.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self._spark = spark
+        self._path = path
+        self._schema = schema
+        Location(spark, f"{path}/ready").make_folder()
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        target = Location(self._spark, f"{self._path}/ready/{batch_id}")
+        if not target.exists():
+            draft = f"{self._path}/drafts/{uuid4().hex}"
+            rows.to(self._schema).write.parquet(draft)
+            Location(self._spark, draft).move_to(target)
+
+    def stream(self) -> DataFrame:
+        return read_landing(self._spark, f"{self._path}/ready", self._schema)
+
+
 class AppendTable:
     """One folder per micro-batch. A batch that is run again replaces its own first attempt."""
 

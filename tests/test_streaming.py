@@ -51,11 +51,11 @@ def stream(spark, data, tmp_path: Path):
         cuts = [0, 3, len(rows) // 2, len(rows) - 40, len(rows)]
         for number, (start, end) in enumerate(zip(cuts, cuts[1:])):
             write_parquet(landing / f"{number}.parquet", columns, reversed(rows[start:end]))
-            writer = job.writer(read_landing(spark, landing, columns))
+            writers = job.writers(read_landing(spark, landing, columns))
             if number in crashes:
                 with pytest.raises(StreamingQueryException, match="crash"):
-                    catch_up(spark, writer)
-            catch_up(spark, writer)
+                    catch_up(spark, writers)
+            catch_up(spark, writers)
 
     return run
 
@@ -92,6 +92,36 @@ def test_cleaning(spark, data, stream, tmp_path):
     assert_matches_sql(job.quarantine.read().select("row_no", "reason"), reasons, data.folder)
 
 
+def test_cleaning_after_a_crash_between_its_two_queries(spark, data, stream, tmp_path):
+    job = ReviewCleaner(spark, tmp_path / "job")
+    stream(job, job._checked, "raw_reviews", "row_no")
+    assert_matches_sql(job.clean.read(), sql_for("stream_clean"), data.folder)
+
+
+@pytest.mark.parametrize("table", ["feed_items", "raw_reviews"])
+def test_what_a_batch_reads_does_not_grow_with_history(spark, data, tmp_path, table):
+    is_feed, folder, landing = table == "feed_items", tmp_path / "job", tmp_path / "landing"
+    job = FeedIngest(spark, folder, data["bank_apps"]) if is_feed else ReviewCleaner(spark, folder)
+    fields = {"package_id": "example.alder", "rating": "5", "date_text": "2025-01-01"}
+    rows_read = set()
+    for batch in range(3):
+        # Each batch repeats 50 ids of the one before.
+        write_parquet(landing / f"{batch}.parquet", TABLE_SCHEMAS[table], [
+            {"item_no": n, "row_no": n, "review_id": str(n - 50 * batch), "review": str(n), **fields}
+            for n in range(200 * batch, 200 * batch + 200)
+        ])
+        for writer in job.writers(read_landing(spark, landing, TABLE_SCHEMAS[table])):
+            query = writer.trigger(availableNow=True).start()
+            query.awaitTermination()
+            rows_read.add(query.lastProgress.numInputRows)
+        state = query.lastProgress.stateOperators[0]
+        assert state.numRowsUpdated <= 200 and state.numRowsTotal == 200 + 150 * batch
+        # Everything written so far is deliberately spoiled, so reading any of it again would fail.
+        for file in folder.rglob("*.parquet"):
+            file.write_bytes(b"spoiled")
+    assert len(rows_read) == 1
+
+
 def test_tagging_in_any_order(spark, data, stream, tmp_path):
     job = ReviewTagger(spark, tmp_path / "job", data.tagger())
     stream(job, job.tagged, "raw_reviews")
