@@ -9,18 +9,21 @@ from starsift.functions import ColumnOrName, as_column
 from starsift.functions.text import padded
 
 _DECIMAL = padded(r"([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?)")
+# The first significant digit, unless it is a 5 that further digits push beyond five.
+_WHOLE_PART = r"\A\+?[0.]*+([1-4]|5(?![0.]*+\d))"
 
 
 def stars(rating: ColumnOrName) -> Column:
     """Whole stars from a free-form rating: a decimal number from 1 to 5, truncated; else null.
 
     The shape is checked first because Spark's cast also accepts forms such as ``4f`` or ``0x1p2``.
-    Single digits, the usual case, skip that.
+    Single digits, the usual case, skip that. A double settles only the order of magnitude, since it
+    would round ``4.99999999999999999`` up; the stars are read from the digits.
     """
     text = as_column(rating).cast("string")
     number = F.regexp_extract(text, _DECIMAL, 1)
-    value = number.try_cast("double")
-    parsed = F.when((number != "") & value.between(1, 5), value.try_cast("int"))
+    whole = F.regexp_extract(number, _WHOLE_PART, 1).try_cast("int")
+    parsed = F.when((number != "") & number.try_cast("double").between(1, 5), whole)
     return F.when(text.isin(*"12345"), text.try_cast("int")).otherwise(parsed)
 
 

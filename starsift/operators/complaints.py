@@ -12,7 +12,7 @@ from starsift.functions.dates import utc_day
 from starsift.functions.labels import NEGATIVE, is_complaint, is_labelled, is_low_rated
 from starsift.functions.numbers import nan_to_null
 from starsift.functions.text import is_blank, mentioned, ngrams, words
-from starsift.operators.ranking import top_k
+from starsift.operators.ranking import first_per_key, top_k
 from starsift.operators.scopes import themed, with_bank
 from starsift.operators.themes import ThemeRules
 
@@ -64,11 +64,9 @@ def rating_impact(scored: DataFrame) -> DataFrame:
 def examples(scored: DataFrame, k: int = 3) -> DataFrame:
     """Per bank and theme, the ``k`` different negative texts that the model is surest about."""
     negative = themed(scored).where(is_labelled(NEGATIVE) & ~is_blank("review_text"))
-    texts = negative.groupBy("bank", "theme", "review_text").agg(
-        F.max(nan_to_null("sentiment_score")).alias("sentiment_score"),
-        F.min("review_id").alias("review_id"),
-    )
+    negative = negative.withColumn("sentiment_score", nan_to_null("sentiment_score"))
     order = [F.desc("sentiment_score"), "review_id"]
+    texts = first_per_key(negative, ["bank", "theme", "review_text"], order)
     return top_k(texts, ["bank", "theme"], order, k).select(
         "bank", "theme", "rank", "review_id", "review_text", "sentiment_score"
     )

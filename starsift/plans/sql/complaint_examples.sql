@@ -1,15 +1,17 @@
 WITH texts AS (
-    SELECT bank, identified_theme AS theme, review_text, min(review_id) AS review_id,
-        max(sentiment_score) FILTER (NOT isnan(sentiment_score)) AS sentiment_score
+    SELECT bank, identified_theme AS theme, review_text, review_id,
+        nullif(sentiment_score, 'NaN'::DOUBLE) AS score
     FROM scored_reviews
     WHERE bank IS NOT NULL AND lower(sentiment_label) = 'negative'
         AND NOT {{is_blank identified_theme}} AND NOT {{is_blank review_text}}
-    GROUP BY ALL
+    QUALIFY row_number() OVER (
+        PARTITION BY bank, theme, review_text ORDER BY score DESC NULLS LAST, review_id
+    ) = 1
 )
 SELECT bank, theme,
     (row_number() OVER (
-        PARTITION BY bank, theme ORDER BY sentiment_score DESC NULLS LAST, review_id
+        PARTITION BY bank, theme ORDER BY score DESC NULLS LAST, review_id
     ))::INTEGER AS rank,
-    review_id, review_text, sentiment_score
+    review_id, review_text, score AS sentiment_score
 FROM texts
 QUALIFY rank <= 3
