@@ -49,14 +49,6 @@ def collect_settings(table: DataFrame, what: str) -> list[Row]:
     return rows
 
 
-def as_array(values: DataFrame, what: str) -> Column:
-    """The values of a one-column table as an array, which must be as small as configuration."""
-    listed = F.collect_list(values.columns[0])
-    too_many = F.raise_error(f"There are more than {MAX_SETTINGS_ROWS:,} {what}")
-    checked = F.when(F.size(listed) <= MAX_SETTINGS_ROWS, listed).otherwise(too_many)
-    return values.limit(MAX_SETTINGS_ROWS + 1).agg(checked).scalar()
-
-
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a modest scan of few files out to all cores, ahead of costly work on every text.
 

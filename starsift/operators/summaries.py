@@ -17,7 +17,7 @@ from starsift.functions.numbers import nan_to_null, share
 from starsift.functions.text import mentioned
 from starsift.operators.keywords import term_lists
 from starsift.operators.ranking import top_k
-from starsift.operators.scaling import as_array
+from starsift.operators.scaling import shuffle_partitions
 from starsift.operators.scopes import themed, with_bank
 
 SLOWNESS_KEYWORDS = ("slow", "loading", "transfer")
@@ -53,16 +53,20 @@ def sentiment_by_rating(scored: DataFrame) -> DataFrame:
 
 
 def sentiment_mix(scored: DataFrame) -> DataFrame:
-    """Every bank by every label in use, with counts and percentages; absent pairs have zeros."""
+    """Every bank by every label in use, with counts and percentages; absent pairs have zeros.
+
+    Labels are dirty data and may be any number. They are dealt into blocks, and each bank goes to
+    every block, so the grid is built side by side and no task holds all labels or all banks.
+    """
     labelled = with_bank(scored).where(F.isnotnull("sentiment_label"))
-    counts = labelled.groupBy("bank", "sentiment_label").count()
-    per_bank = counts.groupBy("bank").agg(
-        F.map_from_entries(F.collect_list(F.struct("sentiment_label", "count"))).alias("counts"),
-        F.sum("count").alias("total"),
+    counts, blocks = labelled.groupBy("bank", "sentiment_label").count(), shuffle_partitions(scored)
+    banks = counts.groupBy("bank").agg(F.sum("count").alias("total"))
+    # Using the counts here too lets all three branches share one scan and one shuffle.
+    in_use = counts.groupBy("sentiment_label").agg(F.max("count").alias("most")).where("most > 0")
+    grid = banks.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).join(
+        in_use.withColumn("block", F.pmod(F.hash("sentiment_label"), F.lit(blocks))), "block"
     )
-    in_use = as_array(labelled.select("sentiment_label").distinct(), "sentiment labels")
-    cells = per_bank.withColumn("in_use", in_use).withColumn("sentiment_label", F.explode("in_use"))
-    count = F.coalesce(F.try_element_at("counts", "sentiment_label"), F.lit(0))
+    cells, count = grid.join(counts, ["bank", "sentiment_label"], "left"), F.zeroifnull("count")
     return cells.select(
         "bank",
         "sentiment_label",
