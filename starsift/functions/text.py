@@ -24,6 +24,10 @@ _VISIBLE = r"\P{IsWhite_Space}"
 _LINK = rf"(?:http|www\.){_VISIBLE}+"
 _KEPT = "[a-z0-9']"
 _WORD = "[a-z0-9]{2,}"
+# Chinese characters and symbols such as emoji stand alone; other scripts form runs.
+_WORD_OF_ANY_SCRIPT = r"[\p{IsHan}\p{So}]|[\p{L}\p{M}\p{N}&&\P{IsHan}]{2,}"
+_SPACE = r"\p{IsWhite_Space}"
+_CLAUSE_END = rf"\n|(?<=[.!?;])(?={_SPACE})|(?<={_SPACE})(?i:but)(?={_SPACE})"
 
 # A token's core runs from its first to its last character that is not ASCII punctuation.
 _NO_PUNCTUATION = r"[^\p{IsWhite_Space}\p{Punct}]"
@@ -103,6 +107,17 @@ def words(text: ColumnOrName, stop_words: Collection[str] = ()) -> Column:
     return F.call_function("filter", found, F.expr(f"word -> word NOT IN ({listed})"))
 
 
+def words_of_any_script(text: ColumnOrName, stop_words: Collection[str] = ()) -> Column:
+    """Like ``words``, but for all scripts, and with emoji as words of their own."""
+    found = find_all(_lower_without_links(text), _WORD_OF_ANY_SCRIPT)
+    return F.filter(found, lambda word: ~word.isin(*stop_words)) if stop_words else found
+
+
+def clauses(text: ColumnOrName) -> Column:
+    """The pieces between line feeds, sentence ends and the word "but", other than blank ones."""
+    return F.filter(F.split(text, _CLAUSE_END), lambda piece: ~is_blank(piece))
+
+
 def ngrams(tokens: ColumnOrName, shortest: int = 1, longest: int = 2) -> Column:
     """All runs of ``shortest`` to ``longest`` neighbouring tokens, each joined by spaces."""
 

@@ -16,7 +16,8 @@ from starsift.jobs.results import JobResult, write_reports
 from starsift.learning.clusters import cluster_complaints, describe_clusters
 from starsift.learning.evaluation import label_quality, ranking_quality
 from starsift.learning.naive_bayes import NaiveBayes
-from starsift.operators.scaling import spread
+from starsift.learning.topics import discover_topics
+from starsift.operators.scaling import lookup, spread
 from starsift.sources.datasets import write_dataset
 from starsift.sources.scratch import stage
 
@@ -82,4 +83,17 @@ def run_clustering(
     reports = write_reports(
         scored.sparkSession, output_folder, clusters=lambda: describe_clusters(members)
     )
-    return JobResult(members.drop("words"), reports)
+    unsettled = not members.where(~F.col("settled")).isEmpty()
+    notes = ["The clusters had not settled when the iterations ran out"] if unsettled else []
+    return JobResult(members.select("review_id", "cluster"), reports, notes)
+
+
+def run_topic_discovery(
+    scored: DataFrame, stop_words: Collection[str], output_folder: str, k: int = 10
+) -> JobResult:
+    """Write each review's mix of ``k`` topics, and report every topic's share and leading terms."""
+    found = discover_topics(scored, stop_words, k)
+    reports = write_reports(scored.sparkSession, output_folder, topics=lambda: found.topics)
+    mixes = write_dataset(found.mixes, f"{output_folder}/mixes.parquet")
+    named = lookup(mixes, reports["topics"], ["topic"], "left")
+    return JobResult(named.select("review_id", "topic", "topic_terms", "topic_mix"), reports)

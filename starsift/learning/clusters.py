@@ -21,21 +21,25 @@ from starsift.sources.scratch import stage
 STARTS = 3
 # A start has converged once no centre, a vector of length at most 1, moves farther than this.
 _TOLERANCE = 0.002
-_MAX_ITERATIONS = 200
 
 
 def cluster_complaints(
-    scored: DataFrame, stop_words: Collection[str], k: int = 8, vocabulary_size: int = 500
+    scored: DataFrame,
+    stop_words: Collection[str],
+    k: int = 8,
+    vocabulary_size: int = 500,
+    max_iterations: int = 200,
 ) -> DataFrame:
     """Each low-rated review's vocabulary ``words`` and its ``cluster``, from 1 to ``k``.
 
     A review is the set of its vocabulary words, scaled to length 1; one without any is left out.
-    Equal sets enter the fit once, with their number as weight.
+    Equal sets enter the fit once, with their number as weight. ``settled`` is false if the centres
+    were still moving after ``max_iterations``.
     """
     reviews = review_words(scored.where(is_low_rated()), stop_words)
     vocabulary = commonest_words(reviews, vocabulary_size)
     if not vocabulary:
-        return reviews.withColumn("cluster", F.lit(1)).limit(0)
+        return reviews.withColumns({"cluster": F.lit(1), "settled": F.lit(True)}).limit(0)
 
     def vectorized(rows: DataFrame) -> DataFrame:
         counted = with_word_counts(rows.where(F.size("words") > 0), vocabulary, "counts")
@@ -46,21 +50,22 @@ def cluster_complaints(
     points = stage(vectorized(reviews.groupBy("words").count()).drop("words"))
     point_count = points.count()
     if point_count > 1:
-        clustered = _best_fit(points, point_count, k).transform(vectorized(reviews))
+        model = _best_fit(points, min(k, point_count), max_iterations)
+        clustered = model.transform(vectorized(reviews))
+        settled = model.summary.numIter < max_iterations
     else:
-        clustered = vectorized(reviews).withColumn("prediction", F.lit(0))
-    return clustered.select("review_id", "words", (F.col("prediction") + 1).alias("cluster"))
+        clustered, settled = vectorized(reviews).withColumn("prediction", F.lit(0)), True
+    cluster = (F.col("prediction") + 1).alias("cluster")
+    return clustered.select("review_id", "words", cluster, F.lit(settled).alias("settled"))
 
 
-def _best_fit(points: DataFrame, point_count: int, k: int) -> KMeansModel:
+def _best_fit(points: DataFrame, k: int, max_iterations: int) -> KMeansModel:
     """Of several starts, one that uses the most clusters and, among those, fits most tightly."""
-    # MLlib fails if its random seeding draws fewer than k points, as it may when there are few.
-    k, draws = min(k, point_count), k if point_count < 100 * k else 2
 
     def fit(seed: int) -> tuple[tuple[int, float], KMeansModel]:
+        # MLlib fails if its seeding draws fewer than k points, as it may in fewer than k steps.
         model = KMeans(
-            k=k, initSteps=draws, seed=seed, weightCol="count", tol=_TOLERANCE,
-            maxIter=_MAX_ITERATIONS,
+            k=k, initSteps=k, seed=seed, weightCol="count", tol=_TOLERANCE, maxIter=max_iterations
         ).fit(points)
         used = sum(size > 0 for size in model.summary.clusterSizes)
         return (-used, model.summary.trainingCost), model

@@ -21,7 +21,6 @@ from starsift.sources.datasets import write_dataset
 from starsift.sources.filesystem import Location
 from starsift.sources.scratch import stage
 
-MIN_REVIEWS_PER_WORD = 2
 _WORDS_SCHEMA = "token string, evidence array<double>"
 
 
@@ -40,9 +39,18 @@ class NaiveBayes:
 
     @classmethod
     def train(
-        cls, examples: DataFrame, text: str, label: str, labels: Sequence[str], folder: str
+        cls,
+        examples: DataFrame,
+        text: str,
+        label: str,
+        labels: Sequence[str],
+        folder: str,
+        min_reviews: int = 1,
     ) -> NaiveBayes:
-        """Learn ``label``, one of ``labels``, from ``text`` and save the model in ``folder``."""
+        """Learn ``label``, one of ``labels``, from ``text`` and save the model in ``folder``.
+
+        Every word is kept, unless a smaller model is asked for by raising ``min_reviews``.
+        """
         # Every review is given the empty word, whose counts are the sizes of the classes.
         marked = F.array_append(_features(text), "")
         found = examples.select(label, F.explode(marked).alias("token"))
@@ -53,7 +61,7 @@ class NaiveBayes:
         ))
 
         is_size = F.col("token") == ""
-        is_word = ~is_size & (F.col("reviews") >= MIN_REVIEWS_PER_WORD)
+        is_word = ~is_size & (F.col("reviews") >= min_reviews)
 
         def summed(rows: Column) -> Column:
             return F.array(*[F.zeroifnull(F.sum(F.when(rows, F.col(n)))) for n in tallies.values()])

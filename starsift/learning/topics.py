@@ -1,57 +1,138 @@
-"""Topics found by latent Dirichlet allocation, as evidence for refining the hand-made themes."""
+"""Topics found by latent Dirichlet allocation, as evidence for refining the hand-made themes.
+
+The fit is batch variational Bayes (Blei, Ng and Jordan, 2003): every review enters every pass.
+MLlib's variational fit is not used because it always draws a sample. Words of any script are hashed
+into buckets, so the model has a fixed size and yet no word is left out.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.arrays import constant
-from starsift.learning.features import commonest_words, review_words, with_word_counts
+from starsift.functions.text import words_of_any_script
+from starsift.operators.keywords import term_lists
+from starsift.operators.ranking import top_k
 from starsift.operators.scaling import spread
 from starsift.sources.scratch import stage
+from starsift.sources.workers import ship_library
+
+HASH_BUCKETS = 1 << 17
+
+# Each review's mix is refined this many times in a pass.
+_MIX_STEPS = 12
+# What every bucket counts for in every topic before any word is seen.
+_WORD_PRIOR = 0.01
+
+
+@dataclass(frozen=True)
+class Topics:
+    """``topics`` has each ``topic`` from 1, its ``share`` of all words and its ``topic_terms``.
+
+    ``mixes`` has each ``review_id`` with its main ``topic`` and its ``topic_mix``; both are null
+    for a review without words.
+    """
 
-MIN_BATCH_REVIEWS = 2000
+    topics: DataFrame
+    mixes: DataFrame
 
 
 def discover_topics(
     scored: DataFrame,
     stop_words: Collection[str],
     k: int = 10,
-    vocabulary_size: int = 2000,
     terms_per_topic: int = 10,
-    steps: int = 20,
-) -> DataFrame:
-    """Each review's ``topic_mix``, its main ``topic`` from 1 to ``k`` and that ``topic_terms``.
+    passes: int = 20,
+    buckets: int = HASH_BUCKETS,
+) -> Topics:
+    """Fit ``k`` topics to all words of all distinct reviews."""
 
-    The model is fitted by online variational Bayes in ``steps`` mini-batches, which amount to one
-    pass over all reviews, or more if there are few. A review without vocabulary words has no topic.
-    """
-    reviews = review_words(scored, stop_words)
-    vocabulary = commonest_words(reviews, vocabulary_size)
-    leading, mixed = [], reviews.withColumn("topic_mix", F.array_repeat(F.lit(0.0), k))
-    if vocabulary:
-        vectors = stage(with_word_counts(spread(reviews), vocabulary, "features").drop("words"))
-        batch_share = min(max(1 / steps, MIN_BATCH_REVIEWS / vectors.count()), 1.0)
-        # A short review is mostly about one thing, hence the small document concentration. With
-        # few steps, the first ones must not be damped as much as MLlib does by default.
-        model = LDA(
-            k=k, maxIter=steps, subsamplingRate=batch_share, seed=0,
-            docConcentration=[1 / k], optimizeDocConcentration=False, learningOffset=1.0,
-        ).fit(vectors)
-        topics = sorted(model.describeTopics(terms_per_topic).collect())
-        leading = [[vocabulary[index] for index in topic.termIndices] for topic in topics]
-        mix = vector_to_array("topicDistribution")
-        mixed = model.transform(vectors).withColumn("topic_mix", mix)
-
-    strongest = F.array_max("topic_mix")
-    topic = F.when(strongest > 0, F.array_position("topic_mix", strongest)).cast("int")
-    return mixed.select(
-        "review_id",
-        topic.alias("topic"),
-        F.get(constant(leading, "array<array<string>>"), topic - 1).alias("topic_terms"),
-        F.when(strongest > 0, F.col("topic_mix")).alias("topic_mix"),
+    def bucket_of(word: Column) -> Column:
+        return F.pmod(F.hash(word), F.lit(buckets))
+
+    spark = scored.sparkSession
+    ship_library(spark)
+    found = words_of_any_script("review_text", stop_words).alias("words")
+    reviews = spread(scored).select("review_id", found).distinct()
+    reviews = stage(reviews.withColumn("buckets", F.transform("words", bucket_of)))
+
+    counts = np.random.default_rng(0).gamma(100, 0.01, (buckets, k))
+    for _ in range(passes):
+        counts = _expected_counts(reviews.select("buckets"), counts)
+    shared = spark.sparkContext.broadcast(_word_weights(counts))
+
+    def mix_of(cells: pa.Array) -> pa.Array:
+        mix, _ = _infer(cells, shared.value)
+        return pa.ListArray.from_arrays(k * np.arange(len(mix) + 1), mix.ravel())
+
+    mix = F.when(F.size("buckets") > 0, F.arrow_udf(mix_of, "array<double>")("buckets"))
+    main_topic = F.array_position("topic_mix", F.array_max("topic_mix")).cast("int")
+    mixes = reviews.select("review_id", mix.alias("topic_mix")).withColumn("topic", main_topic)
+
+    # The words of a bucket divide between the topics as the bucket does.
+    used = np.flatnonzero(counts.any(axis=1))
+    shares = counts[used] / counts[used].sum(axis=1, keepdims=True)
+    listed = pa.ListArray.from_arrays(k * np.arange(len(used) + 1), shares.ravel())
+    model = spark.createDataFrame(pa.table({"bucket": used, "shares": listed}))
+    weighted = stage(
+        reviews.select(F.explode("words").alias("term")).groupBy("term").count()
+        .join(F.broadcast(model), bucket_of(F.col("term")) == model.bucket)
+        .select("term", "count", F.posexplode("shares").alias("place", "share"))
+        .selectExpr("place + 1 AS topic", "term", "count * share AS weight")
     )
+    leading = top_k(weighted, ["topic"], [F.desc("weight"), "term"], terms_per_topic)
+    sizes = weighted.groupBy("topic").agg((F.sum("weight") / float(counts.sum())).alias("share"))
+    return Topics(sizes.join(term_lists(leading, ["topic"], "topic_terms"), "topic"), mixes)
+
+
+def _expected_counts(reviews: DataFrame, counts: np.ndarray) -> np.ndarray:
+    """One pass: how often each bucket's words belong to each topic, given the earlier counts."""
+    shared = reviews.sparkSession.sparkContext.broadcast(_word_weights(counts))
+    topics = [f"topic_{number}" for number in range(counts.shape[1])]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(shared.value.shape)
+        for batch in batches:
+            _, shares = _infer(batch["buckets"], shared.value)
+            for total, share in zip(totals, shares):
+                total += np.bincount(batch["buckets"].flatten(), share, len(total))
+        used = np.flatnonzero(totals.any(axis=0))
+        yield pa.record_batch([used, *totals.take(used, axis=1)], names=["bucket", *topics])
+
+    schema = ", ".join(["bucket bigint", *[f"{name} double" for name in topics]])
+    used, *sums = reviews.mapInArrow(count, schema).groupBy("bucket").sum(*topics).toArrow().columns
+    shared.destroy()
+    counts = np.zeros_like(counts)
+    counts[used.to_numpy()] = np.column_stack([column.to_numpy() for column in sums])
+    return counts
+
+
+def _word_weights(counts: np.ndarray) -> np.ndarray:
+    """Per topic and bucket, the geometric mean of the probability under its Dirichlet."""
+    posterior = counts.T + _WORD_PRIOR
+    weights = _exp_digamma(posterior) / _exp_digamma(posterior.sum(axis=1, keepdims=True))
+    return np.ascontiguousarray(np.maximum(weights, 1e-30), np.float32)
+
+
+def _infer(cells: pa.Array, word_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each review's mix of topics, and each topic's share in every one of the reviews' words."""
+    k, review = len(word_weights), pc.list_parent_indices(cells).to_numpy()
+    weights = word_weights.take(cells.flatten().to_numpy(), axis=1)
+    mix = np.ones((k, len(cells)))
+    for _ in range(_MIX_STEPS):
+        shares = weights * _exp_digamma(mix).astype(np.float32).take(review, axis=1)
+        shares /= shares.sum(axis=0)
+        # A short review is mostly about one thing, hence the small prior.
+        mix = np.array([np.bincount(review, share, len(cells)) for share in shares]) + 1 / k
+    return (mix / mix.sum(axis=0)).T, shares
+
+
+def _exp_digamma(x: np.ndarray) -> np.ndarray:
+    """``exp(digamma(x))`` to four digits, by two steps of the recurrence and the series."""
+    return (x + 1.5 + 1 / (24 * (x + 1.5))) * np.exp(-1 / x - 1 / (x + 1))

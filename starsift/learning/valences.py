@@ -2,26 +2,22 @@
 
 from __future__ import annotations
 
-from math import inf
-
-import pyarrow as pa
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Row
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.arrays import constant
 from starsift.functions.text import letter_runs
-from starsift.learning.features import with_word_counts
-from starsift.operators.scaling import collect_up_to, lookup, spread
-from starsift.sources.scratch import stage
+from starsift.operators.dictionaries import WordTable
+from starsift.operators.scaling import lookup, spread
+from starsift.session import in_parallel
+from starsift.sources.scratch import ScratchTable, stage
 
-# Up to this many words, the normal equations are small enough to solve after a single pass.
-MAX_DIRECT_WORDS = 1_500
-# MLlib broadcasts one coefficient per word; a larger vocabulary is solved by joins instead.
-MAX_BROADCAST_WORDS = 1_000_000
-# The join-based solver stops once this many steps together have gained less than this fraction
-# of the loss, or once the loss is provably that close to its minimum.
-_RECENT_STEPS = 10
-_LOSS_TOLERANCE = 0.001
+# The solver stops once the loss is proven to be within this fraction of its minimum.
+LOSS_TOLERANCE = 0.001
+# This many of the commonest words are solved for together in each step. Their number decides how
+# many steps are needed, and has no bearing on the accuracy of the result.
+BLOCK_WORDS = 1_500
 
 
 def learn_valences(
@@ -33,85 +29,95 @@ def learn_valences(
     minimise the squared error plus ``penalty`` times their own squares, which keeps a rare word
     from taking the credit for the words around it.
     """
+    if penalty <= 0:
+        raise ValueError("The penalty must be positive")
     rated = scored.where(F.isnotnull("review_text") & F.col("rating").between(1, 5))
     word_set = F.sort_array(F.array_distinct(letter_runs("review_text"))).alias("words")
     reviews = spread(rated).select("review_id", "rating", word_set).distinct()
     # Reviews with the same words act as one example: their mean rating, weighted by their number.
     examples = stage(reviews.groupBy("words").agg(
         F.count("*").alias("weight"), F.sum("rating").alias("stars")
-    ))
+    ).withColumn("example", F.monotonically_increasing_id()))
     mean = examples.agg(F.sum("stars") / F.sum("weight")).first()[0]
     examples = examples.withColumn("label", F.col("stars") / F.col("weight") - mean).drop("stars")
 
-    found = examples.select(F.explode("words").alias("word"), "weight")
-    counts = found.groupBy("word").agg(F.sum("weight").alias("review_count"))
+    counts = examples.withColumn("word", F.explode("words")).groupBy("word").agg(
+        F.sum("weight").alias("review_count"), F.expr("sum(weight * label)").alias("residual")
+    )
     vocabulary = stage(counts.where(F.col("review_count") >= min_reviews))
-
-    listed = collect_up_to(vocabulary.select("word"), MAX_BROADCAST_WORDS)
-    if listed:
-        valences = _solve_with_mllib(examples, vocabulary, sorted(w for w, in listed), penalty)
-    else:
-        valences = _solve_with_joins(examples, vocabulary, penalty)
-
     known = lexicon_words.select(F.col("token").alias("word"), F.lit(True).alias("known"))
-    return lookup(vocabulary.join(valences, "word"), known, ["word"], "left").select(
+    return lookup(_solve(examples, vocabulary, penalty), known, ["word"], "left").select(
         "word", "review_count", F.isnotnull("known").alias("in_lexicon"), "valence"
     )
 
 
-def _solve_with_mllib(
-    examples: DataFrame, vocabulary: DataFrame, words: list[str], penalty: float
-) -> DataFrame:
-    """The penalty enters as one extra example per word, which says that it is worth nothing.
+def _solve(examples: DataFrame, vocabulary: DataFrame, penalty: float) -> DataFrame:
+    """Preconditioned conjugate gradients, in which every vector is a column of the word table.
 
-    That gives exactly the ridge loss, whereas MLlib's own penalty depends on how it scales labels.
+    Common words often occur together, which is what makes the problem hard. The preconditioner
+    therefore solves exactly for a block of them, and treats each rarer word on its own.
     """
-    doubts = vocabulary.select(
-        F.array("word").alias("words"), F.lit(penalty).alias("weight"), F.lit(0.0).alias("label")
+    commonest = vocabulary.orderBy(F.desc("review_count"), "word").limit(BLOCK_WORDS)
+    block = constant([row.word for row in commonest.collect()], "array<string>")
+    slots = examples.sparkSession.tvf.posexplode(block).toDF("slot", "word")
+    occurrences = examples.select("example", "weight", F.explode("words").alias("word"))
+    inverse, (loss,) = in_parallel(
+        examples.sparkSession,
+        lambda: _block_inverse(examples, slots, penalty),
+        lambda: examples.agg(_total(F.col("weight") * F.col("label") ** 2)).first(),
     )
-    points = with_word_counts(examples.unionByName(doubts), words, "features")
-    solver = "normal" if len(words) <= MAX_DIRECT_WORDS else "l-bfgs"
-    model = LinearRegression(
-        weightCol="weight", fitIntercept=False, solver=solver, maxIter=500, tol=1e-4
-    ).fit(points)
-    valences = pa.table({"word": words, "valence": model.coefficients.toArray()})
-    return examples.sparkSession.createDataFrame(valences)
-
-
-def _solve_with_joins(examples: DataFrame, vocabulary: DataFrame, penalty: float) -> DataFrame:
-    """Conjugate gradients with Jacobi scaling; every vector is a column of a word table."""
-    numbered = examples.withColumn("example", F.unhex(F.sha2(F.array_join("words", " "), 256)))
-    entries = numbered.withColumn("word", F.explode("words")).drop("words")
-    entries = stage(lookup(entries, vocabulary.select("word"), ["word"], "semi"))
-
-    def per_word(rows: DataFrame, value: str, name: str) -> DataFrame:
-        return rows.groupBy("word").agg(F.sum(F.col("weight") * F.col(value)).alias(name))
-
-    def total(rows: DataFrame, *terms: Column) -> Row:
-        return rows.agg(*[F.zeroifnull(F.sum(term)) for term in terms]).first()
 
     residual, direction = F.col("residual"), F.col("direction")
-    scaled = residual / (F.col("review_count") + penalty)
-    state = stage(vocabulary.join(per_word(entries, "label", "residual"), "word").withColumns({
-        "valence": F.lit(0.0), "direction": F.lit(0.0)
-    }))
-    losses, last_progress = list(total(examples, F.col("weight") * F.col("label") ** 2)), 1.0
+    alone = F.when(F.isnull("slot"), residual / (F.col("review_count") + penalty))
+    in_block = F.collect_list(F.when(F.isnotnull("slot"), F.struct("slot", residual)))
+    state = vocabulary.join(F.broadcast(slots), "word", "left")
+    state = state.withColumns({"valence": F.lit(0.0), "direction": F.lit(0.0)})
+    last_progress, last_table = 1.0, None
     while True:
-        progress, gradient = total(state, residual * scaled, residual**2)
-        gained = losses[-_RECENT_STEPS - 1] - losses[-1] if len(losses) > _RECENT_STEPS else inf
+        block_residuals, progress, gradient = state.agg(
+            F.sort_array(in_block)["residual"], _total(residual * alone), _total(residual**2)
+        ).first()
         # The loss is strongly convex, so it exceeds its minimum by at most gradient / penalty.
-        if min(gained, gradient / penalty) <= _LOSS_TOLERANCE * losses[-1]:
-            return state.select("word", "valence")
-
-        aimed = state.withColumn("direction", scaled + progress / last_progress * direction)
-        moves = lookup(entries, aimed.select("word", "direction"), ["word"])
-        moves = moves.groupBy("example").agg(F.sum(direction).alias("move"))
-        aimed = stage(aimed.join(per_word(entries.join(moves, "example"), "move", "pull"), "word"))
+        if gradient / penalty <= LOSS_TOLERANCE * (loss - gradient / penalty):
+            return state
+
+        block_moves = inverse @ block_residuals
+        progress += float(block_moves @ block_residuals)
+        move = F.coalesce(alone, F.get(constant(block_moves.tolist(), "array<double>"), "slot"))
+        aimed = state.withColumn("direction", move + progress / last_progress * direction)
+        shifts = lookup(occurrences, aimed.select("word", "direction"), ["word"])
+        shifts = shifts.groupBy("example").agg(F.sum(F.col("weight") * direction).alias("shift"))
+        pulls = examples.join(shifts, "example").select(F.explode("words").alias("word"), "shift")
+        pulls = pulls.groupBy("word").agg(F.sum("shift").alias("pull"))
+        table = ScratchTable(aimed.join(pulls, "word"))
+        if last_table:
+            last_table.release()
 
         curvature = F.col("pull") + penalty * direction
-        step = progress / total(aimed, direction * curvature)[0]
-        state = aimed.withColumns({
+        step = progress / table.rows.agg(_total(direction * curvature)).first()[0]
+        state = table.rows.withColumns({
             "valence": F.col("valence") + step * direction, "residual": residual - step * curvature
         }).drop("pull")
-        losses.append(losses[-1] - step * progress)
-        last_progress = progress
+        loss, last_progress, last_table = loss - step * progress, progress, table
+
+
+def _total(term: Column) -> Column:
+    return F.zeroifnull(F.sum(term))
+
+
+def _block_inverse(examples: DataFrame, slots: DataFrame, penalty: float) -> np.ndarray:
+    """The inverse of the normal equations' matrix for the words that have a ``slot``."""
+    numbered = WordTable(slots.withColumnRenamed("word", "token"), "slot")
+    found = numbered.describe(spread(examples), F.col("words"), "found")
+    own = found.select("weight", F.sort_array(F.array_compact("found.facts")).alias("slots"))
+    together = (
+        own.select("*", F.posexplode_outer("slots").alias("place", "row"))
+        .select("weight", "row", F.explode(F.slice("slots", 1, F.col("place") + 1)).alias("column"))
+        .groupBy("row", "column")
+        .sum("weight")
+    )
+    rows, columns, weights = (column.to_numpy() for column in together.toArrow().columns)
+    matrix = penalty * np.eye(rows.max(initial=-1) + 1)
+    matrix[rows, columns] += weights
+    matrix[columns, rows] = matrix[rows, columns]
+    return np.linalg.inv(matrix)

@@ -1,7 +1,10 @@
 from __future__ import annotations
 
+import random
+import string
 from collections import Counter
 from datetime import date
+from itertools import islice, product
 
 import numpy as np
 import pytest
@@ -17,7 +20,7 @@ from starsift.plans import models
 from starsift.plans.inputs import Inputs
 from starsift.plans.sql import sql_for
 from tests.compare import run_sql
-from tests.tables import dicts, frame, table_rows, tuples
+from tests.tables import dicts, frame, table_rows, tuples, write_tables
 
 TEST_FROM = date(2025, 7, 1)
 EARLY, LATE = "2025-06-30T23:00:00", "2025-06-30T23:00:00-02:00"
@@ -80,7 +83,8 @@ def test_later_ratings_do_not_leak_into_predictions(spark, tmp_path):
     earlier = [("fine", 5, EARLY), ("fine 👍", 4, EARLY), ("poor", 1, EARLY), ("poor", 2, EARLY)]
     later = [("fine", 1, LATE), ("FINE", 5, LATE), ("new", 5, LATE), ("new", 5, LATE)]
     job = train.run_sentiment_training(scored(spark, earlier + later), tmp_path, TEST_FROM)
-    assert [row[2] for row in tuples(job.rows)] == pytest.approx([0.75, 0.75, 0.5, 0.5])
+    # With three words in all, "fine" has the smoothed likelihoods 3/6 and 1/5.
+    assert [row[2] for row in tuples(job.rows)] == pytest.approx([5 / 7, 5 / 7, 0.5, 0.5])
 
 
 @pytest.mark.parametrize(("earlier", "expected"), [([], 0.5), ([("poor", 1, EARLY)], 0.0)])
@@ -134,16 +138,28 @@ def test_few_different_complaints_each_get_a_cluster(spark, kinds):
     assert len({(row["cluster"], *row["words"]) for row in found}) == kinds
 
 
-@pytest.mark.parametrize(("folder", "exceeded_limit"), [
-    ("sample_folder", None),
-    ("sample_folder", "MAX_DIRECT_WORDS"),
-    ("awkward_folder", None),
-    ("awkward_folder", "MAX_DIRECT_WORDS"),
-    ("awkward_folder", "MAX_BROADCAST_WORDS"),
-])
-def test_every_solver_reaches_the_least_loss(spark, request, monkeypatch, folder, exceeded_limit):
-    if exceeded_limit:
-        monkeypatch.setattr(valences, exceeded_limit, 5)
+def test_clusters_that_ran_out_of_iterations_say_so(data):
+    found = clusters.cluster_complaints(data["scored_reviews"], [], k=3, max_iterations=1)
+    assert tuples(found.select("settled").distinct()) == [(False,)]
+
+
+@pytest.fixture
+def correlated_folder(tmp_path):
+    """Made-up reviews over 2,000 words that mostly come in pairs; more than the solver's block."""
+    chance = random.Random(0)
+    stems = map("".join, islice(product(string.ascii_lowercase, repeat=3), 1000))
+    worth = {stem: chance.gauss(0, 0.5) for stem in stems}
+    rows = []
+    for review_id in range(5000):
+        own = chance.sample(list(worth), 5)
+        text = " ".join(stem + end for stem in own for end in "xy" if chance.random() < 0.9)
+        rating = min(max(round(3 + sum(map(worth.get, own))), 1), 5)
+        rows.append({"review_id": review_id, "review_text": text, "rating": rating})
+    return write_tables(tmp_path, {"scored_reviews": rows})
+
+
+@pytest.mark.parametrize("folder", ["sample_folder", "awkward_folder", "correlated_folder"])
+def test_the_solver_reaches_the_least_loss(spark, request, folder):
     folder = request.getfixturevalue(folder)
     reviews = {
         row["review_id"]: row for row in table_rows(folder, "scored_reviews")
@@ -166,7 +182,7 @@ def test_every_solver_reaches_the_least_loss(spark, request, monkeypatch, folder
         return ((y - x @ weights) ** 2).sum() + 10 * (weights**2).sum()
 
     best = np.linalg.solve(x.T @ x + 10 * np.eye(len(found)), x.T @ y)
-    assert loss(np.array([row[3] for row in found])) <= 1.005 * loss(best)
+    assert loss(np.array([row[3] for row in found])) <= 1.001 * loss(best)
 
 
 @pytest.mark.parametrize(("count", "expected"), [
@@ -193,6 +209,23 @@ def test_topics_line_up_with_the_delivered_themes(spark, data):
     assert by_topic >= 1.5 * by_guessing
 
 
-def test_reviews_without_words_have_no_topic(spark):
-    found = topics.discover_topics(scored(spark, [("👍", 5, None), (None, 1, None)]), [])
-    assert tuples(found) == [(0, None, None, None), (1, None, None, None)]
+def test_planted_topics_are_recovered_in_any_script_however_rare_their_words(spark, tmp_path):
+    # The words of these three subjects are made up for the test.
+    subjects = [[f"{stem}{n}" for n in range(10)] for stem in ("fee", "сбой", "ሰላም")]
+    chance = random.Random(0)
+    texts = [" ".join(chance.choices(subjects[n % 3], k=8)) + f" once{n}" for n in range(3000)]
+    rows = scored(spark, [(text, 3, None) for text in [*texts, "once1", "好"]])
+    job = train.run_topic_discovery(rows, [], tmp_path, k=3)
+
+    listed = dicts(job.reports["topics"])
+    assert sorted(sorted(row["topic_terms"]) for row in listed) == subjects
+    assert sum(row["share"] for row in listed) == pytest.approx(1)
+    terms = [sorted(terms) for _, terms in tuples(job.rows, "review_id", "topic_terms")]
+    assert terms[:-1] == [*subjects * 1000, subjects[1]] and terms[-1]
+
+
+@pytest.mark.parametrize("texts", [[], ["?!", "the", None]])
+def test_reviews_without_words_have_no_topic(spark, texts):
+    found = topics.discover_topics(scored(spark, [(t, 5, None) for t in texts]), ["the"], passes=2)
+    assert tuples(found.mixes) == [(review_id, None, None) for review_id in range(len(texts))]
+    assert tuples(found.topics) == []
