@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starsift.functions.text import is_blank
 from starsift.operators.cleaning import NullIds, id_key, text_key
 from starsift.operators.components import connected_components, relabel
-from starsift.operators.ranking import repeated_keys
+from starsift.operators.ranking import first_per_key, repeated_keys
 from starsift.operators.scaling import lookup
 from starsift.session import in_parallel
 from starsift.sources.scratch import stage
@@ -19,18 +19,19 @@ def _first_with_counts(
 ) -> DataFrame:
     """Each key's first row, its number of ``copies`` and the distinct values of ``varying``.
 
-    Both groupings combine in the map tasks, and the first spreads a hot key over its variants.
+    Variants are counted on digests, and only for the keys that repeat. The rows themselves cross
+    one shuffle, thinned out in the map tasks.
     """
-    others = F.struct(*[name for name in kept if name != varying])
-    per_variant = rows.groupBy(key.alias("_key"), varying).agg(
-        F.min_by(others, "row_no").alias("first"), F.count("*").alias("copies")
+    keyed = rows.withColumn("_key", key)
+    per_variant = keyed.groupBy("_key", F.unhex(F.sha2(varying, 256)).alias("variant")).count()
+    repeated = per_variant.groupBy("_key").agg(
+        F.sum("count").alias("copies"), F.count("variant").alias("variants")
+    ).where("copies > 1")
+    return first_per_key(keyed, ["_key"], ["row_no"]).join(repeated, "_key", "left").select(
+        *kept,
+        F.coalesce("copies", F.lit(1)).alias("copies"),
+        F.coalesce("variants", F.isnotnull(varying).cast("bigint")).alias(variants),
     )
-    per_key = per_variant.groupBy("_key").agg(
-        F.min_by(F.struct("first.*", varying), "first.row_no").alias("first"),
-        F.sum("copies").alias("copies"),
-        F.count(varying).alias(variants),
-    )
-    return per_key.select(*[f"first.{name}" for name in kept], "copies", variants)
 
 
 def first_per_id(raw: DataFrame, *, null_ids: NullIds = "keep") -> DataFrame:

@@ -67,15 +67,17 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """``stored`` with each ``incoming`` row in place of all rows of its key, plus the ``outcome``.
 
     The outcome is ``inserted``, ``updated``, ``unchanged``, or ``kept`` for rows whose key is not
-    incoming. ``incoming`` has one row per key and is read twice, so it should be a scan.
+    incoming. ``incoming`` has one row per key and is read twice, so it should be a scan. Rows are
+    compared by checksum, so the stored texts are not shuffled for that.
     """
-    row = F.struct(*stored.columns)
+    values = [F.col(column.name).cast(column.dataType) for column in stored.schema]
+    checksum = F.xxhash64(*values, *map(F.isnull, values))
     before = narrow_to(stored, incoming.select(key)).groupBy(key).agg(
-        F.count("*").alias("_copies"), F.first(row).alias("_old")
+        F.count("*").alias("_copies"), F.min(checksum).alias("_old")
     )
     outcome = (
         F.when(F.isnull("_copies"), "inserted")
-        .when((F.col("_copies") == 1) & (F.col("_old") == row), "unchanged")
+        .when((F.col("_copies") == 1) & (F.col("_old") == checksum), "unchanged")
         .otherwise("updated")
     )
     changed = incoming.join(before, key, "left").select(*stored.columns, outcome.alias("outcome"))
@@ -83,6 +85,10 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     return changed.unionByName(kept)
 
 
+def lacks_tags() -> Column:
+    return F.isnull("sentiment_label") | is_blank("identified_theme")
+
+
 def backfill_tags(reviews: DataFrame, tagger: Tagger) -> DataFrame:
     """Stored reviews with a missing sentiment or theme filled in and all else as it was."""
     needs_sentiment, needs_theme = F.isnull("old.sentiment_label"), is_blank("old.identified_theme")
