@@ -121,6 +121,16 @@ def test_merging_and_backfilling_again_change_nothing(spark, awkward_folder):
     assert not store.quarantine.read().isEmpty()
 
 
+def test_jobs_that_change_no_review_write_no_snapshot(spark, store, apps, awkward_folder):
+    tagger = Inputs(spark, awkward_folder).tagger()
+    snapshots = []
+    for _ in range(2):
+        load.run_backfill(store, tagger)
+        load.run_retirement(store, apps)
+        snapshots.append(store.reviews.current_path())
+    assert snapshots[0] == snapshots[1] and snapshots[0].endswith("v00000002")
+
+
 def test_a_stopped_retirement_leaves_no_orphans_and_can_be_finished(store, apps, monkeypatch):
     with monkeypatch.context() as stop, pytest.raises(ZeroDivisionError):
         stop.setattr(store.banks, "replace", lambda rows: 1 / 0)
@@ -202,6 +212,8 @@ def test_a_database_load_is_all_or_nothing(spark, apps, analysis_file):
     assert stored() == [(1, "Alder Go")]
     load_database.replace_contents(database, renamed, reviews.where("bank_id = 1"))
     assert stored() == [(8, "Renamed")]
+    load_database.verify_database(database, apps)
+    assert stored() == [(8, "Alder Go")]
     tables = database.query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
     assert tuples(tables) == [("BANKS",), ("REVIEWS",)]
 
