@@ -11,12 +11,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift import schemas
-from starsift.defaults import QUOTA_PER_APP
+from starsift.defaults import DATE_FORMS, NULL_MARKERS, QUOTA_PER_APP
 from starsift.jobs import load, publish, train
 from starsift.jobs.analyze import run_analysis
 from starsift.jobs.clean import run_cleaning
-from starsift.jobs.collect import run_collection
+from starsift.jobs.collect import run_collection, run_history
 from starsift.jobs.end_to_end import run_all
+from starsift.jobs.exchange import run_raw_import
 from starsift.jobs.load_database import run_database_load, verify_database
 from starsift.jobs.reporting import run_charts, run_report
 from starsift.jobs.results import JobResult
@@ -49,6 +50,15 @@ _OPTIONS = {
         "choices": ["collapse", "keep"], "default": "collapse",
         "help": "whether rows without a review id count as copies of each other",
     },
+    "--na-strings": {
+        "nargs": "*", "metavar": "TEXT",
+        "help": "fields that mean null, such as N/A (default: none, or the usual ones on import)",
+    },
+    "--date-forms": {
+        "nargs": "*", "metavar": "FORM",
+        "help": f"date forms besides ISO (default: none, or {' and '.join(DATE_FORMS)} on import)",
+    },
+    "--refresh-banks": {"metavar": "APPS", "help": "first upsert the banks of these apps"},
     "--lexicon": {"required": True, "help": "data set or .txt file of word valences"},
     "--modifiers": {"help": "data set of modifier words (default: a short English list)"},
     "--themes": {"help": "data set of theme rules (default: the standard banking themes)"},
@@ -95,13 +105,29 @@ class Commands:
         given = self.given
         return run_collection(self.spark, given.feed, given.output, self._apps(), given.quota)
 
-    @_takes("--input --output --quarantine --null-ids")
+    @_takes("--feed --output")
+    def history(self) -> JobResult:
+        """Write every version of every review in the feed, with the time when it held."""
+        return run_history(self.spark, self.given.feed, self.given.output)
+
+    @_takes("--input --output --na-strings --date-forms")
+    def import_files(self) -> JobResult:
+        """Clean a folder of delivered raw CSV files together, accounting for every record."""
+        given = self.given
+        return run_raw_import(
+            self.spark, given.input, given.output,
+            na_strings=NULL_MARKERS if given.na_strings is None else given.na_strings,
+            date_forms=DATE_FORMS if given.date_forms is None else given.date_forms,
+        )
+
+    @_takes("--input --output --quarantine --null-ids --na-strings --date-forms")
     def clean(self) -> JobResult:
         """Validate and deduplicate the raw data set."""
         given = self.given
         return run_cleaning(
             self.spark, given.input, given.output,
             quarantine_path=given.quarantine, null_ids=given.null_ids,
+            na_strings=given.na_strings or (), date_forms=given.date_forms or (),
         )
 
     @_takes(f"--input --output {_TAGGING} --stop-words")
@@ -128,10 +154,11 @@ class Commands:
             from_clean=given.from_clean, quarantine_path=given.quarantine, strict=given.strict,
         )
 
-    @_takes("--url")
+    @_takes("--url --refresh-banks")
     def verify_database(self) -> JobResult:
-        """Report on a relational database's reviews without changing anything."""
-        reports = verify_database(self._database())
+        """Report on a relational database's reviews without changing them."""
+        apps = self._table(self.given.refresh_banks, schemas.APPS)
+        reports = verify_database(self._database(), apps)
         return JobResult(reports["bank_totals"], reports)
 
     @_takes("--input --store --apps")
@@ -162,6 +189,12 @@ class Commands:
             return publish.refresh_slice(reviews, given.output, int(given.slice[0]), given.slice[1])
         return publish.run_publication(reviews, given.output)
 
+    @_takes("--store --output")
+    def dashboard(self) -> JobResult:
+        """Write the store's figures by bank, month, theme and sentiment, with all subtotals."""
+        check_apart(self.spark, self.given.store, self.given.output)
+        return publish.run_dashboard(self._store().reviews.read(), self.given.output)
+
     @_takes("--input --output --stop-words")
     def charts(self) -> JobResult:
         """Write the data of the five standard charts."""
@@ -194,6 +227,12 @@ class Commands:
         """Sort low-rated reviews into kinds of complaints."""
         return train.run_clustering(self._scored(), self._tfidf().stop_words, self.given.output)
 
+    @_takes("--input --output --stop-words")
+    def topics(self) -> JobResult:
+        """Find ten topics in all reviews, with their leading terms and each review's mix."""
+        stop_words = self._tfidf().stop_words
+        return train.run_topic_discovery(self._scored(), stop_words, self.given.output)
+
     @_takes("name --tables --save")
     def query(self) -> JobResult:
         """Run a named query over a folder of Parquet tables."""

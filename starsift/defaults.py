@@ -10,6 +10,13 @@ MIN_REVIEWS_PER_BANK = 400
 # Reviews collected per app and run; above the minimum because cleaning removes about a quarter.
 QUOTA_PER_APP = 550
 
+# How spreadsheets and data tools write a missing value, and the dates they write besides ISO.
+NULL_MARKERS = (
+    "NA", "N/A", "n/a", "#NA", "#N/A", "#N/A N/A", "<NA>", "NaN", "nan", "-NaN", "-nan", "1.#IND",
+    "-1.#IND", "1.#QNAN", "-1.#QNAN", "None", "NULL", "null",
+)
+DATE_FORMS = ("MM/DD/YYYY", "YYYY/MM/DD")
+
 # The standard banking themes and their trigger keywords. An earlier theme wins a tie.
 THEME_KEYWORDS = {
     "Account Access Issues": [

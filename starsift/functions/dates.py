@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +17,8 @@ _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _TIMESTAMP = padded(
     rf"({_DAY}(?:[T ]{_HOUR_MINUTE}:[0-5]\d)?)(?:(?<=:\d\d)(?:\.\d+)?(?:Z|([+-]{_HOUR_MINUTE}))?)?"
 )
+# The parts of a date form, and the digits that each stands for.
+_FORM_PARTS = {"YYYY": r"(?!0000)\d{4}", "MM": r"\d\d", "DD": r"\d\d", "M": r"\d\d?", "D": r"\d\d?"}
 
 
 def utc_day(text: ColumnOrName) -> Column:
@@ -33,6 +38,24 @@ def utc_day(text: ColumnOrName) -> Column:
     return F.when(text.rlike(rf"\A{_DAY}\z"), text.try_cast("date")).otherwise(moment.cast("date"))
 
 
+def day_in_form(text: ColumnOrName, form: str) -> Column:
+    """The real date written in a ``form`` such as ``MM/DD/YYYY`` or ``D.M.YYYY``, or null."""
+    pieces = re.split(f"({'|'.join(_FORM_PARTS)})", form)
+    units = [part[0] for part in pieces[1::2]]
+    if sorted(units) != ["D", "M", "Y"]:
+        raise ValueError(f"A date form needs YYYY, MM or M, and DD or D once each, not {form!r}")
+    pattern = padded("".join(
+        f"({_FORM_PARTS[piece]})" if piece in _FORM_PARTS else re.escape(piece) for piece in pieces
+    ))
+    iso = F.regexp_replace(text, pattern, "-".join(f"${units.index(unit) + 1}" for unit in "YMD"))
+    return F.when(F.rlike(text, F.lit(pattern)), iso.try_cast("date"))
+
+
+def any_day(text: ColumnOrName, forms: Iterable[str] = ()) -> Column:
+    """``utc_day``, or else the date in the first of the other ``forms`` that gives a real one."""
+    return F.coalesce(utc_day(text), *[day_in_form(text, form) for form in forms])
+
+
 def utc_month(text: ColumnOrName) -> Column:
     """The first day of the UTC month of an ISO date or timestamp, or null."""
     return F.trunc(utc_day(text), "month")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ def run_cleaning(
     quarantine_path: str | None = None,
     null_ids: cleaning.NullIds = "collapse",
     na_strings: Collection[str] = (),
+    date_forms: Sequence[str] = (),
 ) -> JobResult:
     """Write the clean data set, and the dropped rows too if ``quarantine_path`` is given."""
     for path in filter(None, [output_path, quarantine_path]):
@@ -31,13 +32,14 @@ def run_cleaning(
     # Counting in the stage that writes spares the report a second deduplication. It stays exact
     # when tasks are retried, because a final stage reports each partition once.
     survivors = Observation()
-    unique = cleaning.clean(raw, null_ids=null_ids, keep_undated=True)
+    unique = cleaning.clean(raw, null_ids=null_ids, date_forms=date_forms, keep_undated=True)
     dated = unique.observe(survivors, *cleaning.survivor_counts()).where(F.isnotnull("date"))
     clean = write_dataset(dated, output_path)
     counts = {name: F.lit(count) for name, count in survivors.get.items()}
 
     if quarantine_path:
-        write_dataset(cleaning.rejected(raw, null_ids=null_ids), quarantine_path)
+        dropped = cleaning.rejected(raw, null_ids=null_ids, date_forms=date_forms)
+        write_dataset(dropped, quarantine_path)
     reports = write_reports(
         spark,
         output_path,

@@ -1,4 +1,4 @@
-"""The collection job: from landed feed pages to the raw data set."""
+"""Jobs over landed feed pages: collecting the raw data set, and keeping reviews' histories."""
 
 from __future__ import annotations
 
@@ -10,9 +10,12 @@ from starsift import schemas
 from starsift.defaults import QUOTA_PER_APP
 from starsift.jobs.results import JobResult, with_malformed, write_reports
 from starsift.operators.cleaning import counts_by_bank
-from starsift.operators.collection import RAW_COLUMNS, collect_quota
-from starsift.operators.ranking import number_rows
+from starsift.operators.collection import RAW_COLUMNS, collect_quota, collected_counts
+from starsift.operators.history import review_versions
+from starsift.operators.ranking import with_offsets
+from starsift.operators.scaling import lookup
 from starsift.sources.datasets import check_apart, open_dataset, write_dataset
+from starsift.sources.scratch import ScratchTable
 
 
 class NothingCollectedError(ValueError):
@@ -20,12 +23,23 @@ class NothingCollectedError(ValueError):
 
 
 def raw_reviews(feed: DataFrame, apps: DataFrame, quota: int = QUOTA_PER_APP) -> DataFrame:
-    """The collected reviews, with a ``row_no`` that follows run, app and order of collection."""
-    order = ["run_id", "bank_id", "collect_no"]
-    rows = number_rows(collect_quota(feed, apps, quota), order, "row_no")
-    if rows.isEmpty():
-        raise NothingCollectedError("No reviews were collected; check the feed and the app list")
-    return rows.select("row_no", *RAW_COLUMNS, "run_id", "collect_no", "item_no")
+    """The collected reviews, with a ``row_no`` that follows run, app and order of collection.
+
+    That number is a review's place in its run and app plus the reviews of all earlier ones, so a
+    small table of counts gives it, and no text is sorted or copied for it.
+    """
+    order = ["run_id", "bank_id"]
+    with ScratchTable(collected_counts(feed, apps, quota).where("collected > 0")) as counts:
+        if counts.isEmpty():
+            raise NothingCollectedError("No reviews were collected; check the feed and the apps")
+        offsets = with_offsets(counts, order, "collected", "earlier")
+
+    # Within a struct, a null run matches a null run.
+    group = F.struct(*order).alias("group")
+    collected = collect_quota(feed, apps, quota).select("*", group)
+    rows = lookup(collected, offsets.select(group, "earlier"), ["group"])
+    row_no = (F.col("earlier") + F.col("collect_no")).alias("row_no")
+    return rows.select(row_no, *RAW_COLUMNS, "run_id", "collect_no", "item_no")
 
 
 def run_collection(
@@ -41,3 +55,13 @@ def run_collection(
     raw = write_dataset(raw_reviews(feed.rows, apps, quota), output_path)
     reports = write_reports(spark, output_path, rows_per_bank=lambda: counts_by_bank(raw))
     return with_malformed(JobResult(raw, reports), feed, output_path)
+
+
+def run_history(
+    spark: SparkSession, feed_paths: str | Sequence[str], output_path: str
+) -> JobResult:
+    """Replace the table of every review's versions with what all runs of the feed show."""
+    check_apart(spark, feed_paths, output_path)
+    feed = open_dataset(spark, feed_paths, schemas.FEED_WITH_TIMES)
+    versions = write_dataset(review_versions(feed.rows), output_path)
+    return with_malformed(JobResult(versions), feed, output_path)

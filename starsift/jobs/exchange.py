@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift import schemas
+from starsift.defaults import DATE_FORMS, NULL_MARKERS
 from starsift.jobs.results import JobResult, write_reports
-from starsift.operators import deliveries
+from starsift.operators import cleaning, deliveries
+from starsift.operators.ranking import number_rows
 from starsift.operators.scaling import gathered, spread
-from starsift.sources.datasets import read_dataset, write_dataset
+from starsift.sources.datasets import check_apart, read_dataset, read_raw_files, write_dataset
+from starsift.sources.scratch import ScratchTable, stage
+
+
+def _refused(files: DataFrame) -> DataFrame:
+    return deliveries.check_columns(files).where(~F.col("accepted"))
 
 
 def run_import(files: DataFrame, output_path: str) -> JobResult:
@@ -18,17 +27,60 @@ def run_import(files: DataFrame, output_path: str) -> JobResult:
     The reports list the refused files, and quarantine records that have too many fields.
     """
     records = deliveries.parse_records(spread(files))
-    sound = write_dataset(records.where(F.isnull("overlong")).drop("overlong"), output_path)
-    refused = deliveries.check_columns(files).where(~F.col("accepted"))
+    sound = records.where(F.isnull("overlong")).drop("overlong", "has_ids")
     overlong = records.select("file_id", "record_no", "overlong").dropna()
-    return JobResult(sound, write_reports(
+    return JobResult(write_dataset(sound, output_path), write_reports(
         files.sparkSession,
         output_path,
-        refused_files=lambda: gathered(refused),
+        refused_files=lambda: gathered(_refused(files)),
         overlong_records=lambda: gathered(overlong),
     ))
 
 
+def run_raw_import(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    *,
+    na_strings: Collection[str] = NULL_MARKERS,
+    date_forms: Sequence[str] = DATE_FORMS,
+) -> JobResult:
+    """Clean many delivered raw files into one data set, and return the outcome of every record.
+
+    All files are cleaned together, in the order of files and then of records. The reports list the
+    refused files, quarantine the overlong and dropped records, and count outcomes and banks.
+    """
+    check_apart(spark, input_path, output_path)
+    files = read_raw_files(spark, input_path)
+    records = deliveries.parse_records(spread(files)).withColumnRenamed("date", "date_text")
+
+    def value_of(name: str) -> Column:
+        is_value = F.isnull("overlong") & ~F.col(name).isin("", *na_strings)
+        return F.when(is_value, F.col(name)).alias(name)
+
+    place, fields = ["file_id", "record_no"], schemas.RAW.schema.names[1:]
+    with ScratchTable(records.select(*place, *map(value_of, fields), "overlong", "has_ids")) as raw:
+        raw = number_rows(raw, place, "row_no")
+    judged = cleaning.judge(raw, date_forms=date_forms, skips_id_rule=~F.col("has_ids"))
+    outcome = F.coalesce(F.when(F.isnotnull("overlong"), "overlong"), "reason", F.lit("kept"))
+    judged = stage(judged.withColumn("outcome", outcome).drop("reason", "has_ids"))
+
+    is_kept = F.col("outcome") == "kept"
+    clean = write_dataset(cleaning.as_clean(judged.where(is_kept), date_forms), output_path)
+    reports = write_reports(
+        spark,
+        output_path,
+        refused_files=lambda: gathered(_refused(files)),
+        quarantine=lambda: gathered(judged.where(~is_kept)),
+        outcomes=lambda: judged.groupBy("outcome").agg(F.count("*").alias("records")),
+        rows_per_bank=lambda: cleaning.counts_by_bank(clean),
+        **({"files": lambda: files.select("file_id", "path")} if "path" in files.columns else {}),
+    )
+    values = cleaning.clean_values(date_forms)
+    if_kept = [F.when(is_kept, value).alias(name) for name, value in values.items()]
+    return JobResult(judged.select(*place, "outcome", *if_kept), reports)
+
+
 def run_export(raw: DataFrame, output_path: str) -> JobResult:
     """Write raw reviews as CSV and return them as other tools will see them: empty means null."""
     write_dataset(raw, output_path)

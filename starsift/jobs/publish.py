@@ -1,4 +1,4 @@
-"""Publishing stored reviews in one folder per bank and month, for dashboards to read by slice."""
+"""Publishing for dashboards: reviews in one folder per bank and month, and ready figures."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starsift import schemas
 from starsift.functions.dates import month_label
 from starsift.jobs.results import JobResult
+from starsift.operators.cube import review_cube
 from starsift.operators.scaling import cluster_by, gathered
 from starsift.sources.datasets import write_dataset
 from starsift.sources.filesystem import finish_replacing, replacing
@@ -72,3 +73,9 @@ def refresh_slice(reviews: DataFrame, folder: str, bank_id: int, month: str) ->
     with replacing(spark, f"{folder}/reviews/bank_id={bank_id:d}/month={month}", folder) as fresh:
         gathered(rows.drop("bank_id")).write.parquet(fresh)
     return JobResult(read_published(spark, folder))
+
+
+def run_dashboard(reviews: DataFrame, output_path: str) -> JobResult:
+    """Replace the table of figures by bank, month, theme and sentiment, with all subtotals."""
+    figures = review_cube(reviews).sortWithinPartitions("grouped_by", "bank_id")
+    return JobResult(write_dataset(figures, output_path))

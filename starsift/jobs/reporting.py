@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift import schemas
-from starsift.jobs.results import JobResult, with_malformed
-from starsift.operators import charts, narrative
+from starsift.jobs.results import JobResult, with_malformed, write_reports
+from starsift.operators import charts, framing, narrative
 from starsift.operators.keywords import TfIdf
 from starsift.session import in_parallel
 from starsift.sources.datasets import check_apart, open_dataset, write_dataset
@@ -50,10 +50,15 @@ def run_charts(spark: SparkSession, input_path: str, output_folder: str, tfidf:
 
 
 def run_report(spark: SparkSession, input_path: str, output_path: str, tfidf: TfIdf) -> JobResult:
-    """Write the insights report as text files that read in the order of their names."""
+    """Write the framed insights report as text files that read in the order of their names."""
     check_apart(spark, input_path, output_path)
     scored = open_dataset(spark, input_path, schemas.ANALYSIS)
-    sections = stage(narrative.report_sections(scored.rows, tfidf))
+    sections, frame = in_parallel(
+        spark,
+        lambda: stage(narrative.report_sections(scored.rows, tfidf)),
+        lambda: stage(framing.report_frame(scored.rows)),
+    )
     with replacing(spark, output_path) as fresh:
-        narrative.report_text(sections).write.text(fresh)
-    return with_malformed(JobResult(narrative.report_lines(sections)), scored, output_path)
+        narrative.report_text(sections, frame).write.text(fresh)
+    reports = write_reports(spark, output_path, frame=lambda: frame)
+    return with_malformed(JobResult(narrative.report_lines(sections), reports), scored, output_path)

@@ -5,11 +5,9 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from pathlib import Path
 from typing import Protocol
 
 import numpy as np
-from pyspark import SparkFiles
 from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +21,9 @@ from starsift.sources.filesystem import Location
 DEFAULT_BATCH_SIZE = 32
 # Transformer encoders of the BERT family accept this many tokens.
 MAX_MODEL_TOKENS = 512
+MODEL_FILE_NAMES = ("config.json", "model.onnx", "tokenizer.json")
+# Every Python worker holds a copy of the model, so a larger one is refused.
+MAX_MODEL_BYTES = 512 << 20
 
 # Takes a batch of texts and returns, for each, the winning label and its probability.
 Predict = Callable[[list[str]], Sequence[tuple[str, float]]]
@@ -82,33 +83,39 @@ def onnx_model(
 ) -> PythonModel:
     """A pretrained neural classifier, such as a transformer, exported to ONNX.
 
-    ``folder`` holds ``model.onnx``, ``tokenizer.json`` and a ``config.json`` with ``id2label``. It
-    is on a disk that all executors have mounted, or on a remote file system from which each fetches
-    it once. The executors need the ``onnxruntime`` and ``tokenizers`` packages.
+    ``folder`` holds ``model.onnx``, ``tokenizer.json`` and a ``config.json`` with ``id2label``. The
+    executors need the ``onnxruntime`` and ``tokenizers`` packages.
     """
-    for name in ("model.onnx", "tokenizer.json", "config.json"):
+    for name in MODEL_FILE_NAMES:
         if not Location(spark, f"{folder}/{name}").exists():
             raise FileNotFoundError(f"The model folder {folder} lacks {name}")
-    address = Location(spark, folder).qualified()
-    if address.startswith("file:"):
-        on_worker = address.removeprefix("file:")
-    else:
-        spark.sparkContext.addFile(address, recursive=True)
-        on_worker = address.rpartition("/")[2]
+    files = spark.read.format("binaryFile").load([f"{folder}/{name}" for name in MODEL_FILE_NAMES])
+    named = files.withColumn("file_name", F.substring_index("path", "/", -1))
+    return onnx_model_from_table(named, batch_size)
+
+
+def onnx_model_from_table(files: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> PythonModel:
+    """``onnx_model`` for a folder that is given as rows of ``file_name`` and binary ``content``."""
+    files = files.where(F.col("file_name").isin(*MODEL_FILE_NAMES)).select("file_name", "content")
+    if files.agg(F.zeroifnull(F.sum(F.length("content")))).first()[0] > MAX_MODEL_BYTES:
+        raise ValueError(f"The model is larger than {MAX_MODEL_BYTES:,} bytes")
+    contents = {name: bytes(content) for name, content in files.collect()}
+    if missing := [name for name in MODEL_FILE_NAMES if name not in contents]:
+        raise FileNotFoundError(f"The model lacks {missing}")
+    shared = files.sparkSession.sparkContext.broadcast(contents)
 
     def load() -> Predict:
         import onnxruntime
         from tokenizers import Tokenizer
 
-        files = Path(SparkFiles.get(on_worker))
-        config = json.loads((files / "config.json").read_text())
-        tokenizer = Tokenizer.from_file(str(files / "tokenizer.json"))
+        config = json.loads(shared.value["config.json"])
+        tokenizer = Tokenizer.from_buffer(shared.value["tokenizer.json"])
         tokenizer.enable_truncation(MAX_MODEL_TOKENS)
         tokenizer.enable_padding(pad_id=config.get("pad_token_id") or 0)
         options = onnxruntime.SessionOptions()
         # Spark already runs one worker per core.
         options.intra_op_num_threads = 1
-        network = onnxruntime.InferenceSession(str(files / "model.onnx"), options)
+        network = onnxruntime.InferenceSession(shared.value["model.onnx"], options)
         encoded_as = {
             "input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"
         }

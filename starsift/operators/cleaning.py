@@ -6,11 +6,13 @@ The rules apply in this order, and the first row is the one with the smallest ``
 2. The rating must be a number from 1 to 5; it is cut to whole stars.
 3. Only the first row per ``review_id`` stays.
 4. Only the first row per bank and text stays, ignoring case and outer white space.
-5. The date must be an ISO date or timestamp; it becomes the UTC day.
+5. The date must be an ISO date or timestamp, or in one of any further ``date_forms`` such as
+   ``MM/DD/YYYY``; it becomes the UTC day.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starsift.defaults import DEFAULT_SOURCE, MIN_REVIEWS_PER_BANK
 from starsift.functions.arrays import first_case
-from starsift.functions.dates import utc_day
+from starsift.functions.dates import any_day
 from starsift.functions.numbers import exact_ratio, stars
 from starsift.functions.text import fingerprint, is_blank
 from starsift.operators.ranking import first_per_key, number_rows, with_first_copy
@@ -48,7 +50,9 @@ def text_key() -> Column:
     return fingerprint("bank", "review")
 
 
-def rejection_reason(duplicate_id: Column, duplicate_text: Column) -> Column:
+def rejection_reason(
+    duplicate_id: Column, duplicate_text: Column, date_forms: Sequence[str] = ()
+) -> Column:
     """The first rule that a raw row breaks, given the outcomes of rules 3 and 4; else null."""
     return first_case([
         ("missing_review", is_blank("review")),
@@ -56,20 +60,25 @@ def rejection_reason(duplicate_id: Column, duplicate_text: Column) -> Column:
         ("invalid_rating", stars("rating").isNull()),
         ("duplicate_id", duplicate_id),
         ("duplicate_text", duplicate_text),
-        ("invalid_date", utc_day("date_text").isNull()),
+        ("invalid_date", any_day("date_text", date_forms).isNull()),
     ])
 
 
-def as_clean(raw: DataFrame) -> DataFrame:
+def clean_values(date_forms: Sequence[str] = ()) -> dict[str, Column]:
+    """The columns of the clean layout, other than ``row_no``, from those of a raw row."""
+    return {
+        "review": F.col("review"),
+        "rating": stars("rating"),
+        "date": any_day("date_text", date_forms).cast("string"),
+        "bank": F.col("bank"),
+        "source": F.coalesce("source", F.lit(DEFAULT_SOURCE)),
+    }
+
+
+def as_clean(raw: DataFrame, date_forms: Sequence[str] = ()) -> DataFrame:
     """Raw rows in the clean layout."""
-    return raw.select(
-        "row_no",
-        "review",
-        stars("rating").alias("rating"),
-        utc_day("date_text").cast("string").alias("date"),
-        "bank",
-        F.coalesce("source", F.lit(DEFAULT_SOURCE)).alias("source"),
-    )
+    values = clean_values(date_forms)
+    return raw.withColumns(values).select("row_no", *values)
 
 
 def as_analysis(cleaned: DataFrame) -> DataFrame:
@@ -84,24 +93,37 @@ def _has_ids(usable: DataFrame) -> bool:
 
 
 def clean(
-    raw: DataFrame, *, null_ids: NullIds = "collapse", keep_undated: bool = False
+    raw: DataFrame,
+    *,
+    null_ids: NullIds = "collapse",
+    date_forms: Sequence[str] = (),
+    keep_undated: bool = False,
 ) -> DataFrame:
     """The rows that pass all rules. With ``keep_undated``, rule 5 leaves a null date instead."""
     rows, review_key = raw.where(is_usable()), id_key(null_ids)
     if _has_ids(rows):
         rows = first_per_key(rows, [review_key], ["row_no"])
-    rows = as_clean(first_per_key(rows, [text_key()], ["row_no"]))
+    rows = as_clean(first_per_key(rows, [text_key()], ["row_no"]), date_forms)
     return rows if keep_undated else rows.where(F.isnotnull("date"))
 
 
-def rejected(raw: DataFrame, *, null_ids: NullIds = "collapse") -> DataFrame:
-    """The raw rows that ``clean`` drops, with the ``reason``.
+def judge(
+    raw: DataFrame,
+    *,
+    null_ids: NullIds = "collapse",
+    date_forms: Sequence[str] = (),
+    skips_id_rule: Column | None = None,
+) -> DataFrame:
+    """Every raw row with the ``reason`` for which ``clean`` drops it, or null if it stays.
 
     For a duplicate, ``kept_row_no`` is the row that the same rule kept, even if a later rule drops
-    that one too. Duplicates are worked out on the keys alone; texts move at most once.
+    that one too. Duplicates are worked out on the keys alone; texts move at most once. Rule 3 does
+    not apply where ``skips_id_rule`` holds, as for the rows of a file that has no ids.
     """
     usable = raw.where(is_usable())
     review_key = id_key(null_ids if _has_ids(usable) else "keep")
+    if skips_id_rule is not None:
+        review_key = F.when(~skips_id_rule, review_key)
     keys = stage(usable.select("row_no", review_key.alias("id"), text_key().alias("text")))
 
     row_no = F.col("row_no")
@@ -111,12 +133,18 @@ def rejected(raw: DataFrame, *, null_ids: NullIds = "collapse") -> DataFrame:
     )
     displaced = with_first_copy(keys, "text", "text_first").where(same_id | same_text).drop("text")
 
-    judged = raw.join(stage(displaced), "row_no", "left").select(
+    return raw.join(stage(displaced), "row_no", "left").select(
         *raw.columns,
-        rejection_reason(same_id, same_text).alias("reason"),
+        rejection_reason(same_id, same_text, date_forms).alias("reason"),
         F.when(same_id, F.col("id_first")).otherwise(F.col("text_first")).alias("kept_row_no"),
     )
-    return judged.where(F.isnotnull("reason"))
+
+
+def rejected(
+    raw: DataFrame, *, null_ids: NullIds = "collapse", date_forms: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of ``judge`` that are dropped."""
+    return judge(raw, null_ids=null_ids, date_forms=date_forms).where(F.isnotnull("reason"))
 
 
 def input_counts(raw: DataFrame) -> DataFrame:

@@ -60,6 +60,19 @@ def normalize_feed(feed: DataFrame, apps: DataFrame) -> DataFrame:
     )
 
 
+def _collectable(feed: DataFrame, apps: DataFrame) -> DataFrame:
+    in_a_pass = feed.where(F.col("sort_order").isin(*PASSES))
+    return lookup(in_a_pass, apps.select("package_id"), ["package_id"], "semi")
+
+
+def collected_counts(feed: DataFrame, apps: DataFrame, quota: int = QUOTA_PER_APP) -> DataFrame:
+    """How many rows ``collect_quota`` gives per ``run_id`` and ``bank_id``, from the ids alone."""
+    items = _collectable(feed, apps).withColumn("review_id", item_id())
+    collected = F.least(F.count_distinct(sighting_key()), F.lit(quota)).alias("collected")
+    counts = items.groupBy("run_id", "package_id").agg(collected)
+    return lookup(counts, apps, ["package_id"]).select("run_id", "bank_id", "collected")
+
+
 def collect_quota(feed: DataFrame, apps: DataFrame, quota: int = QUOTA_PER_APP) -> DataFrame:
     """Up to ``quota`` reviews per run and configured app, numbered by ``collect_no``.
 
@@ -67,7 +80,7 @@ def collect_quota(feed: DataFrame, apps: DataFrame, quota: int = QUOTA_PER_APP)
     the first left open. An id seen earlier in the run is skipped.
     """
     scope, order = ["run_id", "package_id"], ["pass_no", "page_no", "slot_no", "item_no"]
-    items = with_review_fields(feed.where(F.col("sort_order").isin(*PASSES))).withColumn(
+    items = with_review_fields(_collectable(feed, apps)).withColumn(
         "pass_no", F.array_position(F.lit(list(PASSES)), F.col("sort_order"))
     )
     items = items.select(*scope, *order, "review", "rating", "date", "source", "review_id")

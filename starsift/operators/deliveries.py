@@ -39,7 +39,7 @@ def parse_records(files: DataFrame) -> DataFrame:
     """The data records of all accepted files in one layout, numbered within their file.
 
     A record with more fields than its header cannot be trusted; ``overlong`` then holds it as
-    written, and is null otherwise.
+    written, and is null otherwise. ``has_ids`` tells whether its file has a ``review_id`` column.
     """
     text_column = F.when(F.col("file_kind") == "analysis", "review_text").otherwise("review")
     names = [text_column if name == "review" else F.lit(name) for name in RECORD_COLUMNS]
@@ -48,11 +48,12 @@ def parse_records(files: DataFrame) -> DataFrame:
     headed = files.withColumn("header", csv_text.header("content")).select(
         "file_id",
         F.size("header").alias("width"),
+        F.array_contains(F.array_compact("header"), "review_id").alias("has_ids"),
         F.array(*[F.array_position("header", name) for name in names]).alias("places"),
         F.when(accepted, F.col("content")).alias("content"),
     )
     records = headed.select(
-        "file_id", "width", "places",
+        "file_id", "width", "has_ids", "places",
         F.posexplode(csv_text.records("content")).alias("record_no", "record"),
     )
     split = records.where(F.col("record_no") > 0).withColumn("fields", csv_text.fields("record"))
@@ -64,4 +65,5 @@ def parse_records(files: DataFrame) -> DataFrame:
             for index, name in enumerate(RECORD_COLUMNS)
         ],
         F.when(F.size("fields") > F.col("width"), F.col("record")).alias("overlong"),
+        "has_ids",
     )

@@ -30,6 +30,8 @@ _GENERAL_RECOMMENDATION = (
     "Instrument key flows (login, transfer, OTP) with funnel analytics and staged rollouts so "
     "regressions are caught before they dominate store reviews."
 )
+_OPENING = "%s\n\n== Method ==\n%s\n\n== Limits of the data ==\n%s\n\n== Snapshot =="
+_ENDING = "\n== Next steps ==\n%s"
 _HEADINGS = {
     DRIVER: "Satisfaction drivers",
     PAIN: "Pain points",
@@ -113,8 +115,8 @@ def report_lines(sections: DataFrame) -> DataFrame:
     )
 
 
-def report_text(sections: DataFrame) -> DataFrame:
-    """``report_sections`` as paragraphs in reading order: all snapshots, then bank after bank."""
+def report_text(sections: DataFrame, frame: DataFrame) -> DataFrame:
+    """Paragraphs in reading order: the opening, all snapshots, bank after bank, and the closing."""
     counts = F.transform("sentiment_counts", lambda entry: F.format_string(
         "%s=%s", F.coalesce(entry["label"], F.lit("unlabeled")), entry["n"]
     ))
@@ -127,4 +129,8 @@ def report_text(sections: DataFrame) -> DataFrame:
 
     parts = F.array(F.get("snapshot", 0), F.concat_ws("\n", *chapter))
     paragraphs = sections.select("bank", F.posexplode(parts).alias("part", "text"))
+    opening = F.format_string(_OPENING, "title", "method", "limitations")
+    around = F.create_map(F.lit(-1), opening, F.lit(2), F.format_string(_ENDING, "closing"))
+    framing = frame.select(F.lit("").alias("bank"), F.explode(around).alias("part", "text"))
+    paragraphs = paragraphs.unionByName(framing)
     return paragraphs.orderBy("part", "bank").select(ascii_fold("text").alias("value"))

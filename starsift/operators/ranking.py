@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starsift.functions import ColumnOrName
 from starsift.functions.arrays import constant
 from starsift.operators.scaling import lookup, salt, shuffle_partitions
-from starsift.sources.scratch import stage
+from starsift.sources.scratch import ScratchTable, stage
 
 # monotonically_increasing_id counts the rows of a task in this many low bits.
 _ROW_BITS = 33
@@ -68,7 +68,20 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = stage(ranged.withColumn(name, F.monotonically_increasing_id()))
     part = F.shiftright(name, _ROW_BITS).cast("int")
-    sizes = dict(placed.groupBy(part).count().collect())
-    starts = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=1)
-    start = F.get(constant(list(starts), "array<bigint>"), part)
-    return placed.withColumn(name, start + F.col(name) % (1 << _ROW_BITS))
+    before = _total_of_earlier_parts(placed, part, F.lit(1))
+    return placed.withColumn(name, before + F.col(name) % (1 << _ROW_BITS) + 1)
+
+
+def with_offsets(groups: DataFrame, order: Sequence[str], size: str, name: str) -> DataFrame:
+    """A staged copy of ``groups`` that also has the total ``size`` of all earlier in ``order``."""
+    ranged = groups.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    with ScratchTable(ranged) as placed:
+        so_far = F.sum(size).over(Window.partitionBy("_part").orderBy(*order))
+        before = _total_of_earlier_parts(placed, F.col("_part"), F.col(size))
+        return stage(placed.withColumn(name, before + so_far - F.col(size)).drop("_part"))
+
+
+def _total_of_earlier_parts(placed: DataFrame, part: Column, size: Column) -> Column:
+    sizes = dict(placed.groupBy(part).agg(F.sum(size)).collect())
+    totals = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=0)
+    return F.get(constant(list(totals), "array<bigint>"), part)

@@ -12,6 +12,9 @@ from starsift.operators.dictionaries import WordTable
 # A word is a run of letters and the marks that belong to them, in any script.
 WORD = r"[\p{L}\p{M}]+"
 _BETWEEN_WORDS = r"[^\p{L}\p{M}]+"
+_IS_NAME = r"""word IS NOT NULL AND _pieces.tokens[i] RLIKE r'\A\p{Lu}\p{Ll}'
+    AND get(_pieces.tokens, i - 1) = ' '
+    AND get(_pieces.facts, i - 2) IS NULL AND get(_pieces.tokens, i - 2) RLIKE r'\A\p{Ll}'"""
 
 
 class Glossary:
@@ -26,13 +29,31 @@ class Glossary:
     def translate(self, rows: DataFrame, text: ColumnOrName = "review") -> DataFrame:
         """Add the ``translated`` text and the number of ``translated_words`` in it.
 
-        Unknown words, punctuation and white space stay as they are.
+        Unknown words, punctuation and white space stay as they are. So does a capitalised word
+        right after an unlisted lower-case one: that is a name, as in "the branch in Bawili".
         """
         pieces = find_all(text, f"{WORD}|{_BETWEEN_WORDS}")
         described = self._english.describe(rows, pieces, "_pieces", key="lower(token)")
-        return described.withColumns({
-            "translated": F.expr("""array_join(
-                zip_with(_pieces.facts, _pieces.tokens, (new, old) -> coalesce(new, old)), ''
-            )"""),
-            "translated_words": F.expr("zeroifnull(array_size(array_compact(_pieces.facts)))"),
-        }).drop("_pieces")
+        english = F.expr(f"transform(_pieces.facts, (word, i) -> if({_IS_NAME}, NULL, word))")
+        return described.withColumn("_english", english).withColumns({
+            "translated": F.expr(
+                "array_join(zip_with(_english, _pieces.tokens, (new, old) -> nvl(new, old)), '')"
+            ),
+            "translated_words": F.expr("zeroifnull(array_size(array_compact(_english)))"),
+        }).drop("_pieces", "_english")
+
+    def gaps(self, rows: DataFrame, text: ColumnOrName = "review") -> DataFrame:
+        """Each unlisted ``word`` of which most reviews are local, with its numbers of reviews.
+
+        A review counts as local if the glossary lists more than half of its words. English words
+        occur in such reviews too, but far more often in others.
+        """
+        described = self._english.describe(rows, find_all(F.lower(text), WORD), "_words")
+        unlisted = described.selectExpr(
+            "2 * size(array_compact(_words.facts)) > size(_words.facts) AS is_local",
+            "array_distinct(filter(_words.tokens, (word, i) -> _words.facts[i] IS NULL)) AS words",
+        ).select("is_local", F.explode_outer("words").alias("word"))
+        counts = unlisted.dropna().groupBy("word").agg(
+            F.count_if("is_local").alias("local_reviews"), F.count("*").alias("review_count")
+        )
+        return counts.where(2 * F.col("local_reviews") > F.col("review_count"))

@@ -65,6 +65,13 @@ def insights_report(spark: SparkSession, folder: str) -> DataFrame:
     return run_report(spark, data.path("scored_reviews"), data.output("report"), data.tfidf()).rows
 
 
+def report_frame(spark: SparkSession, folder: str) -> DataFrame:
+    """The report job's title, method, limits and closing, with the figures that they state."""
+    data = Inputs(spark, folder)
+    job = run_report(spark, data.path("scored_reviews"), data.output("report"), data.tfidf())
+    return job.reports["frame"]
+
+
 def feed_to_insights(spark: SparkSession, folder: str) -> DataFrame:
     """All jobs in a row, from the feed to the cross-bank summary of the loaded reviews."""
     data = Inputs(spark, folder)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.jobs.collect import run_collection
-from starsift.jobs.exchange import run_export, run_import
+from starsift.jobs.collect import run_collection, run_history
+from starsift.jobs.exchange import run_export, run_import, run_raw_import
 from starsift.operators import collection, deliveries
 from starsift.plans.inputs import Inputs
 
@@ -32,6 +32,12 @@ def collection_audit(spark: SparkSession, folder: str) -> DataFrame:
     return collection.audit_collection(data["feed_items"], data["bank_apps"])
 
 
+def review_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The history job: every version of every review in the feed, and when it held."""
+    data = Inputs(spark, folder)
+    return run_history(spark, data.path("feed_items"), data.output("history.parquet")).rows
+
+
 def check_file_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivered CSV file, the required columns that it lacks."""
     data = Inputs(spark, folder)
@@ -44,6 +50,12 @@ def read_review_files(spark: SparkSession, folder: str) -> DataFrame:
     return run_import(data["review_files"], data.output("records.parquet")).rows
 
 
+def import_raw_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw import job: each delivered raw record's outcome, and its clean values if it stays."""
+    data = Inputs(spark, folder)
+    return run_raw_import(spark, data.path("review_files"), data.output("clean")).rows
+
+
 def raw_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """The export job: raw reviews as read back from the CSV files written for other tools."""
     data = Inputs(spark, folder)

@@ -7,10 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs import train
-from starsift.learning import topics, valences
-from starsift.learning.glossary import learn_glossary
-from starsift.operators.dictionaries import stop_word_list
-from starsift.operators.translation import Glossary
+from starsift.learning import valences
 from starsift.plans.inputs import Inputs
 
 # Models learn from the reviews before this day and are tested on the others.
@@ -47,18 +44,5 @@ def learn_word_valences(spark: SparkSession, folder: str) -> DataFrame:
 def discover_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Each review's mix of ten learned topics, with its main topic and that topic's terms."""
     data = Inputs(spark, folder)
-    return topics.discover_topics(data["scored_reviews"], data.stop_words())
-
-
-def translate_and_score(spark: SparkSession, folder: str) -> DataFrame:
-    """Each raw review's sentiment and theme after its local opinion words are put into English.
-
-    The tables hold no dictionary, so the glossary is learned from the reviews' star ratings.
-    """
-    data = Inputs(spark, folder)
-    entries = learn_glossary(data["raw_reviews"], data["lexicon_words"], stop_word_list())
-    translated = Glossary(entries).translate(data.texts("raw_reviews"))
-    return data.tagger().tag(translated, "translated").select(
-        "row_no", "translated", "translated_words", "sentiment_label", "sentiment_score",
-        "identified_theme", "compound",
-    )
+    scored = data["scored_reviews"]
+    return train.run_topic_discovery(scored, data.stop_words(), data.output("topics")).rows

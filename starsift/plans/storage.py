@@ -77,6 +77,12 @@ def publish_by_bank_month(spark: SparkSession, folder: str) -> DataFrame:
     return publish.slice_summary(job.rows)
 
 
+def dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard job: review figures by bank, month, theme and label, with all subtotals."""
+    data = Inputs(spark, folder)
+    return publish.run_dashboard(data["stored_reviews"], data.output("cube.parquet")).rows
+
+
 def unknown_banks(spark: SparkSession, folder: str) -> DataFrame:
     """The bank labels of the analysis file that would stop a strict load."""
     data = Inputs(spark, folder)

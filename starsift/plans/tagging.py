@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions import text
+from starsift.operators import aspects
+from starsift.operators.classifiers import onnx_model_from_table
 from starsift.operators.lexicon import Lexicon
 from starsift.operators.sentiment import with_lexicon_sentiment, with_model_sentiment
+from starsift.operators.translation import Glossary
 from starsift.plans.inputs import Inputs
 
 
@@ -88,3 +91,31 @@ def analyze_reviews_model(spark: SparkSession, folder: str) -> DataFrame:
     """The analysis job over the clean reviews, with the word model as its backend."""
     data = Inputs(spark, folder)
     return data.analysis(data.word_model())
+
+
+def analyze_reviews_transformer(spark: SparkSession, folder: str) -> DataFrame:
+    """The analysis job over the clean reviews, with the folder's neural model as its backend."""
+    data = Inputs(spark, folder)
+    return data.analysis(onnx_model_from_table(data["model_files"]))
+
+
+def aspect_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """For each theme in a raw review, the sentiment of just the clauses about that theme."""
+    data = Inputs(spark, folder)
+    return aspects.aspect_sentiment(data.texts("raw_reviews"), data.lexicon(), data.themes())
+
+
+def translate_and_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Each raw review's sentiment and theme after the glossary has put its words into English."""
+    data = Inputs(spark, folder)
+    translated = Glossary(data["glossary"]).translate(data.texts("raw_reviews"))
+    return data.tagger().tag(translated, "translated").select(
+        "row_no", "translated", "translated_words", "sentiment_label", "sentiment_score",
+        "identified_theme", "compound",
+    )
+
+
+def glossary_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that local-language reviews use but the glossary lacks, to extend it by."""
+    data = Inputs(spark, folder)
+    return Glossary(data["glossary"]).gaps(data.texts("raw_reviews"))

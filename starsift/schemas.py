@@ -60,6 +60,7 @@ FEED = Layout(
     required=("item_no", "run_id", "package_id", "sort_order", "page_no", "slot_no"),
     aliases={"store_id": ("reviewId",), "posted_text": ("at",)},
 )
+FEED_WITH_TIMES = replace(FEED, required=("item_no", "package_id", "fetched_at"))
 
 RAW = Layout(
     "raw",
@@ -107,7 +108,9 @@ LEXICON = Layout("lexicon", schema(token=TEXT, valence=DOUBLE), required=("token
 MODIFIERS = Layout("modifiers", schema(token=TEXT, kind=TEXT), required=("token", "kind"))
 STOP_WORDS = Layout("stop words", schema(token=TEXT), required=("token",))
 WEIGHTS = Layout("word weights", schema(token=TEXT, weight=DOUBLE), required=("token", "weight"))
+GLOSSARY = Layout("glossary", schema(token=TEXT, english=TEXT), required=("token", "english"))
 
+MODEL_FILES = schema(file_name=TEXT, content=T.BinaryType())
 REVIEW_FILES = schema(file_id=LONG, file_kind=TEXT, content=TEXT)
 
 STORED_BANKS = schema(bank_id=LONG, bank_name=TEXT, app_name=TEXT)

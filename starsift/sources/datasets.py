@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starsift.schemas import LEXICON, TEXT, Layout
+from starsift.schemas import LEXICON, REVIEW_FILES, TEXT, Layout
 from starsift.sources.filesystem import Location, finish_replacing, replacing
 from starsift.sources.formats import CSV_DIALECT, Part, format_of, parts_of, reader_for
 from starsift.sources.scratch import stage
@@ -107,6 +107,21 @@ def read_dataset(
     return open_dataset(spark, paths, layout, na_strings=na_strings).all_rows()
 
 
+def read_raw_files(spark: SparkSession, path: str) -> DataFrame:
+    """Delivered raw CSV files, one per row, from a folder of them or a Parquet table of files.
+
+    The files of a folder are numbered in the order of their ``path``. Each is read whole.
+    """
+    check_present(spark, path, "delivered")
+    if format_of(path) == "parquet":
+        return spark.read.schema(REVIEW_FILES).parquet(str(path)).where("file_kind = 'raw'")
+    scan = spark.read.text(str(path), wholetext=True, recursiveFileLookup=True)
+    files = stage(scan.select(F.col("value").alias("content"), *_origin(Part(scan, {}))))
+    return _with_position(files, "file_id").select(
+        "file_id", F.lit("raw").alias("file_kind"), "content", F.col("_file").alias("path")
+    )
+
+
 def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
     """Read word valences: a data set, or a ``.txt`` file as sentiment lexicons are published.
 

@@ -19,6 +19,8 @@ TABLE_SCHEMAS = {
     "modifier_words": schemas.MODIFIERS.schema,
     "stop_words": schemas.STOP_WORDS.schema,
     "classifier_weights": schemas.WEIGHTS.schema,
+    "glossary": schemas.GLOSSARY.schema,
+    "model_files": schemas.MODEL_FILES,
 }
 
 

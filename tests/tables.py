@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import random
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime, timedelta
@@ -139,6 +141,12 @@ def table_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(table_path(folder, name)).to_pylist()
 
 
+def parse_csv(content: str) -> list[list[str]]:
+    csv.field_size_limit(10**7)
+    text = io.StringIO(content.removeprefix("\N{BYTE ORDER MARK}"), newline="")
+    return [record for record in csv.reader(text) if record]
+
+
 def awkward_text(chance: random.Random) -> str | None:
     if chance.random() < 0.2:
         return chance.choice(_WHOLE_TEXTS)
@@ -209,4 +217,5 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
         "modifier_words": MODIFIERS,
         "stop_words": [(word,) for word in STOP_WORDS],
         "classifier_weights": WEIGHTS,
+        "glossary": [("ሰላም", "hello"), ("привет", "very good"), ("app", "app"), ("good", "good")],
     }

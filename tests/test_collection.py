@@ -2,12 +2,14 @@ from __future__ import annotations
 
 import json
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
 from starsift import schemas
-from starsift.jobs.collect import NothingCollectedError, run_collection
+from starsift.jobs.collect import NothingCollectedError, raw_reviews, run_collection
 from starsift.operators.collection import audit_collection, collect_quota
+from starsift.operators.history import as_of, review_versions
 from starsift.sources.tables import read_table
 from tests.tables import APPS, frame, tuples, write_parquet
 
@@ -73,3 +75,19 @@ def test_an_empty_collection_fails_and_keeps_the_old_output(spark, apps, tmp_pat
     with pytest.raises(NothingCollectedError):
         run_collection(spark, feed, tmp_path / "raw", apps)
     assert (tmp_path / "raw" / "old.csv").exists()
+
+
+def test_row_numbers_follow_run_app_and_order_of_collection(spark, awkward_folder, apps, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    feed = read_table(spark, awkward_folder, "feed_items").replace(-2, None, "run_id")
+    rows = raw_reviews(feed, apps, quota=70).join(apps.select("bank", "bank_id"), "bank")
+    numbers = [row[-1] for row in tuples(rows, "run_id", "bank_id", "collect_no", "row_no")]
+    assert numbers == list(range(1, collect_quota(feed, apps, 70).count() + 1))
+
+
+def test_the_history_shows_the_store_at_any_time(spark, awkward_folder):
+    feed = read_table(spark, awkward_folder, "feed_items")
+    columns = ["package_id", "review_id", "review", "rating"]
+    then = tuples(as_of(review_versions(feed), datetime(2025, 3, 9, 2, 30)), *columns)
+    known_then = review_versions(feed.where("fetched_at <= TIMESTAMP_NTZ '2025-03-09 02:30:00'"))
+    assert then == tuples(known_then.where("valid_to IS NULL"), *columns) != []

@@ -73,6 +73,8 @@ def test_the_commands_chain_into_each_other(data, tmp_path, capsys):
         f"retire --store @/store {apps}": "",
         f"verify --store @/store {apps}": "Alder Savings",
         "publish --store @/store --output @/published": "",
+        "dashboard --store @/store --output @/cube": "",
+        f"history {feed} --output @/history": "",
         "charts --input @/analysis --output @/charts": "",
         "report --input @/analysis --output @/report": "",
         f"query null_audit --tables {data.folder} --save @/audit": "total_reviews",
@@ -80,7 +82,7 @@ def test_the_commands_chain_into_each_other(data, tmp_path, capsys):
     for command, expected in commands.items():
         assert main(command.replace("@", str(tmp_path)).split()) == 0
         assert expected in capsys.readouterr().out
-    assert len(list(tmp_path.iterdir())) == 10
+    assert len(list(tmp_path.iterdir())) == 12
 
 
 @pytest.mark.parametrize(("command", "message"), [

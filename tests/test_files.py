@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import csv
 import gzip
-import io
 import json
 import random
 import shutil
@@ -28,7 +26,7 @@ from starsift.sources.datasets import (
     write_dataset,
 )
 from starsift.sources.tables import read_table
-from tests.tables import APPS, frame, table_rows, tuples
+from tests.tables import APPS, frame, parse_csv, table_rows, tuples
 
 REQUIRED = {
     "raw": {"review", "rating", "date", "bank"},
@@ -37,18 +35,12 @@ REQUIRED = {
 }
 
 
-def parse(content: str) -> list[list[str]]:
-    csv.field_size_limit(10**7)
-    text = io.StringIO(content.removeprefix("\N{BYTE ORDER MARK}"), newline="")
-    return [record for record in csv.reader(text) if record]
-
-
 @pytest.mark.parametrize("folder", ["sample_folder", "awkward_folder"])
 def test_import_agrees_with_the_csv_module(spark, request, folder, tmp_path):
     folder = request.getfixturevalue(folder)
     sound, overlong, refused = [], [], []
     for file in table_rows(folder, "review_files"):
-        header, *records = parse(file["content"]) or [[]]
+        header, *records = parse_csv(file["content"]) or [[]]
         if not REQUIRED.get(file["file_kind"], {None}) <= set(header):
             refused.append((file["file_id"],))
             continue
@@ -78,7 +70,7 @@ def test_any_text_survives_csv_and_other_tools_read_the_same(spark, tmp_path):
     table = frame(spark, "a string, n int, b string", rows)
     assert sorted(tuples(write_dataset(table, tmp_path / "out")), key=lambda row: row[1]) == rows
 
-    files = [parse(part.read_bytes().decode()) for part in (tmp_path / "out").glob("*.csv")]
+    files = [parse_csv(part.read_bytes().decode()) for part in (tmp_path / "out").glob("*.csv")]
     assert sorted(record for _, *records in files for record in records) == sorted(
         [a or "", str(number), b or ""] for a, number, b in rows
     )

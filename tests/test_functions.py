@@ -6,11 +6,12 @@ import unicodedata
 from collections import Counter
 from datetime import date
 
+import pytest
 import regex
 from pyspark.sql import functions as F
 
 from starsift.functions import arrays, labels, numbers, text
-from starsift.functions.dates import month_label, utc_day
+from starsift.functions.dates import any_day, month_label, utc_day
 from tests.tables import awkward_text, evaluate
 
 TEXTS = [awkward_text(random.Random(seed)) for seed in range(300)]
@@ -150,3 +151,20 @@ def test_tally_counts_like_a_counter(spark):
 def test_let_evaluates_each_step_once(spark):
     draws = arrays.let(n=F.col("x"), draw="uuid()", all="transform(sequence(1, $n), i -> $draw)")
     assert [len(set(row)) for row in evaluate(spark, draws, [5, 5], "int")] == [1, 1]
+
+
+def test_stars_are_not_rounded_by_a_double(spark):
+    check(spark, numbers.stars("x"), {
+        "4.99999999999999999": 4, "0.99999999999999999": None, "5.00000000000000001": None,
+        f"1.{'9' * 60}": 1, "500e-2": 5, "0.050E+2": 5, "+04.5": 4, "50": None, "-3": None,
+    })
+
+
+def test_dates_in_further_forms(spark):
+    check(spark, any_day("x", ["MM/DD/YYYY", "DD/MM/YYYY", "D.M.YYYY"]), {
+        "2024-01-15": date(2024, 1, 15), " 01/02/2024\xa0": date(2024, 1, 2),
+        "15/01/2024": date(2024, 1, 15), "5.1.2024": date(2024, 1, 5), "5x1x2024": None,
+        "1/2/2024": None, "02/30/2024": None, "01/02/0000": None, "01/02/2024 x": None, None: None,
+    })
+    with pytest.raises(ValueError, match="date form"):
+        any_day("x", ["MM/DD/YY"])

@@ -8,11 +8,12 @@ from starsift import schemas
 from starsift.jobs.reporting import NOTE_FILE, run_charts, run_report
 from starsift.operators import insights, narrative, summaries
 from starsift.operators.keywords import TfIdf
-from starsift.plans.findings import insights_report
+from starsift.plans.findings import insights_report, report_frame
 from starsift.plans.sql import sql_for
-from tests.compare import run_sql
-from tests.tables import APPS, dicts, frame, tuples, write_parquet
+from tests.compare import assert_matches_sql, run_sql
+from tests.tables import APPS, dicts, frame, tuples, write_parquet, write_tables
 
+PROSE_COLUMNS = ("title", "method", "limitations", "closing")
 OPINIONS = [
     (5, "positive", "Design", "nice look"), (5, "positive", "Design", "nice menu"),
     (4, "positive", "Speed", "fast"), (4, "neutral", "Wishes", "add loans"),
@@ -79,10 +80,26 @@ def test_the_written_report_reads_in_order(spark, tmp_path):
         "Pain points:", "- Access (concentrated", "- Speed (concentrated",
         "Recommendations:", "- Address Access", "- Address Speed",
     ]
-    starts = ["Alder: n=8", "Bergen: n=8", "", "== Alder", *chapter, "", "== Bergen", *chapter]
+    starts = [
+        "What users say", "", "== Method", "This report rests on 16 reviews of 2 banks.", "",
+        "== Limits of the data", "Reviews skew", "", "== Snapshot", "Alder: n=8", "Bergen: n=8", "",
+        "== Alder", *chapter, "", "== Bergen", *chapter, "", "== Next steps", "Next, check",
+    ]
     assert [line[: len(s)] for line, s in zip(text.splitlines(), starts, strict=True)] == starts
 
 
+@pytest.mark.parametrize("is_empty", [False, True])
+def test_the_frame_states_the_measured_figures(spark, awkward_folder, tmp_path, is_empty):
+    folder = write_tables(tmp_path, {}) if is_empty else awkward_folder
+    found = report_frame(spark, folder)
+    assert_matches_sql(found.drop(*PROSE_COLUMNS), sql_for("frame_figures"), folder)
+    (row,) = dicts(found)
+    assert all(row[name] and "null" not in row[name] for name in PROSE_COLUMNS)
+    for name in found.drop(*PROSE_COLUMNS).columns:
+        stated_in = "method" if name.endswith("_count") else "limitations"
+        assert row[name] is None or str(row[name]) in row[stated_in]
+
+
 @pytest.mark.parametrize("folder", ["sample_folder", "awkward_folder"])
 def test_report_lines_put_the_findings_into_words(spark, request, folder):
     folder = request.getfixturevalue(folder)

@@ -5,12 +5,15 @@ from __future__ import annotations
 import random
 import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.operators import cleaning, dictionaries, ranking, scaling
+from starsift.jobs.collect import raw_reviews
+from starsift.operators import cleaning, dictionaries, duplicates, loading, ranking, scaling
+from starsift.operators.summaries import sentiment_mix
 from starsift.plans.catalog import named_queries
 from starsift.plans.inputs import Inputs
 from starsift.plans.sql import sql_for
@@ -47,6 +50,43 @@ def test_cleaning_thins_every_key_out_before_its_two_shuffles(data):
     assert steps == ["Exchange", "1, Partial"] * 2
 
 
+def shuffles_carrying(rows, column: str) -> int:
+    """How many exchanges of the plan move ``column``, on its own or within a struct."""
+
+    def count(node) -> int:
+        below = [node.children().apply(n) for n in range(node.children().size())]
+        is_wide = node.nodeName() == "Exchange" and re.search(rf"\b{column}:", node.schemaString())
+        return bool(is_wide) + sum(map(count, below))
+
+    return count(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def test_texts_cross_as_few_shuffles_as_they_must(data, nothing_is_small):
+    assert shuffles_carrying(duplicates.first_per_id(data["raw_reviews"]), "review") == 1
+    assert shuffles_carrying(duplicates.first_per_text(data["raw_reviews"]), "review") == 1
+    # The stored and the incoming rows move once each.
+    merged = loading.upsert(data["stored_reviews"], data["stored_reviews"], "review_id")
+    assert shuffles_carrying(merged, "review_text") == 2
+
+
+def test_collected_texts_are_numbered_without_a_sort_or_a_copy(data):
+    rows = raw_reviews(data["feed_items"], data["bank_apps"])
+    assert shuffles_carrying(rows, "review") == 2
+    assert "rangepartitioning" not in plan_of(rows) and "content" in plan_of(rows)
+
+
+def test_the_sentiment_mix_takes_any_number_of_labels(spark):
+    scored = spark.range(120_000).selectExpr("string(id % 2) bank", "string(id) sentiment_label")
+    assert sentiment_mix(scored).agg(F.count("*"), F.sum("review_count")).first() == (240000, 120000)
+
+
+def test_a_released_scratch_table_is_gone(spark):
+    with scratch.ScratchTable(spark.range(3)) as rows:
+        files = [Path(file.removeprefix("file:")) for file in rows.inputFiles()]
+        assert rows.count() == 3 and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
 def test_keywords_shuffle_totals_and_not_texts(data):
     plan = plan_of(data.tfidf().top_terms(data["scored_reviews"]))
     above, below = plan.split("partial_sum(weight")

@@ -2,13 +2,24 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import onnxruntime
 import pytest
+from tokenizers import Tokenizer
 
 from starsift import schemas
-from starsift.operators.classifiers import PythonModel, WordWeights, onnx_model
+from starsift.operators.classifiers import (
+    PythonModel,
+    WordWeights,
+    onnx_model,
+    onnx_model_from_table,
+)
 from starsift.operators.lexicon import Lexicon
 from starsift.operators.sentiment import with_lexicon_sentiment, with_model_sentiment
-from tests.tables import LEXICON, MODIFIERS, WEIGHTS, frame, tuples
+from starsift.plans.sql import sql_for
+from starsift.plans.tagging import analyze_reviews_transformer
+from tests.compare import run_sql
+from tests.tables import LEXICON, MODIFIERS, WEIGHTS, dicts, frame, table_rows, tuples
 from tests.tiny_network import write_network
 
 
@@ -106,3 +117,25 @@ def test_an_onnx_network_runs_in_the_workers(spark, tmp_path):
     rows = reviews(spark, "good app, good", "bad", ("", "1"), None, "ok", "ሰላም").coalesce(1)
     expected = verdicts(with_model_sentiment(rows, weights))
     assert verdicts(with_model_sentiment(rows, network)) == expected
+
+
+def test_the_transformer_job_agrees_with_the_network_run_text_by_text(spark, sample_folder):
+    files = {row["file_name"]: row["content"] for row in table_rows(sample_folder, "model_files")}
+    tokenizer = Tokenizer.from_buffer(files["tokenizer.json"])
+    network = onnxruntime.InferenceSession(files["model.onnx"])
+
+    expected = run_sql(sql_for("analyze_reviews_lexicon"), sample_folder).sort_by("review_id")
+    found = dicts(analyze_reviews_transformer(spark, sample_folder).orderBy("review_id"))
+    for row, usual in zip(found, expected.to_pylist(), strict=True):
+        ids = np.array([tokenizer.encode(usual["review_text"][:512]).ids])
+        inputs = {"input_ids": ids, "attention_mask": np.ones_like(ids)}
+        negative, positive = network.run(None, inputs)[0][0]
+        score = 1 / (1 + np.exp(-abs(positive - negative)))
+        label = "neutral" if score <= 0.55 else "positive" if positive > negative else "negative"
+        verdict = {"sentiment_label": label, "sentiment_score": score}
+        assert row == pytest.approx(usual | verdict, abs=1e-5)
+
+
+def test_an_incomplete_model_is_refused(spark):
+    with pytest.raises(FileNotFoundError, match="model.onnx"):
+        onnx_model_from_table(frame(spark, schemas.MODEL_FILES, [("config.json", b"{}")]))

@@ -3,13 +3,12 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from starsift.functions.labels import star_label
+from starsift.functions.numbers import stars
 from starsift.functions.text import is_mostly_non_latin
-from starsift.learning.glossary import learn_glossary
-from starsift.operators.dictionaries import stop_word_list
 from starsift.operators.translation import Glossary
 from starsift.plans.inputs import Inputs
-from starsift.plans.models import translate_and_score
 from starsift.plans.sql import sql_for
+from starsift.plans.tagging import translate_and_score
 from tests.compare import assert_same_rows, run_sql
 from tests.tables import dicts, frame, tuples
 
@@ -29,31 +28,28 @@ def test_a_glossary_lets_the_english_rules_read_mixed_reviews(spark, awkward_fol
     ]
 
 
-def test_only_unknown_local_words_with_an_opinion_are_learned(spark):
-    # The words of these reviews are made up for the test.
-    kinds = {
-        "ба ве ло ми": "5", "ба ве ло ру": "1", "the app is shiny": "5", "а б в top": "5",
-        "а б в": "1",
-    }
-    rows = [(f"{text} {n}", rating) for text, rating in kinds.items() for n in range(30)]
-    rows += [("а б в one-off", "1")] * 200 + [(None, "x")]
-    raw = frame(spark, "review string, rating string", rows)
-    known = frame(spark, "token string", [("top",)])
-    assert tuples(learn_glossary(raw, known, ["the"])) == [("ми", "good"), ("ру", "bad")]
-    assert tuples(learn_glossary(raw.limit(0), known, ["the"])) == []
+def test_a_name_that_is_also_a_local_word_stays_and_gaps_are_found(spark):
+    # The glossary and its language are made up for the test.
+    glossary = Glossary(frame(spark, "token string, english string", [("mabo", "bad"), ("ki", "app")]))
+    texts = ["Mabo ki", "good branch in Mabo", "ki Mabo zuzu", "ki in mabo", "zuzu. Mabo ki"]
+    rows = frame(spark, "review string", zip(texts))
+    assert [text for _, text in tuples(glossary.translate(rows), "review", "translated")] == [
+        "bad app", "good branch in Mabo", "app bad zuzu", "app in bad", "zuzu. bad app",
+    ]
+    assert tuples(glossary.gaps(rows)) == [("zuzu", 2, 2)]
 
 
-def test_a_learned_glossary_reads_local_reviews_that_it_has_not_seen(spark, sample_folder):
-    data = Inputs(spark, sample_folder)
-    entries = learn_glossary(data["raw_reviews"], data["lexicon_words"], stop_word_list())
-    local = data["scored_reviews"].where(is_mostly_non_latin("review_text")).where("rating != 3")
-    tagged = data.tagger().tag(Glossary(entries).translate(local, "review_text"), "translated")
+def test_translated_reviews_get_themes_and_sentiments_that_fit_their_stars(spark, sample_folder):
+    local = Inputs(spark, sample_folder)["raw_reviews"].where(is_mostly_non_latin("review"))
+    rated = local.select("row_no", stars("rating").alias("stars")).where("stars != 3")
     sided = F.col("sentiment_label") != "neutral"
-    right = F.col("sentiment_label") == star_label(F.col("rating"))
-    coverage, accuracy = tagged.agg(
-        F.avg(sided.cast("int")), F.avg(F.when(sided, right.cast("int")))
+    right = F.col("sentiment_label") == star_label(F.col("stars"))
+    coverage, accuracy, themed = translate_and_score(spark, sample_folder).join(rated, "row_no").agg(
+        F.avg(sided.cast("int")),
+        F.avg(F.when(sided, right.cast("int"))),
+        F.avg((F.col("identified_theme") != "General Feedback").cast("int")),
     ).first()
-    assert coverage >= 0.4 and accuracy >= 0.85
+    assert coverage >= 0.4 and accuracy >= 0.85 and themed >= 0.2
 
 
 def test_reviews_without_local_words_are_tagged_as_ever(spark, sample_folder):
