@@ -136,24 +136,25 @@ class QualityRules:
         gives one row, so an empty table stays empty. A null or empty text fails the base rules, a
         long one is measured whole, and a document right at a cutoff is kept.
         """
-        return self._verdicts(documents, labels, carried=F.lit(0)).drop("row", "content", "stratum")
+        return self._verdicts(self.measure(documents), labels).drop("content", "stratum")
 
     def keep(self, documents: DataFrame, labels: DataFrame) -> DataFrame:
         """The rows that ``judge`` keeps, with all their columns."""
-        return self._verdicts(documents, labels, F.struct("*")).where("kept").select("row.*")
+        measured = self.measure(documents, F.struct("*").alias("row"))
+        return self._verdicts(measured, labels).where("kept").select("row.*")
 
-    def _verdicts(self, documents: DataFrame, labels: DataFrame, carried: Column) -> DataFrame:
-        measured = stage(self.measure(documents, carried))
+    def _verdicts(self, measured: DataFrame, labels: DataFrame) -> DataFrame:
+        measured = stage(measured)
         cutoffs = stage(self.calibrate(measured, labels).select("stratum", "strictness"))
         within = F.coalesce(F.col("severity") <= F.col("strictness"), F.lit(True))
         judged = lookup(measured, cutoffs, ["stratum"], "left")
         return judged.withColumn("kept", ~F.col("base_failed") & within)
 
-    def measure(self, documents: DataFrame, carried: Column) -> DataFrame:
-        """All that is known of each document without labels, with ``carried`` as column ``row``."""
+    def measure(self, documents: DataFrame, *carried: Column) -> DataFrame:
+        """All that is known of each document without labels, and the ``carried`` columns."""
         stratum = F.to_json(F.array(*[F.col(name).cast("string") for name in self.strata]))
         counted = documents.select(
-            carried.alias("row"),
+            *carried,
             "doc_id",
             stratum.alias("stratum"),
             F.xxhash64("text").alias("content"),
