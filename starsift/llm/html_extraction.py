@@ -9,7 +9,8 @@ apart from lists of links and what the page itself marks as a menu, advert, comm
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
@@ -31,6 +32,12 @@ _KERNEL = _BELL / _BELL.sum()
 _MAX_LINK_SHARE = 0.75
 # A region counts this many times if the page calls it its article, or if the headline leads to it.
 _SIGNPOSTED_WEIGHT = 8
+# A region within the article's frame continues it if it has this share of the best one's text.
+_CONTINUATION_SHARE = 0.25
+# A headline with more lines of furniture between it and the article is the name of the site.
+_MAX_HEADLINE_GAP = 2
+# The tags between two lines of which the second is one link: an end, a start, and the link's two.
+_TAGS_OF_ONE_LINK = 4
 
 
 def main_text(html: ColumnOrName) -> Column:
@@ -54,17 +61,12 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
 
 def article_of(html: str) -> str:
-    lines, elements = read_lines(html)
-    eligible = _eligible_lines(lines, elements)
-    ratios = [
-        (len(line.text) - line.link_chars) / max(line.tags, 1) if usable else 0.0
-        for line, usable in zip(lines, eligible)
-    ]
-    if not any(ratios):
+    page = _Page(*read_lines(html))
+    ratios = np.array(page.prose_chars) / [max(line.tags, 1) for line in page.lines] * page.eligible
+    if not ratios.any():
         return ""
-    dense = dense_lines(np.array(ratios)) & eligible
-    chosen = _article_lines(lines, elements, eligible, dense) & eligible
-    return "\n".join(lines[number].text for number in np.flatnonzero(chosen).tolist())
+    chosen = page.article_lines(dense_lines(ratios)) & page.eligible
+    return "\n".join(page.lines[number].text for number in np.flatnonzero(chosen).tolist())
 
 
 def dense_lines(ratios: np.ndarray) -> np.ndarray:
@@ -80,68 +82,106 @@ def dense_lines(ratios: np.ndarray) -> np.ndarray:
     return dense
 
 
-def _eligible_lines(lines: list[Line], elements: list[Element]) -> np.ndarray:
-    """Which lines are neither mostly links nor within the page's furniture."""
-    headlines = np.array([line.is_headline for line in lines], bool)
-    prose = np.array([line.link_chars <= _MAX_LINK_SHARE * len(line.text) for line in lines], bool)
-    eligible, in_main = prose.copy(), set()
-    chars_before = [0, *accumulate(len(line.text) - line.link_chars for line in lines)]
-    for element in elements:
-        inside = slice(element.first_line, element.end_line)
-        if element.is_main or element.parent in in_main:
-            in_main.add(element)
-        if element.is_furniture:
-            # A frame around the headline and most of the text is misnamed, as page-wide forms are.
-            chars = chars_before[element.end_line] - chars_before[element.first_line]
-            if not (2 * chars > chars_before[-1] and headlines[inside][:-1].any()):
-                eligible[inside] = False
-        elif element.tag == "header":
-            eligible[inside] &= headlines[inside] & (element in in_main)
-    return eligible
-
-
-def _article_lines(
-    lines: list[Line], elements: list[Element], eligible: np.ndarray, dense: np.ndarray
-) -> np.ndarray:
-    """Which lines lie in the region with the most dense text, or belong with it."""
-    region_of, main_of = _regions(elements, eligible)
-    numbers = np.flatnonzero(dense).tolist()
-    mass: Counter[Element] = Counter()
-    for number in numbers:
-        mass[region_of[number]] += len(lines[number].text) - lines[number].link_chars
-
-    headlines = [n for n, line in enumerate(lines) if line.is_headline and eligible[n]]
-    led_to = next((region_of[n] for n in numbers if headlines and n > headlines[-1]), None)
-
-    def weight(region: Element) -> int:
-        return mass[region] * _SIGNPOSTED_WEIGHT ** ((region in main_of) + (region is led_to))
-
-    best = max(mass, key=weight)
-    if best in main_of and main_of[best].tag == "article":
-        parts = [main_of[best]]
-    else:
+class _Page:
+    """A page's lines, which of them are ``eligible`` for its article, and the regions they form."""
+
+    def __init__(self, lines: list[Line], elements: list[Element]):
+        self.lines = lines
+        self.prose_chars = [len(line.text) - line.link_chars for line in lines]
+        self._main_of: dict[Element, Element] = {}
+        for element in elements:
+            if main := element if element.is_main else self._main_of.get(element.parent):
+                self._main_of[element] = main
+        self.eligible, self._headlines = self._without_furniture(elements)
+
+        # A line's region is the innermost one with several lines. A line alone in a div is boxed.
+        self._region_of, self._boxed = [elements[0]] * len(lines), np.zeros(len(lines), bool)
+        eligible_before = [0, *accumulate(self.eligible.tolist())]
+        for element in filter(lambda element: element.is_region, elements):
+            first, end = element.first_line, element.end_line
+            if element.is_main or eligible_before[end] - eligible_before[first] > 1:
+                self._region_of[first:end] = [element] * (end - first)
+                self._boxed[first:end] = False
+            elif element.tag == "div":
+                self._boxed[first:end] = True
+
+    def _without_furniture(self, elements: list[Element]) -> tuple[np.ndarray, list[int]]:
+        """Which lines are neither links nor furniture, and the headlines outside site headers."""
+        is_headline = np.array([line.is_headline for line in self.lines], bool)
+        prose = [line.link_chars <= _MAX_LINK_SHARE * len(line.text) for line in self.lines]
+        eligible = np.array(prose, bool) | is_headline
+        # A lone link between two lines of prose is a part of it.
+        is_one_link = np.array([line.tags <= _TAGS_OF_ONE_LINK for line in self.lines], bool)
+        eligible[1:-1] |= is_one_link[1:-1] & eligible[:-2] & eligible[2:]
+
+        leads, chars_before = is_headline.copy(), [0, *accumulate(self.prose_chars)]
+        for element in elements:
+            inside = slice(element.first_line, element.end_line)
+            if element.is_furniture:
+                # What holds the headline and most of the text is misnamed, like a page-wide form.
+                chars = chars_before[element.end_line] - chars_before[element.first_line]
+                if not (2 * chars > chars_before[-1] and is_headline[inside][:-1].any()):
+                    eligible[inside] = False
+            elif element.is_header:
+                heads_page = element.parent.tag in ("", "html", "body")
+                eligible[inside] &= is_headline[inside] & (not heads_page)
+                leads[inside] &= element in self._main_of
+        return eligible, np.flatnonzero(leads & eligible).tolist()
+
+    def article_lines(self, dense: np.ndarray) -> np.ndarray:
+        """Which lines lie in the region with the most dense text, or belong with it."""
+        numbers = np.flatnonzero(dense).tolist()
+        mass, unboxed = Counter(), Counter()
+        for number in numbers:
+            mass[self._region_of[number]] += self.prose_chars[number]
+            unboxed[self._region_of[number]] += self.prose_chars[number] * (not self._boxed[number])
+        following = np.searchsorted(numbers, self._headlines, side="right").tolist()
+        led_to = {self._region_of[numbers[place]] for place in following if place < len(numbers)}
+
+        def weight(region: Element) -> int:
+            signposts = (region in self._main_of) + (region in led_to)
+            return mass[region] * _SIGNPOSTED_WEIGHT**signposts
+
+        best, chosen = max(mass, key=weight), np.zeros(len(self.lines), bool)
+        main = self._main_of.get(best)
+        if main and main.tag == "article":
+            chosen[main.first_line : main.end_line] = True
+            chosen[self._headline_before(main)] = True
+            return chosen
+
+        headline = self._headline_before(best)
+        chosen[headline] = True
+        frame = best
+        if headline and self.eligible[headline[0] : best.first_line].all():
+            frame = self._region_of[headline[0]]
         # An article that adverts interrupt continues in regions of the same class.
-        parts = [part for part in mass if part.classes == best.classes] if best.classes else [best]
-
-    chosen = np.zeros(len(lines), bool)
-    for part in parts:
-        chosen[part.first_line : part.end_line] = True
-    if not chosen[headlines].any():
-        chosen[[n for n in headlines if n < best.first_line][-1:]] = True
-    return chosen
-
-
-def _regions(
-    elements: list[Element], eligible: np.ndarray
-) -> tuple[list[Element], dict[Element, Element]]:
-    """Each line's innermost region of several lines, and each element's nearest main element."""
-    eligible_before = [0, *accumulate(eligible.tolist())]
-    region_of, main_of = [elements[0]] * len(eligible), {}
-    for element in elements:
-        first, end = element.first_line, element.end_line
-        if element.is_main or element.parent in main_of:
-            main_of[element] = element if element.is_main else main_of[element.parent]
-        several_lines = eligible_before[end] - eligible_before[first] > 1
-        if element.is_main or (element.is_region and several_lines):
-            region_of[first:end] = [element] * (end - first)
-    return region_of, main_of
+        parts = {best, frame} | {
+            region
+            for region in mass
+            if (best.classes and region.classes == best.classes)
+            or (region.parent is frame and unboxed[region] >= _CONTINUATION_SHARE * mass[best])
+        }
+        for first, last in self._spans(parts):
+            chosen[first : last + 1] = True
+        return chosen
+
+    def _headline_before(self, region: Element) -> list[int]:
+        """The line of the headline that leads to a region without one of its own, if any."""
+        nearest = [number for number in self._headlines if number < region.end_line][-1:]
+        return [
+            number for number in nearest
+            if number < region.first_line
+            and np.count_nonzero(~self.eligible[number : region.first_line]) <= _MAX_HEADLINE_GAP
+        ]
+
+    def _spans(self, regions: set[Element]) -> Iterator[tuple[int, int]]:
+        """Each region's first and last line. Boxes at the edges of running text are left out."""
+        lines_of = defaultdict(list)
+        for number in np.flatnonzero(self.eligible).tolist():
+            lines_of[self._region_of[number]].append(number)
+        for region in regions & lines_of.keys():
+            own = lines_of[region]
+            running = [n for n in own if self.lines[n].is_headline or not self._boxed[n]]
+            chars = [sum(self.prose_chars[n] for n in numbers) for numbers in (running, own)]
+            kept = running if 2 * chars[0] > chars[1] else own
+            yield kept[0], kept[-1]

@@ -50,7 +50,9 @@ _FURNITURE_WORDS = frozenset(
 )
 # A name such as "has-sidebar" or "tag-social" describes an element's page and not the element.
 _DESCRIBING_WORDS = frozenset("has with no without and tag category".split())
+_NEVER_FURNITURE = frozenset("html body main h1 h2 h3".split())
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MARKUP_START = re.compile("<[a-zA-Z/!?]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -64,6 +66,7 @@ class Element:
     first_line: int
     end_line: int = 0
     is_furniture: bool = False
+    is_header: bool = False
     is_main: bool = False
     is_unseen: bool = False
     is_link: bool = False
@@ -109,11 +112,13 @@ class _LineReader(HTMLParser):
         element.is_unseen = parent.is_unseen or tag in _UNSEEN
         element.is_link = parent.is_link
         element.is_furniture = tag in _FURNITURE_TAGS
+        element.is_header = tag == "header"
         element.is_main = tag in ("main", "article")
         if attrs:
             _apply_attributes(element, {name: value or "" for name, value in attrs})
         # An advert within a line has no lines of its own to lose, so it is skipped like a script.
-        element.is_unseen |= element.is_furniture and tag in ("span", "ins")
+        if element.is_furniture and tag not in _BLOCKS and "-" not in tag and not self._open["pre"]:
+            element.is_unseen = True
         self._open[tag] += 1
         self.elements.append(element)
 
@@ -131,7 +136,9 @@ class _LineReader(HTMLParser):
                 self._link_chars += len(" ".join(data.split()))
 
     def finish(self) -> None:
-        self.close()
+        # The parser holds back a tag or comment that never ends, and would now pass it off as text.
+        if not _MARKUP_START.match(self.rawdata):
+            self.close()
         self._end_line()
         self._close_up_to(self.elements[0])
         self.elements[0].end_line = len(self.lines)
@@ -164,17 +171,18 @@ def _apply_attributes(element: Element, attributes: dict[str, str]) -> None:
     element.classes, role = attributes.get("class", ""), attributes.get("role")
     element.is_link |= element.tag == "a" and "href" in attributes
     element.is_main |= role == "main" or attributes.get("itemprop") == "articleBody"
-    if element.tag not in ("html", "body"):
-        named = _names_furniture(element.classes) or _names_furniture(attributes.get("id", ""))
-        element.is_furniture |= named or role in _FURNITURE_ROLES
+    if element.tag not in _NEVER_FURNITURE:
+        words = _name_words(element.classes) | _name_words(attributes.get("id", ""))
+        element.is_furniture |= not words.isdisjoint(_FURNITURE_WORDS) or role in _FURNITURE_ROLES
+        element.is_header |= element.tag == "div" and not words.isdisjoint(("header", "head"))
         styled_away = _HIDDEN_STYLE.search(attributes.get("style", ""))
         element.is_unseen |= "hidden" in attributes or styled_away is not None
 
 
 @lru_cache(maxsize=4096)
-def _names_furniture(names: str) -> bool:
+def _name_words(names: str) -> frozenset[str]:
     each = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names.split())
-    return any(words & _FURNITURE_WORDS and not words & _DESCRIBING_WORDS for words in each)
+    return frozenset().union(*[words for words in each if words.isdisjoint(_DESCRIBING_WORDS)])
 
 
 def read_lines(html: str) -> tuple[list[Line], list[Element]]:
