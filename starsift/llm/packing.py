@@ -167,14 +167,16 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Pattern]
 def _plan(histogram: Mapping[int, int], capacity: int, partners_of_long: int) -> list[Pattern]:
     stock, patterns = _Stock(histogram, capacity), []
     while stock.counts.any():
-        lengths, repeats = stock.open_sequences()
-        gap = capacity - sum(lengths)
-        most = partners_of_long if 2 * lengths[0] > capacity else _LARGEST_COMPLEMENT
-        while repeats and (complement := stock.complement(gap, most)):
-            used = stock.consume(complement, repeats)
-            patterns.append(Pattern(lengths + complement, used))
-            repeats -= used
-        patterns += _best_fit(stock, Pattern(lengths, repeats))
+        longest = stock.longest_within(capacity)
+        in_stock, fitting = int(stock.counts[longest]), capacity // longest
+        # Short pieces open a sequence together, and leave no more room than a complement can fill.
+        opening = (longest,) * min(max(fitting - _LARGEST_COMPLEMENT + 1, 1), in_stock)
+        most = partners_of_long if fitting == 1 else _LARGEST_COMPLEMENT
+        if lengths := stock.complete(opening, most):
+            patterns.append(Pattern(lengths, stock.consume(lengths, in_stock)))
+        else:
+            opened = stock.consume(opening, max(in_stock // fitting, 1))
+            patterns += _best_fit(stock, Pattern(opening, opened))
     return patterns
 
 
@@ -196,16 +198,10 @@ class _Stock:
         """The longest length in stock that fits into ``gap``, or 0."""
         return int(np.flatnonzero(self.counts[: gap + 1]).max(initial=0))
 
-    def open_sequences(self) -> Pattern:
-        """Start as many sequences as the longest pieces need, with room left for a complement."""
-        longest = self.longest_within(self.capacity)
-        in_stock, fitting = int(self.counts[longest]), self.capacity // longest
-        start = (longest,) * min(max(fitting - _LARGEST_COMPLEMENT + 1, 1), in_stock)
-        return Pattern(start, self.consume(start, max(in_stock // fitting, 1)))
-
-    def complement(self, gap: int, most: int) -> tuple[int, ...] | None:
-        """The fewest available pieces, up to ``most``, whose lengths sum to ``gap``."""
-        return next(filter(None, (self._search(gap, k + 1, ()) for k in range(most))), None)
+    def complete(self, opening: tuple[int, ...], most: int) -> tuple[int, ...] | None:
+        """``opening`` with the fewest available pieces, up to ``most``, that fill it exactly."""
+        gap = self.capacity - sum(opening)
+        return next(filter(None, (self._search(gap, k, opening) for k in range(most + 1))), None)
 
     def _search(self, gap: int, k: int, chosen: tuple[int, ...]) -> tuple[int, ...] | None:
         """Long pieces are tried first, since they are the hardest to place later."""
