@@ -58,7 +58,7 @@ from starsift.llm.ngrams import (
     extend_path,
     tokens_of,
 )
-from starsift.llm.tasks import SLICE_BYTES, Batches, map_batches, text_slices, whole_text
+from starsift.llm.tasks import SLICE_BYTES, Batches, map_batches, slices, text_slices, whole_text
 from starsift.session import defaulting_to
 from starsift.sources.filesystem import Location
 from starsift.sources.scratch import ScratchTable
@@ -66,14 +66,15 @@ from starsift.sources.scratch import ScratchTable
 # Every word, and one more for all unknown ones, counts this much before it is seen.
 PSEUDO_COUNT = 0.1
 # A task builds the trie of about this many training tokens at a time.
-TOKENS_PER_SHARD = 1_500_000
+TOKENS_PER_SHARD = 800_000
 # At most this many words get short codes, and this many suffixes of a length are spread.
 SHORT_CODES = 1 << 19
 MAX_HOT_SUFFIXES = 1 << 16
 
 # A suffix is hot if it would fill more than this share of a shard.
 _HOT_SHARE = 1 / 16
-_QUERY_BYTES = 6 << 20
+_QUERY_BYTES = 3 << 20
+_DECODING_BYTES = 256 << 10
 _NO_ID = -(1 << 63)
 # Spark would keep the files of the training shuffles until the driver next collects its garbage.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -225,7 +226,7 @@ def _hot_suffixes(texts: DataFrame, routing: Routing, hot_count: float) -> HotSu
 def _write_shards(
     texts: DataFrame, vocabulary: DataFrame, header: ModelHeader, folder: str
 ) -> dict[int, str]:
-    """Build each shard's trie in a task of its own, and return the names of their files."""
+    """Build the trie of each shard, and return the names of their files."""
     shared = texts.sparkSession.sparkContext.broadcast(header)
 
     def count_grams(batches: Batches) -> Batches:
@@ -233,21 +234,23 @@ def _write_shards(
             routing = shared.value.routing
             yield _counted_blocks(routing.code_grams(batch["text"], shared.value.order), routing)
 
-    def build_shard(batches: Batches) -> Batches:
-        if received := list(batches):
-            shard = received[0]["shard"][0].as_py()
-            trie = _build_trie(pa.Table.from_batches(received), shared.value)
-            name = write_arrays(trie, folder, f"shard-{shard:07d}", ".trie")
-            yield pa.record_batch({"shard": [shard], "file": [name]})
+    def list_rare_contexts(blocks: pa.Table) -> pa.Table:
+        contexts = _unpacked(blocks["grams"]).values.reshape(-1, shared.value.order)[:, 1:]
+        words = np.unique(contexts[contexts >= FIRST_HASHED_CODE])
+        return pa.table({"shard": pa.repeat(blocks["shard"][0], len(words)), "word": words})
 
-    schema = "shard int, grams binary, counts binary, rare_words array<bigint>"
-    with ScratchTable(map_batches(texts, count_grams, schema)) as blocks:
-        # The header has the counts of frequent words; those of rare ones go where they are needed.
-        needed = blocks.select("shard", F.explode("rare_words").alias("word"))
-        rare_counts = needed.join(vocabulary.where(F.col("count") > 1), "word")
-        parcels = blocks.drop("rare_words").unionByName(rare_counts, allowMissingColumns=True)
-        delivered = parcels.repartitionById(header.routing.n_shards, F.col("shard"))
-        return dict(map_batches(delivered, build_shard, "shard bigint, file string").collect())
+    def build_shard(blocks: pa.Table, rare_counts: pa.Table) -> pa.Table:
+        shard, trie = blocks["shard"][0].as_py(), _build_trie(blocks, rare_counts, shared.value)
+        name = write_arrays(trie, folder, f"shard-{shard:07d}", ".trie")
+        return pa.table({"shard": [shard], "file": [name]})
+
+    # The header has the counts of frequent words, and each shard asks for those of its rare ones.
+    # Both uses of the blocks read the same shuffle.
+    blocks = map_batches(texts, count_grams, "shard int, grams binary, counts binary")
+    needed = blocks.groupBy("shard").applyInArrow(list_rare_contexts, "shard int, word bigint")
+    rare_counts = needed.join(vocabulary.where(F.col("count") > 1), "word")
+    shards = blocks.groupBy("shard").cogroup(rare_counts.groupBy("shard"))
+    return dict(shards.applyInArrow(build_shard, "shard bigint, file string").collect())
 
 
 def _as_blocks(rows: Ragged, bounds: np.ndarray) -> pa.Array:
@@ -265,37 +268,36 @@ def _counted_blocks(coded: CodedGrams, routing: Routing) -> pa.RecordBatch:
     rows, shards, counts = order[firsts], keys[firsts] >> 20, np.diff(firsts, append=len(order))
 
     bounds = block_bounds(shards)
-    contexts = coded.codes[coded.grams.take(rows, axis=0)[:, 1:]]
-    rare = Ragged(contexts.ravel(), bounds * contexts.shape[1])
-    rare = rare.keep(rare.values >= FIRST_HASHED_CODE)
     return pa.record_batch({
         "shard": shards[bounds[:-1]].astype(np.int32),
         "grams": _as_blocks(coded.spelled(rows), bounds),
         "counts": _as_blocks(to_varints(counts), bounds),
-        "rare_words": pa.ListArray.from_arrays(rare.offsets, rare.values),
     })
 
 
 def _unpacked(blocks: pa.ChunkedArray) -> Ragged:
-    return from_varints(Ragged.of_bytes(blocks.drop_null().combine_chunks()))
+    """Decoding needs several times the memory of its result, so it takes a few blocks at a time."""
+    cells = blocks.combine_chunks()
+    parts = slices(Ragged.of_bytes(cells).lengths, _DECODING_BYTES)
+    return Ragged.stack([from_varints(Ragged.of_bytes(cells[part])) for part in parts])
 
 
-def _build_trie(parcels: pa.Table, header: ModelHeader) -> NGramTrie:
+def _build_trie(blocks: pa.Table, rare_counts: pa.Table, header: ModelHeader) -> NGramTrie:
     order, smoothing, routing = header.order, header.smoothing, header.routing
-    own_counts = _unpacked(parcels["counts"]).values
+    own_counts = _unpacked(blocks["counts"]).values
     hot_rows = [
         np.pad(hot.codes.reshape(-1, n), [(0, 0), (0, order - n)], constant_values=NO_WORD)
         for n, hot in enumerate(routing.hot, start=1)
     ]
     first_hot_row = len(own_counts) + offsets_of([len(rows) for rows in hot_rows])
     codes, words = number_words(
-        np.vstack([_unpacked(parcels["grams"]).values.reshape(-1, order), *hot_rows])
+        np.vstack([_unpacked(blocks["grams"]).values.reshape(-1, order), *hot_rows])
     )
 
     word_count = np.ones(len(codes), np.int64)
     word_count[codes < FIRST_HASHED_CODE] = routing.count_of_code[codes[codes < FIRST_HASHED_CODE]]
-    rare_words = np.searchsorted(codes, parcels["word"].drop_null().to_numpy())
-    word_count[rare_words] = parcels["count"].drop_null().to_numpy()
+    rare_words = np.searchsorted(codes, rare_counts["word"].to_numpy())
+    word_count[rare_words] = rare_counts["count"].to_numpy()
 
     # What follows the end token is the start of the next text.
     opening = _Context()
