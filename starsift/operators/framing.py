@@ -22,13 +22,13 @@ _LIMITATIONS = (
     "Reviews skew to the extremes, because delighted and angry users write most: %s of these give "
     "one or five stars. They cover limited dates (%s), so later releases may behave differently. "
     "They are read by English-centred models, although %s are mostly in another script. For %s of "
-    f"the banks there are fewer than {MIN_REVIEWS_PER_BANK} reviews, too few to compare. Banks also "
-    "have different customers, so comparisons between them are not causal."
+    f"the banks there are fewer than {MIN_REVIEWS_PER_BANK} reviews, too few to compare. Banks "
+    "also have different customers, so comparisons between them are not causal."
 )
 _CLOSING = (
-    "Next, check each bank's leading pain point against its own error logs and support tickets, fix "
-    "the one that touches most users, and run this report again after the release to see whether "
-    "its share has fallen."
+    "Next, check each bank's leading pain point against its own error logs and support tickets, "
+    "fix the one that touches most users, and run this report again after the release to see "
+    "whether its share has fallen."
 )
 
 

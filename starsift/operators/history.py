@@ -14,7 +14,7 @@ _ORDER = ["valid_from", "item_no"]
 
 
 def _merge_equal_neighbours(spans: DataFrame, keys: list[str]) -> DataFrame:
-    """Keep the first span of every stretch with one text and rating, with the stretch's sightings."""
+    """Keep the first span of every stretch with one text and rating, with all its sightings."""
     in_order = Window.partitionBy(*keys).orderBy(*_ORDER)
     content, seen = F.struct("review", "rating"), F.col("times_seen")
     seen_so_far = F.sum(seen).over(in_order.rowsBetween(Window.unboundedPreceding, 0))

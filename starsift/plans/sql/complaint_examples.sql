@@ -1,6 +1,6 @@
 WITH texts AS (
     SELECT bank, identified_theme AS theme, review_text, review_id,
-        nullif(sentiment_score, 'NaN'::DOUBLE) AS score
+        CASE WHEN NOT isnan(sentiment_score) THEN sentiment_score END AS score
     FROM scored_reviews
     WHERE bank IS NOT NULL AND lower(sentiment_label) = 'negative'
         AND NOT {{is_blank identified_theme}} AND NOT {{is_blank review_text}}

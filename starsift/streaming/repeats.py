@@ -23,7 +23,7 @@ def repeat_marking_writer(
 
     Rows must arrive in the order of the unique column ``order``; a null key never repeats. Spark's
     state store keeps just the smallest ``order`` of every key, and reports it for the keys that a
-    batch touches. ``dropDuplicates`` would not do, as it keeps any row of a batch and not the first.
+    batch touches. ``dropDuplicates`` would keep any of a batch's rows, and not the first.
     """
     keyed = stream.withColumn("_key", key)
     firsts = keyed.where(F.isnotnull("_key")).groupBy("_key").agg(F.min(order).alias("_first"))

@@ -47,7 +47,8 @@ def test_every_record_of_a_folder_is_accounted_for(spark, tmp_path):
     assert tuples(job.rows, "file_id", "record_no", "outcome") == outcomes
     assert [row[3:] for row in tuples(job.rows) if any(row[3:])] == [
         ("one", 5, "2024-01-15", "A", "Google Play"), ("two", 4, "2024-02-29", None, "Google Play"),
-        ("None\r\nat all", 1, "2024-01-01", "A", "Web"), ("long", 2, "2024-01-01", "A", "Google Play"),
+        ("None\r\nat all", 1, "2024-01-01", "A", "Web"),
+        ("long", 2, "2024-01-01", "A", "Google Play"),
     ]
     assert tuples(job.reports["refused_files"], "file_id", "missing") == [(2, ["rating"])]
     assert tuples(job.reports["files"])[1][1].endswith("/in/2.csv")
@@ -59,7 +60,7 @@ def test_every_record_of_a_folder_is_accounted_for(spark, tmp_path):
 
 
 @pytest.mark.parametrize("folder", ["sample_folder", "awkward_folder"])
-def test_the_query_agrees_with_the_csv_module_and_the_cleaning_sql(spark, request, folder, tmp_path):
+def test_the_query_agrees_with_the_csv_module_and_cleaning_sql(spark, request, folder, tmp_path):
     folder = request.getfixturevalue(folder)
     expected, rows = [], []
     for file in table_rows(folder, "review_files"):
@@ -85,7 +86,8 @@ def test_the_query_agrees_with_the_csv_module_and_the_cleaning_sql(spark, reques
         FROM ({sql_for("judged_rows")})
     """, write_tables(tmp_path, {"raw_reviews": rows}))
     for row_no, reason, *values in (row.values() for row in judged.to_pylist()):
-        expected.append((*divmod(row_no, 10**6), reason or "kept", *([None] * 5 if reason else values)))
+        outcome = [reason, *[None] * 5] if reason else ["kept", *values]
+        expected.append((*divmod(row_no, 10**6), *outcome))
     assert tuples(import_raw_files(spark, folder)) == sorted(expected)
 
 
@@ -100,8 +102,10 @@ def test_no_files_give_no_records(spark, tmp_path):
 ])
 def test_null_markers_and_date_forms_on_the_command_line(spark, tmp_path, command, kept):
     (tmp_path / "raw.csv").write_text(
-        "review,rating,date,bank\nN/A,5,2024-01-15,A\nslashed,5,01/15/2024,A\ndotted,5,15.1.2024,A\n"
+        "review,rating,date,bank\nN/A,5,2024-01-15,A\n"
+        "slashed,5,01/15/2024,A\ndotted,5,15.1.2024,A\n"
     )
-    assert main(f"{command} --input {tmp_path}/raw.csv --output {tmp_path}/out.parquet".split()) == 0
+    paths = f"--input {tmp_path}/raw.csv --output {tmp_path}/out.parquet"
+    assert main(f"{command} {paths}".split()) == 0
     clean = spark.read.parquet(f"{tmp_path}/out.parquet")
     assert tuples(clean, "review", "date") == [(review, "2024-01-15") for review in kept]

@@ -77,7 +77,8 @@ def test_collected_texts_are_numbered_without_a_sort_or_a_copy(data):
 
 def test_the_sentiment_mix_takes_any_number_of_labels(spark):
     scored = spark.range(120_000).selectExpr("string(id % 2) bank", "string(id) sentiment_label")
-    assert sentiment_mix(scored).agg(F.count("*"), F.sum("review_count")).first() == (240000, 120000)
+    totals = sentiment_mix(scored).agg(F.count("*"), F.sum("review_count"))
+    assert tuples(totals) == [(240_000, 120_000)]
 
 
 def test_a_released_scratch_table_is_gone(spark):

@@ -107,7 +107,7 @@ def test_what_a_batch_reads_does_not_grow_with_history(spark, data, tmp_path, ta
     for batch in range(3):
         # Each batch repeats 50 ids of the one before.
         write_parquet(landing / f"{batch}.parquet", TABLE_SCHEMAS[table], [
-            {"item_no": n, "row_no": n, "review_id": str(n - 50 * batch), "review": str(n), **fields}
+            dict(fields, item_no=n, row_no=n, review_id=str(n - 50 * batch), review=str(n))
             for n in range(200 * batch, 200 * batch + 200)
         ])
         for writer in job.writers(read_landing(spark, landing, TABLE_SCHEMAS[table])):

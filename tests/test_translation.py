@@ -30,7 +30,8 @@ def test_a_glossary_lets_the_english_rules_read_mixed_reviews(spark, awkward_fol
 
 def test_a_name_that_is_also_a_local_word_stays_and_gaps_are_found(spark):
     # The glossary and its language are made up for the test.
-    glossary = Glossary(frame(spark, "token string, english string", [("mabo", "bad"), ("ki", "app")]))
+    entries = [("mabo", "bad"), ("ki", "app")]
+    glossary = Glossary(frame(spark, "token string, english string", entries))
     texts = ["Mabo ki", "good branch in Mabo", "ki Mabo zuzu", "ki in mabo", "zuzu. Mabo ki"]
     rows = frame(spark, "review string", zip(texts))
     assert [text for _, text in tuples(glossary.translate(rows), "review", "translated")] == [
@@ -44,7 +45,8 @@ def test_translated_reviews_get_themes_and_sentiments_that_fit_their_stars(spark
     rated = local.select("row_no", stars("rating").alias("stars")).where("stars != 3")
     sided = F.col("sentiment_label") != "neutral"
     right = F.col("sentiment_label") == star_label(F.col("stars"))
-    coverage, accuracy, themed = translate_and_score(spark, sample_folder).join(rated, "row_no").agg(
+    tagged = translate_and_score(spark, sample_folder).join(rated, "row_no")
+    coverage, accuracy, themed = tagged.agg(
         F.avg(sided.cast("int")),
         F.avg(F.when(sided, right.cast("int"))),
         F.avg((F.col("identified_theme") != "General Feedback").cast("int")),
