@@ -28,15 +28,14 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", path))
 
 
-def write_arrays(content: Any, folder: str, stem: str, suffix: str) -> str:
-    """Write ``content`` to a new file in ``folder`` and return its name.
+def write_arrays(content: Any, path: str) -> None:
+    """Write ``content`` to a file in an existing folder.
 
-    No two attempts of a task get the same name. A file counts only once a committed result names
-    it, so a task that dies or runs twice cannot damage one that is in use.
+    The file gets its name only when it is complete, so a task that dies or runs twice does no harm.
     """
-    name = f"{stem}-{uuid4().hex}{suffix}"
-    files, path = _locate(f"{folder}/{name}")
-    with files.open_output_stream(path, compression=None) as stream:
+    files, final_path = _locate(path)
+    draft = f"{final_path}.{uuid4().hex}.draft"
+    with files.open_output_stream(draft) as stream:
 
         def store(value: Any) -> Any:
             if isinstance(value, np.ndarray):
@@ -49,7 +48,7 @@ def write_arrays(content: Any, folder: str, stem: str, suffix: str) -> str:
 
         footer = json.dumps(store(content)).encode()
         stream.write(footer + len(footer).to_bytes(8, "little") + MAGIC)
-    return name
+    files.move(draft, final_path)
 
 
 def map_arrays(kind: type[T], path: str) -> T:

@@ -11,7 +11,7 @@ import pandas as pd
 
 from starsift.llm.arrays.ragged import Ragged, interleave, offsets_of, ranges
 
-# A sequence takes one round per merge, so lockstep costs the square of its length.
+# A sequence takes one step per merge, so lockstep costs the square of its length.
 MAX_LOCKSTEP_LENGTH = 256
 
 _PLACE_BITS = 32
@@ -52,7 +52,7 @@ class MergeTable:
         return self._pairs.get_indexer(left.astype(np.int64) * self._n_symbols + right)
 
     def _merge_in_lockstep(self, runs: Ragged) -> Ragged:
-        """Each round applies every unfinished run's best pair, and sets finished runs aside."""
+        """Each step applies every unfinished run's best pair, and sets finished runs aside."""
         survivors = np.full(len(runs.values), -1, np.int32)
         symbols, lengths, homes = runs.values.copy(), runs.lengths, runs.offsets[:-1]
         # rules[i] joins symbol i to the next one.

@@ -78,7 +78,7 @@ class Level:
         """The node of each word below its parent, or -1, by a successor search in that context."""
         fresh = run_starts(parents)
         context = np.cumsum(fresh) - 1
-        first, last = self.pointers[parents[fresh]], self.pointers[parents[fresh] + 1]
+        first, last = self.pointers.with_next(parents[fresh])
         place, equal = self.labels.successor(self.labels[first][context] + words + 1)
         return np.where(equal & (place <= last[context]), place - 1, -1)
 
@@ -120,7 +120,8 @@ class NGramTrie:
             values[hits] = level.log_probabilities(found[hits])
             if counts is None:
                 counts = np.zeros(len(found), np.int64)
-                counts[hits] = self.counts_before[found[hits] + 1] - self.counts_before[found[hits]]
+                before, through = self.counts_before.with_next(found[hits])
+                counts[hits] = through - before
                 counts = counts[asked.node_of_row]
         return counts, values[asked.node_of_row]
 

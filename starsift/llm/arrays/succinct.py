@@ -109,6 +109,16 @@ class BitVector:
             bits = (bits >> shift).astype(half)
         return (word << 6) + skipped + _SET_BITS.take((bits.astype(np.intp) << 3) + to_skip)
 
+    def select_two(self, ranks: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray]:
+        """``select`` for each rank and for the next, which mostly lies in the same word."""
+        places = self.select(ranks, bit)
+        words = self.words[places >> 6] if bit else ~self.words[places >> 6]
+        beyond = words >> (places & 63).view(np.uint64) >> 1
+        following = places + np.bitwise_count(beyond ^ (beyond - 1))
+        farther = np.flatnonzero(beyond == 0)
+        following[farther] = self.select(ranks[farther] + 1, bit)
+        return places, following
+
 
 @dataclass(frozen=True)
 class EliasFano:
@@ -134,15 +144,22 @@ class EliasFano:
         return cls(PackedInts.of(values, width), BitVector.of(high), buckets, len(values))
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
-        bucket = self.high.select(places, 1) - places - 1
-        return (bucket << self.low.width) | self.low[places]
+        return self._value(self.high.select(places, 1), places)
+
+    def with_next(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The value at each place, and the one after it."""
+        own, following = self.high.select_two(places, 1)
+        return self._value(own, places), self._value(following, places + 1)
+
+    def _value(self, high_places: np.ndarray, places: np.ndarray) -> np.ndarray:
+        return ((high_places - places - 1) << self.low.width) | self.low[places]
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of the first value that is at least each target, and whether it is equal."""
         bucket = np.minimum(targets >> self.low.width, self.buckets - 1)
         wanted = targets & self.low.mask
-        first = self.high.select(bucket, 0) - bucket
-        stop = self.high.select(bucket + 1, 0) - bucket - 1
+        opening, closing = self.high.select_two(bucket, 0)
+        first, stop = opening - bucket, closing - bucket - 1
         equal = np.zeros(len(targets), bool)
         searching = np.flatnonzero(first < stop)
         start, stop, wanted = first[searching], stop[searching], wanted[searching]

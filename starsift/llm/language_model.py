@@ -2,129 +2,48 @@
 
 Nothing is pruned, so the model grows with the corpus, and no machine ever holds it. N-grams travel
 to their shard as packed blocks: once with counts to build it, and once to be scored in it.
-
-Smoothing adds the evidence of each context to an additively smoothed word distribution::
-
-    P(w | h) = (P(w) + sum of weight(g) * count(g w)) / (1 + sum of weight(g) * count(g))
-
-where ``g`` runs over the suffixes of ``h``. This is a hierarchy of Dirichlet priors (MacKay and
-Peto, 1995) whose strengths grow with the frequency of a context's words, as the number of its
-continuations does. The denominator is the back-off weight of ``h``. It is folded into the value of
-the n-gram that ends with ``h`` (Heafield, Koehn and Lavie, 2012), which leaves the probability of
-every text unchanged and lets one walk in one shard score a token.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from functools import lru_cache
+from dataclasses import replace
 from itertools import groupby
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starsift.llm import ngram_shards
 from starsift.llm.arrays.files import map_arrays, write_arrays
-from starsift.llm.arrays.ngram_trie import (
-    FIRST_HASHED_CODE,
-    Level,
-    NGramTrie,
-    number_words,
-    tree_of,
-)
-from starsift.llm.arrays.ragged import (
-    Ragged,
-    from_varints,
-    offsets_of,
-    run_starts,
-    sort_with_order,
-    to_varints,
-)
-from starsift.llm.arrays.words import scramble
+from starsift.llm.arrays.ngram_trie import NGramTrie
+from starsift.llm.arrays.ragged import Ragged, distinct, run_starts
 from starsift.llm.grouping import most_frequent
-from starsift.llm.ngrams import (
-    END,
-    FIRST_WORD_CODE,
-    NO_WORD,
-    START,
-    CodedGrams,
-    HotSuffixes,
-    Routing,
-    block_bounds,
-    extend_path,
-    tokens_of,
-)
-from starsift.llm.tasks import SLICE_BYTES, Batches, map_batches, slices, text_slices, whole_text
+from starsift.llm.ngram_shards import ModelHeader, Smoothing
+from starsift.llm.ngrams import END, FIRST_WORD_CODE, NO_WORD, Routing, grams_of, padded, tokens_of
+from starsift.llm.tasks import SLICE_BYTES, Batches, map_batches, text_slices, whole_text
 from starsift.session import defaulting_to
 from starsift.sources.filesystem import Location
 from starsift.sources.scratch import ScratchTable
 
-# Every word, and one more for all unknown ones, counts this much before it is seen.
-PSEUDO_COUNT = 0.1
 # A task builds the trie of about this many training tokens at a time.
 TOKENS_PER_SHARD = 800_000
-# At most this many words get short codes, and this many suffixes of a length are spread.
+# At most this many words get short codes, and this many suffixes are spread.
 SHORT_CODES = 1 << 19
-MAX_HOT_SUFFIXES = 1 << 16
+MAX_HOT_SUFFIXES = 1 << 18
 
 # A suffix is hot if it would fill more than this share of a shard.
 _HOT_SHARE = 1 / 16
+# A longer suffix is considered for that if it occurs this often within a slice of the texts.
+_RECURRING = 16
+_HEADER_FILE = "model.header"
 _QUERY_BYTES = 3 << 20
-_DECODING_BYTES = 256 << 10
 _NO_ID = -(1 << 63)
-# Spark would keep the files of the training shuffles until the driver next collects its garbage.
+# Spark would keep the files of the training shuffles until its next garbage collection.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-@dataclass(frozen=True)
-class Smoothing:
-    """A context whose rarest word occurs ``c`` times has a prior of ``strength * c ** growth``."""
-
-    strength: float = 4.0
-    growth: float = 0.8
-
-
-class _Context(NamedTuple):
-    """For many contexts: the count of the rarest word, the weight, and the scale of longer ones."""
-
-    rarest: np.ndarray | float = math.inf
-    weight: np.ndarray | float = 0.0
-    scale: np.ndarray | float = 1.0
-
-    def extended(self, word_count: np.ndarray | int, smoothing: Smoothing) -> _Context:
-        rarest = np.minimum(self.rarest, np.maximum(word_count, 1))
-        weight = self.scale / (smoothing.strength * rarest**smoothing.growth)
-        return _Context(rarest, weight, self.scale + weight * rarest)
-
-    def at(self, places: np.ndarray) -> _Context:
-        return _Context(*[part[places] if np.ndim(part) else part for part in self])
-
-
-@dataclass(frozen=True)
-class ModelHeader:
-    """The part of a model that all tasks map; its size is bounded, whatever the corpus."""
-
-    order: int
-    smoothing: Smoothing
-    n_tokens: int
-    n_distinct_tokens: int
-    routing: Routing
-    shard_files: list[str]
-
-    def word_probability(self, count: np.ndarray | int) -> np.ndarray | float:
-        total = self.n_tokens + PSEUDO_COUNT * (self.n_distinct_tokens + 1)
-        return (count + PSEUDO_COUNT) / total
-
-
-@lru_cache(maxsize=1)
-def _map_header(path: str) -> ModelHeader:
-    return map_arrays(ModelHeader, path)
-
-
 def train_model(
     documents: DataFrame,
     folder: str,
@@ -147,196 +66,110 @@ def train_model(
     target.make_folder()
     folder, texts = target.qualified(), documents.select(whole_text("text").alias("text"))
 
-    partial_counts = map_batches(texts, _count_words, "word bigint, count bigint")
-    totals = partial_counts.groupBy("word").agg(F.sum("count").alias("count"))
-    with defaulting_to(spark, _FREE_SHUFFLES), ScratchTable(totals) as vocabulary:
-        n_distinct, n_tokens = vocabulary.agg(F.count("*"), F.sum("count")).fillna(0).first()
-        # Even a small corpus gets a shard per core, as long as that leaves each some work.
-        busy = min(spark.sparkContext.defaultParallelism, 16 * n_tokens // tokens_per_shard)
-        routing = _route_words(vocabulary, max(n_tokens // tokens_per_shard + 1, busy), short_codes)
-        hot_count = _HOT_SHARE * n_tokens / routing.n_shards
-        for _ in range(1, order):
-            routing = replace(routing, hot=[*routing.hot, _hot_suffixes(texts, routing, hot_count)])
-        header = ModelHeader(order, smoothing, n_tokens, n_distinct, routing, [])
-        files = _write_shards(texts, vocabulary, header, folder)
-
-    header = replace(header, shard_files=[files.get(n, "") for n in range(routing.n_shards)])
-    write_arrays(header, folder, "model", ".header")
+    with defaulting_to(spark, _FREE_SHUFFLES):
+        with ScratchTable(_count_suffixes(texts, order)) as counted:
+            header = _plan_model(counted, order, smoothing, tokens_per_shard, short_codes)
+        _write_shards(texts, header, folder)
+    write_arrays(header, f"{folder}/{_HEADER_FILE}")
     return LanguageModel(spark, folder)
 
 
-def _count_words(batches: Batches) -> Batches:
-    for batch in text_slices(batches, 4 * SLICE_BYTES):
-        codes, tokens = tokens_of(batch["text"])
-        yield pa.record_batch({"word": codes[:-1], "count": np.bincount(tokens.values)})
+def _count_suffixes(texts: DataFrame, order: int) -> DataFrame:
+    """The exact ``count`` of every word, and a lower bound for the longer suffixes that recur.
 
+    Words are hashed codes, the latest in ``word_0``. The bounds only tell which suffixes to spread.
+    """
+    words = [f"word_{back}" for back in range(order - 1)]
+
+    def count(batches: Batches) -> Batches:
+        for batch in text_slices(batches, 3 * SLICE_BYTES):
+            codes, tokens = tokens_of(batch["text"])
+            grams, node = grams_of(tokens, len(codes) - 1, len(words)), tokens.values
+            for length in range(1, order):
+                if length > 1:
+                    _, node = distinct(node.astype(np.int64) * len(codes) + grams[:, length - 1])
+                counts = np.bincount(node)
+                example = np.empty(len(counts), np.int32)
+                example[node] = np.arange(len(node))
+                listed = np.flatnonzero(counts >= (_RECURRING if length > 1 else 1))
+                suffixes = padded(codes[grams[example[listed], :length]], len(words))
+                yield pa.record_batch([*suffixes.T, counts[listed]], names=[*words, "count"])
 
-def _route_words(vocabulary: DataFrame, n_shards: int, short_codes: int) -> Routing:
-    """Give the most frequent words the shortest codes."""
-    is_end = F.col("word") == END
-    n_texts = sum(row["count"] for row in vocabulary.where(is_end).collect())
-    frequent = most_frequent(vocabulary.where(~is_end), short_codes).toArrow().sort_by("word")
+    schema = ", ".join(f"{name} bigint" for name in [*words, "count"])
+    totals = map_batches(texts, count, schema).groupBy(*words).agg(F.sum("count").alias("count"))
+    return totals.withColumn("length", sum((F.col(name) != NO_WORD).cast("int") for name in words))
+
+
+def _plan_model(
+    counted: DataFrame, order: int, smoothing: Smoothing, tokens_per_shard: int, short_codes: int
+) -> ModelHeader:
+    """Settle the number of shards, the short codes of frequent words and the hot suffixes."""
+    count, is_end = F.col("count"), F.col("word_0") == END
+    vocabulary = counted.where("length = 1").select("word_0", "count")
+    totals = vocabulary.agg(F.count("*"), F.sum(count), F.sum(F.when(is_end, count)))
+    n_distinct, n_tokens, n_texts = totals.fillna(0).first()
+    # Even a small corpus gets a shard per core, as long as that leaves each some work.
+    cores = counted.sparkSession.sparkContext.defaultParallelism
+    n_shards = max(n_tokens // tokens_per_shard + 1, min(cores, 16 * n_tokens // tokens_per_shard))
+
+    frequent = most_frequent(vocabulary.where(~is_end), short_codes).toArrow().sort_by("word_0")
     counts = frequent["count"].to_numpy()
-    by_count = np.argsort(-counts, kind="stable")
-    above_all = np.iinfo(np.int64).max
-    return Routing(
+    by_count, above_all = np.argsort(-counts, kind="stable"), np.iinfo(np.int64).max
+    routing = Routing(
         n_shards,
-        frequent_hashes=np.append(frequent["word"].to_numpy(), above_all),
+        frequent_hashes=np.append(frequent["word_0"].to_numpy(), above_all),
         frequent_codes=np.append(FIRST_WORD_CODE + np.argsort(by_count), above_all),
         count_of_code=np.append([0, n_texts, n_texts], counts[by_count]),
         hot=[],
     )
 
-
-def _hot_suffixes(texts: DataFrame, routing: Routing, hot_count: float) -> HotSuffixes:
-    """The hot suffixes one word longer than those of ``routing``, with their exact counts.
-
-    Such a suffix is a hot word before a shorter hot suffix, so only these few are counted.
-    """
-    if not routing.hot:
-        codes = np.flatnonzero(routing.count_of_code > hot_count)[:MAX_HOT_SUFFIXES]
-        return HotSuffixes(codes, routing.count_of_code[codes])
-
-    shared = texts.sparkSession.sparkContext.broadcast(routing)
-    words = [f"word_{back}" for back in range(len(routing.hot) + 1)]
-
-    def count_candidates(batches: Batches) -> Batches:
-        for batch in text_slices(batches, 2 * SLICE_BYTES):
-            coded = shared.value.code_grams(batch["text"], len(words))
-            paths, rows = shared.value.route(coded)
-            rows = rows[np.isin(coded.codes, shared.value.hot[0].codes)[coded.grams[rows, -1]]]
-            _, firsts, counts = np.unique(paths[rows], return_index=True, return_counts=True)
-            suffixes = coded.codes[coded.grams[rows[firsts]]]
-            yield pa.record_batch([*suffixes.T, counts], names=[*words, "count"])
-
-    schema = ", ".join(f"{name} bigint" for name in [*words, "count"])
-    hot = (
-        map_batches(texts, count_candidates, schema)
-        .groupBy(*words)
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") > hot_count)
-        .orderBy(F.desc("count"), *words)
-        .limit(MAX_HOT_SUFFIXES)
-        .toArrow()
-    )
-    codes = np.column_stack([hot[name].to_numpy() for name in words])
-    return HotSuffixes(codes.ravel(), hot["count"].to_numpy())
+    swamping = counted.where(count > _HOT_SHARE * n_tokens / n_shards)
+    hot = most_frequent(swamping, MAX_HOT_SUFFIXES).toArrow()
+    hashes = np.column_stack([column.to_numpy() for column in hot.columns[: order - 1]])
+    by_length = [hashes[hot["length"].to_numpy() == n, :n].ravel() for n in range(1, order)]
+    routing = replace(routing, hot=[routing.codes_for(suffixes) for suffixes in by_length])
+    return ModelHeader(order, smoothing, n_tokens, n_distinct, routing)
 
 
-def _write_shards(
-    texts: DataFrame, vocabulary: DataFrame, header: ModelHeader, folder: str
-) -> dict[int, str]:
-    """Build the trie of each shard, and return the names of their files."""
-    shared = texts.sparkSession.sparkContext.broadcast(header)
+def _write_shards(texts: DataFrame, header: ModelHeader, folder: str) -> None:
+    spark = texts.sparkSession
+    shared = spark.sparkContext.broadcast(header)
 
     def count_grams(batches: Batches) -> Batches:
         for batch in text_slices(batches):
-            routing = shared.value.routing
-            yield _counted_blocks(routing.code_grams(batch["text"], shared.value.order), routing)
-
-    def list_rare_contexts(blocks: pa.Table) -> pa.Table:
-        contexts = _unpacked(blocks["grams"]).values.reshape(-1, shared.value.order)[:, 1:]
-        words = np.unique(contexts[contexts >= FIRST_HASHED_CODE])
-        return pa.table({"shard": pa.repeat(blocks["shard"][0], len(words)), "word": words})
-
-    def build_shard(blocks: pa.Table, rare_counts: pa.Table) -> pa.Table:
-        shard, trie = blocks["shard"][0].as_py(), _build_trie(blocks, rare_counts, shared.value)
-        name = write_arrays(trie, folder, f"shard-{shard:07d}", ".trie")
-        return pa.table({"shard": [shard], "file": [name]})
-
-    # The header has the counts of frequent words, and each shard asks for those of its rare ones.
+            yield ngram_shards.counted_blocks(batch["text"], shared.value)
+
+    def share_counts(blocks: pa.Table) -> pa.Table:
+        keys, counts = ngram_shards.counts_to_share(blocks, shared.value)
+        shard = pa.repeat(blocks["shard"][0], len(keys))
+        return pa.table({"shard": shard, "key": keys, "count": counts})
+
+    def build_shard(blocks: pa.Table, totals: pa.Table) -> pa.Table:
+        trie = ngram_shards.build_trie(blocks, totals, shared.value)
+        write_arrays(trie, _shard_path(folder, blocks["shard"][0].as_py()))
+        return blocks.select(["shard"])[:1]
+
+    # An empty block makes sure that every shard gets its file.
+    schema = "shard int, grams binary, counts binary"
+    empty = spark.range(header.routing.n_shards).selectExpr("int(id)", "X''", "X''")
+    blocks = map_batches(texts, count_grams, schema).union(empty)
     # Both uses of the blocks read the same shuffle.
-    blocks = map_batches(texts, count_grams, "shard int, grams binary, counts binary")
-    needed = blocks.groupBy("shard").applyInArrow(list_rare_contexts, "shard int, word bigint")
-    rare_counts = needed.join(vocabulary.where(F.col("count") > 1), "word")
-    shards = blocks.groupBy("shard").cogroup(rare_counts.groupBy("shard"))
-    return dict(shards.applyInArrow(build_shard, "shard bigint, file string").collect())
-
-
-def _as_blocks(rows: Ragged, bounds: np.ndarray) -> pa.Array:
-    return rows.joined(bounds).to_binary().cast(pa.binary())
-
-
-def _counted_blocks(coded: CodedGrams, routing: Routing) -> pa.RecordBatch:
-    """One row per shard, with a batch's distinct n-grams and their counts."""
-    mixed, identity = scramble(coded.codes), 0
-    for column in coded.grams.T:
-        identity = extend_path(identity, mixed[column])
-    # Sorting by part of the hash may leave a few copies apart; their shard adds those up.
-    keys, order = sort_with_order((routing.shards(coded) << 20) | (identity >> 44).view(np.int64))
-    firsts = np.flatnonzero(run_starts(identity[order]))
-    rows, shards, counts = order[firsts], keys[firsts] >> 20, np.diff(firsts, append=len(order))
-
-    bounds = block_bounds(shards)
-    return pa.record_batch({
-        "shard": shards[bounds[:-1]].astype(np.int32),
-        "grams": _as_blocks(coded.spelled(rows), bounds),
-        "counts": _as_blocks(to_varints(counts), bounds),
-    })
-
-
-def _unpacked(blocks: pa.ChunkedArray) -> Ragged:
-    """Decoding needs several times the memory of its result, so it takes a few blocks at a time."""
-    cells = blocks.combine_chunks()
-    parts = slices(Ragged.of_bytes(cells).lengths, _DECODING_BYTES)
-    return Ragged.stack([from_varints(Ragged.of_bytes(cells[part])) for part in parts])
-
-
-def _build_trie(blocks: pa.Table, rare_counts: pa.Table, header: ModelHeader) -> NGramTrie:
-    order, smoothing, routing = header.order, header.smoothing, header.routing
-    own_counts = _unpacked(blocks["counts"]).values
-    hot_rows = [
-        np.pad(hot.codes.reshape(-1, n), [(0, 0), (0, order - n)], constant_values=NO_WORD)
-        for n, hot in enumerate(routing.hot, start=1)
-    ]
-    first_hot_row = len(own_counts) + offsets_of([len(rows) for rows in hot_rows])
-    codes, words = number_words(
-        np.vstack([_unpacked(blocks["grams"]).values.reshape(-1, order), *hot_rows])
-    )
+    own = blocks.groupBy("shard").applyInArrow(share_counts, "shard int, key bigint, count bigint")
+    totals = own.withColumn("count", F.sum("count").over(Window.partitionBy("key")))
+    shards = blocks.groupBy("shard").cogroup(totals.where("count > 1").groupBy("shard"))
+    shards.applyInArrow(build_shard, "shard int").write.format("noop").mode("append").save()
+
 
-    word_count = np.ones(len(codes), np.int64)
-    word_count[codes < FIRST_HASHED_CODE] = routing.count_of_code[codes[codes < FIRST_HASHED_CODE]]
-    rare_words = np.searchsorted(codes, rare_counts["word"].to_numpy())
-    word_count[rare_words] = rare_counts["count"].to_numpy()
-
-    # What follows the end token is the start of the next text.
-    opening = _Context()
-    for _ in range(1, order):
-        opening = opening.extended(routing.count_of_code[START], smoothing)
-
-    levels, history, as_context = [], _Context(), _Context()
-    for depth, nodes in enumerate(tree_of(words)):
-        count = np.bincount(nodes.node_of_row[: len(own_counts)], own_counts, len(nodes.words))
-        if depth < order - 1:
-            hot_nodes = nodes.node_of_row[first_hot_row[depth] : first_hot_row[depth + 1]]
-            count[hot_nodes] = routing.hot[depth].counts
-        if depth == 0:
-            word_count[nodes.words] = first_level_counts = count.astype(np.int64)
-            mass, ends_text = header.word_probability(count), codes[nodes.words] == END
-            back_off = np.where(ends_text, opening.scale, 1.0)
-        else:
-            history = history.at(nodes.parents).extended(word_count[nodes.words], smoothing)
-            mass = mass[nodes.parents] + history.weight * count
-            back_off, ends_text = back_off[nodes.parents], ends_text[nodes.parents]
-        if depth < order - 1:
-            as_context = as_context.at(nodes.parents).extended(word_count[nodes.words], smoothing)
-            back_off += np.where(ends_text, 0, as_context.weight * count)
-        levels.append(Level.of(nodes, np.log10(mass / back_off)))
-    return NGramTrie.of(codes, first_level_counts, levels)
+def _shard_path(folder: str, shard: int) -> str:
+    return f"{folder}/shard-{shard:08d}.trie"
 
 
 class LanguageModel:
     """Scores texts with the model that ``train_model`` wrote into ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        headers = Location(spark, f"{folder}/model-*.header").matches()
-        if len(headers) != 1:
-            raise FileNotFoundError(f"{folder} does not hold one finished model")
-        self._header_path = headers[0]
-
-    @property
-    def header(self) -> ModelHeader:
-        return _map_header(self._header_path)
+        self._folder = Location(spark, folder).qualified()
+        self.header = map_arrays(ModelHeader, f"{self._folder}/{_HEADER_FILE}")
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Per ``doc_id``: ``n_tokens``, ``n_known`` of them, and two log10 probabilities.
@@ -346,12 +179,17 @@ class LanguageModel:
         end token. Rows that share an id, or have none, are the parts of one document and add up.
         An empty table stays empty.
         """
+        folder = self._folder
 
         def ask(batches: Batches) -> Batches:
-            return (self._questions(batch) for batch in text_slices(batches))
+            header = map_arrays(ModelHeader, f"{folder}/{_HEADER_FILE}")
+            return (ngram_shards.questions(batch, header) for batch in text_slices(batches))
 
         def answer(batches: Batches) -> Batches:
-            return (self._answers(*questions) for questions in _by_shard(batches))
+            header = map_arrays(ModelHeader, f"{folder}/{_HEADER_FILE}")
+            for shard, blocks in _by_shard(batches):
+                trie = map_arrays(NGramTrie, _shard_path(folder, shard))
+                yield ngram_shards.answers(blocks, trie, header)
 
         doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NO_ID))
         texts = documents.select(doc_id.alias("doc_id"), whole_text("text").alias("text"))
@@ -363,43 +201,6 @@ class LanguageModel:
         totals = parts.groupBy("doc_id").sum(*parts.columns[1:]).toDF(*parts.columns)
         return totals.withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
 
-    def _questions(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """One row per shard, with a batch's n-grams and the documents that ask about them."""
-        coded = self.header.routing.code_grams(batch["text"], self.header.order)
-        shards, rows = sort_with_order(self.header.routing.shards(coded))
-        bounds = block_bounds(shards)
-        # Within a block an id is given by the bits in which it differs from the one before.
-        doc_ids = np.repeat(batch["doc_id"].to_numpy(), coded.tokens_per_text)[rows]
-        changes = doc_ids ^ np.roll(doc_ids, 1)
-        changes[bounds[:-1]] = doc_ids[bounds[:-1]]
-        return pa.record_batch({
-            "shard": shards[bounds[:-1]].astype(np.int32),
-            "grams": _as_blocks(coded.spelled(rows), bounds),
-            "doc_ids": _as_blocks(to_varints(changes), bounds),
-        })
-
-    def _answers(self, shard: int, blocks: pa.Table) -> pa.RecordBatch:
-        header, changes = self.header, _unpacked(blocks["doc_ids"])
-        doc_ids = np.bitwise_xor.accumulate(changes.values)
-        doc_ids ^= np.repeat(np.append(0, doc_ids)[changes.offsets[:-1]], changes.lengths)
-
-        unknown = math.log10(header.word_probability(0))
-        if name := header.shard_files[shard]:
-            trie = map_arrays(NGramTrie, f"{self._header_path.rpartition('/')[0]}/{name}")
-            grams = _unpacked(blocks["grams"]).values.reshape(-1, header.order)
-            counts, values = trie.look_up(grams, unknown)
-        else:
-            counts, values = np.zeros(len(doc_ids), np.int64), np.full(len(doc_ids), unknown)
-
-        starts = np.flatnonzero(run_starts(doc_ids))
-        return pa.record_batch({
-            "doc_id": doc_ids[starts],
-            "n_tokens": np.diff(starts, append=len(doc_ids)),
-            "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
-            "base_score": np.add.reduceat(np.log10(header.word_probability(counts)), starts),
-            "score": np.add.reduceat(values, starts),
-        })
-
 
 def _by_shard(batches: Batches) -> Iterator[tuple[int, pa.Table]]:
     """Regroup blocks that are sorted by shard into tables of one shard and of bounded size."""

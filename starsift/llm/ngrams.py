@@ -10,13 +10,14 @@ it would swamp a shard, the word before it helps to choose, and every shard is t
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from starsift.llm.arrays.ngram_trie import FIRST_HASHED_CODE
-from starsift.llm.arrays.ragged import Ragged, run_starts, to_varints
+from starsift.llm.arrays.ragged import Ragged, to_varints
 from starsift.llm.arrays.words import hash_strings, index_words, scramble
 
 # Codes of the filler behind a short suffix, and of what comes before and after a text.
@@ -41,57 +42,56 @@ def grams_of(tokens: Ragged, start: int, order: int) -> np.ndarray:
     return grams
 
 
+def padded(suffixes: np.ndarray, length: int) -> np.ndarray:
+    return np.pad(suffixes, [(0, 0), (0, length - suffixes.shape[1])], constant_values=NO_WORD)
+
+
 def extend_path(path: np.ndarray | int, mixed_code: np.ndarray) -> np.ndarray:
     """The hash of a suffix, from that of the next shorter one and the scrambled code it adds."""
     return np.multiply(path, np.uint64(0x9E3779B97F4A7C15), dtype=np.uint64) + mixed_code
 
 
-@dataclass(frozen=True)
-class HotSuffixes:
-    """Suffixes of one length: their codes, row after row, and their counts in the whole corpus."""
-
-    codes: np.ndarray
-    counts: np.ndarray
-
-    def paths(self, length: int) -> pa.Array:
-        path = 0
-        for column in self.codes.reshape(-1, length).T:
-            path = extend_path(path, scramble(column.copy()))
-        return pa.array(path)
+def paths_of(suffixes: np.ndarray) -> pa.Array:
+    """The hash of each row of codes."""
+    return pa.array(reduce(extend_path, (scramble(column.copy()) for column in suffixes.T), 0))
 
 
 @dataclass(frozen=True)
 class Routing:
-    """What every task must know of a corpus. ``hot[k]`` holds suffixes of ``k + 1`` words."""
+    """What every task must know of a corpus. ``hot[k]`` has the suffixes of ``k + 1`` codes."""
 
     n_shards: int
     frequent_hashes: np.ndarray
     frequent_codes: np.ndarray
     count_of_code: np.ndarray
-    hot: list[HotSuffixes]
+    hot: list[np.ndarray]
 
-    def code_grams(self, texts: pa.Array, order: int) -> CodedGrams:
-        hashes, tokens = tokens_of(texts)
+    def hot_suffixes(self) -> list[np.ndarray]:
+        """For each length, a row of codes per hot suffix."""
+        return [codes.reshape(-1, length) for length, codes in enumerate(self.hot, start=1)]
+
+    def codes_for(self, hashes: np.ndarray) -> np.ndarray:
+        """The short code of each word that has one, and else its hashed code."""
         # The table ends with a hash above all others, so every search lands inside it.
         by_hash = np.argsort(hashes)
         place = np.empty_like(by_hash)
         place[by_hash] = np.searchsorted(self.frequent_hashes, hashes[by_hash])
-        codes = np.where(self.frequent_hashes[place] == hashes, self.frequent_codes[place], hashes)
-        return CodedGrams(codes, grams_of(tokens, len(codes) - 1, order), tokens.lengths)
+        return np.where(self.frequent_hashes[place] == hashes, self.frequent_codes[place], hashes)
 
-    def route(self, coded: CodedGrams) -> tuple[np.ndarray, np.ndarray]:
-        """The hash that places each n-gram, and the n-grams whose suffixes are all hot."""
+    def code_grams(self, texts: pa.Array, order: int) -> CodedGrams:
+        hashes, tokens = tokens_of(texts)
+        grams = grams_of(tokens, len(hashes) - 1, order)
+        return CodedGrams(self.codes_for(hashes), grams, tokens.lengths)
+
+    def shards(self, coded: CodedGrams) -> np.ndarray:
+        """The shard of each n-gram: that of its shortest suffix that is not hot."""
         mixed = scramble(coded.codes)
         path, hot_so_far = mixed[coded.grams[:, 0]], np.arange(len(coded.grams))
-        for length, suffixes in enumerate(self.hot, start=1):
-            is_hot = pc.is_in(pa.array(path[hot_so_far]), suffixes.paths(length))
+        for length, suffixes in enumerate(self.hot_suffixes(), start=1):
+            is_hot = pc.is_in(pa.array(path[hot_so_far]), paths_of(suffixes))
             hot_so_far = hot_so_far.compress(is_hot.to_numpy(zero_copy_only=False))
             earlier_word = mixed[coded.grams[hot_so_far, length]]
             path[hot_so_far] = extend_path(path[hot_so_far], earlier_word)
-        return path, hot_so_far
-
-    def shards(self, coded: CodedGrams) -> np.ndarray:
-        path, _ = self.route(coded)
         return ((path >> 32) * self.n_shards >> 32).view(np.int64)
 
 
@@ -107,8 +107,3 @@ class CodedGrams:
         """The codes of the chosen n-grams, as one row of varints each."""
         slots = to_varints(self.codes).take(self.grams.take(rows, axis=0).ravel())
         return Ragged(slots.values, slots.offsets[:: self.grams.shape[1]])
-
-
-def block_bounds(shards: np.ndarray) -> np.ndarray:
-    """Where each shard's stretch starts in sorted ``shards``, and where the last one ends."""
-    return np.append(np.flatnonzero(run_starts(shards)), len(shards))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -64,8 +65,10 @@ class QualityModel:
         return documents.where(self.score(documents) >= threshold)
 
     def save(self, folder: str) -> str:
-        """Write the model into an existing folder, and return the path of its file."""
-        return f"{folder}/{write_arrays(self, folder, 'quality', '.fm')}"
+        """Write the model into an existing folder, and return the path of its new file."""
+        path = f"{folder}/quality-{uuid4().hex}.fm"
+        write_arrays(self, path)
+        return path
 
     @classmethod
     def load(cls, path: str) -> QualityModel:

@@ -81,9 +81,10 @@ def write_tokens(
     folder, definition = target.qualified(), share_tokenizer(tokenizer_path)
 
     def write_files(batches: Batches) -> Batches:
-        part, start = TaskContext.get().partitionId(), 0
+        part, attempt, start = TaskContext.get().partitionId(), TaskContext.get().taskAttemptId(), 0
         for content in _fill_files(batches, definition.value, end_id, tokens_per_file):
-            name = write_arrays(content, folder, f"tokens-{part:06d}-{start:012d}", ".dac")
+            name = f"tokens-{part:06d}-{start:012d}-attempt-{attempt}.dac"
+            write_arrays(content, f"{folder}/{name}")
             size = int(content.offsets[-1])
             entry = {"file": name, "start": start, "n_tokens": size}
             yield pa.RecordBatch.from_pylist(

@@ -11,6 +11,7 @@ import json
 import re
 from dataclasses import dataclass
 from functools import lru_cache
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -193,8 +194,9 @@ def compile_lexicon(
     lexicon = Transducer.compile(dict(zip(words.cast(pa.large_binary()).to_pylist(), ids)))
     target = Location(documents.sparkSession, folder)
     target.make_folder()
-    name = write_arrays(lexicon, target.qualified(), "lexicon", ".fst")
-    return WordCodec(definition, f"{target.qualified()}/{name}")
+    path = f"{target.qualified()}/lexicon-{uuid4().hex}.fst"
+    write_arrays(lexicon, path)
+    return WordCodec(definition, path)
 
 
 @dataclass(frozen=True)
