@@ -16,7 +16,7 @@ from starsift.operators.history import review_versions
 from starsift.operators.ranking import with_offsets
 from starsift.operators.scaling import lookup
 from starsift.sources.datasets import check_apart, open_dataset, write_dataset
-from starsift.sources.scratch import ScratchTable
+from starsift.sources.scratch import stage
 
 
 class NothingCollectedError(ValueError):
@@ -30,10 +30,10 @@ def raw_reviews(feed: DataFrame, apps: DataFrame, quota: int = QUOTA_PER_APP) ->
     small table of counts gives it, and no text is sorted or copied for it.
     """
     order = ["run_id", "bank_id"]
-    with ScratchTable(collected_counts(feed, apps, quota).where("collected > 0")) as counts:
-        if counts.isEmpty():
-            raise NothingCollectedError("No reviews were collected; check the feed and the apps")
-        offsets = with_offsets(counts, order, "collected", "earlier")
+    counts = stage(collected_counts(feed, apps, quota).where("collected > 0"))
+    if counts.isEmpty():
+        raise NothingCollectedError("No reviews were collected; check the feed and the app list")
+    offsets = with_offsets(counts, order, "collected", "earlier")
 
     # Within a struct, a null run matches a null run.
     group = F.struct(*order).alias("group")

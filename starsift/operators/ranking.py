@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions import ColumnOrName
 from starsift.functions.arrays import constant
-from starsift.operators.scaling import lookup, salt, shuffle_partitions
+from starsift.operators.scaling import fits_broadcast, lookup, salt, shuffle_partitions
 from starsift.sources.scratch import ScratchTable, stage
 
 # monotonically_increasing_id counts the rows of a task in this many low bits.
@@ -73,7 +73,13 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
 
 
 def with_offsets(groups: DataFrame, order: Sequence[str], size: str, name: str) -> DataFrame:
-    """A staged copy of ``groups`` that also has the total ``size`` of all earlier in ``order``."""
+    """Add to a staged table of ``groups`` the total ``size`` of all that are earlier in ``order``.
+
+    A table small enough to broadcast is summed in one task, and a larger one range by range.
+    """
+    if fits_broadcast(groups):
+        so_far = F.sum(size).over(Window.partitionBy(F.spark_partition_id()).orderBy(*order))
+        return groups.coalesce(1).withColumn(name, so_far - F.col(size))
     ranged = groups.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
     with ScratchTable(ranged) as placed:
         so_far = F.sum(size).over(Window.partitionBy("_part").orderBy(*order))

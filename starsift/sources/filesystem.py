@@ -13,6 +13,11 @@ from pyspark.sql import SparkSession
 _SHELVES = "_replaced"
 
 
+def without_wildcards(path: str) -> str:
+    """A glob pattern that matches only ``path``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Location:
     """A file or folder on the Hadoop file system that its path names."""
 
@@ -145,9 +150,9 @@ def finish_replacing(
     tells whether there were any.
     """
     shelves, name = _shelves(spark, path, root)
-    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", part) for part in (shelves, name)]
+    pattern = f"{without_wildcards(shelves)}/*/{without_wildcards(name)}{'/*' * depth}.new"
     finished = False
-    for fresh in Location(spark, f"{'/*/'.join(literal)}{'/*' * depth}.new").matches():
+    for fresh in Location(spark, pattern).matches():
         shelved = fresh.removesuffix(".new")
         own_name = shelved.removeprefix(f"{shelves}/").partition("/")[2]
         target = Location(spark, shelves.removesuffix(_SHELVES) + own_name)

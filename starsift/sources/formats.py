@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from starsift.functions import csv_text
 from starsift.schemas import TEXT, Layout, schema
-from starsift.sources.filesystem import Location
+from starsift.sources.filesystem import Location, without_wildcards
 
 Header = TypeVar("Header", bound=Hashable)
 
@@ -34,8 +34,10 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_CORRUPT = "_corrupt"
 _CSV_READING = {
     "multiLine": True,
+    "columnNameOfCorruptRecord": _CORRUPT,
     # With a null marker made of Unicode noncharacters, a bare empty field is read as null while a
     # quoted one stays an empty text.
     "nullValue": f"{chr(0xFDD0)}null{chr(0xFDEF)}",
@@ -45,7 +47,6 @@ _CSV_READING = {
 _CSV_HEADER = re.compile(r'[\r\n]*((?:"[^"]*"|[^\r\n"])*)(\r\n|\n|\r)?')
 _HEADER_BYTES = 1 << 16
 _PARALLEL_HEADER_READS = 32
-_CORRUPT = "_corrupt"
 
 
 @dataclass(frozen=True)
@@ -75,31 +76,40 @@ def reader_for(spark: SparkSession, path: str) -> DataFrameReader:
 
 
 def parts_of(spark: SparkSession, path: str, layout: Layout) -> Iterator[Part]:
-    """All files at ``path``. No type is guessed: text formats are read as text."""
-    if format_of(path) == "json":
-        yield _json_part(spark, path, layout)
-        return
-    is_csv = format_of(path) == "csv"
-    groups = _files_by_header(spark, path, _csv_header if is_csv else Location.parquet_schema)
-    for header, files in groups.items():
-        reader = reader_for(spark, path)
-        # The base path keeps the columns that the names of a partitioned folder stand for.
-        paths, base = (files, {"basePath": path}) if len(groups) > 1 else ([path], {})
-        if is_csv:
-            yield _csv_part(reader.options(**base), paths, files, *header)
-        else:
-            scan = reader.load(paths, **base)
-            yield Part(scan, _by_name(scan.columns), files)
+    """All files at or below ``path``. No type is guessed: text formats are read as text."""
+    kind, files = format_of(path), _files(spark, path, recursive=True)
+    if kind == "json":
+        yield _json_part(_load(spark, spark.read.format("text"), path, files), layout)
+    elif kind == "csv":
+        for (names, line_end), alike in _by_header(spark, files, _csv_header).items():
+            # Once the parser is told the line end, it leaves those within fields as they are.
+            reader = reader_for(spark, path).schema(_csv_schema(names)).option("lineSep", line_end)
+            yield _csv_part(_load(spark, reader, path, alike), names, alike)
+    else:
+        for alike in _by_header(spark, files, Location.parquet_schema).values():
+            scan = _load(spark, reader_for(spark, path), path, alike)
+            yield Part(scan, _by_name(scan.columns), alike)
+
+
+def _files(spark: SparkSession, path: str, recursive: bool) -> list[str]:
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=recursive)
+    return sorted(map(unquote, listing.inputFiles()))
+
+
+def _load(spark: SparkSession, reader: DataFrameReader, path: str, files: list[str]) -> DataFrame:
+    """Scan just ``files``, with the columns that ``path`` may have in its folder names."""
+    if files == _files(spark, path, recursive=False):
+        return reader.load(path)
+    return reader.load(list(map(without_wildcards, files)), basePath=path)
 
 
 def _by_name(names: list[str]) -> dict[str, Column]:
     return {name: F.col(f"`{name.replace('`', '``')}`") for name in names}
 
 
-def _files_by_header(
-    spark: SparkSession, path: str, header_of: Callable[[Location], Header]
+def _by_header(
+    spark: SparkSession, files: list[str], header_of: Callable[[Location], Header]
 ) -> dict[Header, list[str]]:
-    files = sorted(map(unquote, spark.read.format("binaryFile").load(path).inputFiles()))
     groups = defaultdict(list)
     with ThreadPoolExecutor(_PARALLEL_HEADER_READS) as pool:
         for file, header in zip(files, pool.map(lambda f: header_of(Location(spark, f)), files)):
@@ -114,15 +124,15 @@ def _csv_header(file: Location) -> tuple[tuple[str, ...], str]:
     return tuple(next(csv.reader(io.StringIO(record, newline="")), ())), line_end
 
 
-def _csv_part(
-    reader: DataFrameReader, paths: list[str], files: list[str], names: Sequence[str], line_end: str
-) -> Part:
-    """Missing trailing fields are null, and of two columns with one name the first counts."""
+def _csv_schema(names: Sequence[str]) -> T.StructType:
     places = [f"_field_{place}" for place in range(len(names))]
-    declared = schema(**dict.fromkeys([*places, _CORRUPT], TEXT))
-    # Once the parser is told the line end, it leaves those inside quoted fields as they are.
-    scan = reader.load(paths, schema=declared, lineSep=line_end, columnNameOfCorruptRecord=_CORRUPT)
-    from_folders = _by_name(scan.columns[len(declared) :] if names else [])
+    return schema(**dict.fromkeys([*places, _CORRUPT], TEXT))
+
+
+def _csv_part(scan: DataFrame, names: Sequence[str], files: list[str]) -> Part:
+    """Missing trailing fields are null, and of two columns with one name the first counts."""
+    places = scan.columns[: len(names)]
+    from_folders = _by_name(scan.columns[len(names) + 1 :] if names else [])
     columns = from_folders | dict(reversed(list(zip(names, map(F.col, places)))))
 
     # Spark counts a record's fields only if it has to parse them all, which the array ensures.
@@ -131,14 +141,14 @@ def _csv_part(
     return Part(scan, columns, files, F.when(overlong, F.btrim(_CORRUPT, F.lit("\r\n"))))
 
 
-def _json_part(spark: SparkSession, path: str, layout: Layout) -> Part:
+def _json_part(scan: DataFrame, layout: Layout) -> Part:
     """Each line that is not blank must be one whole JSON object."""
     accepted = {
         name: column.dataType if isinstance(column.dataType, T.ArrayType) else TEXT
         for column in layout.schema
         for name in layout.names_for(column.name)
     }
-    lines = spark.read.text(path).where(F.rlike("value", F.lit(r"\S")))
+    lines = scan.where(F.rlike("value", F.lit(r"\S")))
     record, keys = F.from_json("value", schema(**accepted)), F.json_object_keys("value")
     is_one_value = F.json_array_length(F.concat(F.lit("["), "value", F.lit("]"))).eqNullSafe(1)
     from_folders = lines.columns[1:]

@@ -8,6 +8,7 @@ import pytest
 
 from starsift import schemas
 from starsift.jobs.collect import NothingCollectedError, raw_reviews, run_collection
+from starsift.operators import scaling
 from starsift.operators.collection import audit_collection, collect_quota
 from starsift.operators.history import as_of, review_versions
 from starsift.sources.tables import read_table
@@ -77,7 +78,11 @@ def test_an_empty_collection_fails_and_keeps_the_old_output(spark, apps, tmp_pat
     assert (tmp_path / "raw" / "old.csv").exists()
 
 
-def test_row_numbers_follow_run_app_and_order_of_collection(spark, awkward_folder, apps, settings):
+@pytest.mark.parametrize("broadcast_bytes", [scaling.BROADCAST_BYTES, -1])
+def test_row_numbers_follow_run_app_and_order_of_collection(
+    spark, awkward_folder, apps, settings, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(scaling, "BROADCAST_BYTES", broadcast_bytes)
     settings({"spark.sql.adaptive.enabled": "false"})
     feed = read_table(spark, awkward_folder, "feed_items").replace(-2, None, "run_id")
     rows = raw_reviews(feed, apps, quota=70).join(apps.select("bank", "bank_id"), "bank")

@@ -158,6 +158,14 @@ def test_csv_files_may_differ_in_order_and_columns_and_be_packed_or_empty(spark,
     ]
 
 
+def test_files_in_subfolders_and_with_wildcards_in_their_names_are_read(spark, tmp_path):
+    (tmp_path / "late").mkdir()
+    for name in "a.csv", "late/b[1].csv":
+        (tmp_path / name).write_text(f"token\n{name}\n")
+    found = read_dataset(spark, tmp_path, schemas.STOP_WORDS)
+    assert tuples(found) == [("a.csv",), ("late/b[1].csv",)]
+
+
 @pytest.mark.parametrize("suffix", ["csv", "json", "parquet"])
 def test_a_file_without_a_required_column_fails_by_name(spark, tmp_path, suffix):
     whole = frame(spark, "review string, rating string, date string, bank string", [("a", "5")])
