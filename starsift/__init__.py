@@ -7,6 +7,7 @@ The package is layered, and each layer uses only those above it in this list:
 * ``operators`` and ``learning``: transformations from DataFrames to DataFrames.
 * ``jobs`` and ``streaming``: entry points that read paths, write results and report.
 * ``plans``: named queries over a folder of Parquet tables.
+* ``llm``: preparing text corpora for the training of language models.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
