@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.scaling import lookup
@@ -22,6 +22,15 @@ def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     return counts.where(F.col("count") > int(too_low.max(initial=0)))
 
 
+def matching_rows(rows: DataFrame, identity: Column, listed: DataFrame, how: str) -> DataFrame:
+    """The whole ``rows`` whose ``identity`` is (``semi``) or is not (``anti``) in a staged list.
+
+    Verdicts are so worked out on narrow tables, and no column of ``rows`` can clash with theirs.
+    """
+    wrapped = rows.select(F.struct("*").alias("row"), identity.alias("identity"))
+    return lookup(wrapped, listed.select("identity"), ["identity"], how).select("row.*")
+
+
 def with_tiles(rows: DataFrame, identity: str, tile_rows: int) -> DataFrame:
     """Split each ``bucket`` into tiles of about ``tile_rows`` rows at most, losing no pair.
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions import ColumnOrName, as_column
 from starsift.functions.arrays import let
+from starsift.llm.grouping import matching_rows
 from starsift.operators.scaling import lookup
 from starsift.sources.scratch import stage
 
@@ -36,6 +37,10 @@ NOMINAL_LIMITS = {
 STRICTNESS_LEVELS = [2 ** (step / 4) for step in range(16, -9, -1)]
 
 _WORD = r"[^\x20\x09-\x0D]+"
+_MAIN_COLUMNS = (
+    "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+    "kept",
+)
 
 
 def text_counts(text: ColumnOrName) -> Column:
@@ -129,37 +134,38 @@ class QualityRules:
     limits: Mapping[str, float] = field(default_factory=NOMINAL_LIMITS.copy)
 
     def judge(self, documents: DataFrame, labels: DataFrame) -> DataFrame:
-        """Each row's ``doc_id``, counts, ``worst_rule``, ``severity``, cutoff and verdict ``kept``.
+        """Each row's ``doc_id``, counts and verdict ``kept``, with the ``worst_rule`` behind it.
 
         ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad; other values are
         ignored. Only ``doc_id``, ``text`` and the strata are read from ``documents``. Every row
         gives one row, so an empty table stays empty. A null or empty text fails the base rules, a
         long one is measured whole, and a document right at a cutoff is kept.
         """
-        return self._verdicts(self.measure(documents), labels).drop("content", "stratum")
+        verdicts = self._verdicts(documents, labels).drop("content", "stratum")
+        return verdicts.select(*_MAIN_COLUMNS, *verdicts.drop(*_MAIN_COLUMNS).columns)
 
     def keep(self, documents: DataFrame, labels: DataFrame) -> DataFrame:
         """The rows that ``judge`` keeps, with all their columns."""
-        measured = self.measure(documents, F.struct("*").alias("row"))
-        return self._verdicts(measured, labels).where("kept").select("row.*")
+        rejected = self._verdicts(documents, labels).where(~F.col("kept"))
+        listed = rejected.select(F.struct("doc_id", "stratum", "content").alias("identity"))
+        identity = F.struct(*self._identity())
+        return matching_rows(documents, identity, stage(listed.distinct()), "anti")
 
-    def _verdicts(self, measured: DataFrame, labels: DataFrame) -> DataFrame:
-        measured = stage(measured)
+    def _identity(self) -> list[Column]:
+        stratum = F.to_json(F.array(*[F.col(name).cast("string") for name in self.strata]))
+        return [F.col("doc_id"), stratum.alias("stratum"), F.xxhash64("text").alias("content")]
+
+    def _verdicts(self, documents: DataFrame, labels: DataFrame) -> DataFrame:
+        measured = stage(self.measure(documents))
         cutoffs = stage(self.calibrate(measured, labels).select("stratum", "strictness"))
         within = F.coalesce(F.col("severity") <= F.col("strictness"), F.lit(True))
         judged = lookup(measured, cutoffs, ["stratum"], "left")
         return judged.withColumn("kept", ~F.col("base_failed") & within)
 
-    def measure(self, documents: DataFrame, *carried: Column) -> DataFrame:
-        """All that is known of each document without labels, and the ``carried`` columns."""
-        stratum = F.to_json(F.array(*[F.col(name).cast("string") for name in self.strata]))
-        counted = documents.select(
-            *carried,
-            "doc_id",
-            stratum.alias("stratum"),
-            F.xxhash64("text").alias("content"),
-            F.inline_outer(F.array(text_counts("text"))),
-        )
+    def measure(self, documents: DataFrame) -> DataFrame:
+        """All that is known of each document without labels."""
+        # A generator keeps Catalyst from working the counts out anew for each of their columns.
+        counted = documents.select(*self._identity(), F.inline_outer(F.array(text_counts("text"))))
         signals = _signals()
         worst = F.array_max(F.array(*[
             F.struct((signals[rule] / limit).alias("severity"), F.lit(rule).alias("rule"))

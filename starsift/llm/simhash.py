@@ -23,10 +23,9 @@ from xxhash import xxh64_intdigest
 from starsift.functions import ColumnOrName
 from starsift.llm.arrays.ragged import Ragged, offsets_of, ranges, run_starts
 from starsift.llm.arrays.words import split_words
-from starsift.llm.grouping import Forest, with_tiles
+from starsift.llm.grouping import Forest, matching_rows, with_tiles
 from starsift.llm.tasks import Batches, batched, map_batches, whole_text
 from starsift.operators.components import connected_components, relabel
-from starsift.operators.ranking import first_per_key
 from starsift.operators.scaling import lookup
 from starsift.sources.scratch import ScratchTable, stage
 
@@ -68,21 +67,23 @@ class SimHash:
         Only ``doc_id`` and ``text`` are read. Every row gives one row, so an empty table stays
         empty. Rows without an id are linked like others, but never name a component.
         """
-        rows = stage(documents.select("doc_id", self.fingerprint("text").alias("fingerprint")))
-        component_id = F.coalesce("first_id", "doc_id").alias("component_id")
-        return self._grouped(rows).select("doc_id", "fingerprint", component_id)
+        component_id = F.coalesce("first.doc_id", "identity.doc_id").alias("component_id")
+        return self._grouped(documents).select("identity.doc_id", "fingerprint", component_id)
 
     def deduplicate(self, documents: DataFrame) -> DataFrame:
         """One row of each component, with all its columns: the one with the smallest ``doc_id``.
 
         Rows without an id rank last, and equal ids are decided by the text.
         """
-        fingerprint = self.fingerprint("text").alias("fingerprint")
-        rows = stage(documents.select(F.struct("*").alias("row"), "doc_id", fingerprint))
-        grouped = self._grouped(rows)
-        order = [F.asc_nulls_last("doc_id"), F.xxhash64("row.text")]
-        firsts = first_per_key(grouped.where(F.isnotnull("size")), ["group"], order)
-        return grouped.where(F.isnull("size")).unionByName(firsts).select("row.*")
+        contested = self._grouped(documents).where(F.isnotnull("first"))
+        wins = F.col("identity") == F.col("first")
+        surplus = contested.groupBy("identity", wins.alias("wins")).count()
+        surplus = stage(surplus.where("NOT wins OR count > 1"))
+        kept = matching_rows(documents, _identity(), surplus, "anti")
+        if surplus.where("wins").isEmpty():
+            return kept
+        repeated = matching_rows(documents, _identity(), surplus.where("wins"), "semi")
+        return kept.union(repeated.dropDuplicates(["doc_id", "text"]))
 
     def links(self, fingerprints: DataFrame) -> DataFrame:
         """Edges ``(a, b)`` that connect distinct fingerprints exactly as all close pairs would."""
@@ -106,17 +107,22 @@ class SimHash:
         gathered = tiled.repartition("tile").sortWithinPartitions("tile")
         return map_batches(gathered, link_tiles, "a bigint, b bigint")
 
-    def _grouped(self, rows: DataFrame) -> DataFrame:
-        """Add each row's ``group`` and, if it is not alone there, its ``size`` and ``first_id``."""
+    def _grouped(self, documents: DataFrame) -> DataFrame:
+        """Each row's ``identity``, ``fingerprint`` and, if not alone, its group's ``first``."""
+        rows = stage(documents.select(_identity(), self.fingerprint("text").alias("fingerprint")))
         with ScratchTable(rows.select("fingerprint").distinct()) as fingerprints:
             components = connected_components(self.links(fingerprints))
         grouped = relabel(rows.withColumn("group", F.col("fingerprint")), "group", components)
-        totals = grouped.groupBy("group").agg(
-            F.min("doc_id").alias("first_id"), F.count("*").alias("size")
-        )
+        first = F.min_by("identity", F.struct(F.isnull("identity.doc_id"), "identity"))
+        totals = grouped.groupBy("group").agg(first.alias("first"), F.count("*").alias("size"))
         return lookup(grouped, stage(totals.where(F.col("size") > 1)), ["group"], "left")
 
 
+def _identity() -> Column:
+    """What tells rows apart even if their ids are missing or repeated."""
+    return F.struct("doc_id", F.xxhash64("text").alias("content")).alias("identity")
+
+
 def _shingle_hashes(texts: pa.Array, size: int) -> Ragged:
     words, offsets = split_words(pc.ascii_lower(texts))
     spaced = Ragged.of_bytes(words).appended(ord(" "))
