@@ -37,6 +37,7 @@ NOMINAL_LIMITS = {
 STRICTNESS_LEVELS = [2 ** (step / 4) for step in range(16, -9, -1)]
 
 _WORD = r"[^\x20\x09-\x0D]+"
+_POOLED = "pooled"
 _MAIN_COLUMNS = (
     "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
     "kept",
@@ -123,14 +124,15 @@ class QualityRules:
     """Rejects short and repetitive texts outright, and others by cutoffs chosen per stratum.
 
     With probability ``confidence``, in all ``strata`` at once, the cutoffs reject no more than
-    ``max_false_rejection`` of the good documents that pass the two base rules. A stratum with too
-    few good labels to prove that gets no cutoffs, so only the base rules apply to it. Null is a
-    stratum like any other.
+    ``max_false_rejection`` of the good documents that pass the two base rules. Null is a stratum
+    like any other. Strata with fewer than ``min_good_labels`` could prove little on their own, so
+    together they form one. Where even that proves nothing, only the base rules apply.
     """
 
     strata: Sequence[str] = ("lang",)
     max_false_rejection: float = 0.05
     confidence: float = 0.95
+    min_good_labels: int = 200
     limits: Mapping[str, float] = field(default_factory=NOMINAL_LIMITS.copy)
 
     def judge(self, documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -159,8 +161,14 @@ class QualityRules:
         measured = stage(self.measure(documents))
         cutoffs = stage(self.calibrate(measured, labels).select("stratum", "strictness"))
         within = F.coalesce(F.col("severity") <= F.col("strictness"), F.lit(True))
-        judged = lookup(measured, cutoffs, ["stratum"], "left")
-        return judged.withColumn("kept", ~F.col("base_failed") & within)
+        pooled = cutoffs.where(F.col("stratum") == _POOLED).agg(F.max("strictness")).first()[0]
+        strictness = F.when(F.col("is_listed"), F.col("strictness")).otherwise(pooled)
+        return (
+            lookup(measured, cutoffs.withColumn("is_listed", F.lit(True)), ["stratum"], "left")
+            .withColumn("strictness", strictness)
+            .withColumn("kept", ~F.col("base_failed") & within)
+            .drop("is_listed")
+        )
 
     def measure(self, documents: DataFrame) -> DataFrame:
         """All that is known of each document without labels."""
@@ -179,23 +187,17 @@ class QualityRules:
         })
 
     def calibrate(self, measured: DataFrame, labels: DataFrame) -> DataFrame:
-        """The ``strictness`` chosen for each stratum that has a certified one, with its evidence.
+        """The ``strictness`` chosen per stratum, with its evidence; null if none is certified.
 
         Each stratum gets an equal share of the chance of error (Bonferroni). Within a stratum the
         tests are nested, and p-values only rise as cutoffs tighten, so they form a fixed sequence
         that needs no further correction. Of the certified levels, those that misjudge the fewest
         labelled documents are the best, and the middle one of these leaves a margin to both sides.
         """
-        # Copies of a text are not independent evidence, so each text counts once.
-        holdout = (
-            measured.where(~F.col("base_failed"))
-            .join(labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1)), "doc_id")
-            .select("stratum", "content", "severity", "quality")
-            .distinct()
-        )
         good, rejected = F.col("quality") == 1, F.col("severity") > F.col("strictness")
         trials = stage(
-            holdout.withColumn("strictness", F.explode(F.lit(STRICTNESS_LEVELS)))
+            self._holdout(measured, labels)
+            .withColumn("strictness", F.explode(F.lit(STRICTNESS_LEVELS)))
             .groupBy("stratum", "strictness")
             .agg(
                 F.count_if(good).alias("good"),
@@ -214,4 +216,19 @@ class QualityRules:
         best = certified.withColumn("best", errors == F.min(errors).over(in_stratum)).where("best")
         place = F.row_number().over(in_stratum.orderBy("strictness"))
         middle = place == F.floor(F.count("*").over(in_stratum) / 2) + 1
-        return best.withColumn("best", middle).where("best").drop("best")
+        chosen = best.withColumn("best", middle).where("best").drop("best")
+        return trials.select("stratum").distinct().join(chosen, "stratum", "left")
+
+    def _holdout(self, measured: DataFrame, labels: DataFrame) -> DataFrame:
+        """Pooling depends on the numbers of labels alone, and so does not bias the tests."""
+        # Copies of a text are not independent evidence, so each text counts once.
+        labelled = stage(
+            measured.where(~F.col("base_failed"))
+            .join(labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1)), "doc_id")
+            .select("stratum", "content", "severity", "quality")
+            .distinct()
+        )
+        sizes = stage(labelled.groupBy("stratum").agg(F.sum("quality").alias("n_good")))
+        stratum = F.when(F.col("n_good") >= self.min_good_labels, F.col("stratum"))
+        sized = lookup(labelled, sizes, ["stratum"])
+        return sized.withColumn("stratum", stratum.otherwise(_POOLED))
