@@ -23,10 +23,12 @@ from starsift.llm.arrays.ragged import Ragged, distinct
 from starsift.llm.tasks import Batches, batched, map_batches, whole_text
 from starsift.llm.text_features import FEATURE, N_STATISTICS, features_of
 from starsift.operators.ranking import first_per_key
-from starsift.sources.scratch import ScratchTable
+from starsift.sources.scratch import ScratchTable, stage
 
-# In each round a task takes this many steps, each on this many of its examples.
-_STEPS_PER_ROUND = 150
+# Features take many times the memory of their text.
+_SLICE_BYTES = 1 << 20
+# Between two averagings a task takes this many steps, each on this many of its examples.
+_STEPS_PER_PASS = 150
 _EXAMPLES_PER_STEP = 16
 _EXAMPLES_PER_TASK = 2_500
 _LEARNING_RATE = 0.1
@@ -58,7 +60,8 @@ class QualityModel:
             model = shared.value
             return pa.array(model.predict(features_of(texts, tags, model.hash_buckets))[0])
 
-        return batched(quality, "double", whole_text("text"), _tags(documents, self.metadata))
+        inputs = whole_text("text"), _tags(documents, self.metadata)
+        return batched(quality, "double", *inputs, budget=_SLICE_BYTES)
 
     def keep(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows that score ``threshold`` or more, with all their columns."""
@@ -114,7 +117,7 @@ def train_classifier(
     max_examples: int = 20_000,
     hash_buckets: int = 1 << 16,
     rank: int = 8,
-    rounds: int = 4,
+    passes: int = 4,
     seed: int = 0,
 ) -> QualityModel:
     """Fit a model to at most ``max_examples`` labelled documents, drawn by a hash of their ids.
@@ -122,16 +125,9 @@ def train_classifier(
     ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad. Other labels and null ids
     are ignored, an id labelled both ways counts as bad, and of rows with one id, one is used.
     Without examples, every score is 0.5. Tasks descend the logistic loss on shares of the examples,
-    and their parameters are averaged after each of the ``rounds``.
+    and their parameters are averaged after each of the ``passes``.
     """
-    usable = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
-    drawn = (
-        usable.groupBy("doc_id")
-        .agg(F.min("quality").cast("double").alias("quality"))
-        .join(documents.select("doc_id"), "doc_id", "semi")
-        .orderBy(F.xxhash64(F.lit(seed), "doc_id"))
-        .limit(max_examples)
-    )
+    drawn = _draw_labels(documents, labels, max_examples, seed)
     inputs = documents.select(
         "doc_id", whole_text("text").alias("text"), _tags(documents, metadata).alias("tags")
     )
@@ -139,19 +135,32 @@ def train_classifier(
     def features(texts: pa.Array, tags: pa.Array) -> pa.Array:
         return features_of(texts, tags, hash_buckets).to_binary().cast(pa.binary())
 
-    packed = batched(features, "binary", F.col("text"), F.col("tags")).alias("features")
-    described = inputs.join(F.broadcast(drawn), "doc_id").select("doc_id", "quality", packed)
+    packed = batched(features, "binary", F.col("text"), F.col("tags"), budget=_SLICE_BYTES)
+    labelled = inputs.join(F.broadcast(drawn), "doc_id")
+    described = labelled.select("doc_id", "quality", packed.alias("features"))
     shape = 1 + rank, N_STATISTICS + hash_buckets + 1
     model = QualityModel(hash_buckets, list(metadata), np.zeros(shape, np.float32).ravel())
     with ScratchTable(first_per_key(described, ["doc_id"], ["features"])) as examples:
         if n_examples := examples.count():
             model.matrix[1:] = np.random.default_rng(seed).normal(0, 0.01, model.matrix[1:].shape)
             tasks = math.ceil(n_examples / _EXAMPLES_PER_TASK)
-            for number in range(rounds):
+            for number in range(passes):
                 model = _averaged_descent(model, examples, tasks, [seed, number])
     return model
 
 
+def _draw_labels(documents: DataFrame, labels: DataFrame, limit: int, seed: int) -> DataFrame:
+    usable = stage(
+        labels.where(F.col("quality").isin(0, 1))
+        .groupBy("doc_id")
+        .agg(F.min("quality").cast("double").alias("quality"))
+        .join(documents.select("doc_id"), "doc_id", "semi")
+    )
+    # The lots leave about ``limit`` rows, so the exact cut has hardly more than those to sort.
+    lot = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(max(usable.count(), 1)))
+    return usable.where(lot < limit).orderBy(lot, "doc_id").limit(limit)
+
+
 def _averaged_descent(
     model: QualityModel, examples: DataFrame, tasks: int, seed: list[int]
 ) -> QualityModel:
@@ -178,8 +187,8 @@ def _descend(
     model = replace(start, parameters=start.parameters.copy())
     matrix = model.matrix
     squares = np.full_like(matrix, _PRIOR_SQUARES)
-    shuffled = random.permutation(max(len(rows), _STEPS_PER_ROUND * _EXAMPLES_PER_STEP)) % len(rows)
-    for chosen in np.array_split(shuffled, _STEPS_PER_ROUND):
+    shuffled = random.permutation(max(len(rows), _STEPS_PER_PASS * _EXAMPLES_PER_STEP)) % len(rows)
+    for chosen in np.array_split(shuffled, _STEPS_PER_PASS):
         batch = rows.take(chosen)
         probability, sums = model.predict(batch)
         error = probability - quality[chosen]

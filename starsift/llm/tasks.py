@@ -61,6 +61,8 @@ def batched(
     def apply(*arrays: pa.Array) -> pa.Array:
         parts = slices(pc.binary_length(arrays[0]).fill_null(0).to_numpy(), budget)
         results = [function(*[array[part] for array in arrays]) for part in parts or [slice(0)]]
+        # Workers outlive tasks, and NumPy cannot reuse what Arrow's pool keeps for itself.
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(results)
 
     apply.__name__ = function.__name__
