@@ -94,16 +94,18 @@ class _Page:
                 self._main_of[element] = main
         self.eligible, self._headlines = self._without_furniture(elements)
 
-        # A line's region is the innermost one with several lines. A line alone in a div is boxed.
-        self._region_of, self._boxed = [elements[0]] * len(lines), np.zeros(len(lines), bool)
+        # A line's region is the innermost one with several lines. If the line is alone in a div,
+        # the class of that div is its box.
+        self._region_of = [elements[0]] * len(lines)
+        self._box_of: list[str | None] = [None] * len(lines)
         eligible_before = [0, *accumulate(self.eligible.tolist())]
         for element in filter(lambda element: element.is_region, elements):
             first, end = element.first_line, element.end_line
             if element.is_main or eligible_before[end] - eligible_before[first] > 1:
                 self._region_of[first:end] = [element] * (end - first)
-                self._boxed[first:end] = False
+                self._box_of[first:end] = [None] * (end - first)
             elif element.tag == "div":
-                self._boxed[first:end] = True
+                self._box_of[first:end] = [element.classes] * (end - first)
 
     def _without_furniture(self, elements: list[Element]) -> tuple[np.ndarray, list[int]]:
         """Which lines are neither links nor furniture, and the headlines outside site headers."""
@@ -134,7 +136,8 @@ class _Page:
         mass, unboxed = Counter(), Counter()
         for number in numbers:
             mass[self._region_of[number]] += self.prose_chars[number]
-            unboxed[self._region_of[number]] += self.prose_chars[number] * (not self._boxed[number])
+            if self._box_of[number] is None:
+                unboxed[self._region_of[number]] += self.prose_chars[number]
         following = np.searchsorted(numbers, self._headlines, side="right").tolist()
         led_to = {self._region_of[numbers[place]] for place in following if place < len(numbers)}
 
@@ -161,7 +164,7 @@ class _Page:
             if (best.classes and region.classes == best.classes)
             or (region.parent is frame and unboxed[region] >= _CONTINUATION_SHARE * mass[best])
         }
-        for first, last in self._spans(parts):
+        for first, last in self._spans(parts, best):
             chosen[first : last + 1] = True
         return chosen
 
@@ -174,14 +177,16 @@ class _Page:
             and np.count_nonzero(~self.eligible[number : region.first_line]) <= _MAX_HEADLINE_GAP
         ]
 
-    def _spans(self, regions: set[Element]) -> Iterator[tuple[int, int]]:
-        """Each region's first and last line. Boxes at the edges of running text are left out."""
+    def _spans(self, regions: set[Element], best: Element) -> Iterator[tuple[int, int]]:
+        """Each region's first and last line. At its edges, only the best's kind of box counts."""
         lines_of = defaultdict(list)
         for number in np.flatnonzero(self.eligible).tolist():
             lines_of[self._region_of[number]].append(number)
-        for region in regions & lines_of.keys():
+        chars = Counter()
+        for number in lines_of[best]:
+            chars[self._box_of[number]] += self.prose_chars[number]
+        usual = None, max(chars, key=chars.get)
+        for region in regions:
             own = lines_of[region]
-            running = [n for n in own if self.lines[n].is_headline or not self._boxed[n]]
-            chars = [sum(self.prose_chars[n] for n in numbers) for numbers in (running, own)]
-            kept = running if 2 * chars[0] > chars[1] else own
-            yield kept[0], kept[-1]
+            if kept := [n for n in own if self._box_of[n] in usual or self.lines[n].is_headline]:
+                yield kept[0], kept[-1]
