@@ -42,7 +42,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a training sequence."""
-    return packing.pack(queries.checksummed_pieces(spread(docs)), queries.SEQUENCE_TOKENS)
+    packed = packing.pack(queries.checksummed_pieces(spread(docs)), queries.SEQUENCE_TOKENS)
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES: list[tuple[str, Stage]] = [
