@@ -8,6 +8,7 @@ logarithmic in number and shrink geometrically in cost.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,9 +30,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     passes = []
     remaining = ScratchTable(_simple(edges))
-    while not remaining.rows.isEmpty():
+    while n_edges := remaining.rows.count():
         with remaining as edges:
-            passes.append(ScratchTable(_luckiest_in_sight(edges, seed=len(passes))))
+            # Full chunks contract the most, which matters once few edges are left.
+            chunks = edges.coalesce(math.ceil(n_edges / EDGES_PER_CHUNK))
+            passes.append(ScratchTable(_luckiest_in_sight(chunks, seed=len(passes))))
             names = passes[-1].rows
             remaining = ScratchTable(_simple(relabel(relabel(edges, "a", names), "b", names)))
 
