@@ -8,6 +8,10 @@ share of the pairs right at the threshold can be worked out exactly.
 Unrelated vectors collide often too, so counting over a whole table would take quadratic time.
 Counting therefore happens within cells of a steady size, cut by random hyperplanes, and the cutting
 is repeated until close pairs have shared a cell with the wanted probability.
+
+A mass of near copies would still meet pair by pair. Such crowds are found in a bounded sample. All
+vectors within half the threshold's angle of a crowd's centre are linked by the triangle inequality,
+so their links with each other are counted without being listed.
 """
 
 from __future__ import annotations
@@ -32,6 +36,10 @@ from starsift.sources.workers import ship_library
 # The counters of this many queries stay in the processor's cache.
 _QUERIES_PER_STRIP = 128
 _MAX_CELL_BITS = 31
+# Crowds are looked for among at most this many vectors. They only save work: a crowd that is missed
+# is searched like any other vectors.
+_CROWD_SAMPLE = 2048
+_MIN_CROWD_HITS = 4
 
 
 @dataclass(frozen=True)
@@ -88,10 +96,9 @@ class CollisionDedup:
             F.count("*").alias("copies"),
             F.min("vec_id").alias("first_id"),
         )
-        with (
-            ScratchTable(classes.withColumn("node", F.monotonically_increasing_id())) as nodes,
-            ScratchTable(self._search(nodes)) as found,
-        ):
+        with ScratchTable(classes.withColumn("node", F.monotonically_increasing_id())) as nodes:
+            placed = ScratchTable(self._place(nodes))
+        with placed as nodes, ScratchTable(self._search(nodes).union(_crowd_links(nodes))) as found:
             linked = stage(_summarise(nodes, found))
 
         component_id = F.coalesce("component_id", "vec_id")
@@ -102,27 +109,50 @@ class CollisionDedup:
             F.col("vec_id").eqNullSafe(component_id).alias("kept"),
         )
 
+    def _place(self, nodes: DataFrame) -> DataFrame:
+        """Add each node's ``cells``, one for every cutting, and its ``crowd`` if it is in one."""
+        ship_library(nodes.sparkSession)
+        n_nodes = nodes.count()
+        (bits, cuttings), centres = self.cell_layout(n_nodes), self._crowd_centres(nodes, n_nodes)
+        # The margin keeps rounding from linking two vectors on opposite edges of a crowd.
+        in_crowd = math.cos(math.acos(self.threshold) / 2) + 1e-9
+
+        def place(vectors: pa.Array) -> pa.Array:
+            cells, crowd = np.empty((len(vectors), cuttings), np.int32), np.full(len(vectors), -1)
+            for rows, units in _units_by_length(vectors):
+                above = units @ _directions(self.seed, units.shape[1], bits * cuttings, 0) > 0
+                cells[rows] = above.reshape(len(rows), cuttings, bits) @ 2 ** np.arange(bits)
+                for number, centre in enumerate(centres):
+                    if len(centre) == units.shape[1]:
+                        crowd[rows[(units @ centre >= in_crowd) & (crowd[rows] < 0)]] = number
+            listed = pa.ListArray.from_arrays(cuttings * np.arange(len(cells) + 1), cells.ravel())
+            columns = listed, pa.array(crowd, pa.int32(), mask=crowd < 0)
+            return pa.StructArray.from_arrays(columns, ["cells", "crowd"])
+
+        place_of = F.arrow_udf(place, "struct<cells:array<int>,crowd:int>")
+        return nodes.withColumn("place", place_of("vector")).select(*nodes.columns, "place.*")
+
+    def _crowd_centres(self, nodes: DataFrame, n_nodes: int) -> list[np.ndarray]:
+        """The mean directions of groups of near copies that would fill half a tile or more."""
+        drawn = nodes.where(F.pmod(F.xxhash64("digest"), F.lit(max(n_nodes, 1))) < _CROWD_SAMPLE)
+        sample = drawn.orderBy("digest").limit(_CROWD_SAMPLE).toArrow()["vector"].combine_chunks()
+        needed = max(self.tile_rows / 2 * len(sample) / max(n_nodes, 1), _MIN_CROWD_HITS)
+        centres = []
+        for _, units in _units_by_length(sample):
+            close = units @ units.T >= self.threshold
+            while (members := close[close.sum(axis=1).argmax()].copy()).sum() >= needed:
+                total = units[members].sum(axis=0)
+                centres.append(total / np.linalg.norm(total))
+                close[:, members] = False
+        return centres
+
     def _search(self, nodes: DataFrame) -> DataFrame:
         """Per tile and linked ``node``, the rows that it ``links`` to and a ``root`` it reaches."""
-        ship_library(nodes.sparkSession)
-        bits, cuttings = self.cell_layout(nodes.count())
-
-        def cells_of(vectors: pa.Array) -> pa.Array:
-            sizes = vectors.value_lengths().to_numpy()
-            cells = np.empty((len(vectors), cuttings), np.int32)
-            for size in np.unique(sizes).tolist():
-                planes = _directions(self.seed, size, bits * cuttings, purpose=0)
-                above = _as_matrix(vectors.filter(sizes == size)) @ planes > 0
-                sides = above.reshape(len(above), cuttings, bits)
-                cells[sizes == size] = sides @ 2 ** np.arange(bits)
-            return pa.ListArray.from_arrays(cuttings * np.arange(len(cells) + 1), cells.ravel())
-
-        cells = F.arrow_udf(cells_of, "array<int>")("vector")
-        placed = nodes.select("node", "copies", "vector", cells.alias("cells"))
-        members = placed.select("*", F.posexplode_outer("cells").alias("cutting", "cell")).select(
+        members = nodes.select("*", F.posexplode("cells").alias("cutting", "cell")).select(
             "node",
             "copies",
             "vector",
+            "crowd",
             F.slice("cells", 1, F.col("cutting")).alias("earlier_cells"),
             F.xxhash64(F.size("vector"), "cutting", "cell").alias("bucket"),
         )
@@ -130,20 +160,22 @@ class CollisionDedup:
         def link_tile(tile: pa.Table) -> pa.Table:
             return self._link_tile(tile.sort_by("side").combine_chunks().to_batches()[0])
 
-        tiles = with_tiles(members, "node", self.tile_rows).groupBy("bucket", "tile")
-        return tiles.applyInArrow(link_tile, "node bigint, links bigint, root bigint")
+        tiled = with_tiles(members, "node", self.tile_rows, F.col("crowd"))
+        schema = "node bigint, links bigint, root bigint"
+        return tiled.groupBy("bucket", "tile").applyInArrow(link_tile, schema)
 
     def _link_tile(self, tile: pa.RecordBatch) -> pa.Table:
         node, copies, side = (tile[name].to_numpy() for name in ("node", "copies", "side"))
         earlier_cells = tile["earlier_cells"].flatten().to_numpy().reshape(len(tile), -1)
+        crowd = np.where(tile["crowd"].is_null(), ~node, tile["crowd"].fill_null(0))
         vectors = _as_matrix(tile["vector"])
         squares = np.einsum("ij,ij->i", vectors, vectors)
 
         forest, links = Forest(len(tile)), np.zeros(len(tile), np.int64)
         for left, right, close in self._candidates(vectors / np.sqrt(squares)[:, None], side):
-            # A pair belongs to the first cutting in which it shares a cell, so it counts once.
-            for cell in earlier_cells.T:
-                close &= cell[left, None] != cell[right]
+            # A pair counts once: for its crowd, or else in the first cell that it shares.
+            for group in crowd, *earlier_cells.T:
+                close &= group[left, None] != group[right]
             norms = np.sqrt(squares[left, None] * squares[right])
             close &= vectors[left] @ vectors[right].T / norms >= self.threshold
             links[left] += close @ copies[right]
@@ -200,6 +232,25 @@ def _as_matrix(vectors: pa.Array) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
+def _units_by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length of vector, the rows that have it and their directions."""
+    lengths = vectors.value_lengths().to_numpy()
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        matrix = _as_matrix(vectors.take(rows))
+        yield rows, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _crowd_links(nodes: DataFrame) -> DataFrame:
+    members = nodes.select("node", "copies", "crowd").dropna()
+    crowds = members.groupBy("crowd").agg(
+        F.sum("copies").alias("rows"), F.min("node").alias("root")
+    )
+    links = (F.col("rows") - F.col("copies")).alias("links")
+    # There are fewer crowds than sampled vectors.
+    return members.join(F.broadcast(crowds), "crowd").select("node", links, "root")
+
+
 def _summarise(nodes: DataFrame, found: DataFrame) -> DataFrame:
     """``n_links`` and ``component_id`` for each ``digest`` whose rows link with any other row."""
     components = connected_components(found.select(F.col("node").alias("a"), found.root.alias("b")))

@@ -31,23 +31,35 @@ def matching_rows(rows: DataFrame, identity: Column, listed: DataFrame, how: str
     return lookup(wrapped, listed.select("identity"), ["identity"], how).select("row.*")
 
 
-def with_tiles(rows: DataFrame, identity: str, tile_rows: int) -> DataFrame:
+def with_tiles(
+    rows: DataFrame, identity: str, tile_rows: int, crowd: Column | None = None
+) -> DataFrame:
     """Split each ``bucket`` into tiles of about ``tile_rows`` rows at most, losing no pair.
 
     A small bucket is one ``tile``. A large one is cut into parts, with a tile for each part and for
     each two parts, so any two of its rows meet exactly once. ``side`` is 0 where a tile's rows are
     to be compared with each other, and -1 or 1 where they are to be compared with the other side.
+
+    Rows with the same non-null ``crowd`` are known to be linked and need not meet. A bucket's only
+    crowd gets parts of its own with no tiles among them, so its cost is linear in its size.
     """
-    large = rows.groupBy("bucket").count().where(F.col("count") > tile_rows)
-    cut = large.select("bucket", F.ceil(2 * F.col("count") / tile_rows).alias("parts"))
-    parts = F.coalesce("parts", F.lit(1))
-    own, other = F.pmod(F.xxhash64(identity), parts), F.col("other")
+    crowd = F.lit(crowd).cast("int")
+    in_crowd = F.when(F.min(crowd) == F.max(crowd), F.count(crowd)).otherwise(0)
+    large = rows.groupBy("bucket").agg(
+        F.ceil(2 * (F.count("*") - in_crowd) / tile_rows).alias("loose_parts"),
+        F.ceil(2 * in_crowd / tile_rows).alias("crowd_parts"),
+    ).where("loose_parts + crowd_parts > 2")
+
+    loose, crowded = F.coalesce("loose_parts", F.lit(1)), F.zeroifnull("crowd_parts")
+    is_loose, lot, other = crowd.isNull() | (crowded == 0), F.xxhash64(identity), F.col("other")
+    own = F.when(is_loose, F.pmod(lot, loose)).otherwise(loose + F.pmod(lot, crowded))
+    partners = F.when(is_loose, loose + crowded).otherwise(loose)
     return (
-        lookup(rows, stage(cut), ["bucket"], "left")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .withColumn("tile", F.least(own, other) * parts + F.greatest(own, other))
+        lookup(rows, stage(large), ["bucket"], "left")
+        .withColumn("other", F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1))))
+        .withColumn("tile", F.least(own, other) * (loose + crowded) + F.greatest(own, other))
         .withColumn("side", F.signum(own - other).cast("byte"))
-        .drop("parts", "other")
+        .drop("loose_parts", "crowd_parts", "other")
     )
 
 
