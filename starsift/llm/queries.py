@@ -126,9 +126,9 @@ def word_bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode each document, and give digests of its ids and of the decoded text."""
     documents = _documents(spark, folder)
     codec = compile_lexicon(documents, WORD_TOKENIZER, scratch_folder(spark, "lexicon"))
-    return documents.select("doc_id", codec.encode("text").alias("ids")).select(
+    return documents.select("doc_id", codec.round_trip("text").alias("coded")).select(
         "doc_id",
-        F.shiftright(F.octet_length("ids").cast("bigint"), 2).alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.shiftright(F.octet_length("coded.ids").cast("bigint"), 2).alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )

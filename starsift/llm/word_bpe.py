@@ -218,13 +218,7 @@ class WordCodec:
         """The whole text's ids as little-endian unsigned 32-bit integers; none if it is null."""
 
         def encode(texts: pa.Array) -> pa.Array:
-            tokenizer = _load_tokenizer(self.definition.value)
-            words, words_of_texts = tokenizer.words(texts)
-            lexicon = map_arrays(Transducer, self.lexicon_path)
-            listed, listed_ids = lexicon.transduce(Ragged.of_bytes(words))
-            ids = interleave(listed, listed_ids, tokenizer.merge(words.filter(~listed)))
-            in_texts = ids.take(words_of_texts.values).joined(words_of_texts.offsets)
-            return in_texts.to_binary().cast(pa.binary())
+            return self._ids_of(texts).to_binary().cast(pa.binary())
 
         return batched(encode, "binary", whole_text(text))
 
@@ -235,3 +229,22 @@ class WordCodec:
             return _load_tokenizer(self.definition.value).decode(Ragged.of_bytes(cells, ID_TYPE))
 
         return batched(decode, "string", as_column(ids))
+
+    def round_trip(self, text: ColumnOrName) -> Column:
+        """A struct of the ``ids`` and their ``decoded`` text, for which it is encoded only once."""
+
+        def round_trip(texts: pa.Array) -> pa.Array:
+            ids = self._ids_of(texts)
+            decoded = _load_tokenizer(self.definition.value).decode(ids)
+            columns = ids.to_binary().cast(pa.binary()), decoded
+            return pa.StructArray.from_arrays(columns, ["ids", "decoded"])
+
+        return batched(round_trip, "struct<ids:binary,decoded:string>", whole_text(text))
+
+    def _ids_of(self, texts: pa.Array) -> Ragged:
+        tokenizer = _load_tokenizer(self.definition.value)
+        words, words_of_texts = tokenizer.words(texts)
+        lexicon = map_arrays(Transducer, self.lexicon_path)
+        listed, listed_ids = lexicon.transduce(Ragged.of_bytes(words))
+        ids = interleave(listed, listed_ids, tokenizer.merge(words.filter(~listed)))
+        return ids.take(words_of_texts.values).joined(words_of_texts.offsets)
