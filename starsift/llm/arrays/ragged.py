@@ -47,6 +47,10 @@ def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct values of non-negative integers, and each key's place among them."""
+    if (largest := int(keys.max(initial=0))) < 4 * len(keys):
+        present = np.zeros(largest + 1, bool)
+        present[keys] = True
+        return np.flatnonzero(present), (np.cumsum(present) - 1)[keys]
     ordered, order = sort_with_order(keys)
     starts = run_starts(ordered)
     places = np.empty(len(keys), np.int64)
@@ -146,14 +150,18 @@ def to_varints(values: np.ndarray) -> Ragged:
 
 def from_varints(data: Ragged) -> Ragged:
     """The 64-bit integers in every row of LEB128 bytes."""
-    ends = np.flatnonzero(data.values < 128)
-    values = data.values[ends].astype(np.int64)
-    # A number is read from its end. Before the very first lies the last byte, which ends one too.
-    unfinished = np.flatnonzero(data.values[ends - 1] > 127)
-    places = ends[unfinished] - 1
-    while len(places):
-        values[unfinished] = (values[unfinished] << 7) | (data.values[places] & 127)
-        places -= 1
-        more = np.flatnonzero(data.values[places] > 127)
-        unfinished, places = unfinished[more], places[more]
-    return Ragged(values, np.searchsorted(ends, data.offsets))
+    padded = np.concatenate([np.zeros(1, np.uint8), data.values, np.zeros(4, np.uint8)])
+    bounds = np.flatnonzero(padded[:-4] < 128)
+    # Most numbers fit into four bytes, which are read as one word and cut after the last of them.
+    word = np.ndarray(len(data.values) + 1, "<u4", padded, 1, strides=1)[bounds[:-1]]
+    last_bytes = ~word & 0x80808080
+    word &= last_bytes ^ (last_bytes - 1)
+    word = (word & 0x007F007F) | ((word & 0x7F007F00) >> 1)
+    values = ((word & 0x3FFF) | (word >> 16 << 14)).astype(np.int64)
+
+    longer, byte = np.flatnonzero(last_bytes == 0), 4
+    while len(longer):
+        more = data.values[bounds[longer] + byte]
+        values[longer] |= (more & 127).astype(np.int64) << 7 * byte
+        longer, byte = longer[more > 127], byte + 1
+    return Ragged(values, np.searchsorted(bounds, data.offsets))

@@ -12,6 +12,7 @@ from starsift.llm.arrays.ragged import offsets_of
 # Row b lists the places of the set bits of byte b, lowest first.
 _SET_BITS = np.argsort(~(np.arange(256)[:, None] >> np.arange(8)) & 1, axis=1, kind="stable")
 _WORDS_PER_BLOCK = 4
+_HALVINGS_AT_ONCE = 2
 
 
 @dataclass(frozen=True)
@@ -160,19 +161,19 @@ class EliasFano:
         wanted = targets & self.low.mask
         opening, closing = self.high.select_two(bucket, 0)
         first, stop = opening - bucket, closing - bucket - 1
-        equal = np.zeros(len(targets), bool)
-        searching = np.flatnonzero(first < stop)
-        start, stop, wanted = first[searching], stop[searching], wanted[searching]
+        # Halve the buckets that hold several values, until one candidate is left in each.
+        searching = np.flatnonzero(stop - first > 1)
+        start, size, low = first[searching], (stop - first)[searching], wanted[searching]
         while len(searching):
-            middle = (start + stop) >> 1
-            seen = self.low[middle]
-            equal[searching[seen == wanted]] = True
-            too_small = seen < wanted
-            start, stop = np.where(too_small, middle + 1, start), np.where(too_small, stop, middle)
+            for _ in range(_HALVINGS_AT_ONCE):
+                half = size >> 1
+                start += half * (self.low[start + half - 1] < low)
+                size -= half
             first[searching] = start
-            left = np.flatnonzero(start < stop)
-            searching, start, stop, wanted = searching[left], start[left], stop[left], wanted[left]
-        return first, equal
+            left = np.flatnonzero(size > 1)
+            searching, start, size, low = searching[left], start[left], size[left], low[left]
+        candidate, exists = self.low[first], first < stop
+        return first + (exists & (candidate < wanted)), exists & (candidate == wanted)
 
 
 @dataclass(frozen=True)

@@ -20,9 +20,10 @@ from starsift.llm.arrays.files import map_arrays, write_arrays
 from starsift.llm.arrays.ngram_trie import NGramTrie
 from starsift.llm.arrays.ragged import Ragged, distinct, run_starts
 from starsift.llm.grouping import most_frequent
-from starsift.llm.ngram_shards import ModelHeader, Smoothing
+from starsift.llm.ngram_shards import FIGURES, ModelHeader, Smoothing
 from starsift.llm.ngrams import END, FIRST_WORD_CODE, NO_WORD, Routing, grams_of, padded, tokens_of
 from starsift.llm.tasks import SLICE_BYTES, Batches, map_batches, text_slices, whole_text
+from starsift.operators.scaling import shuffle_partitions
 from starsift.session import defaulting_to
 from starsift.sources.filesystem import Location
 from starsift.sources.scratch import ScratchTable
@@ -179,7 +180,7 @@ class LanguageModel:
         end token. Rows that share an id, or have none, are the parts of one document and add up.
         An empty table stays empty.
         """
-        folder = self._folder
+        folder, n_groups = self._folder, shuffle_partitions(documents)
 
         def ask(batches: Batches) -> Batches:
             header = map_arrays(ModelHeader, f"{folder}/{_HEADER_FILE}")
@@ -187,17 +188,26 @@ class LanguageModel:
 
         def answer(batches: Batches) -> Batches:
             header = map_arrays(ModelHeader, f"{folder}/{_HEADER_FILE}")
-            for shard, blocks in _by_shard(batches):
-                trie = map_arrays(NGramTrie, _shard_path(folder, shard))
-                yield ngram_shards.answers(blocks, trie, header)
+            parts = (
+                ngram_shards.answers(blocks, map_arrays(NGramTrie, _shard_path(folder, n)), header)
+                for n, blocks in _by_shard(batches)
+            )
+            return (ngram_shards.figure_blocks(f, n_groups) for f in ngram_shards.summed(parts))
+
+        def add_up(batches: Batches) -> Batches:
+            parts = (Ragged.of_bytes(batch["figures"], FIGURES).values for batch in batches)
+            for figures in ngram_shards.summed(parts):
+                yield pa.record_batch({name: figures[name] for name in FIGURES.names})
 
         doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NO_ID))
         texts = documents.select(doc_id.alias("doc_id"), whole_text("text").alias("text"))
         questions = map_batches(texts, ask, "shard int, grams binary, doc_ids binary")
         # Any number of tasks can map the same shard, so Spark may split one that is much asked.
         delivered = questions.hint("rebalance", "shard").sortWithinPartitions("shard")
+        # A document gets an answer from nearly every shard, so these too travel as blocks.
+        answers = map_batches(delivered, answer, "group int, figures binary")
         schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-        parts = map_batches(delivered, answer, schema)
+        parts = map_batches(answers.repartitionById(n_groups, F.col("group")), add_up, schema)
         totals = parts.groupBy("doc_id").sum(*parts.columns[1:]).toDF(*parts.columns)
         return totals.withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
 

@@ -14,6 +14,7 @@ every text unchanged and lets one walk in one shard score a token.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -44,7 +45,14 @@ from starsift.llm.tasks import slices
 # Every word, and one more for all unknown ones, counts this much before it is seen.
 PSEUDO_COUNT = 0.1
 
+# What a part of a document adds to its figures.
+FIGURES = np.dtype([
+    ("doc_id", "<i8"), ("n_tokens", "<i8"), ("n_known", "<i8"), ("base_score", "<f8"),
+    ("score", "<f8"),
+])
+
 _DECODING_BYTES = 256 << 10
+_FIGURES_HELD = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -201,8 +209,8 @@ def questions(batch: pa.RecordBatch, header: ModelHeader) -> pa.RecordBatch:
     })
 
 
-def answers(blocks: pa.Table, trie: NGramTrie, header: ModelHeader) -> pa.RecordBatch:
-    """What one shard's n-grams add to the figures of each document."""
+def answers(blocks: pa.Table, trie: NGramTrie, header: ModelHeader) -> np.ndarray:
+    """What one shard's n-grams add to the ``FIGURES`` of each document."""
     changes = _unpacked(blocks["doc_ids"])
     doc_ids = np.bitwise_xor.accumulate(changes.values)
     doc_ids ^= np.repeat(np.append(0, doc_ids)[changes.offsets[:-1]], changes.lengths)
@@ -210,10 +218,40 @@ def answers(blocks: pa.Table, trie: NGramTrie, header: ModelHeader) -> pa.Record
     counts, values = trie.look_up(grams, unknown=math.log10(header.word_probability(0)))
 
     starts = np.flatnonzero(run_starts(doc_ids))
-    return pa.record_batch({
-        "doc_id": doc_ids[starts],
-        "n_tokens": np.diff(starts, append=len(doc_ids)),
-        "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
-        "base_score": np.add.reduceat(np.log10(header.word_probability(counts)), starts),
-        "score": np.add.reduceat(values, starts),
-    })
+    figures = np.empty(len(starts), FIGURES)
+    figures["doc_id"] = doc_ids[starts]
+    figures["n_tokens"] = np.diff(starts, append=len(doc_ids))
+    figures["n_known"] = np.add.reduceat(counts > 0, starts, dtype=np.int64)
+    figures["base_score"] = np.add.reduceat(np.log10(header.word_probability(counts)), starts)
+    figures["score"] = np.add.reduceat(values, starts)
+    return figures
+
+
+def summed(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Add up ``FIGURES`` by document, as many at a time as a task can safely hold."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += len(part)
+        if size >= _FIGURES_HELD:
+            yield _by_document(np.concatenate(held))
+            held, size = [], 0
+    if size:
+        yield _by_document(np.concatenate(held))
+
+
+def _by_document(figures: np.ndarray) -> np.ndarray:
+    documents = pa.array(figures["doc_id"]).dictionary_encode()
+    totals = np.empty(len(documents.dictionary), FIGURES)
+    totals["doc_id"] = documents.dictionary
+    for name in FIGURES.names[1:]:
+        totals[name] = np.bincount(documents.indices, figures[name])
+    return totals
+
+
+def figure_blocks(figures: np.ndarray, n_groups: int) -> pa.RecordBatch:
+    """One row per ``group`` of documents, with their ``FIGURES`` packed together."""
+    groups, rows = sort_with_order((scramble(figures["doc_id"].copy()) % n_groups).view(np.int64))
+    bounds = _block_bounds(groups)
+    blocks = Ragged(figures[rows], bounds).to_binary().cast(pa.binary())
+    return pa.record_batch({"group": groups[bounds[:-1]].astype(np.int32), "figures": blocks})
