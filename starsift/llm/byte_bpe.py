@@ -14,18 +14,18 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from starsift.functions import ColumnOrName
 from starsift.llm.arrays.ragged import Ragged, interleave
-from starsift.llm.tasks import batched, share_tokenizer, whole_text
+from starsift.llm.tasks import Batches, map_batches, share_tokenizer, text_slices, whole_text
 
 ID_TYPE = np.dtype("<u4")
-# Texts are encoded in slices of this size, since the memo is hashed anew for each.
-ENCODING_BYTES = 8 << 20
+# Texts are encoded in slices of this size, which take some twenty times as much memory.
+ENCODING_BYTES = 3 << 20
 # A worker's memo of fragments and their ids stops growing at this size.
-_MEMO_BYTES = 16 << 20
+_MEMO_BYTES = 6 << 20
 _WORDS_PER_CALL = 128
 
 # How byte-level vocabularies spell a space.
@@ -143,12 +143,14 @@ def load_encoder(definition: bytes) -> IdEncoder:
     return IdEncoder(definition)
 
 
-def token_ids(text: ColumnOrName, tokenizer_path: str, end_id: int) -> Column:
-    """The ids of the whole text, then ``end_id``. A null or empty text gives only ``end_id``."""
+def token_ids(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
+    """Each row's ``doc_id`` and the ``ids`` of its whole text, followed by ``end_id``."""
     definition = share_tokenizer(tokenizer_path)
 
-    def encode(texts: pa.Array) -> pa.Array:
-        ids = load_encoder(definition.value).encode(texts).appended(end_id)
-        return ids.to_binary().cast(pa.binary())
+    def encode(batches: Batches) -> Batches:
+        for batch in text_slices(batches, ENCODING_BYTES):
+            ids = load_encoder(definition.value).encode(batch["text"]).appended(end_id).to_binary()
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids.cast(pa.binary())})
 
-    return batched(encode, "binary", whole_text(text), budget=ENCODING_BYTES)
+    texts = documents.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text"))
+    return map_batches(texts, encode, "doc_id bigint, ids binary")

@@ -43,16 +43,14 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity:
     with ``end_id``, which is all of a null or empty text. One longer than ``capacity`` is cut into
     full pieces, apart from the first, which takes the remainder.
     """
-    ids = token_ids("text", tokenizer_path, end_id)
     total = F.shiftright(F.octet_length("ids").cast("bigint"), 2)
     last_piece = F.floor((total - 1) / capacity).cast("int")
     end = total - (last_piece - F.col("piece")).cast("bigint") * capacity
     start = F.greatest(end - capacity, F.lit(0))
     first_byte, n_bytes = start * ID_TYPE.itemsize + 1, (end - start) * ID_TYPE.itemsize
     return (
-        documents.select("doc_id", ids.alias("ids"))
-        # The outer form keeps Catalyst from tokenising a second time to look for empty arrays.
-        .withColumn("piece", F.explode_outer(F.sequence(F.lit(0), last_piece)))
+        token_ids(documents, tokenizer_path, end_id)
+        .withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
         .select(
             "doc_id",
             "piece",
