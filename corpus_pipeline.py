@@ -21,6 +21,9 @@ from starsift.sources.scratch import ScratchTable
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+# Writing all token ids takes much of an executor's memory, so the tokenizer gets less than usual.
+_ENCODING_BYTES = 3 << 20
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short and repetitive texts, and those beyond the certified cutoffs of their language."""
@@ -42,7 +45,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a training sequence."""
-    packed = packing.pack(queries.checksummed_pieces(spread(docs)), queries.SEQUENCE_TOKENS)
+    pieces = queries.checksummed_pieces(spread(docs), _ENCODING_BYTES)
+    packed = packing.pack(pieces, queries.SEQUENCE_TOKENS)
     return packed.select(*packed.drop("ids").columns, "ids")
 
 

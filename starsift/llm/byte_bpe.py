@@ -22,10 +22,9 @@ from starsift.llm.arrays.ragged import Ragged, interleave
 from starsift.llm.tasks import Batches, map_batches, share_tokenizer, text_slices, whole_text
 
 ID_TYPE = np.dtype("<u4")
-# Texts are encoded in slices of this size, which take some twenty times as much memory.
-ENCODING_BYTES = 3 << 20
-# A worker's memo of fragments and their ids stops growing at this size.
-_MEMO_BYTES = 6 << 20
+# Texts are encoded in slices of this size, which take some twenty times as much memory. Larger
+# slices repeat more of their words, and so are faster.
+ENCODING_BYTES = 8 << 20
 _WORDS_PER_CALL = 128
 
 # How byte-level vocabularies spell a space.
@@ -44,10 +43,12 @@ class IdEncoder:
 
     The byte-level pattern never joins a word to the white space before its last space, nor
     letters to a punctuation mark. Texts are cut at such places, and the library sees only the
-    fragments that are new. A tokenizer of any other design gets the whole texts.
+    fragments that are new. A tokenizer of any other design gets the whole texts. The memo of
+    fragments and their ids stops growing at ``memo_bytes``.
     """
 
-    def __init__(self, definition: bytes):
+    def __init__(self, definition: bytes, memo_bytes: int = 2 * ENCODING_BYTES):
+        self._memo_bytes = memo_bytes
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -77,7 +78,7 @@ class IdEncoder:
         known = len(self._memo_keys)
         indexed = pa.concat_arrays([self._memo_keys, fragments]).dictionary_encode()
         ids = Ragged.stack([self._memo_ids, self._encode_new(indexed.dictionary[known:])])
-        if indexed.dictionary.nbytes + ids.values.nbytes <= _MEMO_BYTES:
+        if indexed.dictionary.nbytes + ids.values.nbytes <= self._memo_bytes:
             self._memo_keys, self._memo_ids = indexed.dictionary, ids
         return ids.take(indexed.indices[known:]).joined(offsets)
 
@@ -136,20 +137,23 @@ def _is_plain_byte_level(settings: dict) -> bool:
 
 
 @lru_cache(maxsize=1)
-def load_encoder(definition: bytes) -> IdEncoder:
+def load_encoder(definition: bytes, slice_bytes: int = ENCODING_BYTES) -> IdEncoder:
     """A worker's encoder, which keeps its memo from task to task."""
     # Spark runs one task per core already.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return IdEncoder(definition)
+    return IdEncoder(definition, memo_bytes=2 * slice_bytes)
 
 
-def token_ids(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
+def token_ids(
+    documents: DataFrame, tokenizer_path: str, end_id: int, slice_bytes: int
+) -> DataFrame:
     """Each row's ``doc_id`` and the ``ids`` of its whole text, followed by ``end_id``."""
     definition = share_tokenizer(tokenizer_path)
 
     def encode(batches: Batches) -> Batches:
-        for batch in text_slices(batches, ENCODING_BYTES):
-            ids = load_encoder(definition.value).encode(batch["text"]).appended(end_id).to_binary()
+        for batch in text_slices(batches, slice_bytes):
+            encoder = load_encoder(definition.value, slice_bytes)
+            ids = encoder.encode(batch["text"]).appended(end_id).to_binary()
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids.cast(pa.binary())})
 
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text"))

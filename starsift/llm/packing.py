@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import constant
-from starsift.llm.byte_bpe import ID_TYPE, token_ids
+from starsift.llm.byte_bpe import ENCODING_BYTES, ID_TYPE, token_ids
 from starsift.operators.scaling import shuffle_partitions
 from starsift.sources.scratch import stage
 
@@ -36,12 +36,19 @@ class Pattern(NamedTuple):
     repeats: int
 
 
-def cut_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
+def cut_pieces(
+    documents: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    capacity: int,
+    slice_bytes: int = ENCODING_BYTES,
+) -> DataFrame:
     """Tokenise documents into rows of ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``.
 
     Only ``doc_id`` and ``text`` are read, and every row is a document, whatever its id. It ends
     with ``end_id``, which is all of a null or empty text. One longer than ``capacity`` is cut into
-    full pieces, apart from the first, which takes the remainder.
+    full pieces, apart from the first, which takes the remainder. A task encodes ``slice_bytes`` of
+    text at a time, which trades memory for speed and has no bearing on the result.
     """
     total = F.shiftright(F.octet_length("ids").cast("bigint"), 2)
     last_piece = F.floor((total - 1) / capacity).cast("int")
@@ -49,7 +56,7 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity:
     start = F.greatest(end - capacity, F.lit(0))
     first_byte, n_bytes = start * ID_TYPE.itemsize + 1, (end - start) * ID_TYPE.itemsize
     return (
-        token_ids(documents, tokenizer_path, end_id)
+        token_ids(documents, tokenizer_path, end_id, slice_bytes)
         .withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
         .select(
             "doc_id",

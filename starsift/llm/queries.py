@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm import packing
+from starsift.llm.byte_bpe import ENCODING_BYTES
 from starsift.llm.embedding_dedup import CollisionDedup
 from starsift.llm.html_extraction import extract_pages
 from starsift.llm.language_model import train_model
@@ -86,9 +87,11 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return QualityRules().judge(_documents(spark, folder), labels)
 
 
-def checksummed_pieces(documents: DataFrame) -> DataFrame:
+def checksummed_pieces(documents: DataFrame, slice_bytes: int = ENCODING_BYTES) -> DataFrame:
     """Documents cut to fit training sequences, each piece with its ids and their checksum."""
-    pieces = packing.cut_pieces(documents, BYTE_TOKENIZER, SEQUENCE_END_ID, SEQUENCE_TOKENS)
+    pieces = packing.cut_pieces(
+        documents, BYTE_TOKENIZER, SEQUENCE_END_ID, SEQUENCE_TOKENS, slice_bytes
+    )
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
