@@ -152,16 +152,18 @@ def from_varints(data: Ragged) -> Ragged:
     """The 64-bit integers in every row of LEB128 bytes."""
     padded = np.concatenate([np.zeros(1, np.uint8), data.values, np.zeros(4, np.uint8)])
     bounds = np.flatnonzero(padded[:-4] < 128)
-    # Most numbers fit into four bytes, which are read as one word and cut after the last of them.
-    word = np.ndarray(len(data.values) + 1, "<u4", padded, 1, strides=1)[bounds[:-1]]
+    # The four bytes from each place on. NumPy gathers much faster from an aligned copy.
+    windows = np.ndarray(len(data.values) + 1, "<u4", padded, 1, strides=1).copy()
+    return Ragged(_read_varints(windows, bounds[:-1]), np.searchsorted(bounds, data.offsets))
+
+
+def _read_varints(windows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Most numbers fit into four bytes, which are read at once and cut after the last of them."""
+    word = windows.take(starts)
     last_bytes = ~word & 0x80808080
     word &= last_bytes ^ (last_bytes - 1)
     word = (word & 0x007F007F) | ((word & 0x7F007F00) >> 1)
     values = ((word & 0x3FFF) | (word >> 16 << 14)).astype(np.int64)
-
-    longer, byte = np.flatnonzero(last_bytes == 0), 4
-    while len(longer):
-        more = data.values[bounds[longer] + byte]
-        values[longer] |= (more & 127).astype(np.int64) << 7 * byte
-        longer, byte = longer[more > 127], byte + 1
-    return Ragged(values, np.searchsorted(bounds, data.offsets))
+    if len(longer := np.flatnonzero(last_bytes == 0)):
+        values[longer] |= _read_varints(windows, starts[longer] + 4) << 28
+    return values
