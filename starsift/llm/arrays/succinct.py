@@ -1,4 +1,8 @@
-"""Compact integer sequences that answer many queries at once, without being unpacked."""
+"""Compact integer sequences that answer many queries at once.
+
+A few queries touch only the bits that they need. A batch that would touch most of them anyway reads
+them in one sweep, which takes memory in proportion to the batch and gives the same answers.
+"""
 
 from __future__ import annotations
 
@@ -13,6 +17,8 @@ from starsift.llm.arrays.ragged import offsets_of
 _SET_BITS = np.argsort(~(np.arange(256)[:, None] >> np.arange(8)) & 1, axis=1, kind="stable")
 _WORDS_PER_BLOCK = 4
 _HALVINGS_AT_ONCE = 2
+# A sweep pays if it passes no more than this many values or bits for each query.
+_SWEEP_PER_QUERY = 32
 
 
 @dataclass(frozen=True)
@@ -43,7 +49,18 @@ class PackedInts:
         size = next(size for size in (1, 2, 4, 8) if 8 * size >= self.width + 7)
         return np.ndarray(len(self.data) - size + 1, f"<u{size}", self.data, strides=1)
 
+    @property
+    def _capacity(self) -> int:
+        """The number of places that can be read, which includes one beyond the last value."""
+        return (len(self.data) - 8) * 8 // self.width + 1
+
+    @cached_property
+    def _swept(self) -> np.ndarray:
+        return self.between(0, self._capacity)
+
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
+        if self.width and self._capacity <= _SWEEP_PER_QUERY * len(places):
+            return self._swept.take(places).astype(np.int64)
         bits = places * self.width
         return (self._windows[bits >> 3].astype(np.int64) >> (bits & 7)) & self.mask
 
@@ -94,8 +111,17 @@ class BitVector:
         ones = blocks + self.ones_within_block
         return {0: 64 * np.arange(len(ones)) - ones, 1: ones}
 
+    def _sweep_for(self, ranks: np.ndarray, bit: int) -> np.ndarray | None:
+        """The places of all ones or zeros, if so many ``ranks`` are worth listing them."""
+        size = 64 * len(self.words)
+        if size > _SWEEP_PER_QUERY * len(ranks):
+            return None
+        return np.flatnonzero(self.between(0, size) == bool(bit))
+
     def select(self, ranks: np.ndarray, bit: int) -> np.ndarray:
         """The place of the one (or zero, as ``bit`` says) that has ``rank`` others before it."""
+        if (swept := self._sweep_for(ranks, bit)) is not None:
+            return swept.take(ranks)
         before = self._before_word[bit]
         word = np.searchsorted(before, ranks, side="right") - 1
         bits = self.words[word] if bit else ~self.words[word]
@@ -112,6 +138,8 @@ class BitVector:
 
     def select_two(self, ranks: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray]:
         """``select`` for each rank and for the next, which mostly lies in the same word."""
+        if (swept := self._sweep_for(ranks, bit)) is not None:
+            return swept.take(ranks), swept[1:].take(ranks)
         places = self.select(ranks, bit)
         words = self.words[places >> 6] if bit else ~self.words[places >> 6]
         beyond = words >> (places & 63).view(np.uint64) >> 1
