@@ -6,7 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starsift.llm.arrays.ragged import Ragged, offsets_of, ranges
+from starsift.llm.arrays.ragged import Ragged, offsets_of, ranges, run_starts
+
+# The arrays for hashing this many words stay in the processor's cache.
+_WORDS_AT_ONCE = 1 << 14
 
 
 def without_empty(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
@@ -40,14 +43,42 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
-    """An unsigned 64-bit hash of every string, worked out for all at once, eight bytes a step."""
+    """An unsigned 64-bit hash of every string, worked out for many at once, eight bytes a step."""
     data = Ragged.of_bytes(strings)
-    steps = (data.lengths + 7) // 8
-    step = ranges(0, steps)
-    padded = np.concatenate([data.values, np.zeros(8, np.uint8)])
-    windows = np.ndarray(len(data.values) + 1, "<u8", padded, strides=1)
-    pieces = windows[np.repeat(data.offsets[:-1], steps) + 8 * step]
-    excess_bytes = np.maximum(8 * (step + 1) - np.repeat(data.lengths, steps), 0)
-    pieces <<= (8 * excess_bytes).view(np.uint64)
-    summed = Ragged(scramble(pieces ^ scramble(step)), offsets_of(steps)).sums(np.uint64)
-    return scramble(summed + data.lengths.view(np.uint64))
+    return _hash_spans(data.values, data.offsets[:-1], data.offsets[1:])
+
+
+def hash_words(texts: pa.Array) -> Ragged:
+    """What ``hash_strings`` gives for each text's words, without copying those out."""
+    nothing, space = pa.scalar("", texts.type), pa.scalar(" ", texts.type)
+    data = Ragged.of_bytes(pc.binary_join_element_wise(nothing, texts, nothing, space))
+    # Unsigned, the bytes below the tab wrap around to beyond the carriage return.
+    in_word = (data.values != ord(" ")) & (data.values - ord("\t") > ord("\r") - ord("\t"))
+    edges = np.flatnonzero(run_starts(in_word))[1:]
+    hashes = _hash_spans(data.values, edges[::2], edges[1::2])
+    return Ragged(hashes, np.searchsorted(edges, data.offsets) // 2)
+
+
+def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    aligned = np.concatenate([data, np.zeros(16 - len(data) % 8, np.uint8)]).view("<u8")
+    hashes, first_step = np.empty(len(starts), np.uint64), np.zeros(1, np.int64)
+    for first in range(0, len(starts), _WORDS_AT_ONCE):
+        part = slice(first, first + _WORDS_AT_ONCE)
+        start, length = starts[part].copy(), ends[part] - starts[part]
+        summed = _hash_pieces(aligned, start, length, first_step)
+        longer = np.flatnonzero(length > 8)
+        more_steps = (length[longer] - 1) >> 3
+        span, step = np.repeat(longer, more_steps), ranges(1, more_steps)
+        np.add.at(summed, span, _hash_pieces(aligned, start[span], length[span], step))
+        hashes[part] = scramble(summed + length.view(np.uint64))
+    return hashes
+
+
+def _hash_pieces(
+    aligned: np.ndarray, start: np.ndarray, length: np.ndarray, step: np.ndarray
+) -> np.ndarray:
+    """The hash of each span's eight bytes number ``step``, which lie across two aligned words."""
+    word, shift = (start >> 3) + step, ((start & 7) << 3).view(np.uint64)
+    pieces = (aligned.take(word) >> shift) | (aligned[1:].take(word) << (64 - shift))
+    pieces <<= (np.maximum(8 * (step + 1) - length, 0) << 3).view(np.uint64)
+    return scramble(pieces ^ scramble(step))

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 
 from starsift.llm.arrays.ngram_trie import FIRST_HASHED_CODE
 from starsift.llm.arrays.ragged import Ragged, to_varints
-from starsift.llm.arrays.words import hash_strings, index_words, scramble
+from starsift.llm.arrays.words import hash_words, scramble
 
 # Codes of the filler behind a short suffix, and of what comes before and after a text.
 NO_WORD, START, END = 0, 1, 2
@@ -27,9 +27,11 @@ FIRST_WORD_CODE = 3
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, Ragged]:
     """The hashed codes of a batch's words, then END and START; and each text as places there."""
-    words, places = index_words(pc.ascii_lower(texts))
-    hashed = (hash_strings(words) >> 2).view(np.int64) | FIRST_HASHED_CODE
-    return np.append(hashed, [END, START]), places.appended(len(words))
+    hashes = hash_words(pc.ascii_lower(texts))
+    words = pa.array(hashes.values).dictionary_encode()
+    hashed = (words.dictionary.to_numpy() >> 2).view(np.int64) | FIRST_HASHED_CODE
+    places = Ragged(words.indices.to_numpy(), hashes.offsets)
+    return np.append(hashed, [END, START]), places.appended(len(hashed))
 
 
 def grams_of(tokens: Ragged, start: int, order: int) -> np.ndarray:
