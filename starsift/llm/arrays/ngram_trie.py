@@ -33,14 +33,15 @@ class Nodes(NamedTuple):
 
 def number_words(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct codes, and the n-grams with each code replaced by its place there."""
-    hashed = grams >= FIRST_HASHED_CODE
-    long_codes, long_places = distinct(grams[hashed])
-    short_codes = np.where(hashed, 0, grams.astype(np.int32))
+    hashed = np.flatnonzero(grams >= FIRST_HASHED_CODE)
+    long_codes, long_places = np.unique(grams.take(hashed), return_inverse=True)
+    short_codes = grams.flatten()
+    short_codes[hashed] = 0
     present = np.zeros(short_codes.max(initial=0) + 1, bool)
     present[short_codes] = True
-    words = (np.cumsum(present, dtype=np.int32) - 1)[short_codes]
+    words = (np.cumsum(present, dtype=np.int32) - 1).take(short_codes)
     words[hashed] = long_places + np.count_nonzero(present)
-    return np.concatenate([np.flatnonzero(present), long_codes]), words
+    return np.concatenate([np.flatnonzero(present), long_codes]), words.reshape(grams.shape)
 
 
 def tree_of(words: np.ndarray) -> Iterator[Nodes]:

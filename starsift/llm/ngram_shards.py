@@ -31,7 +31,6 @@ from starsift.llm.arrays.ngram_trie import (
 )
 from starsift.llm.arrays.ragged import (
     Ragged,
-    distinct,
     from_varints,
     offsets_of,
     run_starts,
@@ -143,8 +142,9 @@ def counts_to_share(blocks: pa.Table, header: ModelHeader) -> tuple[np.ndarray,
     The key of a rare word is its code, and those of the hot suffixes are -1, -2 and so on.
     """
     grams, counts = _counted_grams(blocks, header)
-    rows, back = np.nonzero(grams >= FIRST_HASHED_CODE)
-    rare_words, place = distinct(grams[rows, back])
+    hashed = np.flatnonzero(grams >= FIRST_HASHED_CODE)
+    rows, back = np.divmod(hashed, header.order)
+    rare_words, place = np.unique(grams.take(hashed), return_inverse=True)
     own = [np.bincount(place, counts[rows] * (back == 0))]
     for suffixes in header.routing.hot_suffixes()[1:]:
         found = pc.index_in(paths_of(grams[:, : suffixes.shape[1]]), paths_of(suffixes))
