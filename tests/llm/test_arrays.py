@@ -17,7 +17,7 @@ from starsift.llm.arrays.files import map_arrays, write_arrays
 from starsift.llm.arrays.ragged import Ragged, distinct, from_varints, to_varints
 from starsift.llm.arrays.succinct import BitVector, DirectCodes, EliasFano, PackedInts
 from starsift.llm.arrays.transducer import Transducer
-from starsift.llm.arrays.words import hash_strings, split_words
+from starsift.llm.arrays.words import hash_strings, hash_words, split_words
 from tests.llm.brute_force import words_of
 from tests.llm.corpus import garbled_texts
 
@@ -62,6 +62,30 @@ def test_elias_fano_access_and_successor(values, others):
     assert equal.tolist() == [target in values for target in targets]
 
 
+@pytest.mark.parametrize("width", range(57))
+def test_a_few_of_many_packed_integers_are_read_in_place(width):
+    values = np.random.default_rng(width).integers(0, 2**width, 5003)
+    places = np.array([*range(9), 2500, *range(4994, 5003)])
+    assert PackedInts.of(values, width)[places].tolist() == values[places].tolist()
+
+
+@pytest.mark.parametrize("batch", [7, 20_000])
+def test_small_and_sweeping_batches_get_the_same_answers_from_elias_fano(batch):
+    chance = np.random.default_rng(0)
+    # Crowded buckets, repeated values and long empty stretches.
+    values = np.cumsum(chance.zipf(1.3, 20_001).clip(0, 10**7) - 1)
+    sequence = EliasFano.of(values)
+    for _ in range(1000 // batch + 1):
+        places = chance.integers(0, 20_000, batch)
+        own, following = sequence.with_next(places)
+        assert sequence[places].tolist() == own.tolist() == values[places].tolist()
+        assert following.tolist() == values[places + 1].tolist()
+        targets = np.append(values[places] + places % 2, chance.integers(0, 2 * values[-1], batch))
+        found, equal = sequence.successor(targets)
+        assert found.tolist() == np.searchsorted(values, targets).tolist()
+        assert equal.tolist() == (found < np.searchsorted(values, targets, "right")).tolist()
+
+
 def test_elias_fano_is_compact():
     sequence = EliasFano.of(np.cumsum(np.random.default_rng(0).integers(0, 200, 50_000)))
     assert 8 * (sequence.low.data.nbytes + sequence.high.words.nbytes) < 9 * 50_000
@@ -98,6 +122,16 @@ def test_words_are_split_at_ascii_white_space_and_hashed_by_content_alone():
     assert len(pairs) == len(dict(pairs)) == len({value for _, value in pairs})
 
 
+@pytest.mark.parametrize("kind", [pa.string(), pa.large_string()])
+def test_words_are_hashed_in_place_as_if_they_were_split_off(kind):
+    every_length = " ".join("x" * length for length in range(1, 40))
+    many_words = "\x0b".join(map(str, range(40_000)))
+    texts = ["", " ", None, "\x08\t\r\x0e", every_length, many_words, *garbled_texts(500), "end"]
+    expected = [hash_strings(pa.array(words_of(text or ""), kind)).tolist() for text in texts]
+    assert rows_of(hash_words(pa.array(["skipped", *texts], kind)[1:])) == expected
+    assert rows_of(hash_words(pa.array([], kind))) == []
+
+
 def test_a_structure_is_mapped_from_its_file_and_a_cut_file_is_refused(tmp_path: Path):
     values = np.random.default_rng(0).zipf(1.3, 1000).clip(0, 60_000).astype("<u4")
     (folder := tmp_path / "with space").mkdir()
