@@ -5,7 +5,9 @@ Operators, by what they are for:
 * Extracting: ``html_extraction``.
 * Judging: ``quality_rules``, ``quality_classifier`` and ``language_model``.
 * Removing near duplicates: ``simhash`` and ``embedding_dedup``.
-* Tokenising: ``token_counts``, ``word_bpe``, ``token_files`` and ``packing``.
+* Grouping: ``spelling`` for words and ``centroids`` for vectors.
+* Tokenising: ``token_counts``, ``word_bpe`` and ``token_files``.
+* Packing: ``packing`` and ``cutting_stock``.
 
 ``queries`` applies each of them to a folder of tables. ``arrays`` holds the data structures that
 tasks use, and ``tasks`` and ``grouping`` the Spark steps that operators share. Nothing else in the

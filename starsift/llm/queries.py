@@ -7,20 +7,26 @@ for in the folder that the environment variable ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.functions.arrays import constant
 from starsift.llm import packing
 from starsift.llm.byte_bpe import ENCODING_BYTES
+from starsift.llm.centroids import BoundedKMeans
+from starsift.llm.cutting_stock import CuttingStock
 from starsift.llm.embedding_dedup import CollisionDedup
 from starsift.llm.html_extraction import extract_pages
 from starsift.llm.language_model import train_model
 from starsift.llm.quality_classifier import QualityModel, train_classifier
 from starsift.llm.quality_rules import QualityRules
 from starsift.llm.simhash import SimHash
+from starsift.llm.spelling import SpellingVariants
 from starsift.llm.token_counts import count_tokens
 from starsift.llm.token_files import write_tokens
-from starsift.llm.word_bpe import compile_lexicon
+from starsift.llm.word_bpe import compile_lexicon, word_encoder
 from starsift.operators.scaling import spread
 from starsift.sources.scratch import scratch_folder
 from starsift.sources.tables import table_path
@@ -33,6 +39,8 @@ CONTEXT_LIMIT = 4096
 SEQUENCE_TOKENS = 1024
 FILE_END_ID = 0
 SEQUENCE_END_ID = 2
+LONG_SEQUENCE_TOKENS = 2048
+LONG_SEQUENCE_END_ID = 1
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -135,3 +143,30 @@ def word_bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("coded.ids", 256).alias("ids_sha256"),
         F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Each recurring word, the more common spelling one edit away, and where that chain ends."""
+    variants = SpellingVariants()
+    return variants.group(variants.occurrences(_documents(spark, folder)))
+
+
+def pattern_packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in long sequences that are cut to patterns."""
+    packer = CuttingStock(LONG_SEQUENCE_TOKENS, LONG_SEQUENCE_END_ID)
+    pieces = packer.pack(_documents(spark, folder), word_encoder(WORD_TOKENIZER))
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's place among 16 clusters, with their inertia and a digest of its centroid."""
+    found = BoundedKMeans(dimensions=64).fit(read_corpus_table(spark, folder, "embeddings"))
+    digests = [sha256(",".join(map(str, parts)).encode()).hexdigest() for parts in found.centroids]
+    return found.members.select(
+        "vec_id",
+        "cluster",
+        "distance",
+        F.get(constant(found.inertias, "array<bigint>"), "cluster").alias("cluster_inertia"),
+        F.lit(sum(found.inertias)).cast("bigint").alias("inertia"),
+        F.get(constant(digests, "array<string>"), "cluster").alias("centroid_sha256"),
+    )

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 from uuid import uuid4
@@ -164,6 +165,18 @@ def _load_tokenizer(definition: bytes) -> WordTokenizer:
     return WordTokenizer(definition)
 
 
+def word_encoder(tokenizer_path: str) -> Callable[[pa.Array], Ragged]:
+    """A function for tasks, from texts to their ids. It needs no lexicon, and so no first pass."""
+    definition = share_tokenizer(tokenizer_path)
+
+    def encode(texts: pa.Array) -> Ragged:
+        tokenizer = _load_tokenizer(definition.value)
+        words, words_of_texts = tokenizer.words(texts)
+        return tokenizer.merge(words).take(words_of_texts.values).joined(words_of_texts.offsets)
+
+    return encode
+
+
 def compile_lexicon(
     documents: DataFrame, tokenizer_path: str, folder: str, size: int = LEXICON_WORDS
 ) -> WordCodec:
