@@ -8,7 +8,6 @@ their joint error can be tested. Labelled documents serve as the holdout for tha
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions import ColumnOrName, as_column
 from starsift.functions.arrays import let
+from starsift.llm.binomial import binomial_tail
 from starsift.llm.grouping import matching_rows
 from starsift.operators.scaling import lookup
 from starsift.sources.scratch import stage
@@ -37,10 +37,9 @@ NOMINAL_LIMITS = {
 STRICTNESS_LEVELS = [2 ** (step / 4) for step in range(16, -9, -1)]
 
 _WORD = r"[^\x20\x09-\x0D]+"
-_POOLED = "pooled"
 _MAIN_COLUMNS = (
     "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-    "kept",
+    "kept", "certified",
 )
 
 
@@ -100,44 +99,26 @@ def _signals() -> dict[str, Column]:
     }
 
 
-def binomial_tail(failures: Column, trials: Column, rate: float) -> Column:
-    """The exact chance of so few failures at this ``rate``; 1 if they exceed the expected number.
-
-    The terms are summed as multiples of the latest one, whose logarithm is carried along, so
-    nothing underflows however many trials there are.
-    """
-
-    def add_term(state: Column, k: Column) -> Column:
-        ratio = (trials - k + 1) / k * (rate / (1 - rate))
-        return F.struct(
-            (state.log_term + F.log(ratio)).alias("log_term"), (1 + state.sum / ratio).alias("sum")
-        )
-
-    first = F.struct((trials * math.log1p(-rate)).alias("log_term"), F.lit(1.0).alias("sum"))
-    later = F.array_remove(F.sequence(F.lit(0), failures), 0)
-    tail = F.aggregate(later, first, add_term, lambda state: F.exp(state.log_term) * state.sum)
-    return F.when(failures <= trials * rate, tail).otherwise(1.0)
-
-
 @dataclass(frozen=True)
 class QualityRules:
     """Rejects short and repetitive texts outright, and others by cutoffs chosen per stratum.
 
     With probability ``confidence``, in all ``strata`` at once, the cutoffs reject no more than
     ``max_false_rejection`` of the good documents that pass the two base rules. Null is a stratum
-    like any other. Strata with fewer than ``min_good_labels`` could prove little on their own, so
-    together they form one. Where even that proves nothing, only the base rules apply.
+    like any other. A stratum is certified by its own labels alone. Where those are too few to prove
+    the bound, only the base rules apply.
     """
 
     strata: Sequence[str] = ("lang",)
     max_false_rejection: float = 0.05
     confidence: float = 0.95
-    min_good_labels: int = 200
     limits: Mapping[str, float] = field(default_factory=NOMINAL_LIMITS.copy)
 
     def judge(self, documents: DataFrame, labels: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, counts and verdict ``kept``, with the ``worst_rule`` behind it.
 
+        ``certified`` tells whether its stratum has a cutoff, and ``strictness`` is that cutoff.
+
         ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad; other values are
         ignored. Only ``doc_id``, ``text`` and the strata are read from ``documents``. Every row
         gives one row, so an empty table stays empty. A null or empty text fails the base rules, a
@@ -161,14 +142,9 @@ class QualityRules:
         measured = stage(self.measure(documents))
         cutoffs = stage(self.calibrate(measured, labels).select("stratum", "strictness"))
         within = F.coalesce(F.col("severity") <= F.col("strictness"), F.lit(True))
-        pooled = cutoffs.where(F.col("stratum") == _POOLED).agg(F.max("strictness")).first()[0]
-        strictness = F.when(F.col("is_listed"), F.col("strictness")).otherwise(pooled)
-        return (
-            lookup(measured, cutoffs.withColumn("is_listed", F.lit(True)), ["stratum"], "left")
-            .withColumn("strictness", strictness)
-            .withColumn("kept", ~F.col("base_failed") & within)
-            .drop("is_listed")
-        )
+        return lookup(measured, cutoffs, ["stratum"], "left").withColumns({
+            "kept": ~F.col("base_failed") & within, "certified": F.isnotnull("strictness")
+        })
 
     def measure(self, documents: DataFrame) -> DataFrame:
         """All that is known of each document without labels."""
@@ -220,15 +196,10 @@ class QualityRules:
         return trials.select("stratum").distinct().join(chosen, "stratum", "left")
 
     def _holdout(self, measured: DataFrame, labels: DataFrame) -> DataFrame:
-        """Pooling depends on the numbers of labels alone, and so does not bias the tests."""
-        # Copies of a text are not independent evidence, so each text counts once.
-        labelled = stage(
+        """Copies of a text are not independent evidence, so each text counts once."""
+        return (
             measured.where(~F.col("base_failed"))
             .join(labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1)), "doc_id")
             .select("stratum", "content", "severity", "quality")
             .distinct()
         )
-        sizes = stage(labelled.groupBy("stratum").agg(F.sum("quality").alias("n_good")))
-        stratum = F.when(F.col("n_good") >= self.min_good_labels, F.col("stratum"))
-        sized = lookup(labelled, sizes, ["stratum"])
-        return sized.withColumn("stratum", stratum.otherwise(_POOLED))

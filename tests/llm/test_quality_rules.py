@@ -4,12 +4,14 @@ import math
 import random
 import re
 from fractions import Fraction
+from statistics import NormalDist
 
 import pytest
 from pyspark.sql import functions as F
 
 from starsift.llm import queries
-from starsift.llm.quality_rules import QualityRules, binomial_tail
+from starsift.llm.binomial import binomial_tail
+from starsift.llm.quality_rules import STRICTNESS_LEVELS, QualityRules
 from tests.llm.brute_force import rule_counts
 from tests.llm.corpus import DOCUMENTS, documents, odd_texts, prose, with_clashing_columns
 from tests.tables import dicts, frame, tuples
@@ -42,15 +44,38 @@ def test_counts_of_odd_and_repetitive_texts_without_any_label(spark):
     assert all(row["kept"] != row["base_failed"] for row in found)
 
 
-def test_the_binomial_tail_is_exact(spark):
-    cases = [(0, 0), (0, 59), (3, 200), (10, 200), (900, 20_000), (11, 200)]
+def exact_tail(k: int, n: int) -> float:
+    return float(Fraction(sum(math.comb(n, i) * 19 ** (n - i) for i in range(k + 1)), 20**n))
+
+
+def tails(spark, cases: list[tuple[int, int]]) -> list[float]:
     rows = frame(spark, "k bigint, n bigint", cases)
-    found = rows.select(binomial_tail(F.col("k"), F.col("n"), 0.05)).toArrow()[0].to_pylist()
-    exact = [
-        float(Fraction(sum(math.comb(n, i) * 19 ** (n - i) for i in range(k + 1)), 20**n))
-        for k, n in cases[:-1]
-    ]
-    assert found == pytest.approx([*exact, 1.0], rel=1e-9)
+    return rows.select(binomial_tail(F.col("k"), F.col("n"), 0.05)).toArrow()[0].to_pylist()
+
+
+def plain_cutoff(good: list[float], bad: list[float], n_strata: int) -> float | None:
+    """The middle one of the certified levels that misjudge the fewest of these severities."""
+    errors = {}
+    for level in sorted(STRICTNESS_LEVELS):
+        rejected = sum(severity > level for severity in good)
+        if exact_tail(rejected, len(good)) <= 0.05 / n_strata:
+            errors[level] = rejected + sum(severity <= level for severity in bad)
+    best = [level for level in errors if errors[level] == min(errors.values())]
+    return best[len(best) // 2] if best else None
+
+
+def test_the_binomial_tail_is_exact(spark):
+    cases = [(0, 0), (0, 59), (1, 20), (3, 200), (10, 200), (16, 400), (900, 20_000), (11, 200)]
+    exact = [exact_tail(*case) for case in cases[:-1]]
+    assert tails(spark, cases) == pytest.approx([*exact, 1.0], rel=1e-11)
+
+
+def test_the_tail_of_billions_of_trials_is_that_of_the_normal_curve(spark):
+    n = 10**10
+    deviation = math.sqrt(n * 0.05 * 0.95)
+    counts = [n // 20 - round(z * deviation) for z in (0, 1, 3)]
+    normal = [NormalDist(n / 20, deviation).cdf(k + 0.5) for k in counts]
+    assert tails(spark, [(k, n) for k in counts]) == pytest.approx(normal, rel=1e-3)
 
 
 def test_each_stratum_gets_the_cutoff_that_its_own_labels_certify(spark):
@@ -75,18 +100,40 @@ def test_each_stratum_gets_the_cutoff_that_its_own_labels_certify(spark):
         assert rejected(lang, quality=1) <= 0.05 and rejected(lang, quality=0) > 0.5
     assert rejected("thin", quality=0) == 0
 
-
-@pytest.mark.parametrize(("n_strata", "copies", "min_good_labels", "certified"), [
-    (1, 1, 60, [True]), (2, 3, 60, [False, False]), (2, 1, 61, [True]),
+    for lang in strata:
+        own = [row for row in found if rows[row["doc_id"]][2] == lang]
+        labelled = [row for row in own if row["doc_id"] % 2 == 0]
+        good, bad = ([r["severity"] for r in labelled if truth[r["doc_id"]] == q] for q in (1, 0))
+        cutoff = plain_cutoff(good, bad, len(strata))
+        assert {(row["strictness"], row["certified"]) for row in own} == {(cutoff, lang != "thin")}
+
+
+def test_no_stratum_is_judged_by_the_labels_of_others(spark):
+    chance, rows, labels = random.Random(2), [], []
+    for lang in "abc":
+        for quality in [1] * 190 + [0] * 30:
+            labels.append((len(rows), quality))
+            rows.append((len(rows), with_symbols(chance, 0.12 * (1 - quality)), lang))
+    # Two made-up languages of long words, one with a few good labels and one with none.
+    for lang, n_labels in ("few", 12), ("none", 0):
+        labels += [(len(rows) + n, 1) for n in range(n_labels)]
+        for _ in range(200):
+            rows.append((len(rows), prose(chance, 60).replace(" ", "llisuudessakin "), lang))
+    found = QualityRules().judge(frame(spark, DOCUMENTS, rows), frame(spark, LABELS, labels))
+    assert [row[1:] for row in tuples(found, "doc_id", "kept", "certified")] == (
+        [(bool(quality), True) for _, quality in labels[:660]] + [(True, False)] * 400
+    )
+
+
+@pytest.mark.parametrize(("n_strata", "copies", "certified"), [
+    (1, 1, [True]), (2, 3, [False, False]), (2, 1, [False, False]),
 ])
-def test_more_strata_need_more_evidence_and_copies_add_none(
-    spark, n_strata, copies, min_good_labels, certified
-):
+def test_more_strata_need_more_evidence_and_copies_add_none(spark, n_strata, copies, certified):
     # 0.95 ** 60 lies between 0.05 / 2 and 0.05.
     texts = [prose(random.Random(n), 40) for n in range(60)] * copies
     rows = [(text, str(lang)) for lang in range(n_strata) for text in texts]
     table = frame(spark, DOCUMENTS, [(doc_id, *row) for doc_id, row in enumerate(rows)])
-    rules = QualityRules(min_good_labels=min_good_labels)
+    rules = QualityRules()
     cutoffs = rules.calibrate(rules.measure(table), table.selectExpr("doc_id", "1 AS quality"))
     assert [row["strictness"] is not None for row in dicts(cutoffs)] == certified
 
@@ -114,5 +161,7 @@ def test_the_query_rejects_junk_and_keeps_good_documents(
     assert_counts(found, sample_texts)
     assert not any(row["kept"] for row in found if row["base_failed"])
     judged = [row for row in found if not row["base_failed"]]
-    verdicts = {(sample_labels.get(row["doc_id"]), row["kept"]) for row in judged}
+    assert all(row["kept"] for row in judged if not row["certified"])
+    certified = [row for row in judged if row["certified"]]
+    verdicts = {(sample_labels.get(row["doc_id"]), row["kept"]) for row in certified}
     assert verdicts == {(0, False), (1, True), (None, False), (None, True)}
