@@ -2,16 +2,18 @@
 
 An article has much text to a tag, and what surrounds it has little. The ratio of each line is
 smoothed with its neighbours', and two-means clustering sets the threshold above which a line is
-dense. The region in which dense lines gather is the article. All its lines are kept, however short,
-apart from lists of links and what the page itself marks as a menu, advert, comment or the like.
+dense. The regions with dense lines are the content, and all their lines are kept, however short.
+
+Markup only weighs the ratios. A class such as ``sidebar`` lowers them, and so does lying outside
+the frame of the densest region, so such text is still chosen where the page has nothing denser.
+Only what the standards define as furniture, such as ``nav`` and ``footer``, weighs nothing.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-from itertools import accumulate
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,174 +21,100 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions import ColumnOrName
-from starsift.llm.html_lines import Element, Line, read_lines
+from starsift.llm.html_layout import Layout, Region
+from starsift.llm.html_lines import HEADINGS, Line, read_lines
 from starsift.llm.tasks import batched, whole_text
 
 # The standard deviation of the Gaussian smoothing, in lines.
 SMOOTHING_LINES = 1.0
-
-_RADIUS = math.ceil(3 * SMOOTHING_LINES)
-_BELL = np.exp(-0.5 * (np.arange(-_RADIUS, _RADIUS + 1) / SMOOTHING_LINES) ** 2)
-_KERNEL = _BELL / _BELL.sum()
-# A line with a larger share of its characters in links is a signpost and not prose.
-_MAX_LINK_SHARE = 0.75
-# A region counts this many times if the page calls it its article, or if the headline leads to it.
-_SIGNPOSTED_WEIGHT = 8
-# A region within the article's frame continues it if it has this share of the best one's text.
-_CONTINUATION_SHARE = 0.25
-# A headline with more lines of furniture between it and the article is the name of the site.
-_MAX_HEADLINE_GAP = 2
-# The tags between two lines of which the second is one link: an end, a start, and the link's two.
-_TAGS_OF_ONE_LINK = 4
-
-
-def main_text(html: ColumnOrName) -> Column:
-    """The article of a whole page, one block to a line; empty if it has none or is null."""
-
-    def extract(pages: pa.Array) -> pa.Array:
-        return pa.array([article_of(page) for page in pages.to_pylist()], pa.string())
-
-    return batched(extract, "string", whole_text(html))
-
-
-def extract_pages(pages: DataFrame) -> DataFrame:
-    """Each row's ``page_id``, ``url``, main ``text`` and its length ``n_chars``.
-
-    Only those two columns and ``html`` are read. Every row gives one row, whatever its id, so an
-    empty table stays empty. Long pages are read whole, and broken markup as far as it makes sense.
-    Of two regions that are equally dense, the earlier is the article.
-    """
-    extracted = pages.select("page_id", "url", main_text("html").alias("text"))
-    return extracted.withColumn("n_chars", F.char_length("text").cast("bigint"))
-
-
-def article_of(html: str) -> str:
-    page = _Page(*read_lines(html))
-    ratios = np.array(page.prose_chars) / [max(line.tags, 1) for line in page.lines] * page.eligible
-    if not ratios.any():
-        return ""
-    chosen = page.article_lines(dense_lines(ratios)) & page.eligible
-    return "\n".join(page.lines[number].text for number in np.flatnonzero(chosen).tolist())
-
-
-def dense_lines(ratios: np.ndarray) -> np.ndarray:
-    """Which lines fall into the upper of two clusters of smoothed ratios.
-
-    The lower centre is pinned to zero, so a page that is all article is not cut in two. Ratios are
-    taken as logarithms, so one very long paragraph does not dwarf the others.
-    """
-    smoothed = np.convolve(np.log1p(ratios), _KERNEL)[_RADIUS:-_RADIUS]
-    dense = ratios > 0
-    while ((narrower := dense & (smoothed >= smoothed[dense].mean() / 2)) != dense).any():
-        dense = narrower
-    return dense
-
-
-class _Page:
-    """A page's lines, which of them are ``eligible`` for its article, and the regions they form."""
-
-    def __init__(self, lines: list[Line], elements: list[Element]):
-        self.lines = lines
-        self.prose_chars = [len(line.text) - line.link_chars for line in lines]
-        self._main_of: dict[Element, Element] = {}
-        for element in elements:
-            if main := element if element.is_main else self._main_of.get(element.parent):
-                self._main_of[element] = main
-        self.eligible, self._headlines = self._without_furniture(elements)
-
-        # A line's region is the innermost one with several lines. If the line is alone in a div,
-        # the class of that div is its box.
-        self._region_of = [elements[0]] * len(lines)
-        self._box_of: list[str | None] = [None] * len(lines)
-        eligible_before = [0, *accumulate(self.eligible.tolist())]
-        for element in filter(lambda element: element.is_region, elements):
-            first, end = element.first_line, element.end_line
-            if element.is_main or eligible_before[end] - eligible_before[first] > 1:
-                self._region_of[first:end] = [element] * (end - first)
-                self._box_of[first:end] = [None] * (end - first)
-            elif element.tag == "div":
-                self._box_of[first:end] = [element.classes] * (end - first)
-
-    def _without_furniture(self, elements: list[Element]) -> tuple[np.ndarray, list[int]]:
-        """Which lines are neither links nor furniture, and the headlines outside site headers."""
-        is_headline = np.array([line.is_headline for line in self.lines], bool)
-        prose = [line.link_chars <= _MAX_LINK_SHARE * len(line.text) for line in self.lines]
-        eligible = np.array(prose, bool) | is_headline
-        # A lone link between two lines of prose is a part of it.
-        is_one_link = np.array([line.tags <= _TAGS_OF_ONE_LINK for line in self.lines], bool)
-        eligible[1:-1] |= is_one_link[1:-1] & eligible[:-2] & eligible[2:]
-
-        leads, chars_before = is_headline.copy(), [0, *accumulate(self.prose_chars)]
-        for element in elements:
-            inside = slice(element.first_line, element.end_line)
-            if element.is_furniture:
-                # What holds the headline and most of the text is misnamed, like a page-wide form.
-                chars = chars_before[element.end_line] - chars_before[element.first_line]
-                if not (2 * chars > chars_before[-1] and is_headline[inside][:-1].any()):
-                    eligible[inside] = False
-            elif element.is_header:
-                heads_page = element.parent.tag in ("", "html", "body")
-                eligible[inside] &= is_headline[inside] & (not heads_page)
-                leads[inside] &= element in self._main_of
-        return eligible, np.flatnonzero(leads & eligible).tolist()
-
-    def article_lines(self, dense: np.ndarray) -> np.ndarray:
-        """Which lines lie in the region with the most dense text, or belong with it."""
-        numbers = np.flatnonzero(dense).tolist()
-        mass, unboxed = Counter(), Counter()
-        for number in numbers:
-            mass[self._region_of[number]] += self.prose_chars[number]
-            if self._box_of[number] is None:
-                unboxed[self._region_of[number]] += self.prose_chars[number]
-        following = np.searchsorted(numbers, self._headlines, side="right").tolist()
-        led_to = {self._region_of[numbers[place]] for place in following if place < len(numbers)}
-
-        def weight(region: Element) -> int:
-            signposts = (region in self._main_of) + (region in led_to)
-            return mass[region] * _SIGNPOSTED_WEIGHT**signposts
-
-        best, chosen = max(mass, key=weight), np.zeros(len(self.lines), bool)
-        main = self._main_of.get(best)
-        if main and main.tag == "article":
-            chosen[main.first_line : main.end_line] = True
-            chosen[self._headline_before(main)] = True
-            return chosen
-
-        headline = self._headline_before(best)
-        chosen[headline] = True
-        frame = best
-        if headline and self.eligible[headline[0] : best.first_line].all():
-            frame = self._region_of[headline[0]]
-        # An article that adverts interrupt continues in regions of the same class.
-        parts = {best, frame} | {
-            region
-            for region in mass
-            if (best.classes and region.classes == best.classes)
-            or (region.parent is frame and unboxed[region] >= _CONTINUATION_SHARE * mass[best])
-        }
-        for first, last in self._spans(parts, best):
-            chosen[first : last + 1] = True
-        return chosen
-
-    def _headline_before(self, region: Element) -> list[int]:
-        """The line of the headline that leads to a region without one of its own, if any."""
-        nearest = [number for number in self._headlines if number < region.end_line][-1:]
-        return [
-            number for number in nearest
-            if number < region.first_line
-            and np.count_nonzero(~self.eligible[number : region.first_line]) <= _MAX_HEADLINE_GAP
-        ]
-
-    def _spans(self, regions: set[Element], best: Element) -> Iterator[tuple[int, int]]:
-        """Each region's first and last line. At its edges, only the best's kind of box counts."""
-        lines_of = defaultdict(list)
-        for number in np.flatnonzero(self.eligible).tolist():
-            lines_of[self._region_of[number]].append(number)
-        chars = Counter()
-        for number in lines_of[best]:
-            chars[self._box_of[number]] += self.prose_chars[number]
-        usual = None, max(chars, key=chars.get)
-        for region in regions:
-            own = lines_of[region]
-            if kept := [n for n in own if self._box_of[n] in usual or self.lines[n].is_headline]:
-                yield kept[0], kept[-1]
+# Beyond this many characters to a tag a line is plainly prose, and is no denser for being longer.
+FULL_RATIO = 100
+# How much a character in a link counts, and a ratio outside the frame of the densest region.
+LINK_WEIGHT = 0.1
+UNFRAMED_WEIGHT = 0.25
+# A region counts this many times if the page calls it its main part, or if a headline leads to it.
+SIGNPOSTED_WEIGHT = 8
+
+# Lines are laid out on a grid of half lines, and the edge of a region takes one of those.
+_RADIUS = math.ceil(6 * SMOOTHING_LINES)
+_BELL = np.exp(-0.5 * (np.arange(-_RADIUS, _RADIUS + 1) / 2 / SMOOTHING_LINES) ** 2)
+_KERNEL = 2 * _BELL / _BELL.sum()
+
+
+class TagRatios:
+    """Finds the article of a page. Its two steps are methods, which a subclass may replace."""
+
+    def smooth(self, ratios: np.ndarray, starts_region: np.ndarray) -> np.ndarray:
+        """The Gaussian mean of the logarithms of the ratios around each line."""
+        places = 2 * np.arange(len(ratios)) + np.cumsum(starts_region)
+        grid = np.zeros(places[-1] + 1)
+        grid[places] = np.log1p(np.minimum(ratios, FULL_RATIO))
+        return np.convolve(grid, _KERNEL)[places + _RADIUS]
+
+    def cluster(self, densities: np.ndarray) -> np.ndarray:
+        """Which lines fall into the upper of two clusters, whose centre starts at the densest.
+
+        The lower centre is pinned to zero, so a page that is all article is not cut in two.
+        """
+        dense = densities == densities.max()
+        while ((wider := dense | (densities >= densities[dense].mean() / 2)) != dense).any():
+            dense = wider
+        return dense
+
+    def article_of(self, html: str) -> str:
+        lines, elements = read_lines(html)
+        if not lines or not (layout := Layout(lines, elements)).weights.any():
+            return ""
+        starts_region = np.array([False, *(a != b for a, b in pairwise(layout.regions))])
+        ratios = np.array(list(map(_ratio, lines))) * (layout.weights > 0)
+        densities = self.smooth(ratios, starts_region) * layout.weights
+
+        is_framed = layout.frame_of(_densest_region(layout, densities * self.cluster(densities)))
+        dense = self.cluster(densities * np.where(is_framed, 1, UNFRAMED_WEIGHT))
+        chosen = _content(layout, dense, is_plain=is_framed & (layout.weights == 1))
+        return "\n".join(lines[number].text for number in np.flatnonzero(chosen).tolist())
+
+    def main_text(self, html: ColumnOrName) -> Column:
+        """The article of a whole page, one block to a line; empty if it has none or is null."""
+
+        def extract(pages: pa.Array) -> pa.Array:
+            return pa.array([self.article_of(page) for page in pages.to_pylist()], pa.string())
+
+        return batched(extract, "string", whole_text(html))
+
+    def extract_pages(self, pages: DataFrame) -> DataFrame:
+        """Each row's ``page_id``, ``url``, main ``text`` and its length ``n_chars``.
+
+        Only those two columns and ``html`` are read. Every row gives one row, whatever its id, so
+        an empty table stays empty. Pages of any length and depth are read whole, and broken markup
+        as far as it makes sense. Of two regions that are equally dense, the earlier is the article.
+        """
+        extracted = pages.select("page_id", "url", self.main_text("html").alias("text"))
+        return extracted.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def _ratio(line: Line) -> float:
+    return (len(line.text) - (1 - LINK_WEIGHT) * line.link_chars) / max(line.tags, 1)
+
+
+def _densest_region(layout: Layout, densities: np.ndarray) -> Region:
+    mass, led_to, follows_headline = Counter(), set(), False
+    weights = densities * np.where(layout.is_in_main, SIGNPOSTED_WEIGHT, 1)
+    for number, (line, region) in enumerate(zip(layout.lines, layout.regions)):
+        mass[region] += weights[number] * len(line.text)
+        if line.is_headline:
+            follows_headline = layout.weights[number] == 1
+        elif follows_headline and weights[number]:
+            led_to.add(region)
+            follows_headline = False
+    return max(mass, key=lambda region: mass[region] * SIGNPOSTED_WEIGHT ** (region in led_to))
+
+
+def _content(layout: Layout, dense: np.ndarray, is_plain: np.ndarray) -> np.ndarray:
+    """The regions with ``dense`` lines, and the plain lines amid them and their headings."""
+    regions = {layout.regions[number] for number in np.flatnonzero(dense).tolist()}
+    chosen = dense | (~layout.is_minor & [region in regions for region in layout.regions])
+    is_heading = layout.is_headline | [line.block.tag in HEADINGS for line in layout.lines]
+    between = slice((chosen | (is_plain & is_heading)).argmax(), np.flatnonzero(chosen)[-1])
+    chosen[between] |= is_plain[between]
+    return chosen

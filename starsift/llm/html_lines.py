@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Container
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -16,10 +16,11 @@ _UNSEEN = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that hold a region of a page, and those that only hold or arrange its lines.
-_REGIONS = frozenset("html body main article div td center header footer nav aside form".split())
-_BLOCKS = _REGIONS | frozenset(
-    "h1 h2 h3 h4 h5 h6 p section blockquote pre ul ol li dl dt dd table thead tbody tfoot tr th "
-    "caption figure figcaption address details summary fieldset legend menu dialog br hr".split()
+BOXES = frozenset("html body main article div td center header footer nav aside form".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_BLOCKS = BOXES | HEADINGS | frozenset(
+    "p section blockquote pre ul ol li dl dt dd table thead tbody tfoot tr th caption figure "
+    "figcaption address details summary fieldset legend menu dialog br hr".split()
 )
 # The open elements that a start tag ends, and those beyond which it does not look for them.
 _ENDED_BY = {
@@ -29,28 +30,31 @@ _ENDED_BY = {
     "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}),
     "tr": ({"tr"}, {"table"}),
-    "a": ({"a"}, _BLOCKS),
 }
-# As in browsers, a tag looks only so far for the element that it ends.
-_MAX_SEARCH_DEPTH = 512
 
-# How pages name what surrounds an article: by element, by ARIA role, and by words in class or id.
+# The elements and ARIA roles by which the standards mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("nav footer aside form menu dialog".split())
 _FURNITURE_ROLES = frozenset(
     "navigation banner contentinfo complementary search form menu menubar dialog alertdialog "
     "alert".split()
 )
-_FURNITURE_WORDS = frozenset(
+# The words that hint at the same in a class or id. Only a name's last word says what an element is,
+# so "share-price" is no hint; words for a mere container, as in "share-bar", are passed over.
+_HINTING_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo promotion "
     "banner nav navbar navigation menu topbar breadcrumb breadcrumbs pagination pager masthead "
     "footer foot copyright legal sidebar side aside rail widget related recommended trending "
     "popular share sharing social cookie cookies consent gdpr notice alert popup modal overlay "
     "newsletter subscribe signup login comment comments commentlist reply replies respond "
-    "responses discussion disqus".split()
+    "responses disqus".split()
+)
+_CONTAINER_WORDS = frozenset(
+    "area bar block body bottom box buttons container icons inner item items links list panel "
+    "posts section slot text thread top unit wrap wrapper".split()
 )
 # A name such as "has-sidebar" or "tag-social" describes an element's page and not the element.
 _DESCRIBING_WORDS = frozenset("has with no without and tag category".split())
-_NEVER_FURNITURE = frozenset("html body main h1 h2 h3".split())
+_NEVER_FURNITURE = HEADINGS | {"html", "body", "main"}
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MARKUP_START = re.compile("<[a-zA-Z/!?]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -58,23 +62,25 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element holds the lines from ``first_line`` up to ``end_line``."""
+    """An element holds the lines from ``first_line`` up to ``end_line``.
+
+    ``is_furniture`` is what its tag or role declares, and ``is_hinted`` what its names suggest.
+    """
 
     tag: str
-    classes: str
-    parent: Element | None
-    first_line: int
+    parent: Element | None = None
+    first_line: int = 0
     end_line: int = 0
+    depth: int = 0
+    block_depth: int = 0
+    classes: str = ""
     is_furniture: bool = False
+    is_hinted: bool = False
     is_header: bool = False
     is_main: bool = False
     is_unseen: bool = False
     is_link: bool = False
 
-    @property
-    def is_region(self) -> bool:
-        return self.tag in _REGIONS or self.is_main or self.parent is None
-
 
 @dataclass(slots=True)
 class Line:
@@ -83,56 +89,51 @@ class Line:
     text: str
     link_chars: int
     tags: int
+    block: Element
     is_headline: bool
 
 
 class _LineReader(HTMLParser):
+    """Open elements are also kept by tag, so that a tag finds its own at any depth in one step."""
+
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.elements = [Element("", "", None, 0)]
-        self._current = self.elements[0]
-        self._open: Counter[str] = Counter()
+        self.elements = [Element("")]
+        self._path = self.elements.copy()
+        self._depths: defaultdict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._link_chars = self._tags = 0
+        self._block: Element | None = None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self._tags += 1
         if tag in _BLOCKS:
             self._end_line()
-            if self._open["p"] and tag != "br":
-                self._close_nearest({"p"}, _UNSEEN)
+            if tag != "br" and self._path[self._nearest("p")].is_unseen == self._path[-1].is_unseen:
+                self._close(self._nearest("p"))
         if tag in _ENDED_BY:
-            self._close_nearest(*_ENDED_BY[tag])
-        if tag in _VOID:
-            return
-
-        parent = self._current
-        element = self._current = Element(tag, "", parent, len(self.lines))
-        element.is_unseen = parent.is_unseen or tag in _UNSEEN
-        element.is_link = parent.is_link
-        element.is_furniture = tag in _FURNITURE_TAGS
-        element.is_header = tag == "header"
-        element.is_main = tag in ("main", "article")
-        if attrs:
-            _apply_attributes(element, {name: value or "" for name, value in attrs})
-        # An advert within a line has no lines of its own to lose, so it is skipped like a script.
-        if element.is_furniture and tag not in _BLOCKS and "-" not in tag and not self._open["pre"]:
-            element.is_unseen = True
-        self._open[tag] += 1
-        self.elements.append(element)
+            ended, limit = (self._nearest(*tags) for tags in _ENDED_BY[tag])
+            self._close(ended, limit)
+        elif tag == "a":
+            self._close(self._nearest("a"), self._path[-1].block_depth)
+        if tag not in _VOID:
+            self._open(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
         self._tags += 1
         if tag in _BLOCKS:
             self._end_line()
-        if self._open[tag]:
-            self._close_nearest({tag}, () if tag in _BLOCKS or tag in _UNSEEN else _BLOCKS)
+        passes_blocks = _is_block(tag) or tag in _UNSEEN
+        self._close(self._nearest(tag), 0 if passes_blocks else self._path[-1].block_depth)
 
     def handle_data(self, data: str) -> None:
-        if not self._current.is_unseen:
+        element = self._path[-1]
+        if not element.is_unseen:
             self._pieces.append(data)
-            if self._current.is_link:
+            if self._block is None and data.strip():
+                self._block = self._path[element.block_depth]
+            if element.is_link:
                 self._link_chars += len(" ".join(data.split()))
 
     def finish(self) -> None:
@@ -140,31 +141,46 @@ class _LineReader(HTMLParser):
         if not _MARKUP_START.match(self.rawdata):
             self.close()
         self._end_line()
-        self._close_up_to(self.elements[0])
-        self.elements[0].end_line = len(self.lines)
-
-    def _close_nearest(self, tags: Container[str], limits: Container[str]) -> None:
-        element = self._current
-        for _ in range(_MAX_SEARCH_DEPTH):
-            if element.tag in tags:
-                self._close_up_to(element.parent)
-                return
-            if element.parent is None or element.tag in limits:
-                return
-            element = element.parent
-
-    def _close_up_to(self, ancestor: Element) -> None:
-        while self._current is not ancestor:
-            self._current.end_line = len(self.lines)
-            self._open[self._current.tag] -= 1
-            self._current = self._current.parent
+        for element in self._path:
+            element.end_line = len(self.lines)
+
+    def _open(self, tag: str, attrs: Iterable[tuple[str, str | None]]) -> None:
+        parent, depth = self._path[-1], len(self._path)
+        element = Element(tag, parent, len(self.lines), depth=depth)
+        element.block_depth = depth if _is_block(tag) else parent.block_depth
+        element.is_unseen = parent.is_unseen or tag in _UNSEEN
+        element.is_link = parent.is_link
+        element.is_furniture = tag in _FURNITURE_TAGS
+        element.is_header = tag == "header"
+        element.is_main = tag in ("main", "article")
+        if attrs:
+            _apply_attributes(element, {name: value or "" for name, value in attrs})
+        self._depths[tag].append(depth)
+        self._path.append(element)
+        self.elements.append(element)
+
+    def _nearest(self, *tags: str) -> int:
+        """The depth of the innermost open element with one of ``tags``, or 0."""
+        return max([self._depths[tag][-1] for tag in tags if self._depths[tag]], default=0)
+
+    def _close(self, depth: int, limit: int = 0) -> None:
+        """End the open element at ``depth`` and all within it, if it lies within ``limit``."""
+        while limit < depth < len(self._path):
+            element = self._path.pop()
+            element.end_line = len(self.lines)
+            self._depths[element.tag].pop()
 
     def _end_line(self) -> None:
-        if self._pieces:
-            if text := " ".join("".join(self._pieces).split()):
-                self.lines.append(Line(text, self._link_chars, self._tags, self._open["h1"] > 0))
-                self._tags = 0
-            self._pieces, self._link_chars = [], 0
+        if self._block:
+            text, is_headline = " ".join("".join(self._pieces).split()), bool(self._depths["h1"])
+            self.lines.append(Line(text, self._link_chars, self._tags, self._block, is_headline))
+            self._tags = 0
+        self._pieces, self._link_chars, self._block = [], 0, None
+
+
+def _is_block(tag: str) -> bool:
+    """A custom element holds lines like a block, though its tags do not end them."""
+    return tag in _BLOCKS or "-" in tag
 
 
 def _apply_attributes(element: Element, attributes: dict[str, str]) -> None:
@@ -172,17 +188,24 @@ def _apply_attributes(element: Element, attributes: dict[str, str]) -> None:
     element.is_link |= element.tag == "a" and "href" in attributes
     element.is_main |= role == "main" or attributes.get("itemprop") == "articleBody"
     if element.tag not in _NEVER_FURNITURE:
-        words = _name_words(element.classes) | _name_words(attributes.get("id", ""))
-        element.is_furniture |= not words.isdisjoint(_FURNITURE_WORDS) or role in _FURNITURE_ROLES
+        words = _last_words(element.classes) | _last_words(attributes.get("id", ""))
+        element.is_furniture |= role in _FURNITURE_ROLES
+        element.is_hinted = not words.isdisjoint(_HINTING_WORDS)
         element.is_header |= element.tag == "div" and not words.isdisjoint(("header", "head"))
+        # Hinted words stay in their sentence. Like a link's, they only count against their line.
+        element.is_link |= element.is_hinted and not _is_block(element.tag)
         styled_away = _HIDDEN_STYLE.search(attributes.get("style", ""))
         element.is_unseen |= "hidden" in attributes or styled_away is not None
 
 
 @lru_cache(maxsize=4096)
-def _name_words(names: str) -> frozenset[str]:
-    each = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names.split())
-    return frozenset().union(*[words for words in each if words.isdisjoint(_DESCRIBING_WORDS)])
+def _last_words(names: str) -> frozenset[str]:
+    found = set()
+    for name in names.split():
+        words = [word.lower() for word in _NAME_WORD.findall(name)]
+        if _DESCRIBING_WORDS.isdisjoint(words):
+            found.update([word for word in words if word not in _CONTAINER_WORDS][-1:])
+    return frozenset(found)
 
 
 def read_lines(html: str) -> tuple[list[Line], list[Element]]:

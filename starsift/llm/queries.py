@@ -18,7 +18,7 @@ from starsift.llm.byte_bpe import ENCODING_BYTES
 from starsift.llm.centroids import BoundedKMeans
 from starsift.llm.cutting_stock import CuttingStock
 from starsift.llm.embedding_dedup import CollisionDedup
-from starsift.llm.html_extraction import extract_pages
+from starsift.llm.html_extraction import TagRatios
 from starsift.llm.language_model import train_model
 from starsift.llm.quality_classifier import QualityModel, train_classifier
 from starsift.llm.quality_rules import QualityRules
@@ -130,7 +130,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of each web page, as plain text."""
-    return extract_pages(spread(read_corpus_table(spark, folder, "pages")))
+    return TagRatios().extract_pages(spread(read_corpus_table(spark, folder, "pages")))
 
 
 def word_bpe_digests(spark: SparkSession, folder: str) -> DataFrame:

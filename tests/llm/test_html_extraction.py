@@ -8,12 +8,15 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starsift.llm import queries
-from starsift.llm.html_extraction import article_of, dense_lines, extract_pages
+from starsift.llm.html_extraction import TagRatios
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.tables import frame, table_rows, tuples
 
+article_of, extract_pages = TagRatios().article_of, TagRatios().extract_pages
+
 
 def sentence(seed: int, n_words: int = 40) -> str:
     return " ".join(prose(random.Random(seed), n_words).split())
@@ -27,6 +30,7 @@ BODY = FIRST_HALF + SECOND_HALF
 MENU = "<ul>" + '<li><a href="/x">Section</a></li>' * 6 + "</ul>"
 NOTICE, COMMENT = sentence(4, 20), sentence(5, 90)
 COMMENTS = f'<div><a href="/u">reader</a><p>{COMMENT}</p></div>' * 3
+ADVERT = '<a href="/buy"><img src="x"></a><span><b>Buy</b> <i>now</i></span><span>and save</span>'
 
 LAYOUTS = {
     "semantic": f"""
@@ -70,6 +74,26 @@ LAYOUTS = {
         <div><div id="header"><h1>Site</h1><p>{NOTICE}</div>
         <div class="post"><div class="post-header">{HEADLINE}<p>Monday</div>{BODY}</div></div>""",
     "bare": HEADLINE + BODY,
+    "unclosed_menu": f"<nav>{'<font>' * 5000}{MENU}</nav><article>{HEADLINE}{BODY}</article>",
+    "state_in_the_class": f"""
+        <header><h1>Site</h1></header>
+        <article class="post comments-open"><h2>Headline</h2>{BODY}</article>""",
+    "layout_in_the_class": f'{MENU}{HEADLINE}<div class="content sidebar-right">{BODY}</div>',
+    "misnamed": f'{MENU}{HEADLINE}<div class="sidebar">{BODY}</div><div>&copy; Site</div>',
+    "misnamed_and_alone": f'{MENU}<div class="widget"><h2>Headline</h2>{BODY}</div>{MENU}',
+    "named_sections": f"""
+        <article>{HEADLINE}<section id="related-work">{FIRST_HALF}</section>
+        <section id="discussion">{SECOND_HALF}</section></article>""",
+    "nested_articles": f"""
+        <article>{HEADLINE}{BODY}{f"<article><p>{COMMENT}</p><p>{COMMENT}</p></article>" * 4}
+        </article>""",
+    "advert_at_the_end": f'<article>{HEADLINE}{BODY}<div class="x7">{ADVERT}</div></article>',
+    "short_last_part": f"""
+        <div>{HEADLINE}<div>{"".join(f"<p>{block}</p>" for block in BLOCKS[1:-2])}</div>
+        <div><p>{BLOCKS[-2]}</p><p>End.</p></div></div>""",
+    "endless_comments": f"""
+        <div>{HEADLINE}{BODY}<ol class="comment-list">{f"<li>{COMMENT}" * 300}</ol></div>""",
+    "nameless_sidebar": f"<div>{HEADLINE}{BODY}</div><div>{f'<p>{COMMENT}</p>' * 2}</div>",
 }
 
 
@@ -86,7 +110,9 @@ def test_the_whole_article_and_nothing_else(layout):
     ("<article><p>one</i></div><![odd[x]]><p>two<!-- never closed", "one\ntwo"),
     ('<article><h1><a href="/">Linked title</a></h1><p>text</article>', "Linked title\ntext"),
     ('<p>See</p><p><a href="/">the source</a></p><p>too</p>', "See\nthe source\ntoo"),
-    ('<p>one <span class="ad">Buy!</span>two<table><tr><td>3<td>4</table>', "one two\n3\n4"),
+    ('<p>one <span class="share">$5</span> two<table><tr><td>3<td>4</table>', "one $5 two\n3\n4"),
+    ('<p>at <b class="share-price">5</b>, <a class="related" href="/">up</a> 2', "at 5, up 2"),
+    (f'<p>{COMMENT}</p><p><span class="ad">Buy it now!</span></p>', COMMENT),
     (f"<h1>Site</h1>{MENU}<article><h2>Title</h2><p>text</article>", "Title\ntext"),
     (f'<div class="a">Hi</div><div class="b">{COMMENT}</div><div class="c">Bye</div>', COMMENT),
     ("no markup at all", "no markup at all"),
@@ -97,9 +123,20 @@ def test_text_within_blocks(page, text):
     assert article_of(page) == text
 
 
+@pytest.mark.parametrize("last_part", [
+    f'<div class="closing"><p>{COMMENT}</p></div>',
+    f'<div class="ad">{NOTICE}</div><div class="closing"><p>{COMMENT}</p><p>{COMMENT}</p></div>',
+])
+def test_a_dense_part_counts_however_long_the_rest_is(last_part):
+    page = f'<div>{HEADLINE}<div class="text">{f"<p>{BLOCKS[1]}</p>" * 50}</div>{last_part}</div>'
+    expected = ["Headline", *[BLOCKS[1]] * 50, *[COMMENT] * last_part.count(COMMENT)]
+    assert article_of(page).split("\n") == expected
+
+
 def test_smoothing_carries_a_thin_line_within_prose_and_drops_a_lone_one():
-    ratios = np.array([0, 0, 30, 0, 0, 0, 200, 150, 2, 180, 90, 0])
-    assert np.flatnonzero(dense_lines(ratios)).tolist() == [6, 7, 8, 9, 10]
+    ratios, steps = np.array([0, 0, 30, 0, 0, 0, 200, 150, 2, 180, 90, 0]), TagRatios()
+    dense = steps.cluster(steps.smooth(ratios, np.zeros(len(ratios), bool)))
+    assert np.flatnonzero(dense).tolist() == [6, 7, 8, 9, 10]
 
 
 def test_random_tag_soup_never_fails():
@@ -123,10 +160,39 @@ def test_odd_rows(spark):
     assert tuples(extract_pages(pages.limit(0))) == []
 
 
-def test_the_query_returns_each_pages_article(spark, sample_folder):
+@pytest.fixture(scope="module")
+def articles(sample_folder) -> list[tuple]:
     expected = []
     for page in table_rows(sample_folder, "pages"):
         pieces = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
         text = "\n".join(filter(None, (" ".join(html.unescape(piece).split()) for piece in pieces)))
         expected.append((page["page_id"], page["url"], text, len(text)))
-    assert tuples(queries.page_texts(spark, sample_folder)) == sorted(expected)
+    return sorted(expected)
+
+
+def test_the_query_returns_each_pages_article(spark, sample_folder, articles):
+    assert tuples(queries.page_texts(spark, sample_folder)) == articles
+
+
+def test_the_query_depends_on_the_smoothing_and_on_the_clustering(
+    spark, sample_folder, articles, tmp_path, monkeypatch
+):
+    class Unsmoothed(TagRatios):
+        def smooth(self, ratios, starts_region):
+            return np.log1p(np.minimum(ratios, 100))
+
+    class Unclustered(TagRatios):
+        def cluster(self, densities):
+            return densities > 0
+
+    def share_right(steps: type[TagRatios]) -> float:
+        monkeypatch.setattr(queries, "TagRatios", steps)
+        found = tuples(queries.page_texts(spark, str(tmp_path)))
+        return len({*found} & {*articles}) / len(articles)
+
+    # The advert loses its class and moves into the article, where only its ratio gives it away.
+    moved = F.regexp_replace("html", '<div class="ad">([^<]*</div>)<article>', "<article><div>$1")
+    pages = queries.read_corpus_table(spark, sample_folder, "pages")
+    pages.withColumn("html", moved).write.parquet(f"{tmp_path}/pages.parquet")
+    assert share_right(TagRatios) > 0.8
+    assert share_right(Unsmoothed) < 0.3 and share_right(Unclustered) == 0
