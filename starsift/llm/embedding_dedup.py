@@ -6,8 +6,10 @@ windows (Huang et al., 2015). The number of collisions is binomial, so the count
 share of the pairs right at the threshold can be worked out exactly.
 
 Unrelated vectors collide often too, so counting over a whole table would take quadratic time.
-Counting therefore happens within cells of a steady size, cut by random hyperplanes, and the cutting
-is repeated until close pairs have shared a cell with the wanted probability.
+Counting therefore happens within cells, cut by random hyperplanes, and the cutting is repeated
+until close pairs have shared a cell with the wanted probability. Spark cuts coarsely, into cells
+for one task each, which takes few repeats and so few copies of a vector in the shuffle. Each task
+cuts its cell again, as finely as its own vectors call for.
 
 A mass of near copies would still meet pair by pair. Such crowds are found in a bounded sample. All
 vectors within half the threshold's angle of a crowd's centre are linked by the triangle inequality,
@@ -19,7 +21,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import reduce
 from itertools import accumulate
 
 import numpy as np
@@ -27,18 +29,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.llm.arrays.projections import Cuttings, Windows, as_matrix, units_by_length
+from starsift.llm.arrays.ragged import run_starts
 from starsift.llm.grouping import Forest, with_tiles
 from starsift.operators.components import connected_components, relabel
 from starsift.operators.scaling import lookup
+from starsift.session import defaulting_to
 from starsift.sources.scratch import ScratchTable, stage
 from starsift.sources.workers import ship_library
 
-# The counters of this many queries stay in the processor's cache.
-_QUERIES_PER_STRIP = 128
-_MAX_CELL_BITS = 31
-# Crowds are looked for among at most this many vectors. They only save work: a crowd that is missed
-# is searched like any other vectors.
-_CROWD_SAMPLE = 2048
+# The counters of so many queries and partners stay in the processor's cache.
+_QUERIES_PER_BLOCK, _PARTNERS_PER_BLOCK = 64, 1024
+# Crowds are looked for, and cuttings planned, among at most this many vectors. Both only save work:
+# a crowd that is missed is searched like any other vectors.
+_SAMPLE, _SAMPLE_IN_TASK = 2048, 256
+# A tile has no more than about this many components, however long its vectors are.
+_TILE_COMPONENTS = 1 << 22
+# Spark would keep the files of a wave's shuffle until its next garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _MIN_CROWD_HITS = 4
 
 
@@ -48,33 +56,38 @@ class CollisionDedup:
 
     No pair below the threshold is linked. A pair right at it is found with probability ``recall``
     or more, at any table size, and closer pairs more surely. ``window`` is the half-width of a
-    query's window in units of that pair's distance. ``cell_rows`` is the intended size of a cell,
-    and ``tile_rows`` bounds how many vectors of a crowded cell a task holds at once.
+    query's window in units of that pair's distance. ``tile_rows`` bounds how many vectors a task
+    holds at once, and ``cell_rows`` is the size at which cutting its cells further stops paying.
+    Spark's cuttings run in waves of ``cuttings_at_once``, which bounds the space that they take.
     """
 
     threshold: float = 0.9
     recall: float = 0.995
     projections: int = 40
     window: float = 1.8
-    cell_rows: int = 1024
-    tile_rows: int = 2048
+    cell_rows: int = 512
+    tile_rows: int = 50_000
+    cuttings_at_once: int = 2
     seed: int = 0
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold < 1 and 0 < self.recall < 1):
             raise ValueError("The threshold and the recall must lie strictly between 0 and 1")
 
+    @property
+    def _miss(self) -> float:
+        """Spark's cuttings, the tasks' and the count may each lose a third of what may be lost."""
+        return (1 - self.recall) / 3
+
     def min_collisions(self) -> int:
-        """The highest count that loses no more than half of the pairs that may be missed."""
+        """The highest count that loses no more than its share of the pairs at the threshold."""
         hit, trials = math.erf(self.window / math.sqrt(2)), self.projections
         chances = [math.comb(trials, k) * hit**k * (1 - hit) ** (trials - k) for k in range(trials)]
-        return sum(at_most <= (1 - self.recall) / 2 for at_most in accumulate(chances))
+        return sum(at_most <= self._miss for at_most in accumulate(chances))
 
-    def cell_layout(self, n_vectors: int) -> tuple[int, int]:
-        """How many hyperplanes make a cell, and how many cuttings lose the other half at most."""
-        bits = min((max(n_vectors - 1, 0) // self.cell_rows).bit_length(), _MAX_CELL_BITS)
-        parted = 1 - (1 - math.acos(self.threshold) / math.pi) ** bits
-        return bits, math.ceil(math.log((1 - self.recall) / 2, parted)) if bits else 1
+    def cuttings(self, cosines: np.ndarray, load: float, level: int) -> Cuttings:
+        """``Cuttings.cheapest`` for Spark, at ``level`` 1, or for a task, at level 2."""
+        return Cuttings.cheapest(cosines, load, self.threshold, self._miss, (self.seed, level))
 
     def deduplicate(self, embeddings: DataFrame) -> DataFrame:
         """Each row's ``vec_id``, ``n_links``, ``component_id`` and whether it is ``kept``.
@@ -97,9 +110,7 @@ class CollisionDedup:
             F.min("vec_id").alias("first_id"),
         )
         with ScratchTable(classes.withColumn("node", F.monotonically_increasing_id())) as nodes:
-            placed = ScratchTable(self._place(nodes))
-        with placed as nodes, ScratchTable(self._search(nodes).union(_crowd_links(nodes))) as found:
-            linked = stage(_summarise(nodes, found))
+            linked = stage(_summarise(nodes, self._links(nodes)))
 
         component_id = F.coalesce("component_id", "vec_id")
         return lookup(rows.select("vec_id", "digest"), linked, ["digest"], "left").select(
@@ -109,75 +120,109 @@ class CollisionDedup:
             F.col("vec_id").eqNullSafe(component_id).alias("kept"),
         )
 
-    def _place(self, nodes: DataFrame) -> DataFrame:
-        """Add each node's ``cells``, one for every cutting, and its ``crowd`` if it is in one."""
-        ship_library(nodes.sparkSession)
-        n_nodes = nodes.count()
-        (bits, cuttings), centres = self.cell_layout(n_nodes), self._crowd_centres(nodes, n_nodes)
+    def _links(self, nodes: DataFrame) -> DataFrame:
+        """Rows of a linked ``node``, some of the rows that it ``links`` to, and a ``root``."""
+        spark, n_nodes = nodes.sparkSession, max(nodes.count(), 1)
+        ship_library(spark)
+        drawn = nodes.where(F.pmod(F.xxhash64("digest"), F.lit(n_nodes)) < _SAMPLE)
+        sample = drawn.orderBy("digest").limit(_SAMPLE).toArrow()["vector"].combine_chunks()
+        samples = [units for _, units in units_by_length(sample)]
+        longest = max((units.shape[1] for units in samples), default=1)
+        tile_rows = min(self.tile_rows, _TILE_COMPONENTS // longest + 2)
+
+        needed = max(min(self.cell_rows, tile_rows) / 2 * len(sample) / n_nodes, _MIN_CROWD_HITS)
+        centres = [centre for units in samples for centre in self._crowd_centres(units, needed)]
+        cosines = [_cosines_apart(units, self._crowd_of(units, centres)) for units in samples]
+        cuttings = self.cuttings(np.concatenate([[], *cosines]), 2 * n_nodes / tile_rows, level=1)
+
+        found = [stage(_crowd_links(self._place(nodes, centres, cuttings)))] if centres else []
+        with defaulting_to(spark, _FREE_SHUFFLES):
+            for first in range(0, cuttings.count, self.cuttings_at_once):
+                wave = range(cuttings.count)[first : first + self.cuttings_at_once]
+                placed = self._place(nodes, centres, cuttings, wave)
+                found.append(stage(self._search(placed, cuttings, wave, tile_rows)))
+        return reduce(DataFrame.union, found)
+
+    def _crowd_centres(self, units: np.ndarray, needed: float) -> Iterator[np.ndarray]:
+        """The mean directions of groups of near copies that have ``needed`` of these vectors."""
+        close = units @ units.T >= self.threshold
+        while (members := close[close.sum(axis=1).argmax()].copy()).sum() >= needed:
+            total = units[members].sum(axis=0)
+            yield total / np.linalg.norm(total)
+            close[:, members] = False
+
+    def _crowd_of(self, units: np.ndarray, centres: list[np.ndarray]) -> np.ndarray:
         # The margin keeps rounding from linking two vectors on opposite edges of a crowd.
-        in_crowd = math.cos(math.acos(self.threshold) / 2) + 1e-9
+        in_crowd, crowd = math.cos(math.acos(self.threshold) / 2) + 1e-9, np.full(len(units), -1)
+        for number, centre in enumerate(centres):
+            if len(centre) == units.shape[1]:
+                crowd[(units @ centre >= in_crowd) & (crowd < 0)] = number
+        return crowd
+
+    def _place(
+        self, nodes: DataFrame, centres: list[np.ndarray], cuttings: Cuttings, wave=range(0)
+    ) -> DataFrame:
+        """Add each node's ``cells`` in a ``wave`` of cuttings, and its ``crowd`` if it has one."""
 
         def place(vectors: pa.Array) -> pa.Array:
-            cells, crowd = np.empty((len(vectors), cuttings), np.int32), np.full(len(vectors), -1)
-            for rows, units in _units_by_length(vectors):
-                above = units @ _directions(self.seed, units.shape[1], bits * cuttings, 0) > 0
-                cells[rows] = above.reshape(len(rows), cuttings, bits) @ 2 ** np.arange(bits)
-                for number, centre in enumerate(centres):
-                    if len(centre) == units.shape[1]:
-                        crowd[rows[(units @ centre >= in_crowd) & (crowd[rows] < 0)]] = number
-            listed = pa.ListArray.from_arrays(cuttings * np.arange(len(cells) + 1), cells.ravel())
+            cells, crowd = np.empty((len(vectors), len(wave)), np.int64), np.full(len(vectors), -1)
+            for rows, units in units_by_length(vectors):
+                cells[rows] = cuttings.cells(units, wave).T
+                crowd[rows] = self._crowd_of(units, centres)
+            listed = pa.ListArray.from_arrays(len(wave) * np.arange(len(cells) + 1), cells.ravel())
             columns = listed, pa.array(crowd, pa.int32(), mask=crowd < 0)
             return pa.StructArray.from_arrays(columns, ["cells", "crowd"])
 
-        place_of = F.arrow_udf(place, "struct<cells:array<int>,crowd:int>")
+        place_of = F.arrow_udf(place, "struct<cells:array<bigint>,crowd:int>")
         return nodes.withColumn("place", place_of("vector")).select(*nodes.columns, "place.*")
 
-    def _crowd_centres(self, nodes: DataFrame, n_nodes: int) -> list[np.ndarray]:
-        """The mean directions of groups of near copies that would fill half a tile or more."""
-        drawn = nodes.where(F.pmod(F.xxhash64("digest"), F.lit(max(n_nodes, 1))) < _CROWD_SAMPLE)
-        sample = drawn.orderBy("digest").limit(_CROWD_SAMPLE).toArrow()["vector"].combine_chunks()
-        needed = max(self.tile_rows / 2 * len(sample) / max(n_nodes, 1), _MIN_CROWD_HITS)
-        centres = []
-        for _, units in _units_by_length(sample):
-            close = units @ units.T >= self.threshold
-            while (members := close[close.sum(axis=1).argmax()].copy()).sum() >= needed:
-                total = units[members].sum(axis=0)
-                centres.append(total / np.linalg.norm(total))
-                close[:, members] = False
-        return centres
-
-    def _search(self, nodes: DataFrame) -> DataFrame:
-        """Per tile and linked ``node``, the rows that it ``links`` to and a ``root`` it reaches."""
-        members = nodes.select("*", F.posexplode("cells").alias("cutting", "cell")).select(
+    def _search(
+        self, placed: DataFrame, cuttings: Cuttings, wave: range, tile_rows: int
+    ) -> DataFrame:
+        members = placed.select("*", F.posexplode("cells").alias("turn", "cell")).select(
             "node",
             "copies",
             "vector",
             "crowd",
-            F.slice("cells", 1, F.col("cutting")).alias("earlier_cells"),
-            F.xxhash64(F.size("vector"), "cutting", "cell").alias("bucket"),
+            (F.col("turn") + wave.start).alias("cutting"),
+            F.xxhash64(F.size("vector"), "turn", "cell").alias("bucket"),
         )
 
         def link_tile(tile: pa.Table) -> pa.Table:
-            return self._link_tile(tile.sort_by("side").combine_chunks().to_batches()[0])
+            in_order = tile.sort_by([(name, "ascending") for name in ("side", "crowd", "node")])
+            return self._link_tile(in_order.combine_chunks().to_batches()[0], cuttings)
 
-        tiled = with_tiles(members, "node", self.tile_rows, F.col("crowd"))
+        tiled = with_tiles(members, "node", tile_rows, F.col("crowd"))
         schema = "node bigint, links bigint, root bigint"
         return tiled.groupBy("bucket", "tile").applyInArrow(link_tile, schema)
 
-    def _link_tile(self, tile: pa.RecordBatch) -> pa.Table:
+    def _link_tile(self, tile: pa.RecordBatch, coarse: Cuttings) -> pa.Table:
         node, copies, side = (tile[name].to_numpy() for name in ("node", "copies", "side"))
-        earlier_cells = tile["earlier_cells"].flatten().to_numpy().reshape(len(tile), -1)
-        crowd = np.where(tile["crowd"].is_null(), ~node, tile["crowd"].fill_null(0))
-        vectors = _as_matrix(tile["vector"])
+        crowd, vectors = tile["crowd"].fill_null(-1).to_numpy(), as_matrix(tile["vector"])
         squares = np.einsum("ij,ij->i", vectors, vectors)
-
+        units = vectors / np.sqrt(squares)[:, None]
+
+        drawn = slice(None, None, len(tile) // _SAMPLE_IN_TASK + 1)
+        cosines = _cosines_apart(units[drawn], crowd[drawn])
+        fine = self.cuttings(cosines, len(tile) / self.cell_rows, level=2)
+        cells = fine.cells(units, range(fine.count))
+        # A pair counts once: for its crowd, or else in the first cell that it shares.
+        counted = [np.where(crowd < 0, ~node, crowd)] if crowd.max() >= 0 else []
+        counted += list(coarse.cells(units, range(tile["cutting"][0].as_py())))
+
+        reach, needed = self.window * math.sqrt(2 - 2 * self.threshold), self.min_collisions()
+        windows = Windows(units, self.projections, reach, (self.seed, 0))
         forest, links = Forest(len(tile)), np.zeros(len(tile), np.int64)
-        for left, right, close in self._candidates(vectors / np.sqrt(squares)[:, None], side):
-            # A pair counts once: for its crowd, or else in the first cell that it shares.
-            for group in crowd, *earlier_cells.T:
-                close &= group[left, None] != group[right]
+        for cutting, left, right in _blocks(cells, side, crowd):
+            passed = (windows.collisions(left, right) >= needed) & (left[:, None] < right)
+            rows, columns = passed.any(axis=1), passed.any(axis=0)
+            left, right, close = left[rows], right[columns], passed[rows][:, columns]
             norms = np.sqrt(squares[left, None] * squares[right])
             close &= vectors[left] @ vectors[right].T / norms >= self.threshold
+            if not close.any():
+                continue
+            for group in *counted, *cells[:cutting]:
+                close &= group[left, None] != group[right]
             links[left] += close @ copies[right]
             links[right] += copies[left] @ close
             i, j = np.nonzero(close & (forest.roots()[left, None] != forest.roots()[right]))
@@ -185,60 +230,33 @@ class CollisionDedup:
         found = pa.table({"node": node, "links": links, "root": node[forest.roots()]})
         return found.filter(links > 0)
 
-    def _candidates(
-        self, units: np.ndarray, side: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Blocks of queries, later rows, and which of their pairs collide often enough."""
-        directions = _directions(self.seed, units.shape[1], self.projections, purpose=1)
-        projected = (units @ directions).T
-        reach = self.window * math.sqrt(2 - 2 * self.threshold)
-
-        # In each sorted projection, a query's window is a stretch of ranks.
-        rank, first, width = np.empty((3, *projected.shape), np.min_scalar_type(len(units)))
-        for line, (values, order) in enumerate(zip(projected, np.argsort(projected))):
-            ordered = values[order]
-            starts = np.searchsorted(ordered, ordered - reach)
-            rank[line, order], first[line, order] = np.arange(len(units)), starts
-            width[line, order] = np.searchsorted(ordered, ordered + reach, side="right") - starts
-
-        needed, (first_partner, n_queries) = self.min_collisions(), np.searchsorted(side, [0, 1])
-        for top in range(0, n_queries, _QUERIES_PER_STRIP):
-            strip = slice(top, min(top + _QUERIES_PER_STRIP, n_queries))
-            later = max(top, first_partner)
-            queries, partners = np.arange(strip.start, strip.stop), np.arange(later, len(units))
-            counts = np.zeros((len(queries), len(partners)), np.min_scalar_type(self.projections))
-            for ranks, starts, widths in zip(rank[:, later:], first[:, strip], width[:, strip]):
-                # Unsigned, a rank before the window wraps around to beyond it.
-                counts += (ranks - starts[:, None] < widths[:, None]).view(np.uint8)
-            passed = (counts >= needed) & (queries[:, None] < partners)
-            rows, columns = passed.any(axis=1), passed.any(axis=0)
-            if rows.any():
-                yield queries[rows], partners[columns], passed[np.ix_(rows, columns)]
-
-
-def _is_usable(vector: Column) -> Column:
-    finite = F.forall(vector, lambda part: F.coalesce(F.abs(part) < math.inf, F.lit(False)))
-    return finite & F.exists(vector, lambda part: part != 0)
 
+def _cosines_apart(units: np.ndarray, crowd: np.ndarray) -> np.ndarray:
+    """The cosines of all pairs. Those within a crowd never meet, and so count as opposite."""
+    cosines = np.where((crowd[:, None] == crowd) & (crowd >= 0), -1, units @ units.T)
+    return cosines[np.triu_indices(len(units), 1)]
 
-@lru_cache(maxsize=8)
-def _directions(seed: int, size: int, count: int, purpose: int) -> np.ndarray:
-    return np.random.default_rng([seed, purpose]).standard_normal((size, count))
 
+def _blocks(
+    cells: np.ndarray, side: np.ndarray, crowd: np.ndarray
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For every cutting, blocks of queries and later rows that cover the pairs of each cell."""
+    for cutting, cell in enumerate(cells):
+        order = np.argsort(cell, kind="stable")
+        for rows in np.split(order, np.flatnonzero(run_starts(cell[order]))[1:]):
+            first_partner, n_queries = np.searchsorted(side[rows], [0, 1])
+            for top in range(0, n_queries, _QUERIES_PER_BLOCK):
+                queries = rows[:n_queries][top : top + _QUERIES_PER_BLOCK]
+                partners = rows[max(top + 1, first_partner) :]
+                if crowd[queries[0]] == crowd[queries[-1]] >= 0:
+                    partners = partners[crowd[partners] != crowd[queries[0]]]
+                for start in range(0, len(partners), _PARTNERS_PER_BLOCK):
+                    yield cutting, queries, partners[start : start + _PARTNERS_PER_BLOCK]
 
-def _as_matrix(vectors: pa.Array) -> np.ndarray:
-    """Doubles, scaled by powers of two so that squares neither overflow nor vanish."""
-    matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
-
-def _units_by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length of vector, the rows that have it and their directions."""
-    lengths = vectors.value_lengths().to_numpy()
-    for length in np.unique(lengths):
-        rows = np.flatnonzero(lengths == length)
-        matrix = _as_matrix(vectors.take(rows))
-        yield rows, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+def _is_usable(vector: Column) -> Column:
+    finite = F.forall(vector, lambda part: F.coalesce(F.abs(part) < math.inf, F.lit(False)))
+    return finite & F.exists(vector, lambda part: part != 0)
 
 
 def _crowd_links(nodes: DataFrame) -> DataFrame:

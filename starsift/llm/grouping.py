@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.operators.scaling import lookup
@@ -40,26 +40,36 @@ def with_tiles(
     each two parts, so any two of its rows meet exactly once. ``side`` is 0 where a tile's rows are
     to be compared with each other, and -1 or 1 where they are to be compared with the other side.
 
-    Rows with the same non-null ``crowd`` are known to be linked and need not meet. A bucket's only
-    crowd gets parts of its own with no tiles among them, so its cost is linear in its size.
+    Rows with the same non-null ``crowd`` are known to be linked and need not meet. Each crowd that
+    fills a part gets parts of its own with no tiles among them, so its cost is linear in its size.
     """
-    crowd = F.lit(crowd).cast("int")
-    in_crowd = F.when(F.min(crowd) == F.max(crowd), F.count(crowd)).otherwise(0)
-    large = rows.groupBy("bucket").agg(
-        F.ceil(2 * (F.count("*") - in_crowd) / tile_rows).alias("loose_parts"),
-        F.ceil(2 * in_crowd / tile_rows).alias("crowd_parts"),
-    ).where("loose_parts + crowd_parts > 2")
-
-    loose, crowded = F.coalesce("loose_parts", F.lit(1)), F.zeroifnull("crowd_parts")
-    is_loose, lot, other = crowd.isNull() | (crowded == 0), F.xxhash64(identity), F.col("other")
-    own = F.when(is_loose, F.pmod(lot, loose)).otherwise(loose + F.pmod(lot, crowded))
-    partners = F.when(is_loose, loose + crowded).otherwise(loose)
+    keyed = rows.withColumn("_crowd", F.coalesce(F.lit(crowd).cast("int"), F.lit(-1)))
+    size, in_bucket = F.col("count"), Window.partitionBy("bucket")
+    stands_alone = (F.col("_crowd") >= 0) & (2 * size >= tile_rows)
+    parts = F.when(stands_alone, F.ceil(2 * size / tile_rows)).otherwise(0)
+    loose = F.ceil(2 * F.sum(F.when(stands_alone, 0).otherwise(size)).over(in_bucket) / tile_rows)
+    earlier = loose + F.sum(parts).over(in_bucket.orderBy("_crowd")) - parts
+    large = keyed.groupBy("bucket", "_crowd").count().select(
+        "bucket",
+        "_crowd",
+        F.when(stands_alone, earlier).alias("_first"),
+        F.when(stands_alone, parts).otherwise(loose).alias("_parts"),
+        (loose + F.sum(parts).over(in_bucket)).alias("_all"),
+        F.sum(size).over(in_bucket).alias("_size"),
+    ).where(F.col("_size") > tile_rows)
+
+    first, other = F.col("_first"), F.col("_other")
+    n_own, n_all = (F.coalesce(name, F.lit(1)) for name in ("_parts", "_all"))
+    own = F.zeroifnull(first) + F.pmod(F.xxhash64(identity), n_own)
     return (
-        lookup(rows, stage(large), ["bucket"], "left")
-        .withColumn("other", F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1))))
-        .withColumn("tile", F.least(own, other) * (loose + crowded) + F.greatest(own, other))
-        .withColumn("side", F.signum(own - other).cast("byte"))
-        .drop("loose_parts", "crowd_parts", "other")
+        lookup(keyed, stage(large), ["bucket", "_crowd"], "left")
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), n_all - 1)))
+        .where(first.isNull() | (other < first) | (other >= first + n_own))
+        .select(
+            *rows.columns,
+            (F.least(own, other) * n_all + F.greatest(own, other)).alias("tile"),
+            F.signum(own - other).cast("byte").alias("side"),
+        )
     )
 
 

@@ -5,13 +5,17 @@ bits, then from some segment on, every chain of ``k`` consecutive segments diffe
 ``k * d / m`` bits (Qin and Xiao, 2018). With ``m = d + 1`` the first segment of that chain is equal
 and the second is off by one bit at most. These two conditions make the key on which fingerprints
 meet. The longer chains then prune the pairs that met, ahead of the full Hamming check.
+
+Texts from one template share most of their bits, and so a key. Spark keys such a bucket again, on
+the bits that vary within it, until it fits a task. See ``arrays.hamming`` for what the task does.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count, pairwise
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from starsift.functions import ColumnOrName
+from starsift.llm.arrays.hamming import finer_masks, meetings
 from starsift.llm.arrays.ragged import Ragged, offsets_of, ranges, run_starts
 from starsift.llm.arrays.words import split_words
 from starsift.llm.grouping import Forest, matching_rows, with_tiles
@@ -42,12 +47,12 @@ class SimHash:
     A fingerprint is the bitwise majority of the XXH64 hashes of a whole text's shingles of
     ``shingle_words`` words, lower-cased in A-Z. A shorter text is one shingle, and a null or
     wordless one has the fingerprint zero. ``tile_rows`` bounds how many fingerprints a task
-    compares at once, and has no bearing on the result.
+    holds at once, and has no bearing on the result.
     """
 
     shingle_words: int = 3
     max_distance: int = 3
-    tile_rows: int = 1024
+    tile_rows: int = 32_768
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 <= self.max_distance < 16:
@@ -97,9 +102,7 @@ class SimHash:
             for n, (start, mask) in enumerate(ring.key_masks())
         ]
         keyed = fingerprints.select("fingerprint", F.inline(F.array(*keys)))
-        tiled = with_tiles(keyed, "fingerprint", self.tile_rows).select(
-            F.xxhash64("bucket", "tile").alias("tile"), "start", "side", "fingerprint"
-        )
+        tiled = reduce(DataFrame.union, self._tiles(keyed))
 
         def link_tiles(batches: Batches) -> Batches:
             return map(ring.spanning_links, _whole_tiles(batches))
@@ -107,6 +110,42 @@ class SimHash:
         gathered = tiled.repartition("tile").sortWithinPartitions("tile")
         return map_batches(gathered, link_tiles, "a bigint, b bigint")
 
+    def _tiles(self, keyed: DataFrame) -> Iterator[DataFrame]:
+        """Rows with a ``tile`` of bounded size, such that all close pairs of a bucket share one."""
+
+        def as_tiles(rows: DataFrame, tile: Column, side: Column) -> DataFrame:
+            return rows.select(tile.alias("tile"), "start", side.alias("side"), "fingerprint")
+
+        def masks_of(batches: Batches) -> Batches:
+            for batch in batches:
+                ones = batch["ones"].flatten().to_numpy().reshape(-1, 64)
+                shares = ones / batch["size"].to_numpy()[:, None]
+                masks, pays = finer_masks(shares, self.max_distance)
+                listed = pa.array(list(masks.view(np.int64)), pa.list_(pa.int64()), mask=~pays)
+                yield pa.record_batch({"bucket": batch["bucket"], "masks": listed})
+
+        while True:
+            sizes = keyed.groupBy("bucket").count()
+            overfull = stage(sizes.where(F.col("count") > self.tile_rows).select("bucket"))
+            fitting = lookup(keyed, overfull, ["bucket"], "anti")
+            yield as_tiles(fitting, F.col("bucket"), F.lit(0).cast("byte"))
+            if overfull.isEmpty():
+                return
+
+            crowded = stage(lookup(keyed, overfull, ["bucket"], "semi"))
+            ones = F.array(*[F.sum(F.getbit("fingerprint", F.lit(bit))) for bit in range(64)])
+            counts = crowded.groupBy("bucket").agg(F.count("*").alias("size"), ones.alias("ones"))
+            masks = stage(map_batches(counts, masks_of, "bucket bigint, masks array<bigint>"))
+            planned = lookup(crowded, masks, ["bucket"])
+            if not masks.where(F.isnull("masks")).isEmpty():
+                # So few bits vary here that a large share of all pairs is close.
+                tiled = with_tiles(planned.where(F.isnull("masks")), "fingerprint", self.tile_rows)
+                yield as_tiles(tiled, F.xxhash64("bucket", "tile"), F.col("side"))
+            part = F.xxhash64("bucket", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+            keyed = planned.withColumn("mask", F.explode("masks")).select(
+                "fingerprint", "start", part.alias("bucket")
+            )
+
     def _grouped(self, documents: DataFrame) -> DataFrame:
         """Each row's ``identity``, ``fingerprint`` and, if not alone, its group's ``first``."""
         rows = stage(documents.select(_identity(), self.fingerprint("text").alias("fingerprint")))
@@ -187,18 +226,16 @@ class _Ring:
         return viable
 
     def spanning_links(self, tiles: pa.RecordBatch) -> pa.RecordBatch:
-        """Compare each row with the one 1, 2, 3, ... places on, as far as its tile reaches."""
         tile, start, side, fingerprint = (column.to_numpy() for column in tiles.columns)
-        forest, left = Forest(len(tile)), np.arange(len(tile))
-        for step in count(1):
-            left = left[left + step < len(tile)]
-            left = left[tile[left] == tile[left + step]]
-            if not len(left):
-                break
-            met = left[side[left] * side[left + step] <= 0]
-            difference = (fingerprint[met] ^ fingerprint[met + step]).view(np.uint64)
-            close = met[self.close_pairs(difference, start[met])]
-            forest.link(close, close + step)
+        forest, bits, rows = Forest(len(tile)), fingerprint.view(np.uint64), np.arange(len(tile))
+        for left, right, with_hubs in meetings(bits, rows, tile, self._max_distance):
+            difference = bits[left] ^ bits[right]
+            if with_hubs:
+                close = np.bitwise_count(difference) <= self._max_distance
+            else:
+                met = np.flatnonzero(side[left] * side[right] <= 0)
+                close = met[self.close_pairs(difference[met], start[left[met]])]
+            forest.link(left[close], right[close])
         linked = fingerprint[forest.roots()] != fingerprint
         return pa.record_batch({"a": fingerprint[linked], "b": fingerprint[forest.roots()][linked]})
 

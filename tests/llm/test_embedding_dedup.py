@@ -32,20 +32,22 @@ def brute_force(vectors: np.ndarray) -> list[tuple]:
     return [(i, close[i].sum() - 1, components[i], components[i] == i) for i in ids]
 
 
-def test_recall_at_the_threshold_and_no_link_below_it(spark):
+@pytest.mark.parametrize("tile_rows", [100, 1000, 10_000])
+def test_recall_at_the_threshold_and_no_link_below_it(spark, tile_rows):
     random = np.random.default_rng(0)
     above, below = unit(random.standard_normal((2, 600, 64)).reshape(-1, 64)).reshape(2, 600, 64)
     partners = at_cosine(above, 0.9001, random) * 7, at_cosine(below, 0.8999, random)
     vectors = np.vstack([above, partners[0], below, partners[1]])
     assert [row[1] for row in brute_force(vectors)] == [1] * 1200 + [0] * 1200
 
-    search = CollisionDedup(cell_rows=100)
+    search = CollisionDedup(cell_rows=10, tile_rows=tile_rows, cuttings_at_once=8)
     links = [row[1] for row in tuples(search.deduplicate(embeddings(spark, enumerate(vectors))))]
     assert set(links[:1200]) <= {0, 1} and np.mean(links[:1200]) >= 0.98
     assert not any(links[1200:])
 
 
-def test_crowds_are_split_and_every_link_counts_once(spark):
+@pytest.mark.parametrize(("cell_rows", "tile_rows"), [(200, 120), (1, 2000)])
+def test_crowds_are_split_and_every_link_counts_once(spark, cell_rows, tile_rows):
     random = np.random.default_rng(1)
     others = unit(random.standard_normal((400, 32)))
     crowd = at_cosine(np.repeat(others[:1], 200, axis=0), 0.99, random)
@@ -56,7 +58,9 @@ def test_crowds_are_split_and_every_link_counts_once(spark):
     kinds = [others, crowd, fringe, second_crowd, chain, *[crowd[:2]] * 40]
     vectors = random.permutation(np.vstack(kinds))
 
-    search = CollisionDedup(cell_rows=200, tile_rows=120, recall=0.999999)
+    search = CollisionDedup(
+        cell_rows=cell_rows, tile_rows=tile_rows, recall=0.999999, cuttings_at_once=16
+    )
     assert tuples(search.deduplicate(embeddings(spark, enumerate(vectors)))) == brute_force(vectors)
 
 
@@ -81,18 +85,39 @@ def test_an_empty_table(spark):
     assert tuples(CollisionDedup().deduplicate(embeddings(spark, []))) == []
 
 
+def leaning(count: int, cosine: float, random: np.random.Generator) -> np.ndarray:
+    """Vectors with a common direction, so that any two have about this ``cosine``."""
+    return at_cosine(np.tile(np.eye(64)[0], (count, 1)), math.sqrt(cosine), random)
+
+
+@pytest.mark.parametrize("cosine", [0, 0.7])
 @pytest.mark.parametrize("n_vectors", [10, 10**5, 10**10])
-def test_the_calibration_holds_at_any_size(n_vectors):
-    search = CollisionDedup()
-    bits, cuttings = search.cell_layout(n_vectors)
-    assert n_vectors / 2**bits <= search.cell_rows
-    meets = 1 - (1 - (1 - math.acos(0.9) / math.pi) ** bits) ** cuttings
-    offsets = np.random.default_rng(0).standard_normal((50_000, search.projections))
+def test_the_calibration_holds_at_any_size(n_vectors, cosine):
+    search, random = CollisionDedup(), np.random.default_rng(0)
+    sample = leaning(300, cosine, random)
+    cosines = (sample @ sample.T)[np.triu_indices(300, 1)]
+    cuttings = search.cuttings(cosines, n_vectors / search.cell_rows, level=1)
+    in_a_cell = n_vectors * np.mean((1 - np.arccos(cosines) / math.pi) ** cuttings.bits)
+    assert in_a_cell <= 2 * search.cell_rows
+    meets = 1 - (1 - (1 - math.acos(0.9) / math.pi) ** cuttings.bits) ** cuttings.count
+    offsets = random.standard_normal((50_000, search.projections))
     collides = np.mean((abs(offsets) <= search.window).sum(axis=1) >= search.min_collisions())
-    assert meets * collides >= search.recall
+    assert meets**2 * collides >= search.recall
+
+
+def test_a_mass_that_no_hyperplane_parts_is_searched_once(spark):
+    search, mass = CollisionDedup(recall=0.999999), leaning(1500, 0.92, np.random.default_rng(2))
+    assert search.cuttings(mass[:100] @ mass[100], load=100, level=1).count == 1
+    assert tuples(search.deduplicate(embeddings(spark, enumerate(mass)))) == brute_force(mass)
 
 
-def test_the_query_matches_brute_force(spark, sample_folder):
+def test_the_query_matches_brute_force(spark, sample_folder, tmp_path):
     rows = sorted(table_rows(sample_folder, "embeddings"), key=lambda row: row["vec_id"])
-    expected = brute_force(np.array([row["embedding"] for row in rows]))
-    assert tuples(queries.embedding_duplicates(spark, sample_folder)) == expected
+    vectors = np.array([row["embedding"] for row in rows])
+    assert tuples(queries.embedding_duplicates(spark, sample_folder)) == brute_force(vectors)
+
+    near_copies = at_cosine(unit(vectors[:100]), 0.95, np.random.default_rng(3))
+    planted = np.vstack([vectors, near_copies, vectors[:10]])
+    embeddings(spark, enumerate(planted)).write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = tuples(queries.embedding_duplicates(spark, str(tmp_path)))
+    assert found == brute_force(planted) and sum(not kept for *_, kept in found) == 110

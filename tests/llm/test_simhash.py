@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.llm import queries
+from starsift.llm.arrays.hamming import meetings
 from starsift.llm.grouping import with_tiles
 from starsift.llm.simhash import SimHash, _Ring
 from tests.llm.brute_force import close_fingerprints, simhash, smallest_reachable
@@ -47,17 +48,48 @@ def test_crowded_buckets_lose_no_link(spark, settings, distance):
     assert found == smallest_reachable(values, close_fingerprints(values, distance))
 
 
-@pytest.mark.parametrize("crowd_size", [0, 200, 300])
-def test_tiles_are_bounded_and_two_rows_meet_once_unless_both_are_of_the_crowd(spark, crowd_size):
+def templated_fingerprints(count: int) -> np.ndarray:
+    """Those of texts that share 200 shingles, and each have 20 of their own."""
+    random = np.random.default_rng(0)
+    votes = random.binomial(200, 0.5, 64) + random.binomial(20, 0.5, (count, 64))
+    return np.unique(np.packbits(votes > 110, axis=1).view(np.uint64))
+
+
+def test_the_pairs_compared_among_templated_texts_grow_about_linearly():
+    def compared(bits: np.ndarray) -> int:
+        total = 0
+        for _, mask in _Ring(3).key_masks():
+            order = np.argsort(bits & np.uint64(mask))
+            found = meetings(bits, order, bits[order] & np.uint64(mask), 3)
+            total += sum(len(pairs.left) for pairs in found)
+        return total
+
+    few, many = (compared(templated_fingerprints(count)) for count in (20_000, 80_000))
+    assert many < 5 * few and many < 200 * 80_000
+
+
+@pytest.mark.parametrize("tile_rows", [150, 10_000])
+def test_templated_texts_lose_no_link_in_spark_or_in_a_task(spark, tile_rows):
+    values = templated_fingerprints(3000)
+    signed = values.view(np.int64).tolist()
+    links = SimHash(tile_rows=tile_rows).links(frame(spark, "fingerprint bigint", zip(signed)))
+    places = np.searchsorted(values, np.array(tuples(links.distinct())).view(np.uint64))
+    expected = smallest_reachable(signed, close_fingerprints(values, 3))
+    assert smallest_reachable(signed, places) == expected and 100 < len(set(expected)) < 2900
+
+
+@pytest.mark.parametrize(("crowded", "crowds"), [(0, 1), (200, 1), (300, 1), (240, 2)])
+def test_tiles_are_bounded_and_two_rows_meet_once_unless_they_share_a_crowd(spark, crowded, crowds):
     rows = spark.range(330).withColumn("bucket", F.greatest(F.col("id") - 299, F.lit(0)))
-    tiled, tiles = with_tiles(rows, "id", 60, F.when(F.col("id") < crowd_size, 7)), {}
+    tiled, tiles = with_tiles(rows, "id", 60, F.when(rows.id < crowded, rows.id % crowds)), {}
     for bucket, tile, side, row in tuples(tiled, "bucket", "tile", "side", "id"):
         tiles.setdefault((bucket, tile), []).append((row, side))
     met = [
         (a, b) for members in tiles.values()
         for (a, one), (b, other) in combinations(sorted(members), 2) if one * other <= 0
     ]
-    assert sorted(met) == [(a, b) for a, b in combinations(range(300), 2) if b >= crowd_size]
+    pairs = combinations(range(300), 2)
+    assert sorted(met) == [(a, b) for a, b in pairs if b >= crowded or (b - a) % crowds]
     assert max(map(len, tiles.values())) < 90
 
 
