@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starsift.functions import ColumnOrName
+from starsift.functions import ColumnOrName, as_column
 from starsift.functions.text import find_all
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -25,15 +25,27 @@ def records(content: ColumnOrName) -> Column:
 
 
 def fields(record: ColumnOrName) -> Column:
-    """The fields of one record as written, quotes included; see ``field_value``."""
-    return find_all(F.concat(F.lit(","), record), f",({_FIELD})", group=1)
+    """The fields of one record as written, quotes included. Joined by commas they are the text."""
+    record = as_column(record)
+    with_quotes = find_all(F.concat(F.lit(","), record), f",((?:{_QUOTED})?+[^,]*+)", group=1)
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+
+
+def unquoted(field: Column) -> Column:
+    """A field without its quoting. Anything behind the closing quote is kept as written."""
+    inner = F.regexp_extract(field, r'\A"((?:[^"]++|"")*+)', 1)
+    behind = F.substr(field, F.length(inner) + 3)
+    has_two_quotes = F.locate('"', field, 2) == F.length(field)
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(has_two_quotes, F.substring(field, 2, F.length(field) - 2))
+        .otherwise(F.concat(F.replace(inner, F.lit('""'), F.lit('"')), behind))
+    )
 
 
 def field_value(field: Column) -> Column:
-    """A field without its quoting; null if it is empty, quoted or not."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    value = F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
-    return F.when(~field.isin("", '""'), value.otherwise(field))
+    """``unquoted``, but null if the field is empty, quoted or not."""
+    return F.when(~field.isin("", '""'), unquoted(field))
 
 
 def header(content: ColumnOrName) -> Column:

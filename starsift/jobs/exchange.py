@@ -11,9 +11,17 @@ from starsift import schemas
 from starsift.defaults import DATE_FORMS, NULL_MARKERS
 from starsift.jobs.results import JobResult, write_reports
 from starsift.operators import cleaning, deliveries
+from starsift.operators.date_forms import is_year_last, read_dates, vote
 from starsift.operators.ranking import number_rows
 from starsift.operators.scaling import gathered, spread
-from starsift.sources.datasets import check_apart, read_dataset, read_raw_files, write_dataset
+from starsift.sources.datasets import (
+    check_apart,
+    check_present,
+    read_dataset,
+    read_raw_files,
+    write_dataset,
+)
+from starsift.sources.formats import format_of
 from starsift.sources.scratch import ScratchTable, stage
 
 
@@ -37,6 +45,24 @@ def run_import(files: DataFrame, output_path: str) -> JobResult:
     ))
 
 
+def _raw_files_and_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """From a folder of CSV files of any size, or from a Parquet table that holds a file per row."""
+    check_present(spark, path, "delivered")
+    if format_of(path) == "parquet":
+        table = spark.read.schema(schemas.REVIEW_FILES).parquet(str(path))
+        files = table.where("file_kind = 'raw'")
+        return files, deliveries.parse_records(spread(files))
+    files, records = read_raw_files(spark, path)
+    return files, deliveries.parse_records(files, records)
+
+
+def _in_own_forms(raw: DataFrame, forms: DataFrame) -> DataFrame:
+    """Settle the year-last dates, which no other form may then read. ``written_date`` stays."""
+    settled = F.when(is_year_last("date_text"), F.col("date")).otherwise(F.col("date_text"))
+    dated = read_dates(raw, forms).withColumn("written_date", F.col("date_text"))
+    return dated.withColumn("date_text", settled).select(*raw.columns, "written_date")
+
+
 def run_raw_import(
     spark: SparkSession,
     input_path: str,
@@ -44,15 +70,19 @@ def run_raw_import(
     *,
     na_strings: Collection[str] = NULL_MARKERS,
     date_forms: Sequence[str] = DATE_FORMS,
+    infer_dates: bool = False,
 ) -> JobResult:
     """Clean many delivered raw files into one data set, and return the outcome of every record.
 
     All files are cleaned together, in the order of files and then of records. The reports list the
     refused files, quarantine the overlong and dropped records, and count outcomes and banks.
+
+    With ``infer_dates``, each file's own dates decide whether it writes the day or the month first.
+    One more report then gives the evidence, and a note tells of files that leave it open.
     """
     check_apart(spark, input_path, output_path)
-    files = read_raw_files(spark, input_path)
-    records = deliveries.parse_records(spread(files)).withColumnRenamed("date", "date_text")
+    files, records = _raw_files_and_records(spark, input_path)
+    records = records.withColumnRenamed("date", "date_text")
 
     def value_of(name: str) -> Column:
         is_value = F.isnull("overlong") & ~F.col(name).isin("", *na_strings)
@@ -61,6 +91,15 @@ def run_raw_import(
     place, fields = ["file_id", "record_no"], schemas.RAW.schema.names[1:]
     with ScratchTable(records.select(*place, *map(value_of, fields), "overlong", "has_ids")) as raw:
         raw = number_rows(raw, place, "row_no")
+    optional, notes = {}, []
+    if "path" in files.columns:
+        optional["files"] = lambda: files.select("file_id", "path")
+    if infer_dates:
+        forms = stage(vote(raw))
+        raw, optional["date_forms"] = _in_own_forms(raw, forms), lambda: forms
+        if undecided := forms.where("ambiguous").count():
+            notes.append(f"{undecided} files have ambiguous dates, which were read month first")
+
     judged = cleaning.judge(raw, date_forms=date_forms, skips_id_rule=~F.col("has_ids"))
     outcome = F.coalesce(F.when(F.isnotnull("overlong"), "overlong"), "reason", F.lit("kept"))
     judged = stage(judged.withColumn("outcome", outcome).drop("reason", "has_ids"))
@@ -74,11 +113,16 @@ def run_raw_import(
         quarantine=lambda: gathered(judged.where(~is_kept)),
         outcomes=lambda: judged.groupBy("outcome").agg(F.count("*").alias("records")),
         rows_per_bank=lambda: cleaning.counts_by_bank(clean),
-        **({"files": lambda: files.select("file_id", "path")} if "path" in files.columns else {}),
+        **optional,
     )
     values = cleaning.clean_values(date_forms)
     if_kept = [F.when(is_kept, value).alias(name) for name, value in values.items()]
-    return JobResult(judged.select(*place, "outcome", *if_kept), reports)
+    return JobResult(judged.select(*place, "outcome", *if_kept), reports, notes)
+
+
+def read_raw_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of a raw CSV file of any size, with ``record_no`` from 1; empty means null."""
+    return read_dataset(spark, path, schemas.RAW_RECORDS, na_strings=[""])
 
 
 def run_export(raw: DataFrame, output_path: str) -> JobResult:

@@ -1,4 +1,8 @@
-"""Checking and reading delivered CSV files, held one per row with their kind and content."""
+"""Checking and reading delivered CSV files.
+
+A file is a row with its ``file_id`` and ``file_kind``, and either its whole ``content`` or, if its
+records are in a table of their own, just the names in its ``header``.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +12,7 @@ from pyspark.sql import functions as F
 from starsift import schemas
 from starsift.functions import csv_text
 from starsift.functions.arrays import constant
+from starsift.operators.scaling import lookup
 
 REQUIRED_HEADERS = {
     layout.name: layout.missing_from([])
@@ -25,9 +30,13 @@ def _missing(header: Column) -> Column:
     return F.array_except(F.try_element_at(required, F.col("file_kind")), header)
 
 
+def _header(files: DataFrame) -> Column:
+    return csv_text.header("content") if "content" in files.columns else F.col("header")
+
+
 def check_columns(files: DataFrame) -> DataFrame:
     """Per file, the required columns that are ``missing`` and whether it is ``accepted``."""
-    return files.withColumn("missing", _missing(csv_text.header("content"))).select(
+    return files.withColumn("missing", _missing(_header(files))).select(
         "file_id",
         "file_kind",
         F.coalesce("missing", F.array()).alias("missing"),
@@ -35,28 +44,32 @@ def check_columns(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_records(files: DataFrame) -> DataFrame:
+def parse_records(files: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """The data records of all accepted files in one layout, numbered within their file.
 
     A record with more fields than its header cannot be trusted; ``overlong`` then holds it as
     written, and is null otherwise. ``has_ids`` tells whether its file has a ``review_id`` column.
+    Files without content need their ``records``, as ``sources.csv_splits`` gives them.
     """
     text_column = F.when(F.col("file_kind") == "analysis", "review_text").otherwise("review")
     names = [text_column if name == "review" else F.lit(name) for name in RECORD_COLUMNS]
     accepted = F.array_size(_missing(F.col("header"))) == 0
     # Each header is resolved to field positions once per file, not once per record.
-    headed = files.withColumn("header", csv_text.header("content")).select(
-        "file_id",
-        F.size("header").alias("width"),
-        F.array_contains(F.array_compact("header"), "review_id").alias("has_ids"),
-        F.array(*[F.array_position("header", name) for name in names]).alias("places"),
-        F.when(accepted, F.col("content")).alias("content"),
-    )
-    records = headed.select(
-        "file_id", "width", "has_ids", "places",
-        F.posexplode(csv_text.records("content")).alias("record_no", "record"),
-    )
-    split = records.where(F.col("record_no") > 0).withColumn("fields", csv_text.fields("record"))
+    headed = files.withColumn("header", _header(files)).withColumns({
+        "header_width": F.size("header"),
+        "has_ids": F.array_contains(F.array_compact("header"), "review_id"),
+        "places": F.array(*[F.array_position("header", name) for name in names]),
+    })
+    resolved = ["file_id", "header_width", "has_ids", "places"]
+    if records is None:
+        contents = headed.select(*resolved, F.when(accepted, F.col("content")).alias("content"))
+        written = F.posexplode(csv_text.records("content")).alias("record_no", "record")
+        split = contents.select(*resolved, written).where(F.col("record_no") > 0).withColumns({
+            "fields": csv_text.fields("record"), "is_broken": F.lit(False)
+        })
+    else:
+        split = lookup(records, headed.where(accepted).select(resolved), ["file_id"])
+    is_overlong = F.col("is_broken") | (F.size("fields") > F.col("header_width"))
     return split.select(
         "file_id",
         F.col("record_no").cast("bigint"),
@@ -64,6 +77,6 @@ def parse_records(files: DataFrame) -> DataFrame:
             csv_text.field_value(F.expr(f"get(fields, int(places[{index}]) - 1)")).alias(name)
             for index, name in enumerate(RECORD_COLUMNS)
         ],
-        F.when(F.size("fields") > F.col("width"), F.col("record")).alias("overlong"),
+        F.when(is_overlong, F.array_join("fields", ",")).alias("overlong"),
         "has_ids",
     )

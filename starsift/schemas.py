@@ -72,6 +72,16 @@ RAW = Layout(
     aliases={"date_text": ("date",)},
     position="row_no",
 )
+# Raw rows under the names of their file, numbered by their place in it.
+RAW_RECORDS = Layout(
+    "raw",
+    schema(
+        record_no=LONG, review=TEXT, rating=TEXT, date=TEXT, bank=TEXT, app_name=TEXT, source=TEXT,
+        review_id=TEXT,
+    ),
+    required=("review", "rating", "date", "bank"),
+    position="record_no",
+)
 
 CLEAN = Layout(
     "clean",
@@ -105,6 +115,7 @@ THEME_RULES = Layout(
     required=("theme", "theme_order", "keywords"),
 )
 LEXICON = Layout("lexicon", schema(token=TEXT, valence=DOUBLE), required=("token", "valence"))
+IDIOMS = Layout("idioms", schema(entry=TEXT, valence=DOUBLE), required=("entry", "valence"))
 MODIFIERS = Layout("modifiers", schema(token=TEXT, kind=TEXT), required=("token", "kind"))
 STOP_WORDS = Layout("stop words", schema(token=TEXT), required=("token",))
 WEIGHTS = Layout("word weights", schema(token=TEXT, weight=DOUBLE), required=("token", "weight"))
@@ -118,6 +129,8 @@ STORED_REVIEWS = schema(
     review_id=LONG, bank_id=LONG, review_text=TEXT, rating=T.ShortType(), review_date=DATE,
     sentiment_label=TEXT, sentiment_score=DOUBLE, identified_theme=TEXT, source=TEXT,
 )
+# Reviews that the update job took from the feed also keep the id that the app store gave them.
+FED_REVIEWS = schema(STORED_REVIEWS, feed_id=TEXT)
 QUARANTINED_REVIEWS = schema(STORED_REVIEWS, bank=TEXT, reason=TEXT)
 
 # The store's length constraints: rule name, column, most characters allowed.

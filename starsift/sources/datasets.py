@@ -5,26 +5,46 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import unquote
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starsift.schemas import LEXICON, REVIEW_FILES, TEXT, Layout
+from starsift.operators.ranking import number_rows, with_offsets
+from starsift.operators.scaling import lookup
+from starsift.schemas import LEXICON, TEXT, Layout
+from starsift.sources.csv_splits import CsvFiles, read_csv_files
 from starsift.sources.filesystem import Location, finish_replacing, replacing
-from starsift.sources.formats import CSV_DIALECT, Part, format_of, parts_of, reader_for
+from starsift.sources.formats import Part, format_of, parts_of
 from starsift.sources.scratch import stage
 
-# A CSV file with line breaks inside fields cannot be split, so each is kept to one task's worth.
+# Most tools read a CSV file with line breaks inside fields in one go, so each is kept modest.
 MAX_ROWS_PER_FILE = 1_000_000
 
+# RFC 4180: inner quotes are doubled, backslashes are ordinary and white space is content.
+_CSV_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 _WRITING = {
-    "csv": {**CSV_DIALECT, "maxRecordsPerFile": MAX_ROWS_PER_FILE},
+    "csv": {**_CSV_DIALECT, "maxRecordsPerFile": MAX_ROWS_PER_FILE},
     # JSON has no header, so a column exists only where records name it.
     "json": {"ignoreNullFields": False},
     "parquet": {},
 }
+_READING_OWN_CSV = {
+    **_CSV_DIALECT,
+    "multiLine": True,
+    # With a null marker made of Unicode noncharacters, a bare empty field is read as null while a
+    # quoted one stays an empty text.
+    "nullValue": f"{chr(0xFDD0)}null{chr(0xFDEF)}",
+    # Left unset, this is NUL, which the parser would then drop from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+}
+_ORIGIN = ("_file", "_offset", "_place")
 
 
 class MissingColumnsError(ValueError):
@@ -39,7 +59,8 @@ class MalformedRecordsError(ValueError):
 class Delivery:
     """A data set's sound ``rows``, and the ``file`` and ``record`` of any ``malformed`` ones.
 
-    Malformed are CSV records with more fields than their header, and broken lines of JSON.
+    Malformed are CSV records that never end or have more fields than their header, and broken
+    lines of JSON.
     """
 
     rows: DataFrame
@@ -72,28 +93,30 @@ def open_dataset(
     for path in _listed(paths):
         check_present(spark, path, layout.name)
         parts += parts_of(spark, path, layout)
+    headers = {unquote(file): names for part in parts for file, names in part.headers.items()}
     # A file without any content has no columns to miss, unless there is nothing else.
-    parts = [part for part in parts if part.columns] or parts
-    for part in parts:
-        if missing := layout.missing_from(part.columns):
-            raise _lacking(layout, part.files[0], missing)
+    if not headers and all(part.keys is None for part in parts):
+        headers = {_listed(paths)[0]: []}
+    for file, names in sorted(headers.items()):
+        if missing := layout.missing_from(names):
+            raise _lacking(layout, file, missing)
 
     columns = [_conformed(part, layout, na_strings) for part in parts]
-    positioned = not layout.position or all(layout.position in part.columns for part in parts)
-    if positioned and all(part.malformed is None for part in parts):
+    positioned = not layout.position or all(layout.position in own for own in headers.values())
+    if positioned and all(part.is_malformed is None for part in parts):
         scans = [part.scan.select(own) for part, own in zip(parts, columns)]
         return Delivery(reduce(DataFrame.union, scans))
 
-    # Text is parsed only once. Staging also fixes the order, which two scans need not share.
-    scans = [part.scan.select(*own, *_origin(part)) for part, own in zip(parts, columns)]
-    records = stage(reduce(DataFrame.union, scans))
-    sound = records.where(F.isnull("_malformed"))
-    if any(part.keys is not None for part in parts):
-        positioned &= _check_keys(sound.where(F.isnotnull("_keys")), layout)
+    placed = [_with_origin(part, own) for part, own in zip(parts, columns)]
+    for part, rows in zip(parts, placed):
+        if part.keys is not None:
+            positioned &= _check_keys(rows.where("NOT _is_malformed"), layout)
+    records = reduce(DataFrame.union, placed)
+    malformed = records.where("_is_malformed").select("_file", "_record").toDF("file", "record")
     if not positioned:
-        sound = _with_position(records, layout.position).where(F.isnull("_malformed"))
-    malformed = records.select("_file", "_malformed").toDF("file", "record").dropna()
-    return Delivery(sound.select(layout.schema.names), malformed, malformed.count())
+        records = _with_position(records, layout.position)
+    sound = records.where("NOT _is_malformed").select(layout.schema.names)
+    return Delivery(sound, malformed, malformed.count())
 
 
 def read_dataset(
@@ -107,19 +130,17 @@ def read_dataset(
     return open_dataset(spark, paths, layout, na_strings=na_strings).all_rows()
 
 
-def read_raw_files(spark: SparkSession, path: str) -> DataFrame:
-    """Delivered raw CSV files, one per row, from a folder of them or a Parquet table of files.
-
-    The files of a folder are numbered in the order of their ``path``. Each is read whole.
-    """
-    check_present(spark, path, "delivered")
-    if format_of(path) == "parquet":
-        return spark.read.schema(REVIEW_FILES).parquet(str(path)).where("file_kind = 'raw'")
-    scan = spark.read.text(str(path), wholetext=True, recursiveFileLookup=True)
-    files = stage(scan.select(F.col("value").alias("content"), *_origin(Part(scan, {}))))
-    return _with_position(files, "file_id").select(
-        "file_id", F.lit("raw").alias("file_kind"), "content", F.col("_file").alias("path")
+def read_raw_files(spark: SparkSession, path: str) -> CsvFiles:
+    """A folder of delivered raw CSV files, each with a ``file_id`` in the order of its ``path``."""
+    headers, records = read_csv_files(spark, path)
+    numbered = number_rows(headers, ["file"], "file_id")
+    files = numbered.select(
+        "file_id",
+        F.lit("raw").alias("file_kind"),
+        F.coalesce("header", F.array()).alias("header"),
+        F.col("file").alias("path"),
     )
+    return CsvFiles(files, lookup(records, numbered.select("file", "file_id"), ["file"]))
 
 
 def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
@@ -138,7 +159,8 @@ def write_dataset(rows: DataFrame, path: str) -> DataFrame:
     """Replace the data set at ``path`` with ``rows`` and return a scan of what was written."""
     with replacing(rows.sparkSession, path) as fresh:
         rows.write.save(fresh, format_of(path), **_WRITING[format_of(path)])
-    return reader_for(rows.sparkSession, path).load(str(path), schema=rows.schema)
+    options = _READING_OWN_CSV if format_of(path) == "csv" else {}
+    return rows.sparkSession.read.load(str(path), format_of(path), rows.schema, **options)
 
 
 def check_apart(spark: SparkSession, input_paths: str | Sequence[str], output_path: str) -> None:
@@ -205,23 +227,25 @@ def _converted(value: Column, kind: T.DataType) -> Column:
     return value.try_cast(kind)
 
 
-def _origin(part: Part) -> list[Column]:
-    """Where each record stands in its file, and what is known of its shape."""
-    return [
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_offset"),
-        F.monotonically_increasing_id().alias("_place"),
-        F.lit(part.malformed).cast("string").alias("_malformed"),
+def _with_origin(part: Part, columns: list[Column]) -> DataFrame:
+    """``columns``, where each record stands in its file, and what is known of its shape."""
+    in_scan = "_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id()"
+    is_malformed = F.lit(False) if part.is_malformed is None else part.is_malformed
+    rows = part.scan.select(
+        *columns,
+        *[F.expr(value).alias(name) for value, name in zip(part.origin or in_scan, _ORIGIN)],
+        is_malformed.alias("_is_malformed"),
+        F.when(is_malformed, part.record).cast("string").alias("_record"),
         F.lit(part.keys).cast("array<string>").alias("_keys"),
-    ]
+    )
+    # Text is parsed only once. Staging also fixes the order, which two scans need not share.
+    return rows if part.origin else stage(rows)
 
 
 def _with_position(records: DataFrame, name: str) -> DataFrame:
     """Number staged records from 1 through each file, and from file to file in path order."""
-    split = ["_file", "_offset"]
-    # One row per file split, as many as Spark itself lists to plan the scan.
-    splits = records.groupBy(split).agg(F.count("*").alias("rows"), F.max("_place").alias("last"))
-    splits = splits.toArrow().sort_by([(column, "ascending") for column in split])
-    shift = pc.subtract(pc.cumulative_sum(splits["rows"]), splits["last"])
-    shifts = records.sparkSession.createDataFrame(splits.select(split).append_column("_by", shift))
-    return records.join(shifts, split).withColumn(name, F.col("_place") + F.col("_by"))
+    split, first = ["_file", "_offset"], F.min("_place")
+    sizes = (F.max("_place") - first + 1).alias("size"), first.alias("first")
+    splits = with_offsets(stage(records.groupBy(split).agg(*sizes)), split, "size", "earlier")
+    shifts = splits.select(*split, (F.col("earlier") - F.col("first") + 1).alias("_by"))
+    return lookup(records, shifts, split).withColumn(name, F.col("_place") + F.col("_by"))

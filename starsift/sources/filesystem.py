@@ -10,7 +10,11 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# How the name of a partition's folder spells null.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 _SHELVES = "_replaced"
+_COMPLETE = "_COMPLETE"
 
 
 def without_wildcards(path: str) -> str:
@@ -29,10 +33,13 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
     def has_data(self) -> bool:
         """Whether this is a file, or a folder with something in it that Spark does not skip."""
         inside = Location(self._spark, f"{self.qualified()}/[^_.]*")
-        return self._files.isFile(self._path) or bool(self._files.globStatus(inside._path))
+        return self.is_file() or bool(self._files.globStatus(inside._path))
 
     def matches(self) -> list[str]:
         """The paths that this one matches when read as a glob pattern."""
@@ -46,6 +53,8 @@ class Location:
         self._files.mkdirs(self._path)
 
     def move_to(self, target: Location) -> None:
+        if not self._files.exists(target._path.getParent()):
+            self._files.mkdirs(target._path.getParent())
         if not self._files.rename(self._path, target._path):
             raise OSError(f"Could not move {self.qualified()} to {target.qualified()}")
 
@@ -56,18 +65,7 @@ class Location:
         finally:
             stream.close()
 
-    def read_start(self, size: int) -> bytes:
-        """Up to ``size`` leading bytes, unpacked if the file's name says that it is compressed."""
-        codecs = getattr(self._spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
-        stream = self._files.open(self._path)
-        try:
-            if codec := codecs(self._files.getConf()).getCodec(self._path):
-                stream = codec.createInputStream(stream)
-            return bytes(stream.readNBytes(size))
-        finally:
-            stream.close()
-
-    def parquet_schema(self) -> str:
+    def footer(self) -> str:
         """The schema in a Parquet file's footer, as text."""
         jvm = self._spark._jvm
         files = getattr(jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
@@ -112,6 +110,27 @@ class TemporaryFolder(Location):
         self._files.cancelDeleteOnExit(self._path)
 
 
+class NumberedFolders:
+    """Folders ``v00000001`` and so on below ``path``. Each counts once it is marked complete."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = path
+
+    def newest(self) -> str | None:
+        markers = Location(self._spark, f"{self._path}/v*/{_COMPLETE}").matches()
+        return max(markers).removesuffix(f"/{_COMPLETE}") if markers else None
+
+    @contextmanager
+    def adding(self) -> Iterator[str]:
+        """Yield the next unused path, and mark it complete if the block succeeds."""
+        begun = Location(self._spark, f"{self._path}/v*").matches()
+        number = int(max(begun).rpartition("/v")[2]) + 1 if begun else 1
+        path = f"{self._path}/v{number:08d}"
+        yield path
+        Location(self._spark, f"{path}/{_COMPLETE}").write_text("")
+
+
 def _shelves(spark: SparkSession, path: str, root: str | None) -> tuple[str, str]:
     """The folder that keeps the earlier versions of ``path``, and their name in there."""
     target = Location(spark, path).qualified()

@@ -1,67 +1,44 @@
 """Scanning files whose columns may differ from one to the next.
 
-Spark takes the columns of a folder from one of its files. Here every file speaks for itself: CSV
-and Parquet files are grouped by their header or footer, which costs one small read per file, and
-each JSON record brings its own keys.
+Spark takes the columns of a folder from one of its files. Here every file speaks for itself: tasks
+read the header of each CSV file and the footer of each Parquet file, and each JSON record brings
+its own keys. A folder named ``column=value`` gives that column to the files below it.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-import re
-from collections import defaultdict
-from collections.abc import Callable, Hashable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 from dataclasses import dataclass, field
-from typing import TypeVar
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starsift.functions import csv_text
+from starsift.operators.scaling import lookup
 from starsift.schemas import TEXT, Layout, schema
-from starsift.sources.filesystem import Location, without_wildcards
-
-Header = TypeVar("Header", bound=Hashable)
-
-# RFC 4180: inner quotes are doubled, backslashes are ordinary and white space is content.
-CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-_CORRUPT = "_corrupt"
-_CSV_READING = {
-    "multiLine": True,
-    "columnNameOfCorruptRecord": _CORRUPT,
-    # With a null marker made of Unicode noncharacters, a bare empty field is read as null while a
-    # quoted one stays an empty text.
-    "nullValue": f"{chr(0xFDD0)}null{chr(0xFDEF)}",
-    # Left unset, this is NUL, which the parser would then drop from quoted fields.
-    "charToEscapeQuoteEscaping": '"',
-}
-_CSV_HEADER = re.compile(r'[\r\n]*((?:"[^"]*"|[^\r\n"])*)(\r\n|\n|\r)?')
-_HEADER_BYTES = 1 << 16
-_PARALLEL_HEADER_READS = 32
+from starsift.sources.csv_splits import read_csv_files
+from starsift.sources.filesystem import NULL_FOLDER, without_wildcards
+from starsift.sources.footers import folder_names, group_by_schema, named_folders
 
 
 @dataclass(frozen=True)
 class Part:
-    """A scan of files that have the same columns.
+    """A scan, and the ``columns`` that its files may deliver, by name.
 
-    ``columns`` maps the delivered names to their values. ``malformed`` is a record as written if it
-    cannot be trusted, and else null. ``keys`` lists a record's names where these are not fixed.
+    ``headers`` has the names that files do deliver, for one file of each kind; ``keys`` lists a
+    record's names where these are not fixed. Text formats tell whether a record ``is_malformed``,
+    and give the ``record`` as written. A staged scan has a fixed ``origin`` for each record: its
+    file, its split, and a number that counts up within that split.
     """
 
     scan: DataFrame
     columns: dict[str, Column]
-    files: list[str] = field(default_factory=list)
-    malformed: Column | None = None
+    headers: dict[str, list[str]] = field(default_factory=dict)
     keys: Column | None = None
+    is_malformed: Column | None = None
+    record: Column | None = None
+    origin: tuple[str, str, str] | None = None
 
 
 def format_of(path: str) -> str:
@@ -70,91 +47,82 @@ def format_of(path: str) -> str:
     return {"parquet": "parquet", "json": "json", "jsonl": "json"}.get(suffix, "csv")
 
 
-def reader_for(spark: SparkSession, path: str) -> DataFrameReader:
-    reader = spark.read.format(format_of(path))
-    return reader.options(**CSV_DIALECT, **_CSV_READING) if format_of(path) == "csv" else reader
-
-
-def parts_of(spark: SparkSession, path: str, layout: Layout) -> Iterator[Part]:
+def parts_of(spark: SparkSession, path: str, layout: Layout) -> list[Part]:
     """All files at or below ``path``. No type is guessed: text formats are read as text."""
-    kind, files = format_of(path), _files(spark, path, recursive=True)
-    if kind == "json":
-        yield _json_part(_load(spark, spark.read.format("text"), path, files), layout)
-    elif kind == "csv":
-        for (names, line_end), alike in _by_header(spark, files, _csv_header).items():
-            # Once the parser is told the line end, it leaves those within fields as they are.
-            reader = reader_for(spark, path).schema(_csv_schema(names)).option("lineSep", line_end)
-            yield _csv_part(_load(spark, reader, path, alike), names, alike)
-    else:
-        for alike in _by_header(spark, files, Location.parquet_schema).values():
-            scan = _load(spark, reader_for(spark, path), path, alike)
-            yield Part(scan, _by_name(scan.columns), alike)
-
-
-def _files(spark: SparkSession, path: str, recursive: bool) -> list[str]:
-    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=recursive)
-    return sorted(map(unquote, listing.inputFiles()))
-
-
-def _load(spark: SparkSession, reader: DataFrameReader, path: str, files: list[str]) -> DataFrame:
-    """Scan just ``files``, with the columns that ``path`` may have in its folder names."""
-    if files == _files(spark, path, recursive=False):
-        return reader.load(path)
-    return reader.load(list(map(without_wildcards, files)), basePath=path)
-
-
-def _by_name(names: list[str]) -> dict[str, Column]:
-    return {name: F.col(f"`{name.replace('`', '``')}`") for name in names}
-
-
-def _by_header(
-    spark: SparkSession, files: list[str], header_of: Callable[[Location], Header]
-) -> dict[Header, list[str]]:
-    groups = defaultdict(list)
-    with ThreadPoolExecutor(_PARALLEL_HEADER_READS) as pool:
-        for file, header in zip(files, pool.map(lambda f: header_of(Location(spark, f)), files)):
-            groups[header].append(file)
-    return groups
-
-
-def _csv_header(file: Location) -> tuple[tuple[str, ...], str]:
-    """A file's column names and its line end."""
-    start = file.read_start(_HEADER_BYTES).decode("utf-8-sig", errors="replace")
-    record, line_end = _CSV_HEADER.match(start).groups("\n")
-    return tuple(next(csv.reader(io.StringIO(record, newline="")), ())), line_end
+    accepted = {
+        name: column.dataType if isinstance(column.dataType, T.ArrayType) else TEXT
+        for column in layout.schema
+        for name in layout.names_for(column.name)
+    }
+    if format_of(path) == "parquet":
+        return list(_parquet_parts(spark, path))
+    return [(_json_part if format_of(path) == "json" else _csv_part)(spark, path, accepted)]
 
 
-def _csv_schema(names: Sequence[str]) -> T.StructType:
-    places = [f"_field_{place}" for place in range(len(names))]
-    return schema(**dict.fromkeys([*places, _CORRUPT], TEXT))
+def _parquet_parts(spark: SparkSession, path: str) -> Iterator[Part]:
+    for alike in group_by_schema(spark, path):
+        reader = spark.read.option("recursiveFileLookup", not alike.has_folder_columns)
+        if alike.paths is None:
+            scan = reader.parquet(path)
+        else:
+            scan = reader.option("basePath", path).parquet(*map(without_wildcards, alike.paths))
+        columns = {name: F.col(f"`{name.replace('`', '``')}`") for name in scan.columns}
+        yield Part(scan, columns, {alike.first: scan.columns})
 
 
-def _csv_part(scan: DataFrame, names: Sequence[str], files: list[str]) -> Part:
+def _csv_part(spark: SparkSession, path: str, accepted: dict[str, T.DataType]) -> Part:
     """Missing trailing fields are null, and of two columns with one name the first counts."""
-    places = scan.columns[: len(names)]
-    from_folders = _by_name(scan.columns[len(names) + 1 :] if names else [])
-    columns = from_folders | dict(reversed(list(zip(names, map(F.col, places)))))
+    headers, records = read_csv_files(spark, path)
+    headers = headers.withColumn("_folders", named_folders(spark, F.col("file"), path))
+    names = F.array_intersect(F.lit(list(accepted)), F.concat("header", folder_names("_folders")))
+    kinds = headers.dropna().groupBy(names.alias("names")).agg(F.min("file")).collect()
+
+    # Names are resolved once per file, and not once per record.
+    resolved = headers.select(
+        "file",
+        F.size("header").alias("header_width"),
+        F.array(*[F.array_position("header", name) for name in accepted]).alias("places"),
+        F.array(*map(_folder_value, accepted)).alias("given"),
+    )
 
-    # Spark counts a record's fields only if it has to parse them all, which the array ensures.
-    width = F.size(F.transform(F.array(*places), F.isnull))
-    overlong = F.isnotnull(_CORRUPT) & (F.size(csv_text.fields(_CORRUPT)) > width)
-    return Part(scan, columns, files, F.when(overlong, F.btrim(_CORRUPT, F.lit("\r\n"))))
+    def value_of(index: int) -> Column:
+        place = F.col("places")[index].cast("int")
+        written = F.get("fields", place - 1)
+        value = F.when(written != "", csv_text.unquoted(written))
+        return F.when(place > 0, value).otherwise(F.col("given")[index])
+
+    return Part(
+        lookup(records, resolved, ["file"]),
+        {name: value_of(index) for index, name in enumerate(accepted)},
+        {file: found for found, file in kinds},
+        is_malformed=F.col("is_broken") | (F.col("width") > F.col("header_width")),
+        record=F.array_join("fields", ","),
+        origin=("file", "split", "record_no"),
+    )
 
 
-def _json_part(scan: DataFrame, layout: Layout) -> Part:
+def _json_part(spark: SparkSession, path: str, accepted: dict[str, T.DataType]) -> Part:
     """Each line that is not blank must be one whole JSON object."""
-    accepted = {
-        name: column.dataType if isinstance(column.dataType, T.ArrayType) else TEXT
-        for column in layout.schema
-        for name in layout.names_for(column.name)
-    }
-    lines = scan.where(F.rlike("value", F.lit(r"\S")))
+    lines = spark.read.text(path, recursiveFileLookup=True).where(F.rlike("value", F.lit(r"\S")))
+    lines = lines.withColumn("_folders", named_folders(spark, F.col("_metadata.file_path"), path))
     record, keys = F.from_json("value", schema(**accepted)), F.json_object_keys("value")
     is_one_value = F.json_array_length(F.concat(F.lit("["), "value", F.lit("]"))).eqNullSafe(1)
-    from_folders = lines.columns[1:]
+    columns = {name: F.col("_parsed")[name] for name in accepted}
+    texts = [name for name in accepted if accepted[name] == TEXT]
     return Part(
-        lines.withColumn("_record", F.explode_outer(F.array(record))),
-        {name: F.col("_record")[name] for name in accepted} | _by_name(from_folders),
-        malformed=F.when(~is_one_value | keys.isNull(), F.col("value")),
-        keys=F.concat(keys, F.lit(from_folders).cast("array<string>")),
+        lines.withColumn("_parsed", F.explode_outer(F.array(record))),
+        columns | {name: F.coalesce(_folder_value(name), columns[name]) for name in texts},
+        keys=F.concat(keys, folder_names("_folders")),
+        is_malformed=~is_one_value | keys.isNull(),
+        record=F.col("value"),
     )
+
+
+def _folder_value(name: str) -> Column:
+    """The value of ``name`` among ``_folders``, which are escaped as a URI and once more within."""
+    own = F.get(F.filter("_folders", lambda folder: folder.startswith(f"{name}=")), 0)
+    value = F.nullif(F.substr(own, F.lit(len(name) + 2)), F.lit(NULL_FOLDER))
+    for _ in range(2):
+        escaped = F.regexp_replace(value, r"%(?!\p{XDigit}{2})", "%25")
+        value = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    return value

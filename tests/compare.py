@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starsift.sources.tables import TABLE_SCHEMAS, table_path
-
 
 def run_sql(sql: str, folder: str) -> pa.Table:
     # Without room to spill, a statement that explodes fails at once instead of filling the disk.
     with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as database:
-        for name in TABLE_SCHEMAS:
-            database.read_parquet(table_path(folder, name)).create_view(name)
+        for table in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         return database.sql(sql).to_arrow_table()
 
 

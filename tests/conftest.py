@@ -1,13 +1,12 @@
 from __future__ import annotations
 
-import os
 from contextlib import contextmanager
 
 import pytest
 
 from starsift.session import get_session
 from starsift.sources.filesystem import Location
-from tests.tables import awkward_tables, write_tables
+from tests.tables import awkward_tables, folder_in, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,7 +28,7 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     """Several thousand realistic reviews in every table."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{folder_in('TEST_DATA_DIR')}/sf0.01"
 
 
 @pytest.fixture(scope="session")
@@ -49,7 +48,10 @@ def settings(spark):
 
     yield change
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import os
 import random
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime, timedelta
@@ -11,6 +12,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -97,6 +99,12 @@ _FILES = [
 ]
 
 
+def folder_in(variable: str) -> str:
+    if not os.environ.get(variable):
+        pytest.fail(f"Set {variable} to a folder, as the README says under Tests", pytrace=False)
+    return os.environ[variable]
+
+
 def _arrow(schema: StructType, rows: Iterable[tuple | Mapping]) -> pa.Table:
     named = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
     return pa.Table.from_pylist(named, to_arrow_schema(schema))

@@ -25,8 +25,10 @@ from starsift.sources.datasets import (
     read_lexicon,
     write_dataset,
 )
+from starsift.sources.filesystem import Location
+from starsift.sources.footers import group_by_schema
 from starsift.sources.tables import read_table
-from tests.tables import APPS, frame, parse_csv, table_rows, tuples
+from tests.tables import APPS, frame, parse_csv, table_rows, tuples, write_parquet
 
 REQUIRED = {
     "raw": {"review", "rating", "date", "bank"},
@@ -148,6 +150,30 @@ def test_each_parquet_file_brings_its_own_columns_and_types(spark, tmp_path, nam
     ]
 
 
+def test_footers_are_read_in_tasks_and_told_by_schema(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Location, "footer", lambda file: pytest.fail("read on the driver"))
+    folder = tmp_path / "with space+%41.parquet"
+    for number in range(60):
+        write_parquet(folder / f"{number % 3}/{number:02}", schemas.STOP_WORDS.schema, [("a",)])
+    assert group_by_schema(spark, str(folder)) == [(f"file:{folder}/0/00", None, False)]
+
+    write_parquet(folder / "1/wider", schemas.LEXICON.schema, [("b", 1.0)])
+    assert [len(alike.paths) for alike in group_by_schema(spark, str(folder))] == [60, 1]
+    assert tuples(read_dataset(spark, folder, schemas.STOP_WORDS)) == [("a",)] * 60 + [("b",)]
+
+
+@pytest.mark.parametrize("suffix", ["csv", "json", "parquet"])
+def test_folder_columns_on_a_file_system_that_only_hadoop_knows(spark, tmp_path, suffix):
+    words = [("a/b c+%", 1.0), ("é=", 2.0), (None, 3.0)]
+    frame(spark, schemas.LEXICON.schema, words).write.save(
+        f"{tmp_path}/words.{suffix}", suffix, partitionBy="token", header=True
+    )
+    mount = f"fs.viewfs.mounttable.{suffix}.link./data"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    found = read_dataset(spark, f"viewfs://{suffix}/data/words.{suffix}", schemas.LEXICON)
+    assert set(tuples(found)) == set(words)
+
+
 def test_csv_files_may_differ_in_order_and_columns_and_be_packed_or_empty(spark, tmp_path):
     (folder := tmp_path / "with space" / "bank=A").mkdir(parents=True)
     (folder / "a.csv").write_text("review,rating,date,row_no\none,5,d1,70\n")
