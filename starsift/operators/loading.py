@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,12 +65,11 @@ def configured_banks(apps: DataFrame) -> DataFrame:
     return apps.select("bank_id", F.coalesce("bank_name", "bank").alias("bank_name"), "app_name")
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """``stored`` with each ``incoming`` row in place of all rows of its key, plus the ``outcome``.
+def judge_incoming(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """Each ``incoming`` row with its ``outcome``: ``inserted``, ``updated`` or ``unchanged``.
 
-    The outcome is ``inserted``, ``updated``, ``unchanged``, or ``kept`` for rows whose key is not
-    incoming. ``incoming`` has one row per key and is read twice, so it should be a scan. Rows are
-    compared by checksum, so the stored texts are not shuffled for that.
+    ``incoming`` has one row per key and is read twice, so it should be a scan. Rows are compared by
+    checksum, so the stored texts are not shuffled for that.
     """
     values = [F.col(column.name).cast(column.dataType) for column in stored.schema]
     checksum = F.xxhash64(*values, *map(F.isnull, values))
@@ -80,9 +81,22 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
         .when((F.col("_copies") == 1) & (F.col("_old") == checksum), "unchanged")
         .otherwise("updated")
     )
-    changed = incoming.join(before, key, "left").select(*stored.columns, outcome.alias("outcome"))
+    return incoming.join(before, key, "left").select(*stored.columns, outcome.alias("outcome"))
+
+
+def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """``stored`` with each ``incoming`` row in place of all rows of its key, plus the ``outcome``.
+
+    The outcome is that of ``judge_incoming``, or ``kept`` for rows whose key is not incoming.
+    """
     kept = lookup(stored, incoming.select(key), [key], "anti").withColumn("outcome", F.lit("kept"))
-    return changed.unionByName(kept)
+    return judge_incoming(stored, incoming, key).unionByName(kept)
+
+
+def with_outcomes(stored: DataFrame, judged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the ``outcome`` that the staged table ``judged`` has for a row, or else ``kept``."""
+    joined = lookup(stored, judged.select(*keys, "outcome"), keys, "left")
+    return joined.select(*stored.columns, F.coalesce("outcome", F.lit("kept")).alias("outcome"))
 
 
 def lacks_tags() -> Column:

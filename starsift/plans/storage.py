@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starsift.jobs import load, publish
+from starsift.jobs import load, publish, scripts
 from starsift.jobs.load_database import run_database_load
+from starsift.jobs.update import run_update
 from starsift.operators import integrity
 from starsift.plans.inputs import Inputs
 from starsift.sources.database import Database, embedded_database
@@ -46,6 +48,17 @@ def merge_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return load.run_merge(store, data.path("scored_reviews"), data["bank_apps"]).rows
 
 
+def update_store_from_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The update job: a store of all earlier runs after the newest was applied, with outcomes."""
+    data = Inputs(spark, folder)
+    store, tagger, feed = data.store(banks=False, reviews=False), data.tagger(), data["feed_items"]
+    is_newest = F.col("run_id") == feed.agg(F.max("run_id")).first()[0]
+    run_update(store, feed.where(~is_newest), data["bank_apps"], tagger)
+    rows = run_update(store, feed.where(is_newest), data["bank_apps"], tagger).rows
+    ids = "review_id", "bank_id", "feed_id"
+    return rows.select(*ids, *rows.drop(*ids).columns)
+
+
 def backfill_stored_tags(spark: SparkSession, folder: str) -> DataFrame:
     """The backfill job: the store's reviews after the untagged ones were tagged."""
     data = Inputs(spark, folder)
@@ -70,6 +83,14 @@ def verify_store(spark: SparkSession, folder: str) -> DataFrame:
     return load.run_verification(data.store(), data["bank_apps"]).rows
 
 
+def query_store_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """The SQL job: what the verification script finds in the tables named banks and reviews."""
+    data = Inputs(spark, folder)
+    store = data.store()
+    load.upsert_banks(store, data["bank_apps"])
+    return scripts.as_measures(scripts.run_script(store).reports.values())
+
+
 def publish_by_bank_month(spark: SparkSession, folder: str) -> DataFrame:
     """The publication job: what each published folder of one bank and month holds."""
     data = Inputs(spark, folder)

@@ -2,28 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsift import schemas
-from starsift.sources.filesystem import Location
+from starsift.operators.scaling import lookup
+from starsift.sources.catalog import CatalogDatabase
+from starsift.sources.filesystem import Location, NumberedFolders, without_wildcards
+from starsift.sources.partitions import PartitionedFolder
+
+# A slice is one bank's reviews within a block of 2 ** 26 consecutive ids, some 7 GB for all banks.
+ID_BLOCK_BITS = 26
+SLICE = ("id_block", "bank_id")
 
-_COMPLETE = "_COMPLETE"
 _ROWS_PER_PAGE = 2_000
 
 
 class SnapshotTable:
-    """A table whose every change is a new numbered folder, visible once it is marked complete.
+    """A table whose every replacement is a new numbered folder, visible once it is complete.
 
     Earlier folders are never touched, so a change may be computed from the table itself, running
     readers are undisturbed, and a stopped job leaves the old rows. Until its first change the
     table has the rows of ``initial``, which are read in place instead of being copied.
-    One job at a time may write to a table.
-
-    Each file is sorted by ``sorted_by``. That needs no shuffle, and Parquet's page index then lets
-    a filter on those columns skip most of every file.
+    One job at a time may write to a table; ``on_change`` is called when it has.
     """
 
     def __init__(
@@ -32,46 +37,140 @@ class SnapshotTable:
         path: str,
         schema: StructType,
         initial: DataFrame | None = None,
-        sorted_by: Sequence[str] = (),
+        on_change: Callable[[], None] = lambda: None,
     ):
         self._spark = spark
         self._path = path
         self._schema = schema
         self._initial = initial
-        self._sorted_by = sorted_by
+        self._on_change = on_change
+        self._snapshots = NumberedFolders(spark, path)
 
     def current_path(self) -> str | None:
         """The folder of the newest complete snapshot, if there is one."""
-        markers = Location(self._spark, f"{self._path}/v*/{_COMPLETE}").matches()
-        return max(markers).removesuffix(f"/{_COMPLETE}") if markers else None
+        return self._snapshots.newest()
 
-    def read(self) -> DataFrame:
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """The table's own columns, or those of a wider ``schema``, null where they are not kept."""
         if path := self.current_path():
-            return self._spark.read.schema(self._schema).parquet(path)
+            return self._scan(path, schema or self._schema)
         if self._initial is None:
             raise FileNotFoundError(f"The store has no table at {self._path}; load it first")
-        return self._initial
+        return self._initial.to(schema or self._schema)
 
     def create_if_absent(self) -> None:
         if self._initial is None and not self.current_path():
             self.replace(self._spark.createDataFrame([], self._schema).limit(0))
 
+    def own_folder(self) -> str:
+        """A folder that holds just the current rows, which is written first if there is none."""
+        self.create_if_absent()
+        if not self.current_path():
+            self.replace(self.read())
+        return self.current_path()
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's content and return them as stored.
 
-        Columns beyond the table's own, such as the outcome of a merge, are kept in the snapshot
-        as an audit trail and returned here, but ``read`` does not show them.
+        Columns beyond the table's own, such as the outcome of an upsert, are kept in the snapshot
+        and returned here, but ``read`` shows them only on request.
         """
-        begun = Location(self._spark, f"{self._path}/v*").matches()
-        number = int(max(begun).rpartition("/v")[2]) + 1 if begun else 1
-        path = f"{self._path}/v{number:08d}"
-        audit = {c.name: c.dataType for c in rows.schema if c.name not in self._schema.names}
-        typed = rows.to(schemas.schema(self._schema, **audit))
-        if self._sorted_by:
-            typed = typed.sortWithinPartitions(*self._sorted_by)
-        typed.write.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(path)
-        Location(self._spark, f"{path}/{_COMPLETE}").write_text("")
-        return self._spark.read.schema(typed.schema).parquet(path)
+        extra = {c.name: c.dataType for c in rows.schema if c.name not in self._schema.names}
+        typed = rows.to(schemas.schema(self._schema, **extra))
+        with self._snapshots.adding() as path:
+            self._write(typed, path)
+        self._on_change()
+        return self._scan(path, typed.schema)
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path)
+
+    def _scan(self, path: str, schema: StructType) -> DataFrame:
+        return self._spark.read.schema(schema).parquet(path)
+
+
+class ReviewTable(SnapshotTable):
+    """Reviews in slices by block of ids and bank, of which ``upsert`` rewrites only a few.
+
+    Ids count up, so new reviews fall into the last block, and no slice outgrows its block however
+    large its bank is. Files are sorted by date, which lets Parquet's page index skip other months.
+    """
+
+    def slices_holding(self, keys: DataFrame) -> DataFrame:
+        """The slices, with ``feed_id``, in which some row equals one of ``keys`` in its columns.
+
+        Finding them reads only those columns, and only in the blocks or banks that ``keys`` name.
+        This is a writer's first step, and finishes any change that a stopped job left half made.
+        """
+        if not self._is_sliced():
+            return self.read(schemas.FED_REVIEWS)
+        self._folder().finish()
+        return self._read_slices(self._holding(keys))
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Put staged ``rows`` in place of all stored ones with their ids, all or nothing.
+
+        Slices that neither gain nor lose a row keep their files. Those of the others are moved
+        aside, so a scan that was planned before must be planned again.
+        """
+        ids, rows = rows.select("review_id"), rows.to(schemas.FED_REVIEWS)
+        if not self._is_sliced():
+            kept = lookup(self.read(schemas.FED_REVIEWS), ids, ["review_id"], "anti")
+            self.replace(kept.unionByName(rows))
+            return
+
+        folder = self._folder()
+        folder.finish()
+        if gaining := folder.partitions_of(_with_block(rows)):
+            touched = {*gaining, *self._holding(ids)}
+            kept = lookup(self._read_slices(touched), ids, ["review_id"], "anti")
+            folder.overwrite(touched, lambda path: self._write(kept.unionByName(rows), path))
+        self._on_change()
+
+    def own_folder(self) -> str:
+        self.create_if_absent()
+        if not self._is_sliced():
+            self.replace(self.read(schemas.FED_REVIEWS))
+        self._folder().finish()
+        return self.current_path()
+
+    def _folder(self, columns: Sequence[str] = SLICE) -> PartitionedFolder:
+        return PartitionedFolder(self._spark, self.current_path(), columns)
+
+    def _holding(self, keys: DataFrame) -> list[str]:
+        searched, wanted = self._folder().read(_sliced(schemas.FED_REVIEWS)), _with_block(keys)
+        if named := [name for name in SLICE if name in wanted.columns]:
+            coarser = self._folder(named)
+            searched = searched.where(coarser.is_in(coarser.partitions_of(wanted)))
+        return self._folder().partitions_of(lookup(searched, keys, keys.columns, "semi"))
+
+    def _read_slices(self, slices: Collection[str]) -> DataFrame:
+        rows = self._folder().read(_sliced(schemas.FED_REVIEWS))
+        return rows.where(self._folder().is_in(slices)).select(schemas.FED_REVIEWS.names)
+
+    def _is_sliced(self) -> bool:
+        """Initial rows are not, and neither is a snapshot whose files lie right in its folder."""
+        path = self.current_path()
+        return bool(path) and not Location(self._spark, f"{path}/*.parquet").matches()
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        # Rebalancing gives a small slice one file, and shares a large one out among several tasks.
+        gathered = _with_block(rows).hint("rebalance", *SLICE)
+        writer = gathered.sortWithinPartitions(*SLICE, "review_date").write.partitionBy(*SLICE)
+        writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(path)
+
+    def _scan(self, path: str, schema: StructType) -> DataFrame:
+        return PartitionedFolder(self._spark, path, SLICE).read(_sliced(schema))[schema.names]
+
+
+def _sliced(schema: StructType) -> StructType:
+    return schemas.schema(schema, id_block=schemas.LONG)
+
+
+def _with_block(rows: DataFrame) -> DataFrame:
+    if "review_id" not in rows.columns:
+        return rows
+    return rows.withColumn("id_block", F.shiftright("review_id", ID_BLOCK_BITS))
 
 
 class ReviewStore:
@@ -90,12 +189,52 @@ class ReviewStore:
     ):
         self.spark = spark
         self.path = str(path)
-        self.banks = SnapshotTable(spark, f"{path}/banks", schemas.STORED_BANKS, banks)
-        self.reviews = SnapshotTable(
-            spark, f"{path}/reviews", schemas.STORED_REVIEWS, reviews, ["bank_id", "review_date"]
+        self.banks = SnapshotTable(
+            spark, f"{path}/banks", schemas.STORED_BANKS, banks, self._follow(self._name_banks)
+        )
+        self.reviews = ReviewTable(
+            spark, f"{path}/reviews", schemas.STORED_REVIEWS, reviews,
+            self._follow(self._name_reviews),
         )
         self.quarantine = SnapshotTable(spark, f"{path}/quarantine", schemas.QUARANTINED_REVIEWS)
 
     def create_if_absent(self) -> None:
         self.banks.create_if_absent()
         self.reviews.create_if_absent()
+
+    def in_catalog(self, name: str | None = None) -> CatalogDatabase:
+        """Name ``banks`` and ``reviews`` in a database of the session's catalog, if not done yet.
+
+        No file is copied, and the names follow every later change that a job makes through this
+        catalog. After a change from elsewhere, call this again. ``reviews`` is a view of the table
+        ``review_slices``, so a condition on ``bank_id`` opens only that bank's folders. Without a
+        ``name``, the database is called after a digest of the store's path.
+        """
+        digest = sha256(Location(self.spark, self.path).qualified().encode()).hexdigest()
+        database = self._database(name or f"store_{digest[:12]}")
+        for table in self.banks, self.reviews:
+            table.own_folder()
+        database.create_if_absent()
+        self._name_banks(database)
+        self._name_reviews(database)
+        return database
+
+    def _database(self, name: str) -> CatalogDatabase:
+        return CatalogDatabase(self.spark, name, f"{self.path}/databases/{name}")
+
+    def _name_banks(self, database: CatalogDatabase) -> None:
+        database.point("banks", self.banks.current_path(), schemas.STORED_BANKS)
+
+    def _name_reviews(self, database: CatalogDatabase) -> None:
+        columns = schemas.STORED_REVIEWS
+        database.point("review_slices", self.reviews.current_path(), _sliced(columns), SLICE)
+        database.project("reviews", "review_slices", columns.names)
+
+    def _follow(self, name_table: Callable[[CatalogDatabase], None]) -> Callable[[], None]:
+        def name_again() -> None:
+            pattern = f"{without_wildcards(self.path)}/databases/*"
+            for folder in Location(self.spark, pattern).matches():
+                if (database := self._database(folder.rpartition("/")[2])).exists():
+                    name_table(database)
+
+        return name_again

@@ -187,8 +187,8 @@ def test_a_slice_is_read_from_a_small_part_of_the_store(spark, store):
     assert {row.review_date for row in rows.collect()} == {date(2024, 2, n + 1) for n in range(29)}
 
     scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
-    pushed = scan.metadata().apply("PushedFilters")
-    assert "EqualTo(bank_id,1)" in pushed and "LessThanOrEqual(review_date,2024-02-29)" in pushed
+    assert scan.metrics().apply("numPartitions").value() == 1
+    assert "LessThanOrEqual(review_date,2024-02-29)" in scan.metadata().apply("PushedFilters")
     assert scan.metrics().apply("numOutputRows").value() < 9000
 
 
