@@ -54,3 +54,9 @@ MODIFIER_WORDS = {
         "without", "won't", "wont", "wouldn't",
     ],
 }
+
+# Idioms and emoji of reviews, with their valence. A valence of 0 keeps the words from counting.
+IDIOM_VALENCES = {
+    "fed up": -2.2, "not working": -2, "still no": -1, "still no option": -1.5, "would like": 0,
+    "at once": 1, "expires at once": -1.5, "👍": 2, "❤": 3, "👎": -2, "😡": -3,
+}

@@ -14,6 +14,7 @@ from starsift.functions import ColumnOrName
 from starsift.functions.arrays import constant, let
 from starsift.functions.text import is_blank, is_mostly_non_latin, is_readable, tokens
 from starsift.operators.dictionaries import WordTable
+from starsift.operators.idioms import Idioms
 
 # How capitals, intensifiers (by distance), negation and "but" change a word's valence.
 CAPITALS_BOOST = 0.733
@@ -29,6 +30,7 @@ NORMALIZATION_ALPHA = 15
 # Totals nearer to zero than this are valences that cancelled out.
 _NO_OPINION = 1e-9
 
+_IDIOM_FACTS = "named_struct('valence', idiom.valence, 'boost', 0D, 'negates', false)"
 _EARLIER = [f"get($words.facts, i - {distance})" for distance in (1, 2, 3)]
 _INTENSIFIED = " + ".join(
     f"coalesce({word}.boost * {decay}D, 0D)" for word, decay in zip(_EARLIER, INTENSIFIER_DECAY)
@@ -53,9 +55,13 @@ class Lexicon:
 
     A modifier's kind is ``boost``, ``dampen`` or ``negate``. A word with a valence of its own does
     not boost or dampen, but it can negate. Without ``modifiers``, a short English list is used.
+    With ``idioms``, each of those is one word of its own valence, which modifies no other.
     """
 
-    def __init__(self, valences: DataFrame, modifiers: DataFrame | None = None):
+    def __init__(
+        self, valences: DataFrame, modifiers: DataFrame | None = None, idioms: Idioms | None = None
+    ):
+        self._idioms = idioms
         if modifiers is None:
             kinds = {word: kind for kind, listed in MODIFIER_WORDS.items() for word in listed}
             listed = valences.sparkSession.tvf.explode(constant(kinds, "map<string,string>"))
@@ -69,10 +75,19 @@ class Lexicon:
         )""")
 
     def _described(self, rows: DataFrame, text: ColumnOrName) -> DataFrame:
-        return self._words.describe(rows, tokens(text), "_words", key="lower(token)")
-
-    def score(self, rows: DataFrame, text: ColumnOrName = "review") -> DataFrame:
-        """Add ``compound``, from -1 (most negative) to 1, with four decimals; 0 without text."""
+        if self._idioms is None:
+            return self._words.describe(rows, tokens(text), "_words", key="lower(token)")
+        spaced = self._idioms.spaced(text)
+        described = self._words.describe(rows, tokens(spaced), "_words", key="lower(token)")
+        return self._idioms.merge(described, spaced, "_words", _IDIOM_FACTS)
+
+    def score(
+        self, rows: DataFrame, text: ColumnOrName = "review", matched: str | None = None
+    ) -> DataFrame:
+        """Add ``compound``, from -1 (most negative) to 1, with four decimals; 0 without text.
+
+        ``matched`` names one more column to add: the idioms that were found, in the text's order.
+        """
         compound = let(
             exclamations=_marks(text, "!"),
             questions=_marks(text, "?"),
@@ -81,7 +96,11 @@ class Lexicon:
             s=f"if(abs($total) < {_NO_OPINION}, 0D, $total + signum($total) * ({_PUNCTUATION}))",
             compound=f"round($s / sqrt($s * $s + {NORMALIZATION_ALPHA}), 4)",
         )
-        return self._described(rows, text).withColumn("compound", compound).drop("_words")
+        scored = self._described(rows, text).withColumn("compound", compound)
+        if matched:
+            found = F.col("_words.matched") if self._idioms else F.array().cast("array<string>")
+            scored = scored.withColumn(matched, found)
+        return scored.drop("_words")
 
     def explain(self, rows: DataFrame, text: ColumnOrName = "review") -> DataFrame:
         """One row per word that moves a review's score.

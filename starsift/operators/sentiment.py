@@ -11,6 +11,7 @@ from starsift.functions import ColumnOrName, labels
 from starsift.functions.numbers import stars
 from starsift.functions.text import is_blank, or_empty
 from starsift.operators.classifiers import Classifier
+from starsift.operators.keyword_index import KeywordIndex
 from starsift.operators.lexicon import Lexicon
 from starsift.operators.themes import ThemeRules
 
@@ -25,12 +26,19 @@ def _or_stars(label: Column, rows: DataFrame, text: ColumnOrName, rating: str) -
 
 
 def with_lexicon_sentiment(
-    rows: DataFrame, lexicon: Lexicon, text: ColumnOrName = "review", rating: str = "rating"
+    rows: DataFrame,
+    lexicon: Lexicon,
+    text: ColumnOrName = "review",
+    rating: str = "rating",
+    matched: str | None = None,
 ) -> DataFrame:
-    """Add ``compound``, ``sentiment_label`` and ``sentiment_score``, which is 0 without text."""
+    """Add ``compound``, ``sentiment_label`` and ``sentiment_score``, which is 0 without text.
+
+    ``matched`` is as in ``Lexicon.score``.
+    """
     compound = F.col("compound")
     confidence = F.when(is_blank(text), 0.0).otherwise(labels.compound_confidence(compound))
-    return lexicon.score(rows, text).withColumns({
+    return lexicon.score(rows, text, matched).withColumns({
         "sentiment_label": _or_stars(labels.compound_label(compound), rows, text, rating),
         "sentiment_score": confidence,
     })
@@ -60,7 +68,7 @@ class Tagger:
     """Gives reviews a sentiment and a theme. Without a ``model``, the lexicon labels them."""
 
     lexicon: Lexicon
-    themes: ThemeRules
+    themes: ThemeRules | KeywordIndex
     model: Classifier | None = None
 
     def tag(self, rows: DataFrame, text: ColumnOrName = "review") -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs import train
 from starsift.learning import valences
+from starsift.learning.phrases import learn_theme_phrases
+from starsift.operators.keyword_index import KeywordIndex
 from starsift.plans.inputs import Inputs
 
 # Models learn from the reviews before this day and are tested on the others.
@@ -46,3 +48,12 @@ def discover_topics(spark: SparkSession, folder: str) -> DataFrame:
     data = Inputs(spark, folder)
     scored = data["scored_reviews"]
     return train.run_topic_discovery(scored, data.stop_words(), data.output("topics")).rows
+
+
+def themes_by_learned_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each raw review's theme by the rules, and once phrases of tagged reviews have joined them."""
+    data = Inputs(spark, folder)
+    rules = data["theme_rules"]
+    index = KeywordIndex(rules.union(learn_theme_phrases(data.texts("scored_reviews"), rules)))
+    by_rules = data.themes().best("review")["theme"].alias("rule_theme")
+    return index.assign(data.texts("raw_reviews")).select("row_no", by_rules, "identified_theme")

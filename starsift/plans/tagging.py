@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from starsift.functions import text
 from starsift.operators import aspects
 from starsift.operators.classifiers import onnx_model_from_table
+from starsift.operators.idioms import Idioms
+from starsift.operators.keyword_index import KeywordIndex
 from starsift.operators.lexicon import Lexicon
 from starsift.operators.sentiment import with_lexicon_sentiment, with_model_sentiment
 from starsift.operators.translation import Glossary
@@ -33,6 +35,13 @@ def theme_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("row_no", "theme", "score", "matched")
 
 
+def indexed_theme_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """``theme_scores`` by way of the keyword index, which takes a dictionary of any size."""
+    data = Inputs(spark, folder)
+    scores = KeywordIndex(data["theme_rules"]).scores(data.texts("raw_reviews"))
+    return scores.select("row_no", "theme", "score", "matched")
+
+
 def assign_theme(spark: SparkSession, folder: str) -> DataFrame:
     """The one theme whose keywords each raw review matches best."""
     data = Inputs(spark, folder)
@@ -68,6 +77,14 @@ def lexicon_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def idiom_emoji_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Each raw review's lexicon score and label when idioms and emoji count, and those it has."""
+    data = Inputs(spark, folder)
+    lexicon = Lexicon(data["lexicon_words"], data["modifier_words"], Idioms.standard(spark))
+    labelled = with_lexicon_sentiment(data.texts("raw_reviews"), lexicon, matched="matched")
+    return labelled.select("row_no", "matched", "compound", "sentiment_label")
+
+
 def model_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Each raw review's label and confidence from the two-class word model."""
     data = Inputs(spark, folder)
