@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift import schemas
 from starsift.defaults import DATE_FORMS, NULL_MARKERS, QUOTA_PER_APP
-from starsift.jobs import load, publish, train
+from starsift.jobs import load, publish, scripts, train
 from starsift.jobs.analyze import run_analysis
 from starsift.jobs.clean import run_cleaning
 from starsift.jobs.collect import run_collection, run_history
@@ -20,10 +20,13 @@ from starsift.jobs.end_to_end import run_all
 from starsift.jobs.exchange import run_raw_import
 from starsift.jobs.load_database import run_database_load, verify_database
 from starsift.jobs.reporting import run_charts, run_report
-from starsift.jobs.results import JobResult
+from starsift.jobs.results import JobResult, with_malformed
+from starsift.jobs.update import run_update
 from starsift.learning.naive_bayes import NaiveBayes
 from starsift.operators.classifiers import DEFAULT_BATCH_SIZE, WordWeights, onnx_model
 from starsift.operators.dictionaries import stop_word_list
+from starsift.operators.idioms import Idioms
+from starsift.operators.keyword_index import KeywordIndex, theme_matcher
 from starsift.operators.keywords import TfIdf
 from starsift.operators.lexicon import Lexicon
 from starsift.operators.sentiment import Tagger
@@ -31,7 +34,15 @@ from starsift.operators.themes import ThemeRules
 from starsift.plans.catalog import named_queries
 from starsift.session import get_session
 from starsift.sources.database import Database
-from starsift.sources.datasets import check_apart, read_dataset, read_lexicon, write_dataset
+from starsift.sources.datasets import (
+    check_apart,
+    check_present,
+    open_dataset,
+    read_dataset,
+    read_lexicon,
+    write_dataset,
+)
+from starsift.sources.filesystem import Location
 from starsift.sources.store import ReviewStore
 
 # A report is written in full; the terminal shows this many of its rows.
@@ -58,9 +69,17 @@ _OPTIONS = {
         "nargs": "*", "metavar": "FORM",
         "help": f"date forms besides ISO (default: none, or {' and '.join(DATE_FORMS)} on import)",
     },
+    "--infer-dates": {
+        "action": "store_true",
+        "help": "let each file's own dates decide whether it writes the day or the month first",
+    },
     "--refresh-banks": {"metavar": "APPS", "help": "first upsert the banks of these apps"},
     "--lexicon": {"required": True, "help": "data set or .txt file of word valences"},
     "--modifiers": {"help": "data set of modifier words (default: a short English list)"},
+    "--idioms": {
+        "nargs": "?", "const": "", "metavar": "IDIOMS",
+        "help": "also score idioms and emoji: those of this data set, or else a short list",
+    },
     "--themes": {"help": "data set of theme rules (default: the standard banking themes)"},
     "--stop-words": {"help": "data set of stop words (default: Spark's English list)"},
     "--backend": {
@@ -77,11 +96,14 @@ _OPTIONS = {
         "required": True, "type": date.fromisoformat,
         "help": "reviews from this day on are used for testing and not for training",
     },
+    "--script": {"help": "file of SQL statements (default: the verification script)"},
+    "--database": {"help": "name of the store in the catalog (default: made from its path)"},
+    "--results": {"help": "folder in which to write each statement's result"},
     "--tables": {"required": True, "help": "folder of Parquet tables"},
     "--save": {"help": "also write the result to this data set"},
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "%(choices)s"},
 }
-_TAGGING = "--lexicon --modifiers --themes --backend --model --batch-size"
+_TAGGING = "--lexicon --modifiers --idioms --themes --backend --model --batch-size"
 
 
 def _takes(options: str) -> Callable[[Callable], Callable]:
@@ -110,7 +132,7 @@ class Commands:
         """Write every version of every review in the feed, with the time when it held."""
         return run_history(self.spark, self.given.feed, self.given.output)
 
-    @_takes("--input --output --na-strings --date-forms")
+    @_takes("--input --output --na-strings --date-forms --infer-dates")
     def import_files(self) -> JobResult:
         """Clean a folder of delivered raw CSV files together, accounting for every record."""
         given = self.given
@@ -118,6 +140,7 @@ class Commands:
             self.spark, given.input, given.output,
             na_strings=NULL_MARKERS if given.na_strings is None else given.na_strings,
             date_forms=DATE_FORMS if given.date_forms is None else given.date_forms,
+            infer_dates=given.infer_dates,
         )
 
     @_takes("--input --output --quarantine --null-ids --na-strings --date-forms")
@@ -166,6 +189,25 @@ class Commands:
         """Merge an analysis data set into the store by review id."""
         return load.run_merge(self._store(), self.given.input, self._apps())
 
+    @_takes(f"--feed --store --apps {_TAGGING}")
+    def update(self) -> JobResult:
+        """Bring the store up to date from a collection run, analysing only what is new."""
+        feed, store = open_dataset(self.spark, self.given.feed, schemas.FEED), self._store()
+        result = run_update(store, feed.rows, self._apps(), self._tagger())
+        return with_malformed(result, feed, store.path)
+
+    @_takes("--store --script --database --results")
+    def sql(self) -> JobResult:
+        """Run SQL on the store's tables banks and reviews."""
+        given, script = self.given, scripts.VERIFICATION_SCRIPT
+        check_present(self.spark, given.store, "store")
+        if given.script:
+            check_present(self.spark, given.script, "script")
+            script = Location(self.spark, given.script).read_text()
+        return scripts.run_script(
+            self._store(), script, database=given.database, output_path=given.results
+        )
+
     @_takes("--store --apps")
     def verify(self) -> JobResult:
         """Refresh the store's banks and report on its reviews."""
@@ -251,9 +293,14 @@ class Commands:
     def _scored(self) -> DataFrame:
         return self._table(self.given.input, schemas.ANALYSIS)
 
-    def _themes(self) -> ThemeRules:
+    def _themes(self) -> ThemeRules | KeywordIndex:
         rules = self._table(self.given.themes, schemas.THEME_RULES)
-        return ThemeRules() if rules is None else ThemeRules.from_table(rules)
+        return ThemeRules() if rules is None else theme_matcher(rules)
+
+    def _idioms(self) -> Idioms | None:
+        if self.given.idioms:
+            return Idioms(self._table(self.given.idioms, schemas.IDIOMS))
+        return None if self.given.idioms is None else Idioms.standard(self.spark)
 
     def _store(self) -> ReviewStore:
         return ReviewStore(self.spark, self.given.store)
@@ -276,7 +323,7 @@ class Commands:
             "onnx": lambda: onnx_model(self.spark, given.model, given.batch_size),
         }
         modifiers = self._table(given.modifiers, schemas.MODIFIERS)
-        lexicon = Lexicon(read_lexicon(self.spark, given.lexicon), modifiers)
+        lexicon = Lexicon(read_lexicon(self.spark, given.lexicon), modifiers, self._idioms())
         return Tagger(lexicon, self._themes(), backends[given.backend]())
 
 
