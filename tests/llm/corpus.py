@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import os
 import random
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.tables import frame
+from tests.tables import folder_in, frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -28,7 +27,7 @@ _CLASHING_NAMES = (
 
 
 def tokenizer_file(name: str) -> str:
-    return f"{os.environ['TOKENIZER_DIR']}/{name}"
+    return f"{folder_in('TOKENIZER_DIR')}/{name}"
 
 
 def garbled_texts(count: int, seed: int = 0) -> list[str]:
