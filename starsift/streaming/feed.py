@@ -7,21 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starsift.defaults import QUOTA_PER_APP
-from starsift.operators.collection import (
-    first_sightings,
-    item_id,
-    normalize_feed,
-    with_review_fields,
-)
-from starsift.operators.ranking import top_k
+from starsift.operators.collection import item_id, normalize_feed, with_review_fields
 from starsift.operators.scaling import lookup
 from starsift.schemas import FEED, INT, LONG, TEXT, schema
 from starsift.session import in_parallel
+from starsift.sources.scratch import ScratchTable
+from starsift.streaming.quota import RUN, running_tallies
 from starsift.streaming.repeats import repeat_marking_writer
 from starsift.streaming.tables import AppendTable, UpsertTable, batch_writer
 
 _REVIEW = ["package_id", "review_id"]
-_RUN = ["run_id", "package_id"]
 
 
 class FeedIngest:
@@ -57,7 +52,8 @@ class QuotaTally:
     """Accepts up to ``quota`` distinct items per run and app; they must arrive by ``item_no``.
 
     ``accepted`` holds those items. ``tally`` counts them, the repeats seen while the quota was
-    open, and the surplus that came after it was filled.
+    open, and the surplus that came after it was filled. Neither is ever read back: what a run has
+    accepted so far is in Spark's state store.
     """
 
     def __init__(self, spark: SparkSession, folder: str, quota: int = QUOTA_PER_APP):
@@ -66,52 +62,18 @@ class QuotaTally:
         self.accepted = AppendTable(spark, f"{folder}/accepted", schema(FEED.schema, place=LONG))
         self.tally = UpsertTable(spark, f"{folder}/tally", schema(
             run_id=LONG, package_id=TEXT, accepted=LONG, repeats=LONG, surplus=LONG, filled_at=LONG
-        ), _RUN)
+        ), RUN)
 
     def writers(self, feed: DataFrame) -> list[DataStreamWriter]:
-        return [batch_writer(feed.withColumn("review_id", item_id()), self._folder, self._apply)]
-
-    def _apply(self, items: DataFrame, batch_id: int) -> None:
-        accepted = self.accepted.write(self._newly_accepted(items, batch_id), batch_id)
-        self.tally.write(self._new_tally(items, accepted, batch_id), batch_id)
-
-    def _newly_accepted(self, items: DataFrame, batch_id: int) -> DataFrame:
-        """The batch's items that fit the quota, each with its ``place`` in its run.
-
-        Earlier acceptances, at most a quota per run and app, precede the whole batch, so they are
-        simply ranked again with it. Parquet's statistics skip the files of older runs.
-        """
-        is_recent = F.col("run_id") >= items.agg(F.min("run_id")).first()[0]
-        earlier = self.accepted.history(batch_id, items, _RUN).where(is_recent)
-        candidates = items.withColumn("is_new", F.lit(True)).unionByName(
-            earlier.select(*_RUN, "review_id", "item_no"), allowMissingColumns=True
-        )
-        distinct = first_sightings(candidates, _RUN, ["item_no"])
-        return top_k(distinct, _RUN, ["item_no"], self._quota, rank="place").where("is_new")
-
-    def _new_tally(self, items: DataFrame, accepted: DataFrame, batch_id: int) -> DataFrame:
-        """The updated tally of the runs and apps that the batch touches."""
-        is_last = F.col("place") == self._quota
-        closing = accepted.where(is_last).select(*_RUN, F.col("item_no").alias("closed_at"))
-        arrivals = lookup(items.select(*_RUN, "item_no"), closing, _RUN, "left")
-        changes = (
-            arrivals.unionByName(accepted.select(*_RUN, "place"), allowMissingColumns=True)
-            .groupBy(*_RUN)
-            .agg(
-                F.count("item_no").alias("arrived"),
-                F.count("place").alias("taken"),
-                F.count_if(F.col("item_no") > F.col("closed_at")).alias("too_late"),
-                F.max("closed_at").alias("closed_at"),
-            )
-        )
-        arrived, taken = F.col("arrived"), F.col("taken")
-        too_late = F.when(F.isnull("filled_at"), F.col("too_late")).otherwise(arrived)
-        return changes.join(self.tally.history(batch_id, items, _RUN), _RUN, "left").withColumns({
-            "accepted": F.zeroifnull("accepted") + taken,
-            "repeats": F.zeroifnull("repeats") + arrived - taken - too_late,
-            "surplus": F.zeroifnull("surplus") + too_late,
-            "filled_at": F.coalesce("filled_at", "closed_at"),
-        })
+        items = feed.withColumn("review_id", item_id())
+        both = items.unionByName(running_tallies(items, self._quota), allowMissingColumns=True)
+        return [batch_writer(both, self._folder, self._apply).outputMode("update")]
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        with ScratchTable(batch) as both:
+            places = both.select(F.col("taken").alias("item_no"), "place").dropna()
+            self.accepted.write(both.drop("place").join(places, "item_no"), batch_id)
+            self.tally.write(both.dropna(subset="accepted"), batch_id)
 
 
 class LatestReviews:

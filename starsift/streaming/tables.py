@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 
 from starsift import schemas
 from starsift.operators.ranking import first_per_key
-from starsift.operators.scaling import narrow_to
 from starsift.sources.filesystem import Location, replacing
 from starsift.streaming.landing import read_landing
 
@@ -71,11 +70,6 @@ class AppendTable:
         newest = max((int(folder.rpartition("=")[2]) for folder in folders), default=0)
         return self._resolve(self._log(self._first_needed(newest), newest))
 
-    def history(self, batch_id: int, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The table as it was before ``batch_id``, at least for the ``keys`` found in ``batch``."""
-        log = self._log(self._first_needed(batch_id), batch_id - 1)
-        return self._resolve(narrow_to(log, batch.select(*keys)) if batch_id else log.limit(0))
-
     def _log(self, first: int, last: int) -> DataFrame:
         scan = self._spark.read.schema(schemas.schema(self._schema, batch_id=schemas.LONG))
         return scan.parquet(self._path).where(f"batch_id BETWEEN {first} AND {last}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -78,6 +79,27 @@ def test_quota(spark, data, stream, tmp_path):
     )
 
 
+def test_the_quota_lives_in_bounded_state_and_not_in_its_output(spark, data, settings, tmp_path):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
+    folder, landing, columns = tmp_path / "job", tmp_path / "landing", TABLE_SCHEMAS["feed_items"]
+    job, numbers, states = QuotaTally(spark, folder, quota=4), count(2**60), []
+    for batch, ids in enumerate([["a", "a", None], [*"abbaabaccdefghij"], [*"akk"]]):
+        items = [dict(item_no=next(numbers), run_id=1, package_id="p", store_id=i) for i in ids]
+        write_parquet(landing / f"{batch}.parquet", columns, reversed(items))
+        catch_up(spark, job.writers(read_landing(spark, landing, columns)))
+        (state,) = spark.read.load(f"{folder}/checkpoint", "statestore").select("value").collect()
+        written = spark.read.parquet(f"{folder}/accepted/batch_id={batch}")
+        states.append((*state.value.groupState, tuples(written, "place", "review_id")))
+        # Everything written so far is deliberately spoiled, so reading any of it again would fail.
+        for file in folder.rglob("*.parquet"):
+            file.write_bytes(b"spoiled")
+    assert states == [
+        (2, 1, 0, None, ["a"], [(1, "a"), (2, None)]),
+        (4, 7, 8, 2**60 + 10, [], [(3, "b"), (4, "c")]),
+        (4, 7, 11, 2**60 + 10, [], []),
+    ]
+
+
 def test_latest_reviews_in_any_order(spark, data, stream, tmp_path):
     job = LatestReviews(spark, tmp_path / "job")
     stream(job, job.current, "feed_items")
@@ -145,8 +167,6 @@ def test_an_upsert_table_stays_current_across_its_full_copies(spark, tmp_path, m
     columns = schema(key=LONG, value=LONG)
     table, current = tables.UpsertTable(spark, str(tmp_path), columns, ["key"]), {}
     for batch_id, key in enumerate([1, 2, 3, 2, 4, 1]):
-        change = frame(spark, columns, [(key, batch_id)])
-        assert dict(tuples(table.history(batch_id, change, ["key"]))).get(key) == current.get(key)
-        table.write(change, batch_id)
+        table.write(frame(spark, columns, [(key, batch_id)]), batch_id)
         current[key] = batch_id
         assert tuples(table.read()) == sorted(current.items())
