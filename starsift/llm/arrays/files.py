@@ -28,6 +28,11 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", path))
 
 
+def make_folder(path: str) -> None:
+    files, local_path = _locate(path)
+    files.create_dir(local_path)
+
+
 def write_arrays(content: Any, path: str) -> None:
     """Write ``content`` to a file in an existing folder.
 

@@ -103,28 +103,29 @@ class NGramTrie:
         sequences = short, hashed - FIRST_HASHED_CODE, offsets_of(counts)
         return cls(*map(EliasFano.of, sequences), levels)
 
-    def look_up(self, grams: np.ndarray, unknown: float) -> tuple[np.ndarray, np.ndarray]:
-        """The exact count of each n-gram's latest word, and the value of its longest known suffix.
+    def look_up(self, grams: np.ndarray, unknown: float) -> tuple[np.ndarray, ...]:
+        """Each n-gram's count of its latest word, and its longest known suffix's value and length.
 
         N-grams that end alike are searched once. A word that is not in the trie gets ``unknown``.
         """
         codes, words = number_words(grams)
         own_word = self._words_for(codes)
         found, values, counts = np.zeros(1, np.int64), np.full(1, unknown), None
+        lengths = np.zeros(1, np.int16)
         for level, asked in zip(self.levels, tree_of(words)):
             parents, values = found[asked.parents], values[asked.parents]
             word = own_word[asked.words]
             possible = np.flatnonzero((parents >= 0) & (word >= 0))
             found = np.full(len(parents), -1)
             found[possible] = level.children(parents[possible], word[possible])
-            hits = np.flatnonzero(found >= 0)
+            hits, lengths = np.flatnonzero(found >= 0), lengths[asked.parents] + (found >= 0)
             values[hits] = level.log_probabilities(found[hits])
             if counts is None:
                 counts = np.zeros(len(found), np.int64)
                 before, through = self.counts_before.with_next(found[hits])
                 counts[hits] = through - before
                 counts = counts[asked.node_of_row]
-        return counts, values[asked.node_of_row]
+        return counts, values[asked.node_of_row], lengths[asked.node_of_row]
 
     def _words_for(self, codes: np.ndarray) -> np.ndarray:
         short, hashed = np.split(codes, [np.searchsorted(codes, FIRST_HASHED_CODE)])

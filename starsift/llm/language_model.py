@@ -12,16 +12,26 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsift.llm import ngram_shards
-from starsift.llm.arrays.files import map_arrays, write_arrays
+from starsift.llm.arrays.files import make_folder, map_arrays, write_arrays
 from starsift.llm.arrays.ngram_trie import NGramTrie
-from starsift.llm.arrays.ragged import Ragged, distinct, run_starts
+from starsift.llm.arrays.ragged import Ragged, distinct, offsets_of, run_starts
 from starsift.llm.grouping import most_frequent
 from starsift.llm.ngram_shards import FIGURES, ModelHeader, Smoothing
-from starsift.llm.ngrams import END, FIRST_WORD_CODE, NO_WORD, Routing, grams_of, padded, tokens_of
+from starsift.llm.ngrams import (
+    END,
+    FIRST_WORD_CODE,
+    HOT_TRIE,
+    NO_WORD,
+    Routing,
+    grams_of,
+    padded,
+    tokens_of,
+)
 from starsift.llm.tasks import SLICE_BYTES, Batches, map_batches, text_slices, whole_text
 from starsift.operators.scaling import shuffle_partitions
 from starsift.session import defaulting_to
@@ -38,6 +48,9 @@ MAX_HOT_SUFFIXES = 1 << 18
 _HOT_SHARE = 1 / 16
 # A longer suffix is considered for that if it occurs this often within a slice of the texts.
 _RECURRING = 16
+# The sizes of the shards are estimated from about this many tokens of each.
+_PROBED_TOKENS = 10_000
+_TRIES_PER_FOLDER = 4096
 _HEADER_FILE = "model.header"
 _QUERY_BYTES = 3 << 20
 _NO_ID = -(1 << 63)
@@ -70,7 +83,8 @@ def train_model(
     with defaulting_to(spark, _FREE_SHUFFLES):
         with ScratchTable(_count_suffixes(texts, order)) as counted:
             header = _plan_model(counted, order, smoothing, tokens_per_shard, short_codes)
-        _write_shards(texts, header, folder)
+        header = _with_large_shards_split(texts, header, tokens_per_shard)
+        _write_tries(texts, header, folder)
     write_arrays(header, f"{folder}/{_HEADER_FILE}")
     return LanguageModel(spark, folder)
 
@@ -117,7 +131,7 @@ def _plan_model(
     counts = frequent["count"].to_numpy()
     by_count, above_all = np.argsort(-counts, kind="stable"), np.iinfo(np.int64).max
     routing = Routing(
-        n_shards,
+        first_trie=np.arange(n_shards + 1),
         frequent_hashes=np.append(frequent["word_0"].to_numpy(), above_all),
         frequent_codes=np.append(FIRST_WORD_CODE + np.argsort(by_count), above_all),
         count_of_code=np.append([0, n_texts, n_texts], counts[by_count]),
@@ -132,37 +146,60 @@ def _plan_model(
     return ModelHeader(order, smoothing, n_tokens, n_distinct, routing)
 
 
-def _write_shards(texts: DataFrame, header: ModelHeader, folder: str) -> None:
-    spark = texts.sparkSession
-    shared = spark.sparkContext.broadcast(header)
-
+def _counted_blocks(texts: DataFrame, header: Broadcast[ModelHeader]) -> DataFrame:
     def count_grams(batches: Batches) -> Batches:
         for batch in text_slices(batches):
-            yield ngram_shards.counted_blocks(batch["text"], shared.value)
+            yield ngram_shards.counted_blocks(batch["text"], header.value)
+
+    return map_batches(texts, count_grams, "trie int, n_grams bigint, grams binary, counts binary")
+
+
+def _with_large_shards_split(
+    texts: DataFrame, header: ModelHeader, tokens_per_shard: int
+) -> ModelHeader:
+    """Give more tries to the shards that suffixes swamp although they are not listed as hot.
+
+    The sample steers only the layout of the files, and no score.
+    """
+    share = min(_PROBED_TOKENS / tokens_per_shard, 1.0)
+    shared = texts.sparkSession.sparkContext.broadcast(header)
+    needed = F.round(F.sum("n_grams") / share / tokens_per_shard).cast("bigint").alias("tries")
+    sizes = _counted_blocks(texts.sample(share, seed=0), shared).groupBy("trie").agg(needed)
+    shards, tries = sizes.where("tries > 1").toArrow().columns
+    n_tries = np.ones(header.routing.n_shards, np.int64)
+    n_tries[shards.to_numpy()] = tries.to_numpy()
+    return replace(header, routing=replace(header.routing, first_trie=offsets_of(n_tries)))
+
+
+def _write_tries(texts: DataFrame, header: ModelHeader, folder: str) -> None:
+    spark = texts.sparkSession
+    shared = spark.sparkContext.broadcast(header)
 
     def share_counts(blocks: pa.Table) -> pa.Table:
         keys, counts = ngram_shards.counts_to_share(blocks, shared.value)
-        shard = pa.repeat(blocks["shard"][0], len(keys))
-        return pa.table({"shard": shard, "key": keys, "count": counts})
-
-    def build_shard(blocks: pa.Table, totals: pa.Table) -> pa.Table:
-        trie = ngram_shards.build_trie(blocks, totals, shared.value)
-        write_arrays(trie, _shard_path(folder, blocks["shard"][0].as_py()))
-        return blocks.select(["shard"])[:1]
-
-    # An empty block makes sure that every shard gets its file.
-    schema = "shard int, grams binary, counts binary"
-    empty = spark.range(header.routing.n_shards).selectExpr("int(id)", "X''", "X''")
-    blocks = map_batches(texts, count_grams, schema).union(empty)
-    # Both uses of the blocks read the same shuffle.
-    own = blocks.groupBy("shard").applyInArrow(share_counts, "shard int, key bigint, count bigint")
+        trie = pa.repeat(blocks["trie"][0], len(keys))
+        return pa.table({"trie": trie, "key": keys, "count": counts})
+
+    def build_trie(blocks: pa.Table, totals: pa.Table) -> pa.Table:
+        path = _trie_path(folder, blocks["trie"][0].as_py())
+        make_folder(path.rpartition("/")[0])
+        write_arrays(ngram_shards.build_trie(blocks, totals, shared.value), path)
+        return blocks.select(["trie"])[:1]
+
+    # An empty block makes sure that every trie gets its file.
+    numbers = spark.range(HOT_TRIE, int(header.routing.first_trie[-1]))
+    blocks = _counted_blocks(texts, shared).union(numbers.selectExpr("int(id)", "0L", "X''", "X''"))
+    # Both uses of the blocks read the same shuffle. A key has one row per trie that holds it.
+    own = blocks.groupBy("trie").applyInArrow(share_counts, "trie int, key bigint, count bigint")
     totals = own.withColumn("count", F.sum("count").over(Window.partitionBy("key")))
-    shards = blocks.groupBy("shard").cogroup(totals.where("count > 1").groupBy("shard"))
-    shards.applyInArrow(build_shard, "shard int").write.format("noop").mode("append").save()
+    tries = blocks.groupBy("trie").cogroup(totals.where("count > 1").groupBy("trie"))
+    tries.applyInArrow(build_trie, "trie int").write.format("noop").mode("append").save()
 
 
-def _shard_path(folder: str, shard: int) -> str:
-    return f"{folder}/shard-{shard:08d}.trie"
+def _trie_path(folder: str, trie: int) -> str:
+    if trie == HOT_TRIE:
+        return f"{folder}/hot.trie"
+    return f"{folder}/{trie // _TRIES_PER_FOLDER:05d}/{trie:09d}.trie"
 
 
 class LanguageModel:
@@ -188,9 +225,15 @@ class LanguageModel:
 
         def answer(batches: Batches) -> Batches:
             header = map_arrays(ModelHeader, f"{folder}/{_HEADER_FILE}")
+            hot = map_arrays(NGramTrie, _trie_path(folder, HOT_TRIE))
+
+            def tries_of(shard: int) -> list[NGramTrie]:
+                own = header.routing.tries_of(shard)
+                return [*(map_arrays(NGramTrie, _trie_path(folder, trie)) for trie in own), hot]
+
             parts = (
-                ngram_shards.answers(blocks, map_arrays(NGramTrie, _shard_path(folder, n)), header)
-                for n, blocks in _by_shard(batches)
+                ngram_shards.answers(blocks, tries_of(shard), header)
+                for shard, blocks in _by_shard(batches)
             )
             return (ngram_shards.figure_blocks(f, n_groups) for f in ngram_shards.summed(parts))
 

@@ -32,13 +32,12 @@ from starsift.llm.arrays.ngram_trie import (
 from starsift.llm.arrays.ragged import (
     Ragged,
     from_varints,
-    offsets_of,
     run_starts,
     sort_with_order,
     to_varints,
 )
 from starsift.llm.arrays.words import scramble
-from starsift.llm.ngrams import END, START, Routing, extend_path, padded, paths_of
+from starsift.llm.ngrams import END, HOT_TRIE, START, Routing, extend_path, padded, paths_of
 from starsift.llm.tasks import slices
 
 # Every word, and one more for all unknown ones, counts this much before it is seen.
@@ -80,7 +79,7 @@ class _Context(NamedTuple):
 
 @dataclass(frozen=True)
 class ModelHeader:
-    """The part of a model that all tasks map; its size is bounded, whatever the corpus."""
+    """The part of a model that all tasks map; it is bounded, but for one number per shard."""
 
     order: int
     smoothing: Smoothing
@@ -103,20 +102,25 @@ def _as_blocks(rows: Ragged, bounds: np.ndarray) -> pa.Array:
 
 
 def counted_blocks(texts: pa.Array, header: ModelHeader) -> pa.RecordBatch:
-    """One row per shard, with a batch's distinct n-grams and their counts."""
+    """One row per trie, with a batch's distinct n-grams and their counts."""
     routing = header.routing
     coded = routing.code_grams(texts, header.order)
     mixed, identity = scramble(coded.codes), 0
     for column in coded.grams.T:
         identity = extend_path(identity, mixed[column])
-    # Sorting by part of the hash may leave a few copies apart; their shard adds those up.
-    keys, order = sort_with_order((routing.shards(coded) << 20) | (identity >> 44).view(np.int64))
+    tries = shards = routing.shards(coded)
+    if routing.first_trie[-1] > routing.n_shards:
+        first, end = routing.first_trie[shards], routing.first_trie[shards + 1]
+        tries = first + (identity >> 1).view(np.int64) % (end - first)
+    # Sorting by part of the hash may leave a few copies apart; their trie adds those up.
+    keys, order = sort_with_order((tries << 20) | (identity >> 44).view(np.int64))
     firsts = np.flatnonzero(run_starts(identity[order]))
-    rows, shards, counts = order[firsts], keys[firsts] >> 20, np.diff(firsts, append=len(order))
+    rows, tries, counts = order[firsts], keys[firsts] >> 20, np.diff(firsts, append=len(order))
 
-    bounds = _block_bounds(shards)
+    bounds = _block_bounds(tries)
     return pa.record_batch({
-        "shard": shards[bounds[:-1]].astype(np.int32),
+        "trie": tries[bounds[:-1]].astype(np.int32),
+        "n_grams": np.diff(bounds),
         "grams": _as_blocks(coded.spelled(rows), bounds),
         "counts": _as_blocks(to_varints(counts), bounds),
     })
@@ -130,27 +134,36 @@ def _unpacked(blocks: pa.ChunkedArray) -> Ragged:
 
 
 def _counted_grams(blocks: pa.Table, header: ModelHeader) -> tuple[np.ndarray, np.ndarray]:
-    """A shard's n-grams and counts, then the hot suffixes, which every shard has, with zeros."""
-    hot = np.vstack([padded(rows, header.order) for rows in header.routing.hot_suffixes()])
-    grams = np.vstack([_unpacked(blocks["grams"]).values.reshape(-1, header.order), hot])
-    return grams, np.pad(_unpacked(blocks["counts"]).values, (0, len(hot)))
+    """A trie's n-grams and counts. That of the hot suffixes has counted nothing itself."""
+    if blocks["trie"][0].as_py() == HOT_TRIE:
+        hot = np.vstack([padded(rows, header.order) for rows in header.routing.hot_suffixes()])
+        return hot, np.zeros(len(hot), np.int64)
+    grams = _unpacked(blocks["grams"]).values.reshape(-1, header.order)
+    return grams, _unpacked(blocks["counts"]).values
+
+
+def _suffix_keys(suffixes: np.ndarray) -> np.ndarray:
+    """Negative numbers, which no word's code is."""
+    return ~(paths_of(suffixes).to_numpy() >> 1).view(np.int64)
 
 
 def counts_to_share(blocks: pa.Table, header: ModelHeader) -> tuple[np.ndarray, np.ndarray]:
-    """A shard's own counts, even zeros, of all whose total it needs and the header does not have.
+    """Keys and own counts, even zeros, of what a trie holds but may not have counted in full.
 
-    The key of a rare word is its code, and those of the hot suffixes are -1, -2 and so on.
+    Those are its rare words and its hot suffixes, or all its suffixes if it is a part of a shard.
     """
     grams, counts = _counted_grams(blocks, header)
     hashed = np.flatnonzero(grams >= FIRST_HASHED_CODE)
     rows, back = np.divmod(hashed, header.order)
-    rare_words, place = np.unique(grams.take(hashed), return_inverse=True)
-    own = [np.bincount(place, counts[rows] * (back == 0))]
-    for suffixes in header.routing.hot_suffixes()[1:]:
-        found = pc.index_in(paths_of(grams[:, : suffixes.shape[1]]), paths_of(suffixes))
-        own.append(np.bincount(found.fill_null(len(suffixes)), counts, len(suffixes) + 1)[:-1])
-    own = np.concatenate(own).astype(np.int64)
-    return np.append(rare_words, ~np.arange(len(own) - len(rare_words))), own
+    keys, own = [grams.take(hashed)], [counts[rows] * (back == 0)]
+    for hot in header.routing.hot_suffixes()[1:]:
+        suffixes, shared = _suffix_keys(grams[:, : hot.shape[1]]), slice(None)
+        if header.routing.is_whole_shard(blocks["trie"][0].as_py()):
+            shared = np.flatnonzero(pc.is_in(suffixes, pa.array(_suffix_keys(hot))))
+        keys.append(suffixes[shared])
+        own.append(counts[shared])
+    distinct_keys, place = np.unique(np.concatenate(keys), return_inverse=True)
+    return distinct_keys, np.bincount(place, np.concatenate(own)).astype(np.int64)
 
 
 def build_trie(blocks: pa.Table, totals: pa.Table, header: ModelHeader) -> NGramTrie:
@@ -158,14 +171,11 @@ def build_trie(blocks: pa.Table, totals: pa.Table, header: ModelHeader) -> NGram
     order, smoothing, routing = header.order, header.smoothing, header.routing
     grams, own_counts = _counted_grams(blocks, header)
     codes, words = number_words(grams)
-    hot_before = offsets_of([len(suffixes) for suffixes in routing.hot_suffixes()])
-    first_hot_row = len(words) - hot_before[-1] + hot_before
 
     key, total = totals["key"].to_numpy(), totals["count"].to_numpy()
-    word_count, hot_count = np.ones(len(codes), np.int64), np.zeros(len(words), np.int64)
+    word_count = np.ones(len(codes), np.int64)
     word_count[codes < FIRST_HASHED_CODE] = routing.count_of_code[codes[codes < FIRST_HASHED_CODE]]
     word_count[np.searchsorted(codes, key[key > 0])] = total[key > 0]
-    hot_count[first_hot_row[1] + ~key[key < 0]] = total[key < 0]
 
     # What follows the end token is the start of the next text.
     opening = _Context()
@@ -179,10 +189,11 @@ def build_trie(blocks: pa.Table, totals: pa.Table, header: ModelHeader) -> NGram
             mass, ends_text = header.word_probability(count), codes[nodes.words] == END
             back_off = np.where(ends_text, opening.scale, 1.0)
         else:
-            count = np.bincount(nodes.node_of_row, own_counts)
+            count = np.maximum(np.bincount(nodes.node_of_row, own_counts), 1)
             if depth < order - 1:
-                hot = slice(*first_hot_row[depth : depth + 2])
-                count[nodes.node_of_row[hot]] = hot_count[hot]
+                place = pc.index_in(_suffix_keys(grams[:, : depth + 1]), pa.array(key[key < 0]))
+                shared = nodes.node_of_row[np.flatnonzero(place.is_valid())]
+                count[shared] = total[key < 0][place.drop_null().to_numpy()]
             history = history.at(nodes.parents).extended(word_count[nodes.words], smoothing)
             mass = mass[nodes.parents] + history.weight * count
             back_off, ends_text = back_off[nodes.parents], ends_text[nodes.parents]
@@ -209,13 +220,13 @@ def questions(batch: pa.RecordBatch, header: ModelHeader) -> pa.RecordBatch:
     })
 
 
-def answers(blocks: pa.Table, trie: NGramTrie, header: ModelHeader) -> np.ndarray:
+def answers(blocks: pa.Table, tries: Iterable[NGramTrie], header: ModelHeader) -> np.ndarray:
     """What one shard's n-grams add to the ``FIGURES`` of each document."""
     changes = _unpacked(blocks["doc_ids"])
     doc_ids = np.bitwise_xor.accumulate(changes.values)
     doc_ids ^= np.repeat(np.append(0, doc_ids)[changes.offsets[:-1]], changes.lengths)
     grams = _unpacked(blocks["grams"]).values.reshape(-1, header.order)
-    counts, values = trie.look_up(grams, unknown=math.log10(header.word_probability(0)))
+    counts, values = _longest_known(grams, tries, unknown=math.log10(header.word_probability(0)))
 
     starts = np.flatnonzero(run_starts(doc_ids))
     figures = np.empty(len(starts), FIGURES)
@@ -227,6 +238,21 @@ def answers(blocks: pa.Table, trie: NGramTrie, header: ModelHeader) -> np.ndarra
     return figures
 
 
+def _longest_known(
+    grams: np.ndarray, tries: Iterable[NGramTrie], unknown: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each further trie is asked only about the n-grams that are not yet known in full."""
+    first, *others = tries
+    counts, values, lengths = best = first.look_up(grams, unknown)
+    for trie in others:
+        rows = np.flatnonzero(lengths < grams.shape[1])
+        found = trie.look_up(grams[rows], unknown)
+        is_longer = found[-1] > lengths[rows]
+        for so_far, now in zip(best, found):
+            so_far[rows[is_longer]] = now[is_longer]
+    return counts, values
+
+
 def summed(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     """Add up ``FIGURES`` by document, as many at a time as a task can safely hold."""
     held, size = [], 0

@@ -4,7 +4,8 @@ Tokens are the words between ASCII white space, lower-cased in A-Z, and one end
 word is known by a 62-bit hash. Frequent words also have short codes, which only saves space.
 
 An n-gram lives in the shard of its latest word, with all its suffixes. If a suffix is so hot that
-it would swamp a shard, the word before it helps to choose, and every shard is told its total.
+it would swamp a shard, the word before it helps to choose, and the suffix is also kept in one small
+trie that all tasks consult. A shard that is too large even so is split into several tries.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from starsift.llm.arrays.words import hash_words, scramble
 # Codes of the filler behind a short suffix, and of what comes before and after a text.
 NO_WORD, START, END = 0, 1, 2
 FIRST_WORD_CODE = 3
+# The number of the trie of hot suffixes.
+HOT_TRIE = -1
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, Ragged]:
@@ -60,14 +63,28 @@ def paths_of(suffixes: np.ndarray) -> pa.Array:
 
 @dataclass(frozen=True)
 class Routing:
-    """What every task must know of a corpus. ``hot[k]`` has the suffixes of ``k + 1`` codes."""
+    """What every task must know of a corpus. ``hot[k]`` has the suffixes of ``k + 1`` codes.
 
-    n_shards: int
+    The tries of shard ``s`` are those from ``first_trie[s]`` up to ``first_trie[s + 1]``.
+    """
+
+    first_trie: np.ndarray
     frequent_hashes: np.ndarray
     frequent_codes: np.ndarray
     count_of_code: np.ndarray
     hot: list[np.ndarray]
 
+    @property
+    def n_shards(self) -> int:
+        return len(self.first_trie) - 1
+
+    def tries_of(self, shard: int) -> range:
+        return range(*self.first_trie[shard : shard + 2])
+
+    def is_whole_shard(self, trie: int) -> bool:
+        shard = np.searchsorted(self.first_trie, trie, side="right") - 1
+        return trie != HOT_TRIE and len(self.tries_of(shard)) == 1
+
     def hot_suffixes(self) -> list[np.ndarray]:
         """For each length, a row of codes per hot suffix."""
         return [codes.reshape(-1, length) for length, codes in enumerate(self.hot, start=1)]

@@ -68,6 +68,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(model.header.n_tokens).cast("bigint").alias("train_tokens"),
         "base_score",
         "score",
+        (F.col("score") / F.col("n_tokens")).alias("score_per_token"),
     )
 
 

@@ -5,7 +5,9 @@ import zlib
 
 import pytest
 
-from starsift.llm import queries
+from starsift.llm import language_model, queries
+from starsift.llm.arrays.files import map_arrays
+from starsift.llm.arrays.ngram_trie import NGramTrie
 from starsift.llm.language_model import LanguageModel, train_model
 from tests.llm.brute_force import START, NGramModel
 from tests.llm.corpus import DOCUMENTS, documents, odd_texts, prose
@@ -61,12 +63,27 @@ def test_a_pair_that_fills_the_corpus_is_spread_and_still_counted_exactly(spark,
     chance = random.Random(2)
     texts = [" of the ".join(prose(chance, 60).split()) for _ in range(100)]
     model = train_model(documents(spark, texts), tmp_path, tokens_per_shard=2000)
-    sizes = [file.stat().st_size for file in tmp_path.glob("*.trie")]
+    sizes = [file.stat().st_size for file in tmp_path.glob("*/*.trie")]
     assert len(sizes) >= 8 and max(sizes) < 1.5 * min(sizes)
     found = dicts(model.score(documents(spark, texts[:1])))
     assert_scored_as(found[0], NGramModel(texts).figures(texts[0]))
 
 
+@pytest.mark.parametrize("most_hot", [0, 2])
+def test_tries_stay_bounded_when_hot_suffixes_go_unlisted(spark, tmp_path, monkeypatch, most_hot):
+    monkeypatch.setattr(language_model, "MAX_HOT_SUFFIXES", most_hot)
+    texts = [" ".join(f"w{100 * row + n} of the" for n in range(100)) for row in range(40)]
+    model = train_model(documents(spark, texts), tmp_path, tokens_per_shard=500)
+    tries = [map_arrays(NGramTrie, str(file)) for file in tmp_path.glob("*/*.trie")]
+    # 4,000 different trigrams end in "of the".
+    assert max(trie.levels[-1].labels.length for trie in tries) < 800
+
+    asked = [texts[0], "unseen of the", "the of w7 the of unseen the"]
+    found, expected = dicts(model.score(documents(spark, asked))), NGramModel(texts)
+    for row in found:
+        assert_scored_as(row, expected.figures(asked[row["doc_id"]]))
+
+
 def test_rows_that_share_an_id_or_have_none_add_up(spark, tmp_path):
     ids = [None, None, 7, 7, -3, 2**63 - 1]
     rows = frame(spark, DOCUMENTS, [(doc_id, "a b") for doc_id in ids])
