@@ -53,6 +53,7 @@ class QualityModel:
 
         A null text is scored as an empty one, and null is a value of metadata like any other.
         Nothing else about a row matters, so equal texts with equal metadata get equal scores.
+        An empty table has no scores.
         """
         shared = documents.sparkSession.sparkContext.broadcast(self)
 
@@ -64,7 +65,7 @@ class QualityModel:
         return batched(quality, "double", *inputs, budget=_SLICE_BYTES)
 
     def keep(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """The rows that score ``threshold`` or more, with all their columns."""
+        """The whole rows that score ``threshold`` or more. An empty table stays empty."""
         return documents.where(self.score(documents) >= threshold)
 
     def save(self, folder: str) -> str:

@@ -216,7 +216,8 @@ def compile_lexicon(
 class WordCodec:
     """Columns that agree with the ``tokenizers`` library, id for id and character for character.
 
-    They depend on one value each, so ids, repeated rows and other columns make no difference.
+    They depend on one value each, so ids, repeated rows and other columns make no difference, and
+    an empty table stays empty.
     """
 
     definition: Broadcast[bytes]

@@ -67,6 +67,37 @@ def rule_counts(text: str | None) -> dict[str, int]:
     }
 
 
+def word_hash(word: str) -> int:
+    def mix(value: int) -> int:
+        value = (value + 0x9E3779B97F4A7C15) % 2**64
+        for shift, factor in (30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB):
+            value = (value ^ value >> shift) * factor % 2**64
+        return value ^ value >> 31
+
+    data = word.encode()
+    pieces = [data[start : start + 8].rjust(8, b"\0") for start in range(0, len(data), 8)]
+    mixed = [mix(int.from_bytes(piece, "little") ^ mix(n)) for n, piece in enumerate(pieces)]
+    return mix(sum(mixed) + len(data))
+
+
+def quality_features(text: str, buckets: int) -> list[tuple[int, float]]:
+    """The index and value of twelve statistics, and then of the hashed words."""
+    words, data, lines = lower_words(text), text.encode(), list(filter(None, text.split("\n")))
+    n_words, n_lines = max(len(words), 1), max(len(lines), 1)
+    counts = Counter(12 + word_hash(word) % buckets for word in words)
+    symbols = set(string.punctuation) - set(".,;:!?")
+    classes = string.ascii_uppercase, string.digits, ".,;:", "!?", symbols
+    shares = [sum(map(text.count, members)) / max(len(data), 1) for members in classes] + [
+        sum(a == b for a, b in zip(words, words[1:])) / n_words,
+        sum((count / n_words) ** 2 for count in counts.values()),
+        (len(lines) - len(set(lines))) / n_lines,
+    ]
+    sizes = [math.log1p(size) / 10 for size in (len(words), len(data) / n_words, n_words / n_lines)]
+    statistics = [*map(math.sqrt, shares), 1 - len(counts) / n_words, *sizes]
+    hashed = [(index, math.sqrt(count / n_words)) for index, count in counts.items()]
+    return [(index, 3 * value) for index, value in enumerate(statistics)] + hashed
+
+
 class NGramModel:
     """Conditional probabilities straight from counts, with nothing folded or quantised."""
 

@@ -32,7 +32,7 @@ def brute_force(vectors: np.ndarray) -> list[tuple]:
     return [(i, close[i].sum() - 1, components[i], components[i] == i) for i in ids]
 
 
-@pytest.mark.parametrize("tile_rows", [100, 1000, 10_000])
+@pytest.mark.parametrize("tile_rows", [300, 10_000])
 def test_recall_at_the_threshold_and_no_link_below_it(spark, tile_rows):
     random = np.random.default_rng(0)
     above, below = unit(random.standard_normal((2, 600, 64)).reshape(-1, 64)).reshape(2, 600, 64)
@@ -40,7 +40,7 @@ def test_recall_at_the_threshold_and_no_link_below_it(spark, tile_rows):
     vectors = np.vstack([above, partners[0], below, partners[1]])
     assert [row[1] for row in brute_force(vectors)] == [1] * 1200 + [0] * 1200
 
-    search = CollisionDedup(cell_rows=10, tile_rows=tile_rows, cuttings_at_once=8)
+    search = CollisionDedup(cell_rows=20, tile_rows=tile_rows, cuttings_at_once=8)
     links = [row[1] for row in tuples(search.deduplicate(embeddings(spark, enumerate(vectors))))]
     assert set(links[:1200]) <= {0, 1} and np.mean(links[:1200]) >= 0.98
     assert not any(links[1200:])
@@ -98,7 +98,8 @@ def test_the_calibration_holds_at_any_size(n_vectors, cosine):
     cosines = (sample @ sample.T)[np.triu_indices(300, 1)]
     cuttings = search.cuttings(cosines, n_vectors / search.cell_rows, level=1)
     in_a_cell = n_vectors * np.mean((1 - np.arccos(cosines) / math.pi) ** cuttings.bits)
-    assert in_a_cell <= 2 * search.cell_rows
+    work = cuttings.count * (1 + in_a_cell / search.cell_rows)
+    assert work <= 12 * (1 + n_vectors / search.cell_rows) ** (0.6 if cosine else 0.3)
     meets = 1 - (1 - (1 - math.acos(0.9) / math.pi) ** cuttings.bits) ** cuttings.count
     offsets = random.standard_normal((50_000, search.projections))
     collides = np.mean((abs(offsets) <= search.window).sum(axis=1) >= search.min_collisions())

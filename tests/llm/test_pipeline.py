@@ -19,10 +19,12 @@ def write_folder(spark, folder, rows, labels) -> str:
 def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path, byte_ids):
     chance = random.Random(0)
     clean = {doc_id: prose(chance, chance.randint(60, 700)) for doc_id in range(150)}
+    clean[150] = prose(chance, 150_000)
     # The junk and the spam are made up for the test.
     junk = {n: prose(chance, 60).replace(" ", "### ") for n in range(200, 230)}
     spam = {n: prose(chance, 60).replace(" ", " buy pills ") for n in range(300, 330)}
     copies = {400: clean[0], 401: clean[0], 402: clean[1].replace(" ", "  "), None: clean[2]}
+    copies[403] = f"{clean[150]} edited"
     unusable = {500: None, 501: "", 502: "too short"}
     rows = [*(clean | junk | spam | copies | unusable).items(), (3, clean[3])]
     labels = [(doc_id, int(doc_id in clean)) for doc_id in clean | junk | spam if doc_id % 5]

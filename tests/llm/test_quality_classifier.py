@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starsift.llm import queries
 from starsift.llm.quality_classifier import QualityModel, train_classifier
 from starsift.llm.text_features import N_STATISTICS, features_of
+from tests.llm.brute_force import quality_features
 from tests.llm.corpus import DOCUMENTS, documents, odd_texts, prose
 from tests.tables import dicts, frame, tuples
 
@@ -33,6 +34,17 @@ def test_the_sum_of_squares_equals_the_sum_over_all_pairs():
         assert found == pytest.approx(1 / (1 + np.exp(-log_odds)), abs=1e-5)
 
 
+def test_scores_equal_plain_python_from_the_text_on(spark):
+    parameters = np.random.default_rng(1).normal(0, 0.15, 4 * (N_STATISTICS + 64 + 1))
+    model, texts = QualityModel(64, [], parameters.astype(np.float32)), [*odd_texts(), "a\nb\na"]
+    weights, factors = model.matrix[0], model.matrix[1:].T
+    for text, found in zip(texts, scores(model, documents(spark, texts)), strict=True):
+        features = quality_features(text or "", 64)
+        pairs = sum(factors[i] @ factors[j] * x * y for (i, x), (j, y) in combinations(features, 2))
+        log_odds = weights[-1] + sum(weights[i] * x for i, x in features) + pairs
+        assert found == pytest.approx(1 / (1 + np.exp(-log_odds)), abs=1e-5)
+
+
 def test_features_do_not_depend_on_the_rest_of_the_batch():
     texts = [text or "" for text in odd_texts()]
     together = features_of(pa.array(texts), pa.array([""] * len(texts)), 1024)
