@@ -16,7 +16,7 @@ from starsift.jobs.results import JobResult, write_reports
 from starsift.learning.clusters import cluster_complaints, describe_clusters
 from starsift.learning.evaluation import label_quality, ranking_quality
 from starsift.learning.naive_bayes import NaiveBayes
-from starsift.learning.topics import discover_topics
+from starsift.learning.topics import SETTLED_SHARE, discover_topics
 from starsift.operators.scaling import lookup, spread
 from starsift.sources.datasets import write_dataset
 from starsift.sources.scratch import stage
@@ -96,4 +96,6 @@ def run_topic_discovery(
     reports = write_reports(scored.sparkSession, output_folder, topics=lambda: found.topics)
     mixes = write_dataset(found.mixes, f"{output_folder}/mixes.parquet")
     named = lookup(mixes, reports["topics"], ["topic"], "left")
-    return JobResult(named.select("review_id", "topic", "topic_terms", "topic_mix"), reports)
+    note = f"The topics had not settled: the last pass still moved {found.moved:.1%} of the words"
+    notes = [note] if found.moved >= SETTLED_SHARE else []
+    return JobResult(named.select("review_id", "topic", "topic_terms", "topic_mix"), reports, notes)

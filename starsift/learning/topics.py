@@ -25,6 +25,9 @@ from starsift.sources.workers import ship_library
 
 HASH_BUCKETS = 1 << 17
 
+# The fit has settled once a pass moves less than this share of all words to other topics.
+SETTLED_SHARE = 0.002
+
 # Each review's mix is refined this many times in a pass.
 _MIX_STEPS = 12
 # What every bucket counts for in every topic before any word is seen.
@@ -36,11 +39,12 @@ class Topics:
     """``topics`` has each ``topic`` from 1, its ``share`` of all words and its ``topic_terms``.
 
     ``mixes`` has each ``review_id`` with its main ``topic`` and its ``topic_mix``; both are null
-    for a review without words.
+    for a review without words. ``moved`` is the share of words that the last pass still moved.
     """
 
     topics: DataFrame
     mixes: DataFrame
+    moved: float
 
 
 def discover_topics(
@@ -51,7 +55,7 @@ def discover_topics(
     passes: int = 20,
     buckets: int = HASH_BUCKETS,
 ) -> Topics:
-    """Fit ``k`` topics to all words of all distinct reviews."""
+    """Fit ``k`` topics to all words of all distinct reviews, in ``passes`` passes at most."""
 
     def bucket_of(word: Column) -> Column:
         return F.pmod(F.hash(word), F.lit(buckets))
@@ -62,9 +66,13 @@ def discover_topics(
     reviews = spread(scored).select("review_id", found).distinct()
     reviews = stage(reviews.withColumn("buckets", F.transform("words", bucket_of)))
 
-    counts = np.random.default_rng(0).gamma(100, 0.01, (buckets, k))
+    counts, moved = np.random.default_rng(0).gamma(100, 0.01, (buckets, k)), 1.0
     for _ in range(passes):
-        counts = _expected_counts(reviews.select("buckets"), counts)
+        earlier, counts = counts, _expected_counts(reviews.select("buckets"), counts)
+        moved = float(np.maximum(counts - earlier, 0).sum() / max(counts.sum(), 1))
+        # The first pass starts from made-up counts, which have another total.
+        if moved < SETTLED_SHARE and np.isclose(counts.sum(), earlier.sum()):
+            break
     shared = spark.sparkContext.broadcast(_word_weights(counts))
 
     def mix_of(cells: pa.Array) -> pa.Array:
@@ -88,7 +96,7 @@ def discover_topics(
     )
     leading = top_k(weighted, ["topic"], [F.desc("weight"), "term"], terms_per_topic)
     sizes = weighted.groupBy("topic").agg((F.sum("weight") / float(counts.sum())).alias("share"))
-    return Topics(sizes.join(term_lists(leading, ["topic"], "topic_terms"), "topic"), mixes)
+    return Topics(sizes.join(term_lists(leading, ["topic"], "topic_terms"), "topic"), mixes, moved)
 
 
 def _expected_counts(reviews: DataFrame, counts: np.ndarray) -> np.ndarray:

@@ -217,6 +217,7 @@ def test_planted_topics_are_recovered_in_any_script_however_rare_their_words(spa
     rows = scored(spark, [(text, 3, None) for text in [*texts, "once1", "好"]])
     job = train.run_topic_discovery(rows, [], tmp_path, k=3)
 
+    assert not job.notes and topics.discover_topics(rows, [], 3, passes=2).moved > 0.002
     listed = dicts(job.reports["topics"])
     assert sorted(sorted(row["topic_terms"]) for row in listed) == subjects
     assert sum(row["share"] for row in listed) == pytest.approx(1)
