@@ -3,8 +3,9 @@
 Each stage takes a session, all documents that the stage before it kept, and the folder of tables.
 The three filters return whole rows, with any extra columns, and an empty table stays empty. Null
 and empty texts go at the first stage and repeated rows at the third, and long texts are read whole.
-A row without an id is treated like any other. The operators' own docstrings say what each does with
-such rows when it is used alone.
+A row without an id is treated like any other. A document right at a cutoff or threshold stays, of
+equal texts the smallest id stays, and pieces of equal length take their places by a hash of their
+id. The operators' own docstrings say what each does with such rows when it is used alone.
 """
 
 from __future__ import annotations
