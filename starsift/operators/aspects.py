@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from starsift.functions.labels import compound_label
 from starsift.functions.text import clauses
+from starsift.operators.keyword_index import ThemeMatcher
 from starsift.operators.lexicon import Lexicon
-from starsift.operators.themes import ThemeRules
 
 # Lexicon scores have four decimals, so as multiples of their last digit they add up exactly.
 _SCORE_UNITS = 10_000
 
 
-def aspect_sentiment(reviews: DataFrame, lexicon: Lexicon, themes: ThemeRules) -> DataFrame:
+def aspect_sentiment(reviews: DataFrame, lexicon: Lexicon, themes: ThemeMatcher) -> DataFrame:
     """Per ``row_no`` and ``theme``: its number of ``clauses``, their mean score and its label.
 
     Each clause gets a theme and a lexicon score as if it were a review of its own, so in "easy to

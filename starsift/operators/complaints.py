@@ -12,9 +12,9 @@ from starsift.functions.dates import utc_day
 from starsift.functions.labels import NEGATIVE, is_complaint, is_labelled, is_low_rated
 from starsift.functions.numbers import nan_to_null
 from starsift.functions.text import is_blank, mentioned, ngrams, words
+from starsift.operators.keyword_index import ThemeMatcher
 from starsift.operators.ranking import first_per_key, top_k
 from starsift.operators.scopes import themed, with_bank
-from starsift.operators.themes import ThemeRules
 
 ACCESS_KEYWORDS = ("login", "otp", "password")
 
@@ -91,12 +91,13 @@ def recurring(
 
 
 def unthemed_phrases(
-    scored: DataFrame, rules: ThemeRules, stop_words: Collection[str], k: int = 100
+    scored: DataFrame, rules: ThemeMatcher, stop_words: Collection[str], k: int = 100
 ) -> DataFrame:
     """The ``k`` word pairs found in most low-rated reviews that no theme keyword matches."""
-    is_missed = rules.best("review_text")["score"] == 0
+    low_rated = rules.assign(scored.where(is_low_rated()), "review_text", score="_score")
+    is_missed = F.col("_score") == 0
     phrases = F.when(is_missed, F.array_distinct(ngrams(words("review_text", stop_words), 2, 2)))
-    found = scored.where(is_low_rated()).select("bank", F.explode(phrases).alias("phrase"))
+    found = low_rated.select("bank", F.explode(phrases).alias("phrase"))
     counts = found.groupBy("phrase").agg(
         F.count("*").alias("review_count"), F.count_distinct("bank").alias("bank_count")
     )

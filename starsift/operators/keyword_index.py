@@ -13,11 +13,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.defaults import GENERAL_THEME
-from starsift.functions import ColumnOrName
+from starsift.functions import ColumnOrName, as_column
 from starsift.functions.text import normalize
-from starsift.operators.scaling import BROADCAST_BYTES, collect_settings, lookup, spread
-from starsift.operators.themes import ThemeRules
+from starsift.operators.scaling import (
+    BROADCAST_BYTES,
+    collect_settings,
+    collect_up_to,
+    lookup,
+    spread,
+)
+from starsift.operators.themes import ThemeRules, keyword_rows, tally_hits, with_best_theme
 from starsift.sources.scratch import ScratchTable, stage
 
 # Up to this many keywords, testing them all within the row is cheaper than the index's shuffles.
@@ -28,21 +33,21 @@ GRAM_SIZES = (8, 4, 2, 1)
 _ENTRY_BYTES = 48
 
 
-def theme_matcher(rules: DataFrame) -> ThemeRules | KeywordIndex:
+def theme_matcher(rules: DataFrame) -> ThemeMatcher:
     """Whichever suits the size of a table of ``theme``, ``theme_order`` and ``keywords``."""
-    listed = rules.select(F.explode("keywords")).limit(MAX_INLINE_KEYWORDS + 1).count()
-    return KeywordIndex(rules) if listed > MAX_INLINE_KEYWORDS else ThemeRules.from_table(rules)
+    rows = collect_up_to(keyword_rows(rules), MAX_INLINE_KEYWORDS)
+    return KeywordIndex(rules) if rows is None else ThemeRules.from_rows(rows)
 
 
 class KeywordIndex:
-    """Gives the same themes as ``ThemeRules``, for a table of any size.
+    """Has the methods of ``ThemeRules`` that take tables, and their results, for any dictionary.
 
     A theme may have many rows, and then takes precedence by its smallest ``theme_order``.
     """
 
     def __init__(self, rules: DataFrame):
         self._themes = stage(rules.groupBy("theme").agg(F.min("theme_order").alias("theme_order")))
-        listed = rules.select("theme", F.explode("keywords").alias("keyword"))
+        listed = keyword_rows(rules).drop("theme_order")
         with ScratchTable(spread(listed).where(F.col("keyword") != "").distinct()) as keywords:
             filed = keywords.join(_rarest_grams(keywords.select("keyword").distinct()), "keyword")
             self.entries = stage(lookup(filed, self._themes, ["theme"]))
@@ -56,22 +61,26 @@ class KeywordIndex:
         in_order = self._themes.orderBy("theme_order", "theme")
         return [row.theme for row in collect_settings(in_order, "themes")]
 
-    def assign(self, rows: DataFrame, text: ColumnOrName = "review") -> DataFrame:
-        """Add ``identified_theme``, which is the general theme where no keyword matches."""
-        standing = F.struct(-F.size("matched"), "theme_order", "theme")
-        best = self._matches(rows, text).groupBy("_digest").agg(
-            F.min_by("theme", standing).alias("_theme")
-        )
-        themed = _attach(rows, text, best, "left")
-        theme = F.coalesce("_theme", F.lit(GENERAL_THEME))
-        return themed.withColumn("identified_theme", theme).drop("_theme")
+    def assign(
+        self, rows: DataFrame, text: ColumnOrName = "review", score: str | None = None
+    ) -> DataFrame:
+        return with_best_theme(_attach(rows, text, _best(self._hits(rows, text)), "left"), score)
 
     def scores(self, rows: DataFrame, text: ColumnOrName = "review") -> DataFrame:
-        """One row per review and theme it touches, with the ``score`` and ``matched`` keywords."""
-        touched = _attach(rows, text, self._matches(rows, text).drop("theme_order"), "inner")
-        return touched.withColumn("score", F.size("matched"))
+        touched = _per_theme(self._hits(rows, text)).drop("theme_order")
+        return _attach(rows, text, touched, "inner")
+
+    def audit(self, rows: DataFrame, text: ColumnOrName = "review") -> DataFrame:
+        hits = self._hits(rows, text)
+        found = hits.groupBy("_digest", "theme", "keyword").agg(
+            F.bool_or("whole_word").alias("whole_word")
+        )
+        won = F.col("theme") == F.col("_best.theme")
+        judged = found.join(_best(hits), "_digest").withColumn("won", won).drop("_best")
+        per_review = _attach(rows.select(as_column(text).alias("text")), "text", judged, "inner")
+        return tally_hits(per_review, self.entries.select("theme", "keyword"))
 
-    def _matches(self, rows: DataFrame, text: ColumnOrName) -> DataFrame:
+    def _hits(self, rows: DataFrame, text: ColumnOrName) -> DataFrame:
         """Each distinct normalised text is searched once, however many reviews say the same.
 
         The index is broadcast in shards of a checked size, one pass for each, since shuffling the
@@ -86,9 +95,21 @@ class KeywordIndex:
                 stage(_verified(grams, self.entries.where(shard == number)))
                 for number in range(self._n_shards)
             ]
-        return reduce(DataFrame.union, hits).groupBy("_digest", "theme", "theme_order").agg(
-            F.sort_array(F.collect_set("keyword")).alias("matched")
-        )
+        return reduce(DataFrame.union, hits)
+
+
+ThemeMatcher = ThemeRules | KeywordIndex
+
+
+def _per_theme(hits: DataFrame) -> DataFrame:
+    matched = F.sort_array(F.collect_set("keyword")).alias("matched")
+    touched = hits.groupBy("_digest", "theme", "theme_order").agg(matched)
+    return touched.withColumn("score", F.size("matched"))
+
+
+def _best(hits: DataFrame) -> DataFrame:
+    best = F.min_by(F.struct("theme", "score"), F.struct(-F.col("score"), "theme_order", "theme"))
+    return _per_theme(hits).groupBy("_digest").agg(best.alias("_best"))
 
 
 def _with_grams(rows: DataFrame) -> DataFrame:
@@ -112,10 +133,15 @@ def _rarest_grams(keywords: DataFrame) -> DataFrame:
 
 
 def _verified(grams: DataFrame, entries: DataFrame) -> DataFrame:
-    start, keyword = F.col("place") - F.col("offset"), F.col("keyword").cast("binary")
-    stands_there = (start > 0) & (F.substring("text", start, F.octet_length("keyword")) == keyword)
-    hits = grams.join(F.broadcast(entries.drop("size")), "gram").where(stands_there)
-    return hits.select("_digest", "theme", "theme_order", "keyword")
+    start, length = F.col("place") - F.col("offset"), F.octet_length("keyword")
+    stands_there = F.substring("text", start, length) == F.col("keyword").cast("binary")
+    hits = grams.join(F.broadcast(entries.drop("size")), "gram").where((start > 0) & stands_there)
+
+    def is_edge(place: Column) -> Column:
+        return (place == 0) | F.substring("text", place, 1).isin(F.lit(b""), F.lit(b" "))
+
+    whole_word = (is_edge(start - 1) & is_edge(start + length)).alias("whole_word")
+    return hits.select("_digest", "theme", "theme_order", "keyword", whole_word)
 
 
 def _digest(plain: Column) -> Column:

@@ -11,9 +11,8 @@ from starsift.functions import ColumnOrName, labels
 from starsift.functions.numbers import stars
 from starsift.functions.text import is_blank, or_empty
 from starsift.operators.classifiers import Classifier
-from starsift.operators.keyword_index import KeywordIndex
+from starsift.operators.keyword_index import ThemeMatcher
 from starsift.operators.lexicon import Lexicon
-from starsift.operators.themes import ThemeRules
 
 # The input window of a model, in characters. The lexicon and the theme rules have none.
 MODEL_WINDOW = 512
@@ -68,7 +67,7 @@ class Tagger:
     """Gives reviews a sentiment and a theme. Without a ``model``, the lexicon labels them."""
 
     lexicon: Lexicon
-    themes: ThemeRules | KeywordIndex
+    themes: ThemeMatcher
     model: Classifier | None = None
 
     def tag(self, rows: DataFrame, text: ColumnOrName = "review") -> DataFrame:

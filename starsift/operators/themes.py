@@ -20,6 +20,28 @@ _WINNER = """if(
 )"""
 
 
+def keyword_rows(rules: DataFrame) -> DataFrame:
+    """A row of ``theme_order``, ``theme`` and ``keyword`` per keyword, or per theme without."""
+    return rules.select("theme_order", "theme", F.explode_outer("keywords").alias("keyword"))
+
+
+def with_best_theme(rows: DataFrame, score: str | None) -> DataFrame:
+    """Turn the struct ``_best`` into ``identified_theme``, and its score if that has a name."""
+    themed = rows.withColumn("identified_theme", F.coalesce("_best.theme", F.lit(GENERAL_THEME)))
+    if score:
+        themed = themed.withColumn(score, F.zeroifnull("_best.score"))
+    return themed.drop("_best")
+
+
+def tally_hits(hits: DataFrame, listed: DataFrame) -> DataFrame:
+    """Count ``hits`` and their flags. Each ``listed`` keyword gets a row, even one of zeros."""
+    return hits.unionByName(listed, allowMissingColumns=True).groupBy("theme", "keyword").agg(
+        F.count("won").alias("hits"),
+        F.count_if("whole_word").alias("whole_word_hits"),
+        F.count_if("won").alias("theme_wins"),
+    )
+
+
 class ThemeRules:
     """Themes in order of precedence, each with the keywords that point to it.
 
@@ -38,10 +60,13 @@ class ThemeRules:
     @classmethod
     def from_table(cls, rules: DataFrame) -> ThemeRules:
         """Rules from a table of ``theme``, ``theme_order`` and ``keywords``."""
-        listed = rules.select("theme_order", "theme", F.explode_outer("keywords"))
-        rows = sorted(collect_settings(listed, "theme keywords"), key=lambda row: row[:2])
+        return cls.from_rows(collect_settings(keyword_rows(rules), "theme keywords"))
+
+    @classmethod
+    def from_rows(cls, rows: Iterable[tuple]) -> ThemeRules:
+        """Rules from collected ``keyword_rows``."""
         keywords = {}
-        for _, theme, keyword in rows:
+        for _, theme, keyword in sorted(rows, key=lambda row: row[:2]):
             keywords.setdefault(theme, []).append(keyword)
         return cls(keywords)
 
@@ -57,9 +82,14 @@ class ThemeRules:
             'theme', {_WINNER}, 'score', coalesce(array_max($scores), 0)
         )""")
 
-    def assign(self, rows: DataFrame, text: ColumnOrName = "review") -> DataFrame:
-        """Add ``identified_theme``, which is the general theme where no keyword matches."""
-        return rows.withColumn("identified_theme", self.best(text)["theme"])
+    def assign(
+        self, rows: DataFrame, text: ColumnOrName = "review", score: str | None = None
+    ) -> DataFrame:
+        """Add ``identified_theme``, which is the general theme where no keyword matches.
+
+        ``score`` names one more column to add: how many of that theme's keywords match.
+        """
+        return with_best_theme(rows.withColumn("_best", self.best(text)), score)
 
     def scores(self, rows: DataFrame, text: ColumnOrName = "review") -> DataFrame:
         """One row per review and theme it touches, with the ``score`` and ``matched`` keywords."""
@@ -80,17 +110,7 @@ class ThemeRules:
                 'won', rule.theme = {_WINNER}
             ))
         ))""")
-        # Every keyword takes part once without flags, so that one that never fires shows zeros.
         listed = rows.sparkSession.tvf.inline(self._rules).select(
             "theme", F.explode("keywords").alias("keyword")
         )
-        return (
-            rows.select(F.inline(found))
-            .unionByName(listed, allowMissingColumns=True)
-            .groupBy("theme", "keyword")
-            .agg(
-                F.count("won").alias("hits"),
-                F.count_if("whole_word").alias("whole_word_hits"),
-                F.count_if("won").alias("theme_wins"),
-            )
-        )
+        return tally_hits(rows.select(F.inline(found)), listed)

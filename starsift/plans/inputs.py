@@ -10,11 +10,11 @@ from starsift.jobs.analyze import run_analysis
 from starsift.operators.classifiers import Classifier, WordWeights
 from starsift.operators.cleaning import clean
 from starsift.operators.dictionaries import stop_word_list
+from starsift.operators.keyword_index import ThemeMatcher, theme_matcher
 from starsift.operators.keywords import TfIdf
 from starsift.operators.lexicon import Lexicon
 from starsift.operators.scaling import spread
 from starsift.operators.sentiment import Tagger
-from starsift.operators.themes import ThemeRules
 from starsift.session import in_parallel
 from starsift.sources.datasets import write_dataset
 from starsift.sources.scratch import scratch_folder
@@ -53,8 +53,8 @@ class Inputs:
     def tfidf(self) -> TfIdf:
         return TfIdf(self.stop_words())
 
-    def themes(self) -> ThemeRules:
-        return ThemeRules.from_table(self["theme_rules"])
+    def themes(self) -> ThemeMatcher:
+        return theme_matcher(self["theme_rules"])
 
     def lexicon(self) -> Lexicon:
         return Lexicon(self["lexicon_words"], self["modifier_words"])

@@ -55,5 +55,5 @@ def themes_by_learned_phrases(spark: SparkSession, folder: str) -> DataFrame:
     data = Inputs(spark, folder)
     rules = data["theme_rules"]
     index = KeywordIndex(rules.union(learn_theme_phrases(data.texts("scored_reviews"), rules)))
-    by_rules = data.themes().best("review")["theme"].alias("rule_theme")
-    return index.assign(data.texts("raw_reviews")).select("row_no", by_rules, "identified_theme")
+    by_rules = data.themes().assign(data.texts("raw_reviews").select("row_no", "review"))
+    return index.assign(by_rules.withColumnRenamed("identified_theme", "rule_theme")).drop("review")

@@ -45,8 +45,8 @@ def indexed_theme_scores(spark: SparkSession, folder: str) -> DataFrame:
 def assign_theme(spark: SparkSession, folder: str) -> DataFrame:
     """The one theme whose keywords each raw review matches best."""
     data = Inputs(spark, folder)
-    themed = data.texts("raw_reviews").withColumn("best", data.themes().best("review"))
-    return themed.select("row_no", F.col("best.theme").alias("identified_theme"), "best.score")
+    themed = data.themes().assign(data.texts("raw_reviews"), score="score")
+    return themed.select("row_no", "identified_theme", "score")
 
 
 def theme_keyword_audit(spark: SparkSession, folder: str) -> DataFrame:

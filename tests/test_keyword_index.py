@@ -11,6 +11,9 @@ from starsift.learning.phrases import learn_theme_phrases
 from starsift.operators import keyword_index
 from starsift.operators.keyword_index import KeywordIndex, theme_matcher
 from starsift.operators.themes import ThemeRules
+from starsift.plans.catalog import named_queries
+from starsift.plans.sql import sql_for
+from tests.compare import assert_matches_sql
 from tests.tables import THEME_RULES, awkward_text, frame, tuples
 
 REVIEWS = "row_no bigint, review string"
@@ -31,11 +34,19 @@ def test_the_index_agrees_with_testing_every_keyword(spark, monkeypatch, shard_b
 
     index, inline = KeywordIndex(rules), ThemeRules.from_table(rules)
     assert index.themes == inline.themes
-    for method in "scores", "assign":
-        found, expected = getattr(index, method)(reviews), getattr(inline, method)(reviews)
+    for method, options in {"scores": {}, "assign": {"score": "score"}, "audit": {}}.items():
+        found, expected = (getattr(way, method)(reviews, **options) for way in (index, inline))
         assert found.columns == expected.columns and tuples(found) == tuples(expected)
 
 
+@pytest.mark.parametrize("name", ["assign_theme", "aspect_sentiment", "unthemed_phrases"])
+def test_queries_give_the_same_once_their_dictionary_counts_as_large(
+    spark, awkward_folder, monkeypatch, name
+):
+    monkeypatch.setattr(keyword_index, "MAX_INLINE_KEYWORDS", 3)
+    assert_matches_sql(named_queries()[name](spark, awkward_folder), sql_for(name), awkward_folder)
+
+
 def test_two_hundred_thousand_keywords(spark):
     chance = random.Random(2)
     words = ["".join(chance.choices("etaoinshr", k=chance.randint(3, 8))) for _ in range(900)]

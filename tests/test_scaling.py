@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starsift.jobs.collect import raw_reviews
 from starsift.operators import cleaning, dictionaries, duplicates, loading, ranking, scaling
 from starsift.operators.summaries import sentiment_mix
+from starsift.operators.themes import ThemeRules
 from starsift.plans.catalog import named_queries
 from starsift.plans.inputs import Inputs
 from starsift.plans.sql import sql_for
@@ -180,7 +181,7 @@ def test_only_modest_scans_are_spread(spark, sample_folder, monkeypatch):
 def test_oversized_configuration_is_refused(data, monkeypatch):
     monkeypatch.setattr(scaling, "MAX_SETTINGS_ROWS", 3)
     with pytest.raises(ValueError, match="At most 3 theme keywords"):
-        data.themes()
+        ThemeRules.from_table(data["theme_rules"])
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
