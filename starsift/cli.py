@@ -26,7 +26,7 @@ from starsift.learning.naive_bayes import NaiveBayes
 from starsift.operators.classifiers import DEFAULT_BATCH_SIZE, WordWeights, onnx_model
 from starsift.operators.dictionaries import stop_word_list
 from starsift.operators.idioms import Idioms
-from starsift.operators.keyword_index import KeywordIndex, theme_matcher
+from starsift.operators.keyword_index import ThemeMatcher, theme_matcher
 from starsift.operators.keywords import TfIdf
 from starsift.operators.lexicon import Lexicon
 from starsift.operators.sentiment import Tagger
@@ -143,7 +143,7 @@ class Commands:
             infer_dates=given.infer_dates,
         )
 
-    @_takes("--input --output --quarantine --null-ids --na-strings --date-forms")
+    @_takes("--input --output --quarantine --null-ids --na-strings --date-forms --infer-dates")
     def clean(self) -> JobResult:
         """Validate and deduplicate the raw data set."""
         given = self.given
@@ -151,6 +151,7 @@ class Commands:
             self.spark, given.input, given.output,
             quarantine_path=given.quarantine, null_ids=given.null_ids,
             na_strings=given.na_strings or (), date_forms=given.date_forms or (),
+            infer_dates=given.infer_dates,
         )
 
     @_takes(f"--input --output {_TAGGING} --stop-words")
@@ -293,7 +294,7 @@ class Commands:
     def _scored(self) -> DataFrame:
         return self._table(self.given.input, schemas.ANALYSIS)
 
-    def _themes(self) -> ThemeRules | KeywordIndex:
+    def _themes(self) -> ThemeMatcher:
         rules = self._table(self.given.themes, schemas.THEME_RULES)
         return ThemeRules() if rules is None else theme_matcher(rules)
 

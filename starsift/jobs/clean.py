@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from starsift import schemas
 from starsift.jobs.results import JobResult, with_malformed, write_reports
 from starsift.operators import cleaning
+from starsift.operators.date_forms import YEAR_FIRST, ambiguity_notes, settle_dates, vote
 from starsift.sources.datasets import check_apart, open_dataset, write_dataset
+from starsift.sources.scratch import stage
 
 
 def run_cleaning(
@@ -22,12 +24,23 @@ def run_cleaning(
     null_ids: cleaning.NullIds = "collapse",
     na_strings: Collection[str] = (),
     date_forms: Sequence[str] = (),
+    infer_dates: bool = False,
 ) -> JobResult:
-    """Write the clean data set, and the dropped rows too if ``quarantine_path`` is given."""
+    """Write the clean data set, and the dropped rows too if ``quarantine_path`` is given.
+
+    With ``infer_dates``, each file's own dates decide whether it writes the day or the month first,
+    and one more report gives the evidence.
+    """
     for path in filter(None, [output_path, quarantine_path]):
         check_apart(spark, input_path, path)
-    delivery = open_dataset(spark, input_path, schemas.RAW, na_strings=na_strings)
-    raw = delivery.rows
+    delivery = open_dataset(
+        spark, input_path, schemas.RAW, na_strings=na_strings, with_file=infer_dates
+    )
+    raw, optional, notes = delivery.rows, {}, []
+    if infer_dates:
+        forms, date_forms = stage(vote(raw, "file")), [*date_forms, YEAR_FIRST]
+        raw, notes = settle_dates(raw, forms).drop("file"), ambiguity_notes(forms)
+        optional["date_forms"] = lambda: forms
 
     # Counting in the stage that writes spares the report a second deduplication. It stays exact
     # when tasks are retried, because a final stage reports each partition once.
@@ -45,5 +58,6 @@ def run_cleaning(
         output_path,
         cleaning=lambda: cleaning.report_from(cleaning.input_counts(raw), **counts),
         rows_per_bank=lambda: cleaning.counts_by_bank(clean),
+        **optional,
     )
-    return with_malformed(JobResult(clean, reports), delivery, output_path)
+    return with_malformed(JobResult(clean, reports, notes), delivery, output_path)

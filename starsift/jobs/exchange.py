@@ -11,7 +11,7 @@ from starsift import schemas
 from starsift.defaults import DATE_FORMS, NULL_MARKERS
 from starsift.jobs.results import JobResult, write_reports
 from starsift.operators import cleaning, deliveries
-from starsift.operators.date_forms import is_year_last, read_dates, vote
+from starsift.operators.date_forms import ambiguity_notes, settle_dates, vote
 from starsift.operators.ranking import number_rows
 from starsift.operators.scaling import gathered, spread
 from starsift.sources.datasets import (
@@ -56,13 +56,6 @@ def _raw_files_and_records(spark: SparkSession, path: str) -> tuple[DataFrame, D
     return files, deliveries.parse_records(files, records)
 
 
-def _in_own_forms(raw: DataFrame, forms: DataFrame) -> DataFrame:
-    """Settle the year-last dates, which no other form may then read. ``written_date`` stays."""
-    settled = F.when(is_year_last("date_text"), F.col("date")).otherwise(F.col("date_text"))
-    dated = read_dates(raw, forms).withColumn("written_date", F.col("date_text"))
-    return dated.withColumn("date_text", settled).select(*raw.columns, "written_date")
-
-
 def run_raw_import(
     spark: SparkSession,
     input_path: str,
@@ -96,9 +89,8 @@ def run_raw_import(
         optional["files"] = lambda: files.select("file_id", "path")
     if infer_dates:
         forms = stage(vote(raw))
-        raw, optional["date_forms"] = _in_own_forms(raw, forms), lambda: forms
-        if undecided := forms.where("ambiguous").count():
-            notes.append(f"{undecided} files have ambiguous dates, which were read month first")
+        raw, notes = settle_dates(raw, forms), ambiguity_notes(forms)
+        optional["date_forms"] = lambda: forms
 
     judged = cleaning.judge(raw, date_forms=date_forms, skips_id_rule=~F.col("has_ids"))
     outcome = F.coalesce(F.when(F.isnotnull("overlong"), "overlong"), "reason", F.lit("kept"))

@@ -15,6 +15,8 @@ from starsift.functions.text import padded
 from starsift.operators.scaling import lookup
 
 DAY_FIRST, MONTH_FIRST = "day_first", "month_first"
+# A form that needs no vote.
+YEAR_FIRST = "YYYY/MM/DD"
 
 _YEAR_LAST = padded(r"(\d\d?)[/.-](\d\d?)[/.-](\d{4})")
 _AS_ISO = {DAY_FIRST: "$3-$2-$1", MONTH_FIRST: "$3-$1-$2"}
@@ -60,5 +62,20 @@ def read_dates(rows: DataFrame, forms: DataFrame, text: str = "date_text") -> Da
     """
     file, *evidence = forms.columns
     in_form = F.coalesce(*[F.when(F.col("form") == form, _day(text, form)) for form in _AS_ISO])
-    date = F.coalesce(in_form, any_day(text, ["YYYY/MM/DD"])).cast("string").alias("date")
+    date = F.coalesce(in_form, any_day(text, [YEAR_FIRST])).cast("string").alias("date")
     return lookup(rows, forms, [file], "left").select(*rows.columns, date, *evidence)
+
+
+def settle_dates(raw: DataFrame, forms: DataFrame) -> DataFrame:
+    """Raw rows whose year-last dates are ISO or null, by the staged ``vote`` of their file.
+
+    No later rule can then read them in another form. ``written_date`` keeps what was delivered.
+    """
+    settled = F.when(is_year_last("date_text"), F.col("date")).otherwise(F.col("date_text"))
+    dated = read_dates(raw, forms).withColumn("written_date", F.col("date_text"))
+    return dated.withColumn("date_text", settled).select(*raw.columns, "written_date")
+
+
+def ambiguity_notes(forms: DataFrame) -> list[str]:
+    files = forms.where("ambiguous").count()
+    return [f"{files} files have ambiguous dates, which were read month first"] if files else []

@@ -81,6 +81,7 @@ def open_dataset(
     layout: Layout,
     *,
     na_strings: Collection[str] = (),
+    with_file: bool = False,
 ) -> Delivery:
     """Read one or several files or folders as one table with the columns of ``layout``.
 
@@ -88,6 +89,7 @@ def open_dataset(
     them. A file that lacks a required one is an error. A value that does not fit its declared type,
     or is one of ``na_strings``, becomes null. Delivered positions count only if every file and
     record has one; otherwise rows are numbered through each file, and from file to file by path.
+    ``with_file`` adds a column that names each row's ``file``.
     """
     parts = []
     for path in _listed(paths):
@@ -104,7 +106,8 @@ def open_dataset(
     columns = [_conformed(part, layout, na_strings) for part in parts]
     positioned = not layout.position or all(layout.position in own for own in headers.values())
     if positioned and all(part.is_malformed is None for part in parts):
-        scans = [part.scan.select(own) for part, own in zip(parts, columns)]
+        file = [F.col("_metadata.file_path").alias("file")] if with_file else []
+        scans = [part.scan.select(*own, *file) for part, own in zip(parts, columns)]
         return Delivery(reduce(DataFrame.union, scans))
 
     placed = [_with_origin(part, own) for part, own in zip(parts, columns)]
@@ -115,7 +118,8 @@ def open_dataset(
     malformed = records.where("_is_malformed").select("_file", "_record").toDF("file", "record")
     if not positioned:
         records = _with_position(records, layout.position)
-    sound = records.where("NOT _is_malformed").select(layout.schema.names)
+    file = [F.col("_file").alias("file")] if with_file else []
+    sound = records.where("NOT _is_malformed").select(*layout.schema.names, *file)
     return Delivery(sound, malformed, malformed.count())
 
 

@@ -6,7 +6,11 @@ import random
 import re
 from datetime import date
 
+import pytest
+
+from starsift import schemas
 from starsift.cli import main
+from starsift.jobs.clean import run_cleaning
 from starsift.jobs.exchange import run_raw_import
 from starsift.operators.date_forms import read_dates, vote
 from tests.tables import frame, tuples
@@ -91,3 +95,18 @@ def test_the_import_job_infers_dates_only_if_asked(spark, tmp_path, capsys):
     quarantine = spark.read.json(f"{output}/_reports/quarantine.json")
     assert tuples(quarantine, "written_date", "outcome") == [("04/27/2025", "invalid_date")]
     assert "1 files have ambiguous dates" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("suffix", ["csv", "parquet"])
+def test_the_cleaning_job_infers_the_form_of_each_file(spark, tmp_path, suffix):
+    path = f"{tmp_path}/raw.{suffix}"
+    for start, dates in {0: ["1.2.2025", "13.2.2025"], 2: ["1/2/2025", "2025/03/04"]}.items():
+        rows = [(number, str(number), "5", day, "A") for number, day in enumerate(dates, start)]
+        file = frame(spark, schemas.RAW.schema, rows).coalesce(1)
+        file.write.save(path, suffix, mode="append", header=True)
+    job = run_cleaning(spark, path, tmp_path / "clean", infer_dates=True)
+    assert tuples(job.rows, "row_no", "date") == [
+        (0, "2025-02-01"), (1, "2025-02-13"), (2, "2025-01-02"), (3, "2025-03-04"),
+    ]
+    forms = tuples(job.reports["date_forms"], "form", "ambiguous")
+    assert forms == [("day_first", False), ("month_first", True)] and len(job.notes) == 1
