@@ -17,6 +17,8 @@ from starsift.sources.partitions import PartitionedFolder
 
 # A slice is one bank's reviews within a block of 2 ** 26 consecutive ids, some 7 GB for all banks.
 ID_BLOCK_BITS = 26
+# Ids that are negative or beyond this block were not counted up. They all share the block -1.
+LAST_ID_BLOCK = (1 << 15) - 1
 SLICE = ("id_block", "bank_id")
 
 _ROWS_PER_PAGE = 2_000
@@ -170,7 +172,8 @@ def _sliced(schema: StructType) -> StructType:
 def _with_block(rows: DataFrame) -> DataFrame:
     if "review_id" not in rows.columns:
         return rows
-    return rows.withColumn("id_block", F.shiftright("review_id", ID_BLOCK_BITS))
+    block = F.shiftright("review_id", ID_BLOCK_BITS)
+    return rows.withColumn("id_block", F.when(block.between(0, LAST_ID_BLOCK), block).otherwise(-1))
 
 
 class ReviewStore:

@@ -8,6 +8,7 @@ from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from starsift import schemas
 from starsift.cli import main
@@ -106,6 +107,12 @@ def test_a_store_without_slices_gets_them_at_its_next_change(store, apps, batch)
     assert contents(flat) == MERGED and len(live_files(flat)) == 6
 
 
+def test_scattered_ids_do_not_scatter_the_files(store):
+    copies = store.reviews.read().where("bank_id = 2").crossJoin(store.spark.range(500))
+    store.reviews.replace(copies.withColumn("review_id", F.xxhash64("id")))
+    assert list(live_files(store)) == ["id_block=-1/bank_id=2"]
+
+
 @dataclass
 class WatchedTagger:
     tagger: Tagger
