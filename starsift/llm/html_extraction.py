@@ -99,7 +99,7 @@ def _ratio(line: Line) -> float:
 
 def _densest_region(layout: Layout, densities: np.ndarray) -> Region:
     mass, led_to, follows_headline = Counter(), set(), False
-    weights = densities * np.where(layout.is_in_main, SIGNPOSTED_WEIGHT, 1)
+    weights = densities * layout.weights * np.where(layout.is_in_main, SIGNPOSTED_WEIGHT, 1)
     for number, (line, region) in enumerate(zip(layout.lines, layout.regions)):
         mass[region] += weights[number] * len(line.text)
         if line.is_headline:
@@ -117,4 +117,8 @@ def _content(layout: Layout, dense: np.ndarray, is_plain: np.ndarray) -> np.ndar
     is_heading = layout.is_headline | [line.block.tag in HEADINGS for line in layout.lines]
     between = slice((chosen | (is_plain & is_heading)).argmax(), np.flatnonzero(chosen)[-1])
     chosen[between] |= is_plain[between]
+    # A heading at the very end belongs to whatever was left out of its section.
+    last = between.stop
+    if between.start < last and is_heading[last]:
+        chosen[last] = layout.lines[last].block.parent.end_line == last + 1
     return chosen

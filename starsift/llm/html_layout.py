@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 import numpy as np
 
-from starsift.llm.html_lines import BOXES, Element, Line
+from starsift.llm.html_lines import BOXES, HEADINGS, Element, Line
 
 # How much the ratio of a line counts if its markup hints that it is not the article's.
 HINTED_WEIGHT = 0.15
@@ -20,6 +20,8 @@ _TAGS_OF_ONE_LINK = 4
 # A headline with more lines of menus between it and the article is the name of the site.
 _MAX_HEADLINE_GAP = 2
 _WHOLE_PAGE = ("", "html", "body")
+# A box that only wraps one of these does not set it off from the text around it.
+_INSETS = ("table", "pre", "blockquote", "figure")
 
 
 class Region(NamedTuple):
@@ -50,7 +52,8 @@ class Layout:
             is_reply = element in signed and threads[_kind_in_parent(element)] > 1
             own = self._own_weight(element, is_reply)
             weight[element] = min(weight[parent], own)
-            region[element] = self._own_region(element, own < 1) or region[parent]
+            outer = parent.parent if _is_wrapped(element) and weight[parent] == 1 else parent
+            region[element] = self._own_region(element, own < 1) or region[outer]
             self._main[element] = element if element.is_main else self._main[parent]
             if element.is_header or parent in in_header:
                 in_header.add(element)
@@ -73,35 +76,59 @@ class Layout:
         return None
 
     def frame_of(self, region: Region) -> np.ndarray:
-        """Which lines lie in the smallest part of the page with ``region`` and its headline."""
+        """Which lines lie in the part of the page that has ``region`` and its headline.
+
+        That part reaches out until it would take in another menu or headline, or the whole page.
+        """
         frame, headline = region.holder, self.headline_of(region)
         if (main := self._main[frame]) and main.tag == "article":
             frame = main
         while headline is not None and not frame.first_line <= headline < frame.end_line:
             frame = frame.parent
+        while self._may_widen(frame):
+            frame = frame.parent
 
         is_framed = np.array([held == region for held in self.regions])
         if frame.tag not in _WHOLE_PAGE:
             is_framed[frame.first_line : frame.end_line] = True
         elif headline is not None:
-            is_framed[headline : max(is_framed.argmax(), headline + 1)] = True
+            own = np.flatnonzero(is_framed)
+            is_framed[headline : max(own[0], headline + 1)] = True
+            is_framed[own[-1] : self._end_of_prose(own[-1] + 1)] = True
         return is_framed
 
+    def _may_widen(self, frame: Element) -> bool:
+        if frame.is_main or frame.tag in _WHOLE_PAGE or frame.parent.tag in _WHOLE_PAGE:
+            return False
+        landmarks = self._signposts, self._headlines
+        own, wider = (
+            [counts[part.end_line] - counts[part.first_line] for counts in landmarks]
+            for part in (frame, frame.parent)
+        )
+        return own == wider
+
+    def _end_of_prose(self, start: int) -> int:
+        """Where the regions of several lines and no signpost, from line ``start`` on, end."""
+        for _, run in groupby(self.regions[start:]):
+            end = start + len(list(run))
+            if end - start < 2 or self._signposts[end] > self._signposts[start]:
+                break
+            start = end
+        return start
+
     def _find_signposts(self) -> np.ndarray:
         is_prose = self.is_headline | [
             line.link_chars <= _MAX_LINK_SHARE * len(line.text) for line in self.lines
         ]
         # A lone link between two lines of prose is a part of it.
-        is_one_link = np.array([
-            line.tags <= _TAGS_OF_ONE_LINK and line.block.tag not in BOXES for line in self.lines
-        ])
+        is_one_link = np.array(list(map(_may_be_one_link, self.lines)))
         is_prose[1:-1] |= is_one_link[1:-1] & is_prose[:-2] & is_prose[2:]
         return ~is_prose
 
     def _is_signed(self, element: Element) -> bool:
-        """Whether it opens with a link and goes on with prose, as a comment with its author."""
+        """Whether a box opens with a link and goes on with prose, as a comment with its author."""
         has_prose = self._chars[element.end_line] > self._chars[element.first_line]
-        return has_prose and self._is_signpost[element.first_line]
+        return has_prose and element.tag in BOXES and self._is_signpost[element.first_line]
 
     def _own_weight(self, element: Element, is_reply: bool) -> float:
         main = self._main[element.parent]
@@ -109,16 +136,21 @@ class Layout:
         if element.is_header and element.parent.tag in _WHOLE_PAGE:
             return 0.0 if element.tag == "header" else HINTED_WEIGHT
         if element.is_furniture:
-            return float(self._holds_article(element, lines_before=0))
+            if self._holds_article(element, lines_before=0):
+                return 1.0
+            return HINTED_WEIGHT if element.tag == "form" and self._has_most_text(element) else 0.0
         if element.is_hinted or is_reply or is_nested:
             return 1.0 if self._holds_article(element, lines_before=1) else HINTED_WEIGHT
         return 1.0
 
     def _holds_article(self, element: Element, lines_before: int) -> bool:
         """What has a headline and most of the text is misnamed, like a page-wide form."""
-        first, end = element.first_line, element.end_line
-        has_most = 2 * (self._chars[end] - self._chars[first]) > self._chars[-1]
-        return has_most and self._headlines[end - 1] > self._headlines[max(first - lines_before, 0)]
+        first, last = max(element.first_line - lines_before, 0), element.end_line - 1
+        return self._has_most_text(element) and self._headlines[last] > self._headlines[first]
+
+    def _has_most_text(self, element: Element) -> bool:
+        own = self._chars[element.end_line] - self._chars[element.first_line]
+        return 2 * own > self._chars[-1]
 
     def _own_region(self, element: Element, is_set_apart: bool) -> Region | None:
         """Like boxes side by side are parts of one text: by class, as paragraphs or by headline."""
@@ -127,7 +159,7 @@ class Layout:
             return Region(element)
         if element.tag not in BOXES or (element.tag == "td" and is_one_line):
             return None
-        if element.tag != "div" or self._has_headline(element):
+        if element.tag != "div" or (self._has_headline(element) and not element.classes):
             return Region(element)
         if is_one_line and not element.classes:
             return Region(element.parent, "paragraphs")
@@ -138,5 +170,16 @@ class Layout:
         return self._headlines[element.end_line] > self._headlines[element.first_line]
 
 
+def _is_wrapped(inset: Element) -> bool:
+    box = inset.parent
+    is_all = (inset.first_line, inset.end_line) == (box.first_line, box.end_line)
+    return inset.tag in _INSETS and box.tag == "div" and is_all
+
+
+def _may_be_one_link(line: Line) -> bool:
+    tag = line.block.tag
+    return tag in HEADINGS or (line.tags <= _TAGS_OF_ONE_LINK and tag not in BOXES)
+
+
 def _kind_in_parent(element: Element) -> Region:
     return Region(element.parent, f"{element.tag}.{element.classes}")

@@ -49,9 +49,11 @@ _HINTING_WORDS = frozenset(
     "responses disqus".split()
 )
 _CONTAINER_WORDS = frozenset(
-    "area bar block body bottom box buttons container icons inner item items links list panel "
-    "posts section slot text thread top unit wrap wrapper".split()
+    "area articles bar block body bottom box buttons card container content form icons inner item "
+    "items links list panel posts section slot stories text thread top unit wrap wrapper".split()
 )
+# At the start of a class these words are a hint too, whatever follows, as in "ad-leaderboard".
+_OPENING_WORDS = frozenset("ad ads advert advertisement sponsored promo cookie newsletter".split())
 # A name such as "has-sidebar" or "tag-social" describes an element's page and not the element.
 _DESCRIBING_WORDS = frozenset("has with no without and tag category".split())
 _NEVER_FURNITURE = HEADINGS | {"html", "body", "main"}
@@ -185,10 +187,12 @@ def _is_block(tag: str) -> bool:
 
 def _apply_attributes(element: Element, attributes: dict[str, str]) -> None:
     element.classes, role = attributes.get("class", ""), attributes.get("role")
-    element.is_link |= element.tag == "a" and "href" in attributes
+    if element.tag == "a" and "href" in attributes:
+        is_own_anchor = element.parent.tag in HEADINGS and attributes["href"].startswith("#")
+        element.is_link |= not is_own_anchor
     element.is_main |= role == "main" or attributes.get("itemprop") == "articleBody"
     if element.tag not in _NEVER_FURNITURE:
-        words = _last_words(element.classes) | _last_words(attributes.get("id", ""))
+        words = _key_words(element.classes, _OPENING_WORDS) | _key_words(attributes.get("id", ""))
         element.is_furniture |= role in _FURNITURE_ROLES
         element.is_hinted = not words.isdisjoint(_HINTING_WORDS)
         element.is_header |= element.tag == "div" and not words.isdisjoint(("header", "head"))
@@ -199,12 +203,13 @@ def _apply_attributes(element: Element, attributes: dict[str, str]) -> None:
 
 
 @lru_cache(maxsize=4096)
-def _last_words(names: str) -> frozenset[str]:
+def _key_words(names: str, openings: frozenset[str] = frozenset()) -> frozenset[str]:
     found = set()
     for name in names.split():
         words = [word.lower() for word in _NAME_WORD.findall(name)]
         if _DESCRIBING_WORDS.isdisjoint(words):
             found.update([word for word in words if word not in _CONTAINER_WORDS][-1:])
+            found.update(openings.intersection(words[:1]))
     return frozenset(found)
 
 

@@ -93,6 +93,25 @@ LAYOUTS = {
         <div><p>{BLOCKS[-2]}</p><p>End.</p></div></div>""",
     "endless_comments": f"""
         <div>{HEADLINE}{BODY}<ol class="comment-list">{f"<li>{COMMENT}" * 300}</ol></div>""",
+    "advert_between": f"""
+        <article>{HEADLINE}{FIRST_HALF}<div class="ad-300x250">{NOTICE}</div>{SECOND_HALF}
+        <div class="related-stories"><p>{COMMENT}</p><p>{COMMENT}</p></div></article>""",
+    "linked_headings": f"""
+        <main><div class="part"><h2><a href="#top">Headline</a></h2>{FIRST_HALF}</div>
+        <div class="part">{SECOND_HALF.replace("Subheading", "<a href=x>Subheading</a>")}</div>""",
+    "form_without_headline": f"<form><nav>{MENU}</nav><div><h2>Headline</h2>{BODY}</div></form>",
+    "long_form": f"<div>{HEADLINE}{BODY}<form>{f'<p>{COMMENT}</p>' * 3}</form></div>",
+    "parts_in_the_body": f"""
+        <body>{HEADLINE}<div class="a">{FIRST_HALF}</div><div class="b">{SECOND_HALF}</div>
+        <div>{NOTICE}</div>""",
+    "headline_in_the_first_part": f"""
+        {MENU}<div><div>{HEADLINE}{FIRST_HALF}</div><div>{SECOND_HALF}</div></div>
+        <div>{NOTICE}</div>""",
+    "table_at_the_end": f"""
+        <article>{"".join(f"<p>{block}</p>" for block in BLOCKS[:-1])}
+        <div class="scroll"><table><tr><td>End.</table></div></article>""",
+    "headed_comments": f"""
+        <article>{HEADLINE}{BODY}<section><h2>Readers</h2><article>{NOTICE}</article></section>""",
     "nameless_sidebar": f"<div>{HEADLINE}{BODY}</div><div>{f'<p>{COMMENT}</p>' * 2}</div>",
 }
 
