@@ -45,6 +45,7 @@ class Layout:
         root = elements[0]
         signed = set(filter(self._is_signed, elements[1:]))
         threads = Counter(map(_kind_in_parent, signed))
+        self._kinds = Counter(_kind_in_parent(box) for box in elements if box.classes)
         weight, region, self._main = {root: 1.0}, {root: Region(root)}, {root: None}
         in_header = set()
         for element in elements[1:]:
@@ -159,7 +160,8 @@ class Layout:
             return Region(element)
         if element.tag not in BOXES or (element.tag == "td" and is_one_line):
             return None
-        if element.tag != "div" or (self._has_headline(element) and not element.classes):
+        is_unique = self._kinds[_kind_in_parent(element)] < 2
+        if element.tag != "div" or (is_unique and self._has_headline(element)):
             return Region(element)
         if is_one_line and not element.classes:
             return Region(element.parent, "paragraphs")
