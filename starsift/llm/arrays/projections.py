@@ -29,6 +29,11 @@ def units_by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]
         yield rows, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def widest_projection(units: np.ndarray, sample: np.ndarray) -> np.ndarray:
+    """Where ``units`` lie along the direction in which ``sample`` spreads most."""
+    return units @ np.linalg.svd(sample - sample.mean(axis=0), full_matrices=False).Vh[0]
+
+
 @lru_cache(maxsize=256)
 def _directions(seed: tuple[int, ...], size: int, count: int) -> np.ndarray:
     return np.random.default_rng(seed).standard_normal((size, count))

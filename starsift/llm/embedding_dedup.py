@@ -29,7 +29,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.arrays.projections import Cuttings, Windows, as_matrix, units_by_length
+from starsift.llm.arrays.projections import (
+    Cuttings,
+    Windows,
+    as_matrix,
+    units_by_length,
+    widest_projection,
+)
 from starsift.llm.arrays.ragged import run_starts
 from starsift.llm.grouping import Forest, with_tiles
 from starsift.operators.components import connected_components, relabel
@@ -48,6 +54,8 @@ _TILE_COMPONENTS = 1 << 22
 # Spark would keep the files of a wave's shuffle until its next garbage collection.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _MIN_CROWD_HITS = 4
+# Geometric shortcuts keep this far from the threshold, so that rounding never decides a pair.
+_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -152,8 +160,7 @@ class CollisionDedup:
             close[:, members] = False
 
     def _crowd_of(self, units: np.ndarray, centres: list[np.ndarray]) -> np.ndarray:
-        # The margin keeps rounding from linking two vectors on opposite edges of a crowd.
-        in_crowd, crowd = math.cos(math.acos(self.threshold) / 2) + 1e-9, np.full(len(units), -1)
+        in_crowd, crowd = math.cos(math.acos(self.threshold) / 2) + _MARGIN, np.full(len(units), -1)
         for number, centre in enumerate(centres):
             if len(centre) == units.shape[1]:
                 crowd[(units @ centre >= in_crowd) & (crowd < 0)] = number
@@ -189,20 +196,23 @@ class CollisionDedup:
         )
 
         def link_tile(tile: pa.Table) -> pa.Table:
-            in_order = tile.sort_by([(name, "ascending") for name in ("side", "crowd", "node")])
-            return self._link_tile(in_order.combine_chunks().to_batches()[0], cuttings)
+            return self._link_tile(tile.sort_by("node").combine_chunks().to_batches()[0], cuttings)
 
         tiled = with_tiles(members, "node", tile_rows, F.col("crowd"))
         schema = "node bigint, links bigint, root bigint"
         return tiled.groupBy("bucket", "tile").applyInArrow(link_tile, schema)
 
     def _link_tile(self, tile: pa.RecordBatch, coarse: Cuttings) -> pa.Table:
+        ((_, units),) = units_by_length(tile["vector"])
+        drawn = slice(None, None, len(tile) // _SAMPLE_IN_TASK + 1)
+        along = widest_projection(units, units[drawn])
+        crowd = tile["crowd"].fill_null(-1).to_numpy()
+        order = np.lexsort((along, crowd, tile["side"].to_numpy()))
+        tile, units, along, crowd = tile.take(order), units[order], along[order], crowd[order]
         node, copies, side = (tile[name].to_numpy() for name in ("node", "copies", "side"))
-        crowd, vectors = tile["crowd"].fill_null(-1).to_numpy(), as_matrix(tile["vector"])
+        vectors = as_matrix(tile["vector"])
         squares = np.einsum("ij,ij->i", vectors, vectors)
-        units = vectors / np.sqrt(squares)[:, None]
 
-        drawn = slice(None, None, len(tile) // _SAMPLE_IN_TASK + 1)
         cosines = _cosines_apart(units[drawn], crowd[drawn])
         fine = self.cuttings(cosines, len(tile) / self.cell_rows, level=2)
         cells = fine.cells(units, range(fine.count))
@@ -210,10 +220,10 @@ class CollisionDedup:
         counted = [np.where(crowd < 0, ~node, crowd)] if crowd.max() >= 0 else []
         counted += list(coarse.cells(units, range(tile["cutting"][0].as_py())))
 
-        reach, needed = self.window * math.sqrt(2 - 2 * self.threshold), self.min_collisions()
-        windows = Windows(units, self.projections, reach, (self.seed, 0))
+        distance, needed = math.sqrt(2 - 2 * self.threshold) + _MARGIN, self.min_collisions()
+        windows = Windows(units, self.projections, self.window * distance, (self.seed, 0))
         forest, links = Forest(len(tile)), np.zeros(len(tile), np.int64)
-        for cutting, left, right in _blocks(cells, side, crowd):
+        for cutting, left, right in _blocks(cells, side, crowd, along / distance):
             passed = (windows.collisions(left, right) >= needed) & (left[:, None] < right)
             rows, columns = passed.any(axis=1), passed.any(axis=0)
             left, right, close = left[rows], right[columns], passed[rows][:, columns]
@@ -238,9 +248,12 @@ def _cosines_apart(units: np.ndarray, crowd: np.ndarray) -> np.ndarray:
 
 
 def _blocks(
-    cells: np.ndarray, side: np.ndarray, crowd: np.ndarray
+    cells: np.ndarray, side: np.ndarray, crowd: np.ndarray, along: np.ndarray
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For every cutting, blocks of queries and later rows that cover the pairs of each cell."""
+    """For every cutting, blocks of queries and later rows that cover the pairs of each cell.
+
+    Rows more than 1 apart ``along`` the widest projection are surely not close, and never meet.
+    """
     for cutting, cell in enumerate(cells):
         order = np.argsort(cell, kind="stable")
         for rows in np.split(order, np.flatnonzero(run_starts(cell[order]))[1:]):
@@ -248,6 +261,8 @@ def _blocks(
             for top in range(0, n_queries, _QUERIES_PER_BLOCK):
                 queries = rows[:n_queries][top : top + _QUERIES_PER_BLOCK]
                 partners = rows[max(top + 1, first_partner) :]
+                low, high = along[queries].min() - 1, along[queries].max() + 1
+                partners = partners[(along[partners] >= low) & (along[partners] <= high)]
                 if crowd[queries[0]] == crowd[queries[-1]] >= 0:
                     partners = partners[crowd[partners] != crowd[queries[0]]]
                 for start in range(0, len(partners), _PARTNERS_PER_BLOCK):
