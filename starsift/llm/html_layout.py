@@ -20,8 +20,7 @@ _TAGS_OF_ONE_LINK = 4
 # A headline with more lines of menus between it and the article is the name of the site.
 _MAX_HEADLINE_GAP = 2
 _WHOLE_PAGE = ("", "html", "body")
-# A box that only wraps one of these does not set it off from the text around it.
-_INSETS = ("table", "pre", "blockquote", "figure")
+_INSETS, _TABLE_HEADS = ("pre", "blockquote", "figure"), ("th", "caption")
 
 
 class Region(NamedTuple):
@@ -53,7 +52,7 @@ class Layout:
             is_reply = element in signed and threads[_kind_in_parent(element)] > 1
             own = self._own_weight(element, is_reply)
             weight[element] = min(weight[parent], own)
-            outer = parent.parent if _is_wrapped(element) and weight[parent] == 1 else parent
+            outer = parent.parent if self._is_inset(element) and weight[parent] == 1 else parent
             region[element] = self._own_region(element, own < 1) or region[outer]
             self._main[element] = element if element.is_main else self._main[parent]
             if element.is_header or parent in in_header:
@@ -168,16 +167,17 @@ class Layout:
         is_part = element.classes or self._has_headline(element.parent)
         return _kind_in_parent(element) if is_part else Region(element)
 
+    def _is_inset(self, element: Element) -> bool:
+        """A box that only wraps a figure or a table of data does not set it off from the text."""
+        box, span = element.parent, (element.first_line, element.end_line)
+        if box.tag != "div" or span != (box.first_line, box.end_line) or span[0] == span[1]:
+            return False
+        return element.tag in _INSETS or self.lines[span[0]].block.tag in _TABLE_HEADS
+
     def _has_headline(self, element: Element) -> bool:
         return self._headlines[element.end_line] > self._headlines[element.first_line]
 
 
-def _is_wrapped(inset: Element) -> bool:
-    box = inset.parent
-    is_all = (inset.first_line, inset.end_line) == (box.first_line, box.end_line)
-    return inset.tag in _INSETS and box.tag == "div" and is_all
-
-
 def _may_be_one_link(line: Line) -> bool:
     tag = line.block.tag
     return tag in HEADINGS or (line.tags <= _TAGS_OF_ONE_LINK and tag not in BOXES)

@@ -109,7 +109,7 @@ LAYOUTS = {
         <div>{NOTICE}</div>""",
     "table_at_the_end": f"""
         <article>{"".join(f"<p>{block}</p>" for block in BLOCKS[:-1])}
-        <div class="scroll"><table><tr><td>End.</table></div></article>""",
+        <div class="scroll"><table><tr><th>End.</table></div></article>""",
     "headed_comments": f"""
         <article>{HEADLINE}{BODY}<section><h2>Readers</h2><article>{NOTICE}</article></section>""",
     "nameless_sidebar": f"<div>{HEADLINE}{BODY}</div><div>{f'<p>{COMMENT}</p>' * 2}</div>",
