@@ -38,6 +38,7 @@ from starsift.llm.arrays.projections import (
 )
 from starsift.llm.arrays.ragged import run_starts
 from starsift.llm.grouping import Forest, with_tiles
+from starsift.llm.tasks import FREE_SHUFFLES
 from starsift.operators.components import connected_components, relabel
 from starsift.operators.scaling import lookup
 from starsift.session import defaulting_to
@@ -49,11 +50,9 @@ _QUERIES_PER_BLOCK, _PARTNERS_PER_BLOCK = 64, 1024
 # Crowds are looked for, and cuttings planned, among at most this many vectors. Both only save work:
 # a crowd that is missed is searched like any other vectors.
 _SAMPLE, _SAMPLE_IN_TASK = 2048, 256
+_MIN_CROWD_HITS = 4
 # A tile has no more than about this many components, however long its vectors are.
 _TILE_COMPONENTS = 1 << 22
-# Spark would keep the files of a wave's shuffle until its next garbage collection.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-_MIN_CROWD_HITS = 4
 # Geometric shortcuts keep this far from the threshold, so that rounding never decides a pair.
 _MARGIN = 1e-9
 
@@ -144,7 +143,7 @@ class CollisionDedup:
         cuttings = self.cuttings(np.concatenate([[], *cosines]), 2 * n_nodes / tile_rows, level=1)
 
         found = [stage(_crowd_links(self._place(nodes, centres, cuttings)))] if centres else []
-        with defaulting_to(spark, _FREE_SHUFFLES):
+        with defaulting_to(spark, FREE_SHUFFLES):
             for first in range(0, cuttings.count, self.cuttings_at_once):
                 wave = range(cuttings.count)[first : first + self.cuttings_at_once]
                 placed = self._place(nodes, centres, cuttings, wave)

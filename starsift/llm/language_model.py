@@ -32,7 +32,14 @@ from starsift.llm.ngrams import (
     padded,
     tokens_of,
 )
-from starsift.llm.tasks import SLICE_BYTES, Batches, map_batches, text_slices, whole_text
+from starsift.llm.tasks import (
+    FREE_SHUFFLES,
+    SLICE_BYTES,
+    Batches,
+    map_batches,
+    text_slices,
+    whole_text,
+)
 from starsift.operators.scaling import shuffle_partitions
 from starsift.session import defaulting_to
 from starsift.sources.filesystem import Location
@@ -54,8 +61,6 @@ _TRIES_PER_FOLDER = 4096
 _HEADER_FILE = "model.header"
 _QUERY_BYTES = 3 << 20
 _NO_ID = -(1 << 63)
-# Spark would keep the files of the training shuffles until its next garbage collection.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def train_model(
@@ -80,7 +85,7 @@ def train_model(
     target.make_folder()
     folder, texts = target.qualified(), documents.select(whole_text("text").alias("text"))
 
-    with defaulting_to(spark, _FREE_SHUFFLES):
+    with defaulting_to(spark, FREE_SHUFFLES):
         with ScratchTable(_count_suffixes(texts, order)) as counted:
             header = _plan_model(counted, order, smoothing, tokens_per_shard, short_codes)
         header = _with_large_shards_split(texts, header, tokens_per_shard)

@@ -22,6 +22,8 @@ from starsift.sources.workers import ship_library
 SLICE_BYTES = 4 << 20
 # No tokenizer's file comes near this size, and a larger file is not sent to the executors.
 MAX_TOKENIZER_BYTES = 128 << 20
+# Spark would keep the files of a finished shuffle until its next garbage collection.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 Batches = Iterator[pa.RecordBatch]
 
