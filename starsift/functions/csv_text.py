@@ -25,7 +25,7 @@ def records(content: ColumnOrName) -> Column:
 
 
 def fields(record: ColumnOrName) -> Column:
-    """The fields of one record as written, quotes included. Joined by commas they are the text."""
+    """The fields of one record as written, quotes included."""
     record = as_column(record)
     with_quotes = find_all(F.concat(F.lit(","), record), f",((?:{_QUOTED})?+[^,]*+)", group=1)
     return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
@@ -35,12 +35,12 @@ def unquoted(field: Column) -> Column:
     """A field without its quoting. Anything behind the closing quote is kept as written."""
     inner = F.regexp_extract(field, r'\A"((?:[^"]++|"")*+)', 1)
     behind = F.substr(field, F.length(inner) + 3)
-    has_two_quotes = F.locate('"', field, 2) == F.length(field)
-    return (
-        F.when(~field.startswith('"'), field)
-        .when(has_two_quotes, F.substring(field, 2, F.length(field) - 2))
-        .otherwise(F.concat(F.replace(inner, F.lit('""'), F.lit('"')), behind))
-    )
+    value = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), behind)
+    return F.when(field.startswith('"'), value).otherwise(field)
+
+
+def quoted(value: Column) -> Column:
+    return F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
 
 
 def field_value(field: Column) -> Column:

@@ -63,9 +63,10 @@ def parse_records(files: DataFrame, records: DataFrame | None = None) -> DataFra
     resolved = ["file_id", "header_width", "has_ids", "places"]
     if records is None:
         contents = headed.select(*resolved, F.when(accepted, F.col("content")).alias("content"))
-        written = F.posexplode(csv_text.records("content")).alias("record_no", "record")
+        written = F.posexplode(csv_text.records("content")).alias("record_no", "text")
         split = contents.select(*resolved, written).where(F.col("record_no") > 0).withColumns({
-            "fields": csv_text.fields("record"), "is_broken": F.lit(False)
+            "fields": F.transform(csv_text.fields("text"), csv_text.unquoted),
+            "is_broken": F.lit(False),
         })
     else:
         split = lookup(records, headed.where(accepted).select(resolved), ["file_id"])
@@ -74,9 +75,9 @@ def parse_records(files: DataFrame, records: DataFrame | None = None) -> DataFra
         "file_id",
         F.col("record_no").cast("bigint"),
         *[
-            csv_text.field_value(F.expr(f"get(fields, int(places[{index}]) - 1)")).alias(name)
+            F.expr(f"nullif(get(fields, int(places[{index}]) - 1), '')").alias(name)
             for index, name in enumerate(RECORD_COLUMNS)
         ],
-        F.when(is_overlong, F.array_join("fields", ",")).alias("overlong"),
+        F.when(is_overlong, F.col("text")).alias("overlong"),
         "has_ids",
     )

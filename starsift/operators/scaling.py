@@ -31,6 +31,12 @@ def size_in_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of all that ``rows`` read. Catalyst's own size of a join is a product instead."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     return size_in_bytes(table) <= BROADCAST_BYTES
 

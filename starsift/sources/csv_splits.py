@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsift.functions import csv_text
+from starsift.functions.text import or_empty
 from starsift.operators.scaling import lookup
 from starsift.sources.scratch import stage
 from starsift.sources.workers import ship_library
@@ -35,10 +36,10 @@ MAX_RECORD_BYTES = 64 << 20
 
 _CASES = ("outside", "inside")
 _CASE = "struct<record:bigint,opens:boolean,closes:boolean,is_blank:boolean>"
-_FRAGMENT = (
-    "file string, split bigint, place bigint, text binary, line_end binary, "
-    f"outside {_CASE}, inside {_CASE}"
-)
+_FRAGMENT = f"""
+    file string, split bigint, place bigint, size bigint, line_end string,
+    fields array<string>, quoting binary, irregular string, outside {_CASE}, inside {_CASE}
+"""
 
 _QUOTED_TEXT = '(?:[^"]|"")*'
 _BARE_TEXT = '(?:[^",][^,]*)?'
@@ -48,14 +49,18 @@ _ENDING_INSIDE = (
     rf"\A{_UP_TO_A_QUOTE}{_QUOTED_TEXT}\z",
     rf'\A(?:{_QUOTED_TEXT}"{_BARE_TEXT},{_UP_TO_A_QUOTE})?{_QUOTED_TEXT}\z',
 )
+# Text in which the parity of quotes tells the commas between fields from those within.
+_REGULAR_FIELD = f'(?:"{_QUOTED_TEXT}"|[^",]*)'
+_REGULAR = rf"\A{_REGULAR_FIELD}(?:,{_REGULAR_FIELD})*\z"
 
 
 class CsvFiles(NamedTuple):
     """Each ``file`` with the names in its ``header``, and all their data ``records``.
 
-    A record has its ``file``, ``split``, ``record_no`` from 1, ``fields`` as written and their
-    number, its ``width``. Empty lines are no records, and a file of nothing else has a null header.
-    A record that never ends, or is too long, comes in fragments that are each marked ``is_broken``.
+    A record has its ``file``, ``split``, ``record_no`` from 1 and ``text`` as written, and its
+    ``fields`` without quotes and their number, its ``width``. A bare empty field is null. Empty
+    lines are no records, and a file of nothing else has a null header. A record that never ends, or
+    is too long, comes in fragments that are each marked ``is_broken``.
     """
 
     headers: DataFrame
@@ -71,7 +76,7 @@ def read_csv_files(spark: SparkSession, path: str) -> CsvFiles:
         case = F.when(F.col("starts_inside"), F.col("inside")).otherwise(F.col("outside"))
         known = lookup(rows, splits, ["file", "split"]).withColumn("case", case)
         numbered = known.withColumn("record_no", F.col("earlier") + F.col("case.record"))
-        return numbered.where(~F.col("case.is_blank"))
+        return numbered.where(~F.col("case.is_blank")).withColumn("text", _as_written())
 
     # The first filter is on stored columns, so Parquet skips the pages without such a fragment.
     may_be_loose = [_is_partial(case) | (F.col(f"{case}.record") == 0) for case in _CASES]
@@ -79,12 +84,12 @@ def read_csv_files(spark: SparkSession, path: str) -> CsvFiles:
     loose = settled(fragments.where(may_be_loose[0] | may_be_loose[1])).where(is_loose)
     joined = stage(_put_together(loose))
 
-    names = F.when(~F.col("is_broken"), F.transform("fields", csv_text.unquoted))
+    names = F.when(~F.col("is_broken"), F.transform("fields", or_empty))
     headers = joined.where("record_no = 0 AND opens").select(
         "file", F.coalesce(names, F.array()).alias("header")
     )
     whole = settled(fragments).where(~is_loose).withColumn("is_broken", F.lit(False))
-    columns = "file", "split", "record_no", "fields", "width", "is_broken"
+    columns = "file", "split", "record_no", "text", "fields", "width", "is_broken"
     return CsvFiles(
         stage(splits.where("is_first").select("file").join(headers, "file", "left")),
         whole.select(*columns).union(joined.where("record_no > 0").select(*columns)),
@@ -95,9 +100,20 @@ def _is_partial(case: str) -> Column:
     return ~F.col(f"{case}.opens") | ~F.col(f"{case}.closes")
 
 
-def _with_fields(rows: DataFrame, text: Column) -> DataFrame:
-    """Fields as written lose nothing of a text, so the text need not be kept beside them."""
-    return rows.withColumn("fields", csv_text.fields(text)).withColumn("width", F.size("fields"))
+def _fields_of(text: Column) -> Column:
+    return F.transform(
+        csv_text.fields(text), lambda field: F.when(field != "", csv_text.unquoted(field))
+    )
+
+
+def _as_written() -> Column:
+    """A fragment's text is staged only if it cannot be had back from its fields."""
+
+    def written(field: Column, place: Column) -> Column:
+        is_quoted = F.substring("quoting", place + 1, 1) == F.lit(b"\1")
+        return F.when(is_quoted, csv_text.quoted(field)).otherwise(or_empty(field))
+
+    return F.coalesce("irregular", F.array_join(F.transform("fields", written), ","))
 
 
 def _fragments(spark: SparkSession, path: str) -> DataFrame:
@@ -107,8 +123,9 @@ def _fragments(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("split"),
         F.concat(F.col("value").cast("binary"), F.lit(b"\n")).alias("line"),
     )
-    cut = lines.mapInArrow(_cut_splits, _FRAGMENT).withColumn("size", F.octet_length("text") + 1)
-    return _with_fields(cut, F.col("text").cast("string")).drop("text")
+    fields = F.coalesce(_fields_of(F.col("irregular")), "fields")
+    parsed = lines.mapInArrow(_cut_splits, _FRAGMENT).withColumn("fields", fields)
+    return parsed.withColumn("width", F.size("fields"))
 
 
 def _settled_splits(fragments: DataFrame) -> DataFrame:
@@ -142,16 +159,16 @@ def _put_together(loose: DataFrame) -> DataFrame:
     is_broken = ~F.bool_or("case.closes") | (F.sum("size") > MAX_RECORD_BYTES)
     totals = loose.groupBy(record).agg(is_broken.alias("is_broken"), F.min("split").alias("first"))
 
-    text = F.concat(F.array_join("fields", ","), F.col("line_end").cast("string"))
-    apart = F.when(F.col("is_broken"), place)
+    text, apart = F.concat("text", "line_end"), F.when(F.col("is_broken"), place)
     grouped = loose.join(totals, record).groupBy(*record, "is_broken", apart).agg(
         F.sort_array(F.collect_list(F.struct(place, text.alias("text")))).alias("parts"),
         F.min("first").alias("split"),
         F.bool_or("case.opens").alias("opens"),
     )
     whole = F.regexp_replace(F.array_join("parts.text", ""), r"(?:\r\n?|\n)\z", "")
-    columns = "split", "opens", "fields", "width", "is_broken"
-    return _with_fields(grouped, whole).select(*record, *columns)
+    texts = grouped.select(*record, "split", "opens", "is_broken", whole.alias("text"))
+    parsed = texts.withColumn("fields", _fields_of(F.col("text")))
+    return parsed.withColumn("width", F.size("fields"))
 
 
 def _cut_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +192,8 @@ class _Split:
         self._fragments = 0
 
     def cut(self, lines: pa.RecordBatch) -> pa.RecordBatch:
-        data = np.frombuffer(b"".join(lines["line"].to_numpy(zero_copy_only=False)), np.uint8)
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines["line"]), b"")
+        data = np.frombuffer(joined[0].as_buffer(), np.uint8)
         ends = np.flatnonzero((data == ord("\n")) | (data == ord("\r"))) + 1
         ends = ends[(data[ends - 1] == ord("\n")) | (data.take(ends, mode="clip") != ord("\n"))]
         is_inside = self._states_after(_cut_at(data, ends))
@@ -187,11 +205,13 @@ class _Split:
         is_blank = opens & (text_ends == np.append(0, ends[:-1]))
         counts = np.cumsum(np.hstack([self._records, closes & ~is_blank]), axis=1)
 
-        parts, place = _cut_at(data, np.c_[text_ends, ends].ravel()), np.arange(len(ends))
+        parts = _cut_at(data, np.c_[text_ends, ends].ravel())
         columns = {name: pa.repeat(lines[name][0], len(ends)) for name in ("file", "split")} | {
-            "place": self._fragments + place,
-            "text": parts.take(2 * place).cast(pa.binary()),
-            "line_end": parts.take(2 * place + 1).cast(pa.binary()),
+            "place": self._fragments + np.arange(len(ends)),
+            "size": np.diff(ends, prepend=0),
+            "line_end": _as_strings(parts[1::2]),
+            **_regular_fields(data, text_ends, ends),
+            "irregular": _irregular(parts[::2]),
         }
         for case, *facts in zip(_CASES, counts[:, :-1], opens, closes, is_blank):
             names = "record", "opens", "closes", "is_blank"
@@ -211,6 +231,35 @@ class _Split:
         return np.where(fixed >= 0, (if_outside ^ parity)[fixed], self._is_inside) ^ parity
 
 
+def _regular_fields(data: np.ndarray, text_ends: np.ndarray, ends: np.ndarray) -> dict:
+    """The ``fields`` of each fragment whose text is regular, and a byte for each one's quoting."""
+    quotes, commas = (np.flatnonzero(data == ord(mark)) for mark in '",')
+    starts, owner = np.append(0, ends[:-1]), np.searchsorted(ends, commas, side="right")
+    divides = (np.searchsorted(quotes, commas) - np.searchsorted(quotes, starts)[owner]) % 2 == 0
+    first = np.sort(np.append(starts, commas[divides] + 1))
+    end = np.sort(np.append(text_ends, commas[divides]))
+
+    is_quoted = (data[first] == ord('"')) & (end - first > 1)
+    pieces = _cut_at(data, np.c_[first + is_quoted, end - is_quoted].ravel())
+    inner = pieces.take(pa.array(np.arange(1, len(pieces), 2), mask=first == end))
+    values = _as_strings(pc.replace_substring(inner, '""', '"'))
+    offsets = np.searchsorted(first, np.append(0, ends))
+    return {
+        "fields": pa.ListArray.from_arrays(offsets, values),
+        "quoting": _cut_at(is_quoted.view(np.uint8), offsets[1:]).cast(pa.binary()),
+    }
+
+
+def _irregular(texts: pa.Array) -> pa.Array:
+    """The texts that have a stray quote, or that a cut left open; null for the others."""
+    return _as_strings(pc.if_else(pc.match_substring_regex(texts, _REGULAR), None, texts))
+
+
+def _as_strings(values: pa.Array) -> pa.Array:
+    """Bytes that are not UTF-8 are passed on, as Spark's own text source does."""
+    return values.cast(pa.binary()).view(pa.string())
+
+
 def _cut_at(data: np.ndarray, ends: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(np.append(0, ends)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(ends), buffers)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starsift.operators.ranking import number_rows, with_offsets
-from starsift.operators.scaling import lookup
+from starsift.operators.scaling import BROADCAST_BYTES, lookup, scanned_bytes
 from starsift.schemas import LEXICON, TEXT, Layout
 from starsift.sources.csv_splits import CsvFiles, read_csv_files
 from starsift.sources.filesystem import Location, finish_replacing, replacing
@@ -243,7 +243,8 @@ def _with_origin(part: Part, columns: list[Column]) -> DataFrame:
         F.lit(part.keys).cast("array<string>").alias("_keys"),
     )
     # Text is parsed only once. Staging also fixes the order, which two scans need not share.
-    return rows if part.origin else stage(rows)
+    # A small table is staged even if that is done, so that joins know its size and broadcast it.
+    return rows if part.origin and scanned_bytes(rows) > 4 * BROADCAST_BYTES else stage(rows)
 
 
 def _with_position(records: DataFrame, name: str) -> DataFrame:

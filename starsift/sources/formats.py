@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starsift.functions import csv_text
 from starsift.operators.scaling import lookup
 from starsift.schemas import TEXT, Layout, schema
 from starsift.sources.csv_splits import read_csv_files
@@ -87,16 +86,14 @@ def _csv_part(spark: SparkSession, path: str, accepted: dict[str, T.DataType]) -
 
     def value_of(index: int) -> Column:
         place = F.col("places")[index].cast("int")
-        written = F.get("fields", place - 1)
-        value = F.when(written != "", csv_text.unquoted(written))
-        return F.when(place > 0, value).otherwise(F.col("given")[index])
+        return F.when(place > 0, F.get("fields", place - 1)).otherwise(F.col("given")[index])
 
     return Part(
         lookup(records, resolved, ["file"]),
         {name: value_of(index) for index, name in enumerate(accepted)},
         {file: found for found, file in kinds},
         is_malformed=F.col("is_broken") | (F.col("width") > F.col("header_width")),
-        record=F.array_join("fields", ","),
+        record=F.col("text"),
         origin=("file", "split", "record_no"),
     )
 

@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift import schemas
-from starsift.functions.csv_text import unquoted
+from starsift.functions.text import or_empty
 from starsift.jobs.exchange import read_raw_records, run_raw_import
-from starsift.sources import csv_splits
+from starsift.operators.scaling import fits_broadcast
+from starsift.sources import csv_splits, datasets
 from starsift.sources.csv_splits import read_csv_files
 from starsift.sources.datasets import MissingColumnsError, open_dataset
 from tests.tables import parse_csv, tuples
@@ -62,8 +63,10 @@ def test_many_tasks_read_what_the_csv_module_reads(spark, file_of, records):
     header, *expected = parse_csv(content)
 
     assert tuples(headers, "header") == [(header,)]
-    values = found.where("NOT is_broken").select("record_no", F.transform("fields", unquoted))
+    values = found.where("NOT is_broken").select("record_no", F.transform("fields", or_empty))
     assert tuples(values) == list(enumerate(expected, start=1))
+    texts = [text for _, text in tuples(found, "record_no", "text")]
+    assert parse_csv("\n" + "\n".join(texts)) == expected and all(t in content for t in texts)
     assert found.select("split").distinct().count() >= 8
 
 
@@ -101,9 +104,14 @@ def test_a_missing_file_or_column_is_an_error(spark, file_of, tmp_path):
         read_raw_records(spark, file_of("\r\n\n"))
 
 
-def test_whole_records_are_never_shuffled(spark, file_of):
+def test_a_small_file_can_be_broadcast(spark, file_of):
+    assert fits_broadcast(open_dataset(spark, file_of("token\nthe\n"), schemas.STOP_WORDS).rows)
+
+
+def test_whole_records_of_a_large_file_are_never_shuffled(spark, file_of, monkeypatch):
+    monkeypatch.setattr(datasets, "BROADCAST_BYTES", 0)
     rows = read_raw_records(spark, file_of(f"{HEADER}\n" + '"a\nb",5,,A\n' * 999, split_bytes=997))
-    assert len(rows.collect()) == 999
+    assert sorted(row[:3] for row in rows.collect()) == [(n, "a\nb", "5") for n in range(1, 1000)]
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
 
