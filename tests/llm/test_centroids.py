@@ -84,3 +84,8 @@ def test_the_query_matches_brute_force(spark, sample_folder):
     assert tuples(queries.embedding_clusters(spark, sample_folder)) == [
         (*row, inertias[row[1]], sum(inertias), digests[row[1]]) for row in members
     ]
+
+
+def test_the_query_without_any_usable_vector(spark, tmp_path):
+    embeddings(spark, [(1, None), (2, [1.0])]).write.parquet(f"{tmp_path}/embeddings.parquet")
+    assert tuples(queries.embedding_clusters(spark, str(tmp_path))) == []
