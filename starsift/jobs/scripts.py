@@ -10,12 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.jobs.results import JobResult
+from starsift.jobs.sql_writes import run_statement
 from starsift.schemas import DOUBLE, LONG, TEXT, schema
 from starsift.sources.datasets import write_dataset
+from starsift.sources.scratch import stage
+from starsift.sources.statements import only_reads, statements_of
 from starsift.sources.store import ReviewStore
 
 # The total, each bank's count and mean rating, and the gaps in key columns.
 VERIFICATION_SCRIPT = (files(__package__) / "verification.sql").read_text("utf-8")
+# Removes or mends the reviews that break a constraint.
+REPAIR_SCRIPT = (files(__package__) / "repairs.sql").read_text("utf-8")
 
 _MEASURES = schema(measure=TEXT, bank_id=LONG, bank_name=TEXT, value=DOUBLE)
 
@@ -30,10 +35,21 @@ def run_script(
     """Run a script of Spark SQL. Its results are the reports ``statement_1`` and so on, in order.
 
     The job's rows are the last result. With ``output_path``, each is written there as Parquet.
+
+    A script may insert, update and delete banks and reviews. Each such statement takes effect in
+    full or not at all, and a query shows the tables as they were at its own place in the script.
     """
-    results = store.in_catalog(database).run(script)
-    if not results:
+    statements, results, settled = statements_of(script), [], 0
+    if not statements:
         raise ValueError("The script has no statement")
+    tables = store.in_catalog(database)
+    with tables.in_use():
+        for statement in statements:
+            if not only_reads(statement):
+                results[settled:] = map(_as_of_now, results[settled:])
+                settled = len(results) + 1
+            results.append(run_statement(store, tables, statement))
+
     reports = {}
     for number, rows in enumerate(results, start=1):
         if output_path and rows.columns:
@@ -42,6 +58,13 @@ def run_script(
     return JobResult(rows, reports)
 
 
+def _as_of_now(result: DataFrame) -> DataFrame:
+    """Run a query before its tables change, keeping its order and even repeated column names."""
+    plain = result.toDF(*[f"_{number}" for number in range(len(result.columns))])
+    staged = stage(plain.withColumn("place", F.monotonically_increasing_id()))
+    return staged.orderBy("place").drop("place").toDF(*result.columns)
+
+
 def as_measures(results: Iterable[DataFrame]) -> DataFrame:
     """Numeric results as one table of ``measure`` and ``value``, per bank where they are."""
 

@@ -16,6 +16,7 @@ from starsift.operators.integrity import length_rules
 from starsift.operators.scaling import lookup, narrow_to
 from starsift.operators.sentiment import Tagger
 from starsift.schemas import QUARANTINED_REVIEWS, STORED_REVIEWS
+from starsift.sources.scratch import stage
 
 REVIEW_COLUMNS = STORED_REVIEWS.names
 _TAGS = ("sentiment_label", "sentiment_score", "identified_theme")
@@ -60,6 +61,13 @@ def accepted_reviews(checked: DataFrame) -> DataFrame:
     return unique.select("review_id", *[f"row.{name}" for name in REVIEW_COLUMNS[1:]])
 
 
+def without_rows(rows: DataFrame, removed: DataFrame) -> DataFrame:
+    """The ``rows`` that equal none of ``removed``. Those are known by digests, and so are small."""
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*rows.columns)), 256)).alias("_digest")
+    digests = stage(removed.select(digest).distinct())
+    return lookup(rows.select("*", digest), digests, ["_digest"], "anti").drop("_digest")
+
+
 def configured_banks(apps: DataFrame) -> DataFrame:
     """The apps as rows of the banks table; the short label stands in for a missing name."""
     return apps.select("bank_id", F.coalesce("bank_name", "bank").alias("bank_name"), "app_name")

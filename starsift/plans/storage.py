@@ -91,6 +91,15 @@ def query_store_by_name(spark: SparkSession, folder: str) -> DataFrame:
     return scripts.as_measures(scripts.run_script(store).reports.values())
 
 
+def repair_store_by_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """The SQL job: the store's reviews after a script has deleted or mended the faulty ones."""
+    data = Inputs(spark, folder)
+    store = data.store()
+    load.upsert_banks(store, data["bank_apps"])
+    scripts.run_script(store, scripts.REPAIR_SCRIPT)
+    return store.reviews.read()
+
+
 def publish_by_bank_month(spark: SparkSession, folder: str) -> DataFrame:
     """The publication job: what each published folder of one bank and month holds."""
     data = Inputs(spark, folder)

@@ -125,6 +125,8 @@ MODEL_FILES = schema(file_name=TEXT, content=T.BinaryType())
 REVIEW_FILES = schema(file_id=LONG, file_kind=TEXT, content=TEXT)
 
 STORED_BANKS = schema(bank_id=LONG, bank_name=TEXT, app_name=TEXT)
+# The most characters in a stored bank's or app's name.
+MAX_NAME_LENGTH = 255
 STORED_REVIEWS = schema(
     review_id=LONG, bank_id=LONG, review_text=TEXT, rating=T.ShortType(), review_date=DATE,
     sentiment_label=TEXT, sentiment_score=DOUBLE, identified_theme=TEXT, source=TEXT,

@@ -1,38 +1,25 @@
-"""Naming folders of Parquet files in Spark's catalog, and running SQL scripts on them."""
+"""Naming folders of Parquet files in Spark's catalog."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from threading import Lock
 from urllib.parse import unquote
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from starsift.sources.filesystem import Location
-
-# What is not plain SQL: quoted text, and comments or commands to a client such as psql's \echo.
-_QUOTED = r"""\b[rR]'[^']*'|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|/\*\+.*?\*/"""
-_REMARK = r"--[^\n]*|/\*.*?\*/|^[ \t]*\\[^\n]*"
-# In PostgreSQL a cast to numeric keeps all decimals. In Spark it would silently keep none.
-_BARE_NUMERIC = r"::\s*numeric\b(?!\s*\()"
-_SPECIAL = re.compile(
-    f"{_QUOTED}|(?P<remark>{_REMARK})|(?P<numeric>{_BARE_NUMERIC})|(?P<end>;)",
-    re.DOTALL | re.IGNORECASE | re.MULTILINE,
-)
-_REPLACEMENTS = {"remark": " ", "numeric": "::decimal(38, 18)", "end": "\0"}
+from starsift.sources.scratch import scratch_folder
+from starsift.sources.statements import quoted
 
 # A session has one current database, which all its threads share.
 _choosing_database = Lock()
 
 
-def statements_of(script: str) -> list[str]:
-    """The statements between a script's semicolons, without comments."""
-    marked = _SPECIAL.sub(lambda found: _REPLACEMENTS.get(found.lastgroup, found[0]), script)
-    return list(filter(None, map(str.strip, marked.split("\0"))))
-
-
 class CatalogDatabase:
     """The database ``name`` in the session's catalog, provided that its location is ``folder``.
 
@@ -54,7 +41,7 @@ class CatalogDatabase:
 
     def create_if_absent(self) -> None:
         if not self._spark.catalog.databaseExists(self.name):
-            location = _quoted(self._folder.qualified())
+            location = quoted(self._folder.qualified())
             self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {location}")
         if not self.exists():
             raise ValueError(f"The database name {self.name} is taken for other data")
@@ -72,7 +59,7 @@ class CatalogDatabase:
             sql(f"DROP TABLE {name}")
         partitioning = f"PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
         sql(f"""CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()})
-            USING parquet {partitioning} LOCATION {_quoted(path)}""")
+            USING parquet {partitioning} LOCATION {quoted(path)}""")
         if partitioned_by:
             sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
         sql(f"REFRESH TABLE {name}")
@@ -82,25 +69,44 @@ class CatalogDatabase:
         self._spark.sql(f"""CREATE VIEW IF NOT EXISTS {self.name}.{view}
             AS SELECT {', '.join(columns)} FROM {self.name}.{table}""")
 
-    def run(self, script: str) -> list[DataFrame]:
-        """Each statement's result, with this as the current database for the script's length.
-
-        As always in Spark, a command takes effect at once and a query runs when it is read.
-        """
+    def own_name(self, table: str) -> str | None:
+        """The plain name of what ``table`` means just now, if that is a part of this database."""
+        if not self._spark.catalog.tableExists(table):
+            return None
+        found = self._spark.catalog.getTable(table)
+        namespace = [part.lower() for part in found.namespace or ()]
+        return found.name.lower() if namespace == [self.name] else None
+
+    @contextmanager
+    def in_use(self) -> Iterator[None]:
+        """Make this the session's current database for the length of the block."""
         with _choosing_database:
             earlier = self._spark.catalog.currentDatabase()
             self._spark.catalog.setCurrentDatabase(self.name)
             try:
-                return [self._spark.sql(statement) for statement in statements_of(script)]
+                yield
             finally:
                 self._spark.catalog.setCurrentDatabase(earlier)
 
+    @contextmanager
+    def scratch_table(
+        self, schema: StructType, defaults: Mapping[str, str]
+    ) -> Iterator[tuple[str, str]]:
+        """Yield an empty table's name, which ends with the block, and its folder, which stays."""
+        name, path = f"{self.name}.scratch_{uuid4().hex}", scratch_folder(self._spark, "table")
+        columns = ", ".join(
+            f"{column.name} {column.dataType.simpleString()}"
+            + (f" DEFAULT {quoted(defaults[column.name])}" if column.name in defaults else "")
+            for column in schema
+        )
+        self._spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {quoted(path)}")
+        try:
+            yield name, path
+        finally:
+            self._spark.sql(f"DROP TABLE {name}")
+
     def _lies_at(self, described: str, path: str) -> bool:
         """Spark spells some locations as escaped URIs, and others plainly."""
         facts = {row[0]: row[1] for row in self._spark.sql(f"DESCRIBE {described}").collect()}
         spellings = [facts["Location"], unquote(facts["Location"])] if "Location" in facts else []
         return path in [Location(self._spark, spelling).qualified() for spelling in spellings]
-
-
-def _quoted(text: str) -> str:
-    return "'" + re.sub(r"['\\]", r"\\\g<0>", text) + "'"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsift import schemas
+from starsift.operators.loading import without_rows
 from starsift.operators.scaling import lookup
 from starsift.sources.catalog import CatalogDatabase
 from starsift.sources.filesystem import Location, NumberedFolders, without_wildcards
@@ -20,6 +21,8 @@ ID_BLOCK_BITS = 26
 # Ids that are negative or beyond this block were not counted up. They all share the block -1.
 LAST_ID_BLOCK = (1 << 15) - 1
 SLICE = ("id_block", "bank_id")
+# The partitioned table in the catalog of which ``reviews`` is a view.
+REVIEW_SLICES = "review_slices"
 
 _ROWS_PER_PAGE = 2_000
 
@@ -92,7 +95,7 @@ class SnapshotTable:
 
 
 class ReviewTable(SnapshotTable):
-    """Reviews in slices by block of ids and bank, of which ``upsert`` rewrites only a few.
+    """Reviews in slices by block of ids and bank, of which a change rewrites only a few.
 
     Ids count up, so new reviews fall into the last block, and no slice outgrows its block however
     large its bank is. Files are sorted by date, which lets Parquet's page index skip other months.
@@ -116,18 +119,25 @@ class ReviewTable(SnapshotTable):
         aside, so a scan that was planned before must be planned again.
         """
         ids, rows = rows.select("review_id"), rows.to(schemas.FED_REVIEWS)
-        if not self._is_sliced():
-            kept = lookup(self.read(schemas.FED_REVIEWS), ids, ["review_id"], "anti")
-            self.replace(kept.unionByName(rows))
-            return
+        self._rewrite(
+            lambda: self._holding(ids), lambda old: lookup(old, ids, ["review_id"], "anti"), rows
+        )
 
-        folder = self._folder()
-        folder.finish()
-        if gaining := folder.partitions_of(_with_block(rows)):
-            touched = {*gaining, *self._holding(ids)}
-            kept = lookup(self._read_slices(touched), ids, ["review_id"], "anti")
-            folder.overwrite(touched, lambda path: self._write(kept.unionByName(rows), path))
-        self._on_change()
+    def exchange(self, removed: DataFrame, added: DataFrame) -> None:
+        """Like ``upsert``, but ``added`` take the place of the rows equal to ``removed`` ones."""
+        self._rewrite(
+            lambda: self._folder().partitions_of(_with_block(removed)),
+            lambda old: without_rows(old, removed),
+            added,
+        )
+
+    def remove_banks(self, banks: DataFrame) -> None:
+        """Empty the slices of each ``bank_id`` in staged ``banks``, all or nothing."""
+        self._rewrite(
+            lambda: self._holding(banks),
+            lambda old: lookup(old, banks, ["bank_id"], "anti"),
+            self._spark.createDataFrame([], schemas.FED_REVIEWS).limit(0),
+        )
 
     def own_folder(self) -> str:
         self.create_if_absent()
@@ -136,6 +146,27 @@ class ReviewTable(SnapshotTable):
         self._folder().finish()
         return self.current_path()
 
+    def _rewrite(
+        self,
+        losing: Callable[[], list[str]],
+        kept: Callable[[DataFrame], DataFrame],
+        added: DataFrame,
+    ) -> None:
+        """Rewrite the slices that are ``losing`` or gaining rows, from what is kept and added."""
+
+        def changed(old: DataFrame) -> DataFrame:
+            return kept(old).unionByName(added)
+
+        if not self._is_sliced():
+            self.replace(changed(self.read(schemas.FED_REVIEWS)))
+            return
+        folder = self._folder()
+        folder.finish()
+        if touched := {*folder.partitions_of(_with_block(added)), *losing()}:
+            rows = changed(self._read_slices(touched))
+            folder.overwrite(touched, lambda path: self._write(rows, path))
+        self._on_change()
+
     def _folder(self, columns: Sequence[str] = SLICE) -> PartitionedFolder:
         return PartitionedFolder(self._spark, self.current_path(), columns)
 
@@ -229,9 +260,9 @@ class ReviewStore:
         database.point("banks", self.banks.current_path(), schemas.STORED_BANKS)
 
     def _name_reviews(self, database: CatalogDatabase) -> None:
-        columns = schemas.STORED_REVIEWS
-        database.point("review_slices", self.reviews.current_path(), _sliced(columns), SLICE)
-        database.project("reviews", "review_slices", columns.names)
+        path = self.reviews.current_path()
+        database.point(REVIEW_SLICES, path, _sliced(schemas.FED_REVIEWS), SLICE)
+        database.project("reviews", REVIEW_SLICES, schemas.STORED_REVIEWS.names)
 
     def _follow(self, name_table: Callable[[CatalogDatabase], None]) -> Callable[[], None]:
         def name_again() -> None:

@@ -13,7 +13,7 @@ from starsift.jobs import load
 from starsift.jobs.scripts import run_script
 from starsift.operators import integrity
 from starsift.plans.inputs import Inputs
-from starsift.sources.catalog import statements_of
+from starsift.sources.statements import statements_of
 from starsift.sources.store import ReviewStore
 from tests.tables import APPS, STORED_BANKS, frame, tuples, write_parquet
 
