@@ -4,54 +4,44 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.collection import with_review_fields
-
-_REVIEW = ["package_id", "review_id"]
-_ORDER = ["valid_from", "item_no"]
-
-
-def _merge_equal_neighbours(spans: DataFrame, keys: list[str]) -> DataFrame:
-    """Keep the first span of every stretch with one text and rating, with all its sightings."""
-    in_order = Window.partitionBy(*keys).orderBy(*_ORDER)
-    content, seen = F.struct("review", "rating"), F.col("times_seen")
-    seen_so_far = F.sum(seen).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    starts = spans.withColumns({
-        "is_start": ~content.eqNullSafe(F.lag(content).over(in_order)),
-        "times_seen": F.sum(seen).over(Window.partitionBy(*keys)) - seen_so_far + seen,
-    }).where("is_start")
-    return starts.withColumn("times_seen", seen - F.lead(seen, default=0).over(in_order))
+from starsift.operators.sequences import Sequencer, along_groups
 
 
 def review_versions(feed: DataFrame) -> DataFrame:
     """One row per review and stretch of consecutive sightings with the same text and rating.
 
     A version is valid from its first sighting until that of the next; going back to an earlier text
-    is a new version. Items without an id are ignored. Sightings are merged hour by hour first, so a
-    review that is fetched all the time reaches its own task as a few spans.
+    is a new version. Items without an id are ignored. An id that a faulty feed gives to very many
+    items is shared among tasks, even if they all come at one moment and each is a new version.
     """
     sightings = with_review_fields(feed).where(F.isnotnull("review_id")).select(
-        *_REVIEW,
+        F.struct("package_id", "review_id").alias("key"),
         "review",
         "rating",
         "item_no",
         F.col("fetched_at").alias("valid_from"),
-        F.substring_index(F.col("fetched_at").cast("string"), ":", 1).alias("hour"),
-        F.lit(1).alias("times_seen"),
     )
-    spans = _merge_equal_neighbours(sightings, [*_REVIEW, "hour"])
-    in_order = Window.partitionBy(*_REVIEW).orderBy(*_ORDER)
-    return _merge_equal_neighbours(spans, _REVIEW).select(
-        *_REVIEW,
-        F.row_number().over(in_order).alias("version_no"),
+    return along_groups(sightings, "key", ["valid_from", "item_no"], _versions)
+
+
+def _versions(sightings: DataFrame, in_sequence: Sequencer) -> DataFrame:
+    content = F.struct("review", "rating")
+    starts = in_sequence(sightings, content).where(~content.eqNullSafe(F.col("before"))).select(
+        *sightings.columns, (F.col("size") - F.col("place") + 1).alias("seen_since")
+    )
+    return in_sequence(starts, F.struct("rating", "valid_from", "seen_since")).select(
+        "key.*",
+        F.col("place").cast("int").alias("version_no"),
         "review",
         "rating",
         "valid_from",
-        F.lead("valid_from").over(in_order).alias("valid_to"),
-        "times_seen",
-        F.try_subtract("rating", F.lag("rating").over(in_order)).alias("rating_change"),
+        F.col("after.valid_from").alias("valid_to"),
+        (F.col("seen_since") - F.zeroifnull("after.seen_since")).alias("times_seen"),
+        F.try_subtract("rating", "before.rating").alias("rating_change"),
     )
 
 
