@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions import ColumnOrName
 from starsift.llm.html_layout import Layout, Region
-from starsift.llm.html_lines import HEADINGS, Line, read_lines
+from starsift.llm.html_lines import Line, read_lines
 from starsift.llm.tasks import batched, whole_text
 
 # The standard deviation of the Gaussian smoothing, in lines.
@@ -63,13 +63,17 @@ class TagRatios:
 
     def article_of(self, html: str) -> str:
         lines, elements = read_lines(html)
-        if not lines or not (layout := Layout(lines, elements)).weights.any():
+        if not lines or not (layout := Layout(lines, elements)).has_article():
             return ""
         starts_region = np.array([False, *(a != b for a, b in pairwise(layout.regions))])
         ratios = np.array(list(map(_ratio, lines))) * (layout.weights > 0)
-        densities = self.smooth(ratios, starts_region) * layout.weights
+        smoothed, is_beside = self.smooth(ratios, starts_region), layout.beside_article()
+        # However short a marked article is, the comments beside it start out no denser.
+        ceiling = np.where(is_beside, smoothed[layout.weights == 1].max(initial=0), np.inf)
+        densities = np.minimum(smoothed, ceiling) * layout.weights
 
-        is_framed = layout.frame_of(_densest_region(layout, densities * self.cluster(densities)))
+        densest = _densest_region(layout, densities * (self.cluster(densities) & ~is_beside))
+        is_framed = layout.frame_of(densest)
         dense = self.cluster(densities * np.where(is_framed, 1, UNFRAMED_WEIGHT))
         chosen = _content(layout, dense, is_plain=is_framed & (layout.weights == 1))
         return "\n".join(lines[number].text for number in np.flatnonzero(chosen).tolist())
@@ -111,10 +115,11 @@ def _densest_region(layout: Layout, densities: np.ndarray) -> Region:
 
 
 def _content(layout: Layout, dense: np.ndarray, is_plain: np.ndarray) -> np.ndarray:
-    """The regions with ``dense`` lines, and the plain lines amid them and their headings."""
+    """The regions with ``dense`` lines, the plain lines amid them, and their headings and ends."""
     regions = {layout.regions[number] for number in np.flatnonzero(dense).tolist()}
     chosen = dense | (~layout.is_minor & [region in regions for region in layout.regions])
-    is_heading = layout.is_headline | [line.block.tag in HEADINGS for line in layout.lines]
+    chosen |= is_plain & layout.is_bare_paragraph
+    is_heading = layout.is_heading
     between = slice((chosen | (is_plain & is_heading)).argmax(), np.flatnonzero(chosen)[-1])
     chosen[between] |= is_plain[between]
     # A heading at the very end belongs to whatever was left out of its section.

@@ -19,6 +19,8 @@ _MAX_LINK_SHARE = 0.75
 _TAGS_OF_ONE_LINK = 4
 # A headline with more lines of menus between it and the article is the name of the site.
 _MAX_HEADLINE_GAP = 2
+# A longer line in an article's own header is its lead and not a byline.
+_MAX_BYLINE_CHARS = 80
 _WHOLE_PAGE = ("", "html", "body")
 _INSETS, _TABLE_HEADS = ("pre", "blockquote", "figure"), ("th", "caption")
 
@@ -36,34 +38,50 @@ class Layout:
     def __init__(self, lines: list[Line], elements: list[Element]):
         self.lines = lines
         self.is_headline = np.array([line.is_headline for line in lines])
-        self._is_signpost = self._find_signposts()
+        self.is_heading = self.is_headline | [line.block.tag in HEADINGS for line in lines]
+        articles = [e for e in elements if e.tag == "article" and e.first_line < e.end_line]
+        self._is_signpost = self._find_signposts(articles)
         self._chars = [0, *accumulate(len(line.text) - line.link_chars for line in lines)]
         self._headlines = [0, *accumulate(self.is_headline.tolist())]
         self._signposts = [0, *accumulate(self._is_signpost.tolist())]
+        self._article = next(filter(self._has_headline, articles), None)
 
         root = elements[0]
         signed = set(filter(self._is_signed, elements[1:]))
         threads = Counter(map(_kind_in_parent, signed))
         self._kinds = Counter(_kind_in_parent(box) for box in elements if box.classes)
         weight, region, self._main = {root: 1.0}, {root: Region(root)}, {root: None}
-        in_header = set()
+        headers: dict[Element, Element] = {}
         for element in elements[1:]:
             parent = element.parent
             is_reply = element in signed and threads[_kind_in_parent(element)] > 1
             own = self._own_weight(element, is_reply)
             weight[element] = min(weight[parent], own)
-            outer = parent.parent if self._is_inset(element) and weight[parent] == 1 else parent
+            outer = self._around(element) if weight[parent] == 1 else parent
             region[element] = self._own_region(element, own < 1) or region[outer]
             self._main[element] = element if element.is_main else self._main[parent]
-            if element.is_header or parent in in_header:
-                in_header.add(element)
+            if element.is_header or parent in headers:
+                headers[element] = headers.get(parent, element)
 
         self.regions = [region[line.block] for line in lines]
         self.is_in_main = np.array([self._main[line.block] is not None for line in lines])
         self.weights = np.array([weight[line.block] for line in lines])
-        is_byline = np.array([line.block in in_header for line in lines]) & ~self.is_headline
-        self.is_minor = is_byline | self._is_signpost
+        is_byline = [self._is_byline(line, headers.get(line.block)) for line in lines]
+        self.is_minor = self._is_signpost | is_byline
         self.weights[self.is_minor] *= HINTED_WEIGHT
+        self.is_bare_paragraph = self._find_bare_paragraphs(elements)
+
+    def has_article(self) -> bool:
+        """Menus and notices of one hinted line make none, even if the page has nothing else."""
+        prose = np.flatnonzero((self.weights > 0) & ~self.is_minor).tolist()
+        return (self.weights == 1).any() or len({self.regions[n] for n in prose}) < len(prose)
+
+    def beside_article(self) -> np.ndarray:
+        """Which lines are hinted, and also outside a plain ``article`` element with a headline."""
+        is_inside = np.zeros(len(self.lines), bool)
+        if self._article:
+            is_inside[self._article.first_line : self._article.end_line] = True
+        return (self.weights < 1) & ~is_inside & (self.weights[is_inside] == 1).any()
 
     def headline_of(self, region: Region) -> int | None:
         """The line of the last headline that leads to the prose of ``region``, if any."""
@@ -116,23 +134,48 @@ class Layout:
             start = end
         return start
 
-    def _find_signposts(self) -> np.ndarray:
+    def _find_signposts(self, articles: list[Element]) -> np.ndarray:
         is_prose = self.is_headline | [
             line.link_chars <= _MAX_LINK_SHARE * len(line.text) for line in self.lines
         ]
         # A lone link between two lines of prose is a part of it.
         is_one_link = np.array(list(map(_may_be_one_link, self.lines)))
         is_prose[1:-1] |= is_one_link[1:-1] & is_prose[:-2] & is_prose[2:]
+        # The title of a page's only article links to that article, and not away from it.
+        if len(articles) == 1:
+            title = articles[0].first_line
+            is_prose[title] |= self.is_heading[title]
         return ~is_prose
 
+    def _find_bare_paragraphs(self, elements: list[Element]) -> np.ndarray:
+        """Which lines lie in an ``article`` element, in a box with no other tags than ``p``."""
+        mixed = {element.parent for element in elements if element.tag != "p"}
+
+        def is_bare(block: Element) -> bool:
+            is_unmixed = block.tag == "p" and mixed.isdisjoint((block, block.parent))
+            return is_unmixed and self._is_in_article(block)
+
+        return np.array([is_bare(line.block) for line in self.lines])
+
+    def _is_byline(self, line: Line, header: Element | None) -> bool:
+        """A header within the text keeps its headings and lead; any other just its headline."""
+        if header is None or line.is_headline:
+            return False
+        if self._main[header] is None and not self._headlines[header.first_line]:
+            return True
+        return line.block.tag not in HEADINGS and len(line.text) <= _MAX_BYLINE_CHARS
+
+    def _is_in_article(self, element: Element) -> bool:
+        main = self._main[element.parent]
+        return main is not None and main.tag == "article"
+
     def _is_signed(self, element: Element) -> bool:
         """Whether a box opens with a link and goes on with prose, as a comment with its author."""
         has_prose = self._chars[element.end_line] > self._chars[element.first_line]
         return has_prose and element.tag in BOXES and self._is_signpost[element.first_line]
 
     def _own_weight(self, element: Element, is_reply: bool) -> float:
-        main = self._main[element.parent]
-        is_nested = element.tag == "article" and main is not None and main.tag == "article"
+        is_nested = element.tag == "article" and self._is_in_article(element)
         if element.is_header and element.parent.tag in _WHOLE_PAGE:
             return 0.0 if element.tag == "header" else HINTED_WEIGHT
         if element.is_furniture:
@@ -144,9 +187,17 @@ class Layout:
         return 1.0
 
     def _holds_article(self, element: Element, lines_before: int) -> bool:
-        """What has a headline and most of the text is misnamed, like a page-wide form."""
+        """What has a headline and most of the text is misnamed, like a page-wide form.
+
+        Where an ``article`` element has a headline, no other one counts.
+        """
         first, last = max(element.first_line - lines_before, 0), element.end_line - 1
-        return self._has_most_text(element) and self._headlines[last] > self._headlines[first]
+        held = range(self._headlines[first], self._headlines[last])
+        if article := self._article:
+            is_behind = element.first_line >= article.end_line
+            if is_behind or self._headlines[article.first_line] not in held:
+                return False
+        return self._has_most_text(element) and bool(held)
 
     def _has_most_text(self, element: Element) -> bool:
         own = self._chars[element.end_line] - self._chars[element.first_line]
@@ -167,12 +218,15 @@ class Layout:
         is_part = element.classes or self._has_headline(element.parent)
         return _kind_in_parent(element) if is_part else Region(element)
 
-    def _is_inset(self, element: Element) -> bool:
-        """A box that only wraps a figure or a table of data does not set it off from the text."""
+    def _around(self, element: Element) -> Element:
+        """Its parent, but boxes that only wrap a figure or a table of data do not set that off."""
         box, span = element.parent, (element.first_line, element.end_line)
-        if box.tag != "div" or span != (box.first_line, box.end_line) or span[0] == span[1]:
-            return False
-        return element.tag in _INSETS or self.lines[span[0]].block.tag in _TABLE_HEADS
+        if box.tag != "div" or element.tag == "div" or span[0] == span[1]:
+            return box
+        if element.tag in _INSETS or self.lines[span[0]].block.tag in _TABLE_HEADS:
+            while box.tag == "div" and span == (box.first_line, box.end_line):
+                box = box.parent
+        return box
 
     def _has_headline(self, element: Element) -> bool:
         return self._headlines[element.end_line] > self._headlines[element.first_line]

@@ -30,6 +30,7 @@ _ENDED_BY = {
     "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}),
     "tr": ({"tr"}, {"table"}),
+    "main": ({"header", "nav"}, set()),
 }
 
 # The elements and ARIA roles by which the standards mark what surrounds an article.

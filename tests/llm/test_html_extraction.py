@@ -112,6 +112,22 @@ LAYOUTS = {
         <div class="scroll"><table><tr><th>End.</table></div></article>""",
     "headed_comments": f"""
         <article>{HEADLINE}{BODY}<section><h2>Readers</h2><article>{NOTICE}</article></section>""",
+    "comments_with_a_headline": f"""
+        <article>{HEADLINE}{BODY}</article>
+        <section class="comments"><h1>Readers</h1>{f"<p>{COMMENT}</p>" * 20}</section>""",
+    "aside_with_a_headline": f"""
+        <aside><h1>About us</h1>{f"<p>{COMMENT}</p>" * 3}</aside><article>{HEADLINE}{BODY}""",
+    "unclosed_header": f"<header>{MENU}<main>{HEADLINE}{BODY}</main>",
+    "headers_within": f"""
+        {MENU}<article><header><h2><a href="/">Headline</a></h2><p>{BLOCKS[1]}<p>Monday</header>
+        <p>Short.</p><section><header>{SECOND_HALF.replace("</h2>", "</h2></header>")}</section>""",
+    "short_ends_in_boxes": f"""
+        {MENU}<article><div class="lead"><p>Headline</p></div>
+        <div class="text">{"".join(f"<p>{block}</p>" for block in BLOCKS[1:-1])}</div>
+        <div class="closing"><p>End.</p></div><div class="x7"><p>{ADVERT}</p></div></article>""",
+    "wrapped_code_at_the_end": f"""
+        <article>{"".join(f"<p>{block}</p>" for block in BLOCKS[:-1])}
+        <div class="python"><div class="coloured"><pre><b>End</b><i>.</i></pre></div></div>""",
     "nameless_sidebar": f"<div>{HEADLINE}{BODY}</div><div>{f'<p>{COMMENT}</p>' * 2}</div>",
 }
 
@@ -136,6 +152,7 @@ def test_the_whole_article_and_nothing_else(layout):
     (f'<div class="a">Hi</div><div class="b">{COMMENT}</div><div class="c">Bye</div>', COMMENT),
     ("no markup at all", "no markup at all"),
     (f"<nav>{MENU}</nav><footer>{NOTICE}</footer>", ""),
+    (f'{MENU}<div class="cookie-notice">{NOTICE}</div><article></article>', ""),
     ("<script>never closed", ""),
 ])
 def test_text_within_blocks(page, text):
@@ -152,6 +169,13 @@ def test_a_dense_part_counts_however_long_the_rest_is(last_part):
     assert article_of(page).split("\n") == expected
 
 
+@pytest.mark.parametrize("body", [[], ["Yes."]])
+def test_long_comments_do_not_join_the_shortest_of_articles(body):
+    article = f"<article>{HEADLINE}{'<p>'.join(body)}</article>"
+    page = f'{MENU}<main>{article}<div id="comments">{f"<p>{COMMENT}</p>" * 6}</div></main>'
+    assert article_of(page).split("\n") == ["Headline", *body]
+
+
 def test_smoothing_carries_a_thin_line_within_prose_and_drops_a_lone_one():
     ratios, steps = np.array([0, 0, 30, 0, 0, 0, 200, 150, 2, 180, 90, 0]), TagRatios()
     dense = steps.cluster(steps.smooth(ratios, np.zeros(len(ratios), bool)))
