@@ -17,13 +17,14 @@ from starsift.jobs.analyze import run_analysis
 from starsift.jobs.clean import run_cleaning
 from starsift.jobs.collect import run_collection, run_history
 from starsift.jobs.end_to_end import run_all
-from starsift.jobs.exchange import run_raw_import
+from starsift.jobs.exchange import run_file_check, run_raw_import
 from starsift.jobs.load_database import run_database_load, verify_database
 from starsift.jobs.reporting import run_charts, run_report
 from starsift.jobs.results import JobResult, with_malformed
 from starsift.jobs.update import run_update
 from starsift.learning.naive_bayes import NaiveBayes
 from starsift.operators.classifiers import DEFAULT_BATCH_SIZE, WordWeights, onnx_model
+from starsift.operators.deliveries import REQUIRED_HEADERS
 from starsift.operators.dictionaries import stop_word_list
 from starsift.operators.idioms import Idioms
 from starsift.operators.keyword_index import ThemeMatcher, theme_matcher
@@ -55,6 +56,7 @@ _OPTIONS = {
     "--work": {"required": True, "help": "folder for all stages; give it again to resume"},
     "--store": {"required": True, "help": "folder of the review store"},
     "--apps": {"required": True, "help": "data set of the configured apps"},
+    "--kind": {"required": True, "choices": list(REQUIRED_HEADERS), "help": "what the files hold"},
     "--quota": {"type": int, "default": QUOTA_PER_APP, "help": "reviews per app and run"},
     "--quarantine": {"help": "where to write the rows that are turned away"},
     "--null-ids": {
@@ -132,6 +134,11 @@ class Commands:
         """Write every version of every review in the feed, with the time when it held."""
         return run_history(self.spark, self.given.feed, self.given.output)
 
+    @_takes("--input --kind --output")
+    def check_files(self) -> JobResult:
+        """List the required columns that delivered CSV files lack, from their headers alone."""
+        return run_file_check(self.spark, self.given.input, self.given.kind, self.given.output)
+
     @_takes("--input --output --na-strings --date-forms --infer-dates")
     def import_files(self) -> JobResult:
         """Clean a folder of delivered raw CSV files together, accounting for every record."""
@@ -199,7 +206,7 @@ class Commands:
 
     @_takes("--store --script --database --results")
     def sql(self) -> JobResult:
-        """Run SQL on the store's tables banks and reviews."""
+        """Query or change the store's tables banks and reviews with SQL."""
         given, script = self.given, scripts.VERIFICATION_SCRIPT
         check_present(self.spark, given.store, "store")
         if given.script:

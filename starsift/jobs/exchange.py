@@ -21,7 +21,9 @@ from starsift.sources.datasets import (
     read_raw_files,
     write_dataset,
 )
-from starsift.sources.formats import format_of
+from starsift.sources.formats import delivered_names, format_of
+from starsift.sources.headers import read_headers
+from starsift.sources.listing import list_files
 from starsift.sources.scratch import ScratchTable, stage
 
 
@@ -29,6 +31,31 @@ def _refused(files: DataFrame) -> DataFrame:
     return deliveries.check_columns(files).where(~F.col("accepted"))
 
 
+def run_file_check(spark: SparkSession, input_path: str, kind: str, output_path: str) -> JobResult:
+    """Write for each CSV ``file`` of one ``kind`` if it is ``accepted``, and what is ``missing``.
+
+    Only headers are read, so the cost follows the number of files and not their size. The report
+    counts the files by what they lack.
+    """
+    if kind not in deliveries.REQUIRED_HEADERS or format_of(input_path) != "csv":
+        raise ValueError(f"Give CSV files of one of the kinds {list(deliveries.REQUIRED_HEADERS)}")
+    check_present(spark, input_path, kind)
+    check_apart(spark, input_path, output_path)
+    files = read_headers(list_files(spark, input_path)).select(
+        F.col("file").alias("file_id"),
+        F.lit(kind).alias("file_kind"),
+        delivered_names(spark, input_path).alias("header"),
+    )
+    judged = deliveries.check_columns(files).select(
+        F.col("file_id").alias("file"), F.array_join("missing", " ").alias("missing"), "accepted"
+    )
+    checked = write_dataset(judged, output_path)
+    gaps = checked.groupBy("accepted", "missing").agg(
+        F.count("*").alias("files"), F.min("file").alias("first_file")
+    )
+    return JobResult(checked, write_reports(spark, output_path, files_by_gap=lambda: gaps))
+
+
 def run_import(files: DataFrame, output_path: str) -> JobResult:
     """Write the records of all acceptable delivered files as one data set.
 

@@ -31,7 +31,9 @@ def _missing(header: Column) -> Column:
 
 
 def _header(files: DataFrame) -> Column:
-    return csv_text.header("content") if "content" in files.columns else F.col("header")
+    if "content" in files.columns:
+        return csv_text.header("content")
+    return F.coalesce("header", F.array())
 
 
 def check_columns(files: DataFrame) -> DataFrame:

@@ -67,9 +67,9 @@ class CsvFiles(NamedTuple):
     records: DataFrame
 
 
-def read_csv_files(spark: SparkSession, path: str) -> CsvFiles:
+def read_csv_files(spark: SparkSession, path: str | list[str]) -> CsvFiles:
     """Read all files at or below ``path``, once. Where they are divided makes no difference."""
-    fragments = stage(_fragments(spark, str(path)))
+    fragments = stage(_fragments(spark, path if isinstance(path, list) else [str(path)]))
     splits = stage(_settled_splits(fragments))
 
     def settled(rows: DataFrame) -> DataFrame:
@@ -116,9 +116,9 @@ def _as_written() -> Column:
     return F.coalesce("irregular", F.array_join(F.transform("fields", written), ","))
 
 
-def _fragments(spark: SparkSession, path: str) -> DataFrame:
+def _fragments(spark: SparkSession, paths: list[str]) -> DataFrame:
     ship_library(spark)
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.concat(F.col("value").cast("binary"), F.lit(b"\n")).alias("line"),

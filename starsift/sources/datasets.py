@@ -16,7 +16,7 @@ from starsift.operators.scaling import BROADCAST_BYTES, lookup, scanned_bytes
 from starsift.schemas import LEXICON, TEXT, Layout
 from starsift.sources.csv_splits import CsvFiles, read_csv_files
 from starsift.sources.filesystem import Location, finish_replacing, replacing
-from starsift.sources.formats import Part, format_of, parts_of
+from starsift.sources.formats import Part, early_headers, format_of, parts_of
 from starsift.sources.scratch import stage
 
 # Most tools read a CSV file with line breaks inside fields in one go, so each is kept modest.
@@ -91,17 +91,15 @@ def open_dataset(
     record has one; otherwise rows are numbered through each file, and from file to file by path.
     ``with_file`` adds a column that names each row's ``file``.
     """
-    parts = []
     for path in _listed(paths):
         check_present(spark, path, layout.name)
-        parts += parts_of(spark, path, layout)
-    headers = {unquote(file): names for part in parts for file, names in part.headers.items()}
+        _check_headers(early_headers(spark, path, layout), layout)
+    parts = [part for path in _listed(paths) for part in parts_of(spark, path, layout)]
+    headers = {file: names for part in parts for file, names in part.headers.items()}
     # A file without any content has no columns to miss, unless there is nothing else.
     if not headers and all(part.keys is None for part in parts):
         headers = {_listed(paths)[0]: []}
-    for file, names in sorted(headers.items()):
-        if missing := layout.missing_from(names):
-            raise _lacking(layout, file, missing)
+    _check_headers(headers, layout)
 
     columns = [_conformed(part, layout, na_strings) for part in parts]
     positioned = not layout.position or all(layout.position in own for own in headers.values())
@@ -141,7 +139,7 @@ def read_raw_files(spark: SparkSession, path: str) -> CsvFiles:
     files = numbered.select(
         "file_id",
         F.lit("raw").alias("file_kind"),
-        F.coalesce("header", F.array()).alias("header"),
+        "header",
         F.col("file").alias("path"),
     )
     return CsvFiles(files, lookup(records, numbered.select("file", "file_id"), ["file"]))
@@ -188,6 +186,12 @@ def _lacking(layout: Layout, file: str, missing: list[str]) -> MissingColumnsErr
     return MissingColumnsError(f"The {layout.name} data set lacks the columns {missing} in {file}")
 
 
+def _check_headers(headers: dict[str, list[str]], layout: Layout) -> None:
+    for file, names in sorted(headers.items()):
+        if missing := layout.missing_from(names):
+            raise _lacking(layout, unquote(file), missing)
+
+
 def _check_keys(records: DataFrame, layout: Layout) -> bool:
     """Fail on a file in which no record has a required key; tell whether all have a position."""
 

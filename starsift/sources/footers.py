@@ -5,21 +5,17 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
-from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow import fs
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.sources.filesystem import Location
+from starsift.sources.listing import PARALLEL_READS, file_system_of, for_each_file, list_files
 from starsift.sources.workers import ship_library
 
-_TASKS_PER_CORE = 2
-_PARALLEL_READS = 16
-
 
 class AlikeFiles(NamedTuple):
     """Files of one schema. ``paths`` is None if there are no others, and so no need for a list."""
@@ -50,9 +46,8 @@ def group_by_schema(spark: SparkSession, path: str) -> list[AlikeFiles]:
     if Location(spark, path).is_file():
         return [AlikeFiles(path, None, False)]
     ship_library(spark)
-    # Without its content column, this source only lists the files.
-    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("path")
-    schemas = listing.coalesce(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism).select(
+    listing = list_files(spark, path)
+    schemas = listing.select(
         "path",
         F.arrow_udf(_footer_schemas, "string")("path").alias("footer"),
         F.array_join(folder_names(named_folders(spark, listing.path, path)), "/").alias("folders"),
@@ -63,7 +58,7 @@ def group_by_schema(spark: SparkSession, path: str) -> list[AlikeFiles]:
         return [AlikeFiles(found[0].first, None, bool(found[0].folders))]
 
     groups = defaultdict(list)
-    with ThreadPoolExecutor(_PARALLEL_READS) as pool:
+    with ThreadPoolExecutor(PARALLEL_READS) as pool:
         for footer, folders, files in schemas.agg(F.collect_list("path")).collect():
             if footer:
                 groups[footer, folders] = files
@@ -74,20 +69,13 @@ def group_by_schema(spark: SparkSession, path: str) -> list[AlikeFiles]:
 
 
 def _footer_schemas(paths: pa.Array) -> pa.Array:
-    with ThreadPoolExecutor(_PARALLEL_READS) as pool:
-        return pa.array(pool.map(_footer_schema, paths.to_pylist()), pa.string())
+    return for_each_file(_footer_schema, paths, pa.string())
 
 
 def _footer_schema(path: str) -> str | None:
-    origin, inner = re.fullmatch(r"(\w[\w+.-]*:(?://[^/]*)?)(.*)", path, re.DOTALL).groups()
     try:
-        files, root = _file_system(origin)
-        schema = pq.read_metadata(root.rstrip("/") + inner, filesystem=files).schema
+        files, inner = file_system_of(path)
+        schema = pq.read_metadata(inner, filesystem=files).schema
     except (OSError, pa.ArrowException):
         return None
     return repr([(leaf.path, leaf.physical_type, str(leaf.logical_type)) for leaf in schema])
-
-
-@lru_cache(maxsize=8)
-def _file_system(origin: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", f"{origin}/"))

@@ -7,18 +7,23 @@ its own keys. A folder named ``column=value`` gives that column to the files bel
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starsift.operators.scaling import lookup
+from starsift.operators.scaling import lookup, scanned_bytes
 from starsift.schemas import TEXT, Layout, schema
 from starsift.sources.csv_splits import read_csv_files
 from starsift.sources.filesystem import NULL_FOLDER, without_wildcards
 from starsift.sources.footers import folder_names, group_by_schema, named_folders
+from starsift.sources.headers import read_headers
+from starsift.sources.listing import list_files
+
+# From this size on, CSV files have their headers checked before any record is read.
+EARLY_CHECK_BYTES = 1 << 30
 
 
 @dataclass(frozen=True)
@@ -58,6 +63,27 @@ def parts_of(spark: SparkSession, path: str, layout: Layout) -> list[Part]:
     return [(_json_part if format_of(path) == "json" else _csv_part)(spark, path, accepted)]
 
 
+def early_headers(spark: SparkSession, path: str, layout: Layout) -> dict[str, list[str]]:
+    """The ``headers`` that ``parts_of`` will find, if it has to read much data to find them."""
+    if format_of(path) == "csv":
+        listing = list_files(spark, path)
+        if scanned_bytes(listing) >= EARLY_CHECK_BYTES:
+            names = [name for column in layout.required for name in layout.names_for(column)]
+            return _kinds_of_files(read_headers(listing), path, names)
+    return {}
+
+
+def delivered_names(spark: SparkSession, path: str) -> Column:
+    """The columns that a ``file`` below ``path`` has from its ``header`` and from its folders."""
+    return F.concat("header", folder_names(named_folders(spark, F.col("file"), path)))
+
+
+def _kinds_of_files(headers: DataFrame, path: str, wanted: Collection[str]) -> dict[str, list[str]]:
+    names = F.array_intersect(F.lit(list(wanted)), delivered_names(headers.sparkSession, path))
+    kinds = headers.dropna().groupBy(names.alias("names")).agg(F.min("file")).collect()
+    return {file: found for found, file in kinds}
+
+
 def _parquet_parts(spark: SparkSession, path: str) -> Iterator[Part]:
     for alike in group_by_schema(spark, path):
         reader = spark.read.option("recursiveFileLookup", not alike.has_folder_columns)
@@ -73,8 +99,6 @@ def _csv_part(spark: SparkSession, path: str, accepted: dict[str, T.DataType]) -
     """Missing trailing fields are null, and of two columns with one name the first counts."""
     headers, records = read_csv_files(spark, path)
     headers = headers.withColumn("_folders", named_folders(spark, F.col("file"), path))
-    names = F.array_intersect(F.lit(list(accepted)), F.concat("header", folder_names("_folders")))
-    kinds = headers.dropna().groupBy(names.alias("names")).agg(F.min("file")).collect()
 
     # Names are resolved once per file, and not once per record.
     resolved = headers.select(
@@ -91,7 +115,7 @@ def _csv_part(spark: SparkSession, path: str, accepted: dict[str, T.DataType]) -
     return Part(
         lookup(records, resolved, ["file"]),
         {name: value_of(index) for index, name in enumerate(accepted)},
-        {file: found for found, file in kinds},
+        _kinds_of_files(headers, path, accepted),
         is_malformed=F.col("is_broken") | (F.col("width") > F.col("header_width")),
         record=F.col("text"),
         origin=("file", "split", "record_no"),
