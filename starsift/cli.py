@@ -359,7 +359,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     for name, report in result.reports.items():
         print(name)
         leading = [column for column in ("bank_id", "bank", "rating") if column in report.columns]
-        (report.orderBy(leading) if leading else report).show(SHOWN_ROWS, truncate=False)
+        shown = report.orderBy(leading) if leading and not result.in_order else report
+        shown.show(SHOWN_ROWS, truncate=False)
     for note in result.notes:
         print(note)
     if "output" in given:

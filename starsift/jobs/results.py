@@ -18,11 +18,15 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class JobResult:
-    """A job's output as read back, its reports by name, and any remarks for the operator."""
+    """A job's output as read back, its reports by name, and any remarks for the operator.
+
+    Reports are ``in_order`` if the order of their rows is a part of the result.
+    """
 
     rows: DataFrame
     reports: Mapping[str, DataFrame] = field(default_factory=dict)
     notes: Sequence[str] = ()
+    in_order: bool = False
 
 
 def report_path(output_path: str, name: str) -> str:

@@ -53,13 +53,15 @@ def run_script(
     reports = {}
     for number, rows in enumerate(results, start=1):
         if output_path and rows.columns:
-            rows = write_dataset(rows, f"{output_path}/statement_{number}.parquet")
+            # A scan of the written files would not keep the order of the rows.
+            rows = rows if number <= settled else _as_of_now(rows)
+            write_dataset(rows, f"{output_path}/statement_{number}.parquet")
         reports[f"statement_{number}"] = rows
-    return JobResult(rows, reports)
+    return JobResult(rows, reports, in_order=True)
 
 
 def _as_of_now(result: DataFrame) -> DataFrame:
-    """Run a query before its tables change, keeping its order and even repeated column names."""
+    """Run a query now and only once, keeping its order and even repeated column names."""
     plain = result.toDF(*[f"_{number}" for number in range(len(result.columns))])
     staged = stage(plain.withColumn("place", F.monotonically_increasing_id()))
     return staged.orderBy("place").drop("place").toDF(*result.columns)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Sequence
 from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -134,11 +134,18 @@ class ReviewTable(SnapshotTable):
     def remove_banks(self, banks: DataFrame) -> None:
         """Empty the slices of each ``bank_id`` in staged ``banks``, all or nothing."""
         self._rewrite(
-            lambda: self._holding(banks),
-            lambda old: lookup(old, banks, ["bank_id"], "anti"),
-            self._spark.createDataFrame([], schemas.FED_REVIEWS).limit(0),
+            lambda: self._holding(banks), lambda old: lookup(old, banks, ["bank_id"], "anti")
         )
 
+    def revise(self, condition: Column, revised: Callable[[DataFrame], DataFrame]) -> None:
+        """Pass all rows of the slices in which some row meets ``condition`` through ``revised``."""
+
+        def concerned() -> list[str]:
+            rows = self.read(schemas.FED_REVIEWS).where(condition)
+            return self._folder().partitions_of(_with_block(rows))
+
+        self._rewrite(concerned, revised)
+
     def own_folder(self) -> str:
         self.create_if_absent()
         if not self._is_sliced():
@@ -150,20 +157,21 @@ class ReviewTable(SnapshotTable):
         self,
         losing: Callable[[], list[str]],
         kept: Callable[[DataFrame], DataFrame],
-        added: DataFrame,
+        added: DataFrame | None = None,
     ) -> None:
         """Rewrite the slices that are ``losing`` or gaining rows, from what is kept and added."""
 
         def changed(old: DataFrame) -> DataFrame:
-            return kept(old).unionByName(added)
+            return kept(old) if added is None else kept(old).unionByName(added)
 
         if not self._is_sliced():
             self.replace(changed(self.read(schemas.FED_REVIEWS)))
             return
         folder = self._folder()
         folder.finish()
-        if touched := {*folder.partitions_of(_with_block(added)), *losing()}:
-            rows = changed(self._read_slices(touched))
+        gaining = [] if added is None else folder.partitions_of(_with_block(added))
+        if touched := {*gaining, *losing()}:
+            rows = changed(self._read_slices(touched)).to(schemas.FED_REVIEWS)
             folder.overwrite(touched, lambda path: self._write(rows, path))
         self._on_change()
 

@@ -1,15 +1,19 @@
-"""Changing the store's tables by name."""
+"""Changing the store's tables by name, and a few slices at a time."""
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import duckdb
 import pytest
 
 from starsift import schemas
+from starsift.cli import main
 from starsift.jobs.edit import ConstraintError
+from starsift.jobs.load import run_backfill, run_retirement
 from starsift.jobs.scripts import run_script
+from starsift.plans.inputs import Inputs
 from starsift.sources.filesystem import Location
 from starsift.sources.statements import Clauses, only_reads, statements_of, writes_of
 from starsift.sources.store import ReviewStore
@@ -132,6 +136,26 @@ def test_deleting_a_bank_takes_its_reviews_and_leaves_other_files_alone(store):
     assert files_of(store, "reviews/*/id_block=0/*") == others != []
 
 
+def test_retirement_and_backfill_leave_other_slices_alone(spark, store, awkward_folder):
+    tagger, first_bank = Inputs(spark, awkward_folder).tagger(), "reviews/*/id_block=0/bank_id=1"
+    tagged = tuples(run_backfill(store, tagger).rows)
+    store.reviews.upsert(frame(spark, schemas.FED_REVIEWS, [dict(zip(COLUMNS, REVIEWS[2]))]))
+    files = files_of(store, first_bank)
+
+    assert tuples(store.reviews.read()) != tagged == tuples(run_backfill(store, tagger).rows)
+    remaining = run_retirement(store, frame(spark, "bank_id bigint", [(1,), (2,)])).rows
+    assert tuples(remaining) == [row for row in tagged if row[1] != 9]
+    assert files_of(store, first_bank) == files != []
+
+
+@pytest.mark.parametrize("is_saved", [False, True])
+def test_the_command_shows_rows_in_the_order_asked(unchanging_store, tmp_path, capsys, is_saved):
+    (tmp_path / "banks.sql").write_text("SELECT bank_id FROM banks ORDER BY bank_id DESC")
+    options = f"--script {tmp_path}/banks.sql" + f" --results {tmp_path}/results" * is_saved
+    assert not main(["sql", "--store", unchanging_store.path, *options.split()])
+    assert re.findall(r"\|(\d)", capsys.readouterr().out) == ["9", "2", "1"]
+
+
 def test_whole_tables_can_be_replaced_from_themselves_and_emptied(store):
     *_, reviews, emptied, none_left = run_script(store, """
         INSERT OVERWRITE named.banks SELECT bank_id, 'Renamed', app_name FROM banks;
