@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -123,12 +124,14 @@ def test_merging_and_backfilling_again_change_nothing(spark, awkward_folder):
 
 def test_jobs_that_change_no_review_write_no_snapshot(spark, store, apps, awkward_folder):
     tagger = Inputs(spark, awkward_folder).tagger()
-    snapshots = []
+    folder, contents = Path(store.path) / "reviews", []
     for _ in range(2):
         load.run_backfill(store, tagger)
         load.run_retirement(store, apps)
-        snapshots.append(store.reviews.current_path())
-    assert snapshots[0] == snapshots[1] and snapshots[0].endswith("v00000002")
+        contents.append(sorted(path.relative_to(folder) for path in folder.rglob("*")))
+    assert contents[0] == contents[1]
+    written = [str(path.parent) for path in contents[0] if path.name == "_COMPLETE"]
+    assert written == ["v00000001", "v00000001/_changes/v00000001"]
 
 
 def test_a_stopped_retirement_leaves_no_orphans_and_can_be_finished(store, apps, monkeypatch):
