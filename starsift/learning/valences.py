@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import constant
 from starsift.functions.text import letter_runs
 from starsift.operators.dictionaries import WordTable
-from starsift.operators.scaling import lookup, spread
+from starsift.operators.ranking import number_rows
+from starsift.operators.scaling import BROADCAST_BYTES, lookup, spread
 from starsift.session import in_parallel
 from starsift.sources.scratch import ScratchTable, stage
 
@@ -18,6 +24,8 @@ LOSS_TOLERANCE = 0.001
 # This many of the commonest words are solved for together in each step. Their number decides how
 # many steps are needed, and has no bearing on the accuracy of the result.
 BLOCK_WORDS = 1_500
+# Up to this many words, a step broadcasts a double for each. Beyond that, it joins on the words.
+MAX_BROADCAST_WORDS = BROADCAST_BYTES // 8
 
 
 def learn_valences(
@@ -32,19 +40,21 @@ def learn_valences(
     if penalty <= 0:
         raise ValueError("The penalty must be positive")
     rated = scored.where(F.isnotnull("review_text") & F.col("rating").between(1, 5))
-    word_set = F.sort_array(F.array_distinct(letter_runs("review_text"))).alias("words")
-    reviews = spread(rated).select("review_id", "rating", word_set).distinct()
+    word_set = F.sort_array(F.array_distinct(letter_runs("review_text")))
+    # In a shuffle, one string takes far less room than an array of short ones.
+    packed, unpacked = F.array_join(word_set, " "), F.array_remove(F.split("words", " "), "")
+    reviews = spread(rated).select("review_id", "rating", packed.alias("words")).distinct()
     # Reviews with the same words act as one example: their mean rating, weighted by their number.
     examples = stage(reviews.groupBy("words").agg(
         F.count("*").alias("weight"), F.sum("rating").alias("stars")
-    ).withColumn("example", F.monotonically_increasing_id()))
+    ).withColumns({"words": unpacked, "example": F.monotonically_increasing_id()}))
     mean = examples.agg(F.sum("stars") / F.sum("weight")).first()[0]
     examples = examples.withColumn("label", F.col("stars") / F.col("weight") - mean).drop("stars")
 
     counts = examples.withColumn("word", F.explode("words")).groupBy("word").agg(
         F.sum("weight").alias("review_count"), F.expr("sum(weight * label)").alias("residual")
     )
-    vocabulary = stage(counts.where(F.col("review_count") >= min_reviews))
+    vocabulary = number_rows(counts.where(F.col("review_count") >= min_reviews), ["word"], "number")
     known = lexicon_words.select(F.col("token").alias("word"), F.lit(True).alias("known"))
     return lookup(_solve(examples, vocabulary, penalty), known, ["word"], "left").select(
         "word", "review_count", F.isnotnull("known").alias("in_lexicon"), "valence"
@@ -60,9 +70,9 @@ def _solve(examples: DataFrame, vocabulary: DataFrame, penalty: float) -> DataFr
     commonest = vocabulary.orderBy(F.desc("review_count"), "word").limit(BLOCK_WORDS)
     block = constant([row.word for row in commonest.collect()], "array<string>")
     slots = examples.sparkSession.tvf.posexplode(block).toDF("slot", "word")
-    occurrences = examples.select("example", "weight", F.explode("words").alias("word"))
-    inverse, (loss,) = in_parallel(
+    with_pulls, inverse, (loss,) = in_parallel(
         examples.sparkSession,
+        lambda: _puller(examples, vocabulary),
         lambda: _block_inverse(examples, slots, penalty),
         lambda: examples.agg(_total(F.col("weight") * F.col("label") ** 2)).first(),
     )
@@ -85,11 +95,7 @@ def _solve(examples: DataFrame, vocabulary: DataFrame, penalty: float) -> DataFr
         progress += float(block_moves @ block_residuals)
         move = F.coalesce(alone, F.get(constant(block_moves.tolist(), "array<double>"), "slot"))
         aimed = state.withColumn("direction", move + progress / last_progress * direction)
-        shifts = lookup(occurrences, aimed.select("word", "direction"), ["word"])
-        shifts = shifts.groupBy("example").agg(F.sum(F.col("weight") * direction).alias("shift"))
-        pulls = examples.join(shifts, "example").select(F.explode("words").alias("word"), "shift")
-        pulls = pulls.groupBy("word").agg(F.sum("shift").alias("pull"))
-        table = ScratchTable(aimed.join(pulls, "word"))
+        table = ScratchTable(with_pulls(aimed))
         if last_table:
             last_table.release()
 
@@ -101,6 +107,59 @@ def _solve(examples: DataFrame, vocabulary: DataFrame, penalty: float) -> DataFr
         loss, last_progress, last_table = loss - step * progress, progress, table
 
 
+def _puller(examples: DataFrame, vocabulary: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds to the word table each word's ``pull``, given every ``direction``.
+
+    An example shifts by its weight times the directions of its words, and a word's pull is the sum
+    of its examples' shifts.
+    """
+    if vocabulary.count() > MAX_BROADCAST_WORDS:
+        return partial(_with_pulls_by_join, examples)
+    shared = examples.sparkSession.sparkContext.broadcast(_by_number(vocabulary, "word"))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pc.index_in(batch["words"].values, shared.value)
+            own = pa.ListArray.from_arrays(batch["words"].offsets, places)
+            yield pa.record_batch({"weight": batch["weight"], "places": own})
+
+    placed = examples["weight", "words"].mapInArrow(place, "weight bigint, places array<int>")
+    known = placed.withColumn("places", F.array_compact("places"))
+    return partial(_with_pulls_by_broadcast, stage(known))
+
+
+def _with_pulls_by_broadcast(examples: DataFrame, words: DataFrame) -> DataFrame:
+    """The examples stay where they are; each task hands on just one sum per word."""
+    shared = words.sparkSession.sparkContext.broadcast(_by_number(words, "direction").to_numpy())
+
+    def pull(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        directions, totals = shared.value, np.zeros(len(shared.value))
+        for batch in batches:
+            places = batch["places"].flatten().to_numpy()
+            owners = pc.list_parent_indices(batch["places"]).to_numpy()
+            weights = batch["weight"].to_numpy()
+            shifts = weights * np.bincount(owners, directions[places], len(batch))
+            totals += np.bincount(places, shifts[owners], len(totals))
+        pulled = np.flatnonzero(totals)
+        yield pa.record_batch({"number": pulled + 1, "pull": totals[pulled]})
+
+    parts = examples.mapInArrow(pull, "number bigint, pull double")
+    pulls = parts.groupBy("number").agg(F.sum("pull").alias("pull"))
+    return words.join(pulls, "number", "left").withColumn("pull", F.zeroifnull("pull"))
+
+
+def _with_pulls_by_join(examples: DataFrame, words: DataFrame) -> DataFrame:
+    occurrences = examples.select("example", "weight", F.explode("words").alias("word"))
+    shifts = lookup(occurrences, words.select("word", "direction"), ["word"])
+    shifts = shifts.groupBy("example").agg(F.expr("sum(weight * direction)").alias("shift"))
+    pulls = examples.join(shifts, "example").select(F.explode("words").alias("word"), "shift")
+    return words.join(pulls.groupBy("word").agg(F.sum("shift").alias("pull")), "word")
+
+
+def _by_number(words: DataFrame, column: str) -> pa.Array:
+    return words.select("number", column).toArrow().sort_by("number")[column].combine_chunks()
+
+
 def _total(term: Column) -> Column:
     return F.zeroifnull(F.sum(term))
 

@@ -185,6 +185,22 @@ def test_the_solver_reaches_the_least_loss(spark, request, folder):
     assert loss(np.array([row[3] for row in found])) <= 1.001 * loss(best)
 
 
+def test_the_solver_steps_without_shuffling_the_reviews(spark, correlated_folder, monkeypatch):
+    plans, scratch_table = [], valences.ScratchTable
+
+    def recording(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return scratch_table(rows)
+
+    monkeypatch.setattr(valences, "ScratchTable", recording)
+    found = dict(tuples(models.learn_word_valences(spark, correlated_folder), "word", "valence"))
+    assert len(plans) > 1 and not any("hashpartitioning(example" in plan for plan in plans)
+
+    monkeypatch.setattr(valences, "MAX_BROADCAST_WORDS", len(found) - 1)
+    joined = dict(tuples(models.learn_word_valences(spark, correlated_folder), "word", "valence"))
+    assert "hashpartitioning(example" in plans[-1] and joined == pytest.approx(found, abs=1e-9)
+
+
 @pytest.mark.parametrize(("count", "expected"), [
     (0, []), (9, []), (10, [("same", 10, False, 0.0)]),
 ])
