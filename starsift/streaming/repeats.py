@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from starsift.operators.scaling import lookup
 from starsift.sources.scratch import ScratchTable
 from starsift.streaming.tables import batch_writer
 
@@ -24,17 +25,24 @@ def repeat_marking_writer(
     Rows must arrive in the order of the unique column ``order``; a null key never repeats. Spark's
     state store keeps just the smallest ``order`` of every key, and reports it for the keys that a
     batch touches. ``dropDuplicates`` would keep any of a batch's rows, and not the first.
+
+    Only numbers are shuffled to find the repeats, and the rows learn of it by one bit each.
     """
     keyed = stream.withColumn("_key", key)
     firsts = keyed.where(F.isnotnull("_key")).groupBy("_key").agg(F.min(order).alias("_first"))
     rows = keyed.withColumn("is_repeat", F.isnotnull("_key")).drop("_key")
 
     def mark(batch: DataFrame, batch_id: int) -> None:
-        with ScratchTable(batch) as both:
-            first_rows = both.select(F.col("_first").alias(order), "_first").dropna()
-            arrived = both.where(F.isnull("_first")).drop("_first").join(first_rows, order, "left")
-            is_repeat = F.col("is_repeat") & F.isnull("_first")
-            apply(arrived.withColumn("is_repeat", is_repeat).drop("_first"), batch_id)
+        block, bit = F.shiftright("_place", 6), F.expr("shiftleft(1L, int(_place % 64))")
+        with ScratchTable(batch.withColumn("_place", F.monotonically_increasing_id())) as both:
+            first_rows = both.select(F.col("_first").alias(order)).dropna()
+            arrived = both.where(F.isnull("_first"))
+            repeats = arrived.where("is_repeat").join(first_rows, order, "anti")
+            bits = repeats.groupBy(block.alias("_block")).agg(F.bit_or(bit).alias("_bits"))
+            with ScratchTable(bits) as marks:
+                marked = lookup(arrived.withColumn("_block", block), marks, ["_block"], "left")
+                is_repeat = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+                apply(marked.withColumn("is_repeat", is_repeat).select(rows.columns), batch_id)
 
     both = rows.unionByName(firsts.drop("_key"), allowMissingColumns=True)
     return batch_writer(both, folder, mark).outputMode("update")

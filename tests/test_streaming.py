@@ -11,12 +11,13 @@ from pyspark.errors import StreamingQueryException
 
 from starsift.plans.inputs import Inputs
 from starsift.plans.sql import sql_for
-from starsift.schemas import LONG, schema
+from starsift.schemas import LONG, TEXT, schema
 from starsift.sources.tables import TABLE_SCHEMAS
 from starsift.streaming import tables
 from starsift.streaming.feed import FeedIngest, LatestReviews, QuotaTally
 from starsift.streaming.landing import catch_up, read_landing
 from starsift.streaming.monitors import ComplaintMonitor, NegativeShareMonitor
+from starsift.streaming.repeats import repeat_marking_writer
 from starsift.streaming.reviews import ReviewCleaner, ReviewTagger
 from tests.compare import assert_matches_sql
 from tests.tables import frame, table_rows, tuples, write_parquet
@@ -144,6 +145,28 @@ def test_what_a_batch_reads_does_not_grow_with_history(spark, data, tmp_path, ta
     assert len(rows_read) == 1
 
 
+def test_repeats_are_marked_without_shuffling_the_rows(spark, settings, tmp_path):
+    settings({"spark.sql.shuffle.partitions": "2", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    chance, columns = random.Random(0), schema(row_no=LONG, text=TEXT)
+    texts = [chance.choice([None, *map(str, range(150))]) for _ in range(400)]
+    rows = [{"row_no": (n - 200) * 2**50, "text": text} for n, text in enumerate(texts)]
+    for part in range(2):
+        write_parquet(tmp_path / "landing" / f"{part}.parquet", columns, rows[part::2])
+    plans, found = [], []
+
+    def record(batch, _):
+        plans.append(batch._jdf.queryExecution().executedPlan().toString())
+        found.extend(tuples(batch))
+
+    arriving = read_landing(spark, tmp_path / "landing", columns)
+    catch_up(spark, [repeat_marking_writer(arriving, arriving.text, "row_no", tmp_path, record)])
+    assert sorted(found) == [
+        (row["row_no"], text, text is not None and text in texts[:n])
+        for n, (row, text) in enumerate(zip(rows, texts))
+    ]
+    assert not any("Exchange hashpartitioning" in plan for plan in plans)
+
+
 def test_tagging_in_any_order(spark, data, stream, tmp_path):
     job = ReviewTagger(spark, tmp_path / "job", data.tagger())
     stream(job, job.tagged, "raw_reviews")
