@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 import numpy as np
 import onnxruntime
@@ -16,6 +17,7 @@ from starsift.operators.classifiers import (
 )
 from starsift.operators.lexicon import Lexicon
 from starsift.operators.sentiment import with_lexicon_sentiment, with_model_sentiment
+from starsift.operators.word_pieces import id_encoder
 from starsift.plans.sql import sql_for
 from starsift.plans.tagging import analyze_reviews_transformer
 from tests.compare import run_sql
@@ -119,6 +121,34 @@ def test_an_onnx_network_runs_in_the_workers(spark, tmp_path):
     assert verdicts(with_model_sentiment(rows, network)) == expected
 
 
+def test_a_network_sees_each_text_once_and_no_padding(spark, tmp_path, monkeypatch):
+    shapes, run = [], onnxruntime.InferenceSession.run
+
+    def recording(network, outputs, inputs):
+        shapes.append(inputs["input_ids"].shape)
+        return run(network, outputs, inputs)
+
+    monkeypatch.setattr(onnxruntime.InferenceSession, "run", recording)
+    predict = onnx_model(spark, write_network(tmp_path, dict(WEIGHTS)), batch_size=2).load()
+    texts = ["good", "bad " * 100, "bad", "good", "ok", "good " * 600]
+    found = predict(texts)
+    assert sorted(shapes) == [(1, 1), (1, 100), (1, 512), (2, 1)]
+    assert found == [predict([text])[0] for text in texts]
+
+
+@pytest.mark.parametrize("added", [[], ["good app"]])
+def test_ids_found_word_by_word_are_those_of_the_whole_text(sample_folder, added):
+    files = {row["file_name"]: row["content"] for row in table_rows(sample_folder, "model_files")}
+    tokenizer = Tokenizer.from_buffer(files["tokenizer.json"])
+    tokenizer.add_tokens(added)
+    encode, chance = id_encoder(tokenizer, 16), random.Random(0)
+    # These garbled texts are made up for the test.
+    pieces = ["good", " app", "NOT", "[SEP]", "a" * 40, *"   \t\n\x00\x1c\xa0\u0301.!éİΣ好ሰ😀"]
+    for _ in range(3000):
+        text = "".join(chance.choices(pieces, k=chance.randrange(40)))
+        assert encode(text) == tokenizer.encode(text).ids
+
+
 def test_the_transformer_job_agrees_with_the_network_run_text_by_text(spark, sample_folder):
     files = {row["file_name"]: row["content"] for row in table_rows(sample_folder, "model_files")}
     tokenizer = Tokenizer.from_buffer(files["tokenizer.json"])
