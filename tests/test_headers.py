@@ -51,6 +51,33 @@ def test_headers_equal_those_of_a_full_read(spark, tmp_path):
     assert found == tuples(read_csv_files(spark, tmp_path).headers) and len(found) == len(contents)
 
 
+def test_tasks_list_the_files_that_spark_would_read(spark, tmp_path):
+    marks = [chr(code) for code in [*range(1, 0xA2), 0x2002, 0x2028, 0x3000, 0x1F600]]
+    names = [f"odd {mark}/a{mark}41.csv" for mark in marks if mark not in "/:"] + [
+        "top.csv", "a/b/c/deep.csv", "_bank=Alder/_x=1.csv", "_metadata_old/kept.csv", "_SUCCESS",
+        ".hidden.csv", "_reports/skipped.csv", "a/.git/skipped.csv", "a/b.csv._COPYING_",
+        "a/_metadata",
+    ]
+    for name in names:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("review\n")
+    (tmp_path / "empty.csv").touch()
+    (tmp_path / "vacant").mkdir()
+
+    listing = list_files(spark, tmp_path)
+    scan = spark.read.load(str(tmp_path), "binaryFile", recursiveFileLookup=True)
+    assert tuples(listing) == tuples(scan.select("path", "_metadata.file_path"))
+    assert not set(listing.inputFiles()) & set(scan.inputFiles())
+    assert list_files(spark, tmp_path / "vacant").count() == 0
+    assert [list_files(spark, tmp_path / name).count() for name in ("top.csv", "to*")] == [1, 1]
+
+
+def test_a_listed_path_keeps_a_space_that_its_uri_normalises(spark, tmp_path):
+    (tmp_path / "a\u2000.csv").write_text("review\n")
+    expected = f"file:{tmp_path}/a\u2000.csv", f"file:{tmp_path}/a%E2%80%82.csv"
+    assert tuples(list_files(spark, tmp_path)) == [expected]
+
+
 def test_the_check_names_every_unfit_file(spark, delivery, tmp_path, without_reading_records):
     output = f"{tmp_path}/checked.parquet"
     assert not main(["check-files", "--input", str(delivery), "--kind", "raw", "--output", output])
