@@ -23,7 +23,7 @@ def learn_theme_phrases(tagged: DataFrame, rules: DataFrame) -> DataFrame:
     """
     texts = tagged.select(normalize("review_text"), "identified_theme").toDF("text", "theme")
     phrases = F.explode(F.array_distinct(ngrams(F.split("text", " "), 2, 3))).alias("phrase")
-    sightings = texts.dropna().distinct().select("theme", phrases)
+    sightings = texts.dropna(subset="theme").distinct().select("theme", phrases)
     per_theme = sightings.where(F.length("phrase") >= MIN_CHARACTERS).groupBy("phrase", "theme")
     totals = per_theme.count().groupBy("phrase").agg(
         F.max_by("theme", "count").alias("theme"),

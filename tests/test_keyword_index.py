@@ -70,6 +70,38 @@ def test_two_hundred_thousand_keywords(spark):
     assert len(expected) > 400
 
 
+def test_the_rules_are_computed_once(spark):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_computed.add(len(batch))
+            yield batch
+
+    rules = frame(spark, schemas.THEME_RULES.schema, THEME_RULES)
+    KeywordIndex(rules.mapInArrow(counting, rules.schema))
+    assert n_computed.value == len(THEME_RULES)
+
+
+@pytest.mark.parametrize(("batch_rows", "most_rows"), [(10_000, 1), (70, 6)])
+def test_the_hits_of_a_text_are_stored_together(
+    spark, monkeypatch, settings, batch_rows, most_rows
+):
+    keywords = [f"fault {n:03}" for n in range(200)]
+    index = KeywordIndex(frame(spark, schemas.THEME_RULES.schema, [("Faults", 1, keywords)]))
+    staged, stage = [], keyword_index.stage
+
+    def recording(rows):
+        staged.append(stage(rows))
+        return staged[-1]
+
+    monkeypatch.setattr(keyword_index, "stage", recording)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)})
+    themed = index.assign(frame(spark, REVIEWS, [(1, " ".join(keywords * 2))]), score="score")
+    assert tuples(themed, "identified_theme", "score") == [("Faults", 200)]
+    assert max(table.count() for table in staged) == most_rows
+
+
 def test_small_dictionaries_stay_in_the_plan_and_an_empty_one_matches_nothing(spark):
     rules, reviews = frame(spark, schemas.THEME_RULES.schema, THEME_RULES), [(1, "slow")]
     assert isinstance(theme_matcher(rules), ThemeRules)
