@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starsift.cli import main
 from starsift.jobs import end_to_end
@@ -26,6 +27,18 @@ def test_the_analysis_job_reports_on_what_it_wrote(spark, data, tmp_path):
     assert tuples(job.reports["sentiment_by_rating"], "bank", "rating") == pairs[:15]
 
 
+def test_the_analysis_reports_share_one_scan_of_the_output(spark, data, tmp_path, monkeypatch):
+    plans, begin = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        begin(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    run_analysis(spark, data.clean_path(), tmp_path / "out", data.tagger(), data.tfidf())
+    assert "".join(plans).count("FileScan csv") == 1
+
+
 def test_a_stopped_run_resumes_at_the_unfinished_stage(spark, data, tmp_path, monkeypatch):
     apps, tagger = data["bank_apps"], data.tagger()
 

@@ -47,6 +47,34 @@ def test_unlabelled_reviews_count_in_percentages_but_not_in_fractions(spark):
     assert summaries.headline_figures(rows).first().pct_positive == 0.5
 
 
+@pytest.mark.parametrize("tallied", [False, True])
+def test_a_tally_gives_the_same_summaries_as_its_reviews(spark, tallied):
+    columns = """bank string, rating int, identified_theme string, sentiment_label string,
+        sentiment_score double"""
+    reviews = frame(spark, columns, [
+        ("A", 5, "Speed", "positive", 1.0), ("A", 5, "Speed", "positive", 1.0),
+        ("A", 5, "Access", "neutral", 0.25), ("A", 5, None, "Positive", float("nan")),
+        ("A", None, "Speed", "negative", 0.25), ("", 1, None, None, None),
+        (None, 1, "Speed", "negative", 1.0),
+    ])
+    terms = frame(spark, "bank string, term string, rank int", [("A", "fast", 1)])
+
+    def summarised(rows):
+        rows = summaries.review_tally(rows) if tallied else rows
+        return [
+            tuples(summaries.sentiment_by_bank(rows, tallied=tallied)),
+            tuples(summaries.sentiment_by_rating(rows, tallied=tallied)),
+            tuples(summaries.themes_per_bank(rows, terms, tallied=tallied)),
+        ]
+
+    assert summarised(reviews) == [
+        [("", 0, None, None, 0, 0), ("A", 4, 0.625, 0.25, 40, 20)],
+        [("", 1, 0, None, 0), ("A", 5, 3, 0.75, 50)],
+        [("", 1, [], [(None, 1)]), ("A", 5, ["fast"], [(None, 1), ("Access", 1), ("Speed", 3)])],
+    ]
+    assert summarised(frame(spark, columns, [])) == [[], [], []]
+
+
 def test_every_configured_bank_gets_insights_and_advice(spark, scored):
     found = insights.bank_insights(scored, TfIdf(), frame(spark, schemas.APPS.schema, APPS))
     banks = {row["bank"]: row for row in dicts(found)}
