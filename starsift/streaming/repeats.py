@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starsift.operators.scaling import lookup
+from starsift.operators.scaling import BROADCAST_BYTES, lookup
 from starsift.sources.scratch import ScratchTable
 from starsift.streaming.tables import batch_writer
 
+# A batch may spend this many bits a row on giving every number in its range one.
+_MAX_BITS_PER_ROW = 8
+# So many bits can be broadcast: a block of 64 takes 16 bytes with its number.
+_BROADCAST_BITS = BROADCAST_BYTES // 16 * 64
+
 
 def repeat_marking_writer(
     stream: DataFrame,
@@ -26,23 +32,51 @@ def repeat_marking_writer(
     state store keeps just the smallest ``order`` of every key, and reports it for the keys that a
     batch touches. ``dropDuplicates`` would keep any of a batch's rows, and not the first.
 
-    Only numbers are shuffled to find the repeats, and the rows learn of it by one bit each.
+    Only numbers are shuffled to find the repeats, and the rows learn of it by one bit each. Where a
+    batch is numbered closely, ``order`` itself names that bit; otherwise a join has to find it.
     """
     keyed = stream.withColumn("_key", key)
     firsts = keyed.where(F.isnotnull("_key")).groupBy("_key").agg(F.min(order).alias("_first"))
     rows = keyed.withColumn("is_repeat", F.isnotnull("_key")).drop("_key")
 
     def mark(batch: DataFrame, batch_id: int) -> None:
-        block, bit = F.shiftright("_place", 6), F.expr("shiftleft(1L, int(_place % 64))")
-        with ScratchTable(batch.withColumn("_place", F.monotonically_increasing_id())) as both:
+        extent = Observation()
+        placed = batch.withColumn("_place", F.monotonically_increasing_id()).observe(
+            extent, F.min(order).alias("low"), F.max(order).alias("high"), F.count(order).alias("n")
+        )
+        with ScratchTable(placed) as both:
             first_rows = both.select(F.col("_first").alias(order)).dropna()
             arrived = both.where(F.isnull("_first"))
-            repeats = arrived.where("is_repeat").join(first_rows, order, "anti")
-            bits = repeats.groupBy(block.alias("_block")).agg(F.bit_or(bit).alias("_bits"))
-            with ScratchTable(bits) as marks:
-                marked = lookup(arrived.withColumn("_block", block), marks, ["_block"], "left")
-                is_repeat = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+            if _is_closely_numbered(**extent.get):
+                place = order
+                flagged = first_rows.where(F.col(order) >= extent.get["low"])
+                is_repeat = F.col("is_repeat").eqNullSafe(True) & ~F.col("_flag")
+            else:
+                place = "_place"
+                flagged = arrived.where("is_repeat").join(first_rows, order, "anti")
+                is_repeat = F.col("_flag")
+            with _with_flag(arrived, flagged, place) as marked:
                 apply(marked.withColumn("is_repeat", is_repeat).select(rows.columns), batch_id)
 
     both = rows.unionByName(firsts.drop("_key"), allowMissingColumns=True)
     return batch_writer(both, folder, mark).outputMode("update")
+
+
+def _is_closely_numbered(low: object, high: object, n: int) -> bool:
+    """Whether ``n`` rows can afford a bit for every whole number from ``low`` to ``high``."""
+    if not isinstance(low, int):
+        return False
+    span = high - low + 1
+    gaps_prevent_broadcast = n <= _BROADCAST_BITS < span
+    return span <= _MAX_BITS_PER_ROW * n and not gaps_prevent_broadcast
+
+
+@contextmanager
+def _with_flag(rows: DataFrame, flagged: DataFrame, place: str) -> Iterator[DataFrame]:
+    """``rows`` with a ``_flag`` that tells whether ``flagged`` has their whole number ``place``."""
+    block = F.shiftright(place, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(place, 64).cast("int"))
+    bits = flagged.groupBy(block.alias("_block")).agg(F.bit_or(bit).alias("_bits"))
+    with ScratchTable(bits) as marks:
+        marked = lookup(rows.withColumn("_block", block), marks, ["_block"], "left")
+        yield marked.withColumn("_flag", F.zeroifnull(bit.bitwiseAND(F.col("_bits"))) != 0)

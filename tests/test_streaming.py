@@ -11,9 +11,10 @@ from pyspark.errors import StreamingQueryException
 
 from starsift.plans.inputs import Inputs
 from starsift.plans.sql import sql_for
-from starsift.schemas import LONG, TEXT, schema
+from starsift.schemas import DOUBLE, INT, LONG, TEXT, schema
+from starsift.sources.scratch import ScratchTable
 from starsift.sources.tables import TABLE_SCHEMAS
-from starsift.streaming import tables
+from starsift.streaming import repeats, tables
 from starsift.streaming.feed import FeedIngest, LatestReviews, QuotaTally
 from starsift.streaming.landing import catch_up, read_landing
 from starsift.streaming.monitors import ComplaintMonitor, NegativeShareMonitor
@@ -167,6 +168,58 @@ def test_repeats_are_marked_without_shuffling_the_rows(spark, settings, tmp_path
     assert not any("Exchange hashpartitioning" in plan for plan in plans)
 
 
+@pytest.fixture
+def marked(spark, settings, tmp_path):
+    """Stream batches of ``row_no`` and ``text``, and tell of each row whether its text repeats."""
+    settings({"spark.sql.shuffle.partitions": "2"})
+
+    def run(batches, kind=LONG) -> list[list[tuple]]:
+        landing, columns, found = tmp_path / "landing", schema(row_no=kind, text=TEXT), []
+        for number, rows in enumerate(batches):
+            write_parquet(landing / f"{number}.parquet", columns, rows)
+            arriving = read_landing(spark, landing, columns)
+            catch_up(spark, [repeat_marking_writer(
+                arriving, arriving.text, "row_no", tmp_path,
+                lambda batch, _: found.append(tuples(batch)),
+            )])
+        return found
+
+    return run
+
+
+@pytest.mark.parametrize(("step", "broadcast_bits", "scans"), [
+    (1, 10**6, 1), (3, 10**6, 1), (3, 100, 1), (3, 300, 2), (1000, 10**6, 2),
+])
+def test_close_numbers_spare_a_scan_and_a_join(marked, monkeypatch, step, broadcast_bits, scans):
+    plans = []
+
+    def record(rows):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return ScratchTable(rows)
+
+    monkeypatch.setattr(repeats, "ScratchTable", record)
+    monkeypatch.setattr(repeats, "_BROADCAST_BITS", broadcast_bits, raising=False)
+    rows = [(n * step, str(n % 150)) for n in range(200)]
+    assert marked([rows]) == [[(*row, n >= 150) for n, row in enumerate(rows)]]
+    assert (plans[-1].count("FileScan"), plans[-1].count("Join")) == (scans, scans - 1)
+
+
+@pytest.mark.parametrize(("kind", "start", "step"), [
+    (LONG, -4, 1), (LONG, -(2**63), 2), (LONG, 2**63 - 8, 1), (INT, 60, 1), (LONG, 0, 2**50),
+    (DOUBLE, 0, 0.5),
+])
+def test_repeats_among_odd_rows_whatever_their_numbers(marked, kind, start, step):
+    no = [start + n * step for n in range(8)]
+    batches = [
+        [(no[0], "a", False), (no[0], "a", False), (no[1], None, False), (no[2], "", False),
+         (no[3], "a", True), (no[4], "b", False)],
+        [],
+        [(None, None, False), (None, "a", True), (no[5], "b", True), (no[6], "c", False)],
+        [(no[7], "", True)],
+    ]
+    assert marked([[row[:2] for row in batch] for batch in batches], kind) == batches
+
+
 def test_tagging_in_any_order(spark, data, stream, tmp_path):
     job = ReviewTagger(spark, tmp_path / "job", data.tagger())
     stream(job, job.tagged, "raw_reviews")
