@@ -151,6 +151,36 @@ def test_numbering_spans_partitions_without_gaps(spark, settings, count):
     assert tuples(numbered, "n", "key") == list(enumerate(sorted(keys), start=1))
 
 
+def test_numbering_does_not_read_what_it_has_staged(spark, monkeypatch):
+    context = spark.sparkContext
+
+    def stage_and_watch(rows):
+        staged = scratch.stage(rows)
+        context.setLocalProperty("spark.jobGroup.id", "after staging")
+        return staged
+
+    monkeypatch.setattr(ranking, "stage", stage_and_watch)
+    try:
+        numbered = ranking.number_rows(spark.range(100), ["id"], "n")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert tuples(numbered) == [(key, key + 1) for key in range(100)]
+    assert not context.statusTracker().getJobIdsForGroup("after staging")
+
+
+@pytest.mark.parametrize("keys", [[], [None], [None, None, "", *"aaab" * 9, *map(str, range(200))]])
+def test_numbering_odd_keys_in_more_ranges_than_shuffle_partitions(spark, settings, keys):
+    settings({
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+    })
+    numbered = ranking.number_rows(frame(spark, "key string", zip(keys)), ["key"], "n")
+    in_order = sorted(keys, key=lambda key: (key is not None, key))
+    assert tuples(numbered, "n", "key") == list(enumerate(in_order, start=1))
+
+
 @pytest.mark.parametrize("name", ["cleaning_report", "load_clean_reviews", "stream_collect_quota"])
 def test_results_survive_the_loss_of_shuffle_files(spark, sample_folder, name):
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
